@@ -113,7 +113,9 @@ def update_bursts(
     if seconds < 1:
         raise ValueError("The time span must be at least one second.")
     span = seconds * MICROS_PER_SECOND
-    updates = profile_updates(feed).withColumn("instant", epoch_micros("changed_at"))
+    updates = materialize(
+        profile_updates(feed).distinct().withColumn("instant", epoch_micros("changed_at"))
+    )
     probes = updates.select("actor", "instant", F.lit(0).alias("step"))
     timeline = materialize(
         probes.unionByName(_presence_changes(updates, span))
@@ -127,7 +129,7 @@ def update_bursts(
         .rows.where(F.col("customers_updated") > threshold)
     )
     alerts = lookup(updates, peaks, ["instant", "actor"])
-    return alerts.select("change_id", "actor", "changed_at", "customers_updated").distinct()
+    return alerts.select("change_id", "actor", "changed_at", "customers_updated")
 
 
 def ticket_findings(feed: DataFrame, tickets: DataFrame) -> DataFrame:

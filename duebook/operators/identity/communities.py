@@ -1,9 +1,9 @@
 """Oversized clusters, split into connected groups small enough to review.
 
-Groups grow from single accounts by merging along their strongest ties. An identifier gives each
-holder one unit of tie, divided among the other holders, so a card shared by two binds far more
-than one shared by twenty. Identifiers with more holders than a group may have bind nobody; the
-accounts that only they hold in the cluster are put in batches by identifier.
+Each account first joins the other holders of its most shared identifier, so that a ring forms
+before any link out of it counts. These groups then merge along their strongest ties while they
+fit. Identifiers with more holders than a group may have bind nobody; the accounts that only they
+hold in the cluster are put in batches by identifier.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -19,16 +19,21 @@ from duebook.sources.scratch import materialize
 # Two groups merge only if at least this share of the lighter one's ties leads to the other.
 MIN_COHESION = 0.2
 
-# Ties are whole numbers, so that both ends of one add up to exactly the same strength.
-_TIE_UNIT = 1_000_000
+
+def _measured(members: DataFrame) -> DataFrame:
+    """Add each group's `size`, and its `weight`: the `ties` of all its accounts."""
+    together = Window.partitionBy("group")
+    size, weight = F.count("*").over(together), F.sum("ties").over(together)
+    return materialize(members.withColumns({"size": size, "weight": weight}))
 
 
 def _favourites(ties: DataFrame, groups: DataFrame, max_size: int, cohesion: float) -> DataFrame:
     """For each group that can still merge, the `other` group it is most attached to."""
-    ends = lookup(ties, groups, "account")
-    ends = lookup(ends, groups.toDF("source", "other", "other_size", "other_weight"), "source")
+    places = groups.select("account", "group", "size", "weight")
+    ends = lookup(ties, places, "account")
+    ends = lookup(ends, places.toDF("source", "other", "other_size", "other_weight"), "source")
     fits = (F.col("group") != F.col("other")) & (F.col("size") + F.col("other_size") <= max_size)
-    attachment = F.sum("strength") / F.least("weight", "other_weight")
+    attachment = F.count("*") / F.least("weight", "other_weight")
     pair = F.sort_array(F.array("group", "other"))
     # Both ends order their ties alike, so the best tie of all is always chosen from both.
     preference = F.struct("attachment", F.xxhash64(pair), pair).alias("preference")
@@ -60,35 +65,25 @@ def _merge(groups: DataFrame, favourites: DataFrame, max_size: int) -> DataFrame
         .where(F.col("taken") <= max_size)
         .select("group", "other")
     )
-    moved = groups.join(admitted, "group", "left").withColumn("host", F.coalesce("other", "group"))
-    together = Window.partitionBy("host")
-    weight_once = F.when(F.col("account") == F.col("group"), F.col("weight"))
-    return moved.select(
-        "account",
-        F.col("host").alias("group"),
-        F.count("*").over(together).alias("size"),
-        F.sum(weight_once).over(together).alias("weight"),
-    )
+    moved = groups.join(admitted, "group", "left")
+    return _measured(moved.select("account", "ties", F.coalesce("other", "group").alias("group")))
 
 
 def _tight_groups(graph: LinkGraph, max_size: int, cohesion: float) -> DataFrame:
     close = graph.up_to(max_size).holdings
-    ties = materialize(
-        neighbours(close, close)
-        .where(F.col("source") != F.col("account"))
-        .groupBy("source", "account")
-        .agg(F.sum(F.floor(_TIE_UNIT / (F.col("holders") - 1))).alias("strength"))
-    )
-    groups = (
-        ties.groupBy("account")
-        .agg(F.sum("strength").alias("weight"))
-        .select("account", F.col("account").alias("group"), F.lit(1).alias("size"), "weight")
+    pairs = neighbours(close, close).select("source", "account")
+    ties = materialize(pairs.where(F.col("source") != F.col("account")))
+    most_shared = F.max(F.struct("holders", "identifier")).identifier
+    groups = _measured(
+        close.groupBy("account").agg(
+            F.sum(F.col("holders") - 1).alias("ties"), F.hex(most_shared).alias("group")
+        )
     )
     while True:
         favourites = materialize(_favourites(ties, groups, max_size, cohesion))
         if favourites.isEmpty():
             return groups.select("account", "group", F.lit("close").alias("tie"))
-        groups = materialize(_merge(groups, favourites, max_size))
+        groups = _merge(groups, favourites, max_size)
 
 
 def _crowd_batches(graph: LinkGraph, max_size: int) -> DataFrame:

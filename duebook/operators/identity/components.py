@@ -7,51 +7,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.accounts import node_columns, node_uid
-from duebook.operators.identity.graph import WIDE_ACCOUNT, LinkGraph, digest, neighbours
+from duebook.operators.identity.graph import WIDE_ACCOUNT, LinkGraph, digest, neighbours, repeated
 from duebook.operators.identity.holdings import all_accounts
+from duebook.operators.identity.propagation import connected_roots
 from duebook.operators.joins import lookup
 from duebook.rules import MAX_HOLDERS, MAX_HOPS
 from duebook.sources.book import Accounts
 from duebook.sources.scratch import materialize
 
-# How far accounts look for a leader: a short way while the graph is whole, further on what is left.
-_FIRST_REACH = 3
-_LATER_REACH = 4
-
 
 def hop_labels(graph: LinkGraph, max_hops: int = MAX_HOPS) -> DataFrame:
     """The least uid within `max_hops` links. A longer chain can carry several labels."""
-    offers = graph.holdings.withColumn("component_id", F.col("account"))
-    return graph.spread(offers, max_hops, ["component_id", "hops"]).drop("hops")
+    offers = graph.holdings.withColumn("message", F.col("account"))
+    return graph.spread(offers, max_hops).toDF("account", "component_id")
 
 
 def exact_labels(graph: LinkGraph) -> DataFrame:
-    """The least uid that any chain of links reaches.
+    """The least uid that any chain of links reaches, in a logarithmic number of passes.
 
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): accounts follow the nearby account
-    with the least hash, followers of one leader are merged, and identifiers left with one holder
-    drop out. Chains shrink by a factor in each pass, however their ids are ordered.
+    Joining each identifier to its holder's first one connects as much as pairing them all would.
     """
-    passes: list[DataFrame] = []
-    while not passes or not graph.holdings.isEmpty():
-        offers = graph.holdings.withColumns(
-            {"lot": F.xxhash64("account", F.lit(len(passes))), "leader": F.col("account")}
-        )
-        reach = _LATER_REACH if passes else _FIRST_REACH
-        chosen = graph.spread(offers, reach, ["lot", "leader", "hops"])
-        passes.append(materialize(chosen.select("account", "leader")))
-        merged = lookup(graph.holdings, passes[-1], "account")
-        graph = LinkGraph.of_identifiers(
-            merged.select(F.col("leader").alias("account"), "identifier").distinct()
-        )
-
-    roots = passes.pop()
-    for earlier in reversed(passes):
-        roots = lookup(earlier, roots.toDF("leader", "root"), "leader", "left").select(
-            "account", F.coalesce("root", "leader").alias("leader")
-        )
-    names = roots.groupBy("leader").agg(F.min("account").alias("component_id"))
-    return lookup(roots, names, "leader").select("account", "component_id")
+    firsts = materialize(graph.holdings.groupBy("account").agg(F.min("identifier").alias("node")))
+    pairs = lookup(graph.holdings, firsts, "account").select("identifier", "node")
+    rooted = lookup(firsts, connected_roots(pairs.toDF("one", "other")), "node", "left").select(
+        "account", F.coalesce("root", "node").alias("root")
+    )
+    names = rooted.groupBy("root").agg(F.min("account").alias("component_id"))
+    return lookup(rooted, names, "root").select("account", "component_id")
 
 
 def with_sizes(labels: DataFrame, name: str = "component_size") -> DataFrame:
@@ -90,7 +72,8 @@ def strong_links(graph: LinkGraph) -> LinkGraph:
     Two identifiers of different kinds held together make one compound identifier. An account with
     too many identifiers to combine looks up its partners instead, and is their identifier.
     """
-    narrow = graph.bridges.where(F.col("shared") <= WIDE_ACCOUNT)
+    bridges = materialize(repeated(graph.holdings.drop("id_hash"), ["account"], "shared"))
+    narrow = bridges.where(F.col("shared") <= WIDE_ACCOUNT)
     one = narrow.select("account", "id_type", "identifier")
     compounds = (
         one.join(one.toDF("account", "other_type", "other"), "account")
@@ -98,7 +81,7 @@ def strong_links(graph: LinkGraph) -> LinkGraph:
         .select("account", digest("identifier", "other").alias("identifier"))
     )
     partners = (
-        neighbours(graph.bridges.where(F.col("shared") > WIDE_ACCOUNT), graph.bridges)
+        neighbours(bridges.where(F.col("shared") > WIDE_ACCOUNT), bridges)
         .groupBy("source", "account")
         .agg((F.min("id_type") != F.max("id_type")).alias("is_strong"))
         .where("is_strong")

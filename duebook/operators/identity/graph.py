@@ -1,28 +1,21 @@
 """The shared identifiers, and the ways to pass values along them."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import ColumnLike, column
 from duebook.functions.masking import token
+from duebook.operators.identity import propagation
 from duebook.operators.identity.holdings import holdings
-from duebook.operators.joins import fan_out, lookup
+from duebook.operators.joins import FanOut, StaticSide, lookup
 from duebook.sources.book import Accounts
 from duebook.sources.scratch import materialize
 
-# The columns by which to group per identifier, so that its number of holders stays at hand.
-IDENTIFIER = ("identifier", "holders")
-
-# Combining an account's identifiers with each other pays only up to this many of them.
+# An account's identifiers are combined with each other only up to this many of them.
 WIDE_ACCOUNT = 64
 
-# Steps taken in one plan before the lineage is cut and settled parts of the graph are left out.
-_FIRST_STRETCH = 3
-_LATER_STRETCH = 6
-
 
 def digest(*parts: ColumnLike) -> Column:
     """A 32-byte key for a combination of values."""
@@ -35,24 +28,14 @@ def repeated(rows: DataFrame, key: Sequence[str], count: str) -> DataFrame:
     return lookup(rows, counts.where(F.col(count) > 1), key)
 
 
-def to_holders(held: DataFrame, per_identifier: DataFrame) -> DataFrame:
-    """Hand rows keyed by `IDENTIFIER` to each `account` that holds the identifier in `held`."""
-    members = held.select("account", *IDENTIFIER)
-    return fan_out(per_identifier, members, ["identifier"], size="holders", member="account")
-
-
-def to_identifiers(held: DataFrame, per_account: DataFrame) -> DataFrame:
-    """Hand rows keyed by `account` to each identifier that the account holds in `held`."""
-    return lookup(held.select("account", *IDENTIFIER), per_account, "account")
-
-
 def neighbours(some: DataFrame, held: DataFrame) -> DataFrame:
     """The holdings `some`, their account renamed `source`, beside each holder of the identifier.
 
     The result grows with the product of the two, so callers bound one of them, unless the pairs
     themselves are what was asked for.
     """
-    return to_holders(held, some.withColumnRenamed("account", "source"))
+    holders = FanOut(held.select("identifier", "account"), ["identifier"], "account")
+    return holders.join(some.withColumnRenamed("account", "source"))
 
 
 class LinkGraph:
@@ -82,11 +65,6 @@ class LinkGraph:
         """The graph of distinct `account`, `identifier` rows. Further columns are kept."""
         return cls(materialize(repeated(held.drop("holders"), ["identifier"], "holders")))
 
-    @cached_property
-    def bridges(self) -> DataFrame:
-        """The holdings of accounts with several `shared` identifiers; only these lead further."""
-        return materialize(repeated(self.holdings.drop("id_hash"), ["account"], "shared"))
-
     def up_to(self, max_holders: int) -> "LinkGraph":
         """The graph without the identifiers that have more holders than this."""
         return LinkGraph(self.holdings.where(F.col("holders") <= max_holders))
@@ -106,46 +84,41 @@ class LinkGraph:
         self,
         offers: DataFrame,
         max_hops: int,
-        prefer: Sequence[str],
+        passed_on: Column | None = None,
         apart: Sequence[str] = (),
-        trail: str | None = None,
     ) -> DataFrame:
-        """Send messages up to `max_hops` links far, and return the best that reaches each account.
+        """Send messages up to `max_hops` links far; return the least that reaches each `account`.
 
-        `offers` are holdings of the senders, with the columns of their message. The best message is
-        the least by `prefer`, which names those columns and `hops`. Messages that differ in `apart`
-        do not compete. Accounts that pass a message on add their uid to its column `trail`. A
-        sender hears its own message after one hop.
+        `offers` are the senders' holdings with a column `message`; a sender hears its own, too.
+        Where an account `via` hands a message on, it turns into `passed_on`. Messages that differ
+        in the columns `apart` do not compete.
         """
         if max_hops < 1:
             raise ValueError("A message has to travel at least one hop.")
-
-        def best(rows: DataFrame, key: Sequence[str], message: Sequence[str]) -> DataFrame:
-            winners = rows.groupBy(*key, *apart).agg(F.min(F.struct(*message)).alias("best"))
-            return winners.select(*key, *apart, "best.*")
-
-        # A message comes back unchanged to the identifier it started from. That keeps it alive
-        # without a union with the step before, which would double the plan at every step.
-        moves_on = F.col("identifier") != F.col("start")
-        relayed = {"hops": F.col("hops") + moves_on.cast("int")}
-        if trail:
-            relayed[trail] = F.concat_ws(">", trail, F.when(moves_on, F.col("account")))
-        in_flight = [*prefer, "start"]
-
-        known = best(offers.withColumn("hops", F.lit(1)), IDENTIFIER, prefer)
-        front, covered = known, 1
-        while covered < max_hops:
-            stretch = min(_FIRST_STRETCH if covered == 1 else _LATER_STRETCH, max_hops - covered)
-            wave = front.withColumn("start", F.col("identifier"))
-            for _ in range(stretch):
-                heard = best(to_holders(self.bridges, wave), ["account"], in_flight)
-                passed_on = to_identifiers(self.bridges, heard).withColumns(relayed)
-                wave = best(passed_on, IDENTIFIER, in_flight)
-            known = best(known.unionByName(wave.drop("start")), IDENTIFIER, prefer)
-            covered += stretch
-            if covered < max_hops:
-                known = materialize(known)
-                front = known.where(F.col("hops") == covered)
-                if front.isEmpty():
-                    break
-        return best(to_holders(self.holdings, known), ["account"], prefer)
+        message, least = F.col("message"), F.min("message").alias("message")
+        if passed_on is not None:
+            message = F.when(F.col("via").isNull(), message).otherwise(passed_on)
+        offered = offers.groupBy(F.col("identifier").alias("node"), *apart).agg(least)
+        arrived = propagation.spread(self._hop(), offered, max_hops - 1, message, apart)
+        held = self.holdings.select(F.col("identifier").alias("node"), "account")
+        if apart:
+            heard = FanOut(held, ["node"], "account").join(arrived)
+        else:
+            heard = lookup(held, arrived, "node")
+        return heard.groupBy("account", *apart).agg(least)
+
+    def _hop(self) -> list[StaticSide]:
+        """The edges that lead from an identifier, `via` a holder, to the holder's identifiers.
+
+        That is one table, unless some account has too many identifiers to pair them up. Then the
+        accounts are nodes as well, and a hop takes two tables.
+        """
+        held = self.holdings.select(F.col("identifier").alias("node"), "account")
+        if held.groupBy("account").count().where(F.col("count") > WIDE_ACCOUNT).isEmpty():
+            via = F.when(F.col("node") != F.col("next"), F.min("account")).alias("via")
+            pairs = held.join(held.toDF("next", "account"), "account")
+            return [StaticSide(pairs.groupBy("node", "next").agg(via))]
+        holder, nobody = F.col("account").cast("binary"), F.lit(None).cast("string")
+        loops = held.select("node").distinct().withColumns({"next": F.col("node"), "via": nobody})
+        inward, outward = held.select("node", holder, nobody), held.select(holder, "node", "account")
+        return [StaticSide(loops.union(inward)), StaticSide(loops.union(outward))]

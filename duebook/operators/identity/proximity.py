@@ -1,11 +1,11 @@
 """How close accounts are to frauds, to merchants and to each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.accounts import account_id, customer_uid, is_customer
-from duebook.operators.identity.graph import IDENTIFIER, LinkGraph, to_holders, to_identifiers
-from duebook.operators.joins import lookup, union_all
+from duebook.operators.identity.graph import LinkGraph, repeated
+from duebook.operators.joins import StaticSide, lookup, union_all
 from duebook.rules import MAX_HOPS
 from duebook.sources.scratch import materialize
 
@@ -26,27 +26,39 @@ def _frauds(customers: DataFrame) -> DataFrame:
 
 def nearest_fraud(graph: LinkGraph, customers: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
     """For accounts within `max_hops` of a confirmed fraud: how far, and the least such customer."""
-    frauds = _frauds(customers)
-    reached = graph.spread(to_identifiers(graph.holdings, frauds), max_hops, ["hops", "customer_id"])
-    nearest = F.min(F.struct("hops", "customer_id"))
+    message = F.col("message")
+
+    def sighting(hops: Column, customer_id: Column) -> Column:
+        return F.struct(hops.alias("hops"), customer_id.alias("nearest_fraud_id")).alias("message")
+
+    frauds, customer_id = _frauds(customers), F.col("customer_id")
+    offers = lookup(graph.holdings, frauds, "account").select("*", sighting(F.lit(1), customer_id))
+    reached = graph.spread(offers, max_hops, sighting(message.hops + 1, message.nearest_fraud_id))
     return (
-        reached.unionByName(frauds.withColumn("hops", F.lit(0)))
+        reached.unionByName(frauds.select("account", sighting(F.lit(0), customer_id)))
         .groupBy("account")
-        .agg(nearest.hops.alias("hops"), nearest.customer_id.alias("nearest_fraud_id"))
+        .agg(F.min(message).alias("nearest"))
+        .select("account", "nearest.*")
     )
 
 
 def merchant_paths(graph: LinkGraph, max_hops: int = MAX_HOPS) -> DataFrame:
     """A shortest chain of uids from each merchant to each customer within `max_hops` links."""
+    message = F.col("message")
+
+    def route(hops: Column, path: Column) -> Column:
+        return F.struct(hops.alias("hops"), path.alias("path"))
+
     offers = graph.holdings.where(~is_customer()).withColumns(
-        {"merchant_id": account_id(), "path": F.col("account")}
+        {"merchant_id": account_id(), "message": route(F.lit(1), F.col("account"))}
     )
-    reached = graph.spread(offers, max_hops, ["hops", "path"], apart=["merchant_id"], trail="path")
+    longer = route(message.hops + 1, F.concat_ws(">", message.path, "via"))
+    reached = graph.spread(offers, max_hops, longer, apart=["merchant_id"])
     return reached.where(is_customer()).select(
         "merchant_id",
         account_id().alias("customer_id"),
-        "hops",
-        F.concat_ws(">", "path", "account").alias("path"),
+        "message.hops",
+        F.concat_ws(">", message.path, "account").alias("path"),
     )
 
 
@@ -58,22 +70,17 @@ def diffuse_suspicion(
     Identifiers take the mean of their holders and accounts the mean of their identifiers, so one
     fraud among the thousands who share a payroll account taints the others very little.
     """
-    is_fraud = F.col("customer_id").isNotNull().cast("double")
-    linked = graph.holdings.select("account").distinct()
-    seeds = materialize(
-        lookup(linked, _frauds(customers), "account", "left").select(
-            "account", is_fraud.alias("seed")
-        )
-    )
-    blend = (1 - damping) * F.col("seed") + damping * F.col("risk_score")
-    mean = F.avg("risk_score").alias("risk_score")
-    scores = seeds.toDF("account", "risk_score")
+    seed = F.col("customer_id").isNotNull().cast("double").alias("seed")
+    seeded = lookup(graph.holdings, _frauds(customers), "account", "left")
+    held = StaticSide(seeded.select("account", "identifier", seed))
+    mean = F.avg("risk_score")
+    blend = ((1 - damping) * F.max("seed") + damping * mean).alias("risk_score")
+    scores = held.rows.groupBy("account").agg(F.max("seed").alias("risk_score"))
     for step in range(steps):
         if step and step % _STEPS_PER_PLAN == 0:
             scores = materialize(scores)
-        per_identifier = to_identifiers(graph.holdings, scores).groupBy(*IDENTIFIER).agg(mean)
-        heard = to_holders(graph.holdings, per_identifier).groupBy("account").agg(mean)
-        scores = heard.join(seeds, "account").select("account", blend.alias("risk_score"))
+        values = held.lookup(scores, "account").groupBy("identifier").agg(mean.alias("risk_score"))
+        scores = held.lookup(values, "identifier").groupBy("account").agg(blend)
     return scores
 
 
@@ -86,19 +93,21 @@ def estimated_reach(graph: LinkGraph, hops: int = REACH_HOPS) -> DataFrame:
     """
     merged = F.hll_union_agg("sketch").alias("sketch")
     size = F.hll_sketch_estimate("sketch").alias("reach")
-    around = graph.holdings.groupBy(*IDENTIFIER).agg(
+    around = graph.holdings.groupBy("identifier").agg(
         F.hll_sketch_agg("account", _SKETCH_BITS).alias("sketch")
     )
+    held = graph.holdings.select("account", "identifier")
+    bridges = materialize(repeated(held, ["account"], "shared").drop("shared"))
     of_identifiers, of_bridges = [], []
     for hop in range(1, hops + 1):
         around = materialize(around)
-        bridged = to_holders(graph.bridges, around).groupBy("account").agg(merged)
-        of_identifiers.append(around.select(*IDENTIFIER, F.lit(hop).alias("hop"), size))
+        bridged = lookup(bridges, around, "identifier").groupBy("account").agg(merged)
+        of_identifiers.append(around.select("identifier", F.lit(hop).alias("hop"), size))
         of_bridges.append(bridged.select("account", F.lit(hop).alias("hop"), size))
-        further = to_identifiers(graph.bridges, bridged).drop("account")
-        around = around.unionByName(further).groupBy(*IDENTIFIER).agg(merged)
+        further = lookup(bridges, bridged, "account").drop("account")
+        around = around.unionByName(further).groupBy("identifier").agg(merged)
 
-    handed_out = to_holders(graph.holdings, union_all(of_identifiers)).drop(*IDENTIFIER)
+    handed_out = lookup(held, union_all(of_identifiers), "identifier").drop("identifier")
     # Taking the greatest estimate so far keeps the reach from shrinking by chance.
     within = [
         F.greatest(F.max(F.when(F.col("hop") <= hop, F.col("reach"))), F.lit(2)).alias(f"reach_{hop}")

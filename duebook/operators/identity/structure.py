@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from duebook.functions.accounts import account_id, account_type, is_customer, node_columns
 from duebook.operators.identity.clusters import Clusters
-from duebook.operators.identity.graph import IDENTIFIER, LinkGraph
-from duebook.operators.joins import fan_out, lookup
+from duebook.operators.identity.graph import LinkGraph
+from duebook.operators.joins import FanOut, lookup
 from duebook.sources.scratch import materialize
 
 # Node colours in a drawing.
@@ -33,12 +33,13 @@ def _counted_partners(crowds: DataFrame) -> DataFrame:
 def _listed_partners(graph: LinkGraph, crowds: DataFrame) -> DataFrame:
     """One row for each end of the links that `_counted_partners` does not see."""
     held = lookup(graph.holdings, crowds, "account", "left").select(
-        *IDENTIFIER, "account", F.coalesce("crowds", F.array()).alias("crowds")
+        "identifier", "account", F.coalesce("crowds", F.array()).alias("crowds")
     )
     uncounted = held.where(~F.array_contains("crowds", F.col("identifier")))
-    others = held.toDF(*IDENTIFIER, "other", "other_crowds")
+    others = held.toDF("identifier", "other", "other_crowds")
     links = (
-        fan_out(uncounted, others, ["identifier"], size="holders", member="other")
+        FanOut(others, ["identifier"], "other")
+        .join(uncounted)
         .where((F.col("account") != F.col("other")) & ~F.arrays_overlap("crowds", "other_crowds"))
         .select(F.sort_array(F.array("account", "other")).alias("ends"))
         .distinct()

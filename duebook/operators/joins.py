@@ -3,10 +3,16 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TILE_ROWS = 2048
+from duebook.sources.scratch import materialize
+
+# A group is joined in tiles of about this many members.
+TILE_ROWS = 512
+
+# A table of keys, at some 130 bytes a row, is broadcast up to this many rows.
+BROADCAST_ROWS = 200_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,16 +34,63 @@ def lookup(
     return rows.join(table.withColumn(keys[0], F.greatest(keys[0], keys[0])), keys, how)
 
 
-def fan_out(
-    rows: DataFrame, members: DataFrame, on: Sequence[str], size: str, member: str
-) -> DataFrame:
-    """Join each of `rows` to every member of its group, spreading large groups over tasks.
+class StaticSide:
+    """A table of keys that a loop joins again and again: stored once, and broadcast if small."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = materialize(rows)
+        self.size = self.rows.count()
+        limit = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        self.is_small = self.size <= BROADCAST_ROWS and not limit.startswith("-")
+
+    def lookup(self, table: DataFrame, on: str) -> DataFrame:
+        """The stored rows beside their row of `table`, which holds each key once."""
+        if self.is_small:
+            return F.broadcast(self.rows).join(table, on)
+        return lookup(self.rows, table, on)
+
+
+class Tiles:
+    """A salt column `name` that cuts each large group of `rows` into tiles by a hash of `member`.
+
+    Groups of up to `TILE_ROWS` rows stay one tile, so the other side of a join is repeated only for
+    the keys that need it.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str], member: str, name: str = "tile"):
+        self._on, self._name = list(on), name
+        tiles = rows.groupBy(*on).agg(F.ceil(F.count("*") / TILE_ROWS).alias("tiles"))
+        large = tiles.where(F.col("tiles") > 1)
+        self._large = None if large.isEmpty() else materialize(large)
+        self.salted = self._tiled(rows, F.pmod(F.xxhash64(member), "tiles"))
+
+    def repeat(self, other: DataFrame) -> DataFrame:
+        """Each row of `other` once for every tile of its key."""
+        return self._tiled(other, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+
+    def _tiled(self, rows: DataFrame, tile: Column) -> DataFrame:
+        if self._large is None:
+            counted = rows.withColumn("tiles", F.lit(1).cast("long"))
+        else:
+            counted = lookup(rows, self._large, self._on, "left").fillna(1, subset=["tiles"])
+        return counted.withColumn(self._name, tile).drop("tiles")
 
-    Both sides carry the number of members in the column `size`. A group is salted into tiles of
-    about `TILE_ROWS` members by the column `member`, and its rows are repeated once per tile, so
-    small groups pay nothing.
+
+class FanOut:
+    """A many-to-many join to the members of groups, where the output dwarfs the input.
+
+    Large groups are cut into `Tiles`. The number of partitions is fixed, because Spark would size
+    them by the small input.
     """
-    tiles = F.ceil(F.col(size) / TILE_ROWS)
-    repeated = rows.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    salted = members.withColumn("tile", F.pmod(F.xxhash64(member), tiles)).drop(size)
-    return repeated.join(salted, [*on, "tile"]).drop("tile")
+
+    def __init__(self, members: DataFrame, on: Sequence[str], member: str):
+        self._tiles = Tiles(members, on, member)
+        self._keys = {name: F.col(name).cast(members.schema[name].dataType) for name in on}
+        partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._members = self._tiles.salted.repartition(partitions, *on, "tile").hint("merge")
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        """Each of `rows` beside every member of its group."""
+        # Were the members' keys cast instead, their partitions would be lost.
+        repeated = self._tiles.repeat(rows.withColumns(self._keys))
+        return repeated.join(self._members, [*self._keys, "tile"]).drop("tile")

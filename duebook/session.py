@@ -17,6 +17,8 @@ _TUNING = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    # Lets the identical steps of a loop share their generated code.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
@@ -33,7 +35,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
-        # Recording a call site for every column expression triples the time to build a plan.
+        # The graph jobs generate more classes than the default cache of 100 keeps.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        # Every sort and aggregation starts by zeroing one page, of up to 64 MB by default.
+        "spark.buffer.pageSize": "4m",
+        # Recording a call site for every column expression slows down the building of plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("duebook").config(map={**defaults, **(settings or {})})

@@ -5,6 +5,7 @@ read back. Lost executors then cost no more than their running tasks, and the op
 true size of the result when it chooses the next join.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.sources.files import resolve
 
+logger = logging.getLogger(__name__)
+
 _scoped_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -34,7 +37,9 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder that a job was told to write to, or else a new one in the shared folder."""
     if output_dir is not None:
         return str(output_dir).rstrip("/")
-    return f"{shared_root(spark)}/duebook-output-{uuid.uuid4().hex}"
+    folder = f"{shared_root(spark)}/duebook-output-{uuid.uuid4().hex}"
+    logger.info("No output folder was given; writing to %s", folder)
+    return folder
 
 
 def _new_folder(spark: SparkSession) -> str:

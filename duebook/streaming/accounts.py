@@ -7,7 +7,7 @@ from duebook.functions.masking import token
 from duebook.operators.governance.changes import table_changes
 from duebook.operators.governance.privacy import mask
 from duebook.operators.identity.holdings import MERCHANT_COLUMNS
-from duebook.operators.joins import fan_out, lookup
+from duebook.operators.joins import FanOut, Tiles, lookup
 from duebook.sources.book import Book
 from duebook.sources.incremental import AppendOnlyLog, KeyedTable, change_columns
 from duebook.sources.literals import no_rows
@@ -17,6 +17,7 @@ from duebook.streaming.feeds import CATCH_UP, Pace, consume, read_feed
 
 _WATCHED_KINDS = ("email", "tax_id", "card")
 _IDENTIFIER = ["id_hash", "id_type"]
+_ALERT_KEY = ["customer_id", "merchant_id", "id_type"]
 
 
 def masked_customers_stream(
@@ -50,10 +51,8 @@ def _written_identifiers(feed: DataFrame) -> DataFrame:
 
 
 def _merchant_identifiers(merchants: DataFrame) -> DataFrame:
-    """Each merchant's hashed identifiers, with the number of `merchants` that hold each."""
     hashes = [token(MERCHANT_COLUMNS[kind]).alias(kind) for kind in _WATCHED_KINDS]
-    held = merchants.unpivot("merchant_id", hashes, "id_type", "id_hash")
-    return lookup(held, held.groupBy(_IDENTIFIER).agg(F.count("*").alias("merchants")), _IDENTIFIER)
+    return merchants.unpivot("merchant_id", hashes, "id_type", "id_hash").dropna()
 
 
 def _link_alerts(writes: DataFrame, watched: DataFrame) -> DataFrame:
@@ -61,10 +60,10 @@ def _link_alerts(writes: DataFrame, watched: DataFrame) -> DataFrame:
     links = writes.groupBy("customer_id", *_IDENTIFIER).agg(
         F.min("changed_at").alias("first_seen_at"), F.count("*").alias("write_count")
     )
-    sized = lookup(links, watched.select(*_IDENTIFIER, "merchants").distinct(), _IDENTIFIER)
-    return fan_out(sized, watched, _IDENTIFIER, size="merchants", member="merchant_id").select(
-        "customer_id", "merchant_id", "id_type", "first_seen_at", "write_count"
-    )
+    # A placeholder can be common among customers and among merchants, so both sides are salted.
+    lanes = Tiles(materialize(links), _IDENTIFIER, "customer_id", "lane")
+    holders = FanOut(lanes.repeat(watched), [*_IDENTIFIER, "lane"], "merchant_id")
+    return holders.join(lanes.salted).select(*_ALERT_KEY, "first_seen_at", "write_count")
 
 
 def merchant_link_alerts_stream(
@@ -75,7 +74,7 @@ def merchant_link_alerts_stream(
     watched = materialize(_merchant_identifiers(book.merchants))
     written = _written_identifiers(read_feed(book, "change_feed", pace))
     evidence = AppendOnlyLog(output, "merchant_link_writes", ["change_id", "id_type"])
-    alerts = KeyedTable(output, "merchant_link_alerts", ["customer_id", "merchant_id", "id_type"])
+    alerts = KeyedTable(output, "merchant_link_alerts", _ALERT_KEY)
 
     def handle(batch: DataFrame, number: int) -> None:
         matches = lookup(batch, watched.select(_IDENTIFIER).distinct(), _IDENTIFIER, "left_semi")
@@ -85,4 +84,6 @@ def merchant_link_alerts_stream(
         alerts.merge(_link_alerts(writes, watched).select("*", *change_columns(F.lit(number))))
 
     consume(written, handle, output, "merchant_link_alerts", pace)
-    return alerts.read() if alerts.exists() else _link_alerts(no_rows(spark, written.schema), watched)
+    if not alerts.exists():
+        return _link_alerts(no_rows(spark, written.schema), watched)
+    return alerts.read()

@@ -1,9 +1,12 @@
-"""Running SQL over an input folder with DuckDB, and comparing its rows with a DataFrame's."""
+"""Looking at results: against SQL run by DuckDB, as physical plans, and as stored files."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from duebook.sources.schemas import SCHEMAS
@@ -38,13 +41,13 @@ def sql_rows(sql: str, folder: str) -> list[tuple]:
 
 
 def in_order(rows) -> list[tuple]:
-    """Rows, or those of a DataFrame, as tuples sorted by their exact columns first."""
+    """Rows, or those of a DataFrame, as tuples sorted by their exact columns before their floats."""
 
     def key(row):
-        return [(v is None, v) for v in sorted(row, key=lambda v: v is None or isinstance(v, float))]
+        exact = [repr(value) for value in row if not isinstance(value, float)]
+        return exact, [value for value in row if isinstance(value, float)]
 
-    plain = map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows)
-    return sorted(plain, key=lambda row: ([v is None for v in row], key(row)))
+    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=key)
 
 
 def assert_same_rows(actual, expected) -> None:
@@ -63,3 +66,22 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     columns, rows = run_sql(sql, folder)
     assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
     assert_same_rows(result, rows)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan, in full, as it stands after the rows have been computed."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def stored_text(folder: str) -> str:
+    """Everything that the files below a folder say, with Parquet files decoded."""
+    contents = [
+        pq.ParquetFile(path).read().to_pylist() if path.suffix == ".parquet" else path.read_bytes()
+        for path in Path(folder).rglob("*")
+        if path.is_file()
+    ]
+    assert contents
+    return str(contents)
