@@ -101,7 +101,7 @@ def changed_accounts(accounts: Accounts, feed: DataFrame) -> Accounts:
 
 
 def row_movements(before: DataFrame, after: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """One row that counts the keys before and after `changes`, and those added, replaced, removed."""
+    """One row that counts the keys before, added, replaced, removed and after `changes`."""
     sides = {"was": before, "is": after, "written": changes}
     seen = union_all(rows.select(key, F.lit(side).alias("side")) for side, rows in sides.items())
     keys = seen.groupBy(key).agg(*(F.bool_or(F.col("side") == side).alias(side) for side in sides))
@@ -125,10 +125,9 @@ def snapshot_diff(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     )
     in_both = F.col("old").isNotNull() & F.col("new").isNotNull()
     operation = F.when(in_both, "UPDATE").when(F.col("old").isNull(), "INSERT").otherwise("DELETE")
-    return (
-        old.join(new, key, "full")
-        .select(key, operation.alias("operation"), F.when(in_both, differing).alias("changed_columns"))
-        .where(~F.col("changed_columns").eqNullSafe(""))
+    changed = old.join(new, key, "full").where(~F.equal_null("old", "new"))
+    return changed.select(
+        key, operation.alias("operation"), F.when(in_both, differing).alias("changed_columns")
     )
 
 
@@ -156,7 +155,7 @@ def history(
     )
 
     def boundary(version_no: Column, is_start: bool) -> Column:
-        return F.struct(version_no.cast("int").alias("version_no"), F.lit(is_start).alias("is_start"))
+        return F.struct(version_no, F.lit(is_start)).cast("struct<version_no:int,is_start:boolean>")
 
     boundaries = F.array_compact(
         F.array(

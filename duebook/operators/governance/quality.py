@@ -14,7 +14,7 @@ from duebook.functions.dates import has_date_shape, is_date, parse_date
 from duebook.functions.ledger import is_default, is_due, is_unpaid
 from duebook.functions.masking import blank_to_null
 from duebook.functions.numbers import cents, total
-from duebook.operators.joins import lookup, union_all
+from duebook.operators.joins import HotKeys, union_all
 from duebook.rules import AS_OF, FIRST_DUE_DAYS, INSTALLMENT_COUNTS, REGIONS, RISK_BANDS
 from duebook.sources.schemas import SCHEMAS, key_of
 
@@ -50,10 +50,10 @@ class BrokenBookError(ValueError):
     """The book breaks a rule that the jobs rely on."""
 
 
-def _findings(rows: DataFrame, ids: Sequence[ColumnLike], checks: Mapping[str, Column]) -> DataFrame:
+def _findings(rows: DataFrame, ids: list[ColumnLike], checks: Mapping[str, Column]) -> DataFrame:
     """A row with `check` and `finding` for each check that is not null; one pass over the rows."""
     results = [check.alias(name) for name, check in checks.items()]
-    return rows.unpivot(list(ids), results, "check", "finding").where(F.col("finding").isNotNull())
+    return rows.unpivot(ids, results, "check", "finding").where(F.col("finding").isNotNull())
 
 
 def _broken_rules(rows: DataFrame, key: str, rules: Mapping[str, Column]) -> DataFrame:
@@ -120,7 +120,9 @@ def missing_values(tables: Tables) -> DataFrame:
 def orphans(tables: Tables) -> DataFrame:
     """Rows that name a customer, merchant or plan that does not exist."""
     return union_all(
-        lookup(tables[child], tables[parent], key_of(parent), "left_anti").select(
+        HotKeys(tables[child], key_of(parent))
+        .lookup(tables[child], tables[parent], "left_anti")
+        .select(
             _table_name(child),
             F.lit(key_of(parent)).alias("column_name"),
             F.col(key_of(child)).alias("row_id"),
@@ -168,10 +170,12 @@ def bad_dates(tables: Tables) -> DataFrame:
 def numbering_faults(plans: DataFrame, installments: DataFrame) -> DataFrame:
     """Plans whose ledger does not hold each number from 1 to num_installments exactly once."""
     terms = plans.select("plan_id", "num_installments")
-    postings = installments.groupBy("plan_id", "installment_no").count()
     is_expected = F.col("installment_no").between(1, F.col("num_installments"))
     found = (
-        lookup(postings, terms, "plan_id")
+        HotKeys(installments, "plan_id")
+        .lookup(installments, terms)
+        .groupBy("plan_id", "num_installments", "installment_no")
+        .count()
         .groupBy("plan_id")
         .agg(
             total("count").alias("ledger_rows"),

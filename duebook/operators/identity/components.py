@@ -106,10 +106,9 @@ def extend_with_sightings(
         F.coalesce("signal", F.lit("")).alias("id_type"),
         F.col("value").alias("id_value"),
     )
-    shared = LinkGraph.of_values(lookup(seen.distinct(), before, "account")).up_to(max_holders)
-    between_clusters = LinkGraph.of_identifiers(
-        shared.holdings.select(F.col("cluster").alias("account"), "identifier").distinct()
-    )
+    shared = LinkGraph.of_claims(seen, accounts).up_to(max_holders).holdings
+    by_cluster = lookup(shared, before, "account").select("cluster", "identifier").distinct()
+    between_clusters = LinkGraph.of_identifiers(by_cluster.toDF("account", "identifier"))
     joined = exact_labels(between_clusters).toDF("cluster", "component_id")
     return with_sizes(
         lookup(before, joined, "cluster", "left").select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duebook.functions import ColumnLike, column
 from duebook.functions.masking import token
 from duebook.operators.identity import propagation
-from duebook.operators.identity.holdings import holdings
+from duebook.operators.identity.holdings import claims, confirmed
 from duebook.operators.joins import FanOut, StaticSide, lookup
 from duebook.sources.book import Accounts
 from duebook.sources.scratch import materialize
@@ -51,14 +51,23 @@ class LinkGraph:
     @classmethod
     def of_accounts(cls, accounts: Accounts) -> "LinkGraph":
         """The graph of shared emails, tax ids, cards and bank accounts."""
-        return cls.of_values(holdings(accounts))
+        return cls.of_claims(claims(accounts), accounts)
 
     @classmethod
-    def of_values(cls, held: DataFrame) -> "LinkGraph":
-        """The graph of distinct `account`, `id_type`, `id_value` rows."""
-        shared = repeated(held, ["id_value", "id_type"], "holders")
-        hashed = shared.withColumn("id_hash", token("id_value")).drop("id_value")
-        return cls(materialize(hashed.withColumn("identifier", digest("id_hash", "id_type"))))
+    def of_claims(cls, claimed: DataFrame, accounts: Accounts) -> "LinkGraph":
+        """The graph of `account`, `id_type`, `id_value` rows, less repeats and unknown accounts.
+
+        Nearly all values occur once. Counting short hashes sets those aside, and only the rest are
+        compared by their full digest.
+        """
+        tagged = claimed.withColumn("tag", F.xxhash64("id_type", "id_value"))
+        recurring = materialize(tagged.groupBy("tag").count().where(F.col("count") > 1))
+        candidates = lookup(tagged, recurring, "tag", "left_semi").select(
+            "account", "id_type", token("id_value").alias("id_hash")
+        )
+        held = confirmed(candidates, accounts)
+        identifier = digest("id_hash", "id_type")
+        return cls.of_identifiers(materialize(held.withColumn("identifier", identifier)))
 
     @classmethod
     def of_identifiers(cls, held: DataFrame) -> "LinkGraph":
@@ -120,5 +129,6 @@ class LinkGraph:
             return [StaticSide(pairs.groupBy("node", "next").agg(via))]
         holder, nobody = F.col("account").cast("binary"), F.lit(None).cast("string")
         loops = held.select("node").distinct().withColumns({"next": F.col("node"), "via": nobody})
-        inward, outward = held.select("node", holder, nobody), held.select(holder, "node", "account")
+        inward = held.select("node", holder, nobody)
+        outward = held.select(holder, "node", "account")
         return [StaticSide(loops.union(inward)), StaticSide(loops.union(outward))]

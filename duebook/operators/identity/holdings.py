@@ -35,9 +35,7 @@ def all_accounts(accounts: Accounts) -> DataFrame:
     return customers.unionByName(accounts.merchants.select(merchant_uid().alias("account")))
 
 
-def own_attributes(accounts: Accounts, kinds: Sequence[str]) -> DataFrame:
-    """`account`, `id_type` and `id_value` for the non-empty values on the accounts' own rows."""
-
+def _own_claims(accounts: Accounts, kinds: Sequence[str]) -> DataFrame:
     def unpivot(table: DataFrame, uid: Column, columns: Mapping[str, str]) -> DataFrame:
         values = [F.col(name).alias(kind) for kind, name in columns.items() if kind in kinds]
         return table.unpivot([uid.alias("account")], values, "id_type", "id_value")
@@ -47,35 +45,49 @@ def own_attributes(accounts: Accounts, kinds: Sequence[str]) -> DataFrame:
     return customers.unionByName(merchants).where(F.col("id_value") != "")
 
 
-def holdings(accounts: Accounts, extra_kinds: Sequence[str] = ()) -> DataFrame:
-    """Distinct `account`, `id_type` and raw `id_value` for the linking kinds and `extra_kinds`.
-
-    An instrument counts only for a known customer, and only with the fingerprint of its type.
-    """
+def _instrument_claims(accounts: Accounts) -> DataFrame:
     kind = F.col("instrument_type")
     fingerprint = F.coalesce(
         *(F.when(kind == name, F.col(source)) for name, source in INSTRUMENT_COLUMNS.items())
     )
-    instruments = (
-        accounts.payment_instruments.select("customer_id", kind, fingerprint.alias("id_value"))
-        .where(F.col("id_value") != "")
-        .distinct()
-    )
-    known = lookup(instruments, accounts.customers, "customer_id", "left_semi")
-    return own_attributes(accounts, [*LINKING_KINDS, *extra_kinds]).unionByName(
-        known.select(customer_uid().alias("account"), kind.alias("id_type"), "id_value")
-    )
+    claimed = accounts.payment_instruments.select(customer_uid(), kind, fingerprint)
+    return claimed.toDF("account", "id_type", "id_value").where(F.col("id_value") != "")
+
+
+def claims(accounts: Accounts, extra_kinds: Sequence[str] = ()) -> DataFrame:
+    """`account`, `id_type` and raw, non-empty `id_value` for the linking kinds and `extra_kinds`.
+
+    An instrument counts only with the fingerprint of its type. No shuffle is needed, because
+    instruments added twice and those of unknown customers are still among the rows.
+    """
+    own = _own_claims(accounts, [*LINKING_KINDS, *extra_kinds])
+    return own.unionByName(_instrument_claims(accounts))
+
+
+def confirmed(claimed: DataFrame, accounts: Accounts) -> DataFrame:
+    """The distinct claims of accounts that exist."""
+    return lookup(claimed, all_accounts(accounts), "account", "left_semi").distinct()
 
 
-def normalize_spelling(held: DataFrame) -> DataFrame:
+def holdings(accounts: Accounts, extra_kinds: Sequence[str] = ()) -> DataFrame:
+    """All `confirmed` `claims`."""
+    own = _own_claims(accounts, [*LINKING_KINDS, *extra_kinds])
+    return own.unionByName(confirmed(_instrument_claims(accounts), accounts))
+
+
+def normalize_spelling(claimed: DataFrame) -> DataFrame:
     """Drop ASCII case and outer spaces from emails; ASCII case, spaces and hyphens from tax ids."""
-    lower, upper = string.ascii_lowercase, string.ascii_uppercase
+    value = F.col("id_value")
+    # `lower` is much faster than `translate`, but would also change letters outside ASCII.
+    folded = F.when(F.octet_length(value) == F.length(value), F.lower(value)).otherwise(
+        F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
+    )
     normalized = (
-        F.when(F.col("id_type") == "email", F.translate(F.trim("id_value"), upper, lower))
-        .when(F.col("id_type") == "tax_id", F.translate("id_value", lower + " -", upper))
-        .otherwise(F.col("id_value"))
+        F.when(F.col("id_type") == "email", F.trim(folded))
+        .when(F.col("id_type") == "tax_id", F.replace(F.replace(folded, F.lit(" ")), F.lit("-")))
+        .otherwise(value)
     )
-    return held.withColumn("id_value", normalized).where(F.col("id_value") != "")
+    return claimed.withColumn("id_value", normalized).where(value != "")
 
 
 def hashed_holdings(accounts: Accounts) -> DataFrame:

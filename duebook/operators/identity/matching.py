@@ -20,7 +20,7 @@ from duebook.operators.identity.holdings import (
     LINKING_KINDS,
     WEAK_KINDS,
     all_accounts,
-    holdings,
+    claims,
     normalize_spelling,
 )
 from duebook.operators.joins import lookup
@@ -45,7 +45,8 @@ class MatchModel:
 
     def disagreement_bits(self, attribute: str) -> float:
         """The evidence in not agreeing on the attribute; never in favour of a match."""
-        return min(0.0, math.log2((1 - self.same_party[attribute]) / (1 - self.by_chance[attribute])))
+        odds = (1 - self.same_party[attribute]) / (1 - self.by_chance[attribute])
+        return min(0.0, math.log2(odds))
 
     def weight(self) -> Column:
         """Bits of evidence for a pair whose attribute columns count the agreed value's holders."""
@@ -63,10 +64,10 @@ class MatchModel:
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """One row per attribute with its rates and its evidence for a value of typical rarity."""
+        rates = [(name, self.same_party[name], self.by_chance[name]) for name in ATTRIBUTES]
         rows = [
-            (name, rate, self.by_chance[name], math.log2(rate / self.by_chance[name]))
-            + (self.disagreement_bits(name),)
-            for name, rate in self.same_party.items()
+            (name, same, chance, math.log2(same / chance), self.disagreement_bits(name))
+            for name, same, chance in rates
         ]
         schema = (
             "attribute string, same_party_rate double, chance_rate double, "
@@ -76,7 +77,7 @@ class MatchModel:
 
 
 def _anchored_pairs(held: DataFrame) -> DataFrame:
-    """Each `account` with the least `source` sharing a combination of values, one of them linking."""
+    """Each `account` with the least `source` that shares a combination of its values."""
     combinations = held.groupBy("account").agg(
         *(
             F.collect_list(F.when(F.col("id_type") == kind, F.col("identifier"))).alias(kind)
@@ -151,7 +152,7 @@ def _fit(pairs: DataFrame, model: MatchModel) -> MatchModel:
 
 def match_accounts(accounts: Accounts) -> tuple[DataFrame, MatchModel]:
     """Scored pairs of accounts that share an identifier, and the model that scored them."""
-    graph = LinkGraph.of_values(normalize_spelling(holdings(accounts, WEAK_KINDS)))
+    graph = LinkGraph.of_claims(normalize_spelling(claims(accounts, WEAK_KINDS)), accounts)
     population = all_accounts(accounts).count()
     pairs = materialize(_compared_pairs(graph))
     first_guess = MatchModel(

@@ -25,7 +25,9 @@ _NEAR = 2
 _FAR = 7
 
 
-def _relay(edges: StaticSide, sent: Column, apart: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def _relay(
+    edges: StaticSide, sent: Column, apart: Sequence[str]
+) -> Callable[[DataFrame], DataFrame]:
     """One step along the edges, over which a message turns into `sent`."""
     join = FanOut(edges.rows, ["node"], "next").join if apart else partial(edges.lookup, on="node")
     receiver, least = F.col("next").alias("node"), F.min(sent).alias("message")

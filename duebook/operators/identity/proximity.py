@@ -109,8 +109,9 @@ def estimated_reach(graph: LinkGraph, hops: int = REACH_HOPS) -> DataFrame:
 
     handed_out = lookup(held, union_all(of_identifiers), "identifier").drop("identifier")
     # Taking the greatest estimate so far keeps the reach from shrinking by chance.
-    within = [
-        F.greatest(F.max(F.when(F.col("hop") <= hop, F.col("reach"))), F.lit(2)).alias(f"reach_{hop}")
+    within = {
+        f"reach_{hop}": F.greatest(F.max(F.when(F.col("hop") <= hop, F.col("reach"))), F.lit(2))
         for hop in range(1, hops + 1)
-    ]
-    return union_all([handed_out, *of_bridges]).groupBy("account").agg(*within)
+    }
+    estimates = union_all([handed_out, *of_bridges])
+    return estimates.groupBy("account").agg(*(value.alias(name) for name, value in within.items()))

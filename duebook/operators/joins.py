@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 
 from duebook.sources.scratch import materialize
 
+# Hot keys are looked for in this share of the rows: up to so many keys with at least so many rows,
+# each spread over at most so many tasks.
+_SAMPLE_SHARE = 0.001
+_MAX_HOT_KEYS = 200
+HOT_ROWS = 100_000
+_SALTS = 10_000
+
 # A group is joined in tiles of about this many members.
 TILE_ROWS = 512
 
@@ -34,6 +41,33 @@ def lookup(
     return rows.join(table.withColumn(keys[0], F.greatest(keys[0], keys[0])), keys, how)
 
 
+class HotKeys:
+    """The values of a key column that own very many rows of a stored table.
+
+    A sample of that one column finds them. It only decides which keys get a salt in a join; every
+    row is joined either way.
+    """
+
+    def __init__(self, source: DataFrame, key: str):
+        counts = source.select(key).sample(_SAMPLE_SHARE, seed=0).groupBy(key).count()
+        hottest = counts.where(F.col("count") >= HOT_ROWS * _SAMPLE_SHARE).orderBy(F.desc("count"))
+        self.key = key
+        self.values = [value for value, _ in hottest.take(_MAX_HOT_KEYS)]
+
+    def lookup(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """A `lookup` for `rows` picked from the source, with the hot keys salted.
+
+        The hot rows of one input partition share a salt, so no task gets much more of them than
+        one task has read.
+        """
+        if not self.values:
+            return lookup(rows, table, self.key, how)
+        salts = F.when(F.col(self.key).isin(self.values), _SALTS).otherwise(1)
+        salted = rows.withColumn("salt", F.spark_partition_id() % salts)
+        repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return lookup(salted, repeated, [self.key, "salt"], how).drop("salt")
+
+
 class StaticSide:
     """A table of keys that a loop joins again and again: stored once, and broadcast if small."""
 

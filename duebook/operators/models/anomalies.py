@@ -69,16 +69,13 @@ def merchant_anomalies(
     logarithms of these are added, so being unusual in several ways outweighs one extreme.
     """
     signals = _signals(clusters, merchants, plans, installments, as_of)
-    norms = signals.agg(
-        *(F.array(F.percentile_approx(name, 0.5), F.stddev_pop(name)).alias(name) for name in SIGNALS)
-    ).first()
+    norms = [F.array(F.percentile_approx(name, 0.5), F.stddev_pop(name)) for name in SIGNALS]
     excess = {
         name: F.greatest(share(F.col(name) - median, F.lit(deviation)), F.lit(0.0))
-        for name, (median, deviation) in norms.asDict().items()
+        for name, (median, deviation) in zip(SIGNALS, signals.agg(*norms).first())
     }
-    greatest = F.greatest(
-        *(F.struct(value.alias("excess"), F.lit(name).alias("signal")) for name, value in excess.items())
-    )
+    named = [F.struct(excess[name].alias("excess"), F.lit(name).alias("signal")) for name in excess]
+    greatest = F.greatest(*named)
     scored = signals.withColumns(
         {
             "main_signal": F.when(greatest.excess > 0, greatest.signal).otherwise("none"),

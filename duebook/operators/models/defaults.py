@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import checked_date, parse_date
 from duebook.functions.ledger import is_due
 from duebook.functions.numbers import cents, total
-from duebook.operators.joins import lookup
+from duebook.operators.joins import HotKeys, lookup
 from duebook.operators.repayment.totals import dated_plans, with_plan_totals
 from duebook.rules import AS_OF, INSTALLMENT_COUNTS, RISK_BANDS
 from duebook.sources.scratch import materialize
@@ -68,13 +68,14 @@ def plan_features(
     The label is 1 with a due default, 0 with due installments but no such default, and else null.
     """
     on_time = F.coalesce(parse_date("paid_date") <= checked_date("due_date"), F.lit(False))
-    outcomes = materialize(
-        installments.where(is_due(as_of))
-        .groupBy("plan_id", checked_date("due_date").alias("day"))
-        .agg(F.count("*").alias("due"), F.count_if(~on_time).alias("late"))
-        .join(plans, "plan_id")
-        .select("customer_id", "merchant_id", "day", "due", "late")
+    due = installments.where(is_due(as_of)).select(
+        "plan_id",
+        checked_date("due_date").alias("day"),
+        F.lit(1).alias("due"),
+        (~on_time).cast("int").alias("late"),
     )
+    parties = plans.select("plan_id", "customer_id", "merchant_id")
+    outcomes = materialize(HotKeys(installments, "plan_id").lookup(due, parties).drop("plan_id"))
     orders = dated_plans(plans)
     profiles = customers.select("customer_id", "risk_band", "credit_limit_usd", "signup_at")
     rows = lookup(with_plan_totals(orders, installments, as_of), profiles, "customer_id", "left")
@@ -83,7 +84,8 @@ def plan_features(
         rows = lookup(rows, _track_record(orders, outcomes, party), [f"{party}_id", "created_on"])
 
     label = F.when(F.col("due_defaults") > 0, 1).when(F.col("due") > 0, 0)
-    split = F.when(label.isNull(), "unlabelled").when(F.col("created_on") < F.lit(test_from), "train")
+    is_early = F.col("created_on") < F.lit(test_from)
+    split = F.when(label.isNull(), "unlabelled").when(is_early, "train").otherwise("test")
     band = F.when(F.col("risk_band").isin(*RISK_BANDS), F.col("risk_band")).otherwise(_MIDDLE_BAND)
     tenure = F.datediff("created_on", parse_date("signup_at"))
     indicators = {
@@ -94,7 +96,7 @@ def plan_features(
     return rows.select(
         "plan_id",
         label.alias("label"),
-        split.otherwise("test").alias("data_split"),
+        split.alias("data_split"),
         F.array_position(F.lit(list(RISK_BANDS)), band).cast("double").alias("band_order"),
         *(test.cast("double").alias(name) for name, test in indicators.items()),
         _log_size(cents("order_amount_usd")).alias("log_amount"),

@@ -5,14 +5,14 @@ into segments by when it falls due, by how far behind its plan is, and by risk b
 days give each segment's collection rate, using only payments made by the cutoff.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import parse_date
-from duebook.functions.numbers import cents, share, total, usd
-from duebook.operators.joins import lookup
+from duebook.functions.numbers import cents, total, usd
+from duebook.operators.joins import HotKeys, lookup
 from duebook.operators.repayment.totals import dated_plans
 from duebook.rules import RISK_BANDS
 from duebook.sources.scratch import materialize
@@ -21,6 +21,8 @@ CUTOFF = date(2026, 6, 1)
 HORIZON_DAYS = 30
 
 _PAST_PERIODS = 6
+_RECENT_DAYS = 60
+_ARREARS_CLASSES = 6
 _SEGMENT = ("timing", "arrears", "band")
 
 # Upper ends of the timing classes, in days from the snapshot to the due date.
@@ -35,43 +37,56 @@ def _timing(days_ahead: Column) -> Column:
     return F.coalesce(*(F.when(days_ahead <= end, end) for end in _TIMING_ENDS), F.lit(_LATER))
 
 
+def _arrears(rows: DataFrame, snapshots: list[date]) -> DataFrame:
+    """Per plan, one class per snapshot for the unpaid share of what had lately fallen due."""
+    classes = []
+    for snapshot in map(F.lit, snapshots):
+        is_recent = F.datediff(snapshot, "due_on").between(0, _RECENT_DAYS)
+        recent, paid = F.count_if(is_recent), F.count_if(is_recent & (F.col("paid_on") <= snapshot))
+        classes.append(F.ceil(_ARREARS_CLASSES * (recent - paid) / (recent + 1)).cast("byte"))
+    return rows.groupBy("plan_id").agg(F.array(*classes).alias("arrears"))
+
+
 def _open_money(
     customers: DataFrame, orders: DataFrame, installments: DataFrame, cutoff: date
 ) -> DataFrame:
-    """Cents open at each snapshot, and collected in the horizon after it, by merchant and segment."""
-    periods_back = F.explode(F.sequence(F.lit(0), F.lit(_PAST_PERIODS)))
+    """Cents open at the snapshots and collected in the horizon after, by segment.
+
+    The cutoff's are also kept by merchant.
+    """
+    snapshots = [cutoff - timedelta(back * HORIZON_DAYS) for back in range(_PAST_PERIODS + 1)]
     rows = installments.select(
         "plan_id",
         parse_date("due_date").alias("due_on"),
         parse_date("paid_date").alias("paid_on"),
         cents("amount_due_usd").alias("amount"),
         cents("paid_amount_usd").alias("paid"),
-    ).withColumn("back", periods_back)
-    snapshot = F.date_sub(F.lit(cutoff), F.col("back") * HORIZON_DAYS)
-    days_to_payment, days_to_due = F.datediff("paid_on", snapshot), F.datediff("due_on", snapshot)
-    is_open = F.coalesce(days_to_payment > 0, F.lit(True))
-    is_recent = days_to_due.between(-2 * HORIZON_DAYS, 0)
-    per_plan = (
-        rows.where(is_open | is_recent)
-        .groupBy("plan_id", "back", _timing(days_to_due).alias("timing"))
-        .agg(
-            total("amount", is_open).alias("open"),
-            total("paid", days_to_payment.between(1, HORIZON_DAYS)).alias("collected"),
-            F.count_if(is_recent).alias("recent"),
-            F.count_if(is_recent & is_open).alias("recent_open"),
-        )
-        .join(orders, "plan_id")
-        .where(F.col("created_on") <= snapshot)
     )
-    plan = Window.partitionBy("plan_id", "back")
-    behind = share(F.sum("recent_open").over(plan), F.sum("recent").over(plan) + 1)
     band = F.when(F.col("risk_band").isin(*RISK_BANDS), F.col("risk_band")).otherwise("")
-    staged = per_plan.withColumn("arrears", F.ceil(behind * 6))
-    return (
-        lookup(staged, customers.select("customer_id", "risk_band"), "customer_id", "left")
+    profiles = (
+        lookup(orders, customers.select("customer_id", "risk_band"), "customer_id", "left")
         .withColumn("band", band)
-        .groupBy("merchant_id", (F.col("back") > 0).alias("is_past"), *_SEGMENT)
-        .agg(F.sum("open").alias("open"), F.sum("collected").alias("collected"))
+        .join(_arrears(rows, snapshots), "plan_id")
+    )
+
+    def is_open(day: Column) -> Column:
+        return F.coalesce(F.col("paid_on") > day, F.lit(True))
+
+    snapshot, is_past = F.col("snapshot"), F.col("back") > 0
+    came_in = F.datediff("paid_on", snapshot) <= HORIZON_DAYS
+    return (
+        HotKeys(installments, "plan_id")
+        .lookup(rows.where(is_open(F.lit(snapshots[-1]))), profiles)
+        .select("*", F.posexplode(F.lit(snapshots)).alias("back", "snapshot"))
+        .where((F.col("created_on") <= snapshot) & is_open(snapshot))
+        .groupBy(
+            F.when(~is_past, F.col("merchant_id")).alias("merchant_id"),
+            is_past.alias("is_past"),
+            _timing(F.datediff("due_on", snapshot)).alias("timing"),
+            F.get("arrears", "back").alias("arrears"),
+            "band",
+        )
+        .agg(total("amount").alias("open"), total("paid", came_in).alias("collected"))
     )
 
 
@@ -95,7 +110,7 @@ def _collection_rates(money: DataFrame) -> DataFrame:
 def collections_forecast(
     customers: DataFrame, plans: DataFrame, installments: DataFrame, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """Per merchant with a plan by the cutoff: scheduled, actual and forecast money of the horizon."""
+    """Per merchant with a plan by the cutoff: the horizon's scheduled, actual and forecast USD."""
     orders = dated_plans(plans).where(F.col("created_on") <= F.lit(cutoff))
     money = materialize(_open_money(customers, orders, installments, cutoff))
     expected = F.greatest(F.round(F.sum(F.col("open") * F.col("rate"))), F.lit(0.0))

@@ -125,6 +125,7 @@ def fit_severity_weights(measures: DataFrame, frauds: DataFrame) -> DataFrame:
     regression = LogisticRegression(
         regParam=SEVERITY_PENALTY, standardization=False, weightCol="count", tol=1e-14, maxIter=500
     )
-    model = regression.fit(VectorAssembler(inputCols=terms, outputCol="features").transform(examples))
+    assembler = VectorAssembler(inputCols=terms, outputCol="features")
+    model = regression.fit(assembler.transform(examples))
     weights = [("intercept", model.intercept), *zip(terms, model.coefficients.tolist())]
     return literal_rows(spark, weights, schema)

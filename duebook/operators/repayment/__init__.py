@@ -1,5 +1,5 @@
 """How the book repays: curves, streaks, collections, balances and rankings.
 
-One plan may own a large part of the ledger. Operators therefore reduce the ledger by plan, or by
-plan and date, before they join it, and run windows only over rows that the calendar bounds.
+One plan may own a large part of the ledger. Operators therefore reduce the ledger by plan before
+they join it, or else salt the join, and run windows only over rows that the calendar bounds.
 """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import checked_date, is_date, month_end, month_number, parse_date
 from duebook.functions.ledger import is_unpaid, past_due_bucket
 from duebook.functions.numbers import cents, total, usd
+from duebook.operators.joins import HotKeys
 from duebook.operators.repayment.totals import dated_plans
 from duebook.rules import AS_OF
 
@@ -40,7 +41,7 @@ def _horizon(as_of: date) -> Column:
 
 
 def _scheduled_rows(installments: DataFrame, as_of: date) -> DataFrame:
-    """Ledger rows with `closed`, the first month at whose end they are paid, at most the horizon."""
+    """Ledger rows with `closed`: the month in which they were paid, at most the horizon."""
     return installments.where(is_date("due_date")).select(
         "plan_id",
         checked_date("due_date").alias("due_on"),
@@ -49,12 +50,14 @@ def _scheduled_rows(installments: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _ever_open(closings: DataFrame, plans: DataFrame) -> DataFrame:
-    """Add the plan's merchant and the month `opened`, and keep what was open at some month end."""
-    openings = dated_plans(plans).select(
-        "plan_id", "merchant_id", month_number("created_on").alias("opened")
-    )
-    return closings.join(openings, "plan_id").where(F.col("opened") < F.col("closed"))
+def _openings(plans: DataFrame) -> DataFrame:
+    """Each dated plan with its merchant and the month in which it was `opened`."""
+    opened = month_number("created_on").alias("opened")
+    return dated_plans(plans).select("plan_id", "merchant_id", opened)
+
+
+def _was_ever_open() -> Column:
+    return F.col("opened") < F.col("closed")
 
 
 def month_end_balances(plans: DataFrame, installments: DataFrame, as_of: date = AS_OF) -> DataFrame:
@@ -63,18 +66,23 @@ def month_end_balances(plans: DataFrame, installments: DataFrame, as_of: date =
     Rows are not repeated per month. Each adds its amount in the month it opens or falls overdue and
     takes it back in the month it is paid; a running sum per merchant gives the balances.
     """
-    rows = _scheduled_rows(installments, as_of)
-    overdue_from = F.least(month_number(F.date_add("due_on", 1)), "closed")
-    amounts = rows.groupBy("plan_id", overdue_from.alias("overdue_from"), "closed").agg(
-        total("amount").alias("amount")
+    rows, openings = _scheduled_rows(installments, as_of), _openings(plans)
+    overdue_from = F.least(month_number(F.date_add("due_on", 1)), "closed").alias("overdue_from")
+    money = (
+        HotKeys(installments, "plan_id")
+        .lookup(rows, openings)
+        .groupBy("merchant_id", "opened", overdue_from, "closed")
+        .agg(F.sum("amount").alias("amount"))
     )
     # A plan stays open as long as its last row does.
-    last_first = Window.partitionBy("plan_id").orderBy(F.desc("closed"), "overdue_from")
-    spans = (
-        _ever_open(amounts.withColumn("is_last", F.row_number().over(last_first) == 1), plans)
-        .groupBy("merchant_id", "opened", "overdue_from", "closed")
-        .agg(F.count_if("is_last").alias("plans"), F.sum("amount").alias("amount"))
+    lifetimes = (
+        rows.groupBy("plan_id")
+        .agg(F.max("closed").alias("closed"))
+        .join(openings, "plan_id")
+        .groupBy("merchant_id", "opened", "closed")
+        .agg(F.count("*").alias("plans"))
     )
+    spans = money.unionByName(lifetimes, allowMissingColumns=True).where(_was_ever_open())
 
     def movement(month: Column, plans_in: int, outstanding_in: int, overdue_in: int) -> Column:
         return F.struct(
@@ -93,7 +101,7 @@ def month_end_balances(plans: DataFrame, installments: DataFrame, as_of: date =
     monthly = (
         spans.select("merchant_id", F.inline(movements))
         .groupBy("merchant_id", "month")
-        .agg(*(F.sum(name).alias(name) for name in measures))
+        .agg(*(total(name).alias(name) for name in measures))
     )
     so_far = Window.partitionBy("merchant_id").orderBy("month")
     levels = monthly.select(
@@ -133,7 +141,10 @@ def roll_rates(plans: DataFrame, installments: DataFrame, as_of: date = AS_OF) -
     )
     since = F.greatest("opened", "previous").alias("since")
     alike = (
-        _ever_open(spells, plans).groupBy(since, "closed", "oldest_due", "next_oldest_due").count()
+        spells.join(_openings(plans), "plan_id")
+        .where(_was_ever_open())
+        .groupBy(since, "closed", "oldest_due", "next_oldest_due")
+        .count()
     )
 
     def state(month: Column, oldest_due: Column) -> Column:

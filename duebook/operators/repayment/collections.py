@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import checked_date, is_date
 from duebook.functions.numbers import cents, total, usd
-from duebook.operators.joins import lookup
+from duebook.operators.joins import HotKeys, lookup
 
 ROLLING_DAYS = 30
 PERCENTILES = (50, 90, 99)
@@ -18,26 +18,28 @@ def _known_cents() -> Column:
     return F.when(F.col("amounts") > 0, F.col("collected_cents"))
 
 
-def payments(installments: DataFrame, weight: int = 1) -> DataFrame:
-    """The ledger rows with a valid payment date as tallies; a weight of -1 takes them back."""
+def add_up(tallies: DataFrame) -> DataFrame:
+    """Tallies summed per merchant and day."""
+    sums = [total(name).alias(name) for name in _TALLIES]
+    return tallies.groupBy("merchant_id", "paid_on").agg(*sums)
+
+
+def daily_collections(
+    plans: DataFrame, installments: DataFrame, weight: Column | int = 1
+) -> DataFrame:
+    """Per merchant and day: the number of `payments`, of those with an amount, and their cents.
+
+    A row with a `weight` of -1 takes its payment back.
+    """
     amount = cents("paid_amount_usd")
-    return installments.where(is_date("paid_date")).select(
+    paid = installments.where(is_date("paid_date")).select(
         "plan_id",
         checked_date("paid_date").alias("paid_on"),
         F.lit(weight).alias("payments"),
         F.when(amount.isNotNull(), weight).alias("amounts"),
         (amount * weight).alias("collected_cents"),
     )
-
-
-def add_up(tallies: DataFrame, owner: str = "merchant_id") -> DataFrame:
-    """Tallies summed per owner and day."""
-    return tallies.groupBy(owner, "paid_on").agg(*(total(name).alias(name) for name in _TALLIES))
-
-
-def daily_collections(plans: DataFrame, paid: DataFrame) -> DataFrame:
-    """Per merchant and day: the number of `payments`, those with an amount, and their cents."""
-    return add_up(add_up(paid, "plan_id").join(plans, "plan_id"))
+    return add_up(HotKeys(installments, "plan_id").lookup(paid, plans))
 
 
 def with_trailing_total(daily: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:
@@ -63,7 +65,7 @@ def rolling_collections(
     plans: DataFrame, installments: DataFrame, days: int = ROLLING_DAYS
 ) -> DataFrame:
     """Each merchant's collections per day with a payment, and their trailing total."""
-    daily = daily_collections(plans, payments(installments))
+    daily = daily_collections(plans, installments)
     return in_dollars(with_trailing_total(daily, days), days)
 
 
@@ -76,13 +78,14 @@ def days_late_percentiles(
     """
     is_late = (F.col("paid_date") > F.col("due_date")) & is_date("paid_date") & is_date("due_date")
     delay = F.datediff(checked_date("paid_date"), checked_date("due_date"))
-    per_plan = installments.where(is_late).groupBy("plan_id", delay.alias("delay")).count()
+    delays = installments.where(is_late).select("plan_id", delay.alias("delay"))
     segment = ["product_type", "risk_band"]
-    bands = customers.select("customer_id", "risk_band")
+    banded = lookup(plans, customers.select("customer_id", "risk_band"), "customer_id")
     histogram = (
-        lookup(per_plan.join(plans, "plan_id"), bands, "customer_id")
+        HotKeys(installments, "plan_id")
+        .lookup(delays, banded)
         .groupBy(*segment, "delay")
-        .agg(F.sum("count").alias("payments"))
+        .agg(F.count("*").alias("payments"))
     )
     whole = Window.partitionBy(*segment)
     placed = histogram.withColumns(

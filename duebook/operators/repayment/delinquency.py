@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.ledger import is_default, is_due
 from duebook.functions.numbers import share, shown_rate
-from duebook.operators.joins import lookup
+from duebook.operators.joins import HotKeys, lookup
 from duebook.operators.ordering import with_ranks
 from duebook.operators.repayment.totals import dated_plans, plan_totals
 from duebook.rules import AS_OF
@@ -137,7 +137,8 @@ def _plan_exits(plans: DataFrame, installments: DataFrame, as_of: date) -> DataF
     )
     terms = plans.select("plan_id", "customer_id", "product_type", "num_installments")
     return (
-        lookup(due, terms, "plan_id")
+        HotKeys(installments, "plan_id")
+        .lookup(due, terms)
         .where(number <= F.col("num_installments"))
         .groupBy("plan_id", "customer_id", "product_type")
         .agg(

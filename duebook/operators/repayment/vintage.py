@@ -3,35 +3,17 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import checked_date, month_label, month_number
 from duebook.functions.ledger import is_default, is_due
-from duebook.functions.numbers import share, shown_rate, total
-from duebook.operators.joins import union_all
+from duebook.functions.numbers import share, shown_rate
+from duebook.operators.joins import HotKeys, union_all
 from duebook.operators.repayment.totals import dated_plans
 from duebook.rules import AS_OF
 from duebook.sources.incremental import latest_changes, surviving_rows
-
-
-def _counted(installments: DataFrame, as_of: date, weight: int = 1) -> DataFrame:
-    return installments.where(is_due(as_of)).select(
-        "plan_id",
-        month_number(checked_date("due_date")).alias("due_month"),
-        is_default().alias("is_default"),
-        F.lit(weight).alias("weight"),
-    )
-
-
-def _cells(plans: DataFrame, counted: DataFrame, by: Sequence[str]) -> DataFrame:
-    per_month = counted.groupBy("plan_id", "due_month").agg(
-        total("weight").alias("due"), total("weight", "is_default").alias("defaults")
-    )
-    cohorts = dated_plans(plans).withColumn("cohort_month", month_label("created_at"))
-    age = F.col("due_month") - month_number("created_on")
-    aged = per_month.join(cohorts, "plan_id").withColumn("months_on_book", age)
-    return _add_up(aged, by)
+from duebook.sources.scratch import materialize
 
 
 def _add_up(cells: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -45,12 +27,24 @@ def vintage_cells(
     installments: DataFrame,
     as_of: date = AS_OF,
     by: Sequence[str] = ("cohort_month",),
+    weight: Column | int = 1,
 ) -> DataFrame:
     """Due installments and defaults per curve and month on book, not yet cumulated.
 
-    `by` names a curve: `cohort_month` or any columns of `plans`.
+    `by` names a curve: `cohort_month` or any columns of `plans`. A row counts `weight` times.
     """
-    return _cells(plans, _counted(installments, as_of), by)
+    counted = installments.where(is_due(as_of)).select(
+        "plan_id",
+        month_number(checked_date("due_date")).alias("due_month"),
+        F.lit(weight).alias("due"),
+        (is_default().cast("int") * weight).alias("defaults"),
+    )
+    cohorts = dated_plans(plans).withColumns(
+        {"cohort_month": month_label("created_at"), "created_month": month_number("created_on")}
+    )
+    booked = HotKeys(installments, "plan_id").lookup(counted, cohorts)
+    age = F.col("due_month") - F.col("created_month")
+    return _add_up(booked.withColumn("months_on_book", age), by)
 
 
 def cumulate(cells: DataFrame, by: Sequence[str] = ("cohort_month",)) -> DataFrame:
@@ -71,7 +65,7 @@ def vintage_curves(
     as_of: date = AS_OF,
     by: Sequence[str] = ("cohort_month",),
 ) -> DataFrame:
-    """One curve per value of `by`, with a point for each month on book in which something fell due."""
+    """One curve per value of `by`, with a point for each month on book that has a due row."""
     return cumulate(vintage_cells(plans, installments, as_of, by), by)
 
 
@@ -107,14 +101,16 @@ def roll_forward(
     """
     if as_of < stored_as_of:
         raise ValueError(f"Curves stored as of {stored_as_of} cannot be rolled back to {as_of}.")
-    latest = latest_changes(changes, ["installment_id"])
     touched = changes.select("installment_id").distinct()
-    corrections = union_all(
-        [
-            _counted(installments.where(F.col("due_date") > stored_as_of.isoformat()), as_of),
-            _counted(installments.join(touched, "installment_id", "left_semi"), as_of, weight=-1),
-            _counted(surviving_rows(latest), as_of),
-        ]
+    weighted_rows = [
+        (installments.where(F.col("due_date") > stored_as_of.isoformat()), 1),
+        (installments.join(touched, "installment_id", "left_semi"), -1),
+        (surviving_rows(latest_changes(changes, ["installment_id"])), 1),
+    ]
+    corrections = materialize(
+        union_all(rows.withColumn("weight", F.lit(weight)) for rows, weight in weighted_rows)
+        .where(is_due(as_of))
+        .select("plan_id", "due_date", "status", "weight")
     )
-    by = ["cohort_month"]
-    return _add_up(cells.unionByName(_cells(plans, corrections, by)), by).where(F.col("due") > 0)
+    corrected = cells.unionByName(vintage_cells(plans, corrections, as_of, weight=F.col("weight")))
+    return _add_up(corrected, ["cohort_month"]).where(F.col("due") > 0)

@@ -32,7 +32,8 @@ def cluster_measures(
     Concentration is the share of its customers' orders, or with `by_amount` of their spending,
     that went to its own merchants. Delinquency is the default share of their due installments.
     """
-    stake = F.greatest("order_amount_usd", F.lit(0.0)) if by_amount else F.lit(1)
+    # Whole millionths of a dollar add up to the same in any order.
+    stake = F.rint(F.greatest("order_amount_usd", F.lit(0.0)) * 1e6) if by_amount else F.lit(1)
     behaviour = (
         with_plan_totals(clusters.orders(plans), installments, as_of)
         .groupBy("component_id")

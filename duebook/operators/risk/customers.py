@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import checked_date, parse_date
 from duebook.functions.ledger import is_default, is_due, is_unpaid
 from duebook.functions.numbers import cents, total, usd
-from duebook.operators.joins import lookup
+from duebook.operators.joins import HotKeys, lookup
 from duebook.operators.ordering import SlicedGroups
 from duebook.operators.repayment.totals import dated_plans
 from duebook.rules import AS_OF
@@ -84,7 +84,8 @@ def bust_outs(plans: DataFrame, installments: DataFrame, as_of: date = AS_OF) ->
         lookup(plans, suspects, "customer_id").select("plan_id", "customer_id", "break_date")
     )
     later = (
-        lookup(due, their_plans, "plan_id")
+        HotKeys(installments, "plan_id")
+        .lookup(due, their_plans)
         .where(F.col("due_on") >= F.col("break_date"))
         .groupBy("customer_id")
         .agg(F.count("*").alias("later_installments"))
@@ -134,7 +135,8 @@ def over_limit_orders(customers: DataFrame, plans: DataFrame, installments: Data
     """
     orders = materialize(_orders_that_may_exceed(customers, plans, installments))
     amounts = (
-        lookup(installments, orders, "plan_id", "left_semi")
+        HotKeys(installments, "plan_id")
+        .lookup(installments, orders, "left_semi")
         .groupBy("plan_id", parse_date("paid_date").alias("paid_on"))
         .agg(total(cents("amount_due_usd")).alias("amount"))
     )

@@ -36,8 +36,10 @@ _DIFFERING = ", ".join(f"CASE WHEN a.{c} <> b.{c} THEN '{c}' END" for c in CUSTO
 SNAPSHOT_DIFF = f"""
 SELECT customer_id, 'UPDATE' AS operation, concat_ws(',', {_DIFFERING}) AS changed_columns
 FROM customers_prior a JOIN customers b USING (customer_id) WHERE changed_columns <> ''
-UNION ALL SELECT customer_id, 'INSERT', NULL FROM customers ANTI JOIN customers_prior USING (customer_id)
-UNION ALL SELECT customer_id, 'DELETE', NULL FROM customers_prior ANTI JOIN customers USING (customer_id)
+UNION ALL
+SELECT customer_id, 'INSERT', NULL FROM customers ANTI JOIN customers_prior USING (customer_id)
+UNION ALL
+SELECT customer_id, 'DELETE', NULL FROM customers_prior ANTI JOIN customers USING (customer_id)
 """
 
 CUSTOMER_HISTORY = f"""
@@ -58,7 +60,8 @@ WITH {AFTER_FEED}, events AS (
         OR status IS DISTINCT FROM lag(status) OVER w
 )
 SELECT customer_id, CAST(count(*) FILTER (is_live) OVER w AS INT) AS version_no,
-    credit_limit_usd, risk_band, status, changed_at AS valid_from, lead(changed_at) OVER w AS valid_to
+    credit_limit_usd, risk_band, status,
+    changed_at AS valid_from, lead(changed_at) OVER w AS valid_to
 FROM turns WINDOW w AS (PARTITION BY customer_id ORDER BY changed_at NULLS FIRST, change_id)
 QUALIFY is_live
 """

@@ -55,7 +55,8 @@ BOOK = f"{LEDGER}, {BOOKED}"
 
 CURRENT_INSTALLMENTS = """winning_updates AS (
     SELECT * FROM installment_updates WHERE operation IN ('INSERT', 'UPDATE', 'DELETE')
-    QUALIFY row_number() OVER (PARTITION BY installment_id ORDER BY posted_at DESC, update_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY installment_id ORDER BY posted_at DESC, update_id DESC) = 1
 ), current_installments AS (
     SELECT * FROM installments ANTI JOIN winning_updates USING (installment_id)
     UNION ALL

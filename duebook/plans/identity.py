@@ -86,7 +86,7 @@ def identity_components_guarded(
 def identity_components_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components that also join accounts whose email or tax id differs only in spelling."""
     accounts = Book(spark, data_dir).accounts
-    graph = LinkGraph.of_values(holdings.normalize_spelling(holdings.holdings(accounts)))
+    graph = LinkGraph.of_claims(holdings.normalize_spelling(holdings.claims(accounts)), accounts)
     return as_nodes(for_all_accounts(accounts, exact_labels(graph)))
 
 
@@ -114,11 +114,9 @@ def identity_components_refresh(
     differences are written. The report is always relative to the book before the feed.
     """
     book, output = Book(spark, data_dir), Output(spark, output_dir)
-    opening = output.table("identity_components")
-    if not opening.exists():
-        opening.replace(component_table(book.accounts))
+    opening = output.once("identity_components", lambda: component_table(book.accounts))
     current = KeyedTable(output, "current_identity_components", ["node_type", "node_id"])
-    current.start_from(opening.read())
+    current.start_from(opening)
 
     after = materialize(component_table(changed_accounts(book.accounts, book.change_feed)))
     new_id = F.col("new_component_id")
@@ -130,7 +128,7 @@ def identity_components_refresh(
             *change_columns(F.lit(current.last_sequence() + 1), deleted=new_id.isNull()),
         )
     )
-    return components.moves(opening.read(), after).select(
+    return components.moves(opening, after).select(
         node_uid().alias("node_uid"), "old_component_id", new_id
     )
 
@@ -189,7 +187,10 @@ def merchant_cluster_figure(
     """
     graph, output = _graph(spark, data_dir), Output(spark, output_dir)
     clusters = Clusters.of_graph(graph)
-    cluster = clusters.named(component_id) if component_id else clusters.around_merchant(merchant_id)
+    if component_id is None:
+        cluster = clusters.around_merchant(merchant_id)
+    else:
+        cluster = clusters.named(component_id)
     inner = graph.within(cluster.labels)
     nodes = output.publish("cluster_figure/nodes", structure.figure_nodes(cluster, inner))
     names = nodes.select(F.col("node_uid").alias("source_uid"), "component_id")
@@ -229,7 +230,7 @@ def approx_account_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_identity_matching(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn and store what each shared attribute proves, and score pairs of accounts as one party."""
+    """Learn what each shared attribute proves, and score pairs of accounts as the same party."""
     pairs, model = matching.match_accounts(Book(spark, data_dir).accounts)
     Output(spark, output_dir).publish("match_weights", model.summary(spark))
     return pairs

@@ -45,7 +45,9 @@ IDENTITY_COMPONENTS = f"WITH RECURSIVE {members()} SELECT * EXCLUDE (uid) FROM m
 
 def _connected(edges: str = "links") -> str:
     return f"""reach(origin, uid) AS (
-    SELECT uid, uid FROM accounts UNION SELECT origin, target FROM reach JOIN {edges} ON source = uid
+    SELECT uid, uid FROM accounts
+    UNION
+    SELECT origin, target FROM reach JOIN {edges} ON source = uid
 ), connected AS (
     SELECT uid, node_type, node_id, min(origin) AS component_id, count(*) AS component_size
     FROM reach JOIN accounts USING (uid) GROUP BY ALL

@@ -76,9 +76,9 @@ def csv_append_ledger(
     ledger = output.table(table)
     if not ledger.exists():
         ledger.replace(book.installments)
-    taken_keys = ledger.read().select("installment_id", F.lit(table)).toDF("row_key", "target_table")
+    taken = ledger.read().select("installment_id", F.lit(table)).toDF("row_key", "target_table")
     lines = book.table("csv_lines").where(F.col("target_table") == table)
-    judged = delivery.judge_lines(lines, taken_keys)
+    judged = delivery.judge_lines(lines, taken)
     output.publish("refused_ledger_lines", delivery.refused_lines(judged))
     return ledger.append(delivery.loaded_rows(judged, table))
 

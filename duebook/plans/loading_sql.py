@@ -52,7 +52,8 @@ _JUDGED = f"""split AS (
         CASE WHEN fault IS NULL THEN TRY_CAST(f[1] AS BIGINT) END AS row_key
     FROM split
 ), judged AS (
-    SELECT *, coalesce(fault, CASE line_id WHEN min(line_id) OVER (PARTITION BY target_table, row_key)
+    SELECT *, coalesce(fault,
+        CASE line_id WHEN min(line_id) OVER (PARTITION BY target_table, row_key)
         THEN 'loaded' ELSE 'duplicate_key' END) AS outcome
     FROM checked
 )"""

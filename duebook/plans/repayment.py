@@ -54,17 +54,15 @@ def vintage_curve_refresh(
     updates can be applied any number of times.
     """
     book, output = Book(spark, data_dir), Output(spark, output_dir)
-    opening = output.table(f"vintage_cells/as_of={stored_as_of}")
-    if not opening.exists():
-        opening.replace(vintage.vintage_cells(book.plans, book.installments, stored_as_of))
-    curves = output.table("current_vintage_curve")
-    if not curves.exists():
-        curves.replace(vintage.cumulate(opening.read()))
-    changes = ledger_changes(book.table("installment_updates"))
-    cells = vintage.roll_forward(
-        opening.read(), book.plans, book.installments, changes, stored_as_of, as_of
+    plans, installments = book.plans, book.installments
+    opening = output.once(
+        f"vintage_cells/as_of={stored_as_of}",
+        lambda: vintage.vintage_cells(plans, installments, stored_as_of),
     )
-    return curves.replace(vintage.cumulate(cells))
+    output.once("current_vintage_curve", lambda: vintage.cumulate(opening))
+    changes = ledger_changes(book.table("installment_updates"))
+    cells = vintage.roll_forward(opening, plans, installments, changes, stored_as_of, as_of)
+    return output.publish("current_vintage_curve", vintage.cumulate(cells))
 
 
 def missed_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

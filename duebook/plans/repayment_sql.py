@@ -166,7 +166,8 @@ WITH {BOOK}, charges AS (
 SELECT merchant_id, left(created_at, 7) AS cohort_month, count(*) AS plan_count,
     CAST(sum({money("order_amount_usd")}) AS DOUBLE) AS principal_usd,
     principal_usd * mdr_bps / 10000 AS merchant_fee_usd,
-    CAST(sum({money("total_repayable_usd")} - {money("order_amount_usd")}) AS DOUBLE) AS interest_usd,
+    CAST(sum({money("total_repayable_usd")} - {money("order_amount_usd")}) AS DOUBLE)
+        AS interest_usd,
     CAST(sum(late_fees) AS DOUBLE) AS late_fees_usd,
     CAST(sum(written_off) AS DOUBLE) AS written_off_usd,
     merchant_fee_usd + interest_usd + late_fees_usd - written_off_usd AS margin_usd

@@ -39,11 +39,18 @@ def case_file(
     components_dir: str | None = None,
     as_of: date = AS_OF,
     weights: SeverityWeights = SEVERITY_WEIGHTS,
+    require_customer: bool = False,
 ) -> DataFrame:
-    """Store the ranked case file: clusters scored by size, self-dealing and delinquency."""
+    """Store the ranked case file: clusters scored by size, self-dealing and delinquency.
+
+    With `require_customer`, clusters of merchants alone are no case.
+    """
     book = Book(spark, data_dir)
     clusters = clusters_of(book, components_dir)
     measures = cases.cluster_measures(clusters, book.plans, book.installments, as_of)
+    if require_customer:
+        with_customers = clusters.composition.where(F.col("num_customers") > 0)
+        measures = measures.join(with_customers, "component_id", "left_semi")
     return Output(spark, output_dir).publish("case_file", cases.case_file(measures, weights))
 
 
@@ -107,7 +114,7 @@ def merchant_case(
     threshold: float = CONCENTRATION_THRESHOLD,
     as_of: date = AS_OF,
 ) -> DataFrame:
-    """Customers of one merchant's cluster who concentrate their orders there, and how they repay."""
+    """Customers linked to one merchant who concentrate their orders there, and how they repay."""
     book = Book(spark, data_dir)
     clusters = clusters_of(book, components_dir)
     return merchants.merchant_case(
@@ -197,7 +204,7 @@ def freeze_list(
     blocks = output.publish(
         "freeze_list", _judged(Book(spark, data_dir), components_dir, review.CONFIRMED)
     )
-    trail = AppendOnlyLog(output, "freeze_trail", ["node_type", "node_id", "decision_id"])
+    trail = AppendOnlyLog(output, "freeze_trail", ["decision_id", "node_type", "node_id"])
     trail.append(blocks.withColumn("log_date", F.col("decided_at").cast("date")))
     return blocks.drop("decided_at", "analyst")
 

@@ -2,7 +2,7 @@
 
 from duebook.plans.common_sql import BOOK, CLUSTERS, curves, day, money, ratio, rounded_ratio
 
-# `orders`: each plan with its customer's cluster, its due rows and whether it stayed in the cluster.
+# `orders`: each plan with its customer's cluster, its due rows and whether it stayed inside.
 _ORDERS = f"""{CLUSTERS}, {BOOK}, orders AS (
     SELECT p.plan_id, p.customer_id, p.merchant_id, p.order_amount_usd, b.component_id,
         coalesce(b.component_id = s.component_id, false) AS is_inside,
@@ -47,7 +47,8 @@ WITH RECURSIVE {CLUSTERS}, {BOOK}, limits AS (
     FROM buyers JOIN booked USING (customer_id) WHERE is_unpaid GROUP BY ALL
 )
 SELECT component_id, cluster_size, CAST(coalesce(granted, 0) AS DOUBLE) AS credit_limit_usd,
-    CAST(coalesce(owed, 0) AS DOUBLE) AS open_usd, CAST(coalesce(lost, 0) AS DOUBLE) AS defaulted_usd
+    CAST(coalesce(owed, 0) AS DOUBLE) AS open_usd,
+    CAST(coalesce(lost, 0) AS DOUBLE) AS defaulted_usd
 FROM clusters LEFT JOIN limits USING (component_id) LEFT JOIN debts USING (component_id)
 """
 
@@ -99,7 +100,8 @@ WITH RECURSIVE {_ORDERS}, rates AS (
     SELECT merchant_id, {_default_rate("true")} AS seasoned_rate,
         rank() OVER (ORDER BY seasoned_rate DESC) AS seasoned_rank,
         {ratio("count(*) FILTER (is_inside)", "count(plan_id)")} AS insider_share,
-        {_default_rate("is_inside")} AS insider_rate, {_default_rate("NOT is_inside")} AS outsider_rate
+        {_default_rate("is_inside")} AS insider_rate,
+        {_default_rate("NOT is_inside")} AS outsider_rate
     FROM merchants LEFT JOIN orders USING (merchant_id) GROUP BY merchant_id
 )
 SELECT * FROM shops JOIN clusters USING (component_id) JOIN rates USING (merchant_id)
@@ -148,7 +150,8 @@ FROM exposures JOIN limits USING (customer_id) WHERE owed > granted
 
 _VERDICTS = """verdicts AS (
     SELECT component_id, decision, decision_id FROM review_decisions JOIN buyers USING (customer_id)
-    QUALIFY row_number() OVER (PARTITION BY component_id ORDER BY decided_at DESC, decision_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY component_id ORDER BY decided_at DESC, decision_id DESC) = 1
 )"""
 
 REVIEW_QUEUE = f"""

@@ -1,7 +1,7 @@
 """Scheduled runs that write several tables for one date."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,14 +60,6 @@ class NightlyRun:
             raise FileNotFoundError(f"The run of {self.run_date} has not been published.")
         return self.output.table(name).read()
 
-    def step(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The table as an earlier attempt finished it, or else as `build` makes it now."""
-        table = self.output.table(name)
-        if table.exists():
-            logger.info("Keeping %s from an earlier attempt", name)
-            return table.read()
-        return table.replace(build())
-
 
 def _checked_findings(book: Book) -> DataFrame:
     """Stop on a wrong schema or key; count the faults that the jobs can live with."""
@@ -86,19 +78,19 @@ def nightly_risk_run(
 
     A restarted run keeps the tables that were finished. Read the result with `NightlyRun.read`.
     """
-    book, run = Book(spark, data_dir), NightlyRun(spark, output_dir, run_date)
-    findings = run.step("findings", lambda: _checked_findings(book))
+    book, run = Book(spark, data_dir), NightlyRun(spark, output_dir, run_date).output
+    findings = run.once("findings", lambda: _checked_findings(book))
     for problem, count in findings.groupBy("problem").sum("count").collect():
         logger.warning("%d values in the book have the problem %s", count, problem)
 
-    components = run.step("identity_components", lambda: component_table(book.accounts))
+    components = run.once("identity_components", lambda: component_table(book.accounts))
     measures = cases.cluster_measures(
         Clusters.of_table(components), book.plans, book.installments, run_date
     )
     views = privacy.masked_views(book.accounts)
     published = {
         "identity_components": components,
-        "case_file": run.step("case_file", lambda: cases.case_file(measures)),
-        **side_by_side(spark, lambda name: run.step(name, lambda: views[name]), views),
+        "case_file": run.once("case_file", lambda: cases.case_file(measures)),
+        **side_by_side(spark, lambda name: run.once(name, lambda: views[name]), views),
     }
-    return run.step("manifest", lambda: _row_counts(published, run_date, "output_name", "run_date"))
+    return run.once("manifest", lambda: _row_counts(published, run_date, "output_name", "run_date"))

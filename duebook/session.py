@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -21,6 +21,25 @@ _TUNING = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# Settings that are fixed when a session starts, or too far-reaching to put on someone else's.
+_OWN_SESSION = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Above 2,000 partitions Spark reports only average block sizes, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # The state of a stream that catches up on a backlog may not fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The graph jobs generate more classes than the default cache of 100 keeps.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Every sort and aggregation starts by zeroing one page, of up to 64 MB by default.
+    "spark.buffer.pageSize": "4m",
+    # Recording a call site for every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the tuning to a session, leaving alone every setting that its owner has made."""
@@ -31,17 +50,9 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a tuned session. Master and resources come from `settings` or from spark-submit."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        # The graph jobs generate more classes than the default cache of 100 keeps.
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        # Every sort and aggregation starts by zeroing one page, of up to 64 MB by default.
-        "spark.buffer.pageSize": "4m",
-        # Recording a call site for every column expression slows down the building of plans.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
+    """Start a tuned session. What `settings` or spark-submit say wins over the defaults here."""
+    submitted = SparkConf()
+    defaults = {key: value for key, value in _OWN_SESSION.items() if not submitted.contains(key)}
     builder = SparkSession.builder.appName("duebook").config(map={**defaults, **(settings or {})})
     return tune(builder.getOrCreate())
 
@@ -50,6 +61,7 @@ def side_by_side(
     spark: SparkSession, work: Callable[[str], Result], names: Collection[str]
 ) -> dict[str, Result]:
     """Do the same work for a few tables at once, so that the small ones leave no executor idle."""
+    in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(names)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
+        running = {name: pool.submit(in_callers_job_group(work), name) for name in names}
         return {name: task.result() for name, task in running.items()}

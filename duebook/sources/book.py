@@ -37,6 +37,11 @@ class Book:
         reader = self.spark.read.schema(SCHEMAS[name]) if declared else self.spark.read
         return reader.parquet(self.path(name))
 
+    def create_views(self) -> None:
+        """Make the five tables, raw as they are, available to `spark.sql` under their names."""
+        for name, rows in self.tables.items():
+            rows.createOrReplaceTempView(name)
+
     @property
     def tables(self) -> dict[str, DataFrame]:
         """The five tables of the book, by name."""

@@ -105,8 +105,8 @@ class KeyedTable:
 class AppendOnlyLog:
     """A plain Parquet folder, one subfolder per day, that holds each entry once.
 
-    Repeats of an entry must agree in `key` and `day`. Only the days that a batch spans are searched
-    for entries that are there already, so an append does not slow down as the log grows.
+    Repeats of an entry must agree in `key` and `day`. An append looks for them only in the folders
+    of its own days and in its range of the first key column, so it stays fast as the log grows.
     """
 
     def __init__(self, output: Output, name: str, key: Sequence[str], day: str = "log_date"):
@@ -124,9 +124,16 @@ class AppendOnlyLog:
     def append(self, entries: DataFrame) -> None:
         """Add the entries that the log does not hold yet."""
         entries = materialize(entries.distinct())
-        first_day, last_day = entries.agg(F.min(self._day), F.max(self._day)).first()
-        if files.exists(self._spark, self._path):
-            logged = self.read(entries).where(F.col(self._day).between(first_day, last_day))
-            entries = entries.join(logged.select(self._key), self._key, "left_anti")
+        leading = F.col(self._key[0])
+        folder = F.concat(F.lit(f"{self._day}="), F.col(self._day).cast("string"))
+        days, least, greatest = entries.agg(
+            F.collect_set(folder), F.min(leading), F.max(leading)
+        ).first()
+        known_days = sorted(set(days) & set(files.children(self._spark, self._path)))
+        if known_days:
+            reader = self._spark.read.schema(entries.select(self._key).schema)
+            logged = reader.parquet(*(f"{self._path}/{day}" for day in known_days))
+            nearby = logged.where(leading.between(least, greatest))
+            entries = entries.join(nearby, self._key, "left_anti").select(entries.columns)
         by_day = entries.hint("rebalance", self._day)
         by_day.write.mode("append").partitionBy(self._day).parquet(self._path)

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
     """Like `createDataFrame`, but without the Python workers that it starts on every read."""
     structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(structs.cast(f"array<struct<{schema}>>")))
+    typed = structs.cast(f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(typed))
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

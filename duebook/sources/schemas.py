@@ -112,7 +112,9 @@ REVIEW_DECISIONS = _columns(
     note=_TEXT,
 )
 CSV_LINES = _columns(line_id=_ID, target_table=_TEXT, file_name=_TEXT, line_no=_INT, line=_TEXT)
-DEVICE_SIGHTINGS = _columns(sighting_id=_ID, node_type=_TEXT, node_id=_ID, signal=_TEXT, value=_TEXT)
+DEVICE_SIGHTINGS = _columns(
+    sighting_id=_ID, node_type=_TEXT, node_id=_ID, signal=_TEXT, value=_TEXT
+)
 
 # The five tables that make up the book.
 BOOK_SCHEMAS = {

@@ -4,8 +4,9 @@ Nothing here overwrites or deletes a file. A table is replaced by writing the ne
 which counts only once it is marked complete; until then readers get the earlier state.
 """
 
+import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from duebook.sources import files
 from duebook.sources.scratch import output_folder
 
+logger = logging.getLogger(__name__)
+
 _COMPLETE = "_COMPLETE"
 _WHOLE = "whole"
 _PART = "part"
@@ -131,3 +134,11 @@ class Output:
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table of that name, and return its rows as stored."""
         return self.table(name).replace(rows, partition_by)
+
+    def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table as an earlier run completed it, or else as `build` makes it now."""
+        table = self.table(name)
+        if table.exists():
+            logger.info("Keeping %s from an earlier run", name)
+            return table.read()
+        return table.replace(build())

@@ -1,5 +1,6 @@
 """Reading a feed of Parquet files as a stream, and handling its batches."""
 
+import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -10,6 +11,8 @@ from duebook.sources.schemas import SCHEMAS
 from duebook.sources.scratch import materialize, scratch_scope
 from duebook.sources.stored import Output
 
+logger = logging.getLogger(__name__)
+
 
 class Pace(NamedTuple):
     """How many files make a batch, and how often to look for more; 0 for all and for never."""
@@ -59,3 +62,6 @@ def consume(
         query.awaitTermination()
     finally:
         query.stop()
+    states = [state for batch in query.recentProgress for state in batch.stateOperators]
+    if too_late := sum(state.numRowsDroppedByWatermark for state in states):
+        logger.warning("%s passed over %d rows that came behind the watermark", name, too_late)

@@ -4,6 +4,8 @@ Each job keeps its own copy of the ledger columns that it needs. An update can m
 to another plan or day, and only that copy knows where the installment counted before.
 """
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,30 +50,29 @@ def ledger_upsert_stream(
     return ledger.read()
 
 
-class _LiveReport:
+class _LiveReport(ABC):
     """A stored report that follows the ledger.
 
     A batch first revises the report, under its own number as the version, and then the ledger copy.
     If it comes again after a stop, the revision is either not newer or no longer finds a change.
     """
 
-    name: str
-    key: list[str]
-    ledger_columns: list[str]
-
-    def __init__(self, book: Book, output: Output):
+    def __init__(self, book: Book, output: Output, name: str, key: list[str], opening: DataFrame):
         self.book = book
         self.output = output
-        self.report = KeyedTable(output, f"{self.name}/report", self.key)
-        self.ledger = KeyedTable(output, f"{self.name}/ledger", [_KEY])
+        self.name = name
+        self.report = KeyedTable(output, f"{name}/report", key)
+        self.ledger = KeyedTable(output, f"{name}/ledger", [_KEY])
+        self.ledger.start_from(opening)
+        self._columns = opening.columns
 
+    @abstractmethod
     def revise(self, before: DataFrame, changes: DataFrame, number: int) -> DataFrame:
         """The changes to the report, given the ledger's `changes` and the rows they replace."""
-        raise NotImplementedError
 
     def follow(self, pace: Pace) -> DataFrame:
         """Take in the updates, and return the report."""
-        updates = _updates(self.book, pace).select(_KEY, *self.ledger_columns, VERSION, DELETED)
+        updates = _updates(self.book, pace).select(*self._columns, VERSION, DELETED)
         consume(updates, self._take_in, self.output, self.name, pace)
         return self.report.read()
 
@@ -83,22 +84,22 @@ class _LiveReport:
 
 
 class _LiveCollections(_LiveReport):
-    name = "live_collections"
-    key = ["merchant_id", "paid_on"]
-    ledger_columns = ["plan_id", "paid_date", "paid_amount_usd"]
-
     def __init__(self, book: Book, output: Output, days: int):
-        super().__init__(book, output)
+        paid = book.installments.where(~is_unpaid())
+        opening = paid.select(_KEY, "plan_id", "paid_date", "paid_amount_usd")
+        super().__init__(book, output, f"collections_{days}d", ["merchant_id", "paid_on"], opening)
         self.days = days
-        paid = book.installments.where(~is_unpaid()).select(_KEY, *self.ledger_columns)
-        self.ledger.start_from(paid)
-        daily = collections.daily_collections(book.plans, collections.payments(paid))
-        self.report.start_from(collections.with_trailing_total(daily, days))
+        if not self.report.exists():
+            daily = collections.daily_collections(book.plans, paid)
+            self.report.start_from(collections.with_trailing_total(daily, days))
 
     def revise(self, before: DataFrame, changes: DataFrame, number: int) -> DataFrame:
-        taken_back = collections.payments(before, weight=-1)
-        moved = taken_back.unionByName(collections.payments(surviving_rows(changes)))
-        corrections = materialize(collections.daily_collections(self.book.plans, moved))
+        taken_back = before.withColumn("weight", F.lit(-1))
+        put_in = surviving_rows(changes).withColumn("weight", F.lit(1))
+        moved = materialize(taken_back.unionByName(put_in))
+        corrections = materialize(
+            collections.daily_collections(self.book.plans, moved, F.col("weight"))
+        )
         # A corrected day changes the totals of the days after it, which need the days before them.
         spans = corrections.groupBy("merchant_id").agg(
             F.min("paid_on").alias("first"), F.date_add(F.max("paid_on"), self.days).alias("end")
@@ -111,35 +112,27 @@ class _LiveCollections(_LiveReport):
         )
         daily = collections.add_up(nearby.select(corrections.columns).unionByName(corrections))
         revised = collections.with_trailing_total(daily, self.days)
-        return (
-            revised.join(spans, "merchant_id")
-            .where(day >= F.col("first"))
-            .select(*revised.columns, *change_columns(F.lit(number), deleted=F.col("payments") == 0))
-        )
+        version = change_columns(F.lit(number), deleted=F.col("payments") == 0)
+        affected = revised.join(spans, "merchant_id").where(day >= F.col("first"))
+        return affected.select(*revised.columns, *version)
 
 
 class _LiveStreaks(_LiveReport):
-    name = "live_streaks"
-    key = ["plan_id"]
-    ledger_columns = ["plan_id", "installment_no", "status"]
-
     def __init__(self, book: Book, output: Output, length: int):
-        super().__init__(book, output)
+        defaults = book.installments.where(is_default())
+        opening = defaults.select(_KEY, "plan_id", "installment_no", "status")
+        super().__init__(book, output, f"streaks_of_{length}", ["plan_id"], opening)
         self.length = length
-        defaults = book.installments.where(is_default()).select(_KEY, *self.ledger_columns)
-        self.ledger.start_from(defaults)
         self.report.start_from(
             no_rows(book.spark, "plan_id bigint, streak_before bigint, streak_now bigint")
         )
-        opening = output.table(f"{self.name}/opening_streaks")
-        if not opening.exists():
-            opening.replace(longest_streaks(defaults))
-        self.opening = opening.read().select("plan_id", F.col("length").alias("streak_before"))
+        streaks = output.once(f"{self.name}/opening_streaks", lambda: longest_streaks(defaults))
+        self.opening_streaks = streaks.select("plan_id", F.col("length").alias("streak_before"))
 
     def revise(self, before: DataFrame, changes: DataFrame, number: int) -> DataFrame:
         touched = before.select("plan_id").union(changes.select("plan_id")).distinct()
         watched = materialize(
-            touched.join(self.opening, "plan_id", "left")
+            touched.join(self.opening_streaks, "plan_id", "left")
             .fillna(0, subset=["streak_before"])
             .where(F.col("streak_before") < self.length)
         )

@@ -1,6 +1,6 @@
 """The audit trail and its alerts, kept live from the change feed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import epoch_micros, from_epoch_seconds
@@ -47,9 +47,10 @@ def off_hours_alerts(
     return _keep_log(alerts, output, "off_hours_alerts", "change_id", pace).drop("log_date")
 
 
-def _timed_by(updates: DataFrame, instant: Column | str) -> DataFrame:
+def _timed_by(updates: DataFrame, instant: str) -> DataFrame:
     event_time = F.timestamp_micros(epoch_micros(instant)).alias("event_time")
-    return updates.select("actor", "customer_id", event_time).withWatermark("event_time", ALLOWED_DELAY)
+    timed = updates.select("actor", "customer_id", event_time)
+    return timed.withWatermark("event_time", ALLOWED_DELAY)
 
 
 def customers_per_window(feed: DataFrame, seconds: int = BURST_SECONDS) -> DataFrame:

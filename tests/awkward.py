@@ -10,7 +10,7 @@ ODD_DATES = [
     *("20260105", "01/05/2026", "2026-01-05 ", "2026-01-05\n", "2026-01-05T00:00", "２０２６-01-05"),
     *("2026-06-30", "2026-07-01", "2026-07-02", "2026-07-31", "2026-08-01", "1969-12-31"),
 ]
-ODD_TEXT = ["", " ", "@", "@x", "a@b@c", "no-at-sign", "😀@é.example", "É@x", "é@x", " Pad@X ", "pad@x"]
+ODD_TEXT = ["", " ", "@", "@x", "a@b@c", "no-at-sign", "😀@é.x", "É@x", "é@x", " Pad@X ", "pad@x"]
 ODD_AMOUNTS = [0.0, -0.0, -12.5, 0.005, 1.005, 2.675, -1.005, 0.014999, 1234567890.12]
 ODD_IDS = [0, -1, -20, 2**40, 2**63 - 1, -(2**63)]
 STATUSES = ["paid"] * 6 + ["late", "missed", "written_off", "scheduled"]
@@ -105,12 +105,12 @@ class _Maker(random.Random):
         for key in range(1, 600):
             product, created = self.choice(list(PRODUCTS)), date(2026, 8, 1) - timedelta(key)
             buyer = self.mostly(self.choice(customer_ids), [1, 1, 9999, 500, 501, 502], 0.15)
-            price = self.amount()
+            price, elsewhere = self.amount(), 0.4 if buyer // 100 == 5 else 1
             plans.append(
                 books.plan(
                     key,
                     buyer,
-                    self.mostly(51, [*self.merchant_ids[1:], 9999], 0.4 if buyer // 100 == 5 else 1),
+                    self.mostly(51, [*self.merchant_ids[1:], 9999], elsewhere),
                     product_type=product,
                     num_installments=self.mostly(PRODUCTS[product], [0, -3, 5, 120]),
                     order_amount_usd=price,
@@ -120,8 +120,8 @@ class _Maker(random.Random):
                 )
             )
             for number in range(1, self.mostly(PRODUCTS[product], [0]) + 1):
-                due = created + timedelta(30 * number)
-                ledger.append(self.installment(len(ledger), self.mostly(key, [0], 0.01), number, due))
+                due, owner = created + timedelta(30 * number), self.mostly(key, [0], 0.01)
+                ledger.append(self.installment(len(ledger), owner, number, due))
         for number in range(3900, 4400):
             ledger.append(self.installment(len(ledger), 1, number, date(2026, 1 + number % 9, 28)))
         return {"payment_plans": plans, "installments": ledger}
@@ -142,7 +142,8 @@ class _Maker(random.Random):
     def change(self, key, changed_at, **values):
         customer_id = self.mostly(self.choice(self.customer_ids), [7, 7, 7, 310, 900, None], 0.4)
         delay = self.mostly(self.uniform(0, 100), [120, 120.000001, 300_000, -500])
-        row = self.customer(customer_id) | self.mostly({}, [{"risk_band": None, "email": None}], 0.4)
+        lost_fields = {"risk_band": None, "email": None}
+        row = self.customer(customer_id) | self.mostly({}, [lost_fields], 0.4)
         return {
             "change_id": key,
             "changed_at": changed_at,
@@ -209,7 +210,7 @@ class _Maker(random.Random):
         fields = [self.mostly(field, odd, 0.03) for field in fields]
         quoted = ['"' + f.replace('"', '""') + '"' if self.random() < 0.3 else f for f in fields]
         line = ",".join(quoted)
-        spoilt = ["", line[: len(line) // 2], line + ",extra", line + ',"open', line + '"', f" {line}"]
+        spoilt = ["", line[: len(line) // 2], f"{line},more", f'{line},"x', f'{line}"', f" {line}"]
         return self.mostly(line, spoilt, 0.2)
 
     def delivery(self, tables):

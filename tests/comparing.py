@@ -41,7 +41,7 @@ def sql_rows(sql: str, folder: str) -> list[tuple]:
 
 
 def in_order(rows) -> list[tuple]:
-    """Rows, or those of a DataFrame, as tuples sorted by their exact columns before their floats."""
+    """Rows, or those of a DataFrame, as tuples sorted by exact columns before floats."""
 
     def key(row):
         exact = [repr(value) for value in row if not isinstance(value, float)]

@@ -22,7 +22,7 @@ def test_the_log_has_each_write_once_and_none_of_its_values(spark, book, output_
     assert "TX-C5" not in stored_text(output_dir)
 
 
-def test_a_stopped_merge_has_logged_everything_and_ends_like_an_unbroken_one(spark, book, output_dir):
+def test_a_stopped_merge_has_logged_first_and_ends_like_an_unbroken_one(spark, book, output_dir):
     feed = [
         change(1, 0, 1, row={"status": "closed"}),
         change(2, 0, 2, "DELETE"),
@@ -57,7 +57,8 @@ def test_history_opens_a_version_only_when_a_tracked_value_changes(cluster_like,
         change(4, 3, 1, "DELETE"),
         change(5, 4, 1, row={"risk_band": "D"}),
     ]
-    history = audit.customer_history(cluster_like, book(customers=[customer(1)], change_feed=feed * 3))
+    folder = book(customers=[customer(1)], change_feed=feed * 3)
+    history = audit.customer_history(cluster_like, folder)
     assert in_order(history.select("version_no", "risk_band", "valid_from", "valid_to")) == [
         (1, "B", None, at(2)),
         (2, "D", at(2), at(2)),
@@ -69,7 +70,8 @@ def test_a_burst_counts_distinct_customers_in_a_half_open_span(spark, book):
     updates = [(0, 1), (1, 2), (2, 2), (10, 3), (11.999999, 4), (12, 4), (30, 5), (30, 6), (30, 7)]
     folder = book(change_feed=[change(key, *update) for key, update in enumerate(updates)])
     alerts = audit.update_burst_alerts(spark, folder, threshold=2, seconds=10)
-    assert dict(alerts.select("change_id", "customers_updated").collect()) == {4: 3, 6: 3, 7: 3, 8: 3}
+    counts = dict(alerts.select("change_id", "customers_updated").collect())
+    assert counts == {4: 3, 6: 3, 7: 3, 8: 3}
 
 
 def test_gaps_may_be_of_any_length(cluster_like, book):

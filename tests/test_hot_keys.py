@@ -42,6 +42,19 @@ def test_lookup_splits_a_hot_key_even_against_an_aggregate(a_third_on_one_key):
     assert regrouped.where("key = 0").first().total == 30_000**2
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_hot_keys_without_adaptive_execution(spark, how):
+    key = F.when(F.col("id") % 3 < 2, F.col("id") % 3).otherwise(F.col("id"))
+    rows = spark.range(600_000, numPartitions=16).withColumn("key", key)
+    table = spark.range(0, 600_000, 2).select(F.col("id").alias("key"), F.lit(1).alias("found"))
+    with settings(spark, SMALL_PARTITIONS | {"spark.sql.adaptive.enabled": "false"}):
+        hot = joins.HotKeys(rows, "key")
+        salted, plain = hot.lookup(rows, table, how), rows.join(table, "key", how)
+        assert sorted(hot.values) == [0, 1] and largest_share(salted, "key < 2") < 0.2
+        checksum = [F.count("*"), F.sum(F.hash(*plain.columns))]
+        assert salted.agg(*checksum).first() == plain.agg(*checksum).first()
+
+
 def test_fan_out_spreads_the_pairs_of_a_large_group(spark):
     members = spark.range(20_003).withColumn("team", (F.col("id") < 3).cast("int"))
     visitors = spark.range(20).select(F.col("id").alias("visitor"), (F.col("id") % 4).alias("team"))
@@ -57,7 +70,7 @@ def test_a_static_side_is_broadcast_only_below_its_bound(spark):
 
 def test_sliced_windows_equal_ordinary_ones(cluster_like):
     chance = random.Random(3)
-    groups = {key: [chance.randint(-9, 9) for _ in range(n)] for key, n in enumerate([1, 300, 2, 40])}
+    groups = {key: chance.choices(range(-9, 10), k=n) for key, n in enumerate([1, 300, 2, 40])}
     rows = [(key, n, value) for key, values in groups.items() for n, value in enumerate(values)]
     sliced = SlicedGroups.by_sampling(
         cluster_like.createDataFrame(rows, "key int, n int, value int"), ["key"], ["n"]

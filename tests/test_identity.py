@@ -31,7 +31,10 @@ def test_only_equal_values_of_one_kind_link(spark, book):
         ],
         merchants=[merchant(1)],
         payment_instruments=instruments(
-            (4, "bank", "card-m1"), (5, "CARD", "card-m1"), (6, "card", "card-m1"), (1, "card", "card-m1")
+            (4, "bank", "card-m1"),
+            (5, "CARD", "card-m1"),
+            (6, "card", "card-m1"),
+            (1, "card", "card-m1"),
         ),
     )
     assert labels(identity.identity_components(spark, folder)) == {
@@ -63,14 +66,15 @@ def test_a_crowd_is_measured_without_listing_its_billion_links(spark, book):
 
 @pytest.fixture
 def wide_accounts(book):
-    """Two accounts with many shared identifiers, overlapping crowds, and a chain hanging off them."""
+    """Two accounts with many shared identifiers, overlapping crowds, and an attached chain."""
     chance = random.Random(5)
     held = []
     for number in range(WIDE_ACCOUNT + 5):
         kind, hub = chance.choice(["card", "bank"]), f"hub-{number}"
         held += [(key, kind, hub) for key in (98, 99, chance.randint(10, 70))]
     for number in range(13):
-        held += [(key, "card", f"crowd-{number}") for key in (99, *chance.sample(range(50, 90), 18))]
+        crowd = (99, *chance.sample(range(50, 90), 18))
+        held += [(key, "card", f"crowd-{number}") for key in crowd]
     return book(
         customers=[*map(customer, range(10, 100)), *chain(range(900, 915))],
         merchants=[merchant(1, business_card_fingerprint="crowd-0")],
@@ -110,7 +114,9 @@ def test_large_reaches_are_within_five_percent(spark, book):
 
 def test_figure_files_hold_a_chosen_cluster_and_nothing_personal(spark, book, output_dir):
     folder = book(customers=[*chain([1, 2, 3]), *chain([7, 8])])
-    links = identity.merchant_cluster_figure(spark, folder, output_dir=output_dir, component_id="c_7")
+    links = identity.merchant_cluster_figure(
+        spark, folder, output_dir=output_dir, component_id="c_7"
+    )
     assert in_order(links) == [("c_7", "c_8", "c_7"), ("c_8", "c_7", "c_7")]
     identity.largest_cluster_figure(spark, folder, output_dir=output_dir)
     identity.identity_identifiers(spark, folder, output_dir=output_dir)
@@ -152,7 +158,8 @@ def communities(spark, folder, max_size):
 
 def test_rings_joined_by_single_links_come_apart_as_rings(spark, book):
     rings = [range(start, start + 5) for start in (10, 20, 30)]
-    held = [(key, kind, f"{kind}{ring[0]}") for ring in rings for key in ring for kind in ("card", "bank")]
+    kinds = ("card", "bank")
+    held = [(key, kind, f"{kind}{ring[0]}") for ring in rings for key in ring for kind in kinds]
     bridges = [(14, "card", "a"), (20, "card", "a"), (24, "card", "b"), (30, "card", "b")]
     folder = book(
         customers=[customer(key) for ring in rings for key in ring] + chain([1, 2]),
@@ -181,10 +188,10 @@ def test_second_accounts_match_and_households_and_crowds_do_not(spark, book, out
     nameless = [customer(key, email="", tax_id=" ", dob="") for key in range(5)]
     households = [(key, "card", f"home{key // 2}") for key in range(1100, 1200)]
     payroll = [(key, "bank", "payroll") for key in range(2000, 2600)]
-    collector = [(key, "card", f"k{n}") for n in range(WIDE_ACCOUNT + 1) for key in (1300, 1301 + n)]
+    hoard = [(key, "card", f"k{n}") for n in range(WIDE_ACCOUNT + 1) for key in (1300, 1301 + n)]
     folder = book(
         customers=people + twins + nameless,
-        payment_instruments=instruments(*households, *payroll, *collector),
+        payment_instruments=instruments(*households, *payroll, *hoard),
     )
     pairs = identity.weighted_identity_matching(spark, folder, output_dir=output_dir).collect()
     matched = {pair[:2] for pair in pairs if pair.match_probability > 0.5}

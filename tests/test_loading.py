@@ -16,7 +16,8 @@ from tests.comparing import final_plan, in_order
 
 
 def test_every_value_survives_the_trip_through_csv(spark, book, tmp_path, output_dir):
-    names = ["a\nb", "a\r\nb", "a\rb", "\\", '\\"', '""', "#x", "NA", "null", "\t", "﻿x", "a\0b"]
+    names = ["a\nb", "a\r\nb", "a\rb", "\\", '\\"', '""', "#x", "NA", "null"]
+    names += ["\t", "\ufeffx", "a\0b"]
     tables = awkward_tables()
     tables["merchants"] += [merchant(1000 + n, name=name) for n, name in enumerate(names)]
     source, csv_dir = Book(spark, book(**tables)), str(tmp_path / "csv")
@@ -30,6 +31,12 @@ def test_every_value_survives_the_trip_through_csv(spark, book, tmp_path, output
         assert in_order(rows.fillna("")) == in_order(source.table(name).fillna(""))
 
 
+def test_the_book_can_be_queried_with_sql_and_bound_parameters(spark, book):
+    Book(spark, book(merchants=[merchant(1), merchant(2, name="Two")])).create_views()
+    names = spark.sql("SELECT name FROM merchants WHERE merchant_id = ?", args=[2])
+    assert in_order(names) == [("Two",)]
+
+
 def write_files(folder: Path, *plan_lines: str) -> str:
     """Five files with Windows line ends; only the plans, under their short name, have rows."""
     folder.mkdir()

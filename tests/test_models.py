@@ -22,7 +22,7 @@ def assert_all_finite(rows):
     assert np.isfinite(np.array(rows, dtype=float)).all()
 
 
-def test_the_fraud_model_beats_the_default_rate_on_held_out_customers(spark, large_book, output_dir):
+def test_the_fraud_model_beats_the_default_rate_when_held_out(spark, large_book, output_dir):
     scores = models.fraud_account_model(spark, large_book, output_dir=output_dir).toPandas()
     customers = pd.read_parquet(f"{large_book}/customers.parquet")
     assert len(scores) == len(customers) and scores.fraud_score.between(0, 1).all()
@@ -84,7 +84,8 @@ def test_order_features_know_nothing_from_the_order_day_on(spark, book, awkward_
 
 def test_the_forecast_beats_the_schedule(spark, sample_book, output_dir):
     rows = models.collections_forecast(spark, sample_book, output_dir=output_dir).toPandas()
-    errors = [(rows[name] - rows.actual_usd).abs().sum() for name in ("forecast_usd", "scheduled_usd")]
+    guesses = (rows.forecast_usd, rows.scheduled_usd)
+    errors = [(guess - rows.actual_usd).abs().sum() for guess in guesses]
     report = Output(spark, output_dir).table(f"forecast_errors/cutoff={forecast.CUTOFF}").read()
     assert report.first()[-2:] == pytest.approx(errors) and errors[0] < 0.75 * errors[1]
 
@@ -99,7 +100,8 @@ def test_the_forecast_knows_nothing_after_its_cutoff(spark, book, awkward_book):
 
 def test_fitted_severity_weights_are_the_minimum_of_the_penalised_loss(spark, awkward_book):
     fitted = dict(models.severity_weights_fit(spark, awkward_book).collect())
-    weights = np.array([fitted[t] for t in ("log_size", "concentration", "delinquency", "intercept")])
+    names = ("log_size", "concentration", "delinquency", "intercept")
+    weights = np.array([fitted[name] for name in names])
     examples = np.array(sql_rows(risk_sql.SEVERITY_EXAMPLES, awkward_book), dtype=float)
     terms, has_fraud = np.c_[examples[:, :3], np.ones(len(examples))], examples[:, 3]
     residuals = 1 / (1 + np.exp(-terms @ weights)) - has_fraud
@@ -125,6 +127,7 @@ def test_a_planted_ring_is_the_most_unusual_merchant(spark, book):
         payment_plans=[*plans, plan(900, 9, 404)],
         installments=ledger,
     )
-    scores = {row.merchant_id: row for row in models.merchant_anomaly_scores(spark, folder).collect()}
+    rows = models.merchant_anomaly_scores(spark, folder).collect()
+    scores = {row.merchant_id: row for row in rows}
     assert sorted(scores) == list(range(1, 34)) and scores[ring].anomaly_rank == 1
     assert scores[ring].anomaly_score > 5 * scores[unlucky].anomaly_score

@@ -25,10 +25,11 @@ def decision(decision_id, seconds, customer_id, verdict):
 @pytest.fixture(scope="module")
 def ring(spark, tmp_path_factory):
     """Arguments for a book with a ring around merchant 7, a household, and its stored clusters."""
+    insiders = [customer(key, tax_id="TX-M7") for key in (1, 2, 3)]
     data_dir = write_book(
         tmp_path_factory.mktemp("ring"),
         merchants=[merchant(7), merchant(8)],
-        customers=[*(customer(key, tax_id="TX-M7") for key in (1, 2, 3)), *chain([4, 5]), customer(6)],
+        customers=[*insiders, *chain([4, 5]), customer(6)],
         payment_plans=[plan(1, 1, 7), plan(2, 1, 8), plan(3, 2, 8), plan(4, 4, 7), plan(5, 6, 8)],
         installments=[
             installment(1, 1, "missed"),
@@ -63,9 +64,16 @@ def test_the_case_file_adds_up_size_self_dealing_and_delinquency(ring):
     ]
 
 
+def test_merchants_alone_are_a_case_unless_a_customer_is_required(spark, book):
+    folder = book(merchants=[merchant(1), merchant(2, owner_tax_id="TX-M1")])
+    assert in_order(risk.case_file(spark, folder)) == [("m_1", 2, 0.0, 0.0, 20.0, 1)]
+    assert risk.case_file(spark, folder, require_customer=True).isEmpty()
+
+
 def test_a_score_exactly_between_two_cents_goes_up(spark):
     halves = [(2, part / 160, 0.0) for part in range(1, 160, 2)]
-    measures = literal_rows(spark, halves, "cluster_size int, concentration double, delinquency double")
+    schema = "cluster_size int, concentration double, delinquency double"
+    measures = literal_rows(spark, halves, schema)
     scores = [row.severity_score for row in with_severity(measures).collect()]
     assert scores == [(2000 + (part * 625 + 5) // 10) / 100 for part in range(1, 160, 2)]
 
@@ -117,7 +125,8 @@ def test_a_bust_out_needs_a_long_clean_record_and_then_mostly_defaults(spark, bo
         for due in [start + timedelta(days * n)]
     ]
     plans = [plan(key * 10 + half, key) for key in records for half in (0, 1)]
-    assert in_order(risk.bust_out_customers(spark, book(payment_plans=plans, installments=ledger))) == [
+    folder = book(payment_plans=plans, installments=ledger)
+    assert in_order(risk.bust_out_customers(spark, folder)) == [
         (1, start + timedelta(90), 6, 5, 4, 40.0),
         (6, start + timedelta(180), 6, 3, 3, 30.0),
     ]

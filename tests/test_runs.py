@@ -49,7 +49,8 @@ def test_a_stopped_night_shows_nothing_and_is_finished_without_redoing(spark, fo
         ("merchants", "owner_dob", "bad_format", 1),
     ]
     text = stored_text(output_dir)
-    assert [raw for raw in ("link1", "L1.", "1990-05-17", "03/1970", "card-m1") if raw in text] == []
+    for raw in ("link1", "L1.", "1990-05-17", "03/1970", "card-m1"):
+        assert raw not in text
 
 
 def test_a_repeated_key_or_a_wrong_schema_stops_the_night(spark, folder, output_dir):

@@ -23,8 +23,9 @@ def output(spark, output_dir):
 
 def test_readers_keep_the_earlier_table_until_a_write_is_complete(spark, output):
     first = output.publish("numbers", spark.range(2))
+    failing = spark.range(9).where(F.assert_true(F.col("id") < 8, "half way").isNull())
     with pytest.raises(Exception, match="half way"):
-        output.publish("numbers", spark.range(9).where(F.assert_true(F.col("id") < 8, "half way").isNull()))
+        output.publish("numbers", failing)
     with stopped_at("numbers"):
         output.publish("numbers", spark.range(5))
     assert output.table("numbers").read().count() == 2

@@ -29,7 +29,8 @@ def interrupted(spark, book, output_dir):
         add_file(folder, feed, rows[400:] + rows[:50])
         with stop:
             job(spark, folder, output_dir=output_dir, pace=FILE_BY_FILE)
-        assert_matches_sql(job(spark, folder, output_dir=output_dir, pace=FILE_BY_FILE), sql, folder)
+        result = job(spark, folder, output_dir=output_dir, pace=FILE_BY_FILE)
+        assert_matches_sql(result, sql, folder)
 
     return run
 
@@ -71,7 +72,8 @@ def test_customer_streams_resume_and_store_nothing_raw(interrupted, output_dir,
 
 
 def test_a_batch_that_was_logged_just_before_a_stop_is_not_logged_again(interrupted, output_dir):
-    interrupted(security.audit_stream, "change_feed", security_sql.DATED_AUDIT_LOG, stopped_after_append())
+    job, sql = security.audit_stream, security_sql.DATED_AUDIT_LOG
+    interrupted(job, "change_feed", sql, stopped_after_append())
     assert (Path(output_dir) / "audit_log" / "log_date=2026-07-03").is_dir()
 
 
