@@ -59,7 +59,12 @@ def _reading(kind: type) -> dict[str, object]:
 
 def _add_job(commands: argparse.Action, name: str, job: Callable[..., DataFrame]) -> None:
     about = inspect.getdoc(job)
-    parser = commands.add_parser(name, help=about.splitlines()[0], description=about)
+    parser = commands.add_parser(
+        name,
+        help=about.splitlines()[0],
+        description=about,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     parser.add_argument("data_dir", help="the folder with the input tables")
     parser.add_argument("--save", metavar="NEW_DIR", help="write the result as Parquet")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:

@@ -132,6 +132,35 @@ def update_bursts(
     return alerts.select("change_id", "actor", "changed_at", "customers_updated")
 
 
+def burst_episodes(alerts: DataFrame, seconds: int = BURST_SECONDS) -> DataFrame:
+    """`update_bursts` merged per actor into episodes, which end after `seconds` without an alert.
+
+    Alerts are first added up in periods of that length, within which no episode can end. An actor's
+    window then holds one row per period, however many alerts they raised.
+    """
+    span = seconds * MICROS_PER_SECOND
+    periods = alerts.groupBy("actor", floor_to(epoch_micros("changed_at"), span)).agg(
+        F.min("changed_at").alias("first"),
+        F.max("changed_at").alias("last"),
+        F.count("*").alias("alerts"),
+        F.max("customers_updated").alias("peak"),
+    )
+    in_order = Window.partitionBy("actor").orderBy("first")
+    pause = epoch_micros("first") - epoch_micros(F.lag("last").over(in_order))
+    return (
+        periods.withColumn("follows_pause", pause >= span)
+        .withColumn("episode", F.count_if("follows_pause").over(in_order))
+        .groupBy("actor", "episode")
+        .agg(
+            F.min("first").alias("revoke_at"),
+            F.max("last").alias("last_alert_at"),
+            F.sum("alerts").alias("alerted_updates"),
+            F.max("peak").alias("peak_customers"),
+        )
+        .drop("episode")
+    )
+
+
 def ticket_findings(feed: DataFrame, tickets: DataFrame) -> DataFrame:
     """Each audited write with the first reason why its ticket does not cover it, or 'covered'."""
     writes = audited_writes(feed).select("change_id", "changed_at", "target_table", "ticket_id")

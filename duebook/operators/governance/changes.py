@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from duebook.operators.joins import union_all
 from duebook.operators.ordering import SlicedGroups
 from duebook.rules import WRITE_OPERATIONS
-from duebook.sources.book import Accounts
-from duebook.sources.incremental import (
-    DELETED,
-    VERSION,
-    change_columns,
-    latest_changes,
-    surviving_rows,
-)
+from duebook.sources.incremental import DELETED, VERSION, change_columns, surviving_rows
 from duebook.sources.schemas import CHANGE_FEED, INSTALLMENTS, SCHEMAS, key_of
 
 # The feed column that carries the written row of each table.
@@ -84,20 +77,9 @@ def ledger_changes(updates: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The rows after the latest change of each key."""
-    untouched = rows.join(changes.select(key).distinct(), key, "left_anti")
-    return untouched.unionByName(surviving_rows(latest_changes(changes, [key])))
-
-
-def changed_accounts(accounts: Accounts, feed: DataFrame) -> Accounts:
-    """The three account tables after the whole feed."""
-    return Accounts(
-        *(
-            apply_changes(rows, table_changes(feed, table), key_of(table))
-            for table, rows in accounts._asdict().items()
-        )
-    )
+def with_winners(rows: DataFrame, winners: DataFrame, key: str) -> DataFrame:
+    """The rows after changes of which there is at most one per key, as from `latest_changes`."""
+    return rows.join(winners, key, "left_anti").unionByName(surviving_rows(winners))
 
 
 def row_movements(before: DataFrame, after: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -141,7 +123,9 @@ def history(
     """
     state = F.struct(F.col(DELETED), F.when(~F.col(DELETED), F.struct(*tracked)).alias("values"))
     opening = rows.select(key, *tracked, F.lit(False).alias(DELETED))
-    events = opening.unionByName(changes, allowMissingColumns=True).select(
+    # Copies of one change cannot be cut into slices, so they are dropped before the shuffle.
+    written = changes.select(key, *tracked, VERSION, DELETED).distinct()
+    events = opening.unionByName(written, allowMissingColumns=True).select(
         key, VERSION, state.alias("state")
     )
     differs = ~F.col("state.values").eqNullSafe(F.col("earlier.values"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.accounts import node_columns, node_uid
-from duebook.operators.identity.graph import WIDE_ACCOUNT, LinkGraph, digest, neighbours, repeated
+from duebook.operators.identity.graph import WIDE_ACCOUNT, LinkGraph, digest, neighbours
 from duebook.operators.identity.holdings import all_accounts
 from duebook.operators.identity.propagation import connected_roots
 from duebook.operators.joins import lookup
@@ -54,9 +54,10 @@ def as_nodes(rows: DataFrame) -> DataFrame:
     return rows.select(*node_columns(), *(name for name in rows.columns if name != "account"))
 
 
-def guarded_components(accounts: Accounts, max_holders: int = MAX_HOLDERS) -> DataFrame:
+def guarded_components(
+    accounts: Accounts, graph: LinkGraph, max_holders: int = MAX_HOLDERS
+) -> DataFrame:
     """Exact clusters without over-shared identifiers, and how many of those each account holds."""
-    graph = LinkGraph.of_accounts(accounts)
     ignored = (
         graph.holdings.where(F.col("holders") > max_holders)
         .groupBy("account")
@@ -72,7 +73,7 @@ def strong_links(graph: LinkGraph) -> LinkGraph:
     Two identifiers of different kinds held together make one compound identifier. An account with
     too many identifiers to combine looks up its partners instead, and is their identifier.
     """
-    bridges = materialize(repeated(graph.holdings.drop("id_hash"), ["account"], "shared"))
+    bridges = graph.bridges()
     narrow = bridges.where(F.col("shared") <= WIDE_ACCOUNT)
     one = narrow.select("account", "id_type", "identifier")
     compounds = (
@@ -91,7 +92,7 @@ def strong_links(graph: LinkGraph) -> LinkGraph:
 
 
 def extend_with_sightings(
-    accounts: Accounts, sightings: DataFrame, max_holders: int = MAX_HOLDERS
+    accounts: Accounts, graph: LinkGraph, sightings: DataFrame, max_holders: int = MAX_HOLDERS
 ) -> DataFrame:
     """Exact clusters, joined further where their accounts were seen with the same phone or device.
 
@@ -99,8 +100,7 @@ def extend_with_sightings(
     `value`. A value seen with more than `max_holders` accounts, like a public network's address,
     joins nobody. `identity_component_id` is the account's cluster without the sightings.
     """
-    identity = exact_labels(LinkGraph.of_accounts(accounts))
-    before = materialize(for_all_accounts(accounts, identity).toDF("account", "cluster"))
+    before = materialize(for_all_accounts(accounts, exact_labels(graph)).toDF("account", "cluster"))
     seen = sightings.where(F.col("value") != "").select(
         node_uid().alias("account"),
         F.coalesce("signal", F.lit("")).alias("id_type"),
@@ -119,9 +119,20 @@ def extend_with_sightings(
     )
 
 
-def moves(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The nodes whose `component_id` differs between two tables; null where one lacks the node."""
-    old = before.withColumnRenamed("component_id", "old_component_id")
-    new = after.withColumnRenamed("component_id", "new_component_id")
-    stays = F.col("old_component_id").eqNullSafe(F.col("new_component_id"))
-    return old.join(new, ["node_type", "node_id"], "full").where(~stays)
+def hop_limit_splits(limited: DataFrame, exact: DataFrame) -> DataFrame:
+    """The components in the `exact` labels that the `limited` labels cut into several clusters."""
+    pieces = (
+        exact.join(limited.withColumnRenamed("component_id", "cluster"), "account")
+        .groupBy("component_id", "cluster")
+        .count()
+    )
+    return (
+        pieces.groupBy("component_id")
+        .agg(
+            F.sum("count").alias("component_size"),
+            F.count("*").alias("cluster_count"),
+            F.max("count").alias("largest_cluster_size"),
+            F.count_if(F.col("count") == 1).alias("stranded_accounts"),
+        )
+        .where(F.col("cluster_count") > 1)
+    )

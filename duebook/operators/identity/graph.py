@@ -38,6 +38,19 @@ def neighbours(some: DataFrame, held: DataFrame) -> DataFrame:
     return holders.join(some.withColumnRenamed("account", "source"))
 
 
+def _tagged(claimed: DataFrame) -> DataFrame:
+    """Add `tag`, a short hash of the identifier that is cheap to shuffle but may collide."""
+    return claimed.withColumn("tag", F.xxhash64("id_type", "id_value"))
+
+
+def _holdings_of(tags: DataFrame, tagged: DataFrame, accounts: Accounts) -> DataFrame:
+    """The confirmed claims that carry one of the distinct `tags`, with their values hashed."""
+    candidates = lookup(tagged, materialize(tags), "tag", "left_semi").select(
+        "account", "id_type", token("id_value").alias("id_hash")
+    )
+    return confirmed(candidates, accounts).withColumn("identifier", digest("id_hash", "id_type"))
+
+
 class LinkGraph:
     """Stored `holdings` of identifiers with two or more holders; no raw value is among them.
 
@@ -60,20 +73,35 @@ class LinkGraph:
         Nearly all values occur once. Counting short hashes sets those aside, and only the rest are
         compared by their full digest.
         """
-        tagged = claimed.withColumn("tag", F.xxhash64("id_type", "id_value"))
-        recurring = materialize(tagged.groupBy("tag").count().where(F.col("count") > 1))
-        candidates = lookup(tagged, recurring, "tag", "left_semi").select(
-            "account", "id_type", token("id_value").alias("id_hash")
-        )
-        held = confirmed(candidates, accounts)
-        identifier = digest("id_hash", "id_type")
-        return cls.of_identifiers(materialize(held.withColumn("identifier", identifier)))
+        tagged = _tagged(claimed)
+        recurring = tagged.groupBy("tag").count().where(F.col("count") > 1).select("tag")
+        return cls.of_identifiers(materialize(_holdings_of(recurring, tagged, accounts)))
 
     @classmethod
     def of_identifiers(cls, held: DataFrame) -> "LinkGraph":
         """The graph of distinct `account`, `identifier` rows. Further columns are kept."""
         return cls(materialize(repeated(held.drop("holders"), ["identifier"], "holders")))
 
+    def updated(self, accounts: Accounts, touched: DataFrame) -> "LinkGraph":
+        """The graph of `accounts`, which differ from this graph's only in the `touched` uids.
+
+        Untouched accounts keep their holdings, and can gain a link only through an identifier that
+        a touched account holds now. Only those identifiers are looked up in the book.
+        """
+        tagged = _tagged(claims(accounts))
+        tags = lookup(tagged, touched, "account", "left_semi").select("tag").distinct()
+        kept = lookup(self.holdings.drop("holders"), touched, "account", "left_anti")
+        held = kept.unionByName(_holdings_of(tags, tagged, accounts)).distinct()
+        return LinkGraph.of_identifiers(materialize(held))
+
+    def bridges(self) -> DataFrame:
+        """The holdings of accounts that have several, and their number as `shared`.
+
+        Every chain longer than one link passes through such accounts. They are usually few.
+        """
+        held = self.holdings.drop("id_hash", "holders")
+        return materialize(repeated(held, ["account"], "shared"))
+
     def up_to(self, max_holders: int) -> "LinkGraph":
         """The graph without the identifiers that have more holders than this."""
         return LinkGraph(self.holdings.where(F.col("holders") <= max_holders))
@@ -85,9 +113,25 @@ class LinkGraph:
         return LinkGraph.of_identifiers(placed.withColumn("identifier", local_identifier))
 
     def links(self) -> DataFrame:
-        """Every direct link in both directions, as `source_uid` and `target_uid`."""
-        pairs = neighbours(self.holdings, self.holdings).where(F.col("source") != F.col("account"))
-        return pairs.select("source", "account").distinct().toDF("source_uid", "target_uid")
+        """Every direct link in both directions, as `source_uid` and `target_uid`.
+
+        A pair can be found twice only if both of its accounts share several identifiers. Only
+        those pairs are shuffled to drop repeats; the rest leave the join as they are.
+        """
+        counts = self.holdings.groupBy("account").count()
+        held = lookup(self.holdings, counts, "account").select("identifier", "account", "count")
+        sources, targets = (
+            held.toDF("identifier", f"{end}_uid", f"{end}_count") for end in ("source", "target")
+        )
+        pairs = (
+            FanOut(targets, ["identifier"], "target_uid")
+            .join(sources)
+            .where(F.col("source_uid") != F.col("target_uid"))
+        )
+        may_repeat = (F.col("source_count") > 1) & (F.col("target_count") > 1)
+        ends = ["source_uid", "target_uid"]
+        unique = pairs.where(~may_repeat).select(ends)
+        return unique.unionByName(pairs.where(may_repeat).select(ends).distinct())
 
     def spread(
         self,
@@ -117,16 +161,25 @@ class LinkGraph:
         return heard.groupBy("account", *apart).agg(least)
 
     def _hop(self) -> list[StaticSide]:
-        """The edges that lead from an identifier, `via` a holder, to the holder's identifiers.
+        """The edges that lead from an identifier, `via` a holder, to the holder's other ones.
 
         That is one table, unless some account has too many identifiers to pair them up. Then the
-        accounts are nodes as well, and a hop takes two tables.
+        accounts are nodes as well, and a hop takes two tables. Identifiers whose holders share
+        nothing else have no edges, and so take no part in the hops.
         """
-        held = self.holdings.select(F.col("identifier").alias("node"), "account")
+        node = F.col("identifier").alias("node")
+        held = self.holdings.select(node, "account")
         if held.groupBy("account").count().where(F.col("count") > WIDE_ACCOUNT).isEmpty():
-            via = F.when(F.col("node") != F.col("next"), F.min("account")).alias("via")
-            pairs = held.join(held.toDF("next", "account"), "account")
-            return [StaticSide(pairs.groupBy("node", "next").agg(via))]
+            leads_away = F.col("node") != F.col("next")
+            edges = (
+                held.join(held.toDF("next", "account"), "account")
+                .where(leads_away)
+                .withColumn("next", F.explode(F.array("node", "next")))
+                .groupBy("node", "next")
+                .agg(F.when(leads_away, F.min("account")).alias("via"))
+            )
+            return [StaticSide(edges)]
+        held = self.bridges().select(node, "account")
         holder, nobody = F.col("account").cast("binary"), F.lit(None).cast("string")
         loops = held.select("node").distinct().withColumns({"next": F.col("node"), "via": nobody})
         inward = held.select("node", holder, nobody)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.accounts import account_id, customer_uid, is_customer
-from duebook.operators.identity.graph import LinkGraph, repeated
+from duebook.operators.identity.graph import LinkGraph
 from duebook.operators.joins import StaticSide, lookup, union_all
 from duebook.rules import MAX_HOPS
 from duebook.sources.scratch import materialize
@@ -42,8 +42,10 @@ def nearest_fraud(graph: LinkGraph, customers: DataFrame, max_hops: int = MAX_HO
     )
 
 
-def merchant_paths(graph: LinkGraph, max_hops: int = MAX_HOPS) -> DataFrame:
-    """A shortest chain of uids from each merchant to each customer within `max_hops` links."""
+def merchant_paths(
+    graph: LinkGraph, max_hops: int = MAX_HOPS, merchant_id: int | None = None
+) -> DataFrame:
+    """A shortest chain of uids from each merchant, or from one, to the customers in `max_hops`."""
     message = F.col("message")
 
     def route(hops: Column, path: Column) -> Column:
@@ -52,6 +54,8 @@ def merchant_paths(graph: LinkGraph, max_hops: int = MAX_HOPS) -> DataFrame:
     offers = graph.holdings.where(~is_customer()).withColumns(
         {"merchant_id": account_id(), "message": route(F.lit(1), F.col("account"))}
     )
+    if merchant_id is not None:
+        offers = offers.where(F.col("merchant_id") == merchant_id)
     longer = route(message.hops + 1, F.concat_ws(">", message.path, "via"))
     reached = graph.spread(offers, max_hops, longer, apart=["merchant_id"])
     return reached.where(is_customer()).select(
@@ -97,7 +101,7 @@ def estimated_reach(graph: LinkGraph, hops: int = REACH_HOPS) -> DataFrame:
         F.hll_sketch_agg("account", _SKETCH_BITS).alias("sketch")
     )
     held = graph.holdings.select("account", "identifier")
-    bridges = materialize(repeated(held, ["account"], "shared").drop("shared"))
+    bridges = graph.bridges().select("account", "identifier")
     of_identifiers, of_bridges = [], []
     for hop in range(1, hops + 1):
         around = materialize(around)

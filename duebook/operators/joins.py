@@ -69,7 +69,10 @@ class HotKeys:
 
 
 class StaticSide:
-    """A table of keys that a loop joins again and again: stored once, and broadcast if small."""
+    """A narrow table that is joined several times: stored once, counted, and broadcast if small.
+
+    Unlike Spark's own choice, the broadcast is settled before the other side has been shuffled.
+    """
 
     def __init__(self, rows: DataFrame):
         self.rows = materialize(rows)
@@ -83,6 +86,12 @@ class StaticSide:
             return F.broadcast(self.rows).join(table, on)
         return lookup(self.rows, table, on)
 
+    def prefilter(self, other: DataFrame, on: str) -> DataFrame:
+        """`other` without the rows that cannot join, if that takes no shuffle; else all of it."""
+        if self.is_small:
+            return other.join(F.broadcast(self.rows.select(on)), on, "left_semi")
+        return other
+
 
 class Tiles:
     """A salt column `name` that cuts each large group of `rows` into tiles by a hash of `member`.

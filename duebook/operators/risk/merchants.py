@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 
 from duebook.functions.numbers import share, shown_rate, total
 from duebook.operators.identity.clusters import Clusters
-from duebook.operators.joins import lookup
+from duebook.operators.joins import StaticSide, lookup
 from duebook.operators.ordering import with_ranks
 from duebook.operators.repayment.totals import with_plan_totals
 from duebook.rules import AS_OF, CONCENTRATION_THRESHOLD
 
 
+def _plans_of(clusters: Clusters, plans: DataFrame) -> DataFrame:
+    """The plans, at all merchants, of the customers in the clusters."""
+    orders = plans.select("plan_id", "customer_id", "merchant_id")
+    return lookup(orders, clusters.customers, "customer_id")
+
+
 def _customer_records(
-    clusters: Clusters, plans: DataFrame, installments: DataFrame, as_of: date, *extra: Column
+    placed: DataFrame, installments: DataFrame, as_of: date, *extra: Column
 ) -> DataFrame:
-    """Orders and repayment, at all merchants, of each customer in the clusters who has a plan."""
-    placed = lookup(plans, clusters.customers, "customer_id")
+    """Orders and repayment of each customer in `_plans_of` some clusters."""
     return (
         with_plan_totals(placed, installments, as_of)
         .groupBy("customer_id", "component_id")
@@ -55,8 +60,9 @@ def merchant_case(
 ) -> DataFrame:
     """Customers of the merchant's cluster who place at least `threshold` of their orders there."""
     there = F.count_if(F.col("merchant_id") == merchant_id).alias("plans_at_merchant")
-    cluster = clusters.around_merchant(merchant_id)
-    records = _customer_records(cluster, plans, installments, as_of, there)
+    placed = StaticSide(_plans_of(clusters.around_merchant(merchant_id), plans))
+    their_installments = placed.prefilter(installments, "plan_id")
+    records = _customer_records(placed.rows, their_installments, as_of, there)
     return _concentrated(records, threshold, "customer_id")
 
 
@@ -74,7 +80,7 @@ def all_merchant_cases(
         .groupBy("merchant_id", "customer_id")
         .agg(F.count("*").alias("plans_at_merchant"))
     )
-    records = _customer_records(clusters, plans, installments, as_of)
+    records = _customer_records(_plans_of(clusters, plans), installments, as_of)
     return _concentrated(
         lookup(dealings, records, "customer_id"), threshold, "merchant_id", "customer_id"
     )

@@ -16,6 +16,8 @@ from duebook.functions.ledger import is_unpaid
 from duebook.functions.numbers import share, total, usd
 from duebook.operators.governance.privacy import mask
 from duebook.operators.identity.clusters import Clusters
+from duebook.operators.identity.graph import LinkGraph
+from duebook.operators.identity.holdings import LINKING_KINDS
 from duebook.operators.joins import lookup
 from duebook.operators.ordering import with_ranks
 from duebook.operators.repayment.totals import plan_totals
@@ -87,6 +89,24 @@ def with_open_money(accounts: DataFrame, plans: DataFrame, installments: DataFra
     )
 
 
+def verdicts_by_link_kinds(inner: LinkGraph, latest_verdicts: DataFrame) -> DataFrame:
+    """How clusters were judged, by the kinds of identifier in the graph `inner` within them."""
+    kinds = [F.when(F.bool_or(F.col("id_type") == kind), kind) for kind in sorted(LINKING_KINDS)]
+    confirmed, cleared = (F.count_if(F.col("decision") == name) for name in (CONFIRMED, CLEARED))
+    return (
+        inner.holdings.groupBy("component_id")
+        .agg(F.concat_ws("+", *kinds).alias("link_kinds"))
+        .join(latest_verdicts, "component_id", "left")
+        .groupBy("link_kinds")
+        .agg(
+            F.count("*").alias("cluster_count"),
+            confirmed.alias("confirmed_clusters"),
+            cleared.alias("cleared_clusters"),
+            F.try_divide(cleared, confirmed + cleared).alias("false_alarm_rate"),
+        )
+    )
+
+
 def frauds_per_cluster(clusters: Clusters, customers: DataFrame) -> DataFrame:
     """The number of confirmed `frauds` per `component_id`, which is null for unlinked customers."""
     return (

@@ -36,7 +36,11 @@ def _merge(output: Output, book: Book, feed: DataFrame, table: str) -> DataFrame
 
 
 def audit_log(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Append every write to personal data to the audit log, once, and return the log."""
+    """Log who wrote to a table with personal data, when and how, but never what.
+
+    Each insert, update and delete in the feed is appended once, however often it is delivered or
+    the job is run, and stored entries are never touched. Returns the whole log.
+    """
     feed = Book(spark, data_dir).change_feed
     return _log_writes(Output(spark, output_dir), feed).drop("log_date")
 
@@ -44,7 +48,12 @@ def audit_log(spark: SparkSession, data_dir: str, *, output_dir: str | None = No
 def apply_customer_changes(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the feed into the stored customers, setting aside writes without a key or a row."""
+    """Bring the stored customers up to the change feed.
+
+    The latest write to a customer wins, in whatever order the writes arrive. Those without a key or
+    a row go to the log `unusable_writes`. Returns the table `current_customers`, raw columns
+    included.
+    """
     book, output = Book(spark, data_dir), Output(spark, output_dir)
     feed = book.change_feed
     _quarantine(output, feed, ["customers"])
@@ -54,9 +63,11 @@ def apply_customer_changes(
 def apply_changes_audited(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Log the feed, merge it into the three tables with personal data, and reconcile the counts.
+    """Bring the stored customers, merchants and instruments up to the feed, under audit.
 
-    The log is complete before any table changes, and every step can be repeated without effect.
+    The log is complete before any table changes, so no change can be seen without its entry, and
+    every step can be repeated without effect. Returns one row per table that accounts for its rows
+    before and after, and for the writes logged and set aside.
     """
     book, output = Book(spark, data_dir), Output(spark, output_dir)
     # One frame, and so one listing of the feed's files, serves the log and the merges.
@@ -78,7 +89,11 @@ def apply_changes_audited(
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive audit entries without a feed, by comparing two exports of the customers."""
+    """Reconstruct the writes to customers from two exports, where no feed recorded them.
+
+    Returns one row per customer who was added, removed or changed since `customers_prior`, with the
+    names of the changed columns but no values. Writes that cancelled out leave no trace.
+    """
     book = Book(spark, data_dir)
     return changes.snapshot_diff(book.table("customers_prior"), book.customers, "customer_id")
 
@@ -86,7 +101,12 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_history(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every version of each customer's credit limit, risk band and status."""
+    """Store what each customer's credit limit, risk band and status were at any time.
+
+    The book shows only the present, which cannot justify a past decision. Returns one row per
+    version, numbered per customer. `valid_from` is null for the version in the book, and `valid_to`
+    for one that still holds.
+    """
     book = Book(spark, data_dir)
     written = changes.table_changes(book.change_feed, "customers")
     versions = changes.history(book.customers, written, "customer_id")
@@ -100,14 +120,41 @@ def update_burst_alerts(
     threshold: int = BURST_THRESHOLD,
     seconds: int = BURST_SECONDS,
 ) -> DataFrame:
-    """Find every moment at which one actor has updated too many customers in a short time."""
+    """Flag the updates with which an actor was changing customer profiles in bulk.
+
+    That is how a stolen session or a runaway script looks. Returns each update at which its actor
+    had touched more than `threshold` distinct customers in the last `seconds`. Unlike the fixed
+    windows of `update_burst_stream`, this misses no burst.
+    """
     return audit.update_bursts(Book(spark, data_dir).change_feed, threshold, seconds)
 
 
+def burst_containments(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: int = BURST_THRESHOLD,
+    seconds: int = BURST_SECONDS,
+) -> DataFrame:
+    """Turn the many alerts of `update_burst_alerts` into one incident per burst.
+
+    A session needs revoking once, not for every update. Returns one row per actor and episode: when
+    the first alert fell, and so the session should have ended, when the last did, how many updates
+    were flagged, and the highest count reached.
+    """
+    alerts = audit.update_bursts(Book(spark, data_dir).change_feed, threshold, seconds)
+    return audit.burst_episodes(alerts, seconds)
+
+
 def audit_ticket_reconciliation(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Check every write to personal data against its ticket, and store the exceptions."""
+    """Tell for each write to personal data whether a ticket allowed it.
+
+    The ticket must exist, be approved, be valid at that time and cover the table. Returns one row
+    per write with the first of these that fails as its `finding`, or 'covered'. The failures are
+    stored for the auditors as `ticket_exceptions`.
+    """
     book = Book(spark, data_dir)
     findings = audit.ticket_findings(book.change_feed, book.table("change_tickets"))
     exceptions = findings.where(F.col("finding") != "covered")
@@ -116,12 +163,20 @@ def audit_ticket_reconciliation(
 
 
 def audit_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show from its running numbers where the feed, and so the audit trail, lacks entries."""
+    """Find the running numbers that the change feed skips.
+
+    A gap is a write that may never have reached the audit log. Returns one row per gap with its two
+    ends and its length; no rows mean that the trail is unbroken.
+    """
     return audit.sequence_gaps(Book(spark, data_dir).change_feed, "change_id")
 
 
 def audit_review_sample(
     spark: SparkSession, data_dir: str, *, per_stratum: int = audit.SAMPLE_PER_STRATUM
 ) -> DataFrame:
-    """Draw a repeatable sample of audited writes from each table and operation."""
+    """Pick `per_stratum` audited writes of each table and operation for inspection by hand.
+
+    The draw depends only on a hash of the change ids, so an auditor can repeat it. Returns the
+    chosen writes, each with the number of writes that it stands for as its `weight`.
+    """
     return audit.stratified_sample(Book(spark, data_dir).change_feed, per_stratum)

@@ -79,6 +79,18 @@ FROM updates a JOIN updates b ON b.actor = a.actor
 GROUP BY ALL HAVING customers_updated > 50
 """
 
+BURST_CONTAINMENTS = f"""
+WITH alerts AS ({UPDATE_BURST_ALERTS}), starts AS (
+    SELECT DISTINCT actor, changed_at AS revoke_at FROM alerts a WHERE NOT EXISTS (
+        SELECT 1 FROM alerts b WHERE b.actor = a.actor
+            AND b.changed_at > a.changed_at - INTERVAL 60 SECOND AND b.changed_at < a.changed_at
+    )
+)
+SELECT a.actor, revoke_at, max(changed_at) AS last_alert_at, count(*) AS alerted_updates,
+    max(customers_updated) AS peak_customers
+FROM alerts a ASOF JOIN starts s ON a.actor = s.actor AND changed_at >= revoke_at GROUP BY ALL
+"""
+
 AUDIT_TICKET_RECONCILIATION = f"""
 WITH {AUDITED}
 SELECT change_id, target_table, a.ticket_id, CASE

@@ -1,10 +1,14 @@
-"""Jobs on the identity graph. None of them returns, stores or logs a raw identifier."""
+"""Jobs on the identity graph. None of them returns, stores or logs a raw identifier.
+
+Customers and merchants are both accounts, named by a uid such as `c_12` or `m_3`. Two accounts are
+linked when they hold the same email, tax id, card or bank account. Jobs that take `components_dir`
+can read the graph from an earlier run; see `identity_store`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.accounts import node_uid
-from duebook.operators.governance.changes import changed_accounts
 from duebook.operators.identity import (
     communities,
     components,
@@ -13,162 +17,261 @@ from duebook.operators.identity import (
     proximity,
     structure,
 )
-from duebook.operators.identity.clusters import Clusters
 from duebook.operators.identity.components import as_nodes, exact_labels, for_all_accounts
 from duebook.operators.identity.graph import LinkGraph
+from duebook.operators.identity.refresh import NODE_KEY, Refresh
+from duebook.plans.identity_store import Identities, IdentityStore
 from duebook.rules import CASE_MERCHANT_ID, MAX_HOLDERS, MAX_HOPS
-from duebook.sources.book import Accounts, Book
+from duebook.sources.book import Book
 from duebook.sources.incremental import KeyedTable, change_columns
 from duebook.sources.layout import clustered
 from duebook.sources.scratch import materialize
 from duebook.sources.stored import Output
 
 
-def _graph(spark: SparkSession, data_dir: str) -> LinkGraph:
-    return LinkGraph.of_accounts(Book(spark, data_dir).accounts)
-
-
-def component_table(accounts: Accounts, max_hops: int = MAX_HOPS) -> DataFrame:
-    """`node_type`, `node_id` and `component_id` of every account, as later jobs read them."""
-    labels = components.hop_labels(LinkGraph.of_accounts(accounts), max_hops)
-    return as_nodes(for_all_accounts(accounts, labels))
-
-
 def identity_identifiers(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store which account holds which hashed identifier, laid out for lookups by kind and hash."""
+    """Store a lookup table from hashed identifiers to the accounts that hold them.
+
+    An investigator with a suspect email or card can hash it and find its holders without access to
+    the raw tables. Returns one row per account and identifier, shared or not. The files are split
+    by `id_type` and sorted by `id_hash`, so a lookup reads very few of them.
+    """
     held = materialize(holdings.hashed_holdings(Book(spark, data_dir).accounts))
     laid_out = clustered(held, ["id_type", "id_hash", "node_uid"])
     return Output(spark, output_dir).publish("identity_identifiers", laid_out, ["id_type"])
 
 
 def identifier_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entropy and collisions of each attribute, to judge which are safe for linking accounts."""
+    """Show how well each attribute tells accounts apart.
+
+    This is the evidence for linking on emails, tax ids and fingerprints but not on birth dates or
+    regions, which strangers share all the time. Returns one row per attribute with its number of
+    values, the pairs of accounts it would link, and its Shannon entropy in bits.
+    """
     return holdings.entropy_report(Book(spark, data_dir).accounts)
 
 
-def identity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of directly linked accounts.
+def identity_edges(
+    spark: SparkSession, data_dir: str, *, components_dir: str | None = None
+) -> DataFrame:
+    """Export the graph as an edge list, for tools that need pairs of accounts.
 
-    An identifier with k holders gives k * (k - 1) rows. `identity_hub_links` says the same in k.
+    Returns each link once in either direction. An identifier with k holders gives k * (k - 1) rows,
+    so one placeholder email can dwarf everything else. `identity_hub_links` says the same in k
+    rows.
     """
-    return structure.edge_list(_graph(spark, data_dir))
+    return structure.edge_list(Identities(Book(spark, data_dir), components_dir).graph)
 
 
-def identity_hub_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole graph in linear size: each linked account beside the hubs that it shares."""
-    return structure.hub_links(_graph(spark, data_dir))
+def identity_hub_links(
+    spark: SparkSession, data_dir: str, *, components_dir: str | None = None
+) -> DataFrame:
+    """Export the whole graph in a size that grows only with the number of accounts.
+
+    Returns one row per account and shared identifier. The identifier appears as an anonymous `hub`
+    with its kind and number of `holders`; accounts with the same hub are linked.
+    """
+    return structure.hub_links(Identities(Book(spark, data_dir), components_dir).graph)
 
 
 def identity_components(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, max_hops: int = MAX_HOPS
 ) -> DataFrame:
-    """Store every account's identity cluster: the least uid within a number of links."""
-    table = component_table(Book(spark, data_dir).accounts, max_hops)
-    return Output(spark, output_dir).publish("identity_components", table)
+    """Work out and store which accounts may be one party.
 
+    This is the table that the fraud jobs start from: give them its `output_dir` as their
+    `components_dir`. Returns one row per account, whose `component_id` is the least uid, compared
+    as text, within `max_hops` links. An unlinked account is named after itself.
+    """
+    store = IdentityStore(Output(spark, output_dir))
+    store.rebuild(Book(spark, data_dir).accounts, max_hops)
+    return store.components
 
-def identity_components_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """True connected components of the identity graph, however long its chains are."""
-    accounts = Book(spark, data_dir).accounts
-    sized = components.with_sizes(exact_labels(LinkGraph.of_accounts(accounts)))
-    return as_nodes(for_all_accounts(accounts, sized).fillna(1, subset=["component_size"]))
+
+def identity_components_exact(
+    spark: SparkSession, data_dir: str, *, components_dir: str | None = None
+) -> DataFrame:
+    """Group accounts that any chain of links joins, with no limit on its length.
+
+    A ring can outrun the hop limit of `identity_components` by passing each identifier on only
+    once. Returns one row per account with the least uid of its connected component and that
+    component's size.
+    """
+    book = Book(spark, data_dir)
+    sized = components.with_sizes(exact_labels(Identities(book, components_dir).graph))
+    return as_nodes(for_all_accounts(book.accounts, sized).fillna(1, subset=["component_size"]))
 
 
 def identity_components_guarded(
-    spark: SparkSession, data_dir: str, *, max_holders: int = MAX_HOLDERS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    components_dir: str | None = None,
+    max_holders: int = MAX_HOLDERS,
 ) -> DataFrame:
-    """Components that ignore placeholders and other mass-shared identifiers."""
-    return as_nodes(components.guarded_components(Book(spark, data_dir).accounts, max_holders))
+    """Group linked accounts, disregarding identifiers that too many of them hold.
+
+    A payroll bank account or a dummy email would otherwise fuse thousands of strangers. Returns one
+    row per account with its connected component, and the number of its identifiers that were left
+    out for having more than `max_holders` holders.
+    """
+    book = Book(spark, data_dir)
+    graph = Identities(book, components_dir).graph
+    return as_nodes(components.guarded_components(book.accounts, graph, max_holders))
 
 
 def identity_components_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Components that also join accounts whose email or tax id differs only in spelling."""
+    """Group linked accounts after evening out the spelling of emails and tax ids.
+
+    Changing case, padding or hyphens is the cheapest way to dodge an exact match. Returns one row
+    per account with its connected component.
+    """
     accounts = Book(spark, data_dir).accounts
     graph = LinkGraph.of_claims(holdings.normalize_spelling(holdings.claims(accounts)), accounts)
     return as_nodes(for_all_accounts(accounts, exact_labels(graph)))
 
 
-def strong_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Components of the accounts that share at least two kinds of identifier."""
-    labels = exact_labels(components.strong_links(_graph(spark, data_dir)))
-    return as_nodes(components.with_sizes(labels))
+def strong_link_components(
+    spark: SparkSession, data_dir: str, *, components_dir: str | None = None
+) -> DataFrame:
+    """Group accounts only along links that rest on two kinds of identifier.
+
+    A household may share a card, but rarely a card and a tax id, so these groups hold few
+    innocents. Returns one row per account that has such a link, with its component and the
+    component's size.
+    """
+    graph = Identities(Book(spark, data_dir), components_dir).graph
+    return as_nodes(components.with_sizes(exact_labels(components.strong_links(graph))))
 
 
 def device_linked_components(
-    spark: SparkSession, data_dir: str, *, max_holders: int = MAX_HOLDERS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    components_dir: str | None = None,
+    max_holders: int = MAX_HOLDERS,
 ) -> DataFrame:
-    """Components extended by the phones, addresses and devices in the table `device_sightings`."""
+    """Join identity components further where the same phone, address or device was seen.
+
+    Fresh emails and cards are cheap, fresh hardware is not. Reads the table `device_sightings`; a
+    value seen with more than `max_holders` accounts joins nobody. Returns one row per account with
+    its component before (`identity_component_id`) and after, and the size of the latter.
+    """
     book = Book(spark, data_dir)
-    sightings = book.table("device_sightings")
-    return as_nodes(components.extend_with_sightings(book.accounts, sightings, max_holders))
+    graph, sightings = Identities(book, components_dir).graph, book.table("device_sightings")
+    return as_nodes(components.extend_with_sightings(book.accounts, graph, sightings, max_holders))
 
 
 def identity_components_refresh(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored clusters up to the change feed, and report who joined, left or moved.
+    """Bring the stored clusters up to the change feed, and report the accounts that it moved.
 
-    One change can rename a whole cluster, so the linked accounts are labelled afresh; only the
-    differences are written. The report is always relative to the book before the feed.
+    Starts from the tables that `identity_components` left in `output_dir`, and builds them if there
+    are none. Only the differences are merged into `current_identity_components`, so a second run
+    changes nothing.
+
+    Returns one row per account whose cluster differs from the one it had before the whole feed. The
+    old cluster of a new account is null, as is the new cluster of a deleted one.
     """
     book, output = Book(spark, data_dir), Output(spark, output_dir)
-    opening = output.once("identity_components", lambda: component_table(book.accounts))
-    current = KeyedTable(output, "current_identity_components", ["node_type", "node_id"])
-    current.start_from(opening)
+    accounts, opening = book.accounts, IdentityStore(output)
+    opening.build_if_missing(accounts)
+    current = KeyedTable(output, "current_identity_components", NODE_KEY)
+    current.start_from(opening.components)
 
-    after = materialize(component_table(changed_accounts(book.accounts, book.change_feed)))
+    refresh = Refresh(accounts, opening.graph, book.change_feed, current.changed_keys())
     new_id = F.col("new_component_id")
-    current.merge(
-        components.moves(current.read(), after).select(
-            "node_type",
-            "node_id",
-            new_id.alias("component_id"),
-            *change_columns(F.lit(current.last_sequence() + 1), deleted=new_id.isNull()),
-        )
-    )
-    return components.moves(opening, after).select(
-        node_uid().alias("node_uid"), "old_component_id", new_id
-    )
+    version = change_columns(F.lit(current.last_sequence() + 1), deleted=new_id.isNull())
+    differences = refresh.moves_from(current.read(refresh.movable))
+    current.merge(differences.select(*NODE_KEY, new_id.alias("component_id"), *version))
+    moves = refresh.moves_from(refresh.movable(opening.components))
+    return moves.select(node_uid().alias("node_uid"), "old_component_id", new_id)
 
 
-def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size and make-up of every identity cluster with more than one account."""
-    return Clusters.of_graph(_graph(spark, data_dir)).composition
+def hop_limit_splits(
+    spark: SparkSession, data_dir: str, *, components_dir: str | None = None
+) -> DataFrame:
+    """Show where the hop limit cuts a connected group of accounts into several clusters.
 
+    Each piece is scored alone, so such a group ranks lower in the case file than it should. Returns
+    one row per affected component with its size, its number of clusters, the largest of them, and
+    the `stranded_accounts` that are left in a cluster of one and so in no case at all.
+    """
+    identities = Identities(Book(spark, data_dir), components_dir)
+    return components.hop_limit_splits(identities.clusters.labels, exact_labels(identities.graph))
 
-def cluster_link_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which shared identifiers hold each cluster together, as hashes."""
-    graph = _graph(spark, data_dir)
-    return structure.link_evidence(graph.within(Clusters.of_graph(graph).labels))
 
+def component_sizes(
+    spark: SparkSession, data_dir: str, *, components_dir: str | None = None
+) -> DataFrame:
+    """Count the customers and merchants in each cluster.
 
-def cluster_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell dense and star-shaped clusters, the usual look of a ring, from others."""
-    graph = _graph(spark, data_dir)
-    clusters = Clusters.of_graph(graph)
-    return structure.shapes(clusters, graph.within(clusters.labels))
+    Honest clusters are small, so size is the first thing to sort by when choosing where to look.
+    Returns one row per cluster of two or more accounts; `cnt` is its size.
+    """
+    return Identities(Book(spark, data_dir), components_dir).clusters.composition
+
+
+def cluster_link_evidence(
+    spark: SparkSession, data_dir: str, *, components_dir: str | None = None
+) -> DataFrame:
+    """List, as hashes, the identifiers that tie each cluster together.
+
+    It lets an analyst state that three customers use the merchant's tax id without seeing that tax
+    id. Returns one row per cluster and identifier with two or more holders in it, and how many of
+    them are customers and merchants.
+    """
+    return structure.link_evidence(Identities(Book(spark, data_dir), components_dir).inner_graph)
+
+
+def cluster_shapes(
+    spark: SparkSession, data_dir: str, *, components_dir: str | None = None
+) -> DataFrame:
+    """Classify each cluster of three or more accounts as a clique, a star or something else.
+
+    Rings tend to share everything with everyone, or to hang on one central account. Returns one row
+    per cluster with its number of links, their density, the highest degree and the `shape`.
+    """
+    identities = Identities(Book(spark, data_dir), components_dir)
+    return structure.shapes(identities.clusters, identities.inner_graph)
 
 
 def cluster_communities(
-    spark: SparkSession, data_dir: str, *, max_size: int = MAX_HOLDERS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    components_dir: str | None = None,
+    max_size: int = MAX_HOLDERS,
 ) -> DataFrame:
-    """Split oversized clusters into tightly knit groups that can be reviewed one at a time."""
-    graph = _graph(spark, data_dir)
-    return as_nodes(communities.split_oversized(Clusters.of_graph(graph), graph, max_size))
+    """Cut clusters too large to review into connected groups of at most `max_size` accounts.
+
+    Returns one row per account of such a cluster with its `community_id` and `community_size`.
+    `tie` is 'close' for a group that shares rare identifiers, which deserves a look, and 'crowd'
+    for a batch that shares only a mass-held one.
+    """
+    identities = Identities(Book(spark, data_dir), components_dir)
+    return as_nodes(communities.split_oversized(identities.clusters, identities.graph, max_size))
 
 
 def largest_cluster_figure(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    components_dir: str | None = None,
 ) -> DataFrame:
-    """Export the nodes and links for a drawing of the largest cluster, and return the nodes.
+    """Write the nodes and links from which the biggest cluster can be drawn.
 
-    This is the cluster with the mass-shared identifiers, so its links are written through hubs.
+    Returns the nodes, with a label, a colour and a degree; none if no two accounts are linked. This
+    is usually the cluster with the mass-shared identifiers, so its links are written as rows of
+    account and hub, not as pairs.
     """
-    graph, output = _graph(spark, data_dir), Output(spark, output_dir)
-    cluster = Clusters.of_graph(graph).largest()
-    inner = graph.within(cluster.labels)
+    identities = Identities(Book(spark, data_dir), components_dir)
+    cluster = identities.clusters.largest()
+    inner, output = identities.graph.within(cluster.labels), Output(spark, output_dir)
     output.publish("largest_cluster_figure/links", structure.hub_links(inner))
     return output.publish("largest_cluster_figure/nodes", structure.figure_nodes(cluster, inner))
 
@@ -178,59 +281,101 @@ def merchant_cluster_figure(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    components_dir: str | None = None,
     merchant_id: int = CASE_MERCHANT_ID,
     component_id: str | None = None,
 ) -> DataFrame:
-    """Export the nodes and links for a drawing of one cluster, and return the links.
+    """Write the nodes and links from which one cluster can be drawn.
 
-    The cluster is `component_id` if that is given, and otherwise the merchant's.
+    The cluster is `component_id` if that is given, and otherwise the merchant's. Nodes are labelled
+    by their id alone. Returns the links inside the cluster, once in either direction.
     """
-    graph, output = _graph(spark, data_dir), Output(spark, output_dir)
-    clusters = Clusters.of_graph(graph)
+    identities = Identities(Book(spark, data_dir), components_dir)
     if component_id is None:
-        cluster = clusters.around_merchant(merchant_id)
+        cluster = identities.clusters.around_merchant(merchant_id)
     else:
-        cluster = clusters.named(component_id)
-    inner = graph.within(cluster.labels)
+        cluster = identities.clusters.named(component_id)
+    inner, output = identities.graph.within(cluster.labels), Output(spark, output_dir)
     nodes = output.publish("cluster_figure/nodes", structure.figure_nodes(cluster, inner))
     names = nodes.select(F.col("node_uid").alias("source_uid"), "component_id")
     return output.publish("cluster_figure/links", inner.links().join(names, "source_uid"))
 
 
-def fraud_proximity(spark: SparkSession, data_dir: str, *, max_hops: int = MAX_HOPS) -> DataFrame:
-    """For each account, the nearest confirmed fraud and how many links away it is."""
-    customers = Book(spark, data_dir).customers
-    return as_nodes(proximity.nearest_fraud(_graph(spark, data_dir), customers, max_hops))
+def fraud_proximity(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    components_dir: str | None = None,
+    max_hops: int = MAX_HOPS,
+) -> DataFrame:
+    """Measure how many links separate each account from a customer known to be a fraud.
+
+    Returns one row per account within `max_hops` of one, with the distance and the nearest such
+    customer; of several, the least id. A fraud is at distance 0 from itself.
+    """
+    book = Book(spark, data_dir)
+    graph = Identities(book, components_dir).graph
+    return as_nodes(proximity.nearest_fraud(graph, book.customers, max_hops))
 
 
 def merchant_link_paths(
-    spark: SparkSession, data_dir: str, *, max_hops: int = MAX_HOPS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    components_dir: str | None = None,
+    max_hops: int = MAX_HOPS,
+    merchant_id: int | None = None,
 ) -> DataFrame:
-    """Explain how customers are tied to merchants by a shortest chain of linked accounts."""
-    return proximity.merchant_paths(_graph(spark, data_dir), max_hops)
+    """Spell out a shortest chain of accounts from a merchant to each customer near it.
+
+    Sharing a cluster says little until someone can follow the chain. Returns one row per merchant
+    and customer within `max_hops` links, with a `path` such as `m_3>c_12>c_40`. A cluster gives its
+    merchants times its customers, so name a `merchant_id` if one case is all you need.
+    """
+    graph = Identities(Book(spark, data_dir), components_dir).graph
+    return proximity.merchant_paths(graph, max_hops, merchant_id)
 
 
 def fraud_risk_propagation(
     spark: SparkSession,
     data_dir: str,
     *,
+    components_dir: str | None = None,
     steps: int = proximity.DIFFUSION_STEPS,
     damping: float = proximity.DAMPING,
 ) -> DataFrame:
-    """Spread suspicion from confirmed frauds, so that widely shared identifiers carry little."""
-    customers = Book(spark, data_dir).customers
-    return as_nodes(proximity.diffuse_suspicion(_graph(spark, data_dir), customers, steps, damping))
+    """Score linked accounts by the suspicion that reaches them from known frauds.
+
+    Unlike a distance, the score fades with the number of accounts that share the identifiers on the
+    way. Returns one row per linked account with a `risk_score` from 0 to 1. In each of the `steps`,
+    `damping` is the weight of an account's neighbours against its own label.
+    """
+    book = Book(spark, data_dir)
+    graph = Identities(book, components_dir).graph
+    return as_nodes(proximity.diffuse_suspicion(graph, book.customers, steps, damping))
 
 
-def approx_account_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many accounts lie within one, two and three links of each linked account."""
-    return as_nodes(proximity.estimated_reach(_graph(spark, data_dir)))
+def approx_account_reach(
+    spark: SparkSession, data_dir: str, *, components_dir: str | None = None
+) -> DataFrame:
+    """Estimate the size of each linked account's neighbourhood at one, two and three links.
+
+    A neighbourhood that keeps growing hints at a ring, and costs far less to measure than clusters
+    do. Returns `reach_1` to `reach_3`, the account included, with a standard error of about 2 %.
+    """
+    graph = Identities(Book(spark, data_dir), components_dir).graph
+    return as_nodes(proximity.estimated_reach(graph))
 
 
 def weighted_identity_matching(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn what each shared attribute proves, and score pairs of accounts as the same party."""
+    """Estimate, for accounts that share an identifier, the chance that they are one party.
+
+    A rare value counts for more than a common one, and birth date and region count as well. The
+    weights are learnt without labels and stored as `match_weights`. Returns scored pairs with the
+    attributes they agree on; `operators.identity.matching` says which pairs.
+    """
     pairs, model = matching.match_accounts(Book(spark, data_dir).accounts)
     Output(spark, output_dir).publish("match_weights", model.summary(spark))
     return pairs

@@ -108,6 +108,18 @@ FROM members a FULL JOIN new_members b USING (uid)
 WHERE a.component_id IS DISTINCT FROM b.component_id
 """
 
+HOP_LIMIT_SPLITS = f"""
+WITH RECURSIVE {members()}, {_connected()}, placed AS (
+    SELECT c.component_id, component_size, m.component_id AS cluster,
+        count(*) OVER (PARTITION BY m.component_id) AS cluster_size
+    FROM connected c JOIN members m USING (uid)
+)
+SELECT component_id, component_size, count(DISTINCT cluster) AS cluster_count,
+    max(cluster_size) AS largest_cluster_size,
+    count(*) FILTER (cluster_size = 1) AS stranded_accounts
+FROM placed WHERE cluster_size < component_size GROUP BY ALL
+"""
+
 COMPONENT_SIZES = f"""
 WITH RECURSIVE {members()}
 SELECT component_id, count(*) AS cnt, count(*) FILTER (node_type = 'customer') AS num_customers,

@@ -19,7 +19,10 @@ from duebook.sources.stored import Draft, Output
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows in each of the five tables, as a quick check after a load."""
+    """Count the rows of the five tables.
+
+    Returns one row per table, to hold against the sender's figures after a load.
+    """
     return quality.table_sizes(Book(spark, data_dir).tables).select("table_name", "row_count")
 
 
@@ -31,10 +34,11 @@ def rebuild_book(
     expected_counts: Mapping[str, int] | None = None,
     line_breaks: bool = True,
 ) -> DataFrame:
-    """Replace the five stored tables from `<table>.csv` files, and measure what was stored.
+    """Load the five tables afresh from the `<table>.csv` files in the input folder.
 
-    Nothing is replaced if a primary key is missing or repeated, or a row count is not as expected.
-    The output folder can serve as the input folder of the other jobs.
+    Nothing is replaced if a primary key is missing or repeated, or a row count differs from
+    `expected_counts`. Returns the rows and characters stored for each table. The output folder can
+    serve as the input folder of the other jobs.
     """
     output = Output(spark, output_dir)
 
@@ -55,7 +59,11 @@ def rebuild_book(
 
 
 def csv_import(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Load a dirty delivery into five typed tables and a quarantine, and account for every line."""
+    """Load the sound lines of the delivery `csv_lines` into five typed tables.
+
+    Where `rebuild_book` stops at a bad line, this sets it aside in `refused_lines` with its file,
+    line number and reason. Returns one row per line with its `outcome`, so none is lost unnoticed.
+    """
     output = Output(spark, output_dir)
     judged = delivery.judge_lines(Book(spark, data_dir).table("csv_lines"))
     tables = {table: delivery.loaded_rows(judged, table) for table in BOOK_SCHEMAS}
@@ -67,9 +75,10 @@ def csv_import(spark: SparkSession, data_dir: str, *, output_dir: str | None = N
 def csv_append_ledger(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Append a delivery's new installments to the stored ledger, and return those appended.
+    """Add the installments in the delivery `csv_lines` to the stored ledger.
 
-    Bad lines and keys that the ledger has go to a quarantine, so a second load adds nothing.
+    Bad lines and keys that the ledger has go to `refused_ledger_lines`, so no stored row changes
+    and a second load adds nothing. Returns the rows that this run appended.
     """
     book, output = Book(spark, data_dir), Output(spark, output_dir)
     table = "installments"
@@ -86,7 +95,11 @@ def csv_append_ledger(
 def ledger_layout(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Store plans and ledger for access by plan and due date, and total each plan from them."""
+    """Store plans and ledger sorted so that a search by plan or due date skips most files.
+
+    Returns one row per plan with its counts and sums, read from the stored tables as proof that
+    they are whole.
+    """
     book, output = Book(spark, data_dir), Output(spark, output_dir)
     plans = layout.store_plans(output, book.plans)
     return plan_statements(plans, layout.store_ledger(output, book.installments), as_of)

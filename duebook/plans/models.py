@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from duebook.operators.models import anomalies, classifier, defaults, forecast, fraud
 from duebook.operators.risk import cases, review
-from duebook.plans.risk import clusters_of
+from duebook.plans.identity_store import Identities
 from duebook.rules import AS_OF
 from duebook.sources.book import Book
 from duebook.sources.scratch import materialize
@@ -22,9 +22,11 @@ def _new_model_path(output: Output, name: str) -> str:
 def fraud_account_model(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Learn from confirmed fraud to score every customer by links, orders and repayment.
+    """Give every customer a probability of being a fraud, learnt from the labelled ones.
 
-    Every fifth customer is held out, to compare the model with the default rate alone.
+    A logistic regression on their links, their orders, their repayment and their circle's. Every
+    fifth customer is held out, and `fraud_model/quality` compares the model on those with the
+    default rate alone. Returns one row per customer, scored by the saved model.
     """
     book, output = Book(spark, data_dir), Output(spark, output_dir)
     rows = materialize(fraud.customer_features(book.accounts, book.plans, book.installments, as_of))
@@ -46,9 +48,11 @@ def plan_default_model(
     as_of: date = AS_OF,
     test_from: date = defaults.TEST_FROM,
 ) -> DataFrame:
-    """Learn to tell at order time whether a plan will default.
+    """Give every order a probability of default from what was known on the day it was placed.
 
-    Orders from `test_from` on are held out, to compare the model with the risk band alone.
+    A logistic regression on the terms and on the earlier record of customer and merchant. Orders
+    from `test_from` on are held out, and `default_model/quality` compares the model on those with
+    the risk band alone. Returns one row per dated plan, scored by the saved model.
     """
     book, output = Book(spark, data_dir), Output(spark, output_dir)
     rows = materialize(
@@ -70,9 +74,14 @@ def plan_default_model(
 def severity_weights_fit(
     spark: SparkSession, data_dir: str, *, components_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Fit the weights of cluster size, self-dealing and delinquency to confirmed fraud."""
+    """Let the fraud labels say how the three parts of the severity score should be weighed.
+
+    The weights of the case file were chosen by hand. Returns those of a ridge logistic regression
+    over clusters, for log size, concentration and delinquency, and its intercept; no rows if the
+    clusters are all fraudulent or all clean.
+    """
     book = Book(spark, data_dir)
-    clusters = clusters_of(book, components_dir)
+    clusters = Identities(book, components_dir).clusters
     measures = cases.cluster_measures(clusters, book.plans, book.installments, as_of)
     return fraud.fit_severity_weights(measures, review.frauds_per_cluster(clusters, book.customers))
 
@@ -84,7 +93,12 @@ def collections_forecast(
     output_dir: str | None = None,
     cutoff: date = forecast.CUTOFF,
 ) -> DataFrame:
-    """Forecast each merchant's collections of the 30 days after a cutoff, beside what came in."""
+    """Predict the money that each merchant's plans bring in during the 30 days after a cutoff.
+
+    The schedule overstates it for plans in arrears and misses late payments. Returns one row per
+    merchant with the scheduled, actual and forecast amounts, and stores the summed errors of
+    schedule and forecast as `forecast_errors`.
+    """
     book, output = Book(spark, data_dir), Output(spark, output_dir)
     predicted = output.publish(
         f"collections_forecast/cutoff={cutoff}",
@@ -97,8 +111,14 @@ def collections_forecast(
 def merchant_anomaly_scores(
     spark: SparkSession, data_dir: str, *, components_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Rank merchants by how unusual their delinquency, links and order concentration are."""
+    """Rank merchants by how far they stand out from the usual one, using no fraud label.
+
+    Labels only teach what was caught before. Returns one row per merchant with its default rate,
+    insider share, repeat-order share and cluster size, an `anomaly_score`, its rank, and the
+    `main_signal` behind it.
+    """
     book = Book(spark, data_dir)
+    clusters = Identities(book, components_dir).clusters
     return anomalies.merchant_anomalies(
-        clusters_of(book, components_dir), book.merchants, book.plans, book.installments, as_of
+        clusters, book.merchants, book.plans, book.installments, as_of
     )

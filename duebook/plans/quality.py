@@ -1,4 +1,8 @@
-"""Data-quality checks of the book."""
+"""Data-quality checks of the book.
+
+Files enforce no constraints, and the reports pass over rows that they cannot use. These jobs show
+how much that is. They name rows by their ids and return no personal value.
+"""
 
 from datetime import date
 
@@ -10,42 +14,77 @@ from duebook.sources.book import Book
 
 
 def dq_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check primary keys, and the natural keys that reveal double postings."""
+    """Count the keys that occur more than once.
+
+    Returns one row per primary key, and one each for the columns that make an installment, an order
+    and an instrument the same thing under a new id. Rows repeated that way are counted twice in
+    every report.
+    """
     return quality.key_report(Book(spark, data_dir).tables)
 
 
 def dq_required(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count missing and blank values in every column, and how many of them are required."""
+    """Profile how well each column of the five tables is filled.
+
+    Returns one row per column with the values that are null, empty or only spaces.
+    `violation_count` leaves out those that may be: the payment of an unpaid installment, and the
+    fingerprint that does not go with an instrument's type.
+    """
     return quality.missing_values(Book(spark, data_dir).tables)
 
 
 def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find rows that name a customer, merchant or plan that does not exist."""
+    """List the references that lead nowhere.
+
+    Such rows fall out of every join without a word. Returns one row per instrument, plan or
+    installment and the customer, merchant or plan id that it names in vain.
+    """
     return quality.orphans(Book(spark, data_dir).tables)
 
 
 def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count regions, bands, labels, instrument types and statuses outside their lists."""
+    """List stray regions, risk bands, fraud labels, instrument types and installment statuses.
+
+    The jobs compare these exactly, so a status written 'LATE' is no default. Returns one row per
+    column and stray value, with the number of rows that hold it.
+    """
     return quality.unaccepted_values(Book(spark, data_dir).tables)
 
 
 def dq_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find date text that is empty, in another format or not a real day."""
+    """List the dates that the jobs cannot use.
+
+    Returns one row per cell, with the `problem`: 'empty', 'bad_format' or 'no_such_day'. An empty
+    payment date only means unpaid, and is not listed.
+    """
     return quality.bad_dates(Book(spark, data_dir).tables)
 
 
 def dq_installment_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find plans whose installment numbers are missing, out of range or posted twice."""
+    """List the plans whose installments are not numbered 1, 2, 3 and so on to the agreed count.
+
+    A hole in the numbering also breaks a streak of defaults. Returns one row per such plan with how
+    many numbers are missing, out of range and repeated.
+    """
     book = Book(spark, data_dir)
     return quality.numbering_faults(book.plans, book.installments)
 
 
 def dq_plan_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each plan's terms against its product and against its schedule in the ledger."""
+    """List the plans whose terms do not add up.
+
+    Returns one row per plan and broken rule: an unknown product, a count or interest rate that is
+    not the product's, a total that fits neither principal nor schedule, or a first installment on
+    the wrong day.
+    """
     book = Book(spark, data_dir)
     return quality.term_faults(book.plans, book.installments)
 
 
 def dq_ledger_status(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Find installments whose status, payment and fee contradict each other."""
+    """List the installments that tell two stories at once.
+
+    Some reports go by the status and others by the payment date, so these rows make them disagree.
+    Returns one row per installment and broken rule, such as 'paid_without_date'.
+    """
     return quality.status_faults(Book(spark, data_dir).installments, as_of)

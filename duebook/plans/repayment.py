@@ -21,7 +21,12 @@ NEXT_AS_OF = date(2026, 7, 31)
 
 
 def vintage_curve(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Cumulative default rate of each month's orders by months on book."""
+    """Trace how the default rate of each month's orders builds up as they age.
+
+    Comparing cohorts at equal age shows whether lending is getting better or worse. Returns one row
+    per order month and calendar month on book, with the installments due so far and the share of
+    them in default.
+    """
     book = Book(spark, data_dir)
     return vintage.vintage_curves(book.plans, book.installments, as_of)
 
@@ -34,7 +39,11 @@ def vintage_chart_data(
     as_of: date = AS_OF,
     merchant_id: int | None = None,
 ) -> DataFrame:
-    """Export vintage curves for a chart: of one merchant, or of each and of the whole book."""
+    """Write the points from which vintage curves can be drawn, merchant by merchant.
+
+    Returns the rows of `vintage_curve` for each merchant and, under a null merchant, for the whole
+    book. With `merchant_id`, only that merchant's.
+    """
     book = Book(spark, data_dir)
     curves = vintage.curves_by_merchant(book.plans, book.installments, as_of, merchant_id)
     return Output(spark, output_dir).publish("vintage_chart_data", curves)
@@ -48,10 +57,11 @@ def vintage_curve_refresh(
     stored_as_of: date = AS_OF,
     as_of: date = NEXT_AS_OF,
 ) -> DataFrame:
-    """Roll stored vintage curves forward, taking in ledger updates and newly due installments.
+    """Move the stored vintage curves on to a later day without counting the ledger again.
 
-    The counts of the ledger snapshot are stored once. Every refresh starts from them, so the same
-    updates can be applied any number of times.
+    The counts of the ledger at `stored_as_of` are stored once. Every refresh starts from them and
+    adds the newly due rows and the effect of `installment_updates`, so the same updates can be
+    applied any number of times. Returns the curves at `as_of`.
     """
     book, output = Book(spark, data_dir), Output(spark, output_dir)
     plans, installments = book.plans, book.installments
@@ -66,7 +76,12 @@ def vintage_curve_refresh(
 
 
 def missed_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each plan's longest run of consecutive defaulted installments, due or not."""
+    """Find the longest stretch over which each plan defaulted on one installment after another.
+
+    One slip is an accident; three in a row rarely are. Returns one row per plan with the length and
+    the first and last number of its earliest longest streak, or 0 and nulls. Installments written
+    off before they were due count too.
+    """
     book = Book(spark, data_dir)
     return streaks.missed_streaks(book.plans, book.installments)
 
@@ -74,19 +89,32 @@ def missed_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_collections(
     spark: SparkSession, data_dir: str, *, days: int = collections.ROLLING_DAYS
 ) -> DataFrame:
-    """Each merchant's daily collections and their total over the trailing calendar days."""
+    """Add up the money that came in for each merchant, per day and over the trailing `days`.
+
+    Returns one row per merchant and day with a payment. The trailing total spans calendar days, so
+    a quiet week lowers it instead of stretching it.
+    """
     book = Book(spark, data_dir)
     return collections.rolling_collections(book.plans, book.installments, days)
 
 
 def approx_days_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of how late overdue payments arrive, by product and risk band."""
+    """Show how long late payers keep the lender waiting, to time reminders and write-offs.
+
+    Returns one row per product and risk band with the number of late payments and the median, 90th
+    percentile, 99th percentile and maximum of their delay in days.
+    """
     book = Book(spark, data_dir)
     return collections.days_late_percentiles(book.customers, book.plans, book.installments)
 
 
 def delinquency_rank(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Rank merchants by all their defaults, over all installments and over the due ones."""
+    """Rank merchants by their defaults, set against all installments and against the due ones.
+
+    Installments that are not due cannot be missed, so the first rate flatters a fast-growing
+    merchant. Returns one row per merchant with both rates and ranks; a large positive `rank_delta`
+    marks one that is worse than it looked. Early write-offs can push the seasoned rate above 1.
+    """
     book = Book(spark, data_dir)
     return delinquency.merchant_ranking(book.merchants, book.plans, book.installments, as_of)
 
@@ -94,7 +122,10 @@ def delinquency_rank(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF)
 def delinquency_rank_matured(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF
 ) -> DataFrame:
-    """Rank merchants by their default rate overall and among due installments only."""
+    """Rank merchants like `delinquency_rank`, but count only due defaults in the seasoned rate.
+
+    That rate is then a true share of the due installments, which early write-offs do not inflate.
+    """
     book = Book(spark, data_dir)
     return delinquency.merchant_ranking(
         book.merchants, book.plans, book.installments, as_of, matured_only=True
@@ -102,13 +133,22 @@ def delinquency_rank_matured(
 
 
 def cohort_delinquency(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Default rate among the due installments of each month's orders."""
+    """Sum up each month's orders in one default rate, over the installments due by now.
+
+    Returns one row per order month with its plans, due installments and defaults. The rate is null
+    for a month too young to have anything due.
+    """
     book = Book(spark, data_dir)
     return delinquency.by_cohort(book.plans, book.installments, as_of)
 
 
 def delinquency_by_segment(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Default rate by risk band, region, merchant category and product, with all subtotals."""
+    """Break the default rate down by risk band, region, merchant category and product.
+
+    Returns the whole cube, for a pivot table to read, with the distinct customers in each cell. A
+    null dimension is either unknown or summed over: `rolled_up` has the bits 8, 4, 2 and 1 set for
+    the ones summed over, in the order above.
+    """
     book = Book(spark, data_dir)
     return delinquency.by_segment(
         book.customers, book.merchants, book.plans, book.installments, as_of
@@ -116,35 +156,59 @@ def delinquency_by_segment(spark: SparkSession, data_dir: str, *, as_of: date =
 
 
 def first_default_survival(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Share of plans still free of default after each installment, allowing for young plans."""
+    """Estimate the chance that a plan gets through its first n installments without a default.
+
+    A young plan counts for as long as it has been observed, so it neither flatters nor drops out of
+    the curve. Returns one row per product, risk band and installment number.
+    """
     book = Book(spark, data_dir)
     return delinquency.first_default_survival(book.customers, book.plans, book.installments, as_of)
 
 
 def delinquency_aging(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Each merchant's open balance by days past due."""
+    """Sort each merchant's unpaid plans into buckets by their oldest unpaid due date.
+
+    Old debt is less likely to come in, so reserves are set by bucket. Returns one row per merchant
+    and bucket with the plans, their open money and the overdue part. Written-off money is left out.
+    """
     book = Book(spark, data_dir)
     return balances.aging(book.plans, book.installments, as_of)
 
 
 def month_end_balances(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Each merchant's outstanding and overdue balance at every past month end."""
+    """Work out from the payment dates what was owed on each merchant's plans at past month ends.
+
+    The ledger keeps no snapshots, and its statuses tell only of today. Returns one row per merchant
+    and month end up to `as_of` with anything open: the plans, the money and the overdue part.
+    """
     book = Book(spark, data_dir)
     return balances.month_end_balances(book.plans, book.installments, as_of)
 
 
 def roll_rates(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Month-to-month moves of plans between days-past-due buckets."""
+    """Count how plans moved between aging buckets from one month end to the next.
+
+    A rising share that rolls on to a later bucket warns of losses months ahead. Returns one row per
+    month end and pair of states, with the plans and their share of all that left from that state.
+    """
     book = Book(spark, data_dir)
     return balances.roll_rates(book.plans, book.installments, as_of)
 
 
 def merchant_economics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each merchant earns or costs the lender per order month."""
+    """Work out the lender's margin on each merchant's orders, month by month.
+
+    A merchant with many defaults may still pay its way. Returns one row per merchant and order
+    month: principal, merchant fee, interest, late fees, write-offs and the resulting `margin_usd`.
+    """
     book = Book(spark, data_dir)
     return merchants.economics(book.merchants, book.plans, book.installments)
 
 
 def approx_merchant_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each merchant's distinct customers per month and to date."""
+    """Estimate how many different customers each merchant has, per month and since its start.
+
+    Orders that grow while customers do not are a sign of self-dealing. Returns one row per merchant
+    and order month. The plan count is exact; the estimates have a standard error of about 1 %.
+    """
     return merchants.estimated_customers(Book(spark, data_dir).plans)

@@ -1,7 +1,8 @@
 """Fraud and collusion jobs.
 
-Those that need identity clusters work them out, unless `components_dir` names the output folder of
-an earlier `identity_components` run on the same book, or one run date's folder of the nightly run.
+The fraud they look for is a merchant who lends to itself: accounts that it controls order at its
+shop, the lender pays out, and the installments never come. Jobs that take `components_dir` can
+read the identity clusters from an earlier run; see `identity_store`.
 """
 
 from datetime import date
@@ -9,14 +10,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.operators.identity.clusters import Clusters
-from duebook.operators.identity.graph import LinkGraph
-from duebook.operators.risk import cases, customers, merchants, review
+from duebook.operators.risk import cases, customers, escalation, merchants, review
+from duebook.plans.identity_store import Identities
 from duebook.rules import (
     AS_OF,
     CASE_MERCHANT_ID,
     CONCENTRATION_THRESHOLD,
+    ESCALATION_BAR,
     SEVERITY_WEIGHTS,
+    EscalationBar,
     SeverityWeights,
 )
 from duebook.sources.book import Book
@@ -24,13 +26,6 @@ from duebook.sources.incremental import AppendOnlyLog
 from duebook.sources.stored import Output
 
 
-def clusters_of(book: Book, components_dir: str | None = None) -> Clusters:
-    """The book's identity clusters: read from `components_dir` if given, or else worked out."""
-    if components_dir is None:
-        return Clusters.of_graph(LinkGraph.of_accounts(book.accounts))
-    return Clusters.of_table(Output(book.spark, components_dir).table("identity_components").read())
-
-
 def case_file(
     spark: SparkSession,
     data_dir: str,
@@ -41,12 +36,14 @@ def case_file(
     weights: SeverityWeights = SEVERITY_WEIGHTS,
     require_customer: bool = False,
 ) -> DataFrame:
-    """Store the ranked case file: clusters scored by size, self-dealing and delinquency.
+    """Score and rank every cluster of two or more accounts, and store the list.
 
-    With `require_customer`, clusters of merchants alone are no case.
+    `severity_score` weighs three things: the number of accounts, the share of their orders placed
+    at their own merchants, and the default rate of their due installments. Equal scores share a
+    `rank`. With `require_customer`, clusters of merchants alone are no case.
     """
     book = Book(spark, data_dir)
-    clusters = clusters_of(book, components_dir)
+    clusters = Identities(book, components_dir).clusters
     measures = cases.cluster_measures(clusters, book.plans, book.installments, as_of)
     if require_customer:
         with_customers = clusters.composition.where(F.col("num_customers") > 0)
@@ -62,30 +59,78 @@ def case_file_by_amount(
     as_of: date = AS_OF,
     weights: SeverityWeights = SEVERITY_WEIGHTS,
 ) -> DataFrame:
-    """The ranked case file with self-dealing measured as a share of spending, not of orders."""
+    """Rank clusters like `case_file`, but weigh each order by its amount.
+
+    A ring can dilute its share of orders with many small honest purchases, which barely move its
+    share of spending. Refunds and empty orders carry no weight.
+    """
     book = Book(spark, data_dir)
-    clusters = clusters_of(book, components_dir)
+    clusters = Identities(book, components_dir).clusters
     measures = cases.cluster_measures(
         clusters, book.plans, book.installments, as_of, by_amount=True
     )
     return cases.case_file(measures, weights)
 
 
+def case_escalations(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    components_dir: str | None = None,
+    as_of: date = AS_OF,
+    bar: EscalationBar = ESCALATION_BAR,
+) -> DataFrame:
+    """Pick the clusters that are large, self-dealing and defaulting all at once.
+
+    A score is a sum, so size alone can lift a harmless crowd to the top of the case file. Freezing
+    an honest merchant is costly, and this list demands all three. Returns one row per cluster that
+    reaches the `bar`, with the merchant that took most of its orders and the principal paid out on
+    the orders that stayed inside.
+    """
+    book = Book(spark, data_dir)
+    clusters = Identities(book, components_dir).clusters
+    measures = cases.cluster_measures(clusters, book.plans, book.installments, as_of)
+    return escalation.escalations(clusters, cases.with_severity(measures), book.plans, bar)
+
+
+def cluster_member_profiles(
+    spark: SparkSession, data_dir: str, *, components_dir: str | None = None
+) -> DataFrame:
+    """Describe each account of a cluster as an analyst may see it, for hover text or a case sheet.
+
+    Returns one row per account in a cluster of two or more: its masked details, the number and
+    amount of the orders it placed or received, and the part of that amount traded inside its
+    cluster.
+    """
+    book = Book(spark, data_dir)
+    clusters = Identities(book, components_dir).clusters
+    return escalation.member_profiles(clusters, book.customers, book.merchants, book.plans)
+
+
 def cluster_exposure(
     spark: SparkSession, data_dir: str, *, components_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """What each cluster could cost: credit granted, money still open and money in default."""
+    """Put a price on each cluster of two or more accounts.
+
+    Severity says how suspect a case is; this says how much it matters. Returns its customers'
+    credit limits, the installments they have not paid, and the part of those that is due and in
+    default.
+    """
     book = Book(spark, data_dir)
-    clusters = clusters_of(book, components_dir)
+    clusters = Identities(book, components_dir).clusters
     return cases.exposure(clusters, book.customers, book.plans, book.installments, as_of)
 
 
 def cluster_vintage_curves(
     spark: SparkSession, data_dir: str, *, components_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Each cluster's default curve by months on book, to expose early spikes and late collapses."""
+    """Trace how each cluster's default rate builds up as its plans age.
+
+    A curve that starts high points to accounts that never meant to pay, one that jumps late to a
+    bust-out. Returns one row per cluster of two or more and month on book, with cumulative figures.
+    """
     book = Book(spark, data_dir)
-    clusters = clusters_of(book, components_dir)
+    clusters = Identities(book, components_dir).clusters
     return cases.default_curves(clusters, book.plans, book.installments, as_of)
 
 
@@ -98,10 +143,16 @@ def coordinated_defaults(
     days: int = cases.COORDINATED_DAYS,
     min_customers: int = cases.COORDINATED_CUSTOMERS,
 ) -> DataFrame:
-    """Flag clusters in which several customers begin to default at about the same time."""
+    """Find clusters whose customers stopped paying together.
+
+    Bad luck strikes people one at a time; a ring walks away at once. Returns one row per cluster in
+    which at least `min_customers` had their first default within `days`, with the start of the
+    earliest busiest such stretch.
+    """
     book = Book(spark, data_dir)
+    clusters = Identities(book, components_dir).clusters
     return cases.coordinated_defaults(
-        clusters_of(book, components_dir), book.plans, book.installments, as_of, days, min_customers
+        clusters, book.plans, book.installments, as_of, days, min_customers
     )
 
 
@@ -114,9 +165,14 @@ def merchant_case(
     threshold: float = CONCENTRATION_THRESHOLD,
     as_of: date = AS_OF,
 ) -> DataFrame:
-    """Customers linked to one merchant who concentrate their orders there, and how they repay."""
+    """Name the customers who appear to be dealing with one merchant on its own behalf.
+
+    They are in the merchant's cluster and place at least `threshold` of their orders there. Returns
+    one row for each, with that share and their default rate at all merchants; none for an unknown
+    merchant.
+    """
     book = Book(spark, data_dir)
-    clusters = clusters_of(book, components_dir)
+    clusters = Identities(book, components_dir).clusters
     return merchants.merchant_case(
         clusters, book.plans, book.installments, merchant_id, threshold, as_of
     )
@@ -130,35 +186,58 @@ def merchant_cases_all(
     threshold: float = CONCENTRATION_THRESHOLD,
     as_of: date = AS_OF,
 ) -> DataFrame:
-    """Screen every merchant for linked customers who concentrate their orders there."""
+    """Make the case of `merchant_case` for all merchants in one pass.
+
+    It finds the small schemes that nobody thought to ask about. Returns one row per merchant and
+    suspect customer.
+    """
     book = Book(spark, data_dir)
-    clusters = clusters_of(book, components_dir)
+    clusters = Identities(book, components_dir).clusters
     return merchants.all_merchant_cases(clusters, book.plans, book.installments, threshold, as_of)
 
 
 def merchant_watchlist(
     spark: SparkSession, data_dir: str, *, components_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Set each linked merchant's delinquency rank beside how its insiders and outsiders repay."""
+    """Compare, for each linked merchant, how its own cluster repays with how strangers do.
+
+    A merchant with bad customers has high rates on both sides; one that lends to itself, only on
+    the inside. Returns one row per merchant in a cluster of two or more, with its delinquency rank
+    among all merchants.
+    """
     book = Book(spark, data_dir)
-    clusters = clusters_of(book, components_dir)
+    clusters = Identities(book, components_dir).clusters
     return merchants.watchlist(clusters, book.merchants, book.plans, book.installments, as_of)
 
 
 def first_payment_defaults(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Find accounts that default on the very first installment of their first order."""
+    """List customers whose very first scheduled payment was already a default.
+
+    That points to a gap in onboarding rather than to hardship. Returns one row per customer with
+    the order, how many days after signing up it was placed, and whether they have ever paid
+    anything.
+    """
     book = Book(spark, data_dir)
     return customers.first_payment_defaults(book.customers, book.plans, book.installments, as_of)
 
 
 def bust_out_customers(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Find customers who repay normally for months and then default on nearly everything."""
+    """List customers who built up a clean record and then stopped paying almost entirely.
+
+    Returns one row per customer with the day of their first default, their due installments before
+    and from that day, and the money in default. `operators.risk.customers` sets how long and how
+    complete the two phases must be.
+    """
     book = Book(spark, data_dir)
     return customers.bust_outs(book.plans, book.installments, as_of)
 
 
 def over_limit_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find orders that took a customer's open debt above their credit limit."""
+    """List the orders that the credit limit should have stopped.
+
+    Returns one row per order after which the customer owed more than their limit, with both
+    amounts. The book knows only today's limit, so that is the one applied.
+    """
     book = Book(spark, data_dir)
     return customers.over_limit_orders(book.customers, book.plans, book.installments)
 
@@ -172,9 +251,14 @@ def review_queue(
     as_of: date = AS_OF,
     weights: SeverityWeights = SEVERITY_WEIGHTS,
 ) -> DataFrame:
-    """Store the triage queue of unsettled clusters, with score parts and masked members."""
+    """Store the cases that are still waiting for an analyst, most severe first.
+
+    A cluster leaves the queue when the latest decision on any of its customers confirms or clears
+    it. The stored queue shows what each score is made of, and `review_queue_members` holds the
+    masked accounts. Returns one row per waiting cluster with its `queue_rank`.
+    """
     book, output = Book(spark, data_dir), Output(spark, output_dir)
-    clusters = clusters_of(book, components_dir)
+    clusters = Identities(book, components_dir).clusters
     measures = cases.cluster_measures(clusters, book.plans, book.installments, as_of)
     verdicts = review.verdicts(clusters, book.customers, book.table("review_decisions"))
     queue = output.publish(
@@ -186,7 +270,7 @@ def review_queue(
 
 
 def _judged(book: Book, components_dir: str | None, decision: str) -> DataFrame:
-    clusters = clusters_of(book, components_dir)
+    clusters = Identities(book, components_dir).clusters
     verdicts = review.verdicts(clusters, book.customers, book.table("review_decisions"))
     accounts = review.judged_accounts(clusters, verdicts, decision)
     return review.with_open_money(accounts, book.plans, book.installments)
@@ -199,7 +283,11 @@ def freeze_list(
     output_dir: str | None = None,
     components_dir: str | None = None,
 ) -> DataFrame:
-    """Store the accounts of confirmed clusters with their open money, and log each block once."""
+    """Store the accounts to block: all members of the clusters last judged to be fraud.
+
+    Nobody is blocked by a score alone. Returns one row per account with the decision behind it and
+    the unpaid money on its plans. Each block is also appended, once, to the log `freeze_trail`.
+    """
     output = Output(spark, output_dir)
     blocks = output.publish(
         "freeze_list", _judged(Book(spark, data_dir), components_dir, review.CONFIRMED)
@@ -216,11 +304,30 @@ def cleared_list(
     output_dir: str | None = None,
     components_dir: str | None = None,
 ) -> DataFrame:
-    """Store the accounts of clusters cleared as false alarms, with the money a block would hit."""
+    """Store the accounts to leave alone: all members of the clusters last judged a false alarm.
+
+    Returns the same columns as `freeze_list`. The open money is what a wrongful block would have
+    hit.
+    """
     cleared = _judged(Book(spark, data_dir), components_dir, review.CLEARED)
     return Output(spark, output_dir).publish("cleared_list", cleared).drop("decided_at", "analyst")
 
 
+def link_kind_verdicts(
+    spark: SparkSession, data_dir: str, *, components_dir: str | None = None
+) -> DataFrame:
+    """Show which kinds of shared identifier lead to false alarms, to refine the linking rules.
+
+    Returns one row per combination of kinds that holds clusters together, such as `bank+email`,
+    with the number of those clusters and how many were last confirmed or cleared.
+    `false_alarm_rate` is the cleared share of the settled ones, and null while none is settled.
+    """
+    book = Book(spark, data_dir)
+    identities = Identities(book, components_dir)
+    verdicts = review.verdicts(identities.clusters, book.customers, book.table("review_decisions"))
+    return review.verdicts_by_link_kinds(identities.inner_graph, verdicts)
+
+
 def severity_precision(
     spark: SparkSession,
     data_dir: str,
@@ -229,9 +336,13 @@ def severity_precision(
     as_of: date = AS_OF,
     weights: SeverityWeights = SEVERITY_WEIGHTS,
 ) -> DataFrame:
-    """Test the case ranking against confirmed fraud at the top 10, 100 and 1,000."""
+    """Judge the case file by the fraud labels, to decide how far down it is worth reading.
+
+    Returns one row each for the top 10, 100 and 1,000 ranks: the share of those clusters that hold
+    a known fraud, and the share of all known frauds that they hold.
+    """
     book = Book(spark, data_dir)
-    clusters = clusters_of(book, components_dir)
+    clusters = Identities(book, components_dir).clusters
     measures = cases.cluster_measures(clusters, book.plans, book.installments, as_of)
     frauds = review.frauds_per_cluster(clusters, book.customers)
     return review.ranking_quality(cases.case_file(measures, weights), frauds)

@@ -1,6 +1,7 @@
 """The fraud and collusion jobs, restated as SQL."""
 
 from duebook.plans.common_sql import BOOK, CLUSTERS, curves, day, money, ratio, rounded_ratio
+from duebook.plans.privacy_sql import MASKED_CUSTOMERS, MASKED_MERCHANTS
 
 # `orders`: each plan with its customer's cluster, its due rows and whether it stayed inside.
 _ORDERS = f"""{CLUSTERS}, {BOOK}, orders AS (
@@ -38,6 +39,40 @@ _SPENT_CENTS = "CAST(greatest(order_amount_usd, 0) * 100 AS BIGINT)"
 CASE_FILE = f"WITH RECURSIVE {_scored()} {_RANKED}"
 CASE_FILE_BY_AMOUNT = f"WITH RECURSIVE {_scored(_SPENT_CENTS)} {_RANKED}"
 
+CASE_ESCALATIONS = f"""
+WITH RECURSIVE {_scored()}, leads AS (
+    SELECT component_id, merchant_id FROM orders WHERE is_inside GROUP BY component_id, merchant_id
+    QUALIFY row_number() OVER (PARTITION BY component_id ORDER BY count(*) DESC, merchant_id) = 1
+), dealt AS (
+    SELECT component_id, sum({money("order_amount_usd")}) AS principal
+    FROM orders WHERE is_inside GROUP BY ALL
+)
+SELECT component_id, cluster_size, {rounded_ratio("a", "b")} AS concentration_metric,
+    {rounded_ratio("c", "d")} AS seasoned_delinquency_rate, severity_score,
+    merchant_id AS lead_merchant_id, CAST(principal AS DOUBLE) AS self_dealt_usd
+FROM scored JOIN leads USING (component_id) JOIN dealt USING (component_id)
+WHERE cluster_size >= 5 AND 5 * a >= 4 * b AND 2 * c >= d
+"""
+
+CLUSTER_MEMBER_PROFILES = f"""
+WITH RECURSIVE {_ORDERS}, profiles AS (
+    SELECT 'c_' || customer_id AS uid, region, tax_id_hashed, dob_masked, email_masked
+    FROM ({MASKED_CUSTOMERS})
+    UNION ALL
+    SELECT 'm_' || merchant_id, region, owner_tax_id_hashed, owner_dob_masked, owner_email_masked
+    FROM ({MASKED_MERCHANTS})
+), trade AS (
+    SELECT unnest(['c_' || customer_id, 'm_' || merchant_id]) AS uid, plan_id, is_inside,
+        {money("order_amount_usd")} AS amount
+    FROM orders
+)
+SELECT node_type, node_id, component_id, region, tax_id_hashed, dob_masked, email_masked,
+    count(plan_id) AS plan_count, CAST(coalesce(sum(amount), 0) AS DOUBLE) AS order_usd,
+    CAST(coalesce(sum(amount) FILTER (is_inside), 0) AS DOUBLE) AS inside_order_usd
+FROM members JOIN clusters USING (component_id) JOIN profiles USING (uid)
+LEFT JOIN trade USING (uid) GROUP BY ALL
+"""
+
 CLUSTER_EXPOSURE = f"""
 WITH RECURSIVE {CLUSTERS}, {BOOK}, limits AS (
     SELECT component_id, sum({money("credit_limit_usd")}) AS granted
@@ -179,6 +214,21 @@ WHERE decision = '{decision}' GROUP BY ALL
 FREEZE_LIST = _judged_accounts("confirm_fraud")
 CLEARED_LIST = _judged_accounts("false_positive")
 
+LINK_KIND_VERDICTS = f"""
+WITH RECURSIVE {CLUSTERS}, {_VERDICTS}, shared AS (
+    SELECT DISTINCT component_id, id_type FROM members JOIN held USING (uid)
+    GROUP BY component_id, id_type, id_value HAVING count(*) > 1
+), kinds AS (
+    SELECT component_id, string_agg(id_type, '+' ORDER BY id_type) AS link_kinds
+    FROM shared GROUP BY component_id
+)
+SELECT link_kinds, count(*) AS cluster_count,
+    count(*) FILTER (decision = 'confirm_fraud') AS confirmed_clusters,
+    count(*) FILTER (decision = 'false_positive') AS cleared_clusters,
+    cleared_clusters / nullif(confirmed_clusters + cleared_clusters, 0) AS false_alarm_rate
+FROM kinds LEFT JOIN verdicts USING (component_id) GROUP BY link_kinds
+"""
+
 _LABELLED = f"""{_scored()}, labelled AS (
     SELECT *, rank() OVER (ORDER BY severity_score DESC) AS place
     FROM scored JOIN (

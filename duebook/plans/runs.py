@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.operators.governance import privacy, quality
-from duebook.operators.identity.clusters import Clusters
 from duebook.operators.joins import union_all
 from duebook.operators.risk import cases
 from duebook.plans import repayment
-from duebook.plans.identity import component_table
+from duebook.plans.identity_store import IdentityStore
 from duebook.rules import AS_OF
 from duebook.session import side_by_side
 from duebook.sources.book import Book
@@ -32,7 +31,11 @@ def _row_counts(tables: Mapping[str, DataFrame], day: date, *columns: str) -> Da
 def repayment_report_run(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Write the four repayment reports under `<report>/as_of=<date>`, and count their rows."""
+    """Write the four standing repayment reports for one date.
+
+    Each goes to `<report>/as_of=<date>`, so a rerun replaces that date's reports and no others.
+    Returns the number of rows written for each.
+    """
     output = Output(spark, output_dir)
     reports = {
         "vintage_curve": lambda: repayment.vintage_curve(spark, data_dir, as_of=as_of),
@@ -74,22 +77,25 @@ def _checked_findings(book: Book) -> DataFrame:
 def nightly_risk_run(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_date: date = AS_OF
 ) -> DataFrame:
-    """Check the book, then publish identity clusters, the case file and the masked tables.
+    """Check the book, then publish the clusters, the case file and the masked tables for a date.
 
-    A restarted run keeps the tables that were finished. Read the result with `NightlyRun.read`.
+    A wrong schema or a broken primary key stops the run. Unknown references and bad dates are only
+    counted, in the table `findings`. A restarted run keeps the tables that were finished.
+
+    Returns the manifest, with the rows in each table. It is written last, and `NightlyRun.read`
+    shows nothing of the run until it exists.
     """
     book, run = Book(spark, data_dir), NightlyRun(spark, output_dir, run_date).output
     findings = run.once("findings", lambda: _checked_findings(book))
     for problem, count in findings.groupBy("problem").sum("count").collect():
         logger.warning("%d values in the book have the problem %s", count, problem)
 
-    components = run.once("identity_components", lambda: component_table(book.accounts))
-    measures = cases.cluster_measures(
-        Clusters.of_table(components), book.plans, book.installments, run_date
-    )
+    identities = IdentityStore(run)
+    identities.build_if_missing(book.accounts)
+    measures = cases.cluster_measures(identities.clusters, book.plans, book.installments, run_date)
     views = privacy.masked_views(book.accounts)
     published = {
-        "identity_components": components,
+        "identity_components": identities.components,
         "case_file": run.once("case_file", lambda: cases.case_file(measures)),
         **side_by_side(spark, lambda name: run.once(name, lambda: views[name]), views),
     }

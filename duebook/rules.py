@@ -49,3 +49,17 @@ class SeverityWeights(NamedTuple):
 
 
 SEVERITY_WEIGHTS = SeverityWeights()
+
+
+class EscalationBar(NamedTuple):
+    """What a cluster must reach in every measure at once to be escalated.
+
+    Each alone is innocent: households are linked, loyal customers concentrate, anyone can default.
+    """
+
+    size: int = 5
+    concentration: float = 0.8
+    delinquency: float = 0.5
+
+
+ESCALATION_BAR = EscalationBar()

@@ -1,6 +1,6 @@
 """Outputs that grow batch by batch, and to which the same batch may safely be sent twice."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,13 @@ DELETED = "row_deleted"
 
 _VERSION_TYPE = "struct<at:timestamp_ntz,sequence:bigint>"
 
+# Keeps some rows of a frame, each by its own values: a filter or a semi-join.
+Selection = Callable[[DataFrame], DataFrame]
+
+
+def _every_row(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def change_columns(
     sequence: ColumnLike, at: ColumnLike | None = None, deleted: Column | None = None
@@ -63,13 +70,21 @@ class KeyedTable:
             opening = {VERSION: F.lit(None).cast(_VERSION_TYPE), DELETED: F.lit(False)}
             self._table.replace(rows.withColumns(opening))
 
-    def read(self) -> DataFrame:
-        """The live rows as they are now."""
-        return surviving_rows(self._versions())
+    def read(self, only: Selection = _every_row) -> DataFrame:
+        """The live rows as they are now.
+
+        `only` is applied to the last whole write before the changes are laid over it, so that
+        looking up a few rows scans the table but does not shuffle it.
+        """
+        return surviving_rows(self._versions(only))
+
+    def changed_keys(self) -> DataFrame:
+        """The key of every stored change, deletes included. A key may repeat."""
+        return self._changes().select(self._key)
 
     def last_sequence(self) -> int:
         """The greatest sequence number among the stored changes; 0 if there are none."""
-        return self._table.read().agg(F.max(f"{VERSION}.sequence")).first()[0] or 0
+        return self._changes().agg(F.max(f"{VERSION}.sequence")).first()[0] or 0
 
     def draft(self, changes: DataFrame) -> Draft:
         """Write the changes that win, at most one per key, to take effect when committed."""
@@ -80,8 +95,7 @@ class KeyedTable:
             self._table.replace(self._versions())
         latest = materialize(latest)
         stored = (
-            self._table.read()
-            .where(F.col(f"{VERSION}.sequence").isNotNull())
+            self._changes()
             .join(latest, self._key, "left_semi")
             .groupBy(*self._key)
             .agg(F.max(VERSION).alias("stored"))
@@ -94,12 +108,17 @@ class KeyedTable:
         """Apply rows that carry `change_columns`. Readers see all of them or none."""
         self.draft(changes).commit()
 
-    def _versions(self) -> DataFrame:
+    def _changes(self) -> DataFrame:
+        # Parquet's null counts let this skip the files of the opening rows.
+        return self._table.read().where(F.col(f"{VERSION}.sequence").isNotNull())
+
+    def _versions(self, only: Selection = _every_row) -> DataFrame:
         whole, appended = self._table.parts()
-        if appended is None:
-            return whole
-        untouched = whole.join(appended.select(self._key).distinct(), self._key, "left_anti")
-        return untouched.select(whole.columns).unionByName(latest_changes(appended, self._key))
+        rows = only(whole)
+        if appended is not None:
+            untouched = rows.join(appended.select(self._key).distinct(), self._key, "left_anti")
+            rows = untouched.unionByName(only(latest_changes(appended, self._key)))
+        return rows.select(whole.columns)
 
 
 class AppendOnlyLog:
@@ -122,18 +141,26 @@ class AppendOnlyLog:
         return no_rows(self._spark, like.schema)
 
     def append(self, entries: DataFrame) -> None:
-        """Add the entries that the log does not hold yet."""
-        entries = materialize(entries.distinct())
+        """Add the entries that the log does not hold yet. They may be read twice."""
+        new = entries.distinct()
+        logged = self._keys_near(entries)
+        if logged is not None:
+            new = new.join(logged, self._key, "left_anti").select(entries.columns)
+        by_day = new.hint("rebalance", self._day)
+        by_day.write.mode("append").partitionBy(self._day).parquet(self._path)
+
+    def _keys_near(self, entries: DataFrame) -> DataFrame | None:
+        """The logged keys among which repeats of the entries would be, if there are any."""
+        folders = set(files.children(self._spark, self._path))
+        if not folders:
+            return None
         leading = F.col(self._key[0])
         folder = F.concat(F.lit(f"{self._day}="), F.col(self._day).cast("string"))
         days, least, greatest = entries.agg(
             F.collect_set(folder), F.min(leading), F.max(leading)
         ).first()
-        known_days = sorted(set(days) & set(files.children(self._spark, self._path)))
-        if known_days:
-            reader = self._spark.read.schema(entries.select(self._key).schema)
-            logged = reader.parquet(*(f"{self._path}/{day}" for day in known_days))
-            nearby = logged.where(leading.between(least, greatest))
-            entries = entries.join(nearby, self._key, "left_anti").select(entries.columns)
-        by_day = entries.hint("rebalance", self._day)
-        by_day.write.mode("append").partitionBy(self._day).parquet(self._path)
+        paths = [f"{self._path}/{day}" for day in sorted(folders.intersection(days))]
+        if not paths:
+            return None
+        logged = self._spark.read.schema(entries.select(self._key).schema).parquet(*paths)
+        return logged.where(leading.between(least, greatest))

@@ -23,7 +23,11 @@ _ALERT_KEY = ["customer_id", "merchant_id", "id_type"]
 def masked_customers_stream(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the analysts' masked customer table current."""
+    """Keep a stored copy of the masked customers in step with the change feed.
+
+    Rows are masked as they are read, so neither the table nor the stream's progress holds a raw
+    value. Returns the table `current_masked_customers`.
+    """
     book, output = Book(spark, data_dir), Output(spark, output_dir)
     table = KeyedTable(output, "current_masked_customers", ["customer_id"])
     table.start_from(mask(book.customers))
@@ -69,7 +73,12 @@ def _link_alerts(writes: DataFrame, watched: DataFrame) -> DataFrame:
 def merchant_link_alerts_stream(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Alert as soon as a customer's record or card takes on an identifier of a merchant."""
+    """Watch the change feed for customers who take on a merchant's email, tax id or card.
+
+    The nightly clusters would show the link only after the first orders. Returns one row per
+    customer, merchant and kind of identifier, with the time of the first such write and their
+    number. An alert stays when the link is removed again.
+    """
     book, output = Book(spark, data_dir), Output(spark, output_dir)
     watched = materialize(_merchant_identifiers(book.merchants))
     written = _written_identifiers(read_feed(book, "change_feed", pace))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.ledger import is_default, is_unpaid
 from duebook.functions.masking import blank_to_null
-from duebook.operators.governance.changes import apply_changes, ledger_changes
+from duebook.operators.governance.changes import ledger_changes, with_winners
 from duebook.operators.joins import lookup
 from duebook.operators.repayment import collections
 from duebook.operators.repayment.streaks import longest_streaks
@@ -40,7 +40,12 @@ def _updates(book: Book, pace: Pace) -> DataFrame:
 def ledger_upsert_stream(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the stored ledger current, with an empty payment date stored as null."""
+    """Keep a stored copy of the ledger in step with `installment_updates`.
+
+    The latest posting of an installment wins, so a straggler neither overwrites a newer row nor
+    revives a deleted one. Returns the table `current_installments`, in which an empty payment date
+    is null.
+    """
     book, output = Book(spark, data_dir), Output(spark, output_dir)
     paid_date = blank_to_null("paid_date")
     ledger = KeyedTable(output, "current_installments", [_KEY])
@@ -78,7 +83,7 @@ class _LiveReport(ABC):
 
     def _take_in(self, batch: DataFrame, number: int) -> None:
         draft = self.ledger.draft(batch)
-        before = self.ledger.read().join(draft.rows, _KEY, "left_semi")
+        before = self.ledger.read(lambda rows: rows.join(draft.rows, _KEY, "left_semi"))
         self.report.merge(self.revise(before, draft.rows, number))
         draft.commit()
 
@@ -105,12 +110,13 @@ class _LiveCollections(_LiveReport):
             F.min("paid_on").alias("first"), F.date_add(F.max("paid_on"), self.days).alias("end")
         )
         day = F.col("paid_on")
-        nearby = (
-            self.report.read()
-            .join(spans, "merchant_id")
-            .where((day > F.date_sub("first", self.days)) & (day < F.col("end")))
-        )
-        daily = collections.add_up(nearby.select(corrections.columns).unionByName(corrections))
+
+        def near_corrections(rows: DataFrame) -> DataFrame:
+            is_near = (day > F.date_sub("first", self.days)) & (day < F.col("end"))
+            return rows.join(spans, "merchant_id").where(is_near).select(rows.columns)
+
+        nearby = self.report.read(near_corrections).select(corrections.columns)
+        daily = collections.add_up(nearby.unionByName(corrections))
         revised = collections.with_trailing_total(daily, self.days)
         version = change_columns(F.lit(number), deleted=F.col("payments") == 0)
         affected = revised.join(spans, "merchant_id").where(day >= F.col("first"))
@@ -136,8 +142,11 @@ class _LiveStreaks(_LiveReport):
             .fillna(0, subset=["streak_before"])
             .where(F.col("streak_before") < self.length)
         )
-        after = apply_changes(self.ledger.read(), changes, _KEY)
-        streaks = longest_streaks(lookup(after, watched, "plan_id", "left_semi"))
+
+        def of_watched(rows: DataFrame) -> DataFrame:
+            return lookup(rows, watched, "plan_id", "left_semi")
+
+        streaks = longest_streaks(with_winners(self.ledger.read(of_watched), changes, _KEY))
         streak_now = F.coalesce("length", F.lit(0))
         return watched.join(streaks, "plan_id", "left").select(
             "plan_id",
@@ -155,7 +164,11 @@ def rolling_collections_stream(
     pace: Pace = CATCH_UP,
     days: int = collections.ROLLING_DAYS,
 ) -> DataFrame:
-    """Keep daily and trailing collections current as payments arrive, bounce or are corrected."""
+    """Keep the report of `rolling_collections` in step with `installment_updates`.
+
+    A bounced or corrected payment is taken back from the day on which it had counted, and only the
+    days within its reach are added up again. Returns the current report.
+    """
     live = _LiveCollections(Book(spark, data_dir), Output(spark, output_dir), days)
     return collections.in_dollars(live.follow(pace), days)
 
@@ -168,5 +181,10 @@ def missed_streak_alerts_stream(
     pace: Pace = CATCH_UP,
     length: int = STREAK_ALERT_LENGTH,
 ) -> DataFrame:
-    """List the plans that newly reach three defaults in a row, until an update breaks the run."""
+    """Watch `installment_updates` for plans whose streak of defaults grows to `length`.
+
+    These are the new cases for collections; plans that had such a streak in the book are not
+    listed. Returns one row per plan with its streak then and now. A payment that breaks the streak
+    withdraws the alert.
+    """
     return _LiveStreaks(Book(spark, data_dir), Output(spark, output_dir), length).follow(pace)

@@ -27,7 +27,11 @@ def _keep_log(entries: DataFrame, output: Output, name: str, key: str, pace: Pac
 def audit_stream(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Ship audit entries to an append-only folder by day, each exactly once."""
+    """Keep the audit log current as the change feed arrives.
+
+    The shorter a write stays unlogged, the less chance there is to hide it. Each is appended once
+    to the folder of its day, however late or often it comes. Returns the whole log.
+    """
     entries = audit.log_entries(read_feed(Book(spark, data_dir), "change_feed", pace))
     return _keep_log(entries, Output(spark, output_dir), "audit_log", "id", pace)
 
@@ -41,7 +45,11 @@ def off_hours_alerts(
     start_hour: int = NIGHT_START_HOUR,
     end_hour: int = NIGHT_END_HOUR,
 ) -> DataFrame:
-    """Raise an alert for every write to personal data made at night."""
+    """Log an alert for each write to personal data at an hour when nobody should be working.
+
+    The night runs from `start_hour` up to but not including `end_hour`, by the time of the write
+    and not of its arrival. No actor is exempt. Returns all alerts so far.
+    """
     feed = read_feed(Book(spark, data_dir), "change_feed", pace)
     alerts, output = audit.night_writes(feed, start_hour, end_hour), Output(spark, output_dir)
     return _keep_log(alerts, output, "off_hours_alerts", "change_id", pace).drop("log_date")
@@ -85,7 +93,12 @@ def update_burst_stream(
     threshold: int = BURST_THRESHOLD,
     seconds: int = BURST_SECONDS,
 ) -> DataFrame:
-    """Alert when one actor updates too many customers in a window, without waiting for its end."""
+    """Watch the change feed for actors who update customer profiles in bulk.
+
+    Windows of `seconds` start every ten seconds, and one raises its alert as soon as it has seen
+    more than `threshold` distinct customers. Updates that arrive over two minutes late are left to
+    `update_burst_alerts`. Returns one row per actor and window with the latest count.
+    """
     output = Output(spark, output_dir)
     counts = customers_per_window(read_feed(Book(spark, data_dir), "change_feed", pace), seconds)
     alerts = KeyedTable(output, "burst_alerts", ["actor", "window_start"])

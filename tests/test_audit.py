@@ -74,6 +74,17 @@ def test_a_burst_counts_distinct_customers_in_a_half_open_span(spark, book):
     assert counts == {4: 3, 6: 3, 7: 3, 8: 3}
 
 
+def test_an_episode_ends_only_after_a_whole_span_without_alerts(spark, book):
+    seconds = [5, 5, 14.999999, 24.5, 34.5]
+    feed = [change(key, offset, key) for key, offset in enumerate(seconds)]
+    folder = book(change_feed=[*feed, *feed, change(9, 30, 9, actor="other")])
+    assert sorted(in_order(audit.burst_containments(spark, folder, threshold=0, seconds=10))) == [
+        ("agent", at(5), at(24.5), 4, 3),
+        ("agent", at(34.5), at(34.5), 1, 1),
+        ("other", at(30), at(30), 1, 1),
+    ]
+
+
 def test_gaps_may_be_of_any_length(cluster_like, book):
     ids = [-1, 0, 2, 4095, 4096, 4096, 2**62]
     gaps = audit.audit_sequence_gaps(cluster_like, book(change_feed=[change(n, 0, 1) for n in ids]))

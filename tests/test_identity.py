@@ -53,6 +53,23 @@ def test_a_label_travels_as_far_as_it_may_and_an_exact_one_all_the_way(spark, bo
     assert in_order(exact) == [("customer", key, "c_1000", 700) for key in ids]
 
 
+def test_a_chain_past_the_hop_limit_is_reported_as_split(spark, book):
+    folder = book(customers=[*chain(range(100, 113)), *chain(range(200, 211))])
+    assert in_order(identity.hop_limit_splits(spark, folder)) == [("c_100", 13, 3, 11, 2)]
+
+
+def test_jobs_read_the_stored_graph_in_place_of_the_accounts(spark, book, output_dir):
+    owners = [merchant(key, owner_tax_id="L1.0") for key in (1, 2)]
+    folder = book(customers=[*chain([1, 2]), customer(9)], merchants=owners)
+    identity.identity_components(spark, folder, output_dir=output_dir)
+    stored = {"data_dir": book(), "components_dir": output_dir}
+    assert in_order(identity.component_sizes(spark, **stored)) == [("c_1", 4, 2, 2)]
+    assert in_order(identity.merchant_link_paths(spark, **stored, merchant_id=2)) == [
+        (2, 1, 1, "m_2>c_1"),
+        (2, 2, 2, "m_2>c_1>c_2"),
+    ]
+
+
 def test_a_crowd_is_measured_without_listing_its_billion_links(spark, book):
     size = 50_000
     folder = book(
@@ -148,6 +165,30 @@ def test_a_refresh_merges_only_differences_and_can_undo_them(spark, book, output
     )
 
 
+def test_a_refresh_follows_cards_to_accounts_that_were_not_written(spark, book):
+    moved_card = change(
+        1,
+        0,
+        3,
+        target_table="payment_instruments",
+        instrument_id=0,
+        instrument_row={"instrument_type": "card", "card_fingerprint": "moved"},
+    )
+    folder = book(
+        customers=[customer(key) for key in (1, 2, 3, 5)],
+        payment_instruments=instruments(
+            (1, "card", "moved"), (2, "card", "moved"), (4, "bank", "early"), (5, "bank", "early")
+        ),
+        change_feed=[moved_card, change(2, 0, 4, "INSERT")],
+    )
+    assert in_order(identity.identity_components_refresh(spark, folder)) == [
+        ("c_2", "c_1", "c_2"),
+        ("c_3", "c_3", "c_2"),
+        ("c_4", None, "c_4"),
+        ("c_5", "c_5", "c_4"),
+    ]
+
+
 def communities(spark, folder, max_size):
     groups = defaultdict(set)
     for row in identity.cluster_communities(spark, folder, max_size=max_size).collect():

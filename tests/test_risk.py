@@ -6,7 +6,7 @@ import pytest
 
 from duebook.operators.risk.cases import with_severity
 from duebook.plans import identity, risk
-from duebook.rules import SeverityWeights
+from duebook.rules import EscalationBar, SeverityWeights
 from duebook.sources.literals import literal_rows
 from duebook.sources.stored import Output
 from tests.books import at, chain, customer, installment, merchant, plan, write_book
@@ -78,6 +78,36 @@ def test_a_score_exactly_between_two_cents_goes_up(spark):
     assert scores == [(2000 + (part * 625 + 5) // 10) / 100 for part in range(1, 160, 2)]
 
 
+def test_only_a_cluster_that_reaches_the_bar_in_every_measure_is_escalated(ring):
+    bar = EscalationBar(size=4, concentration=1 / 3, delinquency=0.5)
+    assert in_order(risk.case_escalations(**ring, bar=bar)) == [
+        ("c_1", 4, 0.3333, 0.5, 123.33, 7, 40.0)
+    ]
+    for measure, value in bar._asdict().items():
+        higher = bar._replace(**{measure: value + 0.01})
+        assert risk.case_escalations(**ring, bar=higher).isEmpty()
+
+
+def test_member_profiles_count_an_order_for_both_of_its_parties(ring):
+    profiles = risk.cluster_member_profiles(**ring)
+    assert in_order(profiles.select("node_id", "plan_count", "order_usd", "inside_order_usd")) == [
+        (1, 2, 80.0, 40.0),
+        (2, 1, 40.0, 0.0),
+        (3, 0, 0.0, 0.0),
+        (4, 1, 40.0, 0.0),
+        (5, 0, 0.0, 0.0),
+        (7, 2, 80.0, 40.0),
+    ]
+    assert "TX-M7" not in str(profiles.collect())
+
+
+def test_an_unsettled_kind_of_link_has_no_false_alarm_rate(ring):
+    assert in_order(risk.link_kind_verdicts(**ring)) == [
+        ("email", 1, 0, 0, None),
+        ("tax_id", 1, 1, 0, 0.0),
+    ]
+
+
 def test_a_merchant_case_follows_its_parameters(ring):
     suspect = (1, "c_1", 2, 1, 0.5, 2, 1, 0.5)
     assert in_order(risk.merchant_case(**ring, merchant_id=7)) == [suspect]

@@ -56,6 +56,10 @@ def test_the_latest_change_wins_in_any_order_of_arrival(spark, output, compact_a
     merge((2, "later still", 4), (4, "back", 6))
     table.start_from(opening)
     assert in_order(table.read()) == [(1, "new"), (3, "old"), (4, "back"), (5, "added")]
+    assert in_order(table.read(lambda rows: rows.where("value <> 'new' AND key < 4"))) == [
+        (3, "old")
+    ]
+    assert set(in_order(table.changed_keys())) == {(1,), (2,), (4,), (5,)}
 
 
 def test_a_log_takes_each_entry_once_and_leaves_its_files_alone(spark, output):
