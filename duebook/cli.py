@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from duebook.operators.governance.privacy import mask
 from duebook.plans import audit, identity, loading, models, privacy, quality, repayment, risk, runs
 from duebook.session import build_session
+from duebook.sources.csv_files import CSV_FORMAT
 from duebook.streaming import accounts, ledger, security
 
 _MODULES = (loading, quality, repayment, identity, risk, models, privacy, audit, runs)
@@ -31,6 +32,28 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+# The order in which reports are printed. The jobs leave their rows unsorted, because sorting a
+# whole result costs a shuffle, while picking the first rows for the screen does not.
+_BY_RANK_CHANGE = "abs(rank_delta) DESC, seasoned_rank"
+PRINT_ORDER = {
+    "vintage_curve": "cohort_month, months_on_book",
+    "cohort_delinquency": "cohort_month",
+    "missed_streaks": "plan_id",
+    "rolling_collections": "merchant_id, paid_date",
+    "delinquency_rank": _BY_RANK_CHANGE,
+    "delinquency_rank_matured": _BY_RANK_CHANGE,
+    "identity_components": "component_id, node_type, node_id",
+    "component_sizes": "cnt DESC, component_id",
+    "merchant_case": "order_concentration DESC, seasoned_default_rate DESC",
+    "merchant_watchlist": "seasoned_rank",
+    "merchant_anomaly_scores": "anomaly_rank",
+    "case_file": "rank, component_id",
+    "case_file_by_amount": "rank, component_id",
+    "case_escalations": "severity_score DESC",
+    "review_queue": "queue_rank, component_id",
+}
+
+
 def _salt_from_file(path: str) -> str:
     try:
         return Path(path).read_text(encoding="utf-8").rstrip("\n")
@@ -57,6 +80,14 @@ def _reading(kind: type) -> dict[str, object]:
     return {"type": kind}
 
 
+def _add_result_options(parser: argparse.ArgumentParser, order: str | None) -> None:
+    group = parser.add_argument_group("what to do with the result")
+    group.add_argument("--rows", type=int, default=20, help="print so many rows (default: 20)")
+    group.add_argument("--order-by", metavar="SQL", default=order, help="print them in this order")
+    group.add_argument("--save", metavar="NEW_DIR", help="write all rows there instead")
+    group.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
+
+
 def _add_job(commands: argparse.Action, name: str, job: Callable[..., DataFrame]) -> None:
     about = inspect.getdoc(job)
     parser = commands.add_parser(
@@ -65,40 +96,56 @@ def _add_job(commands: argparse.Action, name: str, job: Callable[..., DataFrame]
         description=about,
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
+    parser.set_defaults(run=job)
     parser.add_argument("data_dir", help="the folder with the input tables")
-    parser.add_argument("--save", metavar="NEW_DIR", help="write the result as Parquet")
+    _add_result_options(parser, PRINT_ORDER.get(name))
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         if parameter.name == "salt":
             # Arguments show up in process lists and scheduler logs, so a secret comes in a file.
             parser.add_argument(
                 "--salt-file", dest="salt", metavar="FILE", type=_salt_from_file, required=True
             )
-            continue
-        parser.add_argument(
-            "--" + parameter.name.replace("_", "-"),
-            default=parameter.default,
-            help=None if parameter.default is None else "default: %(default)s",
-            **_reading(parameter.annotation),
-        )
+        elif parameter.default is parameter.empty:
+            parser.add_argument(parameter.name)
+        else:
+            parser.add_argument(
+                "--" + parameter.name.replace("_", "-"),
+                default=parameter.default,
+                help=None if parameter.default is None else "default: %(default)s",
+                **_reading(parameter.annotation),
+            )
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs."""
     parser = argparse.ArgumentParser(prog="duebook", description="Run one job on a lender's book.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in (JOBS | {"analyst_sql": privacy.analyst_sql}).items():
         _add_job(commands, name, job)
     return parser
 
 
+def _print(result: DataFrame, rows: int, order: str | None) -> None:
+    shown = mask(result)
+    if order:
+        shown = shown.sparkSession.sql("SELECT * FROM {shown} ORDER BY " + order, shown=shown)
+    shown.show(rows, truncate=40)
+
+
+def _save(result: DataFrame, folder: str, file_format: str) -> None:
+    settings = CSV_FORMAT if file_format == "csv" else {}
+    result.write.format(file_format).options(**settings).save(folder)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job, and save its result or print the first rows with personal columns masked."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save = JOBS[options.pop("job")], options.pop("save")
+    options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("duebook").setLevel(logging.INFO)
-    result = job(build_session(), **options)
-    if save:
-        result.write.parquet(save)
+    wanted = inspect.signature(options.run).parameters
+    settings = {name: value for name, value in vars(options).items() if name in wanted}
+    result = options.run(build_session(), **settings)
+    if options.save:
+        _save(result, options.save, options.format)
     else:
-        mask(result).show(truncate=40)
+        _print(result, options.rows, options.order_by)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from duebook.operators.joins import union_all
 from duebook.operators.ordering import SlicedGroups
 from duebook.rules import WRITE_OPERATIONS
-from duebook.sources.incremental import DELETED, VERSION, change_columns, surviving_rows
-from duebook.sources.schemas import CHANGE_FEED, INSTALLMENTS, SCHEMAS, key_of
+from duebook.sources.incremental import DELETED, VERSION, change_columns
+from duebook.sources.schemas import CHANGE_FEED, INSTALLMENTS, SCHEMAS
 
 # The feed column that carries the written row of each table.
 ROW_COLUMNS = {
@@ -77,11 +77,6 @@ def ledger_changes(updates: DataFrame) -> DataFrame:
     )
 
 
-def with_winners(rows: DataFrame, winners: DataFrame, key: str) -> DataFrame:
-    """The rows after changes of which there is at most one per key, as from `latest_changes`."""
-    return rows.join(winners, key, "left_anti").unionByName(surviving_rows(winners))
-
-
 def row_movements(before: DataFrame, after: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """One row that counts the keys before, added, replaced, removed and after `changes`."""
     sides = {"was": before, "is": after, "written": changes}

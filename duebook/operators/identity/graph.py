@@ -102,6 +102,17 @@ class LinkGraph:
         held = self.holdings.drop("id_hash", "holders")
         return materialize(repeated(held, ["account"], "shared"))
 
+    def peer_groups(self) -> DataFrame:
+        """A key `peers` for each `account`; accounts with the same key hold the same identifiers.
+
+        Such accounts have the same neighbours, so a walk over the graph can treat them as one. The
+        crowd behind a placeholder then shrinks to a few rows. Accounts with more than two shared
+        identifiers are rare and stay alone.
+        """
+        by_identifiers = digest(F.min("identifier"), F.max("identifier"))
+        key = F.when(F.count("*") <= 2, by_identifiers).otherwise(digest("account"))
+        return materialize(self.holdings.groupBy("account").agg(key.alias("peers")))
+
     def up_to(self, max_holders: int) -> "LinkGraph":
         """The graph without the identifiers that have more holders than this."""
         return LinkGraph(self.holdings.where(F.col("holders") <= max_holders))

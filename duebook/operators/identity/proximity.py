@@ -72,50 +72,56 @@ def diffuse_suspicion(
     """A `risk_score` from 0 to 1 for each linked account, spread from the confirmed frauds.
 
     Identifiers take the mean of their holders and accounts the mean of their identifiers, so one
-    fraud among the thousands who share a payroll account taints the others very little.
+    fraud among the thousands who share a payroll account taints the others very little. Means are
+    linear, so until the last step a group of peers is one holder with their number as its weight.
     """
+    if steps < 1:
+        raise ValueError("Suspicion has to spread for at least one step.")
     seed = F.col("customer_id").isNotNull().cast("double").alias("seed")
-    seeded = lookup(graph.holdings, _frauds(customers), "account", "left")
-    held = StaticSide(seeded.select("account", "identifier", seed))
-    mean = F.avg("risk_score")
-    blend = ((1 - damping) * F.max("seed") + damping * mean).alias("risk_score")
-    scores = held.rows.groupBy("account").agg(F.max("seed").alias("risk_score"))
-    for step in range(steps):
-        if step and step % _STEPS_PER_PLAN == 0:
-            scores = materialize(scores)
-        values = held.lookup(scores, "account").groupBy("identifier").agg(mean.alias("risk_score"))
-        scores = held.lookup(values, "identifier").groupBy("account").agg(blend)
-    return scores
+    accounts = graph.peer_groups().join(_frauds(customers), "account", "left")
+    held = lookup(graph.holdings, accounts.select("account", "peers", seed), "account")
+    pooled = StaticSide(
+        held.groupBy("peers", "identifier").agg(
+            F.avg("seed").alias("seed"), F.count("*").alias("weight")
+        )
+    )
+    mean_score = (F.sum(F.col("risk_score") * F.col("weight")) / F.sum("weight")).alias("value")
+    blend = ((1 - damping) * F.max("seed") + damping * F.avg("value")).alias("risk_score")
+    scored = pooled.rows.withColumnRenamed("seed", "risk_score")
+    values = scored.groupBy("identifier").agg(mean_score)
+    for step in range(1, steps):
+        scores = pooled.lookup(values, "identifier").groupBy("peers").agg(blend)
+        values = pooled.lookup(scores, "peers").groupBy("identifier").agg(mean_score)
+        if step % _STEPS_PER_PLAN == 0:
+            values = materialize(values)
+    return lookup(held, values, "identifier").groupBy("account").agg(blend)
 
 
 def estimated_reach(graph: LinkGraph, hops: int = REACH_HOPS) -> DataFrame:
     """`reach_1` and so on: about how many accounts lie within that many links of a linked account.
 
     HyperANF (Boldi, Rosa and Vigna, 2011): neighbourhoods are sketches of fixed size that are
-    merged along the links. An account with one shared identifier has that identifier's
-    neighbourhood, so only its estimate, not its sketch, is handed to it.
+    merged along the links. A group of peers has one sketch, and its accounts get only the estimate.
     """
+    members = graph.peer_groups()
+    held = materialize(
+        lookup(graph.holdings, members, "account").select("peers", "identifier").distinct()
+    )
     merged = F.hll_union_agg("sketch").alias("sketch")
     size = F.hll_sketch_estimate("sketch").alias("reach")
     around = graph.holdings.groupBy("identifier").agg(
         F.hll_sketch_agg("account", _SKETCH_BITS).alias("sketch")
     )
-    held = graph.holdings.select("account", "identifier")
-    bridges = graph.bridges().select("account", "identifier")
-    of_identifiers, of_bridges = [], []
+    estimates = []
     for hop in range(1, hops + 1):
-        around = materialize(around)
-        bridged = lookup(bridges, around, "identifier").groupBy("account").agg(merged)
-        of_identifiers.append(around.select("identifier", F.lit(hop).alias("hop"), size))
-        of_bridges.append(bridged.select("account", F.lit(hop).alias("hop"), size))
-        further = lookup(bridges, bridged, "account").drop("account")
-        around = around.unionByName(further).groupBy("identifier").agg(merged)
-
-    handed_out = lookup(held, union_all(of_identifiers), "identifier").drop("identifier")
-    # Taking the greatest estimate so far keeps the reach from shrinking by chance.
-    within = {
-        f"reach_{hop}": F.greatest(F.max(F.when(F.col("hop") <= hop, F.col("reach"))), F.lit(2))
-        for hop in range(1, hops + 1)
-    }
-    estimates = union_all([handed_out, *of_bridges])
-    return estimates.groupBy("account").agg(*(value.alias(name) for name, value in within.items()))
+        reached = materialize(lookup(held, around, "identifier").groupBy("peers").agg(merged))
+        estimates.append(reached.select("peers", F.lit(hop).alias("hop"), size))
+        around = lookup(held, reached, "peers").groupBy("identifier").agg(merged)
+
+    def within(hop: int) -> Column:
+        # Taking the greatest estimate so far keeps the reach from shrinking by chance.
+        so_far = F.max(F.when(F.col("hop") <= hop, F.col("reach")))
+        return F.greatest(so_far, F.lit(2)).alias(f"reach_{hop}")
+
+    reaches = union_all(estimates).groupBy("peers").agg(*map(within, range(1, hops + 1)))
+    return lookup(members, reaches, "peers").drop("peers")

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.accounts import customer_uid, merchant_uid, node_uid
-from duebook.operators.governance.changes import table_changes, with_winners
+from duebook.operators.governance.changes import table_changes
 from duebook.operators.identity.components import as_nodes, for_all_accounts, hop_labels
 from duebook.operators.identity.graph import LinkGraph
 from duebook.operators.joins import union_all
 from duebook.sources.book import Accounts
-from duebook.sources.incremental import latest_changes
+from duebook.sources.incremental import latest_changes, with_winners
 from duebook.sources.schemas import key_of
 from duebook.sources.scratch import materialize
 

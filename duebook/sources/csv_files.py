@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.sources import files
 from duebook.sources.schemas import BOOK_SCHEMAS
 
-_FORMAT = {
+CSV_FORMAT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -18,7 +18,7 @@ _SHORT_NAMES = {"payment_plans": "plans"}
 
 def write_csv(rows: DataFrame, folder: str, table: str) -> None:
     """Write the rows as the new folder `<table>.csv`; fails if that exists."""
-    rows.write.options(**_FORMAT).csv(f"{folder}/{table}.csv")
+    rows.write.options(**CSV_FORMAT).csv(f"{folder}/{table}.csv")
 
 
 def read_csv(spark: SparkSession, folder: str, table: str, line_breaks: bool = True) -> DataFrame:
@@ -30,5 +30,5 @@ def read_csv(spark: SparkSession, folder: str, table: str, line_breaks: bool = T
     path = f"{folder}/{table}.csv"
     if table in _SHORT_NAMES and not files.exists(spark, path):
         path = f"{folder}/{_SHORT_NAMES[table]}.csv"
-    reader = spark.read.schema(BOOK_SCHEMAS[table]).options(**_FORMAT)
+    reader = spark.read.schema(BOOK_SCHEMAS[table]).options(**CSV_FORMAT)
     return reader.csv(path, mode="FAILFAST", enforceSchema=False, multiLine=line_breaks)

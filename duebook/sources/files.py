@@ -1,5 +1,7 @@
 """File access through Hadoop's file system layer, so that any path Spark can read works."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -27,3 +29,18 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     file_system, location = resolve(spark, path)
     file_system.createNewFile(location)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file; fails if it exists."""
+    file_system, location = resolve(spark, path)
+    overwrite = False
+    with closing(file_system.create(location, overwrite)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()

@@ -1,6 +1,7 @@
 """Outputs that grow batch by batch, and to which the same batch may safely be sent twice."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,22 @@ def surviving_rows(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col(DELETED)).drop(VERSION, DELETED)
 
 
+def with_winners(rows: DataFrame, winners: DataFrame, key: str) -> DataFrame:
+    """The plain rows after changes of which there is at most one per key."""
+    return rows.join(winners, key, "left_anti").unionByName(surviving_rows(winners))
+
+
+def _holds_changes(rows: DataFrame) -> bool:
+    return VERSION in rows.columns
+
+
+def _as_changes(rows: DataFrame) -> DataFrame:
+    """Plain rows as changes older than any other."""
+    if _holds_changes(rows):
+        return rows
+    return rows.withColumns({VERSION: F.lit(None).cast(_VERSION_TYPE), DELETED: F.lit(False)})
+
+
 class KeyedTable:
     """A stored table that takes inserts, updates and deletes in any order.
 
@@ -67,8 +84,7 @@ class KeyedTable:
     def start_from(self, rows: DataFrame) -> None:
         """Store the opening rows, older than any change, unless an earlier run has done so."""
         if not self.exists():
-            opening = {VERSION: F.lit(None).cast(_VERSION_TYPE), DELETED: F.lit(False)}
-            self._table.replace(rows.withColumns(opening))
+            self._table.replace(rows)
 
     def read(self, only: Selection = _every_row) -> DataFrame:
         """The live rows as they are now.
@@ -80,11 +96,15 @@ class KeyedTable:
 
     def changed_keys(self) -> DataFrame:
         """The key of every stored change, deletes included. A key may repeat."""
-        return self._changes().select(self._key)
+        stored = self._stored_changes()
+        return (self.read().limit(0) if stored is None else stored).select(self._key)
 
     def last_sequence(self) -> int:
         """The greatest sequence number among the stored changes; 0 if there are none."""
-        return self._changes().agg(F.max(f"{VERSION}.sequence")).first()[0] or 0
+        stored = self._stored_changes()
+        if stored is None:
+            return 0
+        return stored.agg(F.max(f"{VERSION}.sequence")).first()[0] or 0
 
     def draft(self, changes: DataFrame) -> Draft:
         """Write the changes that win, at most one per key, to take effect when committed."""
@@ -93,27 +113,35 @@ class KeyedTable:
             return self._table.draft(latest)
         if self._table.appended() >= self._compact_after:
             self._table.replace(self._versions())
-        latest = materialize(latest)
-        stored = (
-            self._changes()
-            .join(latest, self._key, "left_semi")
-            .groupBy(*self._key)
-            .agg(F.max(VERSION).alias("stored"))
-        )
-        is_newer = F.col("stored").isNull() | (F.col(VERSION) > F.col("stored"))
-        winners = latest.join(stored, self._key, "left").where(is_newer)
-        return self._table.draft_part(winners.select(changes.columns))
+        stored = self._stored_changes()
+        return self._table.draft_part(latest if stored is None else self._newer(latest, stored))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply rows that carry `change_columns`. Readers see all of them or none."""
         self.draft(changes).commit()
 
-    def _changes(self) -> DataFrame:
-        # Parquet's null counts let this skip the files of the opening rows.
-        return self._table.read().where(F.col(f"{VERSION}.sequence").isNotNull())
+    def _newer(self, latest: DataFrame, stored: DataFrame) -> DataFrame:
+        """Those of the `latest` changes that beat every `stored` change of their key."""
+        latest = materialize(latest)
+        to_beat = (
+            stored.join(latest, self._key, "left_semi")
+            .groupBy(*self._key)
+            .agg(F.max(VERSION).alias("to_beat"))
+        )
+        is_newer = F.col("to_beat").isNull() | (F.col(VERSION) > F.col("to_beat"))
+        return latest.join(to_beat, self._key, "left").where(is_newer).select(latest.columns)
+
+    def _stored_changes(self) -> DataFrame | None:
+        """The changes merged so far, if any. The opening rows are not even opened."""
+        parts = [rows for rows in self._table.parts() if rows is not None and _holds_changes(rows)]
+        if not parts:
+            return None
+        return reduce(DataFrame.unionByName, parts).where(F.col(f"{VERSION}.sequence").isNotNull())
 
     def _versions(self, only: Selection = _every_row) -> DataFrame:
+        """The winning version of every key, deleted ones included."""
         whole, appended = self._table.parts()
+        whole = _as_changes(whole)
         rows = only(whole)
         if appended is not None:
             untouched = rows.join(appended.select(self._key).distinct(), self._key, "left_anti")

@@ -4,6 +4,7 @@ Nothing here overwrites or deletes a file. A table is replaced by writing the ne
 which counts only once it is marked complete; until then readers get the earlier state.
 """
 
+import json
 import logging
 import re
 from collections.abc import Callable, Sequence
@@ -18,6 +19,7 @@ from duebook.sources.scratch import output_folder
 logger = logging.getLogger(__name__)
 
 _COMPLETE = "_COMPLETE"
+_SCHEMA = "_schema.json"
 _WHOLE = "whole"
 _PART = "part"
 _WRITE_NAME = re.compile(rf"(\d+)-({_WHOLE}|{_PART})")
@@ -47,7 +49,6 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -104,16 +105,17 @@ class StoredTable:
         number = 1 + max((write.number for write in self._writes()), default=0)
         write = _Write(number, label, f"{self.path}/{number:08d}-{label}")
         rows.write.parquet(write.path, partitionBy=list(partition_by) or None)
-        self._schema = rows.schema
-        return Draft(self._load([write]).select(rows.columns), write.path)
+        # The files alone do not tell the columns: an empty partitioned write has none.
+        files.write_text(self.spark, f"{write.path}/{_SCHEMA}", rows.schema.json())
+        return Draft(self._load([write]), write.path)
 
     def _load(self, writes: Sequence[_Write]) -> DataFrame:
         if not writes:
             raise FileNotFoundError(f"No complete table at {self.path}")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*(write.path for write in writes))
-        self._schema = rows.schema
-        return rows
+        described = files.read_text(self.spark, f"{writes[0].path}/{_SCHEMA}")
+        schema = StructType.fromJson(json.loads(described))
+        rows = self.spark.read.schema(schema).parquet(*(write.path for write in writes))
+        return rows.select(schema.names)
 
 
 class Output:

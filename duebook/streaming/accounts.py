@@ -7,7 +7,7 @@ from duebook.functions.masking import token
 from duebook.operators.governance.changes import table_changes
 from duebook.operators.governance.privacy import mask
 from duebook.operators.identity.holdings import MERCHANT_COLUMNS
-from duebook.operators.joins import FanOut, Tiles, lookup
+from duebook.operators.joins import FanOut, StaticSide, Tiles, lookup
 from duebook.sources.book import Book
 from duebook.sources.incremental import AppendOnlyLog, KeyedTable, change_columns
 from duebook.sources.literals import no_rows
@@ -81,12 +81,15 @@ def merchant_link_alerts_stream(
     """
     book, output = Book(spark, data_dir), Output(spark, output_dir)
     watched = materialize(_merchant_identifiers(book.merchants))
+    watched_values = StaticSide(watched.select(_IDENTIFIER).distinct())
     written = _written_identifiers(read_feed(book, "change_feed", pace))
     evidence = AppendOnlyLog(output, "merchant_link_writes", ["change_id", "id_type"])
     alerts = KeyedTable(output, "merchant_link_alerts", _ALERT_KEY)
 
     def handle(batch: DataFrame, number: int) -> None:
-        matches = lookup(batch, watched.select(_IDENTIFIER).distinct(), _IDENTIFIER, "left_semi")
+        # Copies of one write compress too well to be noticed as a hot key, so they go first.
+        candidates = watched_values.prefilter(batch, "id_hash").distinct()
+        matches = materialize(lookup(candidates, watched_values.rows, _IDENTIFIER, "left_semi"))
         evidence.append(matches)
         touched = matches.select("customer_id").distinct()
         writes = lookup(evidence.read(written), touched, "customer_id", "left_semi")

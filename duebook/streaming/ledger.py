@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.ledger import is_default, is_unpaid
 from duebook.functions.masking import blank_to_null
-from duebook.operators.governance.changes import ledger_changes, with_winners
+from duebook.operators.governance.changes import ledger_changes
 from duebook.operators.joins import lookup
 from duebook.operators.repayment import collections
 from duebook.operators.repayment.streaks import longest_streaks
@@ -22,6 +22,7 @@ from duebook.sources.incremental import (
     KeyedTable,
     change_columns,
     surviving_rows,
+    with_winners,
 )
 from duebook.sources.literals import no_rows
 from duebook.sources.scratch import materialize

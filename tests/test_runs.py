@@ -1,5 +1,7 @@
 """Scheduled runs under reruns, stops and broken input, and the command line that starts them."""
 
+import inspect
+import re
 from datetime import date
 from pathlib import Path
 
@@ -86,6 +88,31 @@ def test_the_command_line_saves_a_result(spark, folder, output_dir):
     assert spark.read.parquet(output_dir).first().rolling_7d_collected == 10.0
 
 
+def test_the_command_line_prints_the_first_rows_in_order(spark, book, capsys):
+    folder = book(payment_plans=[plan(key) for key in (702, 701, 703)])
+    for order, first in [([], "701"), (["--order-by", "plan_id DESC"], "703")]:
+        cli.main(["missed_streaks", folder, "--rows", "1", *order])
+        assert re.findall(r"70\d", capsys.readouterr().out) == [first]
+
+
+def test_an_analyst_query_takes_parameters_and_can_be_saved_as_csv(spark, folder, output_dir):
+    statement = """SELECT plan_id, email_masked FROM payment_plans
+        JOIN masked_customers USING (customer_id) WHERE merchant_id = :merchant"""
+    options = ["--parameters", '{"merchant": 1}', "--save", output_dir, "--format", "csv"]
+    cli.main(["analyst_sql", folder, statement, *options])
+    [saved] = Path(output_dir).glob("*.csv")
+    assert saved.read_text() == "plan_id,email_masked\n1,l***@x.example\n"
+
+
+def test_every_job_explains_itself(capsys):
+    parser = cli.build_parser()
+    overview = parser.format_help()
+    for name, job in cli.JOBS.items():
+        with pytest.raises(SystemExit, match="0"):
+            parser.parse_args([name, "--help"])
+        assert name in overview and inspect.getdoc(job) in capsys.readouterr().out
+
+
 def test_options_are_read_as_the_types_of_the_parameters():
     parse = cli.build_parser().parse_args
     options = parse(["case_file", "book", "--as-of", "2026-01-02", "--weights", "1,2.5,3"])

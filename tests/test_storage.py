@@ -41,6 +41,14 @@ def test_reading_a_table_that_was_never_written_fails(output):
         output.table("nothing").read()
 
 
+@pytest.mark.parametrize("size", [0, 2])
+def test_a_partitioned_table_keeps_its_columns_and_types(spark, output, size):
+    rows = spark.range(size).select(F.col("id").cast("string").alias("code"), "id")
+    output.publish("coded", rows, partition_by=["code"])
+    stored = output.table("coded").read()
+    assert stored.dtypes == rows.dtypes and in_order(stored) == in_order(rows)
+
+
 @pytest.mark.parametrize("compact_after", [1, 100])
 def test_the_latest_change_wins_in_any_order_of_arrival(spark, output, compact_after):
     def merge(*rows):
