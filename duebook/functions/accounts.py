@@ -20,9 +20,11 @@ def merchant_uid(merchant_id: ColumnLike = "merchant_id") -> Column:
 
 
 def node_uid() -> Column:
-    """The uid of the account that a row names by `node_type` and `node_id`."""
-    return F.when(F.col("node_type") == CUSTOMER, customer_uid("node_id")).otherwise(
-        merchant_uid("node_id")
+    """The uid that a row names by `node_type` and `node_id`; null for an unknown type."""
+    node_type = F.col("node_type")
+    return F.coalesce(
+        F.when(node_type == CUSTOMER, customer_uid("node_id")),
+        F.when(node_type == MERCHANT, merchant_uid("node_id")),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import MICROS_PER_SECOND, epoch_micros
 from duebook.functions.numbers import floor_to
-from duebook.operators.joins import lookup
+from duebook.operators.joins import StaticSide, lookup
 from duebook.operators.ordering import SlicedGroups, runs_by_block
 from duebook.rules import (
     AUDITED_TABLES,
@@ -76,6 +76,24 @@ def profile_updates(feed: DataFrame) -> DataFrame:
     )
 
 
+def _in_busy_periods(updates: DataFrame, span: int, threshold: int) -> DataFrame:
+    """The updates, less those that can neither raise an alert nor count towards one.
+
+    Time is cut into periods as long as the span. A trailing span lies within two of them, so it can
+    pass the threshold only if their updates together do, and that is rare.
+    """
+    period = F.col("period")
+    placed = updates.withColumn("period", floor_to("instant", span))
+    busy = (
+        placed.select("actor", F.explode(F.array(period, period + span)).alias("period"))
+        .groupBy("actor", "period")
+        .count()
+        .where(F.col("count") > threshold)
+    )
+    needed = busy.select("actor", F.explode(F.array(period - span, period)).alias("period"))
+    return StaticSide(needed).prefilter(placed, ["actor", "period"]).drop("period")
+
+
 def _presence_changes(updates: DataFrame, span: int) -> DataFrame:
     """A `step` of +1 or -1 wherever a customer enters or leaves an actor's trailing span.
 
@@ -113,9 +131,8 @@ def update_bursts(
     if seconds < 1:
         raise ValueError("The time span must be at least one second.")
     span = seconds * MICROS_PER_SECOND
-    updates = materialize(
-        profile_updates(feed).distinct().withColumn("instant", epoch_micros("changed_at"))
-    )
+    timed = profile_updates(feed).withColumn("instant", epoch_micros("changed_at"))
+    updates = materialize(_in_busy_periods(timed, span, threshold).distinct())
     probes = updates.select("actor", "instant", F.lit(0).alias("step"))
     timeline = materialize(
         probes.unionByName(_presence_changes(updates, span))

@@ -10,6 +10,7 @@ from duebook.operators.ordering import SlicedGroups
 from duebook.rules import WRITE_OPERATIONS
 from duebook.sources.incremental import DELETED, VERSION, change_columns
 from duebook.sources.schemas import CHANGE_FEED, INSTALLMENTS, SCHEMAS
+from duebook.sources.scratch import materialize
 
 # The feed column that carries the written row of each table.
 ROW_COLUMNS = {
@@ -108,16 +109,10 @@ def snapshot_diff(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     )
 
 
-def history(
-    rows: DataFrame, changes: DataFrame, key: str, tracked: Sequence[str] = TRACKED_COLUMNS
-) -> DataFrame:
-    """One row per version of the tracked columns, with `version_no`, `valid_from` and `valid_to`.
-
-    `rows` are the first versions, valid from no known time. A change that leaves the tracked
-    values as they are opens no version, and a delete only closes one.
-    """
+def _versions(rows: DataFrame, changes: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """Put each key's row and changes in order, and pair the ones that open and close a version."""
     state = F.struct(F.col(DELETED), F.when(~F.col(DELETED), F.struct(*tracked)).alias("values"))
-    opening = rows.select(key, *tracked, F.lit(False).alias(DELETED))
+    opening = rows.withColumn(DELETED, F.lit(False))
     # Copies of one change cannot be cut into slices, so they are dropped before the shuffle.
     written = changes.select(key, *tracked, VERSION, DELETED).distinct()
     events = opening.unionByName(written, allowMissingColumns=True).select(
@@ -153,3 +148,18 @@ def history(
         )
         .select(key, "version_no", "values.*", "valid_from", "valid_to")
     )
+
+
+def history(
+    rows: DataFrame, changes: DataFrame, key: str, tracked: Sequence[str] = TRACKED_COLUMNS
+) -> DataFrame:
+    """One row per version of the tracked columns, with `version_no`, `valid_from` and `valid_to`.
+
+    `rows` are the first versions, valid from no known time. A change that leaves the tracked
+    values as they are opens no version, and a delete only closes one. Rows without a change, which
+    are usually most, are passed through unsorted.
+    """
+    first, changed = rows.select(key, *tracked), materialize(changes.select(key).distinct())
+    untouched = first.join(changed, key, "left_anti").withColumn("version_no", F.lit(1))
+    versions = _versions(first.join(changed, key, "left_semi"), changes, key, tracked)
+    return versions.unionByName(untouched, allowMissingColumns=True)

@@ -14,7 +14,7 @@ from duebook.functions.dates import has_date_shape, is_date, parse_date
 from duebook.functions.ledger import is_default, is_due, is_unpaid
 from duebook.functions.masking import blank_to_null
 from duebook.functions.numbers import cents, total
-from duebook.operators.joins import HotKeys, union_all
+from duebook.operators.joins import HotKeys, StaticSide, union_all
 from duebook.rules import AS_OF, FIRST_DUE_DAYS, INSTALLMENT_COUNTS, REGIONS, RISK_BANDS
 from duebook.sources.schemas import SCHEMAS, key_of
 
@@ -65,6 +65,22 @@ def _table_name(name: str) -> Column:
     return F.lit(name).alias("table_name")
 
 
+def _suspect_primary_keys(tables: Tables) -> DataFrame:
+    """`table_name` and `key` of some rows, among them all whose primary key is null or repeated.
+
+    Ids are mostly consecutive, so they are shuffled as one 64-bit mask per block of 64. Only a
+    block with more rows than set bits needs a look at its single keys.
+    """
+    keys = union_all(
+        rows.select(_table_name(name), F.col(key_of(name)).alias("key"))
+        for name, rows in tables.items()
+    ).withColumn("block", F.shiftright(F.coalesce("key", F.lit(0)), 6))
+    block = ["table_name", "block"]
+    distinct_keys = F.expr("bit_count(bit_or(coalesce(shiftleft(1L, int(key & 63)), 0)))")
+    blocks = keys.groupBy(block).agg((F.count("*") > distinct_keys).alias("is_faulty"))
+    return StaticSide(blocks.where("is_faulty")).prefilter(keys, block)
+
+
 def key_report(tables: Tables) -> DataFrame:
     """Repeats of each primary key, and of the natural keys that reveal double postings."""
     natural_keys = {
@@ -76,20 +92,21 @@ def key_report(tables: Tables) -> DataFrame:
             *map(blank_to_null, REQUIRED_FOR_TYPE),
         ],
     }
-    checks = [(name, "primary", [key_of(name)]) for name in tables]
-    checks += [(name, "natural", key) for name, key in natural_keys.items()]
-    return union_all(
-        tables[name]
-        .groupBy(key)
-        .count()
-        .agg(
+    suspects = _suspect_primary_keys(tables).groupBy("table_name", "key").count()
+    counts = {(name, "primary"): suspects.where(F.col("table_name") == name) for name in tables}
+    for name, key in natural_keys.items():
+        counts[name, "natural"] = tables[name].groupBy(key).count()
+    repeats = union_all(
+        per_key.agg(
             _table_name(name),
             F.lit(kind).alias("key_name"),
-            total("count").alias("row_count"),
             F.count_if(F.col("count") > 1).alias("repeated_keys"),
             total(F.col("count") - 1).alias("surplus_rows"),
         )
-        for name, kind, key in checks
+        for (name, kind), per_key in counts.items()
+    )
+    return repeats.join(table_sizes(tables), "table_name").select(
+        "table_name", "key_name", "row_count", "repeated_keys", "surplus_rows"
     )
 
 
@@ -264,12 +281,8 @@ def require_schemas(tables: Tables) -> None:
 
 def require_primary_keys(tables: Tables) -> None:
     """Raise unless each table's key is filled and unique."""
-    keys = union_all(
-        rows.select(_table_name(name), F.col(key_of(name)).alias("key"))
-        for name, rows in tables.items()
-    )
     is_bad = F.col("key").isNull() | (F.col("count") > 1)
-    bad_keys = keys.groupBy("table_name", "key").count().where(is_bad)
+    bad_keys = _suspect_primary_keys(tables).groupBy("table_name", "key").count().where(is_bad)
     faults = dict(bad_keys.groupBy("table_name").count().collect())
     if faults:
         raise BrokenBookError(f"Missing or repeated primary keys per table: {faults}")

@@ -9,7 +9,7 @@ from duebook.functions import ColumnLike, column
 from duebook.functions.masking import token
 from duebook.operators.identity import propagation
 from duebook.operators.identity.holdings import claims, confirmed
-from duebook.operators.joins import FanOut, StaticSide, lookup
+from duebook.operators.joins import TILE_ROWS, FanOut, StaticSide, lookup
 from duebook.sources.book import Accounts
 from duebook.sources.scratch import materialize
 
@@ -38,19 +38,37 @@ def neighbours(some: DataFrame, held: DataFrame) -> DataFrame:
     return holders.join(some.withColumnRenamed("account", "source"))
 
 
+def _linked_pairs(sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """`source_uid` and `target_uid`, once for each identifier that two different accounts share."""
+    pairs = neighbours(sources.select("identifier", "account"), targets)
+    ends = pairs.where(F.col("source") != F.col("account")).select("source", "account")
+    return ends.toDF("source_uid", "target_uid")
+
+
 def _tagged(claimed: DataFrame) -> DataFrame:
     """Add `tag`, a short hash of the identifier that is cheap to shuffle but may collide."""
     return claimed.withColumn("tag", F.xxhash64("id_type", "id_value"))
 
 
-def _holdings_of(tags: DataFrame, tagged: DataFrame, accounts: Accounts) -> DataFrame:
-    """The confirmed claims that carry one of the distinct `tags`, with their values hashed."""
-    candidates = lookup(tagged, materialize(tags), "tag", "left_semi").select(
+def _possibly_shared(tagged: DataFrame, accounts: Accounts) -> DataFrame:
+    """The confirmed claims whose tag occurs more than once, with their values hashed.
+
+    Nearly all values occur once. Counting tags sets those aside, so that only the rest need their
+    full digest.
+    """
+    recurring = materialize(tagged.groupBy("tag").count().where(F.col("count") > 1))
+    candidates = lookup(tagged, recurring, "tag", "left_semi").select(
         "account", "id_type", token("id_value").alias("id_hash")
     )
     return confirmed(candidates, accounts).withColumn("identifier", digest("id_hash", "id_type"))
 
 
+def shared_holdings(claimed: DataFrame, accounts: Accounts) -> DataFrame:
+    """The rows of a `LinkGraph`, not yet stored, less repeated claims and unknown accounts."""
+    held = materialize(_possibly_shared(_tagged(claimed), accounts))
+    return repeated(held, ["identifier"], "holders")
+
+
 class LinkGraph:
     """Stored `holdings` of identifiers with two or more holders; no raw value is among them.
 
@@ -68,14 +86,8 @@ class LinkGraph:
 
     @classmethod
     def of_claims(cls, claimed: DataFrame, accounts: Accounts) -> "LinkGraph":
-        """The graph of `account`, `id_type`, `id_value` rows, less repeats and unknown accounts.
-
-        Nearly all values occur once. Counting short hashes sets those aside, and only the rest are
-        compared by their full digest.
-        """
-        tagged = _tagged(claimed)
-        recurring = tagged.groupBy("tag").count().where(F.col("count") > 1).select("tag")
-        return cls.of_identifiers(materialize(_holdings_of(recurring, tagged, accounts)))
+        """The graph of any `account`, `id_type`, `id_value` rows."""
+        return cls(materialize(shared_holdings(claimed, accounts)))
 
     @classmethod
     def of_identifiers(cls, held: DataFrame) -> "LinkGraph":
@@ -90,8 +102,9 @@ class LinkGraph:
         """
         tagged = _tagged(claims(accounts))
         tags = lookup(tagged, touched, "account", "left_semi").select("tag").distinct()
+        related = materialize(lookup(tagged, materialize(tags), "tag", "left_semi"))
         kept = lookup(self.holdings.drop("holders"), touched, "account", "left_anti")
-        held = kept.unionByName(_holdings_of(tags, tagged, accounts)).distinct()
+        held = kept.unionByName(_possibly_shared(related, accounts)).distinct()
         return LinkGraph.of_identifiers(materialize(held))
 
     def bridges(self) -> DataFrame:
@@ -126,23 +139,16 @@ class LinkGraph:
     def links(self) -> DataFrame:
         """Every direct link in both directions, as `source_uid` and `target_uid`.
 
-        A pair can be found twice only if both of its accounts share several identifiers. Only
-        those pairs are shuffled to drop repeats; the rest leave the join as they are.
+        Dropping repeats takes a shuffle, which the pairs of a crowd should be spared. A pair can be
+        found twice only if both accounts are bridges, so all other pairs are then left as they are.
         """
-        counts = self.holdings.groupBy("account").count()
-        held = lookup(self.holdings, counts, "account").select("identifier", "account", "count")
-        sources, targets = (
-            held.toDF("identifier", f"{end}_uid", f"{end}_count") for end in ("source", "target")
-        )
-        pairs = (
-            FanOut(targets, ["identifier"], "target_uid")
-            .join(sources)
-            .where(F.col("source_uid") != F.col("target_uid"))
-        )
-        may_repeat = (F.col("source_count") > 1) & (F.col("target_count") > 1)
-        ends = ["source_uid", "target_uid"]
-        unique = pairs.where(~may_repeat).select(ends)
-        return unique.unionByName(pairs.where(may_repeat).select(ends).distinct())
+        held = self.holdings
+        if held.where(F.col("holders") > TILE_ROWS).isEmpty():
+            return _linked_pairs(held, held).distinct()
+        bridges = self.bridges()
+        others = lookup(held, bridges.select("account").distinct(), "account", "left_anti")
+        found_once = _linked_pairs(others, held).unionByName(_linked_pairs(bridges, others))
+        return found_once.unionByName(_linked_pairs(bridges, bridges).distinct())
 
     def spread(
         self,

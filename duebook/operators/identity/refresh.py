@@ -1,8 +1,8 @@
 """Bringing identity clusters up to a change feed without building them again.
 
-Most accounts are unlinked, stay unlinked and are never written to. Their cluster cannot change, so
-they are neither relabelled nor compared. All linked accounts are, because one change can rename a
-whole cluster.
+Most writes leave an account's identifiers as they are, and most accounts are and stay unlinked.
+Their cluster cannot change, so they are neither relabelled nor compared. All linked accounts are,
+because one change can rename a whole cluster.
 """
 
 from pyspark.sql import DataFrame
@@ -10,16 +10,35 @@ from pyspark.sql import functions as F
 
 from duebook.functions.accounts import customer_uid, merchant_uid, node_uid
 from duebook.operators.governance.changes import table_changes
+from duebook.operators.governance.privacy import IDENTIFYING_COLUMNS
 from duebook.operators.identity.components import as_nodes, for_all_accounts, hop_labels
 from duebook.operators.identity.graph import LinkGraph
 from duebook.operators.joins import union_all
+from duebook.rules import MAX_HOPS
+from duebook.session import side_by_side
 from duebook.sources.book import Accounts
-from duebook.sources.incremental import latest_changes, with_winners
+from duebook.sources.incremental import DELETED, VERSION, latest_changes, with_winners
 from duebook.sources.schemas import key_of
 from duebook.sources.scratch import materialize
 
 NODE_KEY = ["node_type", "node_id"]
 
+# The columns on which links depend.
+_LINKING_COLUMNS = IDENTIFYING_COLUMNS | {"instrument_type", *map(key_of, Accounts._fields)}
+
+
+def _linking_part(rows: DataFrame) -> DataFrame:
+    return rows.select([name for name in rows.columns if name in _LINKING_COLUMNS])
+
+
+def _effective_changes(rows: DataFrame, feed: DataFrame, table: str) -> DataFrame:
+    """The latest change of each key, unless it leaves the columns of `rows` as they are."""
+    key = key_of(table)
+    changes = table_changes(feed, table).select(*rows.columns, VERSION, DELETED)
+    latest = materialize(latest_changes(changes, [key]))
+    as_they_were = rows.join(latest, key, "left_semi").withColumn(DELETED, F.lit(False))
+    return materialize(latest.join(as_they_were, as_they_were.columns, "left_anti"))
+
 
 def _distinct_accounts(*uids: DataFrame) -> DataFrame:
     return materialize(union_all(rows.toDF("account") for rows in uids).dropna().distinct())
@@ -42,15 +61,22 @@ class Refresh:
     """
 
     def __init__(
-        self, before: Accounts, graph: LinkGraph, feed: DataFrame, moved_earlier: DataFrame
+        self,
+        before: Accounts,
+        graph: LinkGraph,
+        feed: DataFrame,
+        moved_earlier: DataFrame,
+        max_hops: int = MAX_HOPS,
     ):
-        winners, after = {}, {}
-        for table, rows in before._asdict().items():
-            key = key_of(table)
-            winners[table] = materialize(latest_changes(table_changes(feed, table), [key]))
-            after[table] = with_winners(rows, winners[table], key)
-        accounts, touched = Accounts(**after), _touched_accounts(before, Accounts(**winners))
-        labels = materialize(hop_labels(graph.updated(accounts, touched)))
+        tables = {name: _linking_part(rows) for name, rows in before._asdict().items()}
+        winners = side_by_side(
+            feed.sparkSession, lambda name: _effective_changes(tables[name], feed, name), tables
+        )
+        accounts = Accounts(
+            *(with_winners(rows, winners[name], key_of(name)) for name, rows in tables.items())
+        )
+        touched = _touched_accounts(before, Accounts(**winners))
+        labels = materialize(hop_labels(graph.updated(accounts, touched), max_hops))
         self._movable = _distinct_accounts(
             touched,
             graph.holdings.select("account"),

@@ -86,7 +86,7 @@ class StaticSide:
             return F.broadcast(self.rows).join(table, on)
         return lookup(self.rows, table, on)
 
-    def prefilter(self, other: DataFrame, on: str) -> DataFrame:
+    def prefilter(self, other: DataFrame, on: str | list[str]) -> DataFrame:
         """`other` without the rows that cannot join, if that takes no shuffle; else all of it."""
         if self.is_small:
             return other.join(F.broadcast(self.rows.select(on)), on, "left_semi")

@@ -12,6 +12,7 @@ from duebook.session import side_by_side
 from duebook.sources.book import Book
 from duebook.sources.incremental import AppendOnlyLog, KeyedTable
 from duebook.sources.schemas import key_of
+from duebook.sources.scratch import materialize
 from duebook.sources.stored import Output
 
 
@@ -156,7 +157,7 @@ def audit_ticket_reconciliation(
     stored for the auditors as `ticket_exceptions`.
     """
     book = Book(spark, data_dir)
-    findings = audit.ticket_findings(book.change_feed, book.table("change_tickets"))
+    findings = materialize(audit.ticket_findings(book.change_feed, book.table("change_tickets")))
     exceptions = findings.where(F.col("finding") != "covered")
     Output(spark, output_dir).publish("ticket_exceptions", exceptions)
     return findings

@@ -165,13 +165,13 @@ def device_linked_components(
 
 
 def identity_components_refresh(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, max_hops: int = MAX_HOPS
 ) -> DataFrame:
     """Bring the stored clusters up to the change feed, and report the accounts that it moved.
 
-    Starts from the tables that `identity_components` left in `output_dir`, and builds them if there
-    are none. Only the differences are merged into `current_identity_components`, so a second run
-    changes nothing.
+    Starts from the tables that `identity_components` left in `output_dir` for the same book and
+    `max_hops`, and builds them if there are none. Only the differences are merged into
+    `current_identity_components`, so a second run changes nothing.
 
     Returns one row per account whose cluster differs from the one it had before the whole feed. The
     old cluster of a new account is null, as is the new cluster of a deleted one.
@@ -182,7 +182,7 @@ def identity_components_refresh(
     current = KeyedTable(output, "current_identity_components", NODE_KEY)
     current.start_from(opening.components)
 
-    refresh = Refresh(accounts, opening.graph, book.change_feed, current.changed_keys())
+    refresh = Refresh(accounts, opening.graph, book.change_feed, current.changed_keys(), max_hops)
     new_id = F.col("new_component_id")
     version = change_columns(F.lit(current.last_sequence() + 1), deleted=new_id.isNull())
     differences = refresh.moves_from(current.read(refresh.movable))

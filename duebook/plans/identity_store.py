@@ -2,6 +2,7 @@
 
 Building them scans all accounts and takes several shuffles. A job that is given `components_dir`,
 the output folder of `identity_components` or of one night's run, reads the stored tables instead.
+They must have been built from the same book.
 """
 
 from functools import cached_property
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from duebook.operators.identity.clusters import Clusters
 from duebook.operators.identity.components import as_nodes, for_all_accounts, hop_labels
-from duebook.operators.identity.graph import LinkGraph
+from duebook.operators.identity.graph import LinkGraph, shared_holdings
+from duebook.operators.identity.holdings import claims
 from duebook.rules import MAX_HOPS
 from duebook.sources.book import Accounts, Book
 from duebook.sources.stored import Output
@@ -30,10 +32,10 @@ class IdentityStore:
 
     def rebuild(self, accounts: Accounts, max_hops: int = MAX_HOPS) -> None:
         """Replace both tables, showing neither to readers before both are written."""
-        graph = LinkGraph.of_accounts(accounts)
-        labels = hop_labels(graph, max_hops).withColumn("is_linked", F.lit(True))
+        links = self._links.draft(shared_holdings(claims(accounts), accounts))
+        labels = hop_labels(LinkGraph(links.rows), max_hops).withColumn("is_linked", F.lit(True))
         components = as_nodes(for_all_accounts(accounts, labels).fillna({"is_linked": False}))
-        for draft in (self._links.draft(graph.holdings), self._components.draft(components)):
+        for draft in (links, self._components.draft(components)):
             draft.commit()
 
     def build_if_missing(self, accounts: Accounts) -> None:

@@ -336,7 +336,7 @@ def severity_precision(
     as_of: date = AS_OF,
     weights: SeverityWeights = SEVERITY_WEIGHTS,
 ) -> DataFrame:
-    """Judge the case file by the fraud labels, to decide how far down it is worth reading.
+    """Hold the case file to the fraud labels, to decide how far down it is worth reading.
 
     Returns one row each for the top 10, 100 and 1,000 ranks: the share of those clusters that hold
     a known fraud, and the share of all known frauds that they hold.

@@ -224,7 +224,7 @@ class _Maker(random.Random):
     def sighting(self, key):
         return {
             "sighting_id": key,
-            "node_type": self.mostly("customer", ["merchant"]),
+            "node_type": self.mostly("customer", ["merchant", "Customer", None], 0.3),
             "node_id": self.randint(1, 520),
             "signal": self.choice(["phone", "device", None]),
             "value": self.mostly(str(self.randint(0, 200)), ["public"] * 8 + ["", None], 0.5),

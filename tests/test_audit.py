@@ -1,5 +1,7 @@
 """Applying and auditing changes. The feeds are made up for the tests."""
 
+import random
+
 from duebook.plans import audit
 from duebook.sources.incremental import KeyedTable
 from duebook.sources.stored import Output
@@ -74,6 +76,19 @@ def test_a_burst_counts_distinct_customers_in_a_half_open_span(spark, book):
     assert counts == {4: 3, 6: 3, 7: 3, 8: 3}
 
 
+def test_bursts_among_quiet_stretches_equal_a_count_by_brute_force(spark, book):
+    chance = random.Random(8)
+    updates = [(chance.randint(0, 1200), chance.randint(1, 12)) for _ in range(250)]
+    folder = book(change_feed=[change(key, *update) for key, update in enumerate(updates)])
+    counts = {
+        key: len({whom for when, whom in updates if now - 10 < when <= now})
+        for key, (now, _) in enumerate(updates)
+    }
+    expected = {key: count for key, count in counts.items() if count > 4}
+    alerts = audit.update_burst_alerts(spark, folder, threshold=4, seconds=10)
+    assert expected and dict(alerts.select("change_id", "customers_updated").collect()) == expected
+
+
 def test_an_episode_ends_only_after_a_whole_span_without_alerts(spark, book):
     seconds = [5, 5, 14.999999, 24.5, 34.5]
     feed = [change(key, offset, key) for key, offset in enumerate(seconds)]

@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from duebook.operators.identity.graph import WIDE_ACCOUNT
+from duebook.operators.joins import TILE_ROWS
 from duebook.plans import identity, identity_sql
 from duebook.sources.incremental import KeyedTable
 from duebook.sources.stored import Output
@@ -81,6 +82,17 @@ def test_a_crowd_is_measured_without_listing_its_billion_links(spark, book):
     ]
 
 
+def test_each_link_of_overlapping_crowds_is_listed_once(spark, book):
+    crowd = range(100, 110 + TILE_ROWS)
+    folder = book(
+        customers=[*chain([1, 2, 3]), *(customer(key, email="none@x.example") for key in crowd)],
+        payment_instruments=instruments(*((key, "bank", "payroll") for key in (1, *crowd[:40]))),
+    )
+    edges = identity.identity_edges(spark, folder).select("source_uid", "target_uid").toArrow()
+    expected = f"SELECT source_uid, target_uid FROM ({identity_sql.IDENTITY_EDGES})"
+    assert sorted(zip(*edges.to_pydict().values())) == sorted(sql_rows(expected, folder))
+
+
 @pytest.fixture
 def wide_accounts(book):
     """Two accounts with many shared identifiers, overlapping crowds, and an attached chain."""
