@@ -70,6 +70,15 @@ def test_the_latest_change_wins_in_any_order_of_arrival(spark, output, compact_a
     assert set(in_order(table.changed_keys())) == {(1,), (2,), (4,), (5,)}
 
 
+def test_a_narrowed_read_follows_rows_that_changed_into_and_out_of_it(spark, output):
+    table = KeyedTable(output, "keyed", ["id"])
+    table.start_from(spark.range(1000).withColumn("team", F.col("id") % 500))
+    swapped = literal_rows(spark, [(7, 8), (8, 7)], "id bigint, team bigint")
+    table.merge(swapped.select("*", *change_columns(F.lit(1))))
+    rows = table.read(lambda rows: rows.where("team = 7"))
+    assert in_order(rows) == [(507, 7), (8, 7)]
+
+
 def test_a_log_takes_each_entry_once_and_leaves_its_files_alone(spark, output):
     def entries(*ids):
         return literal_rows(spark, [(n, date(2026, 7, n)) for n in ids], "id int, log_date date")
