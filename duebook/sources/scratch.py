@@ -65,9 +65,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.cancelDeleteOnExit(location)
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that is released with the enclosing scope, or else with the application."""
+    return f"{_scoped_folder.get() or _new_folder(spark)}/{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute the rows once and return them without their lineage, in the session `reader`."""
     spark = reader or rows.sparkSession
-    path = f"{_scoped_folder.get() or _new_folder(spark)}/{uuid.uuid4().hex}"
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
