@@ -1,6 +1,8 @@
 """File access through Hadoop's file system layer, so that any path Spark can read works."""
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,3 +51,28 @@ def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = resolve(spark, path)
     with closing(file_system.open(location)) as stream:
         return stream.readAllBytes().decode()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root, so that it means the same to everyone."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path in the same file system, making its folder if need be."""
+    file_system, location = resolve(spark, target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(resolve(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder that readers of `parent` pass over, and that is removed after the block."""
+    folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        file_system, location = resolve(spark, folder)
+        file_system.delete(location, True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions import ColumnLike, column
 from duebook.sources import files
+from duebook.sources.layout import clustered, covering
 from duebook.sources.literals import no_rows
 from duebook.sources.scratch import materialize
 from duebook.sources.stored import Draft, Output
@@ -17,6 +18,9 @@ DELETED = "row_deleted"
 
 _VERSION_TYPE = "struct<at:timestamp_ntz,sequence:bigint>"
 
+# A table is written anew once its changes amount to this share of its rows.
+_REWRITE_SHARE = 0.25
+
 # Keeps some rows of a frame, each by its own values: a filter or a semi-join.
 Selection = Callable[[DataFrame], DataFrame]
 
@@ -69,7 +73,9 @@ class KeyedTable:
 
     A merge writes only the changes that win, so it never rewrites the table; readers lay them over
     the last whole write. Deleted keys are remembered, so that a late, older change cannot bring
-    one back. After `compact_after` merges the parts are folded into a new whole write.
+    one back. After `compact_after` merges the changes are folded into one write, and only when they
+    are a good part of the table into a new whole. Both are sorted by key, so that a reader who asks
+    for a few keys skips nearly all of their files.
     """
 
     def __init__(self, output: Output, name: str, key: Sequence[str], compact_after: int = 100):
@@ -84,13 +90,13 @@ class KeyedTable:
     def start_from(self, rows: DataFrame) -> None:
         """Store the opening rows, older than any change, unless an earlier run has done so."""
         if not self.exists():
-            self._table.replace(rows)
+            self._table.replace(clustered(rows, self._key))
 
     def read(self, only: Selection = _every_row) -> DataFrame:
         """The live rows as they are now.
 
         `only` is applied to the last whole write before the changes are laid over it, so that
-        looking up a few rows scans the table but does not shuffle it.
+        looking up a few rows does not shuffle the table.
         """
         return surviving_rows(self._versions(only))
 
@@ -112,7 +118,7 @@ class KeyedTable:
         if not self.exists():
             return self._table.draft(latest)
         if self._table.appended() >= self._compact_after:
-            self._table.replace(self._versions())
+            self._compact()
         stored = self._stored_changes()
         return self._table.draft_part(latest if stored is None else self._newer(latest, stored))
 
@@ -120,11 +126,19 @@ class KeyedTable:
         """Apply rows that carry `change_columns`. Readers see all of them or none."""
         self.draft(changes).commit()
 
+    def _compact(self) -> None:
+        whole, appended = self._table.parts()
+        if appended.count() < _REWRITE_SHARE * whole.count():
+            self._table.fold(clustered(latest_changes(appended, self._key), self._key))
+        else:
+            self._table.replace(clustered(self._versions(), self._key))
+
     def _newer(self, latest: DataFrame, stored: DataFrame) -> DataFrame:
         """Those of the `latest` changes that beat every `stored` change of their key."""
         latest = materialize(latest)
         to_beat = (
-            stored.join(latest, self._key, "left_semi")
+            stored.where(covering(latest, self._key[0]))
+            .join(latest, self._key, "left_semi")
             .groupBy(*self._key)
             .agg(F.max(VERSION).alias("to_beat"))
         )
@@ -164,31 +178,44 @@ class AppendOnlyLog:
 
     def read(self, like: DataFrame) -> DataFrame:
         """All entries, with the columns of `like`; none if nothing was ever appended."""
-        if files.exists(self._spark, self._path):
-            return self._spark.read.schema(like.schema).parquet(self._path).select(like.columns)
-        return no_rows(self._spark, like.schema)
+        return self._load([self._path] if files.exists(self._spark, self._path) else [], like)
 
-    def append(self, entries: DataFrame) -> None:
-        """Add the entries that the log does not hold yet. They may be read twice."""
-        new = entries.distinct()
-        logged = self._keys_near(entries)
-        if logged is not None:
-            new = new.join(logged, self._key, "left_anti").select(entries.columns)
-        by_day = new.hint("rebalance", self._day)
-        by_day.write.mode("append").partitionBy(self._day).parquet(self._path)
-
-    def _keys_near(self, entries: DataFrame) -> DataFrame | None:
-        """The logged keys among which repeats of the entries would be, if there are any."""
+    def near(self, entries: DataFrame) -> DataFrame:
+        """The logged entries of the days of these, within their range of the first key column."""
         folders = set(files.children(self._spark, self._path))
         if not folders:
-            return None
+            return self._load([], entries)
         leading = F.col(self._key[0])
         folder = F.concat(F.lit(f"{self._day}="), F.col(self._day).cast("string"))
         days, least, greatest = entries.agg(
             F.collect_set(folder), F.min(leading), F.max(leading)
         ).first()
         paths = [f"{self._path}/{day}" for day in sorted(folders.intersection(days))]
+        return self._load(paths, entries).where(leading.between(least, greatest))
+
+    def missing(self, entries: DataFrame) -> DataFrame:
+        """The distinct entries that the log does not hold yet. They may be read twice."""
+        new = entries.distinct().join(self.near(entries), self._key, "left_anti")
+        return new.select(entries.columns)
+
+    def append(self, entries: DataFrame) -> None:
+        """Add the `missing` entries.
+
+        They are written aside and moved in file by file. A killed write leaves finished tasks
+        behind, which the next write into the same folder would publish along with its own.
+        """
+        by_day = self.missing(entries).hint("rebalance", self._day)
+        with files.staging_folder(self._spark, self._path) as staging:
+            by_day.write.partitionBy(self._day).parquet(staging)
+            for day in self._visible(staging):
+                for name in self._visible(f"{staging}/{day}"):
+                    files.move(self._spark, f"{staging}/{day}/{name}", f"{self._path}/{day}/{name}")
+
+    def _visible(self, folder: str) -> list[str]:
+        return [name for name in files.children(self._spark, folder) if name[0] not in "._"]
+
+    def _load(self, paths: Sequence[str], like: DataFrame) -> DataFrame:
         if not paths:
-            return None
-        logged = self._spark.read.schema(entries.select(self._key).schema).parquet(*paths)
-        return logged.where(leading.between(least, greatest))
+            return no_rows(self._spark, like.schema)
+        reader = self._spark.read.schema(like.schema).option("basePath", self._path)
+        return reader.parquet(*paths).select(like.columns)

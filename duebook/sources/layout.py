@@ -6,18 +6,35 @@ nearly all of them. Unlike hash buckets, ranges let one oversized key span many
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import is_date, month_label
 from duebook.sources.stored import Output
 
+# A scan is narrowed to so many keys at most. More of them would touch most files anyway.
+_MAX_PUSHED_KEYS = 256
+
 
 def clustered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """The rows arranged for writing. End `order` with a unique column to split hot keys."""
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def covering(rows: DataFrame, name: str) -> Column:
+    """A condition that at least the values of this column meet, and that lets a scan skip files.
+
+    Parquet checks a list of values only by its least and greatest, but each equality on its own.
+    """
+    keys = rows.select(name).distinct().take(_MAX_PUSHED_KEYS + 1)
+    if not 0 < len(keys) <= _MAX_PUSHED_KEYS:
+        return F.lit(bool(keys))
+    conditions = [F.col(name) == key for (key,) in keys]
+    while len(conditions) > 1:
+        conditions = [*conditions[2:], conditions[0] | conditions[1]]
+    return conditions[0]
+
+
 def store_plans(output: Output, plans: DataFrame) -> DataFrame:
     """Store the plans for access by plan_id."""
     return output.publish("plans_by_id", clustered(plans, ["plan_id"]))

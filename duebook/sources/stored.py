@@ -22,7 +22,8 @@ _COMPLETE = "_COMPLETE"
 _SCHEMA = "_schema.json"
 _WHOLE = "whole"
 _PART = "part"
-_WRITE_NAME = re.compile(rf"(\d+)-({_WHOLE}|{_PART})")
+_FOLD = "fold"
+_WRITE_NAME = re.compile(rf"(\d+)-({_WHOLE}|{_PART}|{_FOLD})")
 
 
 class _Write(NamedTuple):
@@ -69,8 +70,9 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need, for a retention job to expire."""
-        oldest_needed = min((write.number for write in self._current()), default=0)
-        return [write.path for write in self._writes() if write.number < oldest_needed]
+        current = self._current()
+        older = [write for write in self._writes() if current and write < current[-1]]
+        return [write.path for write in older if write not in current]
 
     def draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Draft:
         """Write rows that become the whole table when the draft is committed."""
@@ -88,6 +90,10 @@ class StoredTable:
         """Add these rows, all or none, and return them as stored."""
         return self.draft_part(rows).commit()
 
+    def fold(self, rows: DataFrame) -> None:
+        """Let these rows take the place of all parts appended since the latest whole write."""
+        self._write(rows, _FOLD, ()).commit()
+
     def _writes(self) -> list[_Write]:
         names = map(_WRITE_NAME.fullmatch, files.children(self.spark, self.path))
         return sorted(_Write(int(m[1]), m[2], f"{self.path}/{m[0]}") for m in names if m)
@@ -95,7 +101,8 @@ class StoredTable:
     def _current(self) -> list[_Write]:
         current: list[_Write] = []
         for write in reversed(self._writes()):
-            if files.exists(self.spark, f"{write.path}/{_COMPLETE}"):
+            is_folded = write.label != _WHOLE and current and current[0].label == _FOLD
+            if not is_folded and files.exists(self.spark, f"{write.path}/{_COMPLETE}"):
                 current.insert(0, write)
                 if write.label == _WHOLE:
                     break

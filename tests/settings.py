@@ -1,10 +1,13 @@
 """Changing session settings for a while, and stopping a job at a chosen write."""
 
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from duebook.sources import files
 from duebook.sources.incremental import AppendOnlyLog
 from duebook.sources.stored import Draft
 
@@ -57,3 +60,42 @@ def stopped_after_append():
     with patch.object(AppendOnlyLog, "append", append_and_die):
         with pytest.raises(Exception, match="stopped on purpose"):
             yield
+
+
+@contextmanager
+def killed_before_job_commit():
+    """Expect the block to die in a write to a log, with its tasks committed but not its job."""
+    append, write = AppendOnlyLog.append, DataFrameWriter.parquet
+
+    def leave_committed_task(writer, path, **options):
+        task = Path(path) / "_temporary" / "0" / "task_202607020000000000_0001_m_000000"
+        write(writer, str(task), **options)
+        assert any(task.glob("log_date=*/*.parquet"))
+        raise RuntimeError("stopped on purpose")
+
+    @contextmanager
+    def left_behind(spark, parent):
+        yield f"{parent}/_staging-of-a-killed-job"
+
+    def append_and_die(log, entries):
+        with patch.object(DataFrameWriter, "parquet", leave_committed_task):
+            with patch.object(files, "staging_folder", left_behind, create=True):
+                append(log, entries)
+
+    with patch.object(AppendOnlyLog, "append", append_and_die):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
+@contextmanager
+def stopped_after_one_move():
+    """Expect the block to die when the first file of an append has reached the log."""
+    move = files.move
+
+    def move_and_die(*arguments):
+        move(*arguments)
+        raise RuntimeError("stopped on purpose")
+
+    with patch.object(files, "move", move_and_die):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
