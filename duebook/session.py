@@ -27,13 +27,6 @@ _OWN_SESSION = {
     "spark.sql.session.timeZone": "UTC",
     # Above 2,000 partitions Spark reports only average block sizes, which hides a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # The state of a stream that catches up on a backlog may not fit in memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows in that state costs a read for every write, and only feeds a metric.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # The graph jobs generate more classes than the default cache of 100 keeps.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Every sort and aggregation starts by zeroing one page, of up to 64 MB by default.

@@ -10,6 +10,7 @@ from duebook.operators.identity.holdings import MERCHANT_COLUMNS
 from duebook.operators.joins import FanOut, StaticSide, Tiles, lookup
 from duebook.sources.book import Book
 from duebook.sources.incremental import AppendOnlyLog, KeyedTable, change_columns
+from duebook.sources.layout import covering
 from duebook.sources.literals import no_rows
 from duebook.sources.scratch import materialize
 from duebook.sources.stored import Output
@@ -70,6 +71,16 @@ def _link_alerts(writes: DataFrame, watched: DataFrame) -> DataFrame:
     return holders.join(lanes.salted).select(*_ALERT_KEY, "first_seen_at", "write_count")
 
 
+def _added_to(stored: DataFrame, counted: DataFrame) -> DataFrame:
+    """The newly `counted` alerts, with what is `stored` for them taken into account."""
+    earlier = stored.select(*_ALERT_KEY, F.struct("first_seen_at", "write_count").alias("earlier"))
+    return counted.join(earlier, _ALERT_KEY, "left").select(
+        *_ALERT_KEY,
+        F.least("first_seen_at", "earlier.first_seen_at").alias("first_seen_at"),
+        (F.col("write_count") + F.coalesce("earlier.write_count", F.lit(0))).alias("write_count"),
+    )
+
+
 def merchant_link_alerts_stream(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -90,10 +101,14 @@ def merchant_link_alerts_stream(
         # Copies of one write compress too well to be noticed as a hot key, so they go first.
         candidates = watched_values.prefilter(batch, "id_hash").distinct()
         matches = materialize(lookup(candidates, watched_values.rows, _IDENTIFIER, "left_semi"))
-        evidence.append(matches)
-        touched = matches.select("customer_id").distinct()
-        writes = lookup(evidence.read(written), touched, "customer_id", "left_semi")
-        alerts.merge(_link_alerts(writes, watched).select("*", *change_columns(F.lit(number))))
+        new = materialize(evidence.missing(matches))
+        counted = _link_alerts(new, watched)
+        if alerts.exists():
+            touched = covering(new, "customer_id")
+            counted = _added_to(alerts.read(lambda rows: rows.where(touched)), counted)
+        # Alerts go first: a batch that comes again is then not newer, whatever the log got of it.
+        alerts.merge(counted.select("*", *change_columns(F.lit(number))))
+        evidence.append(new)
 
     consume(written, handle, output, "merchant_link_alerts", pace)
     if not alerts.exists():

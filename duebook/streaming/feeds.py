@@ -1,6 +1,5 @@
 """Reading a feed of Parquet files as a stream, and handling its batches."""
 
-import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -11,8 +10,6 @@ from duebook.sources.schemas import SCHEMAS
 from duebook.sources.scratch import materialize, scratch_scope
 from duebook.sources.stored import Output
 
-logger = logging.getLogger(__name__)
-
 
 class Pace(NamedTuple):
     """How many files make a batch, and how often to look for more; 0 for all and for never."""
@@ -39,7 +36,6 @@ def consume(
     output: Output,
     name: str,
     pace: Pace = CATCH_UP,
-    mode: str = "append",
 ) -> None:
     """Pass each batch and its number to `handle`, keeping progress under `progress/<name>`.
 
@@ -52,7 +48,7 @@ def consume(
         with scratch_scope(output.spark):
             handle(materialize(batch, output.spark), number)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(run_batch)
+    writer = stream.writeStream.foreachBatch(run_batch)
     if pace.every_seconds:
         writer = writer.trigger(processingTime=f"{pace.every_seconds} seconds")
     else:
@@ -62,6 +58,3 @@ def consume(
         query.awaitTermination()
     finally:
         query.stop()
-    states = [state for batch in query.recentProgress for state in batch.stateOperators]
-    if too_late := sum(state.numRowsDroppedByWatermark for state in states):
-        logger.warning("%s passed over %d rows that came behind the watermark", name, too_late)

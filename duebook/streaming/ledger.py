@@ -1,7 +1,8 @@
 """The ledger, and reports on it, kept live from its updates.
 
 Each job keeps its own copy of the ledger columns that it needs. An update can move an installment
-to another plan or day, and only that copy knows where the installment counted before.
+to another plan or day, and only that copy knows where the installment counted before. The keys of a
+small batch are pushed into every scan, so it reads little more than the rows that it concerns.
 """
 
 from abc import ABC, abstractmethod
@@ -24,6 +25,7 @@ from duebook.sources.incremental import (
     surviving_rows,
     with_winners,
 )
+from duebook.sources.layout import clustered, covering
 from duebook.sources.literals import no_rows
 from duebook.sources.scratch import materialize
 from duebook.sources.stored import Output
@@ -84,7 +86,10 @@ class _LiveReport(ABC):
 
     def _take_in(self, batch: DataFrame, number: int) -> None:
         draft = self.ledger.draft(batch)
-        before = self.ledger.read(lambda rows: rows.join(draft.rows, _KEY, "left_semi"))
+        changed = covering(draft.rows, _KEY)
+        before = self.ledger.read(
+            lambda rows: rows.where(changed).join(draft.rows, _KEY, "left_semi")
+        )
         self.report.merge(self.revise(before, draft.rows, number))
         draft.commit()
 
@@ -103,18 +108,17 @@ class _LiveCollections(_LiveReport):
         taken_back = before.withColumn("weight", F.lit(-1))
         put_in = surviving_rows(changes).withColumn("weight", F.lit(1))
         moved = materialize(taken_back.unionByName(put_in))
-        corrections = materialize(
-            collections.daily_collections(self.book.plans, moved, F.col("weight"))
-        )
+        plans = self.book.plans.where(covering(moved, "plan_id"))
+        corrections = materialize(collections.daily_collections(plans, moved, F.col("weight")))
         # A corrected day changes the totals of the days after it, which need the days before them.
         spans = corrections.groupBy("merchant_id").agg(
             F.min("paid_on").alias("first"), F.date_add(F.max("paid_on"), self.days).alias("end")
         )
-        day = F.col("paid_on")
+        day, corrected = F.col("paid_on"), covering(corrections, "merchant_id")
 
         def near_corrections(rows: DataFrame) -> DataFrame:
             is_near = (day > F.date_sub("first", self.days)) & (day < F.col("end"))
-            return rows.join(spans, "merchant_id").where(is_near).select(rows.columns)
+            return rows.join(spans, "merchant_id").where(corrected & is_near).select(rows.columns)
 
         nearby = self.report.read(near_corrections).select(corrections.columns)
         daily = collections.add_up(nearby.unionByName(corrections))
@@ -133,19 +137,23 @@ class _LiveStreaks(_LiveReport):
         self.report.start_from(
             no_rows(book.spark, "plan_id bigint, streak_before bigint, streak_now bigint")
         )
-        streaks = output.once(f"{self.name}/opening_streaks", lambda: longest_streaks(defaults))
+        streaks = output.once(
+            f"{self.name}/opening_streaks",
+            lambda: clustered(materialize(longest_streaks(defaults)), ["plan_id"]),
+        )
         self.opening_streaks = streaks.select("plan_id", F.col("length").alias("streak_before"))
 
     def revise(self, before: DataFrame, changes: DataFrame, number: int) -> DataFrame:
-        touched = before.select("plan_id").union(changes.select("plan_id")).distinct()
+        touched = materialize(before.select("plan_id").union(changes.select("plan_id")).distinct())
+        is_touched = covering(touched, "plan_id")
         watched = materialize(
-            touched.join(self.opening_streaks, "plan_id", "left")
+            touched.join(self.opening_streaks.where(is_touched), "plan_id", "left")
             .fillna(0, subset=["streak_before"])
             .where(F.col("streak_before") < self.length)
         )
 
         def of_watched(rows: DataFrame) -> DataFrame:
-            return lookup(rows, watched, "plan_id", "left_semi")
+            return lookup(rows.where(is_touched), watched, "plan_id", "left_semi")
 
         streaks = longest_streaks(with_winners(self.ledger.read(of_watched), changes, _KEY))
         streak_now = F.coalesce("length", F.lit(0))

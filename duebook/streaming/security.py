@@ -1,10 +1,14 @@
 """The audit trail and its alerts, kept live from the change feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import epoch_micros, from_epoch_seconds
+from duebook.functions.dates import MICROS_PER_SECOND, epoch_micros, from_epoch_seconds
+from duebook.functions.numbers import floor_to
 from duebook.operators.governance import audit
+from duebook.operators.joins import StaticSide
 from duebook.rules import BURST_SECONDS, BURST_THRESHOLD, NIGHT_END_HOUR, NIGHT_START_HOUR
 from duebook.sources.book import Book
 from duebook.sources.incremental import AppendOnlyLog, KeyedTable, change_columns
@@ -12,8 +16,8 @@ from duebook.sources.literals import no_rows
 from duebook.sources.stored import Output
 from duebook.streaming.feeds import CATCH_UP, Pace, consume, read_feed
 
-# Burst windows start this often, and an update that took longer than this to arrive is ignored.
-WINDOW_STEP = "10 seconds"
+# Burst windows start every so many seconds, and an update that took longer to arrive is ignored.
+WINDOW_STEP = 10
 ALLOWED_DELAY = "2 minutes"
 
 
@@ -55,32 +59,41 @@ def off_hours_alerts(
     return _keep_log(alerts, output, "off_hours_alerts", "change_id", pace).drop("log_date")
 
 
-def _timed_by(updates: DataFrame, instant: str) -> DataFrame:
-    event_time = F.timestamp_micros(epoch_micros(instant)).alias("event_time")
-    timed = updates.select("actor", "customer_id", event_time)
-    return timed.withWatermark("event_time", ALLOWED_DELAY)
+def _day_of(seconds: Column) -> Column:
+    return from_epoch_seconds(seconds).cast("date")
 
 
-def customers_per_window(feed: DataFrame, seconds: int = BURST_SECONDS) -> DataFrame:
-    """For a stream in order of arrival: the distinct customers each actor updated per window."""
+def _sightings(feed: DataFrame, seconds: int) -> DataFrame:
+    """The updates that came in time, each in a `slot` of time that no edge of a window cuts."""
     deadline = F.col("changed_at") + F.expr(f"INTERVAL {ALLOWED_DELAY}")
+    start = floor_to(epoch_micros("changed_at"), math.gcd(seconds, WINDOW_STEP) * MICROS_PER_SECOND)
+    slot = F.round(start / MICROS_PER_SECOND).cast("long")
     updates = audit.profile_updates(feed).where(F.col("received_at") <= deadline)
-    # Spark follows the slowest watermark. This one has no rows and runs on arrival times, so a
-    # write dated in the future cannot close the windows that are still filling.
-    arrival_clock = _timed_by(updates, "received_at").where(F.col("event_time").isNull())
-    window = F.window("event_time", f"{seconds} seconds", WINDOW_STEP)
-    return (
-        _timed_by(updates, "changed_at")
-        .union(arrival_clock)
-        .select("actor", "customer_id", window)
-        .dropDuplicates(["actor", "window", "customer_id"])
-        .groupBy("actor", "window")
+    return updates.select(
+        slot.alias("slot"), "actor", "customer_id", _day_of(slot).alias("log_date")
+    )
+
+
+def _bursts(sightings: DataFrame, seconds: int, threshold: int) -> DataFrame:
+    """The windows in which an actor was seen with more than `threshold` distinct customers."""
+    slot, latest = F.col("slot"), floor_to("slot", WINDOW_STEP)
+    starts = F.sequence(latest, latest - seconds, F.lit(-WINDOW_STEP))
+    start = F.explode(F.filter(starts, lambda start: slot < start + seconds)).alias("start")
+    # Counts per slot bound a window's customers, and rule out nearly all windows at little cost.
+    busy = (
+        sightings.groupBy("actor", "slot")
         .count()
-        .select(
-            "actor",
-            from_epoch_seconds(F.unix_seconds("window.start")).alias("window_start"),
-            F.col("count").alias("customers_updated"),
-        )
+        .select("actor", start, "count")
+        .groupBy("actor", "start")
+        .agg(F.sum("count").alias("sightings"))
+        .where(F.col("sightings") > threshold)
+    )
+    return (
+        StaticSide(busy)
+        .prefilter(sightings.select("actor", start, "customer_id"), ["actor", "start"])
+        .groupBy("actor", from_epoch_seconds("start").alias("window_start"))
+        .agg(F.count_distinct("customer_id").alias("customers_updated"))
+        .where(F.col("customers_updated") > threshold)
     )
 
 
@@ -97,14 +110,24 @@ def update_burst_stream(
 
     Windows of `seconds` start every ten seconds, and one raises its alert as soon as it has seen
     more than `threshold` distinct customers. Updates that arrive over two minutes late are left to
-    `update_burst_alerts`. Returns one row per actor and window with the latest count.
+    `update_burst_alerts`; all others count, in whatever order and batches their files come.
+    Returns one row per actor and window with the latest count.
     """
     output = Output(spark, output_dir)
-    counts = customers_per_window(read_feed(Book(spark, data_dir), "change_feed", pace), seconds)
+    sightings = _sightings(read_feed(Book(spark, data_dir), "change_feed", pace), seconds)
+    seen = AppendOnlyLog(output, "burst_sightings", ["slot", "actor", "customer_id"])
     alerts = KeyedTable(output, "burst_alerts", ["actor", "window_start"])
-    # A window's count only grows, so it serves as the version of its alert.
-    raised = counts.where(F.col("customers_updated") > threshold).select(
-        "*", *change_columns("customers_updated")
-    )
-    consume(raised, lambda batch, _: alerts.merge(batch), output, "burst_alerts", pace, "update")
-    return alerts.read() if alerts.exists() else no_rows(spark, counts.schema)
+
+    def handle(batch: DataFrame, _: int) -> None:
+        seen.append(batch)
+        first, last = F.col("slot") - seconds, F.col("slot") + seconds
+        reach = batch.withColumn("log_date", F.explode(F.sequence(_day_of(first), _day_of(last))))
+        reach = reach.withColumn("slot", F.explode(F.array(first, last)))
+        # A window's count only grows, so it serves as the version of its alert.
+        bursts = _bursts(seen.near(reach), seconds, threshold)
+        alerts.merge(bursts.select("*", *change_columns("customers_updated")))
+
+    consume(sightings, handle, output, "burst_sightings", pace)
+    if not alerts.exists():
+        return _bursts(seen.read(sightings), seconds, threshold)
+    return alerts.read()

@@ -18,11 +18,9 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 def interrupted(spark, book, output_dir):
     """Run a stream over a first file, let `stop` end it on a second, and finish with a third."""
 
-    def run(job, feed, sql, stop, in_arrival_order=False):
+    def run(job, feed, sql, stop):
         tables = awkward_tables()
         rows = tables[feed]
-        if in_arrival_order:
-            rows.sort(key=lambda row: row["received_at"])
         folder = book(**(tables | {feed: rows[:200]}))
         job(spark, folder, output_dir=output_dir, pace=FILE_BY_FILE)
         add_file(folder, feed, rows[200:400])
@@ -79,7 +77,15 @@ def test_a_batch_that_was_logged_just_before_a_stop_is_not_logged_again(interrup
 
 def test_burst_windows_resume_to_the_batch_result(interrupted):
     job, sql = security.update_burst_stream, security_sql.BURST_WINDOWS
-    interrupted(job, "change_feed", sql, stopped_at("burst_alerts"), in_arrival_order=True)
+    interrupted(job, "change_feed", sql, stopped_at("burst_alerts"))
+
+
+def test_a_file_that_lands_late_still_raises_its_alerts_across_midnight(spark, book):
+    midnight = 12 * 3600
+    folder = book(change_feed=[change(1, midnight + 5, 1), change(9, midnight + 9000, 9)])
+    add_file(folder, "change_feed", [change(key, midnight - 15, key) for key in (2, 3)])
+    alerts = security.update_burst_stream(spark, folder, pace=FILE_BY_FILE, threshold=2, seconds=36)
+    assert sorted(in_order(alerts)) == [("agent", at(midnight + start), 3) for start in (-30, -20)]
 
 
 def test_a_write_dated_in_the_future_does_not_hide_a_burst(spark, book, output_dir):
