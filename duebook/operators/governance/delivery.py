@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructType
 from duebook.functions.masking import blank_to_null
 from duebook.functions.records import is_number, split_record
 from duebook.operators.governance.quality import OPTIONAL_COLUMNS
-from duebook.operators.joins import lookup
+from duebook.operators.joins import StaticSide, lookup
 from duebook.sources.schemas import BOOK_SCHEMAS
 from duebook.sources.scratch import materialize
 
@@ -62,7 +62,11 @@ def judge_lines(lines: DataFrame, taken_keys: DataFrame | None = None) -> DataFr
     judged = lookup(parsed, repeats, key, "left")
     verdicts = [F.when(F.col("line_id") > F.col("first_line"), "duplicate_key"), F.col("outcome")]
     if taken_keys is not None:
-        judged = lookup(judged, taken_keys.withColumn("taken", F.lit("existing_key")), key, "left")
+        # A delivery is small beside the stored keys, which are therefore narrowed where they lie.
+        delivered = StaticSide(parsed.where(is_read).select(key).distinct())
+        least, greatest = delivered.rows.agg(F.min("row_key"), F.max("row_key")).first()
+        taken = delivered.prefilter(taken_keys.where(F.col("row_key").between(least, greatest)), key)
+        judged = lookup(judged, taken.withColumn("taken", F.lit("existing_key")), key, "left")
         verdicts.insert(0, F.col("taken"))
     return materialize(judged.withColumn("outcome", F.coalesce(*verdicts)).select(parsed.columns))
 

@@ -32,13 +32,14 @@ def rebuild_book(
     *,
     output_dir: str | None = None,
     expected_counts: Mapping[str, int] | None = None,
-    line_breaks: bool = True,
+    line_breaks: bool | None = None,
 ) -> DataFrame:
     """Load the five tables afresh from the `<table>.csv` files in the input folder.
 
     Nothing is replaced if a primary key is missing or repeated, or a row count differs from
     `expected_counts`. Returns the rows and characters stored for each table. The output folder can
-    serve as the input folder of the other jobs.
+    serve as the input folder of the other jobs. Saying whether values hold `line_breaks` saves the
+    pass that looks for them; files without any are split among tasks.
     """
     output = Output(spark, output_dir)
 

@@ -1,6 +1,7 @@
 """The book as CSV files: a header line, double quotes where needed, inner quotes doubled."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duebook.sources import files
 from duebook.sources.schemas import BOOK_SCHEMAS
@@ -21,14 +22,24 @@ def write_csv(rows: DataFrame, folder: str, table: str) -> None:
     rows.write.options(**CSV_FORMAT).csv(f"{folder}/{table}.csv")
 
 
-def read_csv(spark: SparkSession, folder: str, table: str, line_breaks: bool = True) -> DataFrame:
+def _has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether some line ends inside quotes. All parts of a file are searched at once."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(quotes % 2 == 1).count() > 0
+
+
+def read_csv(
+    spark: SparkSession, folder: str, table: str, line_breaks: bool | None = None
+) -> DataFrame:
     """Read the file or folder `<table>.csv`, failing on the first record that does not fit.
 
-    While values may hold `line_breaks`, each file is read by one task. Without, large files are
-    split.
+    Large files are split among tasks, unless values hold `line_breaks`; then each file is one task.
+    If that is not known, an extra pass finds out.
     """
     path = f"{folder}/{table}.csv"
     if table in _SHORT_NAMES and not files.exists(spark, path):
         path = f"{folder}/{_SHORT_NAMES[table]}.csv"
+    if line_breaks is None:
+        line_breaks = _has_line_breaks(spark, path)
     reader = spark.read.schema(BOOK_SCHEMAS[table]).options(**CSV_FORMAT)
     return reader.csv(path, mode="FAILFAST", enforceSchema=False, multiLine=line_breaks)

@@ -7,12 +7,13 @@ import pytest
 from duebook.operators.governance.quality import BrokenBookError
 from duebook.plans import loading
 from duebook.sources.book import Book
-from duebook.sources.csv_files import write_csv
+from duebook.sources.csv_files import read_csv, write_csv
 from duebook.sources.schemas import BOOK_SCHEMAS
 from duebook.sources.stored import Output
 from tests.awkward import awkward_tables
 from tests.books import csv_lines, installment, merchant
 from tests.comparing import final_plan, in_order
+from tests.settings import settings
 
 
 def test_every_value_survives_the_trip_through_csv(spark, book, tmp_path, output_dir):
@@ -47,6 +48,17 @@ def write_files(folder: Path, *plan_lines: str) -> str:
     return str(folder)
 
 
+def test_a_single_file_is_split_unless_a_value_holds_a_line_break(spark, tmp_path):
+    lines = [f'{key},1,1,"pay ""in"", 4",4,40.0,40.0,0,2026-01-15,active' for key in range(999)]
+    plain = write_files(tmp_path / "plain", *lines)
+    broken = write_files(tmp_path / "broken", *lines, '999,1,1,"a\nb",4,1,1,0,2026-01-15,active')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        split, whole = (read_csv(spark, folder, "payment_plans") for folder in (plain, broken))
+        assert split.selectExpr("spark_partition_id()").distinct().count() > 10
+        assert in_order(split.groupBy("product_type").count()) == [('pay "in", 4', 999)]
+        assert in_order(whole.where("plan_id = 999").select("product_type")) == [("a\nb",)]
+
+
 def test_a_faulty_load_replaces_nothing(spark, tmp_path, output_dir):
     def load(name, *lines, **options):
         folder = write_files(tmp_path / name, *lines)
