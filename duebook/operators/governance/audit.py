@@ -211,13 +211,18 @@ def sequence_gaps(rows: DataFrame, number: str) -> DataFrame:
 def stratified_sample(feed: DataFrame, per_stratum: int = SAMPLE_PER_STRATUM) -> DataFrame:
     """Per table and operation, the audited writes whose ids have the least SHA-256, with weights.
 
-    Spark applies the limit inside every task before the shuffle, for samples up to
-    `spark.sql.optimizer.windowGroupLimitThreshold`, so a stratum never meets in one place.
+    Spark cuts a small sample inside every task before the shuffle. For a larger one the strata are
+    numbered in slices, so a stratum never meets in one place.
     """
-    stratum = ["target_table", "operation"]
+    stratum, digest = ["target_table", "operation"], F.sha2(F.col("change_id").cast("string"), 256)
     writes = audited_writes(feed).select("change_id", *stratum).distinct()
-    by_digest = Window.partitionBy(*stratum).orderBy(F.sha2(F.col("change_id").cast("string"), 256))
-    drawn = writes.withColumn("draw", F.row_number().over(by_digest))
+    small = int(feed.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if per_stratum <= small:
+        by_digest = Window.partitionBy(*stratum).orderBy(digest)
+        drawn = writes.withColumn("draw", F.row_number().over(by_digest))
+    else:
+        sliced = SlicedGroups.by_sampling(writes.withColumn("digest", digest), stratum, ["digest"])
+        drawn = sliced.with_running_total("draw", F.lit(1)).rows
     sizes = writes.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))
     return (

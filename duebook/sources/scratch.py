@@ -34,11 +34,11 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """The folder that a job was told to write to, or else a new one in the shared folder."""
+    """The folder that a job was told to write to, or else one that ends with the application."""
     if output_dir is not None:
         return str(output_dir).rstrip("/")
-    folder = f"{shared_root(spark)}/duebook-output-{uuid.uuid4().hex}"
-    logger.info("No output folder was given; writing to %s", folder)
+    folder = _new_folder(spark)
+    logger.info("No output folder was given; %s is kept only until the application ends", folder)
     return folder
 
 

@@ -33,13 +33,20 @@ def cluster_like(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_book():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def test_data():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_book():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def sample_book(test_data):
+    return str(test_data / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_book(test_data):
+    return str(test_data / "sf0.1")
 
 
 @pytest.fixture(scope="session")
