@@ -178,9 +178,10 @@ def _close_pairs(lists: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarra
         yield np.stack([one[linked], other[linked]])
 
 
-def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[workers.Columns]:
+def _forests(found: Iterator[np.ndarray]) -> Iterator[workers.Columns]:
+    """Rows `one`, `other` that connect the same as the links, of which few are held at a time."""
     held = np.zeros((2, 0), np.int64)
-    for links in (links for lists in batches for links in _close_pairs(lists, max_distance)):
+    for links in found:
         held = np.hstack([held, links])
         if held.shape[1] > 2 * _AT_ONCE:
             held = _spanning_forest(held)
@@ -190,6 +191,20 @@ def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[wo
     yield dict(zip(("one", "other"), _spanning_forest(held)))
 
 
+def _links(candidates: DataFrame, max_distance: int) -> DataFrame:
+    """Few links `one`, `other` that connect all candidates within the distance."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[workers.Columns]:
+        return _forests(links for lists in batches for links in _close_pairs(lists, max_distance))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[workers.Columns]:
+        return _forests(np.stack([end.to_numpy() for end in links.columns]) for links in batches)
+
+    # A fingerprint turns up in the forest of every task that has one of its signatures.
+    forests = workers.map_batches(candidates, verify, "one long, other long")
+    return workers.map_batches(forests.repartition("one"), merge, "one long, other long")
+
+
 def _leaders(printed: DataFrame, max_distance: int, tile: int) -> DataFrame:
     """For each distinct `fingerprint`, the `leader` of its component: the least `_member`."""
     if not 0 <= max_distance < 32:
@@ -197,9 +212,7 @@ def _leaders(printed: DataFrame, max_distance: int, tile: int) -> DataFrame:
     least_ids = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
     # The rows are few and narrow, but each is about to become 64.
     distinct = materialize(least_ids).repartition(shuffle_partitions(printed), "fingerprint")
-    candidates = _candidates(distinct, max_distance, tile)
-    verify = partial(_verify, max_distance=max_distance)
-    links = workers.map_batches(candidates, verify, "one long, other long")
+    links = _links(_candidates(distinct, max_distance, tile), max_distance)
 
     # XXH64 permutes the 64-bit integers; it breaks up the order of similar fingerprints.
     roots = connected_roots(links.select(*(F.xxhash64(end).alias(end) for end in links.columns)))
