@@ -109,15 +109,26 @@ def _generalise(
     return _with_wildcards(tokens, bounds, support < backbone_support[line])
 
 
+def _holders(group: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """For each line, the number of different texts that have a line in its group."""
+    return np.bincount(np.unique(group.astype(np.int64) << 32 | text) >> 32)[group]
+
+
 def _mine_cell(cell: pa.RecordBatch, rules: TemplateRules) -> workers.Columns:
     """Of the lines of some whole leaves, those with a recurring template."""
+    # Most of the text lies in leaves that too few documents reach for anything to recur there.
+    leaf = cell["leaf"].dictionary_encode().indices.to_numpy()
+    text = cell["document"].field("text_hash").dictionary_encode().indices.to_numpy()
+    shared = _holders(leaf, text) >= rules.min_documents
+    cell, leaf, text = cell.filter(shared), leaf[shared], text[shared]
+
     lines = cell["line"].dictionary_encode()
     line = lines.indices.to_numpy()
     leaf_of_line = np.empty(len(lines.dictionary), np.int32)
-    leaf_of_line[line] = cell["leaf"].dictionary_encode().indices.to_numpy()
+    leaf_of_line[line] = leaf
     tokens, bounds = arrays.flatten(pc.split_pattern(lines.dictionary, " "))
 
-    leaf_lengths = np.zeros(leaf_of_line.max() + 1, np.int64)
+    leaf_lengths = np.zeros(leaf.max(initial=0) + 1, np.int64)
     leaf_lengths[leaf_of_line] = np.diff(bounds)
     slot = arrays.bounds_of(leaf_lengths)[leaf_of_line].repeat(np.diff(bounds))
     slot += arrays.places(bounds)
@@ -125,9 +136,7 @@ def _mine_cell(cell: pa.RecordBatch, rules: TemplateRules) -> workers.Columns:
     templates = _generalise(tokens, bounds, np.bincount(entry)[entry], rules).dictionary_encode()
 
     template = templates.indices.to_numpy()[line]
-    text = cell["document"].field("text_hash").dictionary_encode().indices.to_numpy()
-    holders = np.bincount(np.unique(template.astype(np.int64) << 32 | text) >> 32)
-    recurs = holders[template] >= rules.min_documents
+    recurs = _holders(template, text) >= rules.min_documents
     found = cell.filter(recurs)
     named = _named(templates.dictionary, template[recurs])
     return {"document": found["document"], "line_no": found["line_no"], **named}
@@ -176,7 +185,7 @@ def _document() -> Column:
 
 
 def _mine(docs: DataFrame, rules: TemplateRules, cell_tokens: int) -> DataFrame:
-    """`document`, `line_no`, `template_id` and `template` of at least all lines that recur."""
+    """Stored `document`, `line_no`, `template_id` and `template` of at least the recurring lines."""
     keyed = docs.select(_document().alias("doc_id"), "text")
     place = f"document {keyed.schema['doc_id'].dataType.simpleString()}, line_no int"
     leaf = F.xxhash64("n_tokens", F.substring_index("line", " ", rules.leading_tokens))
@@ -201,16 +210,18 @@ def _mine(docs: DataFrame, rules: TemplateRules, cell_tokens: int) -> DataFrame:
         partial(_mine_cell, rules=rules),
         f"{place}, template_id long, template string",
     )
+    mined = materialize(mined)
     if not any_large:
         return mined
-    return mined.unionByName(_mine_by_joins(lookup(lines, large, "leaf", "left_semi"), rules))
+    joined = _mine_by_joins(lookup(lines, large, "leaf", "left_semi"), rules)
+    return mined.unionByName(materialize(joined))
 
 
 def find_templates(
     docs: DataFrame, rules: TemplateRules = TemplateRules(), cell_tokens: int = CELL_TOKENS
 ) -> Templates:
     """The `catalog` of recurring templates (`template_id`, `template`, `documents`) and their lines."""
-    mined = materialize(_mine(docs, rules, cell_tokens))
+    mined = _mine(docs, rules, cell_tokens)
     doc_id, text_hash = F.col("document.id"), F.col("document.text_hash")
     earliest = F.struct(doc_id.isNull(), doc_id, text_hash.alias("text_hash"), "line_no")
     catalog = materialize(
