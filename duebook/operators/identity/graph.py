@@ -22,6 +22,11 @@ def digest(*parts: ColumnLike) -> Column:
     return F.unhex(F.sha2(F.concat(*(column(part).cast("binary") for part in parts)), 256))
 
 
+def rarity() -> Column:
+    """The weight of a tie through an identifier: 1 for two `holders`, falling slowly but never 0."""
+    return 1 / F.log2("holders")
+
+
 def repeated(rows: DataFrame, key: Sequence[str], count: str) -> DataFrame:
     """The rows whose key occurs more than once, with the number of its rows as `count`."""
     counts = rows.groupBy(*key).agg(F.count("*").alias(count))
@@ -45,27 +50,39 @@ def _linked_pairs(sources: DataFrame, targets: DataFrame) -> DataFrame:
     return ends.toDF("source_uid", "target_uid")
 
 
+def _paired(held: DataFrame) -> DataFrame:
+    """Edges between the `node`s of each `account`, and the loops of those that have any."""
+    leads_away = F.col("node") != F.col("next")
+    return (
+        held.join(held.withColumnRenamed("node", "next"), "account")
+        .where(leads_away)
+        .withColumn("next", F.explode(F.array("node", "next")))
+        .groupBy("node", "next")
+        .agg(F.when(leads_away, F.min("account")).alias("via"))
+    )
+
+
 def _tagged(claimed: DataFrame) -> DataFrame:
     """Add `tag`, a short hash of the identifier that is cheap to shuffle but may collide."""
     return claimed.withColumn("tag", F.xxhash64("id_type", "id_value"))
 
 
-def _possibly_shared(tagged: DataFrame, accounts: Accounts) -> DataFrame:
-    """The confirmed claims whose tag occurs more than once, with their values hashed.
+def _possibly_shared(tagged: DataFrame, accounts: Accounts, id_hash: Column) -> DataFrame:
+    """The confirmed claims whose tag occurs more than once, with `id_hash` for their values.
 
     Nearly all values occur once. Counting tags sets those aside, so that only the rest need their
     full digest.
     """
     recurring = materialize(tagged.groupBy("tag").count().where(F.col("count") > 1))
     candidates = lookup(tagged, recurring, "tag", "left_semi").select(
-        "account", "id_type", token("id_value").alias("id_hash")
+        "account", "id_type", id_hash.alias("id_hash")
     )
     return confirmed(candidates, accounts).withColumn("identifier", digest("id_hash", "id_type"))
 
 
 def shared_holdings(claimed: DataFrame, accounts: Accounts) -> DataFrame:
     """The rows of a `LinkGraph`, not yet stored, less repeated claims and unknown accounts."""
-    held = materialize(_possibly_shared(_tagged(claimed), accounts))
+    held = materialize(_possibly_shared(_tagged(claimed), accounts, token("id_value")))
     return repeated(held, ["identifier"], "holders")
 
 
@@ -98,13 +115,14 @@ class LinkGraph:
         """The graph of `accounts`, which differ from this graph's only in the `touched` uids.
 
         Untouched accounts keep their holdings, and can gain a link only through an identifier that
-        a touched account holds now. Only those identifiers are looked up in the book.
+        a touched account holds now. Only those identifiers are looked up in the book, in which they
+        must be hashed already.
         """
         tagged = _tagged(claims(accounts))
         tags = lookup(tagged, touched, "account", "left_semi").select("tag").distinct()
         related = materialize(lookup(tagged, materialize(tags), "tag", "left_semi"))
         kept = lookup(self.holdings.drop("holders"), touched, "account", "left_anti")
-        held = kept.unionByName(_possibly_shared(related, accounts)).distinct()
+        held = kept.unionByName(_possibly_shared(related, accounts, F.col("id_value"))).distinct()
         return LinkGraph.of_identifiers(materialize(held))
 
     def bridges(self) -> DataFrame:
@@ -132,10 +150,27 @@ class LinkGraph:
 
     def within(self, labels: DataFrame) -> "LinkGraph":
         """The links between accounts that have the same `component_id` in `labels`."""
-        placed = lookup(self.holdings, labels.select("account", "component_id"), "account")
+        placed = self.holdings.join(labels.select("account", "component_id"), "account")
         local_identifier = digest("identifier", "component_id")
         return LinkGraph.of_identifiers(placed.withColumn("identifier", local_identifier))
 
+    def small_component(self, uid: str, max_hops: int) -> "LinkGraph | None":
+        """The account's whole component, if a search finds its end within `max_hops` links."""
+        reached = StaticSide(self.holdings.where(F.col("account") == uid))
+        for key in ["identifier", "account"] * max_hops:
+            if not reached.is_small:
+                break
+            before, reached = reached, StaticSide(reached.prefilter(self.holdings, key))
+            if reached.size == before.size:
+                return LinkGraph(reached.rows)
+        return None
+
+    def around(self, uid: str, max_hops: int) -> "LinkGraph":
+        """The holdings of the accounts within `max_hops` links of this one."""
+        offers = self.holdings.where(F.col("account") == uid).withColumn("message", F.lit(0))
+        reached = self.spread(offers, max_hops)
+        return LinkGraph(materialize(lookup(self.holdings, reached, "account", "left_semi")))
+
     def links(self) -> DataFrame:
         """Every direct link in both directions, as `source_uid` and `target_uid`.
 
@@ -177,28 +212,23 @@ class LinkGraph:
             heard = lookup(held, arrived, "node")
         return heard.groupBy("account", *apart).agg(least)
 
-    def _hop(self) -> list[StaticSide]:
+    def _hop(self) -> propagation.Hop:
         """The edges that lead from an identifier, `via` a holder, to the holder's other ones.
 
-        That is one table, unless some account has too many identifiers to pair them up. Then the
-        accounts are nodes as well, and a hop takes two tables. Identifiers whose holders share
-        nothing else have no edges, and so take no part in the hops.
+        An account with too many identifiers to pair them up is a node of its own instead.
+        Identifiers whose holders share nothing else have no edges, and so take no part in the hops.
         """
-        node = F.col("identifier").alias("node")
-        held = self.holdings.select(node, "account")
-        if held.groupBy("account").count().where(F.col("count") > WIDE_ACCOUNT).isEmpty():
-            leads_away = F.col("node") != F.col("next")
-            edges = (
-                held.join(held.toDF("next", "account"), "account")
-                .where(leads_away)
-                .withColumn("next", F.explode(F.array("node", "next")))
-                .groupBy("node", "next")
-                .agg(F.when(leads_away, F.min("account")).alias("via"))
-            )
-            return [StaticSide(edges)]
-        held = self.bridges().select(node, "account")
+        held = self.holdings.select(F.col("identifier").alias("node"), "account")
+        wide = held.groupBy("account").count().where(F.col("count") > WIDE_ACCOUNT)
+        if wide.isEmpty():
+            return propagation.Hop(StaticSide(_paired(held)))
+        wide = materialize(wide)
+        spokes = lookup(held, wide, "account", "left_semi")
         holder, nobody = F.col("account").cast("binary"), F.lit(None).cast("string")
-        loops = held.select("node").distinct().withColumns({"next": F.col("node"), "via": nobody})
-        inward = held.select("node", holder, nobody)
-        outward = held.select(holder, "node", "account")
-        return [StaticSide(loops.union(inward)), StaticSide(loops.union(outward))]
+        edges = (
+            _paired(lookup(held, wide, "account", "left_anti"))
+            .union(spokes.select("node", "node", nobody))
+            .union(spokes.select(holder, "node", "account"))
+        )
+        inward = spokes.select("node", holder.alias("next"), nobody.alias("via"))
+        return propagation.Hop(StaticSide(edges), StaticSide(inward))

@@ -3,9 +3,9 @@
 Agreeing on a value is worth more the fewer accounts hold it. How often two accounts of one party
 agree on each attribute is learnt by expectation-maximisation.
 
-Pairs within a crowd are not enumerated. Each account is paired with the least account that shares
-each combination of its values. If two accounts match on some values, both match that third one at
-least as well, so the scored pairs connect the same parties, at any threshold, as all pairs would.
+Every pair that shares an identifier is scored, but no pairs are listed. A group is a combination of
+values, at most one per attribute, with all accounts that hold it. Further agreement never lowers a
+score, so a pair has exactly the score of the best group that both are in.
 """
 
 import math
@@ -14,8 +14,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.functions.accounts import customer_uid, merchant_uid
 from duebook.functions.numbers import total
-from duebook.operators.identity.graph import WIDE_ACCOUNT, LinkGraph, digest, neighbours
+from duebook.operators.identity.graph import LinkGraph, digest
 from duebook.operators.identity.holdings import (
     LINKING_KINDS,
     WEAK_KINDS,
@@ -30,7 +31,10 @@ from duebook.sources.scratch import materialize
 
 ATTRIBUTES = LINKING_KINDS + WEAK_KINDS
 
-_MAX_ITERATIONS = 25
+_INSTRUMENTS = ("card", "bank")
+_OWN_ATTRIBUTES = [name for name in ATTRIBUTES if name not in _INSTRUMENTS]
+
+_MAX_ITERATIONS = 500
 _TOLERANCE = 0.005
 
 
@@ -42,6 +46,7 @@ class MatchModel:
     matches: float
     same_party: dict[str, float]
     by_chance: dict[str, float]
+    converged: bool = False
 
     def disagreement_bits(self, attribute: str) -> float:
         """The evidence in not agreeing on the attribute; never in favour of a match."""
@@ -73,54 +78,82 @@ class MatchModel:
             "attribute string, same_party_rate double, chance_rate double, "
             "agreement_bits double, disagreement_bits double"
         )
-        return literal_rows(spark, rows, schema)
+        return literal_rows(spark, rows, schema).withColumn("converged", F.lit(self.converged))
 
 
-def _anchored_pairs(held: DataFrame) -> DataFrame:
-    """Each `account` with the least `source` that shares a combination of its values."""
-    combinations = held.groupBy("account").agg(
-        *(
-            F.collect_list(F.when(F.col("id_type") == kind, F.col("identifier"))).alias(kind)
-            for kind in ATTRIBUTES
-        )
-    )
-    for kind in ATTRIBUTES:
-        combinations = combinations.withColumn(kind, F.explode(F.array_append(kind, F.lit(b""))))
-    keyed = materialize(
-        combinations.where(F.length(F.concat(*LINKING_KINDS)) > 0).select(
-            "account", digest(*ATTRIBUTES).alias("combination")
-        )
-    )
-    anchors = keyed.groupBy("combination").agg(F.min("account").alias("source"))
-    return lookup(keyed, anchors, "combination").select("source", "account")
+def _member_set() -> Column:
+    """Aggregate: the `size` of a set of accounts, and a 128-bit hash of it."""
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "account")) for seed in range(2)]
+    return F.struct(F.count("*").alias("size"), *hashes).alias("members")
+
+
+def _distinctive(instruments: DataFrame) -> DataFrame:
+    """Of the cards, or bank accounts, with exactly the same holders, only one; it says as much."""
+    sets = instruments.groupBy("id_type", "value").agg(_member_set())
+    chosen = sets.groupBy("id_type", "members").agg(F.min("value").alias("value"))
+    return materialize(lookup(instruments, chosen, "value", "left_semi"))
 
 
-def _compared_pairs(graph: LinkGraph) -> DataFrame:
-    """Candidate pairs, with the holders of the rarest value they agree on in each attribute."""
-    is_linking = F.col("id_type").isin(*LINKING_KINDS)
-    linking = graph.holdings.where(is_linking)
-    held = materialize(
-        lookup(graph.holdings.drop("id_hash"), linking.groupBy("account").count(), "account")
+def _card_with_bank(cards: DataFrame, banks: DataFrame) -> DataFrame:
+    """Each `account` with every `card` and `bank` that it may have in common with another one.
+
+    Of a card's holders, the one with the most bank accounts only looks up what the others list, so
+    one hoarder's cards are never multiplied by its bank accounts.
+    """
+    holders = lookup(cards, banks.groupBy("account").count(), "account")
+    widest = holders.groupBy("card").agg(F.max(F.struct("count", "account")).account.alias("widest"))
+    others = lookup(holders, widest, "card").where(F.col("account") != F.col("widest"))
+    listed = materialize(others.join(banks, "account"))
+    asked = listed.select(F.col("widest").alias("account"), "card", "bank").distinct()
+    found = asked.join(banks, ["account", "bank"], "left_semi")
+    return found.unionByName(listed.select(found.columns))
+
+
+def _memberships(graph: LinkGraph) -> DataFrame:
+    """Each `account` under every `combination` of its shared values that has an identifier.
+
+    The column of an attribute counts the holders of the value, and is null if it is left out.
+    """
+    kind, value = F.col("id_type"), F.struct("identifier", "holders").alias("value")
+    linked = graph.holdings.where(kind.isin(*LINKING_KINDS)).select("account").distinct()
+    held = lookup(graph.holdings, linked, "account", "left_semi").select("account", kind, value)
+    instruments = _distinctive(held.where(kind.isin(*_INSTRUMENTS)))
+    cards, banks = (
+        instruments.where(kind == name).select("account", F.col("value").alias(name))
+        for name in _INSTRUMENTS
     )
-    is_wide = F.col("count") > WIDE_ACCOUNT
-    # An account with too many identifiers to combine is compared with all of its neighbours.
-    direct = neighbours(held.where(is_wide & is_linking), linking)
-    pairs = _anchored_pairs(held.where(~is_wide)).unionByName(direct.select("source", "account"))
-    of_source = held.select(F.col("account").alias("source"), "identifier")
-    looked_up = (
-        pairs.distinct()
-        .join(held.where(~(is_wide & is_linking)), "account")
-        .join(of_source, ["source", "identifier"], "left_semi")
+    profiles = held.groupBy("account").agg(
+        *(F.max(F.when(kind == name, F.col("value"))).alias(name) for name in _OWN_ATTRIBUTES)
     )
-    rarest = [
-        F.min(F.when(F.col("id_type") == kind, F.col("holders"))).alias(kind) for kind in ATTRIBUTES
-    ]
-    ends = [
-        F.least("source", "account").alias("left_uid"),
-        F.greatest("source", "account").alias("right_uid"),
-    ]
-    agreements = looked_up.unionByName(direct).where(F.col("source") != F.col("account"))
-    return agreements.groupBy(ends).agg(*rarest)
+    combined = _card_with_bank(cards, banks)
+    for fewer in (cards, banks, linked):
+        combined = combined.unionByName(fewer, allowMissingColumns=True)
+    combined = lookup(combined, profiles, "account")
+    for name in _OWN_ATTRIBUTES:
+        combined = combined.withColumn(name, F.explode(F.array_distinct(F.array(name, F.lit(None)))))
+    identifiers = [F.coalesce(F.col(name).identifier, F.lit(b"")) for name in ATTRIBUTES]
+    return combined.where(F.coalesce(*LINKING_KINDS).isNotNull()).select(
+        "account",
+        digest(*identifiers).alias("combination"),
+        *(F.col(name).holders.alias(name) for name in ATTRIBUTES),
+    )
+
+
+def _patterns(groups: DataFrame) -> DataFrame:
+    """How many `pairs` agree on exactly each pattern of attributes and holder counts.
+
+    A group's pairs agree on at least its values; inclusion-exclusion takes out those that agree on
+    more. A pair with two cards in common that different others hold counts once for each.
+    """
+    size = F.col("members.size")
+    counts = groups.groupBy(*ATTRIBUTES).agg(F.sum(size * ((size - 1) / 2)).alias("pairs"))
+    for name in ATTRIBUTES:
+        signs = F.when(F.col(name).isNull(), F.lit([1])).otherwise(F.lit([1, -1]))
+        counts = counts.withColumn("sign", F.explode(signs)).withColumns(
+            {name: F.when(F.col("sign") > 0, F.col(name)), "pairs": F.col("pairs") * F.col("sign")}
+        )
+    exact = counts.groupBy(*ATTRIBUTES).agg(F.sum("pairs").alias("pairs"))
+    return exact.where(F.coalesce(*LINKING_KINDS).isNotNull() & (F.col("pairs") > 0))
 
 
 def _chance_rates(graph: LinkGraph, accounts: int) -> dict[str, float]:
@@ -133,7 +166,7 @@ def _chance_rates(graph: LinkGraph, accounts: int) -> dict[str, float]:
     return {kind: min((agreeing[kind] + 1) / (pairs + 2), 0.999) for kind in ATTRIBUTES}
 
 
-def _fit(pairs: DataFrame, model: MatchModel) -> MatchModel:
+def _fit(patterns: DataFrame, model: MatchModel) -> MatchModel:
     sums = [total("chance").alias("matches")]
     for kind in ATTRIBUTES:
         # Only pairs that would be candidates without this attribute show how often it agrees.
@@ -141,32 +174,91 @@ def _fit(pairs: DataFrame, model: MatchModel) -> MatchModel:
         sums.append(total("chance", found_anyway).alias(f"{kind}_seen"))
         sums.append(total("chance", found_anyway & F.col(kind).isNotNull()).alias(kind))
     for _ in range(_MAX_ITERATIONS):
-        expected = pairs.withColumn("chance", model.probability(model.weight())).agg(*sums).first()
+        chance = F.col("pairs") * model.probability(model.weight())
+        expected = patterns.withColumn("chance", chance).agg(*sums).first()
         rates = {kind: (expected[kind] + 1) / (expected[f"{kind}_seen"] + 2) for kind in ATTRIBUTES}
-        shift = max(abs(rates[kind] - model.same_party[kind]) for kind in ATTRIBUTES)
-        model = replace(model, matches=max(expected["matches"], 1.0), same_party=rates)
-        if shift < _TOLERANCE:
+        matches = max(expected["matches"], 1.0)
+        shifts = [abs(rates[kind] - model.same_party[kind]) for kind in ATTRIBUTES]
+        converged = max(*shifts, abs(matches / model.matches - 1)) < _TOLERANCE
+        model = replace(model, matches=matches, same_party=rates, converged=converged)
+        if converged:
             break
     return model
 
 
 def match_accounts(accounts: Accounts) -> tuple[DataFrame, MatchModel]:
-    """Scored pairs of accounts that share an identifier, and the model that scored them."""
+    """Each `node_uid` with its scored groups, and the model that scored them.
+
+    Of groups with the same members only the best is kept.
+    """
     graph = LinkGraph.of_claims(normalize_spelling(claims(accounts, WEAK_KINDS)), accounts)
     population = all_accounts(accounts).count()
-    pairs = materialize(_compared_pairs(graph))
+    memberships = materialize(_memberships(graph))
+    groups = memberships.groupBy("combination", *ATTRIBUTES).agg(_member_set())
+    groups = materialize(groups.where(F.col("members.size") > 1))
     first_guess = MatchModel(
         accounts=population,
-        matches=max(pairs.count() / 2, 1.0),
+        matches=max(memberships.select("account").distinct().count() / 4, 1.0),
         same_party=dict.fromkeys(ATTRIBUTES, 0.5),
         by_chance=_chance_rates(graph, population),
     )
-    model = _fit(pairs, first_guess)
-    agreed = [F.when(F.col(kind).isNotNull(), kind) for kind in ATTRIBUTES]
-    scored = pairs.select(
-        "left_uid",
-        "right_uid",
-        F.concat_ws(",", *agreed).alias("agrees_on"),
-        model.weight().alias("match_weight"),
+    model = _fit(materialize(_patterns(groups)), first_guess)
+
+    agrees_on = F.concat_ws(",", *(F.when(F.col(kind).isNotNull(), kind) for kind in ATTRIBUTES))
+    scored = groups.withColumns({"agrees_on": agrees_on, "match_weight": model.weight()})
+    best = scored.groupBy("members").agg(_best("combination")).select("members.size", "best.*")
+    members = lookup(memberships, best, "combination").select(
+        F.lower(F.hex("combination")).alias("match_group"),
+        F.col("account").alias("node_uid"),
+        F.col("size").alias("group_size"),
+        "agrees_on",
+        "match_weight",
+        model.probability(F.col("match_weight")).alias("match_probability"),
+    )
+    return members, model
+
+
+def _best(carried: str) -> Column:
+    return F.max(F.struct("match_weight", F.length("agrees_on"), "agrees_on", carried)).alias("best")
+
+
+def score_pairs(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add the score of each `left_uid` and `right_uid`; null if they share no identifier."""
+    ends = ["left_uid", "right_uid"]
+    partners = groups.select("match_group", F.col("node_uid").alias("right_uid"))
+    scores = (
+        pairs.select(ends)
+        .distinct()
+        .join(groups.withColumnRenamed("node_uid", "left_uid"), "left_uid")
+        .join(partners, partners.columns, "left_semi")
+        .groupBy(ends)
+        .agg(_best("match_probability"))
+        .select(*ends, "best.agrees_on", "best.match_weight", "best.match_probability")
+    )
+    return lookup(pairs, scores, ends, "left")
+
+
+def calibration(groups: DataFrame, checks: DataFrame, accounts: Accounts) -> DataFrame:
+    """Investigators' latest findings on pairs of known accounts, by what the pairs agree on."""
+    one, other = (
+        F.coalesce(customer_uid(f"{side}customer_id"), merchant_uid(f"{side}merchant_id"))
+        for side in ("", "other_")
+    )
+    findings = (
+        checks.where(one != other)
+        .groupBy(F.least(one, other).alias("left_uid"), F.greatest(one, other).alias("right_uid"))
+        .agg(F.max_by("outcome", F.struct("checked_at", "check_id")).alias("outcome"))
+        .where(F.col("outcome").isin("same_party", "different"))
+    )
+    for end in ("left_uid", "right_uid"):
+        findings = lookup(findings, all_accounts(accounts).toDF(end), end, "left_semi")
+    scored = score_pairs(groups, materialize(findings))
+    return (
+        scored.fillna({"agrees_on": "", "match_probability": 0.0})
+        .groupBy("agrees_on")
+        .agg(
+            F.count("*").alias("checked_pairs"),
+            F.count_if(F.col("outcome") == "same_party").alias("same_party_pairs"),
+            F.avg("match_probability").alias("match_probability"),
+        )
     )
-    return scored.withColumn("match_probability", model.probability(F.col("match_weight"))), model

@@ -8,6 +8,7 @@ double the plan at every step.
 from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import chain, repeat
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from duebook.operators.joins import FanOut, StaticSide, lookup
 from duebook.sources.scratch import materialize
 
 # Hops taken in one plan. On a large graph the first plans are short, because most of it settles
-# at once and can then be left out.
+# at once and can then be left out. A hop through hubs doubles the plan.
 _FIRST_STRETCHES = (1, 2)
 _LONG_STRETCH = 9
+_HUB_STRETCH = 3
 
 # How far nodes look for a leader in a large and in a small graph.
 _NEAR = 2
@@ -34,22 +36,30 @@ def _relay(
     return lambda messages: join(messages).groupBy(receiver, *apart).agg(least)
 
 
+class Hop(NamedTuple):
+    """The `edges` of one hop. Some may start at hubs, which the same hop first reaches `inward`."""
+
+    edges: StaticSide
+    inward: StaticSide | None = None
+
+
 def spread(
-    hop: Sequence[StaticSide], messages: DataFrame, hops: int, sent: Column, apart: Sequence[str]
+    hop: Hop, messages: DataFrame, hops: int, sent: Column, apart: Sequence[str]
 ) -> DataFrame:
-    """The least message within `hops` of each node, where one hop crosses all tables of `hop`.
+    """The least message within `hops` of each node.
 
     Messages that differ in the columns `apart` do not compete.
     """
-    steps = [_relay(edges, sent, apart) for edges in hop]
-    first = () if all(edges.is_small for edges in hop) and not apart else _FIRST_STRETCHES
-    stretches = chain(first, repeat(_LONG_STRETCH // len(hop)))
+    step = _relay(hop.edges, sent, apart)
+    to_hubs = hop.inward and _relay(hop.inward, sent, apart)
+    first = () if hop.edges.is_small and not apart else _FIRST_STRETCHES
+    stretches = chain(first, repeat(_HUB_STRETCH if to_hubs else _LONG_STRETCH))
     known = news = messages
     while hops > 0:
         stretch = min(next(stretches), hops)
         hops -= stretch
-        for step in steps * stretch:
-            news = step(news)
+        for _ in range(stretch):
+            news = step(news.unionByName(to_hubs(news)) if to_hubs else news)
         known = (
             known.withColumn("before", F.col("message"))
             .unionByName(news, allowMissingColumns=True)
@@ -58,7 +68,7 @@ def spread(
         )
         if hops > 0:
             known = materialize(known)
-            news = known.where(~F.col("before").eqNullSafe(F.col("message")))
+            news = known.where(~F.col("before").eqNullSafe(F.col("message"))).drop("before")
             if news.isEmpty():
                 break
     return known.drop("before")

@@ -115,6 +115,15 @@ CSV_LINES = _columns(line_id=_ID, target_table=_TEXT, file_name=_TEXT, line_no=_
 DEVICE_SIGHTINGS = _columns(
     sighting_id=_ID, node_type=_TEXT, node_id=_ID, signal=_TEXT, value=_TEXT
 )
+IDENTITY_CHECKS = _columns(
+    check_id=_ID,
+    checked_at=_INSTANT,
+    customer_id=_ID,
+    merchant_id=_ID,
+    other_customer_id=_ID,
+    other_merchant_id=_ID,
+    outcome=_TEXT,
+)
 
 # The five tables that make up the book.
 BOOK_SCHEMAS = {
@@ -133,6 +142,7 @@ SCHEMAS = {
     "review_decisions": REVIEW_DECISIONS,
     "csv_lines": CSV_LINES,
     "device_sightings": DEVICE_SIGHTINGS,
+    "identity_checks": IDENTITY_CHECKS,
 }
 
 
