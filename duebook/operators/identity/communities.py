@@ -1,103 +1,89 @@
-"""Oversized clusters, split into connected groups small enough to review.
+"""Oversized clusters, split into tightly knit communities.
 
-Each account first joins the other holders of its most shared identifier, so that a ring forms
-before any link out of it counts. These groups then merge along their strongest ties while they
-fit. Identifiers with more holders than a group may have bind nobody; the accounts that only they
-hold in the cluster are put in batches by identifier.
+A holding gives its account ties worth the identifier's rarity, divided among the other holders. A
+tie between two groups counts once more for each further kind of identifier behind it. Accounts with
+the same holdings start as one group, and groups merge along their strongest ties while those are a
+good part of all their ties.
+
+No identifier is left out and no community is cut to size. Each group is compared only with the one
+that holds most of an identifier, so the work stays linear in a crowd.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.identity.clusters import Clusters
-from duebook.operators.identity.graph import LinkGraph, neighbours
+from duebook.operators.identity.graph import LinkGraph, rarity
 from duebook.operators.joins import lookup
-from duebook.operators.ordering import SlicedGroups
 from duebook.rules import MAX_HOLDERS
 from duebook.sources.scratch import materialize
 
-# Two groups merge only if at least this share of the lighter one's ties leads to the other.
-MIN_COHESION = 0.2
-
-
-def _measured(members: DataFrame) -> DataFrame:
-    """Add each group's `size`, and its `weight`: the `ties` of all its accounts."""
-    together = Window.partitionBy("group")
-    size, weight = F.count("*").over(together), F.sum("ties").over(together)
-    return materialize(members.withColumns({"size": size, "weight": weight}))
-
-
-def _favourites(ties: DataFrame, groups: DataFrame, max_size: int, cohesion: float) -> DataFrame:
-    """For each group that can still merge, the `other` group it is most attached to."""
-    places = groups.select("account", "group", "size", "weight")
-    ends = lookup(ties, places, "account")
-    ends = lookup(ends, places.toDF("source", "other", "other_size", "other_weight"), "source")
-    fits = (F.col("group") != F.col("other")) & (F.col("size") + F.col("other_size") <= max_size)
-    attachment = F.count("*") / F.least("weight", "other_weight")
-    pair = F.sort_array(F.array("group", "other"))
-    # Both ends order their ties alike, so the best tie of all is always chosen from both.
-    preference = F.struct("attachment", F.xxhash64(pair), pair).alias("preference")
-    outweighs = F.struct("weight", "group") > F.struct(
-        F.col("other_weight").alias("weight"), F.col("other").alias("group")
+# Two groups merge only if their tie is at least this share of the lighter one's weight.
+MIN_COHESION = 0.25
+
+# In a crowd, a member shares fewer kinds of identifier than this on average.
+_CLOSE_KINDS = 1.5
+
+
+def _pools(graph: LinkGraph) -> DataFrame:
+    """A key `pool` for each `account`, which is a 128-bit hash of its set of identifiers."""
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "identifier")) for seed in range(2)]
+    return materialize(graph.holdings.groupBy("account").agg(F.concat_ws("/", *hashes).alias("pool")))
+
+
+def _ties(held: DataFrame) -> DataFrame:
+    """The `tie` between a `light` and a `heavy` group, each a struct of `weight` and `group`."""
+    # Sums are rounded, so that the order of their terms decides no comparison.
+    weight = F.round(F.sum(F.col("members") * rarity()), 6)
+    sides = held.groupBy("group").agg(F.struct(weight.alias("weight"), "group").alias("side"))
+    shares = held.groupBy("group", "identifier", "id_type", "holders").agg(
+        F.sum("members").alias("members")
     )
-    choice = F.struct(preference, "other", "other_size", outweighs.alias("outweighs"))
+    shares = lookup(shares, sides, "group")
+    leaders = shares.groupBy("identifier").agg(F.max(F.struct("members", "side")).alias("leader"))
+    ends = F.col("side"), F.col("leader.side")
+    between = rarity() * F.col("members") * F.col("leader.members") / (F.col("holders") - 1)
     return (
-        ends.where(fits)
-        .groupBy("group", "size", "weight", "other", "other_size", "other_weight")
-        .agg(attachment.alias("attachment"))
-        .where(F.col("attachment") >= cohesion)
-        .groupBy("group", "size")
-        .agg(F.max(choice).alias("choice"))
-        .select("group", "size", "choice.*")
+        lookup(shares, leaders, "identifier")
+        .where(ends[0] != ends[1])
+        .groupBy(F.least(*ends).alias("light"), F.greatest(*ends).alias("heavy"))
+        .agg(F.round(F.sum(between) * F.size(F.collect_set("id_type")), 6).alias("tie"))
     )
 
 
-def _merge(groups: DataFrame, favourites: DataFrame, max_size: int) -> DataFrame:
-    """Of two groups that chose each other, the heavier takes in its suitors while it has room."""
-    suitors = favourites.select(F.col("other").alias("group"), F.col("group").alias("other"))
-    hosts = favourites.where("outweighs").join(suitors, ["group", "other"], "left_semi")
-    queue = Window.partitionBy("other").orderBy(F.desc("preference"))
-    admitted = (
-        lookup(favourites, hosts.select(F.col("group").alias("other")), "other", "left_semi")
-        .withColumn("place", F.row_number().over(queue))
-        .where(F.col("place") < max_size)
-        .withColumn("taken", F.sum("size").over(queue) + F.col("other_size"))
-        .where(F.col("taken") <= max_size)
-        .select("group", "other")
-    )
-    moved = groups.join(admitted, "group", "left")
-    return _measured(moved.select("account", "ties", F.coalesce("other", "group").alias("group")))
-
-
-def _tight_groups(graph: LinkGraph, max_size: int, cohesion: float) -> DataFrame:
-    close = graph.up_to(max_size).holdings
-    pairs = neighbours(close, close).select("source", "account")
-    ties = materialize(pairs.where(F.col("source") != F.col("account")))
-    most_shared = F.max(F.struct("holders", "identifier")).identifier
-    groups = _measured(
-        close.groupBy("account").agg(
-            F.sum(F.col("holders") - 1).alias("ties"), F.hex(most_shared).alias("group")
-        )
-    )
-    while True:
-        favourites = materialize(_favourites(ties, groups, max_size, cohesion))
-        if favourites.isEmpty():
-            return groups.select("account", "group", F.lit("close").alias("tie"))
-        groups = _merge(groups, favourites, max_size)
-
-
-def _crowd_batches(graph: LinkGraph, max_size: int) -> DataFrame:
-    rarest = F.min(F.struct("holders", "identifier"))
-    loose = (
-        graph.holdings.groupBy("account")
-        .agg(rarest.holders.alias("holders"), rarest.identifier.alias("identifier"))
-        .where(F.col("holders") > max_size)
+def _suitors(held: DataFrame, cohesion: float) -> DataFrame:
+    """Each `group` whose strongest sufficient tie leads to a heavier `host`."""
+    ties = _ties(held).where(F.col("tie") >= cohesion * F.col("light.weight"))
+    # Both ends order their ties alike, so the host of the best tie of all is no suitor itself.
+    choice = F.struct("tie", F.xxhash64("light", "heavy"), F.col("heavy.group").alias("host"))
+    return (
+        ties.withColumn("group", F.explode(F.array("light.group", "heavy.group")))
+        .groupBy("group")
+        .agg(F.max(choice).host.alias("host"))
+        .where(F.col("group") != F.col("host"))
     )
-    in_line = SlicedGroups.by_sampling(loose, ["identifier"], ["account"])
-    batch = F.concat_ws("/", F.hex("identifier"), F.ceil(F.col("place") / max_size))
-    return in_line.with_running_total("place", F.lit(1)).rows.select(
-        "account", batch.alias("group"), F.lit("crowd").alias("tie")
+
+
+def _grouped_holdings(graph: LinkGraph, pools: DataFrame, cohesion: float) -> DataFrame:
+    """The identifiers of each `pool`, with its number of `members` and its final `group`."""
+    held = materialize(
+        lookup(graph.holdings, pools, "account")
+        .groupBy("pool", "identifier", "id_type", "holders")
+        .agg(F.count("*").alias("members"), F.col("pool").alias("group"))
     )
+    while not (suitors := materialize(_suitors(held, cohesion))).isEmpty():
+        moves = lookup(suitors, suitors.select(F.col("group").alias("host")), "host", "left_anti")
+        moved = lookup(held, moves, "group", "left")
+        held = materialize(moved.withColumn("group", F.coalesce("host", "group")).drop("host"))
+    return held
+
+
+def _kinds_shared_inside(held: DataFrame) -> DataFrame:
+    """For each `pool`, its `group` and the `kinds` of identifier that it shares within that."""
+    inside = held.groupBy("identifier", "group").agg(F.sum("members").alias("inside"))
+    kinds = F.collect_set(F.when(F.col("inside") > 1, F.col("id_type")))
+    counted = lookup(held, inside, ["identifier", "group"]).groupBy("pool", "group")
+    return counted.agg(F.size(kinds).alias("kinds"))
 
 
 def split_oversized(
@@ -106,21 +92,29 @@ def split_oversized(
     max_size: int = MAX_HOLDERS,
     cohesion: float = MIN_COHESION,
 ) -> DataFrame:
-    """Each account of a cluster above `max_size`, with its community of at most that size.
+    """Each account of a cluster above `max_size`, with its community, named after its least uid.
 
-    A community is named after its least uid. Its `tie` is 'close', or 'crowd' if its accounts have
-    nothing in common but a mass-shared identifier.
+    The `tie` is 'crowd' for a community above `max_size` whose members mostly share a single kind
+    of identifier, and otherwise 'close'.
     """
     oversized = clusters.sizes.where(F.col("cluster_size") > max_size)
-    members = lookup(clusters.labels, oversized, "component_id")
+    members = materialize(lookup(clusters.labels, oversized, "component_id"))
     inner = graph.within(members)
-    groups = _tight_groups(inner, max_size, cohesion).unionByName(_crowd_batches(inner, max_size))
-    community = Window.partitionBy(F.coalesce("group", "account"))
-    return members.join(groups, "account", "left").select(
+    pools = _pools(inner)
+    groups = lookup(pools, _kinds_shared_inside(_grouped_holdings(inner, pools, cohesion)), "pool")
+    placed = materialize(
+        members.join(groups, "account", "left").withColumn("group", F.coalesce("group", "account"))
+    )
+    communities = placed.groupBy("group").agg(
+        F.min("account").alias("community_id"),
+        F.count("*").alias("community_size"),
+        F.avg(F.coalesce("kinds", F.lit(0))).alias("shared_kinds"),
+    )
+    is_crowd = (F.col("community_size") > max_size) & (F.col("shared_kinds") < _CLOSE_KINDS)
+    return lookup(placed, communities, "group").select(
         "account",
         "component_id",
         "cluster_size",
-        F.min("account").over(community).alias("community_id"),
-        F.count("*").over(community).alias("community_size"),
-        F.coalesce("tie", F.lit("close")).alias("tie"),
+        *communities.columns[1:],
+        F.when(is_crowd, "crowd").otherwise("close").alias("tie"),
     )
