@@ -7,15 +7,15 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.accounts import account_id, is_customer
+from duebook.functions.accounts import account_id, customer_uid, is_customer
 from duebook.functions.numbers import cents, share, total
 from duebook.operators.identity.clusters import Clusters
-from duebook.operators.identity.components import hop_labels
-from duebook.operators.identity.graph import LinkGraph
+from duebook.operators.identity.components import exact_labels
+from duebook.operators.identity.graph import LinkGraph, rarity
 from duebook.operators.identity.holdings import LINKING_KINDS
 from duebook.operators.joins import lookup
 from duebook.operators.repayment.totals import with_plan_totals
-from duebook.rules import AS_OF, MAX_HOLDERS
+from duebook.rules import AS_OF
 from duebook.sources.book import Accounts
 from duebook.sources.literals import literal_rows, no_rows
 from duebook.sources.scratch import materialize
@@ -29,23 +29,49 @@ NOT_FEATURES = ("customer_id", "held_out", "label")
 # The penalty on the squared severity weights is half of this.
 SEVERITY_PENALTY = 0.001
 
-# A customer's circle: accounts this many links away, over identifiers that are not mass-shared.
-_CIRCLE_HOPS = 4
-
 
 def _bounded_share(part: Column | str, whole: Column | str) -> Column:
     return F.least(F.greatest(share(part, whole), F.lit(0.0)), F.lit(1.0))
 
 
+def _partner_signals(graph: LinkGraph, own: DataFrame, known: Column) -> DataFrame:
+    """What the other holders of a customer's identifiers are like, each weighed by its rarity."""
+    traits = {
+        "known": known.isNotNull().cast("int"),
+        "frauds": F.coalesce(known, F.lit(0)),
+        **{name: F.col(name) for name in ("due", "due_defaults")},
+    }
+    people = own.withColumns(traits).select(customer_uid().alias("account"), "customer_id", *traits)
+    held = lookup(graph.holdings, people, "account", "left")
+    sums = F.struct(*(F.sum(name).alias(name) for name in traits)).alias("all")
+    pooled = held.groupBy("identifier").agg(sums, F.count_if(~is_customer()).alias("merchants"))
+    others = {name: F.col("all")[name] - F.col(name) for name in traits}
+    signals = {
+        "tie_strength": F.lit(1),
+        "fraud_ties": share(others["frauds"], others["known"] + 1),
+        "default_ties": share(others["due_defaults"], others["due"]),
+        "merchant_ties": F.signum("merchants"),
+    }
+    return (
+        lookup(held.where(is_customer()), pooled, "identifier")
+        .groupBy("customer_id")
+        .agg(
+            F.size(F.collect_set("id_type")).alias("kinds_shared"),
+            *(F.log1p(F.sum(rarity() * signal)).alias(name) for name, signal in signals.items()),
+        )
+    )
+
+
 def customer_features(
     accounts: Accounts, plans: DataFrame, installments: DataFrame, as_of: date = AS_OF
 ) -> DataFrame:
     """Per customer: `NOT_FEATURES`, and numbers on their links, orders, repayment and circle.
 
-    The circle's share of known frauds leaves out the customer's own label and all held-out ones.
+    The circle is the customer's whole connected component, and no identifier is left out for being
+    common. Shares of known frauds leave out the customer's own label and all held-out ones.
     """
-    graph = LinkGraph.of_accounts(accounts).up_to(MAX_HOLDERS)
-    circles = Clusters(materialize(hop_labels(graph, _CIRCLE_HOPS)))
+    graph = LinkGraph.of_accounts(accounts)
+    circles = Clusters(materialize(exact_labels(graph)))
     links = (
         graph.holdings.where(is_customer())
         .groupBy(account_id().alias("customer_id"))
@@ -103,8 +129,11 @@ def customer_features(
         "circle_default_rate": share("circle_due_defaults", "circle_due"),
         "circle_fraud_share": share(other_frauds, others_known + 1),
     }
-    placed = lookup(own, circle, "component_id", "left")
-    return placed.withColumns(features).select(*NOT_FEATURES, *features)
+    partners = _partner_signals(graph, own, known)
+    signals = partners.columns[1:]
+    placed = lookup(own, circle, "component_id", "left").join(partners, "customer_id", "left")
+    described = placed.fillna(0, subset=signals).withColumns(features)
+    return described.select(*NOT_FEATURES, *features, *signals)
 
 
 def fit_severity_weights(measures: DataFrame, frauds: DataFrame) -> DataFrame:

@@ -47,6 +47,19 @@ def test_held_out_labels_reach_no_feature(spark, book):
     assert_same_rows(features(tables), before)
 
 
+def test_members_of_large_rings_do_not_look_like_strangers(spark, book):
+    rings = {"small": range(100, 121), "large": range(200, 400)}
+    members = [customer(key, email=name, tax_id=name) for name in rings for key in rings[name]]
+    source = Book(spark, book(customers=[customer(1), *members]))
+    features = fraud.customer_features(source.accounts, source.plans, source.installments)
+    shown = features.select("customer_id", "log_email_partners", "log_circle_size", "tie_strength")
+    expected = [
+        (ring[0], np.log(len(ring)), np.log(len(ring)), np.log1p(2 / np.log2(len(ring))))
+        for ring in rings.values()
+    ]
+    assert_same_rows(shown.where("customer_id IN (1, 100, 200)"), [(1, 0.0, 0.0, 0.0), *expected])
+
+
 def test_the_default_model_beats_the_risk_band_on_later_orders(spark, large_book, output_dir):
     scores = models.plan_default_model(spark, large_book, output_dir=output_dir)
     assert_matches_sql(scores.drop("default_score"), models_sql.PLAN_LABELS, large_book)
