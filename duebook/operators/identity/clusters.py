@@ -7,6 +7,7 @@ from duebook.functions.accounts import account_id, is_customer, merchant_uid, no
 from duebook.operators.identity.components import hop_labels
 from duebook.operators.identity.graph import LinkGraph
 from duebook.operators.joins import lookup
+from duebook.rules import MAX_HOPS
 from duebook.sources.scratch import materialize
 
 
@@ -21,6 +22,16 @@ class Clusters:
         """Work the clusters out."""
         return cls(materialize(hop_labels(graph)))
 
+    @classmethod
+    def near(cls, graph: LinkGraph, uid: str) -> "Clusters":
+        """Label enough of the graph to get right the account's cluster, and one named after it."""
+        if component := graph.small_component(uid, MAX_HOPS // 2):
+            members = component.holdings.select("account").distinct()
+            (least,) = component.holdings.agg(F.min("account")).first()
+            return cls(members.withColumn("component_id", F.lit(least).cast("string")))
+        # One reach leads to the label, a second to its members, a third to what could outbid it.
+        return cls.of_graph(graph.around(uid, 3 * MAX_HOPS))
+
     @classmethod
     def of_table(cls, components: DataFrame) -> "Clusters":
         """Take the clusters from a published table of `node_type`, `node_id`, `component_id`."""

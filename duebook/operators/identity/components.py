@@ -54,17 +54,17 @@ def as_nodes(rows: DataFrame) -> DataFrame:
     return rows.select(*node_columns(), *(name for name in rows.columns if name != "account"))
 
 
+def _with_ignored(labels: DataFrame, ignored: DataFrame) -> DataFrame:
+    counts = ignored.groupBy("account").agg(F.count("*").alias("ignored_identifiers"))
+    return labels.join(counts, "account", "left").fillna(0, subset=["ignored_identifiers"])
+
+
 def guarded_components(
     accounts: Accounts, graph: LinkGraph, max_holders: int = MAX_HOLDERS
 ) -> DataFrame:
     """Exact clusters without over-shared identifiers, and how many of those each account holds."""
-    ignored = (
-        graph.holdings.where(F.col("holders") > max_holders)
-        .groupBy("account")
-        .agg(F.count("*").alias("ignored_identifiers"))
-    )
     labels = for_all_accounts(accounts, exact_labels(graph.up_to(max_holders)))
-    return labels.join(ignored, "account", "left").fillna(0, subset=["ignored_identifiers"])
+    return _with_ignored(labels, graph.holdings.where(F.col("holders") > max_holders))
 
 
 def strong_links(graph: LinkGraph) -> LinkGraph:
@@ -91,32 +91,40 @@ def strong_links(graph: LinkGraph) -> LinkGraph:
     return LinkGraph.of_identifiers(compounds.unionByName(partners))
 
 
+def merged_labels(labels: DataFrame, held: DataFrame) -> DataFrame:
+    """Merge the clusters of stored `labels` wherever their accounts hold a common identifier.
+
+    Returns each `account` with its former `cluster` and its new `component_id`.
+    """
+    before = labels.toDF("account", "cluster")
+    by_cluster = lookup(held, before, "account").select("cluster", "identifier").distinct()
+    between_clusters = LinkGraph.of_identifiers(by_cluster.toDF("account", "identifier"))
+    joined = exact_labels(between_clusters).toDF("cluster", "component_id")
+    return lookup(before, joined, "cluster", "left").select(
+        "account", "cluster", F.coalesce("component_id", "cluster").alias("component_id")
+    )
+
+
 def extend_with_sightings(
-    accounts: Accounts, graph: LinkGraph, sightings: DataFrame, max_holders: int = MAX_HOLDERS
+    accounts: Accounts, graph: LinkGraph, sightings: DataFrame, max_holders: int | None = None
 ) -> DataFrame:
     """Exact clusters, joined further where their accounts were seen with the same phone or device.
 
     `sightings` has `node_type`, `node_id`, `signal` (such as phone, login_address or device) and
-    `value`. A value seen with more than `max_holders` accounts, like a public network's address,
-    joins nobody. `identity_component_id` is the account's cluster without the sightings.
+    `value`. Every value links, unless it was seen with more than `max_holders` accounts; those are
+    counted as `ignored_identifiers`. `identity_component_id` is the cluster without the sightings.
     """
-    before = materialize(for_all_accounts(accounts, exact_labels(graph)).toDF("account", "cluster"))
     seen = sightings.where(F.col("value") != "").select(
         node_uid().alias("account"),
         F.coalesce("signal", F.lit("")).alias("id_type"),
         F.col("value").alias("id_value"),
     )
-    shared = LinkGraph.of_claims(seen, accounts).up_to(max_holders).holdings
-    by_cluster = lookup(shared, before, "account").select("cluster", "identifier").distinct()
-    between_clusters = LinkGraph.of_identifiers(by_cluster.toDF("account", "identifier"))
-    joined = exact_labels(between_clusters).toDF("cluster", "component_id")
-    return with_sizes(
-        lookup(before, joined, "cluster", "left").select(
-            "account",
-            F.col("cluster").alias("identity_component_id"),
-            F.coalesce("component_id", "cluster").alias("component_id"),
-        )
-    )
+    shared = LinkGraph.of_claims(seen, accounts).holdings
+    is_ignored = F.lit(False) if max_holders is None else F.col("holders") > max_holders
+    before = materialize(for_all_accounts(accounts, exact_labels(graph)))
+    after = merged_labels(before, shared.where(~is_ignored))
+    sized = with_sizes(after.withColumnRenamed("cluster", "identity_component_id"))
+    return _with_ignored(sized, shared.where(is_ignored))
 
 
 def hop_limit_splits(limited: DataFrame, exact: DataFrame) -> DataFrame:

@@ -45,13 +45,14 @@ def _own_claims(accounts: Accounts, kinds: Sequence[str]) -> DataFrame:
     return customers.unionByName(merchants).where(F.col("id_value") != "")
 
 
-def _instrument_claims(accounts: Accounts) -> DataFrame:
+def instrument_claims(accounts: Accounts, *carried: str) -> DataFrame:
+    """The `claims` that come from payment instruments, with further columns of theirs."""
     kind = F.col("instrument_type")
     fingerprint = F.coalesce(
         *(F.when(kind == name, F.col(source)) for name, source in INSTRUMENT_COLUMNS.items())
     )
-    claimed = accounts.payment_instruments.select(customer_uid(), kind, fingerprint)
-    return claimed.toDF("account", "id_type", "id_value").where(F.col("id_value") != "")
+    claimed = accounts.payment_instruments.select(customer_uid(), kind, fingerprint, *carried)
+    return claimed.toDF("account", "id_type", "id_value", *carried).where(F.col("id_value") != "")
 
 
 def claims(accounts: Accounts, extra_kinds: Sequence[str] = ()) -> DataFrame:
@@ -61,7 +62,7 @@ def claims(accounts: Accounts, extra_kinds: Sequence[str] = ()) -> DataFrame:
     instruments added twice and those of unknown customers are still among the rows.
     """
     own = _own_claims(accounts, [*LINKING_KINDS, *extra_kinds])
-    return own.unionByName(_instrument_claims(accounts))
+    return own.unionByName(instrument_claims(accounts))
 
 
 def confirmed(claimed: DataFrame, accounts: Accounts) -> DataFrame:
@@ -72,7 +73,7 @@ def confirmed(claimed: DataFrame, accounts: Accounts) -> DataFrame:
 def holdings(accounts: Accounts, extra_kinds: Sequence[str] = ()) -> DataFrame:
     """All `confirmed` `claims`."""
     own = _own_claims(accounts, [*LINKING_KINDS, *extra_kinds])
-    return own.unionByName(confirmed(_instrument_claims(accounts), accounts))
+    return own.unionByName(confirmed(instrument_claims(accounts), accounts))
 
 
 def normalize_spelling(claimed: DataFrame) -> DataFrame:

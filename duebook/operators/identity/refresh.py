@@ -1,19 +1,25 @@
 """Bringing identity clusters up to a change feed without building them again.
 
-Most writes leave an account's identifiers as they are, and most accounts are and stay unlinked.
-Their cluster cannot change, so they are neither relabelled nor compared. All linked accounts are,
-because one change can rename a whole cluster.
+Most writes leave an account's identifiers as they are. One that does not can rename clusters, but
+only in the connected components that it leaves or joins. Nothing else is relabelled or compared.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.accounts import customer_uid, merchant_uid, node_uid
+from duebook.functions.masking import token
 from duebook.operators.governance.changes import table_changes
 from duebook.operators.governance.privacy import IDENTIFYING_COLUMNS
-from duebook.operators.identity.components import as_nodes, for_all_accounts, hop_labels
+from duebook.operators.identity.clusters import Clusters
+from duebook.operators.identity.components import (
+    as_nodes,
+    for_all_accounts,
+    hop_labels,
+    merged_labels,
+)
 from duebook.operators.identity.graph import LinkGraph
-from duebook.operators.joins import union_all
+from duebook.operators.joins import lookup, union_all
 from duebook.rules import MAX_HOPS
 from duebook.session import side_by_side
 from duebook.sources.book import Accounts
@@ -23,18 +29,20 @@ from duebook.sources.scratch import materialize
 
 NODE_KEY = ["node_type", "node_id"]
 
-# The columns on which links depend.
 _LINKING_COLUMNS = IDENTIFYING_COLUMNS | {"instrument_type", *map(key_of, Accounts._fields)}
 
 
 def _linking_part(rows: DataFrame) -> DataFrame:
-    return rows.select([name for name in rows.columns if name in _LINKING_COLUMNS])
+    """The columns on which links depend, hashed before any of their rows can be stored."""
+    kept = [name for name in rows.columns if name in {*_LINKING_COLUMNS, VERSION, DELETED}]
+    hashes = {name: F.coalesce(token(name), F.lit("")) for name in IDENTIFYING_COLUMNS & set(kept)}
+    return rows.select(kept).withColumns(hashes)
 
 
 def _effective_changes(rows: DataFrame, feed: DataFrame, table: str) -> DataFrame:
     """The latest change of each key, unless it leaves the columns of `rows` as they are."""
     key = key_of(table)
-    changes = table_changes(feed, table).select(*rows.columns, VERSION, DELETED)
+    changes = _linking_part(table_changes(feed, table))
     latest = materialize(latest_changes(changes, [key]))
     as_they_were = rows.join(latest, key, "left_semi").withColumn(DELETED, F.lit(False))
     return materialize(latest.join(as_they_were, as_they_were.columns, "left_anti"))
@@ -54,8 +62,22 @@ def _touched_accounts(before: Accounts, winners: Accounts) -> DataFrame:
     )
 
 
+def _with_partners(accounts: DataFrame, graph: LinkGraph) -> DataFrame:
+    """The accounts, and all that are directly linked to them."""
+    held = lookup(graph.holdings, accounts, "account", "left_semi").select("identifier").distinct()
+    return accounts.union(lookup(graph.holdings, held, "identifier", "left_semi").select("account"))
+
+
+def _whole_components(seeds: DataFrame, graph: LinkGraph, clusters: Clusters) -> DataFrame:
+    """The seeds, and all that any chain of links joins to them."""
+    whole = materialize(merged_labels(clusters.labels, graph.holdings))
+    hit = whole.join(seeds.distinct(), "account", "left_semi").select("component_id").distinct()
+    members = lookup(whole, hit, "component_id", "left_semi").select("account")
+    return _distinct_accounts(seeds, members)
+
+
 class Refresh:
-    """The clusters after the whole `feed`, given the accounts and their `graph` before it.
+    """The clusters after the whole `feed`, given the accounts, `graph` and `clusters` before it.
 
     `moved_earlier` holds the nodes that an earlier refresh changed; a longer feed may undo that.
     """
@@ -64,6 +86,7 @@ class Refresh:
         self,
         before: Accounts,
         graph: LinkGraph,
+        clusters: Clusters,
         feed: DataFrame,
         moved_earlier: DataFrame,
         max_hops: int = MAX_HOPS,
@@ -76,15 +99,12 @@ class Refresh:
             *(with_winners(rows, winners[name], key_of(name)) for name, rows in tables.items())
         )
         touched = _touched_accounts(before, Accounts(**winners))
-        labels = materialize(hop_labels(graph.updated(accounts, touched), max_hops))
-        self._movable = _distinct_accounts(
-            touched,
-            graph.holdings.select("account"),
-            labels.select("account"),
-            moved_earlier.select(node_uid()),
-        )
-        clusters = for_all_accounts(accounts, labels).join(self._movable, "account", "left_semi")
-        self._after = materialize(as_nodes(clusters))
+        updated = graph.updated(accounts, touched)
+        seeds = _with_partners(touched, updated).union(moved_earlier.select(node_uid()))
+        self._movable = _whole_components(seeds, graph, clusters)
+        affected = materialize(lookup(updated.holdings, self._movable, "account", "left_semi"))
+        labels = for_all_accounts(accounts, hop_labels(LinkGraph(affected), max_hops))
+        self._after = materialize(as_nodes(labels.join(self._movable, "account", "left_semi")))
 
     def movable(self, components: DataFrame) -> DataFrame:
         """The rows of a table of components that the feed may have changed."""

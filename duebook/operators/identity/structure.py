@@ -12,6 +12,7 @@ from duebook.sources.scratch import materialize
 # Node colours in a drawing.
 CUSTOMER_COLOR = "#3498db"
 MERCHANT_COLOR = "#e74c3c"
+HUB_COLOR = "#95a5a6"
 
 # Links through an identifier with more holders than this are counted without being listed, for
 # accounts with at most so many such identifiers.
@@ -123,3 +124,9 @@ def hub_links(graph: LinkGraph) -> DataFrame:
         "id_type",
         "holders",
     )
+
+
+def figure_hubs(links: DataFrame) -> DataFrame:
+    """The nodes at which `hub_links` end, labelled by their kind."""
+    hubs = links.select("hub", "id_type", "holders").distinct()
+    return hubs.withColumns({"label": F.concat(F.lit("Shared "), "id_type"), "color": F.lit(HUB_COLOR)})

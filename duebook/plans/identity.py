@@ -151,13 +151,14 @@ def device_linked_components(
     data_dir: str,
     *,
     components_dir: str | None = None,
-    max_holders: int = MAX_HOLDERS,
+    max_holders: int | None = None,
 ) -> DataFrame:
     """Join identity components further where the same phone, address or device was seen.
 
-    Fresh emails and cards are cheap, fresh hardware is not. Reads the table `device_sightings`; a
-    value seen with more than `max_holders` accounts joins nobody. Returns one row per account with
-    its component before (`identity_component_id`) and after, and the size of the latter.
+    Fresh emails and cards are cheap, fresh hardware is not. Reads the table `device_sightings`.
+    Every value links, as a device farm's must; set `max_holders` to pass over public networks.
+    Returns one row per account with its component before (`identity_component_id`) and after, the
+    size of the latter, and the number of its values that were passed over.
     """
     book = Book(spark, data_dir)
     graph, sightings = Identities(book, components_dir).graph, book.table("device_sightings")
@@ -169,8 +170,9 @@ def identity_components_refresh(
 ) -> DataFrame:
     """Bring the stored clusters up to the change feed, and report the accounts that it moved.
 
-    Starts from the tables that `identity_components` left in `output_dir` for the same book and
-    `max_hops`, and builds them if there are none. Only the differences are merged into
+    Starts from the tables that `identity_components` left in `output_dir` for the same book, builds
+    them if there are none, and refuses those of another `max_hops`. Only the components that the
+    feed touches are labelled again, and only the differences are merged into
     `current_identity_components`, so a second run changes nothing.
 
     Returns one row per account whose cluster differs from the one it had before the whole feed. The
@@ -178,11 +180,13 @@ def identity_components_refresh(
     """
     book, output = Book(spark, data_dir), Output(spark, output_dir)
     accounts, opening = book.accounts, IdentityStore(output)
-    opening.build_if_missing(accounts)
+    opening.build_if_missing(accounts, max_hops)
     current = KeyedTable(output, "current_identity_components", NODE_KEY)
     current.start_from(opening.components)
 
-    refresh = Refresh(accounts, opening.graph, book.change_feed, current.changed_keys(), max_hops)
+    refresh = Refresh(
+        accounts, opening.graph, opening.clusters, book.change_feed, current.changed_keys(), max_hops
+    )
     new_id = F.col("new_component_id")
     version = change_columns(F.lit(current.last_sequence() + 1), deleted=new_id.isNull())
     differences = refresh.moves_from(current.read(refresh.movable))
@@ -246,11 +250,12 @@ def cluster_communities(
     components_dir: str | None = None,
     max_size: int = MAX_HOLDERS,
 ) -> DataFrame:
-    """Cut clusters too large to review into connected groups of at most `max_size` accounts.
+    """Split the clusters of more than `max_size` accounts into tightly knit communities.
 
-    Returns one row per account of such a cluster with its `community_id` and `community_size`.
-    `tie` is 'close' for a group that shares rare identifiers, which deserves a look, and 'crowd'
-    for a batch that shares only a mass-held one.
+    Returns one row per account of such a cluster with its `community_id`, `community_size`, and the
+    `shared_kinds` of identifier that a member has in common with others there, on average. A ring
+    stays whole however large it is, with the `tie` 'close'. Many accounts that hang on a single
+    kind of identifier, such as a payroll account, are one 'crowd'.
     """
     identities = Identities(Book(spark, data_dir), components_dir)
     return as_nodes(communities.split_oversized(identities.clusters, identities.graph, max_size))
@@ -267,12 +272,13 @@ def largest_cluster_figure(
 
     Returns the nodes, with a label, a colour and a degree; none if no two accounts are linked. This
     is usually the cluster with the mass-shared identifiers, so its links are written as rows of
-    account and hub, not as pairs.
+    account and hub, not as pairs, and the hubs as further nodes in a table of their own.
     """
     identities = Identities(Book(spark, data_dir), components_dir)
     cluster = identities.clusters.largest()
     inner, output = identities.graph.within(cluster.labels), Output(spark, output_dir)
-    output.publish("largest_cluster_figure/links", structure.hub_links(inner))
+    links = output.publish("largest_cluster_figure/links", structure.hub_links(inner))
+    output.publish("largest_cluster_figure/hubs", structure.figure_hubs(links))
     return output.publish("largest_cluster_figure/nodes", structure.figure_nodes(cluster, inner))
 
 
@@ -292,13 +298,13 @@ def merchant_cluster_figure(
     """
     identities = Identities(Book(spark, data_dir), components_dir)
     if component_id is None:
-        cluster = identities.clusters.around_merchant(merchant_id)
+        cluster = identities.clusters_near(f"m_{merchant_id}").around_merchant(merchant_id)
     else:
-        cluster = identities.clusters.named(component_id)
+        cluster = identities.clusters_near(component_id).named(component_id)
     inner, output = identities.graph.within(cluster.labels), Output(spark, output_dir)
     nodes = output.publish("cluster_figure/nodes", structure.figure_nodes(cluster, inner))
-    names = nodes.select(F.col("node_uid").alias("source_uid"), "component_id")
-    return output.publish("cluster_figure/links", inner.links().join(names, "source_uid"))
+    name = nodes.select("component_id").limit(1).scalar()
+    return output.publish("cluster_figure/links", inner.links().withColumn("component_id", name))
 
 
 def fraud_proximity(
@@ -373,9 +379,25 @@ def weighted_identity_matching(
     """Estimate, for accounts that share an identifier, the chance that they are one party.
 
     A rare value counts for more than a common one, and birth date and region count as well. The
-    weights are learnt without labels and stored as `match_weights`. Returns scored pairs with the
-    attributes they agree on; `operators.identity.matching` says which pairs.
+    weights are learnt without labels and stored as `match_weights`.
+
+    Returns and stores `match_groups`: one row per account and group of accounts that agree on the
+    same values, with the score that this gives each pair in the group. Most groups are one pair. A
+    pair in several groups has the score of the best, which `matching.score_pairs` looks up.
     """
-    pairs, model = matching.match_accounts(Book(spark, data_dir).accounts)
-    Output(spark, output_dir).publish("match_weights", model.summary(spark))
-    return pairs
+    output = Output(spark, output_dir)
+    groups, model = matching.match_accounts(Book(spark, data_dir).accounts)
+    output.publish("match_weights", model.summary(spark))
+    return output.publish("match_groups", groups)
+
+
+def identity_match_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the scores of `weighted_identity_matching` to the findings in `identity_checks`.
+
+    The weights are learnt without labels, so this is the evidence for trusting them. A pair counts
+    by its latest finding, if that is same_party or different. Returns one row per set of attributes
+    that checked pairs agree on, with how many were one party and their mean `match_probability`.
+    """
+    book = Book(spark, data_dir)
+    groups, _ = matching.match_accounts(book.accounts)
+    return matching.calibration(groups, book.table("identity_checks"), book.accounts)

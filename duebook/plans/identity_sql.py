@@ -93,11 +93,10 @@ WITH RECURSIVE {accounts()}, seen AS (
     SELECT DISTINCT uid, 'seen ' || coalesce(signal, '') AS id_type, value AS id_value
     FROM device_sightings JOIN accounts USING (node_type, node_id) WHERE value <> ''
 ), extended AS (
-    SELECT * FROM held
-    UNION ALL SELECT * FROM seen QUALIFY count(*) OVER (PARTITION BY id_type, id_value) <= 20
+    SELECT * FROM held UNION ALL SELECT * FROM seen
 ), {links("extended")}, {_connected()}
 SELECT node_type, node_id, plain.component_id AS identity_component_id, connected.component_id,
-    connected.component_size
+    connected.component_size, CAST(0 AS BIGINT) AS ignored_identifiers
 FROM connected JOIN ({IDENTITY_COMPONENTS_EXACT}) plain USING (node_type, node_id)
 """
 

@@ -35,13 +35,17 @@ class IdentityStore:
         links = self._links.draft(shared_holdings(claims(accounts), accounts))
         labels = hop_labels(LinkGraph(links.rows), max_hops).withColumn("is_linked", F.lit(True))
         components = as_nodes(for_all_accounts(accounts, labels).fillna({"is_linked": False}))
+        components = components.withMetadata("component_id", {"max_hops": max_hops})
         for draft in (links, self._components.draft(components)):
             draft.commit()
 
-    def build_if_missing(self, accounts: Accounts) -> None:
-        """Build the tables, unless an earlier run has completed them."""
+    def build_if_missing(self, accounts: Accounts, max_hops: int = MAX_HOPS) -> None:
+        """Build the tables, unless an earlier run has completed them with the same `max_hops`."""
         if not self._components.exists():
-            self.rebuild(accounts)
+            self.rebuild(accounts, max_hops)
+        built_with = self.components.schema["component_id"].metadata.get("max_hops", MAX_HOPS)
+        if built_with != max_hops:
+            raise ValueError(f"The stored clusters reach {built_with} links, not {max_hops}.")
 
     @property
     def components(self) -> DataFrame:
@@ -76,6 +80,10 @@ class Identities:
         """Which cluster each linked account is in."""
         return self._store.clusters if self._store else Clusters.of_graph(self.graph)
 
+    def clusters_near(self, uid: str) -> Clusters:
+        """At least the account's cluster and the one named after it, without labelling the rest."""
+        return self._store.clusters if self._store else Clusters.near(self.graph, uid)
+
     @cached_property
     def inner_graph(self) -> LinkGraph:
         """The graph without the links that lead from one cluster to another."""

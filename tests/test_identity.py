@@ -1,14 +1,20 @@
 """The identity graph on shapes that are hard for it. All identifiers are made up."""
 
+import hashlib
+import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
-from duebook.operators.identity.graph import WIDE_ACCOUNT
+from duebook.operators.identity import matching, refresh
+from duebook.operators.identity.clusters import Clusters
+from duebook.operators.identity.graph import WIDE_ACCOUNT, LinkGraph
 from duebook.operators.joins import TILE_ROWS
 from duebook.plans import identity, identity_sql
+from duebook.sources.book import Book
 from duebook.sources.incremental import KeyedTable
 from duebook.sources.stored import Output
 from tests.books import add_file, chain, change, customer, instruments, merchant
@@ -80,6 +86,8 @@ def test_a_crowd_is_measured_without_listing_its_billion_links(spark, book):
     assert in_order(identity.cluster_shapes(spark, folder)) == [
         ("c_0", size, size * (size - 1) // 2, 1.0, size - 1, "clique")
     ]
+    groups = identity.weighted_identity_matching(spark, folder).groupBy("agrees_on").count()
+    assert in_order(groups) == [("email,bank,dob,region", size // 2), ("email,dob,region", size)]
 
 
 def test_each_link_of_overlapping_crowds_is_listed_once(spark, book):
@@ -151,12 +159,14 @@ def test_figure_files_hold_a_chosen_cluster_and_nothing_personal(spark, book, ou
     identity.identity_identifiers(spark, folder, output_dir=output_dir)
     hubs = Output(spark, output_dir).table("largest_cluster_figure/links").read()
     assert in_order(hubs.select("node_uid")) == [("c_1",), ("c_2",), ("c_2",), ("c_3",)]
+    hub_nodes = Output(spark, output_dir).table("largest_cluster_figure/hubs").read()
+    assert in_order(hub_nodes.select("hub")) == in_order(hubs.select("hub").distinct())
     text = stored_text(output_dir)
     assert "Customer 7" in text and "x.example" not in text and "L1." not in text
 
 
 def test_a_refresh_merges_only_differences_and_can_undo_them(spark, book, output_dir):
-    def refresh():
+    def run():
         moves = identity.identity_components_refresh(spark, folder, output_dir=output_dir)
         return in_order(moves), labels(stored.read())
 
@@ -164,14 +174,14 @@ def test_a_refresh_merges_only_differences_and_can_undo_them(spark, book, output
     folder = book(customers=customers, change_feed=[change(1, 0, 2, "DELETE"), change(2, 0, 4)])
     output, key = Output(spark, output_dir), ["node_type", "node_id"]
     stored = KeyedTable(output, "current_identity_components", key)
-    assert refresh() == (
+    assert run() == (
         [("c_2", "c_1", None), ("c_3", "c_1", "c_3"), ("c_4", None, "c_4")],
         {"c_1": "c_1", "c_3": "c_3", "c_4": "c_4"},
     )
-    refresh()
+    run()
     assert stored.last_sequence() == 1
     add_file(folder, "change_feed", [change(3, 5, 2, "INSERT", customer_row=customers[1])])
-    assert refresh() == (
+    assert run() == (
         [("c_4", None, "c_4")],
         {"c_1": "c_1", "c_2": "c_1", "c_3": "c_1", "c_4": "c_4"},
     )
@@ -222,12 +232,32 @@ def test_rings_joined_by_single_links_come_apart_as_rings(spark, book):
     assert found == [[f"c_{key}" for key in ring] for ring in rings]
 
 
-def test_communities_are_connected_small_and_leave_nobody_out(spark, awkward_book):
+def test_communities_are_connected_and_leave_nobody_out(spark, awkward_book):
     graph, found = PlainGraph(awkward_book), communities(spark, awkward_book, max_size=5)
     sizes = [size for _, size, _, _ in sql_rows(identity_sql.COMPONENT_SIZES, awkward_book)]
     assert len(set().union(*found)) == sum(map(len, found)) == sum(n for n in sizes if n > 5)
     for members in found:
-        assert len(members) <= 5 and set(graph.distances(min(members), members)) == members
+        assert set(graph.distances(min(members), members)) == members
+
+
+def test_large_rings_stay_whole_beside_the_crowd_that_joins_them(spark, book):
+    rings, crowd = [range(100, 121), range(200, 400)], range(10_000, 60_000)
+    members = [(key, f"ring{ring[0]}") for ring in rings for key in ring]
+    folder = book(
+        customers=[
+            *(customer(key, email=name, tax_id=name) for key, name in members),
+            *map(customer, [1, 2, *crowd]),
+        ],
+        payment_instruments=instruments(
+            *((key, "card", name) for key, name in [*members, (1, "home"), (2, "home")]),
+            *((key, "bank", "payroll") for key in [1, *rings[0], 200, *crowd]),
+        ),
+    )
+    found = identity.cluster_communities(spark, folder).select("community_id", "community_size", "tie")
+    assert set(found.distinct().collect()) == {
+        *[("c_1", 2, "close"), ("c_100", 21, "close")],
+        *[("c_200", 200, "close"), ("c_10000", 50_000, "crowd")],
+    }
 
 
 def test_second_accounts_match_and_households_and_crowds_do_not(spark, book, output_dir):
@@ -246,28 +276,158 @@ def test_second_accounts_match_and_households_and_crowds_do_not(spark, book, out
         customers=people + twins + nameless,
         payment_instruments=instruments(*households, *payroll, *hoard),
     )
-    pairs = identity.weighted_identity_matching(spark, folder, output_dir=output_dir).collect()
-    matched = {pair[:2] for pair in pairs if pair.match_probability > 0.5}
-    assert matched == {(f"c_{key}", f"c_{key + 3000}") for key in range(1000, 1060)}
-    assert len(pairs) == 60 + 50 + 599 + WIDE_ACCOUNT + 1
+    groups = defaultdict(set)
+    for row in identity.weighted_identity_matching(spark, folder, output_dir=output_dir).collect():
+        groups[row.match_group, row.match_probability > 0.5].add(row.node_uid)
+    matched = sorted(sorted(members) for (_, is_match), members in groups.items() if is_match)
+    assert matched == [[f"c_{key}", f"c_{key + 3000}"] for key in range(1000, 1060)]
+    assert sorted(map(len, groups.values())) == [2] * (60 + 50 + WIDE_ACCOUNT + 1) + [600]
     weights = Output(spark, output_dir).table("match_weights").read()
     bits = dict(weights.select("attribute", "agreement_bits").collect())
-    assert min(bits["tax_id"], bits["dob"]) > 8 and bits["region"] < 1
+    assert min(bits["tax_id"], bits["dob"]) > 8 and bits["region"] < 1 and weights.first().converged
 
 
-def test_unscored_pairs_are_bridged_by_scored_ones_that_agree_on_as_much(spark, book):
+def test_every_pair_that_shares_an_identifier_has_its_own_score(spark, book):
     chance, kinds = random.Random(6), ("email", "tax_id", "dob", "region")
-    people = [customer(key, **{kind: chance.choice("XYZ") for kind in kinds}) for key in range(40)]
-    scored = defaultdict(dict)
-    for left, right, agrees_on, *_ in identity.weighted_identity_matching(
-        spark, book(customers=people)
-    ).collect():
-        scored[left][right] = scored[right][left] = set(agrees_on.split(","))
-    for one, other in combinations(people, 2):
-        common = {kind for kind in kinds if one[kind] == other[kind]}
-        left, right = (f"c_{row['customer_id']}" for row in (one, other))
-        if right in scored[left]:
-            assert scored[left][right] == common
-        elif common & {"email", "tax_id"}:
-            between = scored[left].keys() & scored[right].keys()
-            assert any(common <= scored[left][via] & scored[right][via] for via in between)
+    values = {key: {(kind, chance.choice("vwxyz")) for kind in kinds} for key in range(40)}
+    held = [(key, kind, chance.choice("abcdef")) for key in values for kind in ("card", "bank") * 2]
+    for number in range(2 * WIDE_ACCOUNT):
+        owners = {0, chance.choice([1, *values])}
+        held += [(key, ("card", "bank")[number % 2], f"hoard{number}") for key in owners]
+    people = [customer(key, **dict(own)) for key, own in values.items()]
+    for key, *value in held:
+        values[key].add(tuple(value))
+    holders = Counter(value for own in values.values() for value in own)
+
+    folder = book(customers=people, payment_instruments=instruments(*held))
+    groups, model = matching.match_accounts(Book(spark, folder).accounts)
+
+    def expected_weight(common):
+        if not any(kind not in ("dob", "region") for kind, _ in common):
+            return None
+        bits = {kind: model.disagreement_bits(kind) for kind in matching.ATTRIBUTES}
+        for kind, value in common:
+            odds = model.same_party[kind] * 39 / (holders[kind, value] - 1)
+            bits[kind] = max(bits[kind], math.log2(odds))
+        return sum(bits.values())
+
+    expected = [
+        (f"c_{one}", f"c_{other}", expected_weight(values[one] & values[other]))
+        for one, other in combinations(values, 2)
+    ]
+    pairs = spark.createDataFrame([row[:2] for row in expected], "left_uid string, right_uid string")
+    scored = matching.score_pairs(groups, pairs).select(*pairs.columns, "match_weight")
+    assert_same_rows(scored, expected)
+
+
+def test_matches_are_held_to_the_latest_finding_on_each_pair(spark, book):
+    findings = [(1, 2, "different"), (2, 1, "same_party"), (3, 4, "different"), (1, 3, "different")]
+    findings += [(1, 4, "different"), (1, 4, "inconclusive"), (1, 1, "same_party"), (1, 9, "different")]
+    checks = [
+        {"check_id": key, "customer_id": one, "other_customer_id": other, "outcome": outcome}
+        for key, (one, other, outcome) in enumerate(findings)
+    ]
+    people = [customer(key, tax_id=f"T{(key + 1) // 2}") for key in range(1, 5)]
+    report = identity.identity_match_calibration(spark, book(customers=people, identity_checks=checks))
+    assert [row[:3] for row in in_order(report)] == [("", 1, 0), ("tax_id,dob,region", 2, 1)]
+
+
+def test_an_empty_feed_moves_nobody_and_another_hop_limit_is_refused(spark, book, output_dir):
+    folder = book(customers=chain(range(1, 7)))
+    moves = identity.identity_components_refresh(spark, folder, output_dir=output_dir, max_hops=2)
+    assert moves.isEmpty()
+    with pytest.raises(ValueError, match="reach 2 links"):
+        identity.identity_components_refresh(spark, folder, output_dir=output_dir)
+
+
+def test_a_refresh_labels_only_touched_components_and_stores_nothing_raw(spark, book, tmp_path):
+    customers = [*chain(range(100, 113)), *chain(range(200, 230)), *chain([7, 8])]
+    folder = book(customers=customers, change_feed=[change(1, 0, 100)])
+    with patch.object(refresh, "hop_labels", wraps=refresh.hop_labels) as labelling:
+        with patch("duebook.sources.scratch.shared_root", return_value=str(tmp_path)):
+            moves = in_order(identity.identity_components_refresh(spark, folder))
+    assert moves == [(f"c_{key}", "c_100", "c_101") for key in range(101, 111)]
+    relabelled = {row.account for row in labelling.call_args.args[0].holdings.collect()}
+    assert relabelled == {f"c_{key}" for key in range(101, 113)}
+    assert ".example" not in stored_text(tmp_path) and "TX-C" not in stored_text(tmp_path)
+
+
+@pytest.mark.parametrize("account", ["c_1", "c_9", "c_120"])
+def test_labelling_near_one_account_gives_its_true_cluster(spark, book, account):
+    ids = [*range(130, 109, -1), *range(131, 141), 100, *range(141, 170)]
+    folder = book(customers=[*chain(ids), *chain([3, 1, 2]), customer(9)])
+    rows = sql_rows(identity_sql.IDENTITY_COMPONENTS, folder)
+    true = {f"c_{key}": label for _, key, label in rows if key != 9}
+    graph = LinkGraph.of_accounts(Book(spark, folder).accounts)
+    near = dict(Clusters.near(graph, account).labels.collect())
+    assert len(near) < len(true)
+
+    def cluster(labels):
+        return {entry for entry in labels.items() if entry[1] == labels.get(account)}
+
+    assert cluster(near) == cluster(true)
+
+
+@pytest.fixture
+def small_graph(book):
+    """Three on one email, a card that leads on to a merchant, and two respelt twins of the first."""
+    return book(
+        customers=[
+            *(customer(key, email="a@x.example") for key in (1, 2, 3)),
+            customer(4, email=" A@x.example ", dob=""),
+            customer(5, email="", tax_id="tx c1", dob=""),
+        ],
+        merchants=[merchant(1, owner_email="")],
+        payment_instruments=instruments(*[(3, "card", "card-m1")] * 2, (9, "bank", "unknown")),
+    )
+
+
+def test_entropy_counts_each_holder_once(spark, small_graph):
+    report = {row[0]: row[1:] for row in identity.identifier_entropy(spark, small_graph).collect()}
+    assert report["email"] == pytest.approx((4, 2, 1, 3, 3, 2 - 0.75 * math.log2(3)))
+    assert report["tax_id"] == pytest.approx((6, 6, 0, 1, 0, math.log2(6)))
+    assert (report["card"], report["bank"]) == ((2, 1, 1, 2, 1, 0.0), (0, 0, 0, 0, 0, 0.0))
+
+
+def test_the_guard_passes_over_identifiers_above_its_limit_only(spark, small_graph):
+    def guarded(limit):
+        rows = identity.identity_components_guarded(spark, small_graph, max_holders=limit).collect()
+        return [(row.component_id, row.ignored_identifiers) for row in sorted(rows)]
+
+    assert guarded(2) == [("c_1", 1), ("c_2", 1), ("c_3", 1), ("c_4", 0), ("c_5", 0), ("c_3", 0)]
+    assert guarded(3) == [*[("c_1", 0)] * 3, ("c_4", 0), ("c_5", 0), ("c_1", 0)]
+
+
+def test_respelt_emails_and_tax_ids_link_once_they_are_normalised(spark, small_graph):
+    normalised = labels(identity.identity_components_normalized(spark, small_graph))
+    assert normalised == dict.fromkeys(["c_1", "c_2", "c_3", "c_4", "c_5", "m_1"], "c_1")
+
+
+def test_evidence_names_hashes_and_counts_holders_by_type(spark, small_graph):
+    assert in_order(identity.cluster_link_evidence(spark, small_graph)) == [
+        ("c_1", "card", hashlib.sha256(b"card-m1").hexdigest(), 1, 1),
+        ("c_1", "email", hashlib.sha256(b"a@x.example").hexdigest(), 3, 0),
+    ]
+
+
+def test_the_nearest_fraud_is_the_least_number_within_ten_links(spark, book):
+    people = chain([10, 50, 9, *range(101, 112)])
+    people[0]["is_confirmed_fraud"] = people[2]["is_confirmed_fraud"] = 1
+    expected = [(10, 0, 10), (9, 0, 9), (50, 1, 9), *((100 + n, n, 9) for n in range(1, 11))]
+    assert_same_rows(identity.fraud_proximity(spark, book(customers=people)).drop("node_type"), expected)
+
+
+def test_suspicion_settles_between_two_accounts(spark, book):
+    pair = [customer(1, is_confirmed_fraud=1), customer(2, tax_id="TX-C1", is_confirmed_fraud=2)]
+    scores = identity.fraud_risk_propagation(spark, book(customers=[*pair, customer(3)]))
+    assert_same_rows(scores, [("customer", 1, 0.15 + 0.85 / 2), ("customer", 2, 0.85 / 2)])
+
+
+def test_a_device_farm_is_found_unless_the_guard_is_asked_for(spark, book):
+    farm = range(10, 40)
+    seen = [{"node_type": "customer", "node_id": key, "signal": "device", "value": "d"} for key in farm]
+    folder = book(customers=[*map(customer, farm), customer(5, tax_id="TX-C11")], device_sightings=seen)
+    linked = identity.device_linked_components(spark, folder).collect()
+    assert {row[3:] for row in linked} == {("c_10", 31, 0)}
+    guarded = identity.device_linked_components(spark, folder, max_holders=29).collect()
+    assert Counter(row[4:] for row in guarded) == {(1, 1): 29, (2, 1): 1, (2, 0): 1}
