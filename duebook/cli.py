@@ -49,6 +49,9 @@ PRINT_ORDER = {
     "merchant_anomaly_scores": "anomaly_rank",
     "case_file": "rank, component_id",
     "case_file_by_amount": "rank, component_id",
+    "loss_exposure_ranking": "rank, component_id",
+    "ring_detection_backtest": "as_of, component_id",
+    "worst_merchant_case": "self_dealing DESC, plans_at_merchant DESC, customer_id",
     "case_escalations": "severity_score DESC",
     "review_queue": "queue_rank, component_id",
 }

@@ -2,18 +2,25 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import checked_date
 from duebook.functions.ledger import is_default, is_due
 from duebook.functions.numbers import cents, share, shown_rate, total, usd
 from duebook.operators.identity.clusters import Clusters
-from duebook.operators.joins import lookup
+from duebook.operators.joins import StaticSide, lookup
 from duebook.operators.ordering import with_ranks
 from duebook.operators.repayment.totals import plan_totals, with_plan_totals
 from duebook.operators.repayment.vintage import vintage_curves
-from duebook.rules import AS_OF, SEVERITY_WEIGHTS, SeverityWeights
+from duebook.rules import (
+    AS_OF,
+    EXPOSURE_WEIGHTS,
+    SEVERITY_WEIGHTS,
+    ExposureWeights,
+    SeverityWeights,
+)
+from duebook.sources.scratch import materialize
 
 # A coordinated default: at least this many customers begin to default within this many days.
 COORDINATED_CUSTOMERS = 3
@@ -26,24 +33,34 @@ def cluster_measures(
     installments: DataFrame,
     as_of: date = AS_OF,
     by_amount: bool = False,
+    with_losses: bool = False,
 ) -> DataFrame:
     """`cluster_size`, `concentration` and `delinquency`, unrounded, per cluster of two or more.
 
     Concentration is the share of its customers' orders, or with `by_amount` of their spending,
     that went to its own merchants. Delinquency is the default share of their due installments.
+    `with_losses` adds `defaulted_usd`, the unpaid amount of those defaults.
     """
     # Whole millionths of a dollar add up to the same in any order.
     stake = F.rint(F.greatest("order_amount_usd", F.lit(0.0)) * 1e6) if by_amount else F.lit(1)
-    behaviour = (
-        with_plan_totals(clusters.orders(plans), installments, as_of)
-        .groupBy("component_id")
-        .agg(
-            share(total(stake, "is_inside"), total(stake)).alias("concentration"),
-            share(F.sum("due_defaults"), F.sum("due")).alias("delinquency"),
-        )
+    orders = StaticSide(
+        clusters.orders(plans).select("plan_id", "component_id", "is_inside", stake.alias("stake"))
     )
+    measures = [
+        share(total("stake", "is_inside"), total("stake")).alias("concentration"),
+        share(F.sum("due_defaults"), F.sum("due")).alias("delinquency"),
+    ]
+    if with_losses:
+        measures.append(usd(F.sum("open_default_cents")).alias("defaulted_usd"))
+    due = orders.prefilter(installments.where(is_due(as_of)), "plan_id")
+    behaviour = with_plan_totals(orders.rows, due, as_of).groupBy("component_id").agg(*measures)
     measured = clusters.sizes.join(behaviour, "component_id", "left")
-    return measured.fillna(0.0, subset=["concentration", "delinquency"])
+    return measured.fillna(0.0, subset=behaviour.columns[1:])
+
+
+def _shown_score(points: Column) -> Column:
+    # The inner rounding removes binary noise, which would otherwise decide exact halves.
+    return F.round(F.round(points, 9), 2)
 
 
 def with_severity(measures: DataFrame, weights: SeverityWeights = SEVERITY_WEIGHTS) -> DataFrame:
@@ -53,9 +70,7 @@ def with_severity(measures: DataFrame, weights: SeverityWeights = SEVERITY_WEIGH
         "concentration_points": F.col("concentration") * weights.concentration,
         "delinquency_points": F.col("delinquency") * weights.delinquency,
     }
-    # The inner rounding removes binary noise, which would otherwise decide exact halves.
-    score = F.round(F.round(sum(points.values()), 9), 2)
-    return measures.withColumns({**points, "severity_score": score})
+    return measures.withColumns({**points, "severity_score": _shown_score(sum(points.values()))})
 
 
 def case_file(measures: DataFrame, weights: SeverityWeights = SEVERITY_WEIGHTS) -> DataFrame:
@@ -70,6 +85,25 @@ def case_file(measures: DataFrame, weights: SeverityWeights = SEVERITY_WEIGHTS)
     )
 
 
+def loss_ranking(measures: DataFrame, weights: ExposureWeights = EXPOSURE_WEIGHTS) -> DataFrame:
+    """`cluster_measures` with losses, scored with each loss as a share of the greatest, and ranked."""
+    measures = materialize(measures)
+    greatest = measures.agg(F.greatest(F.max("defaulted_usd"), F.lit(1.0))).scalar()
+    points = (
+        F.col("cluster_size") * float(weights.size)
+        + F.col("concentration") * weights.concentration
+        + F.col("defaulted_usd") / greatest * weights.loss
+    )
+    scored = measures.select(
+        "component_id",
+        "cluster_size",
+        F.col("concentration").alias("concentration_metric"),
+        "defaulted_usd",
+        _shown_score(points).alias("exposure_score"),
+    )
+    return with_ranks(scored, {"rank": "exposure_score"})
+
+
 def exposure(
     clusters: Clusters,
     customers: DataFrame,

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.ledger import is_due
 from duebook.functions.numbers import share, shown_rate, total
 from duebook.operators.identity.clusters import Clusters
 from duebook.operators.joins import StaticSide, lookup
 from duebook.operators.ordering import with_ranks
-from duebook.operators.repayment.totals import with_plan_totals
+from duebook.operators.repayment.totals import plan_totals, with_plan_totals
 from duebook.rules import AS_OF, CONCENTRATION_THRESHOLD
 
 
@@ -24,7 +25,7 @@ def _customer_records(
 ) -> DataFrame:
     """Orders and repayment of each customer in `_plans_of` some clusters."""
     return (
-        with_plan_totals(placed, installments, as_of)
+        with_plan_totals(placed, installments.where(is_due(as_of)), as_of)
         .groupBy("customer_id", "component_id")
         .agg(
             F.count("*").alias("total_plans"),
@@ -35,6 +36,15 @@ def _customer_records(
     )
 
 
+def _dealings_with(
+    merchant_id: int, cluster: Clusters, plans: DataFrame, installments: DataFrame, as_of: date
+) -> DataFrame:
+    """The `_customer_records` of one cluster, with their `plans_at_merchant`."""
+    there = F.count_if(F.col("merchant_id") == merchant_id).alias("plans_at_merchant")
+    placed = StaticSide(_plans_of(cluster, plans))
+    return _customer_records(placed.rows, placed.prefilter(installments, "plan_id"), as_of, there)
+
+
 def _concentrated(records: DataFrame, threshold: float, *key: str) -> DataFrame:
     concentration = share("plans_at_merchant", "total_plans")
     default_rate = share("matured_defaults", "matured_installments")
@@ -59,13 +69,50 @@ def merchant_case(
     as_of: date = AS_OF,
 ) -> DataFrame:
     """Customers of the merchant's cluster who place at least `threshold` of their orders there."""
-    there = F.count_if(F.col("merchant_id") == merchant_id).alias("plans_at_merchant")
-    placed = StaticSide(_plans_of(clusters.around_merchant(merchant_id), plans))
-    their_installments = placed.prefilter(installments, "plan_id")
-    records = _customer_records(placed.rows, their_installments, as_of, there)
+    cluster = clusters.around_merchant(merchant_id)
+    records = _dealings_with(merchant_id, cluster, plans, installments, as_of)
     return _concentrated(records, threshold, "customer_id")
 
 
+def worst_merchant_case(
+    clusters: Clusters,
+    plans: DataFrame,
+    installments: DataFrame,
+    threshold: float = CONCENTRATION_THRESHOLD,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """All customers linked to the merchant with most defaults, due or not, per due installment."""
+    with_customers = clusters.composition.where(F.col("num_customers") > 0)
+    candidates = StaticSide(lookup(clusters.merchants, with_customers, "component_id"))
+    orders = StaticSide(
+        lookup(plans.select("plan_id", "merchant_id"), candidates.rows, "merchant_id", "left_semi")
+    )
+    totals = plan_totals(orders.prefilter(installments, "plan_id"), as_of)
+    records = orders.rows.join(totals, "plan_id").groupBy("merchant_id").sum("defaults", "due")
+    worst = (
+        candidates.rows.join(records, "merchant_id", "left")
+        .withColumn("rate", share("sum(defaults)", "sum(due)"))
+        .orderBy(F.desc("rate"), F.desc("cnt"), "merchant_id")
+        .select("merchant_id", "rate", "component_id")
+    )
+    merchant_id, rate, component_id = worst.first() or (None, None, None)
+
+    cluster = clusters.named(component_id)
+    dealings = _dealings_with(merchant_id, cluster, plans, installments, as_of)
+    there = F.col("plans_at_merchant")
+    members = cluster.customers.join(dealings, ["customer_id", "component_id"], "left").fillna(0)
+    return members.select(
+        F.lit(merchant_id).cast("long").alias("merchant_id"),
+        F.lit(rate).cast("double").alias("merchant_rate"),
+        "component_id",
+        "customer_id",
+        "total_plans",
+        there,
+        ((there > 0) & (share(there, "total_plans") >= threshold)).alias("self_dealing"),
+        share("matured_defaults", "matured_installments").alias("seasoned_default_rate"),
+    )
+
+
 def all_merchant_cases(
     clusters: Clusters,
     plans: DataFrame,

@@ -10,15 +10,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.operators.risk import cases, customers, escalation, merchants, review
+from duebook.operators.risk import backtest, cases, customers, escalation, merchants, review
 from duebook.plans.identity_store import Identities
 from duebook.rules import (
     AS_OF,
     CASE_MERCHANT_ID,
     CONCENTRATION_THRESHOLD,
     ESCALATION_BAR,
+    EXPOSURE_WEIGHTS,
     SEVERITY_WEIGHTS,
     EscalationBar,
+    ExposureWeights,
     SeverityWeights,
 )
 from duebook.sources.book import Book
@@ -85,12 +87,62 @@ def case_escalations(
     A score is a sum, so size alone can lift a harmless crowd to the top of the case file. Freezing
     an honest merchant is costly, and this list demands all three. Returns one row per cluster that
     reaches the `bar`, with the merchant that took most of its orders and the principal paid out on
-    the orders that stayed inside.
+    the orders that stayed inside. A cluster whose latest verdict cleared it is not raised again.
     """
     book = Book(spark, data_dir)
     clusters = Identities(book, components_dir).clusters
     measures = cases.cluster_measures(clusters, book.plans, book.installments, as_of)
-    return escalation.escalations(clusters, cases.with_severity(measures), book.plans, bar)
+    verdicts = review.verdicts(clusters, book.customers, book.table("review_decisions"))
+    cleared = verdicts.where(F.col("decision") == review.CLEARED)
+    scored = cases.with_severity(measures).join(cleared, "component_id", "left_anti")
+    return escalation.escalations(clusters, scored, book.plans, bar)
+
+
+def loss_exposure_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    components_dir: str | None = None,
+    as_of: date = AS_OF,
+    weights: ExposureWeights = EXPOSURE_WEIGHTS,
+) -> DataFrame:
+    """Rank and store the clusters of two or more by the damage that they do.
+
+    A default rate is as high for ten lost dollars as for a million. `exposure_score` weighs size
+    and self-dealing like `case_file`, but then the unpaid due defaults, as a share of the greatest
+    such sum (at least a dollar). Equal scores share a `rank`.
+    """
+    book, output = Book(spark, data_dir), Output(spark, output_dir)
+    clusters = Identities(book, components_dir).clusters
+    measures = cases.cluster_measures(
+        clusters, book.plans, book.installments, as_of, with_losses=True
+    )
+    return output.publish("loss_exposure_ranking", cases.loss_ranking(measures, weights))
+
+
+def ring_detection_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    first: date = backtest.FIRST_REPLAY,
+    last: date = AS_OF,
+    min_size: int = ESCALATION_BAR.size,
+    min_concentration: float = ESCALATION_BAR.concentration,
+) -> DataFrame:
+    """Show how early each ring could have been seen, and what was lent to it afterwards.
+
+    For every first of a month from `first` through `last`, clusters are formed from the accounts,
+    instruments and orders dated by then. Returns, and stores under its `as_of`, each one with at
+    least `min_size` accounts and more than `min_concentration` of its orders at its own merchants.
+    Statuses tell of today, so a default here is an installment not paid by its due date.
+    """
+    book = Book(spark, data_dir)
+    flagged = backtest.replay(
+        book.accounts, book.plans, book.installments, first, last, min_size, min_concentration
+    )
+    return Output(spark, output_dir).publish("ring_detection_backtest", flagged, ["as_of"])
 
 
 def cluster_member_profiles(
@@ -172,12 +224,31 @@ def merchant_case(
     merchant.
     """
     book = Book(spark, data_dir)
-    clusters = Identities(book, components_dir).clusters
+    clusters = Identities(book, components_dir).clusters_near(f"m_{merchant_id}")
     return merchants.merchant_case(
         clusters, book.plans, book.installments, merchant_id, threshold, as_of
     )
 
 
+def worst_merchant_case(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    components_dir: str | None = None,
+    threshold: float = CONCENTRATION_THRESHOLD,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Open a case on the most delinquent merchant that shares a cluster with customers.
+
+    Merchants rank by the seasoned rate of `delinquency_rank`, then by the size of their cluster,
+    then by id. Returns one row per customer of that cluster, with or without orders; `self_dealing`
+    marks those who placed some, and at least `threshold`, of their orders at the merchant.
+    """
+    book = Book(spark, data_dir)
+    clusters = Identities(book, components_dir).clusters
+    return merchants.worst_merchant_case(clusters, book.plans, book.installments, threshold, as_of)
+
+
 def merchant_cases_all(
     spark: SparkSession,
     data_dir: str,

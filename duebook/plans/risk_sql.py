@@ -39,8 +39,14 @@ _SPENT_CENTS = "CAST(greatest(order_amount_usd, 0) * 100 AS BIGINT)"
 CASE_FILE = f"WITH RECURSIVE {_scored()} {_RANKED}"
 CASE_FILE_BY_AMOUNT = f"WITH RECURSIVE {_scored(_SPENT_CENTS)} {_RANKED}"
 
+_VERDICTS = """verdicts AS (
+    SELECT component_id, decision, decision_id FROM review_decisions JOIN buyers USING (customer_id)
+    QUALIFY row_number()
+        OVER (PARTITION BY component_id ORDER BY decided_at DESC, decision_id DESC) = 1
+)"""
+
 CASE_ESCALATIONS = f"""
-WITH RECURSIVE {_scored()}, leads AS (
+WITH RECURSIVE {_scored()}, {_VERDICTS}, leads AS (
     SELECT component_id, merchant_id FROM orders WHERE is_inside GROUP BY component_id, merchant_id
     QUALIFY row_number() OVER (PARTITION BY component_id ORDER BY count(*) DESC, merchant_id) = 1
 ), dealt AS (
@@ -52,6 +58,86 @@ SELECT component_id, cluster_size, {rounded_ratio("a", "b")} AS concentration_me
     merchant_id AS lead_merchant_id, CAST(principal AS DOUBLE) AS self_dealt_usd
 FROM scored JOIN leads USING (component_id) JOIN dealt USING (component_id)
 WHERE cluster_size >= 5 AND 5 * a >= 4 * b AND 2 * c >= d
+    AND component_id NOT IN (SELECT component_id FROM verdicts WHERE decision = 'false_positive')
+"""
+
+LOSS_EXPOSURE_RANKING = f"""
+WITH RECURSIVE {_scored()}, losses AS (
+    SELECT component_id, CAST(sum(amount) * 100 AS HUGEINT) AS lost
+    FROM buyers JOIN booked USING (customer_id) WHERE is_unpaid AND is_due AND is_default GROUP BY ALL
+), priced AS (
+    SELECT *, coalesce(lost, 0) AS cents, greatest(max(lost) OVER (), 100) AS most
+    FROM fractions LEFT JOIN losses USING (component_id)
+)
+SELECT component_id, cluster_size, a / b AS concentration_metric, cents / 100 AS defaulted_usd,
+    (1000 * cluster_size + (20000 * (a * most + cents * b) + b * most) // (2 * b * most)) / 100
+        AS exposure_score,
+    rank() OVER (ORDER BY exposure_score DESC) AS rank
+FROM priced
+"""
+
+WORST_MERCHANT_CASE = f"""
+WITH RECURSIVE {_ORDERS}, worst AS (
+    SELECT merchant_id AS suspect, component_id,
+        {ratio("count(*) FILTER (is_default)", "count(*) FILTER (is_due)")} AS merchant_rate
+    FROM shops JOIN clusters USING (component_id) SEMI JOIN buyers USING (component_id)
+    LEFT JOIN booked USING (merchant_id) GROUP BY merchant_id, component_id, cluster_size
+    ORDER BY merchant_rate DESC, cluster_size DESC, merchant_id LIMIT 1
+)
+SELECT suspect AS merchant_id, merchant_rate, component_id, customer_id,
+    count(plan_id) AS total_plans, count(*) FILTER (o.merchant_id = suspect) AS plans_at_merchant,
+    plans_at_merchant > 0 AND 2 * plans_at_merchant >= total_plans AS self_dealing,
+    {ratio("sum(defaults)", "sum(due)")} AS seasoned_default_rate
+FROM worst JOIN buyers USING (component_id) LEFT JOIN orders o USING (customer_id, component_id)
+GROUP BY suspect, merchant_rate, component_id, customer_id
+"""
+
+RING_DETECTION_BACKTEST = f"""
+WITH RECURSIVE {BOOK}, months AS (
+    SELECT CAST(unnest(generate_series(DATE '2024-07-01', DATE '2026-07-01', INTERVAL 1 MONTH))
+        AS DATE) AS as_of
+), known AS (
+    SELECT as_of, 'c_' || customer_id AS uid, email, tax_id, '' AS card
+    FROM months JOIN customers ON {day("signup_at")} <= as_of
+    UNION ALL
+    SELECT as_of, 'm_' || merchant_id, owner_email, owner_tax_id, business_card_fingerprint
+    FROM months JOIN merchants ON {day("onboarded_at")} <= as_of
+), held AS (
+    SELECT as_of, uid, unnest(['email', 'tax_id', 'card']) AS kind,
+        unnest([email, tax_id, card]) AS value
+    FROM known
+    UNION ALL
+    SELECT as_of, uid, instrument_type, CASE instrument_type
+        WHEN 'card' THEN card_fingerprint WHEN 'bank' THEN bank_account_fingerprint END
+    FROM known JOIN payment_instruments ON uid = 'c_' || customer_id AND {day("added_at")} <= as_of
+), links AS MATERIALIZED (
+    SELECT DISTINCT as_of, a.uid, b.uid AS target
+    FROM held a JOIN held b USING (as_of, kind, value) WHERE value <> '' AND a.uid <> b.uid
+), walks(as_of, uid, label, hops) AS (
+    SELECT DISTINCT as_of, uid, uid, 0 FROM links
+    UNION ALL
+    SELECT as_of, target, min(label), hops + 1 FROM walks JOIN links USING (as_of, uid)
+    WHERE hops < 10 GROUP BY as_of, target, hops
+), members AS (
+    SELECT as_of, uid, min(label) AS component_id,
+        count(*) OVER (PARTITION BY as_of, min(label)) AS cluster_size
+    FROM walks GROUP BY as_of, uid
+), orders AS (
+    SELECT b.as_of, b.component_id, b.cluster_size, plan_id, created_on <= b.as_of AS is_known,
+        s.component_id = b.component_id AS is_inside, {money("order_amount_usd")} AS principal
+    FROM plans JOIN members b ON b.uid = 'c_' || customer_id
+    LEFT JOIN members s ON s.uid = 'm_' || merchant_id AND s.as_of = b.as_of
+), rates AS (
+    SELECT as_of, component_id, avg(IF(paid_on <= due_on, 0, 1)) AS default_rate
+    FROM orders JOIN ledger USING (plan_id) WHERE is_known AND due_on <= as_of GROUP BY ALL
+)
+SELECT as_of, component_id, cluster_size,
+    {ratio("count(*) FILTER (is_known AND is_inside)", "count(*) FILTER (is_known)")}
+        AS concentration_metric,
+    coalesce(any_value(default_rate), 0) AS default_rate,
+    CAST(coalesce(sum(principal) FILTER (NOT is_known), 0) AS DOUBLE) AS later_principal_usd
+FROM orders LEFT JOIN rates USING (as_of, component_id)
+GROUP BY as_of, component_id, cluster_size HAVING cluster_size >= 5 AND concentration_metric > 0.8
 """
 
 CLUSTER_MEMBER_PROFILES = f"""
@@ -183,12 +269,6 @@ SELECT plan_id, customer_id, CAST(owed AS DOUBLE) AS exposure_usd,
 FROM exposures JOIN limits USING (customer_id) WHERE owed > granted
 """
 
-_VERDICTS = """verdicts AS (
-    SELECT component_id, decision, decision_id FROM review_decisions JOIN buyers USING (customer_id)
-    QUALIFY row_number()
-        OVER (PARTITION BY component_id ORDER BY decided_at DESC, decision_id DESC) = 1
-)"""
-
 REVIEW_QUEUE = f"""
 WITH RECURSIVE {_scored()}, {_VERDICTS}
 SELECT component_id, cluster_size, severity_score,

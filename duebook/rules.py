@@ -51,6 +51,17 @@ class SeverityWeights(NamedTuple):
 SEVERITY_WEIGHTS = SeverityWeights()
 
 
+class ExposureWeights(NamedTuple):
+    """Points per account, per unit of self-dealing, and for the greatest loss of any cluster."""
+
+    size: float = 10.0
+    concentration: float = 100.0
+    loss: float = 100.0
+
+
+EXPOSURE_WEIGHTS = ExposureWeights()
+
+
 class EscalationBar(NamedTuple):
     """What a cluster must reach in every measure at once to be escalated.
 

@@ -9,8 +9,8 @@ from duebook.plans import identity, risk
 from duebook.rules import EscalationBar, SeverityWeights
 from duebook.sources.literals import literal_rows
 from duebook.sources.stored import Output
-from tests.books import at, chain, customer, installment, merchant, plan, write_book
-from tests.comparing import in_order, stored_text
+from tests.books import at, chain, customer, installment, instrument, merchant, plan, write_book
+from tests.comparing import assert_same_rows, in_order, stored_text
 
 
 def decision(decision_id, seconds, customer_id, verdict):
@@ -170,3 +170,128 @@ def test_a_payment_frees_credit_only_from_the_next_day(spark, book):
         installments=[installment(1, 1), installment(3, 1, "scheduled")],
     )
     assert in_order(risk.over_limit_orders(spark, folder)) == [(3, 1, 20.0, 10.0)]
+
+
+def test_a_cluster_is_priced_by_its_limits_and_unpaid_installments(ring):
+    expected = [("c_1", 4, 3000.0, 20.0, 10.0), ("c_4", 2, 2000.0, 10.0, 0.0)]
+    assert in_order(risk.cluster_exposure(**ring)) == expected
+
+
+def test_the_greatest_loss_is_worth_a_hundred_points(ring):
+    expected = [("c_1", 4, 1 / 3, 10.0, 173.33, 1), ("c_4", 2, 0.0, 0.0, 20.0, 2)]
+    assert in_order(risk.loss_exposure_ranking(**ring)) == expected
+
+
+def test_a_cluster_with_nothing_due_has_no_curve(ring):
+    assert in_order(risk.cluster_vintage_curves(**ring)) == [("c_1", 1, 2, 0.5)]
+    later = risk.cluster_vintage_curves(**ring, as_of=date(2026, 8, 1))
+    assert in_order(later) == [("c_1", 1, 2, 0.5), ("c_1", 7, 3, 0.6667), ("c_4", 7, 1, 0.0)]
+
+
+def test_only_customers_of_its_own_cluster_make_a_case_against_a_merchant(ring):
+    assert in_order(risk.merchant_cases_all(**ring)) == [(7, 1, "c_1", 2, 1, 0.5, 2, 1, 0.5)]
+    assert in_order(risk.merchant_watchlist(**ring)) == [(7, "c_1", 4, 1.0, 1, 0.5, 1.0, 0.0)]
+
+
+def test_the_worst_merchant_is_shown_with_all_its_linked_customers(ring):
+    assert in_order(risk.worst_merchant_case(**ring)) == [
+        (7, 2.0, "c_1", 1, 2, 1, True, 0.5),
+        (7, 2.0, "c_1", 2, 1, 0, False, 0.0),
+        (7, 2.0, "c_1", 3, 0, 0, False, 0.0),
+    ]
+
+
+def test_of_equally_bad_merchants_the_one_in_the_larger_cluster_is_chosen(spark, book):
+    folder = book(
+        merchants=[merchant(1), merchant(3), merchant(2, owner_tax_id="TX-M3")],
+        customers=[customer(1, tax_id="TX-M1"), customer(2, tax_id="TX-M3")],
+    )
+    assert in_order(risk.worst_merchant_case(spark, folder)) == [(2, 0.0, "c_2", 2, 0, 0, False, 0.0)]
+
+
+def test_spending_counts_only_positive_amounts(ring, book):
+    amounts = {1: (7, 90.0), 2: (8, 10.0), 3: (8, -500.0)}
+    plans = [plan(key, 1, shop, order_amount_usd=usd) for key, (shop, usd) in amounts.items()]
+    cases = risk.case_file_by_amount(**ring | {"data_dir": book(payment_plans=plans)})
+    assert in_order(cases) == [("c_1", 4, 0.9, 0.0, 130.0, 1), ("c_4", 2, 0.0, 0.0, 20.0, 2)]
+
+
+@pytest.mark.parametrize("last_onset, found", [("2026-03-30", True), ("2026-03-31", False)])
+def test_defaults_are_coordinated_within_thirty_days(ring, book, last_onset, found):
+    onsets = {1: "2026-03-01", 2: "2026-03-01", 3: last_onset, 4: "2026-03-02"}
+    folder = book(
+        payment_plans=[plan(key, key) for key in onsets],
+        installments=[installment(key, 1, "missed", day) for key, day in onsets.items()],
+    )
+    together = risk.coordinated_defaults(**ring | {"data_dir": folder})
+    assert in_order(together) == [("c_1", date(2026, 3, 1), 3, 3)] * found
+
+
+def test_a_cleared_cluster_is_listed_and_no_longer_escalated(ring, book):
+    cleared = ring | {
+        "data_dir": book(
+            customers=[customer(key) for key in range(1, 6)],
+            payment_plans=[plan(1, 4)],
+            installments=[installment(1, 1, "missed")],
+            review_decisions=[decision(1, 0, 4, "confirm_fraud"), decision(2, 0, 5, "false_positive")],
+        )
+    }
+    expected = [("customer", 4, "c_4", 2, 10.0), ("customer", 5, "c_4", 2, 0.0)]
+    assert in_order(risk.cleared_list(**cleared)) == expected
+    escalated = risk.case_escalations(**cleared, bar=EscalationBar(2, 0, 0))
+    assert in_order(escalated.select("component_id")) == [("c_1",)]
+
+
+def test_a_cutoff_takes_in_all_clusters_that_tie_at_it(spark, book):
+    sizes, frauds = [4] * 9 + [3, 3, 2, 1], {0, 1, 110, 120}
+    people = [
+        customer(key, tax_id=f"T{number}", is_confirmed_fraud=int(key in frauds))
+        for number, size in enumerate(sizes)
+        for key in range(10 * number, 10 * number + size)
+    ]
+    expected = [(10, 11, 1, 1 / 11, 0.5), (100, 12, 2, 1 / 6, 0.75), (1000, 12, 2, 1 / 6, 0.75)]
+    assert_same_rows(risk.severity_precision(spark, book(customers=people)), expected)
+
+
+def test_only_the_first_installment_of_the_first_booked_order_counts(spark, book):
+    folder = book(
+        customers=[customer(1, signup_at="2026-01-20"), customer(2, signup_at=""), customer(3)],
+        payment_plans=[
+            *[plan(1, 1, created_at="2026-01-01"), plan(2, 1), plan(3, 1)],
+            *[plan(4, 2), plan(5, 3), plan(6, 3)],
+        ],
+        installments=[
+            *[installment(2, 1, "missed"), installment(3, 1), installment(4, 1, "late", "2026-07-01")],
+            *[installment(5, 1), installment(5, 2, "missed"), installment(6, 1, "missed")],
+        ],
+    )
+    expected = [(1, 2, 1, -5, False), (2, 4, 1, None, True)]
+    assert in_order(risk.first_payment_defaults(spark, folder)) == expected
+
+
+def test_a_ring_is_seen_once_its_last_link_is_known_and_until_it_dilutes(spark, book, output_dir):
+    folder = book(
+        merchants=[merchant(7)],
+        customers=[
+            *(customer(key, tax_id="TX-M7") for key in (2, 3, 4)),
+            *[customer(5), customer(1, tax_id="TX-M7", signup_at="2026-02-30")],
+        ],
+        payment_instruments=[instrument(1, 5, "card", "card-m7", added_at="2026-02-02")],
+        payment_plans=[
+            *(plan(key, key, 7) for key in (2, 3, 4, 5)),
+            plan(6, 2, 8, created_at="2026-05-01", order_amount_usd=7.505),
+        ],
+        installments=[
+            installment(2, 1, "missed", paid_date="2026-02-14"),
+            installment(2, 2, due_date="2026-03-01", paid_date="2026-03-02"),
+            installment(2, 3, "scheduled", "2026-03-02"),
+            installment(6, 1, "missed"),
+        ],
+    )
+    flagged = risk.ring_detection_backtest(spark, folder, output_dir=output_dir)
+    expected = [
+        (date(2026, 3, 1), "c_2", 5, 1.0, 0.5, 7.51),
+        (date(2026, 4, 1), "c_2", 5, 1.0, 2 / 3, 7.51),
+    ]
+    assert_same_rows(flagged, expected)
+    assert any("as_of=2026-03-01" in path for path in flagged.inputFiles())
