@@ -103,3 +103,37 @@ REIDENTIFICATION_RISK = "UNION ALL".join(
         _look_alikes("region_year_email_signup", f"{_BY_EMAIL}, signup_at"),
     ]
 )
+
+
+def _profile(view: str, rows: str) -> str:
+    return f"""SELECT '{view}' AS view_name, column_name, counts[1] AS row_count,
+    counts[1] - counts[2] AS null_count, counts[3] AS distinct_values
+FROM (
+    UNPIVOT (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM ({rows}))
+    ON COLUMNS(*) INTO NAME column_name VALUE counts
+)"""
+
+
+MASKED_VIEWS_CATALOG = f"""
+{_profile("masked_customers", MASKED_CUSTOMERS)}
+UNION ALL {_profile("masked_merchants", MASKED_MERCHANTS)}
+UNION ALL {_profile("masked_payment_instruments", MASKED_PAYMENT_INSTRUMENTS)}
+"""
+
+CUSTOMER_ERASURE = """
+WITH latest AS (
+    SELECT customer_id, operation FROM change_feed
+    WHERE target_table = 'customers'
+        AND (operation = 'DELETE' OR operation IN ('INSERT', 'UPDATE') AND customer_row IS NOT NULL)
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, change_id DESC) = 1
+), personal(customer_id, table_name) AS (
+    SELECT customer_id, 'customers' FROM customers
+    UNION ALL SELECT customer_id, 'customers_prior' FROM customers_prior
+    UNION ALL SELECT customer_id, 'payment_instruments' FROM payment_instruments
+    UNION ALL SELECT customer_id, 'review_decisions' FROM review_decisions WHERE note IS NOT NULL
+    UNION ALL SELECT customer_id, 'change_feed' FROM change_feed
+    WHERE customer_row IS NOT NULL OR instrument_row IS NOT NULL
+)
+SELECT customer_id, table_name, count(*) AS rows_erased
+FROM personal JOIN latest USING (customer_id) WHERE operation = 'DELETE' GROUP BY ALL
+"""

@@ -31,12 +31,20 @@ class Book:
 
     def table(self, name: str, declared: bool = True) -> DataFrame:
         """Any table by name, with its declared schema or with the one found in its files."""
-        loaded = StoredTable(self.spark, f"{self.folder}/{name}")
-        if not files.exists(self.spark, self.path(name)) and loaded.exists():
+        if loaded := self._loaded(name):
             return loaded.read()
         reader = self.spark.read.schema(SCHEMAS[name]) if declared else self.spark.read
         return reader.parquet(self.path(name))
 
+    def location(self, name: str) -> str:
+        """The full path of the table's files. That of a loaded table changes with each load."""
+        loaded = self._loaded(name)
+        return files.qualified(self.spark, loaded.pattern() if loaded else self.path(name))
+
+    def _loaded(self, name: str) -> StoredTable | None:
+        stored = StoredTable(self.spark, f"{self.folder}/{name}")
+        return None if files.exists(self.spark, self.path(name)) or not stored.exists() else stored
+
     def create_views(self) -> None:
         """Make the five tables, raw as they are, available to `spark.sql` under their names."""
         for name, rows in self.tables.items():

@@ -59,6 +59,11 @@ class StoredTable:
         """The rows as they are now. Later writes do not change the returned frame."""
         return self._load(self._current())
 
+    def pattern(self) -> str:
+        """A path pattern that matches the folders which make up the table now."""
+        names = (write.path.rpartition("/")[2] for write in self._current())
+        return f"{self.path}/{{{','.join(names)}}}"
+
     def parts(self) -> tuple[DataFrame, DataFrame | None]:
         """The rows of the latest whole write, and those appended since, if any."""
         writes = self._current()
