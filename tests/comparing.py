@@ -2,12 +2,14 @@
 
 import io
 import math
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from duebook.sources.schemas import SCHEMAS
 
@@ -68,14 +70,37 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows(result, rows)
 
 
-def final_plan(rows: DataFrame) -> str:
-    """The physical plan, in full, as it stands after the rows have been computed."""
-    rows.collect()
+def _explained(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan, in full, as it stands after the rows have been computed."""
+    rows.collect()
+    return _explained(rows)
+
+
+def all_plans(job: Callable[[], DataFrame]) -> list[str]:
+    """The physical plan of every table that the job writes on its way, and of its result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(_explained(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        plans.append(final_plan(job()))
+    return plans
+
+
+def scans(plans: list[str], column: str) -> list[str]:
+    """The descriptions of the file scans that read this column."""
+    steps = [step for plan in plans for step in plan.split("\n\n")]
+    return [step for step in steps if f"{column}:" in step.partition("ReadSchema")[2]]
+
+
 def stored_text(folder: str) -> str:
     """Everything that the files below a folder say, with Parquet files decoded."""
     contents = [

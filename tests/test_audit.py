@@ -1,13 +1,16 @@
 """Applying and auditing changes. The feeds are made up for the tests."""
 
+import hashlib
 import random
 
+import pytest
+
 from duebook.plans import audit
 from duebook.sources.incremental import KeyedTable
 from duebook.sources.stored import Output
 from tests.books import add_file, at, change, customer
 from tests.comparing import in_order, stored_text
-from tests.settings import stopped_at
+from tests.settings import settings, stopped_at
 
 
 def test_the_log_has_each_write_once_and_none_of_its_values(spark, book, output_dir):
@@ -104,3 +107,43 @@ def test_gaps_may_be_of_any_length(cluster_like, book):
     ids = [-1, 0, 2, 4095, 4096, 4096, 2**62]
     gaps = audit.audit_sequence_gaps(cluster_like, book(change_feed=[change(n, 0, 1) for n in ids]))
     assert in_order(gaps) == [(1, 1, 1), (3, 4094, 4092), (4097, 2**62 - 1, 2**62 - 4097)]
+
+
+def test_two_exports_differ_by_exact_values(spark, book):
+    edited = customer(2, email="C2@mail.example", credit_limit_usd=1000.001)
+    folder = book(
+        customers_prior=[customer(1), customer(2), customer(3)],
+        customers=[customer(1), edited, customer(4)],
+    )
+    assert in_order(audit.snapshot_diff(spark, folder)) == [
+        (2, "UPDATE", "credit_limit_usd,email"),
+        (3, "DELETE", None),
+        (4, "INSERT", None),
+    ]
+
+
+def test_a_ticket_covers_its_tables_from_its_start_until_just_before_its_end(spark, book):
+    ticket = {"status": "approved", "valid_from": at(0), "covered_tables": ["customers"] * 2}
+    tickets = [
+        ticket | {"ticket_id": 1, "valid_to": at(10)},
+        ticket | {"ticket_id": 2, "status": "Approved"},
+        ticket | {"ticket_id": 3, "covered_tables": None},
+    ]
+    cited = [(0, 1), (10, 1), (-1, 3), (5, 2), (999, 3), (5, 4), (5, None)]
+    feed = [change(key, when, 1, ticket_id=ticket_id) for key, (when, ticket_id) in enumerate(cited)]
+    folder = book(change_feed=feed + feed, change_tickets=tickets)
+    assert [row[-1] for row in in_order(audit.audit_ticket_reconciliation(spark, folder))] == [
+        *["covered", "outside_period", "outside_period", "not_approved"],
+        *["table_not_covered", "unknown_ticket", "no_ticket"],
+    ]
+
+
+@pytest.mark.parametrize("cut_in_tasks_up_to", ["1000", "10"])
+def test_auditors_can_repeat_the_draw(cluster_like, book, cut_in_tasks_up_to):
+    feed = [*(change(key, 0, 1) for key in range(40)), change(99, 0, 1, "DELETE")]
+    drawn = sorted(range(40), key=lambda key: hashlib.sha256(str(key).encode()).digest())[:25]
+    limit = {"spark.sql.optimizer.windowGroupLimitThreshold": cut_in_tasks_up_to}
+    with settings(cluster_like, limit):
+        sample = in_order(audit.audit_review_sample(cluster_like, book(change_feed=feed + feed)))
+    updates = [(key, "customers", "UPDATE", 40, 1.6) for key in drawn]
+    assert sample == in_order([*updates, (99, "customers", "DELETE", 1, 1.0)])

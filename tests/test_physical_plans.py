@@ -1,11 +1,15 @@
 """Properties of the physical plans that decide whether a job holds up on large data."""
 
 import re
+from functools import cache
 
 import pytest
 
 from duebook.cli import JOBS
-from tests.comparing import final_plan
+from duebook.operators import joins
+from tests.books import add_file, csv_lines, installment, update
+from tests.comparing import all_plans, assert_matches_sql, final_plan, scans
+from tests.test_restatements import RESTATEMENTS
 
 UNSCALABLE = ("CartesianProduct", "NestedLoop", "EvalPython", "SinglePartition")
 
@@ -22,10 +26,14 @@ UNSCALABLE = ("CartesianProduct", "NestedLoop", "EvalPython", "SinglePartition")
         "over_limit_orders",
         "update_burst_alerts",
         "pii_in_case_notes",
+        "identity_components",
+        "identity_components_exact",
+        "case_file",
+        "cluster_shapes",
     ],
 )
 def test_no_step_needs_all_pairs_python_or_a_single_task(cluster_like, awkward_book, job):
-    plan = final_plan(JOBS[job](cluster_like, awkward_book))
+    plan = "".join(all_plans(lambda: JOBS[job](cluster_like, awkward_book)))
     assert [step for step in UNSCALABLE if step in plan] == []
 
 
@@ -50,3 +58,41 @@ def test_row_by_row_jobs_do_not_shuffle(spark, awkward_book, job):
 def test_the_audit_sample_is_cut_before_its_shuffle(spark, awkward_book):
     plan = final_plan(JOBS["audit_review_sample"](spark, awkward_book))
     assert "row_number(), 25, Partial" in plan
+
+
+@pytest.mark.parametrize("job", ["case_file", "merchant_case"])
+def test_cases_read_only_due_rows_and_narrow_them_before_the_shuffle(spark, sample_book, job):
+    plans = all_plans(lambda: JOBS[job](spark, sample_book))
+    ledger_scans = scans(plans, "due_date")
+    assert ledger_scans and all("LessThanOrEqual(due_date," in scan for scan in ledger_scans)
+    assert all("BroadcastHashJoin LeftSemi" in plan for plan in plans if "due_date" in plan)
+    assert any("message" in plan for plan in plans) == (job == "case_file")
+
+
+@pytest.mark.parametrize("job", ["vintage_curve", "rolling_collections", "over_limit_orders"])
+def test_results_stay_the_same_when_hot_plans_are_salted(
+    cluster_like, awkward_book, monkeypatch, job
+):
+    for name, value in {"_SAMPLE_SHARE": 1.0, "HOT_ROWS": 5, "_SALTS": 3}.items():
+        monkeypatch.setattr(joins, name, value)
+    result = cache(lambda: JOBS[job](cluster_like, awkward_book))
+    assert "salt#" in "".join(all_plans(result))
+    assert_matches_sql(result(), RESTATEMENTS[job], awkward_book)
+
+
+@pytest.mark.parametrize("job", ["rolling_collections_stream", "missed_streak_alerts_stream"])
+def test_a_small_batch_pushes_its_keys_into_scans_of_the_ledger(spark, book, output_dir, job):
+    folder = book(installments=[installment(7, 1), installment(7, 2, "missed")])
+    JOBS[job](spark, folder, output_dir=output_dir)
+    add_file(folder, "installment_updates", [update(1, 0, installment(7, 2))])
+    plans = all_plans(lambda: JOBS[job](spark, folder, output_dir=output_dir))
+    opening_rows = [scan for scan in scans(plans, "installment_id") if "row_version" not in scan]
+    opening_rows = [scan for scan in opening_rows if "update_id" not in scan and "-part" not in scan]
+    keys = "EqualTo(installment_id,700002)", "EqualTo(plan_id,7)"
+    assert opening_rows and all(any(key in scan for key in keys) for scan in opening_rows)
+
+
+def test_a_delivery_reads_only_its_own_range_of_ledger_keys(spark, book):
+    folder = book(csv_lines=csv_lines("installments", "7,1,2,2026-03-01,2,,,0,paid"))
+    plans = "".join(all_plans(lambda: JOBS["csv_append_ledger"](spark, folder)))
+    assert "LessThanOrEqual(installment_id,7)" in plans and "BroadcastHashJoin LeftSemi" in plans

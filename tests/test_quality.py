@@ -1,12 +1,12 @@
-"""Key checks on books that break the promise of unique primary keys."""
+"""The checks of a book, on faults planted by hand. The corrupted values are made up."""
 
 import pytest
 
 from duebook.operators.governance.quality import BrokenBookError, require_primary_keys
-from duebook.plans import quality, quality_sql
+from duebook.plans import loading, quality, quality_sql
 from duebook.sources.book import Book
-from tests.books import customer, merchant
-from tests.comparing import assert_matches_sql
+from tests.books import customer, installment, instrument, merchant, plan
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 BLOCK_EDGES = [-(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 2**63 - 1]
 
@@ -23,3 +23,119 @@ def test_a_single_missing_key_breaks_the_book(spark, book):
     require_primary_keys(Book(spark, book(customers=map(customer, BLOCK_EDGES))).tables)
     with pytest.raises(BrokenBookError, match="'merchants': 1"):
         require_primary_keys(Book(spark, book(merchants=[merchant(None)])).tables)
+
+
+@pytest.fixture
+def faulty(book):
+    return book(
+        customers=[
+            customer(1, credit_limit_usd=0.0, dob="2000-02-29"),
+            customer(2, region="na", tax_id="  ", dob="1900-02-29", email="\t", is_confirmed_fraud=2),
+            customer(3, region="na", risk_band="", signup_at=" 2025-01-01"),
+        ],
+        merchants=[merchant(1, onboarded_at="", owner_dob="0000-01-01")],
+        payment_instruments=[
+            instrument(1, 1, "card", ""),
+            instrument(2, 9, "bank", "b"),
+            instrument(3, 1, "CARD", None),
+        ],
+        payment_plans=[plan(1), plan(2, 9, 8)],
+        installments=[installment(1, 1), installment(2, 1, "missed"), installment(7, 1, "LATE")],
+    )
+
+
+def test_tables_are_counted(spark, faulty):
+    assert dict(loading.table_counts(spark, faulty).collect()) == {
+        **{"customers": 3, "merchants": 1, "payment_instruments": 3},
+        **{"payment_plans": 2, "installments": 3},
+    }
+
+
+def test_only_spaces_are_blank_and_only_some_blanks_are_faults(spark, faulty):
+    report = quality.dq_required(spark, faulty).collect()
+    expected = [
+        ("customers", "tax_id", 3, 1, 1),
+        ("customers", "risk_band", 3, 1, 1),
+        ("merchants", "onboarded_at", 1, 1, 1),
+        ("payment_instruments", "card_fingerprint", 3, 3, 1),
+        ("payment_instruments", "bank_account_fingerprint", 3, 2, 0),
+        ("installments", "paid_date", 3, 2, 0),
+        ("installments", "paid_amount_usd", 3, 2, 0),
+    ]
+    assert len(report) == 45
+    assert_same_rows([row for row in report if row.missing_count], expected)
+
+
+def test_only_the_direct_parent_of_a_row_must_exist(spark, faulty):
+    expected = [
+        ("payment_instruments", "customer_id", 2, 9),
+        ("payment_plans", "customer_id", 2, 9),
+        ("payment_plans", "merchant_id", 2, 8),
+        ("installments", "plan_id", 700_001, 7),
+    ]
+    assert_same_rows(quality.dq_foreign_keys(spark, faulty), expected)
+
+
+def test_values_must_be_listed_exactly(spark, faulty):
+    expected = [
+        ("customers", "region", "na", 2),
+        ("customers", "risk_band", "", 1),
+        ("customers", "is_confirmed_fraud", "2", 1),
+        ("payment_instruments", "instrument_type", "CARD", 1),
+        ("installments", "status", "LATE", 1),
+    ]
+    assert_same_rows(quality.dq_accepted_values(spark, faulty), expected)
+
+
+def test_dates_must_be_real_days_but_a_payment_may_lack_one(spark, faulty):
+    expected = [
+        ("customers", "dob", 2, "no_such_day"),
+        ("customers", "signup_at", 3, "bad_format"),
+        ("merchants", "onboarded_at", 1, "empty"),
+        ("merchants", "owner_dob", 1, "no_such_day"),
+    ]
+    assert_same_rows(quality.dq_dates(spark, faulty), expected)
+
+
+def test_missing_stray_and_repeated_installment_numbers(spark, book):
+    numbers = {1: [4, 3, 2, 1], 2: [1, 1, 5, 5, 0], 9: [7]}
+    folder = book(
+        payment_plans=[plan(1), plan(2), plan(3), plan(4, num_installments=-1)],
+        installments=[installment(key, number) for key in numbers for number in numbers[key]],
+    )
+    expected = [(2, 4, 5, 3, 3, 2), (3, 4, 0, 4, 0, 0)]
+    assert_same_rows(quality.dq_installment_numbers(spark, folder), expected)
+
+
+def test_terms_must_fit_the_product_and_the_schedule(spark, book):
+    folder = book(
+        payment_plans=[
+            plan(1, total_repayable_usd=40.004),
+            plan(2, product_type="pay_in_5"),
+            plan(3, product_type="pay_monthly_6"),
+            plan(4, apr_bps=100, total_repayable_usd=39.99),
+            plan(5),
+        ],
+        installments=[
+            *(installment(1, number) for number in range(1, 5)),
+            installment(5, 1, due_date="2026-02-15"),
+        ],
+    )
+    expected = [(2, "unknown_product"), (3, "wrong_count"), (3, "wrong_apr"), (4, "wrong_apr")]
+    expected += [(4, "wrong_total"), (5, "schedule_sum"), (5, "first_due")]
+    assert_same_rows(quality.dq_plan_terms(spark, folder), expected)
+
+
+def test_status_payment_and_fee_must_agree(spark, book):
+    ledger = [
+        installment(0, 1, paid_date=""),
+        installment(0, 2, paid_date="2026-07-02", paid_amount_usd=None),
+        installment(0, 3, "scheduled", "2026-07-01"),
+        installment(0, 4, "scheduled", "2026-07-02", late_fee_usd=1.0),
+        installment(0, 5, "missed", "2026-07-02"),
+        installment(0, 6, "late", "2026-07-01", late_fee_usd=5.0),
+    ]
+    expected = [(1, "paid_without_date"), (1, "amount_without_date"), (2, "date_without_amount")]
+    expected += [(2, "paid_in_future"), (3, "scheduled_but_due"), (4, "fee_without_default")]
+    report = quality.dq_ledger_status(spark, book(installments=ledger))
+    assert_same_rows(report, [*expected, (5, "default_not_due")])

@@ -1,6 +1,6 @@
 """Repayment reports on books small enough to work out by hand."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -150,3 +150,61 @@ def test_customer_estimates_stay_within_their_error(spark, book):
     for got, true in zip(estimated, exact, strict=True):
         assert got[:3] == true[:3]
         assert got[3:] == pytest.approx(true[3:], rel=0.05)
+
+
+@pytest.fixture
+def troubled_plan(book):
+    """One plan with a row in every state, a young one of strangers, and one without a ledger."""
+    return book(
+        customers=[customer(1)],
+        merchants=[merchant(1)],
+        payment_plans=[
+            plan(1, total_repayable_usd=44.0),
+            plan(2, 9, 9, created_at="2026-06-20"),
+            plan(3),
+        ],
+        installments=[
+            installment(1, 1, "late", paid_date="2026-02-17", late_fee_usd=2.005),
+            installment(1, 2, "written_off", "2026-03-01"),
+            installment(1, 3, "missed", "2026-06-01"),
+            installment(1, 4, "scheduled", "2026-07-01"),
+            installment(2, 1, "scheduled", "2026-07-20"),
+        ],
+    )
+
+
+def test_a_cohort_with_nothing_due_has_no_rate(spark, troubled_plan):
+    expected = [("2026-01-01", 1, 4, 3, 0.75), ("2026-06-01", 1, 0, 0, None)]
+    assert_same_rows(repayment.cohort_delinquency(spark, troubled_plan), expected)
+
+
+def test_a_plan_ages_from_its_oldest_open_installment(spark, troubled_plan):
+    expected = [(1, "1-30", 1, 20.0, 10.0), (9, "current", 1, 10.0, 0.0)]
+    assert_same_rows(repayment.delinquency_aging(spark, troubled_plan), expected)
+    a_day_later = repayment.delinquency_aging(spark, troubled_plan, as_of=date(2026, 7, 2))
+    assert (1, "31-60", 1, 20.0, 20.0) in in_order(a_day_later)
+
+
+def test_a_merchant_earns_fees_and_interest_less_write_offs(spark, troubled_plan):
+    expected = [(1, "2026-01", 1, 40.0, 1.2, 4.0, 2.01, 10.0, -2.79)]
+    assert_same_rows(repayment.merchant_economics(spark, troubled_plan), expected)
+
+
+def test_subtotals_of_segments_are_told_from_unknown_ones(spark, troubled_plan):
+    cube = repayment.delinquency_by_segment(spark, troubled_plan, as_of=date(2026, 8, 1)).collect()
+    expected = [
+        (0, "B", "NA", "Home", "pay_in_4", 4, 3, 1, 0.75),
+        (0, None, None, None, "pay_in_4", 1, 0, 1, 0.0),
+        (14, None, None, None, "pay_in_4", 5, 3, 2, 0.6),
+        (15, None, None, None, None, 5, 3, 2, 0.6),
+    ]
+    assert len(cube) == 2 * 14 + 2
+    assert_same_rows([row for row in cube if row.rolled_up in (0, 14, 15)], expected)
+
+
+def test_only_payments_after_their_due_date_have_a_delay(spark, book):
+    paid = [str(date(2026, 2, 14) + timedelta(days)) for days in range(-5, 101)]
+    ledger = [installment(1, number, paid_date=day) for number, day in enumerate([*paid, "soon"])]
+    folder = book(customers=[customer(1)], payment_plans=[plan(1)], installments=ledger)
+    expected = [("pay_in_4", "B", 100, 100, 50, 90, 99)]
+    assert_same_rows(repayment.approx_days_late(spark, folder), expected)
