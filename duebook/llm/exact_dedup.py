@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.llm import workers
@@ -130,17 +130,14 @@ def _seen_before(batch: DataFrame, groups: DataFrame, snapshots: Sequence[Snapsh
     return equal.groupBy("digest").agg(F.min("earlier_id").alias("earlier_id"))
 
 
-def match_batch(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFrame:
-    """For each row: `doc_id`, `digest`, `keep_id`, `is_new` (in no snapshot) and `kept`.
-
-    A text of a snapshot stays with its document there. Of a new text, the row with the least id
-    stays, and of repeated rows only one. Null ids count as greatest, a null text is the empty
-    text, and other columns are ignored.
-    """
+def _group_batch(batch: DataFrame, snapshots: Sequence[Snapshot]) -> tuple[DataFrame, DataFrame]:
+    """The batch's members (`digest`, `doc_id`, `copies`), and its groups with their verdicts."""
     members = materialize(
         _normalised(batch).groupBy("digest", "doc_id").agg(F.count("*").alias("copies"))
     )
-    groups = members.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    groups = members.groupBy("digest").agg(
+        F.min("doc_id").alias("first_id"), F.sum("copies").alias("size")
+    )
     is_new, keep_id = F.lit(True), F.col("first_id")
     if snapshots:
         groups = materialize(groups)
@@ -148,10 +145,24 @@ def match_batch(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFra
         groups = groups.join(seen, "digest", "left")
         is_new = F.col("seen").isNull()
         keep_id = F.when(is_new, keep_id).otherwise(F.col("earlier_id"))
-    verdicts = materialize(groups.select("digest", keep_id.alias("keep_id"), is_new.alias("is_new")))
+    verdicts = groups.select("digest", "size", keep_id.alias("keep_id"), is_new.alias("is_new"))
+    return members, materialize(verdicts)
+
+
+def _rows(judged_members: DataFrame) -> DataFrame:
     kept = F.col("is_new") & F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 0)
-    rows = one_row_per_copy(lookup(members, verdicts, "digest"))
-    return rows.select("doc_id", "digest", "keep_id", "is_new", kept.alias("kept"))
+    return one_row_per_copy(judged_members).withColumn("kept", kept)
+
+
+def match_batch(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFrame:
+    """For each row: `doc_id`, `digest`, `keep_id`, `is_new` (in no snapshot) and `kept`.
+
+    A text of a snapshot stays with its document there. Of a new text, the row with the least id
+    stays, and of repeated rows only one. Null ids count as greatest, a null text is the empty
+    text, and other columns are ignored.
+    """
+    rows = _rows(lookup(*_group_batch(batch, snapshots), "digest"))
+    return rows.select("doc_id", "digest", "keep_id", "is_new", "kept")
 
 
 def _in_id_order(docs: DataFrame, batches: int) -> list[DataFrame]:
@@ -174,11 +185,15 @@ def deduplicate(docs: DataFrame, batches: int = 2) -> DataFrame:
     and `digest`. Odd rows are treated as in `match_batch`. The number of batches changes how much
     is shuffled at once, but not the result.
     """
-    snapshots, matched = [], []
-    *earlier, last = _in_id_order(docs, batches)
-    for batch in earlier:
-        matched.append(match_batch(batch, snapshots))
-        snapshots.append(Snapshot.write(batch, matched[-1], scratch_path(docs.sparkSession)))
-    rows = union_all([*matched, match_batch(last, snapshots)])
-    sizes = rows.groupBy("digest").agg(F.count("*").alias("group_size"))
-    return lookup(rows, sizes, "digest").select("doc_id", "keep_id", "group_size", "kept", "digest")
+    snapshots, all_members, all_groups = [], [], []
+    in_order = _in_id_order(docs, batches)
+    for number, batch in enumerate(in_order, 1):
+        members, groups = _group_batch(batch, snapshots)
+        all_members.append(members.withColumn("batch", F.lit(number)))
+        all_groups.append(groups.withColumn("batch", F.lit(number)))
+        if number < len(in_order):
+            snapshots.append(Snapshot.write(batch, groups, scratch_path(docs.sparkSession)))
+    group_size = F.sum("size").over(Window.partitionBy("digest", "keep_id"))
+    sized = union_all(all_groups).withColumn("group_size", group_size)
+    rows = _rows(lookup(union_all(all_members), sized, ["digest", "batch"]))
+    return rows.select("doc_id", "keep_id", "group_size", "kept", "digest")
