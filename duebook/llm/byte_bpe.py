@@ -13,13 +13,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm import workers
 from duebook.llm.arrays import bounds_of, raw_bytes, to_binaries, to_lists
-from duebook.llm.vocabularies import SPLIT_PATTERN, TOKEN_ID, ByteVocabulary
+from duebook.llm.vocabularies import TOKEN_ID, ByteVocabulary, split_pieces
 
 _POSITION_BITS = 32
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
@@ -52,9 +51,7 @@ class SegmentTreeEncoder(ByteVocabulary):
 
     def encode_all(self, texts: list[str]) -> np.ndarray:
         """The ids of one or more texts, one text after the other."""
-        split = regex.compile(SPLIT_PATTERN).findall
-        matches = [piece for text in texts for piece in split(text)]
-        pieces = pa.array(matches, pa.string()).cast(pa.binary()).dictionary_encode()
+        pieces = pa.array(split_pieces(texts), pa.string()).cast(pa.binary()).dictionary_encode()
         return self._encode_pieces(pieces.dictionary).take(pieces.indices).flatten().to_numpy()
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 
 from duebook.llm.arrays import bounds_of, flatten, raw_bytes, to_binaries, to_lists
@@ -49,6 +50,12 @@ def read_ranks(path: Path | str) -> dict[bytes, int]:
     }
 
 
+def split_pieces(texts: list[str]) -> list[str]:
+    """The matches of the split pattern in all the texts."""
+    split = regex.compile(SPLIT_PATTERN).findall
+    return [piece for text in texts for piece in split(text)]
+
+
 def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Marks white space that its own text continues with something else.
 
@@ -74,15 +81,24 @@ class ByteVocabulary:
         return pa.array([by_id.get(rank, b"") for rank in range(max(by_id) + 1)], pa.binary())
 
     @cached_property
-    def _encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
-        )
+    def _splitting(self) -> tiktoken.Encoding:
+        return self._encoding(SPLIT_PATTERN)
+
+    @cached_property
+    def _not_splitting(self) -> tiktoken.Encoding:
+        return self._encoding("(?s).+")
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
 
     def encode_all(self, texts: list[str]) -> np.ndarray:
         """The ids of one or more texts, one text after the other."""
-        encode = self._encoding.encode_to_numpy
-        return np.concatenate([encode(text, disallowed_special=()) for text in texts])
+        try:
+            return np.concatenate(list(map(self._splitting.encode_to_numpy, texts)))
+        except ValueError:
+            # The library's own matcher runs out of stack on a million spaces in a row.
+            pieces = split_pieces(texts)
+            return np.concatenate(list(map(self._not_splitting.encode_to_numpy, pieces)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, and their bounds. A word that recurs is encoded only once."""

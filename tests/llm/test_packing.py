@@ -83,6 +83,12 @@ def test_long_pieces_go_first_and_other_columns_ride_along(spark):
         packing.pack(packed, 6, capacity=7).collect()
 
 
+def test_a_million_spaces_in_a_row_are_encoded(spark):
+    rows = [(1, "wide" + " " * 1_100_000 + "apart")]
+    pieces = packing.cut_pieces(documents(spark, rows), tokenizer_file(VOCABULARY))
+    assert bag(pieces.drop("ids")) == bag(expected_pieces(rows, 2048))
+
+
 def test_no_documents_give_no_pieces(spark):
     pieces = packing.cut_pieces(documents(spark, []), tokenizer_file(VOCABULARY))
     assert packing.pack(pieces, 0).isEmpty()
