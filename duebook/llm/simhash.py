@@ -200,9 +200,11 @@ def _links(candidates: DataFrame, max_distance: int) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[workers.Columns]:
         return _forests(np.stack([end.to_numpy() for end in links.columns]) for links in batches)
 
-    # A fingerprint turns up in the forest of every task that has one of its signatures.
-    forests = workers.map_batches(candidates, verify, "one long, other long")
-    return workers.map_batches(forests.repartition("one"), merge, "one long, other long")
+    # A fingerprint turns up in the forest of every task that has one of its signatures. A repeated
+    # task may choose another forest, so forests are stored whole before any shuffle divides them.
+    schema = "one long, other long"
+    forests = materialize(workers.map_batches(candidates, verify, schema))
+    return materialize(workers.map_batches(forests.repartition("one"), merge, schema))
 
 
 def _leaders(printed: DataFrame, max_distance: int, tile: int) -> DataFrame:
