@@ -25,11 +25,11 @@ def forward_backward(scores: np.ndarray, bounds: np.ndarray, transitions: np.nda
     step = places(bounds)
     block_starts = bounds_of(np.bincount(step))
     row = block_starts[step] + rank[owners(bounds)]
-    blocks = block_starts.tolist()
-    steps = [
-        (slice(before, before + end - start), slice(start, end))
-        for before, start, end in zip(blocks, blocks[1:], blocks[2:])
-    ]
+    later_steps = range(1, len(block_starts) - 1)
+
+    def blocks(step: int) -> tuple[slice, slice]:
+        before, start, end = block_starts[step - 1 : step + 2].tolist()
+        return slice(before, before + end - start), slice(start, end)
 
     evidence = np.empty_like(scores)
     evidence[row] = np.exp(scores - scores.max(axis=1, keepdims=True))
@@ -39,14 +39,14 @@ def forward_backward(scores: np.ndarray, bounds: np.ndarray, transitions: np.nda
     # Every message is rescaled to sum to one, so chains of any length stay in range.
     forward, scale = evidence.copy(), evidence @ total
     forward /= scale
-    for before, here in steps:
+    for before, here in map(blocks, later_steps):
         message = forward[before] @ passing * evidence[here]
         scale[here] = message @ total
         forward[here] = message / scale[here]
 
     evidence /= scale
     backward, pairs = np.ones_like(scores), np.zeros_like(transitions)
-    for before, here in reversed(steps):
+    for before, here in map(blocks, reversed(later_steps)):
         message = evidence[here] * backward[here]
         backward[before] = message @ passing.T
         pairs += forward[before].T @ message
