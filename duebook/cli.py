@@ -24,13 +24,21 @@ from duebook.streaming import accounts, ledger, security
 _MODULES = (loading, quality, repayment, identity, risk, models, privacy, audit, runs)
 _STREAM_MODULES = (security, accounts, ledger)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES + _STREAM_MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if not name.startswith("_") and inspect.getfullargspec(function).args == ["spark", "data_dir"]
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs_of(*modules: types.ModuleType) -> Jobs:
+    """The modules' public functions of `(spark, data_dir)`, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and inspect.getfullargspec(job).args == ["spark", "data_dir"]
+    }
+
 
+JOBS = jobs_of(*_MODULES, *_STREAM_MODULES)
+_COMMANDS = {**JOBS, "analyst_sql": privacy.analyst_sql}
 
 # The order in which reports are printed. The jobs leave their rows unsorted, because sorting a
 # whole result costs a shuffle, while picking the first rows for the screen does not.
@@ -119,11 +127,11 @@ def _add_job(commands: argparse.Action, name: str, job: Callable[..., DataFrame]
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="duebook", description="Run one job on a lender's book.")
+def build_parser(jobs: Jobs = _COMMANDS) -> argparse.ArgumentParser:
+    """The parser for the jobs."""
+    parser = argparse.ArgumentParser(prog="duebook", description="Run one job on a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in (JOBS | {"analyst_sql": privacy.analyst_sql}).items():
+    for name, job in jobs.items():
         _add_job(commands, name, job)
     return parser
 
@@ -140,9 +148,9 @@ def _save(result: DataFrame, folder: str, file_format: str) -> None:
     result.write.format(file_format).options(**settings).save(folder)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = _COMMANDS) -> None:
     """Run a job, and save its result or print the first rows with personal columns masked."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("duebook").setLevel(logging.INFO)
     wanted = inspect.signature(options.run).parameters

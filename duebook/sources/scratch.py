@@ -37,12 +37,12 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder that a job was told to write to, or else one that ends with the application."""
     if output_dir is not None:
         return str(output_dir).rstrip("/")
-    folder = _new_folder(spark)
+    folder = application_folder(spark)
     logger.info("No output folder was given; %s is kept only until the application ends", folder)
     return folder
 
 
-def _new_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
     """Make a folder under a fresh name that goes away when the application ends."""
     folder = f"{shared_root(spark)}/duebook-scratch-{uuid.uuid4().hex}"
     file_system, location = resolve(spark, folder)
@@ -54,7 +54,7 @@ def _new_folder(spark: SparkSession) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Release what is materialized inside the block at its end, as endless streams must."""
-    folder = _new_folder(spark)
+    folder = application_folder(spark)
     outer = _scoped_folder.set(folder)
     try:
         yield
@@ -67,7 +67,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that is released with the enclosing scope, or else with the application."""
-    return f"{_scoped_folder.get() or _new_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{_scoped_folder.get() or application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
