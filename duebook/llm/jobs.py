@@ -1,6 +1,6 @@
-"""Each operator over the whole `documents` table of a corpus folder, as a report per document.
+"""Each operator over a whole table of a corpus folder: `documents` or `conversations`.
 
-The reports hold digests where the operators return texts or token ids.
+Some reports hold digests where the operators return texts or token ids.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm import byte_bpe, packing
 from duebook.llm.backoff import score_documents
+from duebook.llm.chat import prefix_target_examples
 from duebook.llm.corpus import read_table
 from duebook.llm.exact_dedup import deduplicate
 from duebook.llm.fertility import judge_quality
@@ -66,6 +67,11 @@ def shard_manifest(
     )
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A training example for each assistant reply in the conversations, with its loss mask."""
+    return prefix_target_examples(read_table(spark, data_dir, "conversations"))
+
+
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's trigram perplexity under the counts of all other documents."""
     return score_documents(read_table(spark, data_dir))

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from duebook.llm.arrays import bounded_slices
 from duebook.llm.corpus import shuffle_partitions, whole_text
 from duebook.sources import files
-from duebook.sources.scratch import scratch_path
+from duebook.sources.scratch import application_folder
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
@@ -49,7 +49,7 @@ def prepare(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for name, source in _sources(resources.files("duebook"), "duebook"):
                 archive.writestr(name, source)
-        path = f"{scratch_path(spark)}/{_ARCHIVE}"
+        path = f"{application_folder(spark)}/{_ARCHIVE}"
         files.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
 

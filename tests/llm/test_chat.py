@@ -7,7 +7,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from duebook.llm import chat
+from duebook import cli
+from duebook.llm import chat, jobs
 from duebook.llm.corpus import read_table
 from tests.comparing import final_plan
 from tests.llm.samples import bag
@@ -97,3 +98,9 @@ def test_the_sample_conversations_round_trip_inside_the_jvm(spark, sample_book):
     audit = chat.read_back(chat.prefix_target_examples(source))
     assert bag(audit.drop("formatted_chars")) == bag(expected_audit(source.collect()))
     assert "Python" not in final_plan(audit)
+
+
+def test_examples_can_be_saved_from_the_command_line(spark, sample_book, output_dir):
+    cli.main(["chat_examples", sample_book, "--save", output_dir], cli.jobs_of(jobs))
+    replies = read_table(spark, sample_book, "conversations").where("role = 'assistant'")
+    assert spark.read.parquet(output_dir).where("has_reply").count() == replies.count()
