@@ -6,7 +6,7 @@
 3. Each partition adds up its part of the count table, and joins it to the n-grams that came in.
 4. The counts return to their batch, where the words' scores are summed per document.
 
-N-grams travel in sorted, compressed blocks: as rows of their own they would be ten times the size
+N-grams travel in sorted, compressed blocks: as rows of their own they would be many times the size
 of the corpus. They are known by a hash, which mistakes one n-gram in 70,000 for another even in a
 table of a trillion.
 """
@@ -75,7 +75,9 @@ def _number_words(doc_ids: pa.Array, texts: pa.Array) -> workers.Columns:
 def _batches(docs: DataFrame) -> tuple[DataFrame, int]:
     """The stored batches, whose numbers thus outlive any executor, and the number of all words."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_ids array<{id_type}>, n_words long, lengths binary, vocabulary binary, words binary"
+    schema = (
+        f"doc_ids array<{id_type}>, n_words long, lengths binary, vocabulary binary, words binary"
+    )
     numbered = workers.map_documents(docs, _number_words, schema, BATCH_BYTES)
     batches = materialize(numbered.withColumn("batch", F.monotonically_increasing_id()))
     return batches, batches.agg(F.sum("n_words")).first()[0] or 0
@@ -220,7 +222,8 @@ def count_ngrams(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """
     batches, words = _batches(docs)
     blocks = _explode(batches, order, _partitions(docs, words))
-    return workers.map_groups(blocks, ["n", "partition"], _table_rows, "n int, gram long, count long")
+    schema = "n int, gram long, count long"
+    return workers.map_groups(blocks, ["n", "partition"], _table_rows, schema)
 
 
 def score_documents(

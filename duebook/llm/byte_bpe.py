@@ -3,7 +3,7 @@
 A piece of text starts as single bytes. The tree has a leaf for each byte position, which holds the
 rank of the token that the part starting there would form with its right neighbour, followed by the
 position itself. Inner nodes hold the minimum of their children, so the root is the leftmost pair of
-least rank. A merge changes three leaves, and a piece of n bytes takes O(n log n) however long it is.
+least rank. A merge changes three leaves, so a piece of n bytes takes O(n log n).
 """
 
 from functools import cached_property
@@ -143,7 +143,7 @@ class SegmentTreeEncoder(ByteVocabulary):
 
 
 def encode(docs: DataFrame, ranks_file: Path | str) -> DataFrame:
-    """`doc_id`, `n_tokens` and `ids` (little-endian 32-bit integers) of each row, without a shuffle.
+    """`doc_id`, `n_tokens` and `ids` (little-endian 32-bit integers) of each row.
 
     The strings of special tokens are ordinary text. A null or empty text has no ids. Rows are
     encoded independently, so null and repeated ids pass through. Other columns are ignored.

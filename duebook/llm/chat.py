@@ -159,7 +159,7 @@ def read_back(examples: DataFrame) -> DataFrame:
     """
     is_last = F.col("example") == F.col("n_examples") - 1
     parsed = examples.withColumn("turns", F.when(is_last, parse_turns("text")))
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
 
     def in_order(text: Column) -> Column:
         pieces = F.when(text != "", F.struct("example", "part", text.alias("text")))

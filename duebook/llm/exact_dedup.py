@@ -47,7 +47,8 @@ def _screen(digests: pa.Table, filters: pa.Table) -> pa.Table:
     if not filters.num_rows:
         return digests.select(["digest"]).slice(0, 0)
     (stored,) = filters.to_pylist()
-    fuse = FuseFilter(stored["seed"], stored["segment_length"], np.frombuffer(stored["table"], "u1"))
+    table = np.frombuffer(stored["table"], np.uint8)
+    fuse = FuseFilter(stored["seed"], stored["segment_length"], table)
     return digests.select(["digest"]).filter(fuse.may_hold(digests["key"].to_numpy()))
 
 
@@ -166,7 +167,7 @@ def match_batch(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFra
 
 
 def _in_id_order(docs: DataFrame, batches: int) -> list[DataFrame]:
-    """The documents as up to so many batches of similar size, each with greater ids than the last."""
+    """The documents as up to so many batches of similar size, in the order of their ids."""
     if batches < 2:
         return [docs]
     shares = [number / batches for number in range(1, batches)]

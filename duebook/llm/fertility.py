@@ -143,7 +143,8 @@ def _judged(measured: DataFrame) -> DataFrame:
         band = F.col("bands")[name]
         reason = reason.when(~F.col(name).between(band["low"], band["high"]), name)
     banded = lookup(measured, _fit_bands(measured), "peers", "left")
-    return banded.withColumns({"kept": reason.isNull(), "rejected_by": reason}).drop("peers", "bands")
+    verdict = {"kept": reason.isNull(), "rejected_by": reason}
+    return banded.withColumns(verdict).drop("peers", "bands")
 
 
 def judge_quality(

@@ -38,7 +38,8 @@ _EPOCHS = 2
 _LEARNING_RATE = 0.3
 
 _PREDICTION = (
-    "lang_pred string, score double, spans array<struct<first_word: int, last_word: int, lang: string>>"
+    "lang_pred string, score double, "
+    "spans array<struct<first_word: int, last_word: int, lang: string>>"
 )
 
 
@@ -65,7 +66,8 @@ class _Features(NamedTuple):
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """Each word's score for each language."""
-        return np.stack([np.add.reduceat(row[self.ids], self.bounds[:-1]) for row in weights], axis=1)
+        by_language = [np.add.reduceat(row[self.ids], self.bounds[:-1]) for row in weights]
+        return np.stack(by_language, axis=1)
 
 
 def _spellings(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
@@ -149,7 +151,8 @@ class LanguageModel:
 def _untrained(languages: list[str], words: list[Counter]) -> LanguageModel:
     """A model without weights, whose lexicons hold each language's most frequent repeated words."""
     lexicons = [
-        {word for word, count in counts.most_common(_LEXICON_WORDS) if count > 1} for counts in words
+        {word for word, count in counts.most_common(_LEXICON_WORDS) if count > 1}
+        for counts in words
     ]
     entries, size = sorted(set().union(*lexicons)), len(languages)
     listed_in = [[entry in lexicon for lexicon in lexicons] for entry in [*entries, None]]
@@ -173,8 +176,8 @@ def _train(texts: list[str], labels: list[str]) -> LanguageModel:
     languages = sorted(set(labels)) or [UNDETERMINED]
     spellings, word, bounds, _ = _spellings(pa.array(texts, pa.string()))
     truth = np.array([languages.index(label) for label in labels], int).repeat(np.diff(bounds))
-    counts = [Counter(spellings.take(word[truth == at]).to_pylist()) for at in range(len(languages))]
-    model = _untrained(languages, counts)
+    said = (spellings.take(word[truth == label]) for label in range(len(languages)))
+    model = _untrained(languages, [Counter(words.to_pylist()) for words in said])
     all_grams, all_listings = _gram_features(spellings), model.listings(spellings)
 
     parameters = [model.gram_weights, model.lexicon_weights, model.transitions]

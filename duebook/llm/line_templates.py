@@ -164,7 +164,7 @@ def _mine_by_joins(lines: DataFrame, rules: TemplateRules) -> DataFrame:
         lookup(tokens, tokens.groupBy(*entry).count(), entry)
         .groupBy("line_id")
         .agg(F.sort_array(F.collect_list(F.struct("place", "token", "count"))).alias("tokens"))
-        .select("line_id", F.col("tokens.token").alias("token"), F.col("tokens.count").alias("count"))
+        .select("line_id", "tokens.token", "tokens.count")
     )
 
     def generalise(batches: Iterator[pa.RecordBatch]) -> Iterator[workers.Columns]:
@@ -185,7 +185,7 @@ def _document() -> Column:
 
 
 def _mine(docs: DataFrame, rules: TemplateRules, cell_tokens: int) -> DataFrame:
-    """Stored `document`, `line_no`, `template_id` and `template` of at least the recurring lines."""
+    """Stored `document`, `line_no`, `template_id` and `template` of all lines that may recur."""
     keyed = docs.select(_document().alias("doc_id"), "text")
     place = f"document {keyed.schema['doc_id'].dataType.simpleString()}, line_no int"
     leaf = F.xxhash64("n_tokens", F.substring_index("line", " ", rules.leading_tokens))
@@ -220,7 +220,7 @@ def _mine(docs: DataFrame, rules: TemplateRules, cell_tokens: int) -> DataFrame:
 def find_templates(
     docs: DataFrame, rules: TemplateRules = TemplateRules(), cell_tokens: int = CELL_TOKENS
 ) -> Templates:
-    """The `catalog` of recurring templates (`template_id`, `template`, `documents`) and their lines."""
+    """The recurring templates, as `template_id`, `template` and `documents`, and their lines."""
     mined = _mine(docs, rules, cell_tokens)
     doc_id, text_hash = F.col("document.id"), F.col("document.text_hash")
     earliest = F.struct(doc_id.isNull(), doc_id, text_hash.alias("text_hash"), "line_no")

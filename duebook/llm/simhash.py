@@ -117,9 +117,8 @@ def _literal(numbers: list, schema: str) -> Column:
 def _tile_pairs(crowded: DataFrame, splits: Column, tile: int) -> DataFrame:
     """Lists `ones` and `others` for crowded signatures: split once more, then tile against tile."""
     finer = F.xxhash64("signature", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    entries = materialize(
-        crowded.withColumn("mask", F.explode(splits)).select("fingerprint", finer.alias("signature"))
-    )
+    masked = crowded.withColumn("mask", F.explode(splits))
+    entries = materialize(masked.select("fingerprint", finer.alias("signature")))
     sizes = entries.groupBy("signature").count().where(F.col("count") > 1)
     tiled = lookup(entries, sizes, "signature").withColumn("tiles", F.ceil(F.col("count") / tile))
     lists = tiled.groupBy(
@@ -148,7 +147,8 @@ def _candidates(distinct: DataFrame, max_distance: int, tile: int) -> DataFrame:
     )
     if not any_crowded:
         return pairs
-    return pairs.union(_tile_pairs(lookup(entries, crowded, "signature", "left_semi"), splits, tile))
+    in_crowds = lookup(entries, crowded, "signature", "left_semi")
+    return pairs.union(_tile_pairs(in_crowds, splits, tile))
 
 
 def _spanning_forest(links: np.ndarray) -> np.ndarray:
@@ -250,9 +250,8 @@ def link_fingerprints(
     printed: DataFrame, max_distance: int = MAX_DISTANCE, tile: int = TILE
 ) -> DataFrame:
     """`near_duplicate_components` for stored rows of `doc_id` and `fingerprint`."""
-    labelled = lookup(
-        printed.select("doc_id", "fingerprint"), _leaders(printed, max_distance, tile), "fingerprint"
-    )
+    leaders = _leaders(printed, max_distance, tile)
+    labelled = lookup(printed.select("doc_id", "fingerprint"), leaders, "fingerprint")
     return labelled.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 

@@ -61,7 +61,8 @@ def _main_scripts(distinct: pa.Array, word: np.ndarray, bounds: np.ndarray) -> p
 
 def _entropies(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The entropy, in bits, of the frequencies of the ids in each list."""
-    entries, counts = np.unique(arrays.owners(bounds).astype(np.int64) << 32 | ids, return_counts=True)
+    owner = arrays.owners(bounds).astype(np.int64)
+    entries, counts = np.unique(owner << 32 | ids, return_counts=True)
     shares = counts / np.diff(bounds)[entries >> 32]
     return np.bincount(entries >> 32, shares * np.log2(1 / shares), len(bounds) - 1)
 

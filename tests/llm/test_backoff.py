@@ -47,7 +47,8 @@ def expected_scores(rows, corpus=None, order=3):
             sum(count(words[end - n : end]) > 0 for end in ends if end >= n)
             for n in range(1, order + 1)
         ]
-        yield doc_id, len(words), log_score, 10 ** (-log_score / len(words)) if words else None, seen
+        perplexity = 10 ** (-log_score / len(words)) if words else None
+        yield doc_id, len(words), log_score, perplexity, seen
 
 
 def test_a_score_worked_out_by_hand(spark):

@@ -50,8 +50,8 @@ def test_odd_rows_are_measured_word_by_word(spark):
         return chars / len(ids), chars / byte_tokens, raw_bytes / len(ids), entropy
 
     distinct = [f"w{number}" for number in range(50)]
-    at_the_limits = [distinct[:49], distinct, ["x"] * 25 + distinct[:25], ["x"] * 26 + distinct[:25]]
-    rows = odd_rows() + [(50, " ".join(words)) for words in at_the_limits]
+    limits = [distinct[:49], distinct, ["x"] * 25 + distinct[:25], ["x"] * 26 + distinct[:25]]
+    rows = odd_rows() + [(50, " ".join(words)) for words in limits]
     judged = judge_quality(documents(spark, rows)).select(
         *"doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split(),
         *"chars_per_piece chars_per_byte_token byte_fallback_share token_entropy".split(),
@@ -92,7 +92,8 @@ def test_no_documents(spark):
 def test_the_sample_corpus_keeps_good_documents_and_loses_most_junk(spark, sample_book):
     verdicts = jobs.quality_verdicts(spark, sample_book).collect()
     docs = read_table(spark, sample_book).collect()
-    assert bag(row[:7] for row in verdicts) == bag((d.doc_id, *expected_counts(d.text)) for d in docs)
+    expected = [(doc.doc_id, *expected_counts(doc.text)) for doc in docs]
+    assert bag(row[:7] for row in verdicts) == bag(expected)
     assert not any(row.kept and row.base_failed for row in verdicts)
 
     quality = dict(read_table(spark, sample_book, "labels").select("doc_id", "quality").collect())

@@ -49,7 +49,8 @@ def test_staying_in_a_language_is_learnt_to_be_likelier_than_switching(model):
 
 def test_words_of_code_switched_text_are_labelled_to_the_end(spark, model):
     text = " ".join([speak("aa", 100, 10), "42", speak("cc", 101, 5), speak("bb", 102, 20_000)])
-    (row,) = language.identify_languages(documents(spark, [(1, text, "aa")], SCHEMA), model).collect()
+    mislabelled = documents(spark, [(1, text, "aa")], SCHEMA)
+    (row,) = language.identify_languages(mislabelled, model).collect()
     assert row.spans == [(0, 9, "aa"), (11, 15, "cc"), (16, 20_015, "bb")]
     assert row.lang_pred == "bb" and 0.99 < row.score < 1
 
@@ -65,7 +66,8 @@ def test_odd_rows_get_a_language_only_if_they_have_a_letter(spark, model):
 
 def test_mixed_and_unwanted_languages_are_dropped(spark, model):
     mixed = " ".join(speak(lang, 103, 30) for lang in SYLLABLES)
-    docs = documents(spark, [(1, speak("aa", 104, 9)), (2, speak("bb", 105, 9)), (3, mixed), (4, "")])
+    texts = [speak("aa", 104, 9), speak("bb", 105, 9), mixed, ""]
+    docs = documents(spark, list(enumerate(texts, 1)))
     assert bag(language.drop_unclear_language(docs, model)) == bag(docs.where("doc_id < 3"))
     only_one = language.drop_unclear_language(docs, model, languages=["bb"])
     assert bag(only_one.select("doc_id")) == [(2,)]
@@ -75,7 +77,7 @@ def test_mixed_and_unwanted_languages_are_dropped(spark, model):
 def test_without_labels_the_language_is_undetermined_and_no_text_is_dropped(spark, rows):
     docs = documents(spark, rows, SCHEMA)
     untaught = language.fit_language_model(docs)
-    assert {row.lang_pred for row in language.identify_languages(docs, untaught).collect()} <= {"und"}
+    assert language.identify_languages(docs, untaught).where("lang_pred <> 'und'").isEmpty()
     assert language.drop_unclear_language(docs, untaught).count() == len(rows)
 
 

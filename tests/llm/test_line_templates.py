@@ -9,7 +9,12 @@ import pytest
 
 from duebook.llm import jobs
 from duebook.llm.corpus import read_table
-from duebook.llm.line_templates import CELL_TOKENS, TemplateRules, drop_template_lines, find_templates
+from duebook.llm.line_templates import (
+    CELL_TOKENS,
+    TemplateRules,
+    drop_template_lines,
+    find_templates,
+)
 from tests.llm.samples import bag, documents, odd_rows, prose, words_of
 
 
