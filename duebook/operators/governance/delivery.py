@@ -65,7 +65,8 @@ def judge_lines(lines: DataFrame, taken_keys: DataFrame | None = None) -> DataFr
         # A delivery is small beside the stored keys, which are therefore narrowed where they lie.
         delivered = StaticSide(parsed.where(is_read).select(key).distinct())
         least, greatest = delivered.rows.agg(F.min("row_key"), F.max("row_key")).first()
-        taken = delivered.prefilter(taken_keys.where(F.col("row_key").between(least, greatest)), key)
+        in_range = taken_keys.where(F.col("row_key").between(least, greatest))
+        taken = delivered.prefilter(in_range, key)
         judged = lookup(judged, taken.withColumn("taken", F.lit("existing_key")), key, "left")
         verdicts.insert(0, F.col("taken"))
     return materialize(judged.withColumn("outcome", F.coalesce(*verdicts)).select(parsed.columns))

@@ -48,5 +48,6 @@ def erase(rows: DataFrame, table: str, erased: DataFrame) -> DataFrame:
     if not ERASED_COLUMNS[table]:
         return lookup(rows, erased, "customer_id", "left_anti").select(rows.columns)
     marked = lookup(rows, erased.withColumn("erased", F.lit(True)), "customer_id", "left")
-    emptied = {name: F.when(F.col("erased").isNull(), F.col(name)) for name in ERASED_COLUMNS[table]}
+    stays = F.col("erased").isNull()
+    emptied = {name: F.when(stays, F.col(name)) for name in ERASED_COLUMNS[table]}
     return marked.withColumns(emptied).select(rows.columns)

@@ -28,7 +28,8 @@ _CLOSE_KINDS = 1.5
 def _pools(graph: LinkGraph) -> DataFrame:
     """A key `pool` for each `account`, which is a 128-bit hash of its set of identifiers."""
     hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "identifier")) for seed in range(2)]
-    return materialize(graph.holdings.groupBy("account").agg(F.concat_ws("/", *hashes).alias("pool")))
+    pool = F.concat_ws("/", *hashes).alias("pool")
+    return materialize(graph.holdings.groupBy("account").agg(pool))
 
 
 def _ties(held: DataFrame) -> DataFrame:

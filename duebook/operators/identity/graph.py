@@ -23,7 +23,7 @@ def digest(*parts: ColumnLike) -> Column:
 
 
 def rarity() -> Column:
-    """The weight of a tie through an identifier: 1 for two `holders`, falling slowly but never 0."""
+    """The weight of a tie through an identifier: 1 for two `holders`, then slowly less."""
     return 1 / F.log2("holders")
 
 

@@ -101,7 +101,8 @@ def _card_with_bank(cards: DataFrame, banks: DataFrame) -> DataFrame:
     one hoarder's cards are never multiplied by its bank accounts.
     """
     holders = lookup(cards, banks.groupBy("account").count(), "account")
-    widest = holders.groupBy("card").agg(F.max(F.struct("count", "account")).account.alias("widest"))
+    most_banks = F.max(F.struct("count", "account"))
+    widest = holders.groupBy("card").agg(most_banks.account.alias("widest"))
     others = lookup(holders, widest, "card").where(F.col("account") != F.col("widest"))
     listed = materialize(others.join(banks, "account"))
     asked = listed.select(F.col("widest").alias("account"), "card", "bank").distinct()
@@ -130,7 +131,8 @@ def _memberships(graph: LinkGraph) -> DataFrame:
         combined = combined.unionByName(fewer, allowMissingColumns=True)
     combined = lookup(combined, profiles, "account")
     for name in _OWN_ATTRIBUTES:
-        combined = combined.withColumn(name, F.explode(F.array_distinct(F.array(name, F.lit(None)))))
+        with_and_without = F.array_distinct(F.array(name, F.lit(None)))
+        combined = combined.withColumn(name, F.explode(with_and_without))
     identifiers = [F.coalesce(F.col(name).identifier, F.lit(b"")) for name in ATTRIBUTES]
     return combined.where(F.coalesce(*LINKING_KINDS).isNotNull()).select(
         "account",
@@ -219,7 +221,9 @@ def match_accounts(accounts: Accounts) -> tuple[DataFrame, MatchModel]:
 
 
 def _best(carried: str) -> Column:
-    return F.max(F.struct("match_weight", F.length("agrees_on"), "agrees_on", carried)).alias("best")
+    """Aggregate: the highest score, and of equal ones that with the most agreement."""
+    score = F.struct("match_weight", F.length("agrees_on"), "agrees_on", carried)
+    return F.max(score).alias("best")
 
 
 def score_pairs(groups: DataFrame, pairs: DataFrame) -> DataFrame:

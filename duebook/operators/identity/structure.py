@@ -129,4 +129,5 @@ def hub_links(graph: LinkGraph) -> DataFrame:
 def figure_hubs(links: DataFrame) -> DataFrame:
     """The nodes at which `hub_links` end, labelled by their kind."""
     hubs = links.select("hub", "id_type", "holders").distinct()
-    return hubs.withColumns({"label": F.concat(F.lit("Shared "), "id_type"), "color": F.lit(HUB_COLOR)})
+    label = F.concat(F.lit("Shared "), "id_type")
+    return hubs.withColumns({"label": label, "color": F.lit(HUB_COLOR)})

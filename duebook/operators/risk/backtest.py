@@ -55,7 +55,8 @@ def _dated_holdings(accounts: Accounts, last: date, min_size: int) -> DataFrame:
         .groupBy("account", "id_type", token("id_value").alias("id_hash"))
         .agg(F.min("added_at").alias("added_at"))
     )
-    held = lookup(graph.holdings, members.lookup(opened.toDF("account", "opened"), "account"), "account")
+    opened = members.lookup(opened.toDF("account", "opened"), "account")
+    held = lookup(graph.holdings, opened, "account")
     return held.join(added, ["account", "id_type", "id_hash"], "left").select(
         "account", "identifier", checked_date(F.greatest("opened", "added_at")).alias("since")
     )
@@ -84,7 +85,7 @@ def _monthly_members(held: DataFrame, first: date, last: date, min_size: int) ->
 
 
 def _repayment(orders: DataFrame, installments: DataFrame, last: date) -> DataFrame:
-    """For each case, the share of its orders' installments due by then that were not paid in time."""
+    """For each case, the share of its installments due by then that were not paid in time."""
     orders = StaticSide(orders.select(*_CASE, "plan_id"))
     due_on = checked_date("due_date")
     in_time = F.coalesce(parse_date("paid_date") <= due_on, F.lit(False))
@@ -106,7 +107,7 @@ def replay(
     min_size: int,
     min_concentration: float,
 ) -> DataFrame:
-    """For each month, the clusters of `min_size` with more than `min_concentration` self-dealing."""
+    """For each month, the clusters of `min_size` whose self-dealing is above the bar."""
     if min_concentration < 0:
         raise ValueError("A share of orders cannot be negative.")
     members = materialize(

@@ -86,7 +86,7 @@ def case_file(measures: DataFrame, weights: SeverityWeights = SEVERITY_WEIGHTS)
 
 
 def loss_ranking(measures: DataFrame, weights: ExposureWeights = EXPOSURE_WEIGHTS) -> DataFrame:
-    """`cluster_measures` with losses, scored with each loss as a share of the greatest, and ranked."""
+    """`cluster_measures` with losses, scored and ranked. Losses are relative to the greatest."""
     measures = materialize(measures)
     greatest = measures.agg(F.greatest(F.max("defaulted_usd"), F.lit(1.0))).scalar()
     points = (

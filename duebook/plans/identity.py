@@ -184,9 +184,8 @@ def identity_components_refresh(
     current = KeyedTable(output, "current_identity_components", NODE_KEY)
     current.start_from(opening.components)
 
-    refresh = Refresh(
-        accounts, opening.graph, opening.clusters, book.change_feed, current.changed_keys(), max_hops
-    )
+    feed, moved_earlier = book.change_feed, current.changed_keys()
+    refresh = Refresh(accounts, opening.graph, opening.clusters, feed, moved_earlier, max_hops)
     new_id = F.col("new_component_id")
     version = change_columns(F.lit(current.last_sequence() + 1), deleted=new_id.isNull())
     differences = refresh.moves_from(current.read(refresh.movable))

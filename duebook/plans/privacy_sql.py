@@ -125,7 +125,8 @@ WITH latest AS (
     SELECT customer_id, operation FROM change_feed
     WHERE target_table = 'customers'
         AND (operation = 'DELETE' OR operation IN ('INSERT', 'UPDATE') AND customer_row IS NOT NULL)
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, change_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY customer_id ORDER BY changed_at DESC, change_id DESC) = 1
 ), personal(customer_id, table_name) AS (
     SELECT customer_id, 'customers' FROM customers
     UNION ALL SELECT customer_id, 'customers_prior' FROM customers_prior

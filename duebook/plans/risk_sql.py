@@ -64,7 +64,8 @@ WHERE cluster_size >= 5 AND 5 * a >= 4 * b AND 2 * c >= d
 LOSS_EXPOSURE_RANKING = f"""
 WITH RECURSIVE {_scored()}, losses AS (
     SELECT component_id, CAST(sum(amount) * 100 AS HUGEINT) AS lost
-    FROM buyers JOIN booked USING (customer_id) WHERE is_unpaid AND is_due AND is_default GROUP BY ALL
+    FROM buyers JOIN booked USING (customer_id)
+    WHERE is_unpaid AND is_due AND is_default GROUP BY ALL
 ), priced AS (
     SELECT *, coalesce(lost, 0) AS cents, greatest(max(lost) OVER (), 100) AS most
     FROM fractions LEFT JOIN losses USING (component_id)

@@ -130,7 +130,7 @@ def test_a_ticket_covers_its_tables_from_its_start_until_just_before_its_end(spa
         ticket | {"ticket_id": 3, "covered_tables": None},
     ]
     cited = [(0, 1), (10, 1), (-1, 3), (5, 2), (999, 3), (5, 4), (5, None)]
-    feed = [change(key, when, 1, ticket_id=ticket_id) for key, (when, ticket_id) in enumerate(cited)]
+    feed = [change(key, when, 1, ticket_id=number) for key, (when, number) in enumerate(cited)]
     folder = book(change_feed=feed + feed, change_tickets=tickets)
     assert [row[-1] for row in in_order(audit.audit_ticket_reconciliation(spark, folder))] == [
         *["covered", "outside_period", "outside_period", "not_approved"],

@@ -253,8 +253,8 @@ def test_large_rings_stay_whole_beside_the_crowd_that_joins_them(spark, book):
             *((key, "bank", "payroll") for key in [1, *rings[0], 200, *crowd]),
         ),
     )
-    found = identity.cluster_communities(spark, folder).select("community_id", "community_size", "tie")
-    assert set(found.distinct().collect()) == {
+    found = identity.cluster_communities(spark, folder)
+    assert set(found.select("community_id", "community_size", "tie").distinct().collect()) == {
         *[("c_1", 2, "close"), ("c_100", 21, "close")],
         *[("c_200", 200, "close"), ("c_10000", 50_000, "crowd")],
     }
@@ -315,20 +315,22 @@ def test_every_pair_that_shares_an_identifier_has_its_own_score(spark, book):
         (f"c_{one}", f"c_{other}", expected_weight(values[one] & values[other]))
         for one, other in combinations(values, 2)
     ]
-    pairs = spark.createDataFrame([row[:2] for row in expected], "left_uid string, right_uid string")
+    pairs = spark.createDataFrame([row[:2] for row in expected], ["left_uid", "right_uid"])
     scored = matching.score_pairs(groups, pairs).select(*pairs.columns, "match_weight")
     assert_same_rows(scored, expected)
 
 
 def test_matches_are_held_to_the_latest_finding_on_each_pair(spark, book):
     findings = [(1, 2, "different"), (2, 1, "same_party"), (3, 4, "different"), (1, 3, "different")]
-    findings += [(1, 4, "different"), (1, 4, "inconclusive"), (1, 1, "same_party"), (1, 9, "different")]
+    findings += [(1, 4, "different"), (1, 4, "inconclusive")]
+    findings += [(1, 1, "same_party"), (1, 9, "different")]
     checks = [
         {"check_id": key, "customer_id": one, "other_customer_id": other, "outcome": outcome}
         for key, (one, other, outcome) in enumerate(findings)
     ]
     people = [customer(key, tax_id=f"T{(key + 1) // 2}") for key in range(1, 5)]
-    report = identity.identity_match_calibration(spark, book(customers=people, identity_checks=checks))
+    folder = book(customers=people, identity_checks=checks)
+    report = identity.identity_match_calibration(spark, folder)
     assert [row[:3] for row in in_order(report)] == [("", 1, 0), ("tax_id,dob,region", 2, 1)]
 
 
@@ -370,7 +372,7 @@ def test_labelling_near_one_account_gives_its_true_cluster(spark, book, account)
 
 @pytest.fixture
 def small_graph(book):
-    """Three on one email, a card that leads on to a merchant, and two respelt twins of the first."""
+    """Three on one email, a card that leads to a merchant, and two respelt twins of the first."""
     return book(
         customers=[
             *(customer(key, email="a@x.example") for key in (1, 2, 3)),
@@ -414,7 +416,8 @@ def test_the_nearest_fraud_is_the_least_number_within_ten_links(spark, book):
     people = chain([10, 50, 9, *range(101, 112)])
     people[0]["is_confirmed_fraud"] = people[2]["is_confirmed_fraud"] = 1
     expected = [(10, 0, 10), (9, 0, 9), (50, 1, 9), *((100 + n, n, 9) for n in range(1, 11))]
-    assert_same_rows(identity.fraud_proximity(spark, book(customers=people)).drop("node_type"), expected)
+    nearest = identity.fraud_proximity(spark, book(customers=people))
+    assert_same_rows(nearest.drop("node_type"), expected)
 
 
 def test_suspicion_settles_between_two_accounts(spark, book):
@@ -424,9 +427,11 @@ def test_suspicion_settles_between_two_accounts(spark, book):
 
 
 def test_a_device_farm_is_found_unless_the_guard_is_asked_for(spark, book):
-    farm = range(10, 40)
-    seen = [{"node_type": "customer", "node_id": key, "signal": "device", "value": "d"} for key in farm]
-    folder = book(customers=[*map(customer, farm), customer(5, tax_id="TX-C11")], device_sightings=seen)
+    farm, device = range(10, 40), {"node_type": "customer", "signal": "device", "value": "d"}
+    folder = book(
+        customers=[*map(customer, farm), customer(5, tax_id="TX-C11")],
+        device_sightings=[device | {"node_id": key} for key in farm],
+    )
     linked = identity.device_linked_components(spark, folder).collect()
     assert {row[3:] for row in linked} == {("c_10", 31, 0)}
     guarded = identity.device_linked_components(spark, folder, max_holders=29).collect()

@@ -86,8 +86,11 @@ def test_a_small_batch_pushes_its_keys_into_scans_of_the_ledger(spark, book, out
     JOBS[job](spark, folder, output_dir=output_dir)
     add_file(folder, "installment_updates", [update(1, 0, installment(7, 2))])
     plans = all_plans(lambda: JOBS[job](spark, folder, output_dir=output_dir))
-    opening_rows = [scan for scan in scans(plans, "installment_id") if "row_version" not in scan]
-    opening_rows = [scan for scan in opening_rows if "update_id" not in scan and "-part" not in scan]
+    opening_rows = [
+        scan
+        for scan in scans(plans, "installment_id")
+        if not re.search("row_version|update_id|-part", scan)
+    ]
     keys = "EqualTo(installment_id,700002)", "EqualTo(plan_id,7)"
     assert opening_rows and all(any(key in scan for key in keys) for scan in opening_rows)
 

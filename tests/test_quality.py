@@ -30,8 +30,8 @@ def faulty(book):
     return book(
         customers=[
             customer(1, credit_limit_usd=0.0, dob="2000-02-29"),
-            customer(2, region="na", tax_id="  ", dob="1900-02-29", email="\t", is_confirmed_fraud=2),
-            customer(3, region="na", risk_band="", signup_at=" 2025-01-01"),
+            customer(2, region="na", tax_id="  ", dob="1900-02-29", is_confirmed_fraud=2),
+            customer(3, region="na", email="\t", risk_band="", signup_at=" 2025-01-01"),
         ],
         merchants=[merchant(1, onboarded_at="", owner_dob="0000-01-01")],
         payment_instruments=[

@@ -206,7 +206,8 @@ def test_of_equally_bad_merchants_the_one_in_the_larger_cluster_is_chosen(spark,
         merchants=[merchant(1), merchant(3), merchant(2, owner_tax_id="TX-M3")],
         customers=[customer(1, tax_id="TX-M1"), customer(2, tax_id="TX-M3")],
     )
-    assert in_order(risk.worst_merchant_case(spark, folder)) == [(2, 0.0, "c_2", 2, 0, 0, False, 0.0)]
+    expected = [(2, 0.0, "c_2", 2, 0, 0, False, 0.0)]
+    assert in_order(risk.worst_merchant_case(spark, folder)) == expected
 
 
 def test_spending_counts_only_positive_amounts(ring, book):
@@ -233,7 +234,10 @@ def test_a_cleared_cluster_is_listed_and_no_longer_escalated(ring, book):
             customers=[customer(key) for key in range(1, 6)],
             payment_plans=[plan(1, 4)],
             installments=[installment(1, 1, "missed")],
-            review_decisions=[decision(1, 0, 4, "confirm_fraud"), decision(2, 0, 5, "false_positive")],
+            review_decisions=[
+                decision(1, 0, 4, "confirm_fraud"),
+                decision(2, 0, 5, "false_positive"),
+            ],
         )
     }
     expected = [("customer", 4, "c_4", 2, 10.0), ("customer", 5, "c_4", 2, 0.0)]
@@ -261,7 +265,8 @@ def test_only_the_first_installment_of_the_first_booked_order_counts(spark, book
             *[plan(4, 2), plan(5, 3), plan(6, 3)],
         ],
         installments=[
-            *[installment(2, 1, "missed"), installment(3, 1), installment(4, 1, "late", "2026-07-01")],
+            *[installment(2, 1, "missed"), installment(3, 1)],
+            installment(4, 1, "late", "2026-07-01"),
             *[installment(5, 1), installment(5, 2, "missed"), installment(6, 1, "missed")],
         ],
     )
