@@ -5,13 +5,8 @@
    leaves a batch once however common it is, so no partition runs hot.
 3. Each partition adds up its part of the count table, and joins it to the n-grams that came in.
 4. The counts return to their batch, where the words' scores are summed per document.
-
-N-grams travel in sorted, compressed blocks: as rows of their own they would be many times the size
-of the corpus. They are known by a hash, which mistakes one n-gram in 70,000 for another even in a
-table of a trillion.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,13 +14,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm import workers
+from duebook.llm import count_tables, workers
 from duebook.llm.arrays import bounds_of, owners, places, split_words, to_lists
 from duebook.llm.corpus import shuffle_partitions
+from duebook.llm.count_tables import BLOCK, HASH_BITS, Partitioning, pack, unpack
 from duebook.sources.scratch import materialize
 
 ORDER = 3
@@ -34,26 +29,8 @@ BACKOFF = 0.4
 # Marks that are taken off both ends of a word.
 PUNCTUATION = "!\"'(),.:;?[]"
 
-# The text in a batch, and the n-grams that one task counts and joins.
+# The more text a batch has, the more of its n-grams are added up before they travel.
 BATCH_BYTES = 17 << 20
-PARTITION_GRAMS = 1 << 21
-
-_HASH_BITS = 56
-_BLOCK = "n int, partition int, batch long, grams binary, counts binary"
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress numbers by their first bytes, then their second bytes, and so on."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
-    block_end = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(block_end) for plane in planes]
-    return b"".join(blocks) + stream.flush()
-
-
-def _unpack(packed: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<i8").ravel()
 
 
 def _number_words(doc_ids: pa.Array, texts: pa.Array) -> workers.Columns:
@@ -66,9 +43,9 @@ def _number_words(doc_ids: pa.Array, texts: pa.Array) -> workers.Columns:
     return {
         "doc_ids": to_lists(doc_ids, np.array([0, len(doc_ids)])),
         "n_words": bounds[-1:],
-        "lengths": [_pack(np.diff(bounds))],
-        "vocabulary": [_pack(hashes >> 64 - _HASH_BITS)],
-        "words": [_pack(bare.indices.take(spellings.indices).to_numpy())],
+        "lengths": [pack(np.diff(bounds))],
+        "vocabulary": [pack(hashes >> 64 - HASH_BITS)],
+        "words": [pack(bare.indices.take(spellings.indices).to_numpy())],
     }
 
 
@@ -85,8 +62,8 @@ def _batches(docs: DataFrame) -> tuple[DataFrame, int]:
 
 def _ngrams(batch: pa.StructScalar, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each n: a mask of the words at which an n-gram ends, and those n-grams' hashes."""
-    depth = np.minimum(places(bounds_of(_unpack(batch["lengths"]))), order).astype(np.int8)
-    words = _unpack(batch["vocabulary"])[_unpack(batch["words"])].view(np.uint64)
+    depth = np.minimum(places(bounds_of(unpack(batch["lengths"]))), order).astype(np.int8)
+    words = unpack(batch["vocabulary"])[unpack(batch["words"])].view(np.uint64)
     grams = words
     for n in range(1, order + 1):
         if n > 1:
@@ -94,72 +71,33 @@ def _ngrams(batch: pa.StructScalar, order: int) -> Iterator[tuple[int, np.ndarra
             grams *= np.uint64(0x9E3779B97F4A7C15)
             grams ^= grams >> 32
             grams += words
-            grams &= np.uint64((1 << _HASH_BITS) - 1)
+            grams &= np.uint64((1 << HASH_BITS) - 1)
         ends = depth >= n - 1
         yield n, ends, grams[ends].view(np.int64)
 
 
-def _blocks(n: int, grams: np.ndarray, counts: np.ndarray, partitions: int) -> dict[str, list]:
-    """Cut ascending hashes and their counts into one block for each partition that has any."""
-    partition = grams // -(-(1 << _HASH_BITS) // partitions)
-    bounds = np.append(np.flatnonzero(np.diff(partition, prepend=-1)), len(grams))
-    spans = [slice(start, end) for start, end in zip(bounds, bounds[1:])]
-    return {
-        "n": [n] * len(spans),
-        "partition": partition[bounds[:-1]].tolist(),
-        "batch": [None] * len(spans),
-        "grams": [_pack(np.diff(grams[span], prepend=0)) for span in spans],
-        "counts": [_pack(counts[span]) for span in spans],
-    }
-
-
-def _explode(batches: DataFrame, order: int, partitions: int) -> DataFrame:
+def _explode(batches: DataFrame, order: int, partitioning: Partitioning) -> DataFrame:
     """The blocks of each batch's distinct n-grams."""
 
     def explode(stored: Iterator[pa.RecordBatch]) -> Iterator[workers.Columns]:
         for batch in (row for rows in stored for row in rows.to_struct_array()):
             for n, _, grams in _ngrams(batch, order):
-                blocks = _blocks(n, *np.unique(grams, return_counts=True), partitions)
-                yield blocks | {"batch": [batch["batch"].as_py()] * len(blocks["n"])}
+                counted = np.unique(grams, return_counts=True)
+                yield partitioning.cut(n, batch["batch"].as_py(), *counted)
 
-    return workers.map_batches(batches.drop("doc_ids"), explode, _BLOCK)
+    return workers.map_batches(batches.drop("doc_ids"), explode, BLOCK)
 
 
-def _table_blocks(counts: DataFrame, partitions: int) -> DataFrame:
+def _table_blocks(counts: DataFrame, partitioning: Partitioning) -> DataFrame:
     """The blocks of a stored count table. They belong to no batch."""
 
     def cut(stored: Iterator[pa.RecordBatch]) -> Iterator[workers.Columns]:
         for rows in stored:
             for n in rows["n"].unique().to_pylist():
                 part = rows.filter(pc.equal(rows["n"], n)).sort_by("gram")
-                yield _blocks(n, part["gram"].to_numpy(), part["count"].to_numpy(), partitions)
+                yield partitioning.cut(n, None, part["gram"].to_numpy(), part["count"].to_numpy())
 
-    return workers.map_batches(counts.select("n", "gram", "count"), cut, _BLOCK)
-
-
-def _add_up(blocks: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """A partition of the count table as hashes and counts, and each block's rows in that table."""
-    grams = [np.cumsum(_unpack(block)) for block in blocks["grams"]]
-    table, rows = np.unique(np.concatenate(grams), return_inverse=True)
-    rows = np.split(rows, np.cumsum([len(block) for block in grams[:-1]], dtype=np.int64))
-    totals = np.zeros(len(table), np.int64)
-    for found, counts in zip(rows, blocks["counts"]):
-        if counts.is_valid:
-            np.add.at(totals, found, _unpack(counts))
-    return table, totals, rows
-
-
-def _table_rows(blocks: pa.RecordBatch) -> workers.Columns:
-    table, totals, _ = _add_up(blocks)
-    return {"n": pa.repeat(blocks["n"][0], len(table)), "gram": table, "count": totals}
-
-
-def _join_counts(blocks: pa.RecordBatch) -> workers.Columns:
-    """Each batch's block with the table's counts. It keeps its order, so it needs no hashes."""
-    _, totals, rows = _add_up(blocks)
-    asking = blocks.filter(blocks["batch"].is_valid())
-    counts = [_pack(totals[found]) for found, batch in zip(rows, blocks["batch"]) if batch.is_valid]
-    return {name: asking[name] for name in ("n", "partition", "batch")} | {"counts": counts}
+    return workers.map_batches(counts.select("n", "gram", "count"), cut, BLOCK)
 
 
 def _spread_counts(grams: np.ndarray, totals: np.ndarray, own: np.ndarray | None) -> np.ndarray:
@@ -181,8 +119,8 @@ def _score_batch(
 ) -> workers.Columns:
     """Score a batch's documents; `rows` are the batch itself and its blocks of counts."""
     (batch,) = rows.filter(rows["n"].is_null()).to_struct_array()
-    blocks = rows.select(["n", "partition", "counts"]).drop_null().sort_by("partition")
-    lengths = _unpack(batch["lengths"])
+    blocks = rows.select(["n", "partition", "counts"]).drop_null()
+    lengths = unpack(batch["lengths"])
     document = owners(bounds_of(lengths))
 
     # Work upwards from a word never seen; each longer n-gram either decides or costs a backoff.
@@ -192,8 +130,7 @@ def _score_batch(
     for n, ends, grams in _ngrams(batch, order):
         if not len(grams):
             break
-        joined = blocks["counts"].filter(pc.equal(blocks["n"], n))
-        totals = np.concatenate([_unpack(block) for block in joined])
+        totals = count_tables.in_hash_order(blocks.filter(pc.equal(blocks["n"], n)))
         counts = np.zeros(len(score), np.int64)
         counts[ends] = _spread_counts(grams, totals, document[ends] if leave_out else None)
         np.multiply(score, backoff, out=score, where=ends)
@@ -211,19 +148,14 @@ def _score_batch(
     }
 
 
-def _partitions(docs: DataFrame, words: int) -> int:
-    return max(shuffle_partitions(docs), math.ceil(words / PARTITION_GRAMS))
-
-
 def count_ngrams(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """The whole count table of a corpus: `n`, the hash `gram` and its `count`.
 
     Store it to score other documents by it. The union of several tables models all their corpora.
     """
     batches, words = _batches(docs)
-    blocks = _explode(batches, order, _partitions(docs, words))
-    schema = "n int, gram long, count long"
-    return workers.map_groups(blocks, ["n", "partition"], _table_rows, schema)
+    partitioning = Partitioning.for_size(words, shuffle_partitions(docs))
+    return count_tables.count_table(_explode(batches, order, partitioning), partitioning)
 
 
 def score_documents(
@@ -243,16 +175,15 @@ def score_documents(
     batches, words = _batches(docs)
     if counts is None:
         corpus_words = words
-        blocks = _explode(batches, order, _partitions(docs, words))
+        partitioning = Partitioning.for_size(words, shuffle_partitions(docs))
+        blocks = _explode(batches, order, partitioning)
     else:
         corpus_words = counts.where(F.col("n") == 1).agg(F.sum("count")).first()[0] or 0
-        partitions = _partitions(docs, words + corpus_words)
-        asking = _explode(batches, order, partitions).withColumn("counts", F.lit(None))
-        blocks = _table_blocks(counts.where(F.col("n") <= order), partitions).unionByName(asking)
+        partitioning = Partitioning.for_size(words + corpus_words, shuffle_partitions(docs))
+        asking = _explode(batches, order, partitioning).withColumn("counts", F.lit(None))
+        blocks = _table_blocks(counts.where(F.col("n") <= order), partitioning).unionByName(asking)
 
-    joined = workers.map_groups(
-        blocks, ["n", "partition"], _join_counts, "n int, partition int, batch long, counts binary"
-    )
+    joined = count_tables.join_counts(blocks, partitioning)
     score = partial(
         _score_batch,
         order=order,
