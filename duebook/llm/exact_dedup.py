@@ -35,7 +35,8 @@ _FILTER = "bucket long, buckets long, seed int, segment_length int, table binary
 def _normalised(docs: DataFrame) -> DataFrame:
     """`doc_id`, the normalised `text` and its SHA-256 `digest`."""
     texts = docs.select("doc_id", F.regexp_replace(whole_text(), _ODD_SPACE, " ").alias("text"))
-    return texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    # Were the digest nullable, a join on it would hash every text again just to rule nulls out.
+    return texts.withColumn("digest", F.coalesce(F.unhex(F.sha2("text", 256)), F.lit(b"")))
 
 
 def _bucketed(digests: DataFrame, buckets: int) -> DataFrame:
