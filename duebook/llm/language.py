@@ -222,8 +222,8 @@ def _excerpts(labelled: DataFrame, sample: TrainingSample) -> list:
 
 def fit_language_model(docs: DataFrame, sample: TrainingSample = TrainingSample()) -> LanguageModel:
     """Learn from `text` and non-null `lang`. Without any label, the only language is `und`."""
-    labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
-    excerpts = _excerpts(labelled, sample)
+    labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
+    excerpts = _excerpts(labelled.where(F.col("lang").isNotNull()), sample)
     return _train([row.excerpt for row in excerpts], [row.lang for row in excerpts])
 
 
