@@ -22,6 +22,9 @@ _FIRST_STRETCHES = (1, 2)
 _LONG_STRETCH = 9
 _HUB_STRETCH = 3
 
+# A step leaves at most one message per edge. So few are passed on without any further shuffle.
+_TINY_EDGES = 20_000
+
 # How far nodes look for a leader in a large and in a small graph.
 _NEAR = 2
 _FAR = 7
@@ -33,7 +36,13 @@ def _relay(
     """One step along the edges, over which a message turns into `sent`."""
     join = FanOut(edges.rows, ["node"], "next").join if apart else partial(edges.lookup, on="node")
     receiver, least = F.col("next").alias("node"), F.min(sent).alias("message")
-    return lambda messages: join(messages).groupBy(receiver, *apart).agg(least)
+    is_tiny = edges.is_small and edges.size <= _TINY_EDGES and not apart
+
+    def step(messages: DataFrame) -> DataFrame:
+        heard = join(messages).groupBy(receiver, *apart).agg(least)
+        return heard.coalesce(1) if is_tiny else heard
+
+    return step
 
 
 class Hop(NamedTuple):
