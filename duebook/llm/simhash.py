@@ -208,28 +208,24 @@ def _links(candidates: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _leaders(printed: DataFrame, max_distance: int, tile: int) -> DataFrame:
-    """For each distinct `fingerprint`, the `leader` of its component: the least `_member`."""
+    """For each distinct `fingerprint`, the `leader` of its component: the least `member`."""
     if not 0 <= max_distance < 32:
         raise ValueError("Fingerprints of unrelated texts differ in 32 bits; allow 0 to 31.")
-    least_ids = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+    least = printed.groupBy("fingerprint").agg(F.min("member").alias("member"))
     # The rows are few and narrow, but each is about to become 64.
-    distinct = materialize(least_ids).repartition(shuffle_partitions(printed), "fingerprint")
+    distinct = materialize(least).repartition(shuffle_partitions(printed), "fingerprint")
     links = _links(_candidates(distinct, max_distance, tile), max_distance)
 
     # XXH64 permutes the 64-bit integers; it breaks up the order of similar fingerprints.
     roots = connected_roots(links.select(*(F.xxhash64(end).alias(end) for end in links.columns)))
     nodes = distinct.withColumn("node", F.xxhash64("fingerprint")).join(roots, "node", "left")
     rooted = materialize(
-        nodes.select("fingerprint", "doc_id", F.coalesce("root", "node").alias("root"))
+        nodes.select("fingerprint", "member", F.coalesce("root", "node").alias("root"))
     )
-    leaders = rooted.groupBy("root").agg(F.min(_member()).alias("leader"))
+    leaders = rooted.groupBy("root").agg(F.min("member").alias("leader"))
     return lookup(rooted, leaders, "root").select("fingerprint", "leader")
 
 
-def _member() -> Column:
-    return F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "fingerprint")
-
-
 def near_duplicate_components(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -250,9 +246,10 @@ def link_fingerprints(
     printed: DataFrame, max_distance: int = MAX_DISTANCE, tile: int = TILE
 ) -> DataFrame:
     """`near_duplicate_components` for stored rows of `doc_id` and `fingerprint`."""
-    leaders = _leaders(printed, max_distance, tile)
-    labelled = lookup(printed.select("doc_id", "fingerprint"), leaders, "fingerprint")
-    return labelled.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
+    printed = printed.select("doc_id", "fingerprint")
+    leaders = _leaders(printed.withColumnRenamed("doc_id", "member"), max_distance, tile)
+    labelled = lookup(printed, leaders, "fingerprint")
+    return labelled.select(*printed.columns, F.col("leader").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -260,13 +257,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each component the one row with the least id, with its own columns and no others.
 
-    Null ids count as greatest. Rows that tie go by fingerprint, and then by all their values.
+    Null ids count as greatest. Rows that tie go by a hash of their text, then of all their values.
     """
+    member = F.struct(
+        F.col("doc_id").isNull().alias("lacks_id"), "doc_id", F.xxhash64(whole_text()).alias("hash")
+    ).alias("member")
     bits = fingerprint(docs.sparkSession, shingle_words).alias("fingerprint")
-    printed = materialize(docs.select(F.struct("*").alias("row"), "doc_id", bits))
-    leaders = _leaders(printed, max_distance, TILE)
-    leaders = leaders.where(F.col("fingerprint") == F.col("leader.fingerprint")).select("leader")
-    leading = printed.select("row", _member().alias("leader")).join(leaders, "leader", "left_semi")
-    tied = Window.partitionBy("leader").orderBy(F.xxhash64(F.col("row").cast("string")))
+    leaders = _leaders(materialize(docs.select(member, bits)), max_distance, TILE)
+    leaders = leaders.select(F.col("leader").alias("member")).distinct()
+    leading = docs.select(F.struct("*").alias("row"), member).join(leaders, "member", "left_semi")
+    tied = Window.partitionBy("member").orderBy(F.xxhash64(F.col("row").cast("string")))
     ranked = leading.withColumn("rank", F.row_number().over(tied))
     return ranked.where(F.col("rank") == 1).select("row.*")
