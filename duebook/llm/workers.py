@@ -61,7 +61,10 @@ def _batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.Rec
 
 
 def _slices(values: pa.Array, limit: int) -> Iterator[slice]:
-    return bounded_slices(pc.binary_length(values).to_numpy(), limit)
+    for part in bounded_slices(pc.binary_length(values).to_numpy(), limit):
+        yield part
+        # Arrow would keep what the slice freed, where NumPy and later jobs cannot use it.
+        pa.default_memory_pool().release_unused()
 
 
 def field_of(rows: DataFrame, name: str) -> str:
