@@ -15,7 +15,7 @@ from duebook.llm.packing import cut_pieces, pack
 from duebook.llm.simhash import drop_near_duplicates
 from duebook.llm.vocabularies import tokenizer_file
 from duebook.session import tune
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import scratch_path, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +57,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents; each result is written as Parquet and reread."""
+    """Apply all stages to the folder's documents.
+
+    Each result is written as Parquet and reread, and the stage's working tables are then released.
+    """
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        path = scratch_path(spark)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
