@@ -4,12 +4,17 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-def resolve(spark: SparkSession, path: str):
+def _location(spark: SparkSession | SparkContext, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def resolve(spark: SparkSession | SparkContext, path: str):
     """The Hadoop file system that owns the path, and the path as it expects it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _location(spark, path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -60,10 +65,9 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file a new path in the same file system, making its folder if need be."""
-    file_system, location = resolve(spark, target)
-    file_system.mkdirs(location.getParent())
-    if not file_system.rename(resolve(spark, source)[1], location):
+    """Give a file or folder an unused path in the same file system."""
+    file_system, location = resolve(spark, source)
+    if not file_system.rename(location, _location(spark, target)):
         raise OSError(f"Could not move {source} to {target}")
 
 

@@ -183,8 +183,6 @@ class AppendOnlyLog:
     def near(self, entries: DataFrame) -> DataFrame:
         """The logged entries of the days of these, within their range of the first key column."""
         folders = set(files.children(self._spark, self._path))
-        if not folders:
-            return self._load([], entries)
         leading = F.col(self._key[0])
         folder = F.concat(F.lit(f"{self._day}="), F.col(self._day).cast("string"))
         days, least, greatest = entries.agg(
@@ -195,21 +193,28 @@ class AppendOnlyLog:
 
     def missing(self, entries: DataFrame) -> DataFrame:
         """The distinct entries that the log does not hold yet. They may be read twice."""
-        new = entries.distinct().join(self.near(entries), self._key, "left_anti")
-        return new.select(entries.columns)
+        new = entries.distinct()
+        if not files.exists(self._spark, self._path):
+            return new
+        return new.join(self.near(entries), self._key, "left_anti").select(entries.columns)
 
     def append(self, entries: DataFrame) -> None:
         """Add the `missing` entries.
 
-        They are written aside and moved in file by file. A killed write leaves finished tasks
+        They are written aside and then moved in. A killed write leaves finished tasks
         behind, which the next write into the same folder would publish along with its own.
         """
         by_day = self.missing(entries).hint("rebalance", self._day)
         with files.staging_folder(self._spark, self._path) as staging:
             by_day.write.partitionBy(self._day).parquet(staging)
+            days = set(files.children(self._spark, self._path))
             for day in self._visible(staging):
-                for name in self._visible(f"{staging}/{day}"):
-                    files.move(self._spark, f"{staging}/{day}/{name}", f"{self._path}/{day}/{name}")
+                written, logged = f"{staging}/{day}", f"{self._path}/{day}"
+                if day not in days:
+                    files.move(self._spark, written, logged)
+                    continue
+                for name in self._visible(written):
+                    files.move(self._spark, f"{written}/{name}", f"{logged}/{name}")
 
     def _visible(self, folder: str) -> list[str]:
         return [name for name in files.children(self._spark, folder) if name[0] not in "._"]

@@ -11,7 +11,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.sources.files import resolve
@@ -43,9 +45,14 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def application_folder(spark: SparkSession) -> str:
-    """Make a folder under a fresh name that goes away when the application ends."""
-    folder = f"{shared_root(spark)}/duebook-scratch-{uuid.uuid4().hex}"
-    file_system, location = resolve(spark, folder)
+    """A fresh path for a folder that goes away when the application ends."""
+    return f"{_own_folder(spark.sparkContext, shared_root(spark))}/{uuid.uuid4().hex}"
+
+
+@cache
+def _own_folder(context: SparkContext, root: str) -> str:
+    folder = f"{root}/duebook-scratch-{uuid.uuid4().hex}"
+    file_system, location = resolve(context, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
@@ -62,12 +69,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _scoped_folder.reset(outer)
         file_system, location = resolve(spark, folder)
         file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that is released with the enclosing scope, or else with the application."""
-    return f"{_scoped_folder.get() or application_folder(spark)}/{uuid.uuid4().hex}"
+    scope = _scoped_folder.get()
+    return f"{scope}/{uuid.uuid4().hex}" if scope else application_folder(spark)
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
