@@ -25,10 +25,11 @@ class Clusters:
     @classmethod
     def near(cls, graph: LinkGraph, uid: str) -> "Clusters":
         """Label enough of the graph to get right the account's cluster, and one named after it."""
-        if component := graph.small_component(uid, MAX_HOPS // 2):
-            members = component.holdings.select("account").distinct()
-            (least,) = component.holdings.agg(F.min("account")).first()
-            return cls(members.withColumn("component_id", F.lit(least).cast("string")))
+        members = graph.small_component(uid, MAX_HOPS // 2)
+        if members is not None:
+            cluster = members.agg(F.collect_list("account").alias("all"))
+            labels = cluster.select(F.explode("all"), F.array_min("all"))
+            return cls(labels.toDF("account", "component_id"))
         # One reach leads to the label, a second to its members, a third to what could outbid it.
         return cls.of_graph(graph.around(uid, 3 * MAX_HOPS))
 

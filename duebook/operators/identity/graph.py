@@ -16,6 +16,9 @@ from duebook.sources.scratch import materialize
 # An account's identifiers are combined with each other only up to this many of them.
 WIDE_ACCOUNT = 64
 
+# A component of up to this many holdings is found by lookups alone, without a shuffle.
+_LOOKED_UP_HOLDINGS = 500
+
 
 def digest(*parts: ColumnLike) -> Column:
     """A 32-byte key for a combination of values."""
@@ -154,15 +157,17 @@ class LinkGraph:
         local_identifier = digest("identifier", "component_id")
         return LinkGraph.of_identifiers(placed.withColumn("identifier", local_identifier))
 
-    def small_component(self, uid: str, max_hops: int) -> "LinkGraph | None":
-        """The account's whole component, if a search finds its end within `max_hops` links."""
-        reached = StaticSide(self.holdings.where(F.col("account") == uid))
+    def small_component(self, uid: str, max_hops: int) -> DataFrame | None:
+        """Each `account` of this one's component, if that is small and ends within `max_hops`."""
+        held = self.holdings.select("account", "identifier")
+        wanted, size = F.col("account") == uid, 0
         for key in ["identifier", "account"] * max_hops:
-            if not reached.is_small:
+            found = held.where(wanted).take(_LOOKED_UP_HOLDINGS + 1)
+            if len(found) > _LOOKED_UP_HOLDINGS:
                 break
-            before, reached = reached, StaticSide(reached.prefilter(self.holdings, key))
-            if reached.size == before.size:
-                return LinkGraph(reached.rows)
+            if len(found) == size:
+                return held.where(wanted).select("account").distinct()
+            wanted, size = F.col(key).isin(list({row[key] for row in found})), len(found)
         return None
 
     def around(self, uid: str, max_hops: int) -> "LinkGraph":
