@@ -88,9 +88,12 @@ class KeyedTable:
         return self._table.exists()
 
     def start_from(self, rows: DataFrame) -> None:
-        """Store the opening rows, older than any change, unless an earlier run has done so."""
+        """Store the opening rows, older than any change, unless an earlier run has done so.
+
+        They are not shuffled. Pass them `clustered` if single keys will be looked up.
+        """
         if not self.exists():
-            self._table.replace(clustered(rows, self._key))
+            self._table.replace(rows)
 
     def read(self, only: Selection = _every_row) -> DataFrame:
         """The live rows as they are now.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import is_date, month_label
 from duebook.sources.stored import Output
 
-# A scan is narrowed to so many keys at most. More of them would touch most files anyway.
+# A scan is narrowed to the keys of so many rows at most. More would touch most files anyway.
 _MAX_PUSHED_KEYS = 256
 
 
@@ -26,10 +26,10 @@ def covering(rows: DataFrame, name: str) -> Column:
 
     Parquet checks a list of values only by its least and greatest, but each equality on its own.
     """
-    keys = rows.select(name).distinct().take(_MAX_PUSHED_KEYS + 1)
+    keys = rows.select(name).take(_MAX_PUSHED_KEYS + 1)
     if not 0 < len(keys) <= _MAX_PUSHED_KEYS:
         return F.lit(bool(keys))
-    conditions = [F.col(name) == key for (key,) in keys]
+    conditions = [F.col(name) == key for (key,) in set(keys)]
     while len(conditions) > 1:
         conditions = [*conditions[2:], conditions[0] | conditions[1]]
     return conditions[0]

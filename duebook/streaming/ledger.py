@@ -71,7 +71,7 @@ class _LiveReport(ABC):
         self.name = name
         self.report = KeyedTable(output, f"{name}/report", key)
         self.ledger = KeyedTable(output, f"{name}/ledger", [_KEY])
-        self.ledger.start_from(opening)
+        self.ledger.start_from(clustered(opening, [_KEY]))
         self._columns = opening.columns
 
     @abstractmethod
@@ -98,11 +98,12 @@ class _LiveCollections(_LiveReport):
     def __init__(self, book: Book, output: Output, days: int):
         paid = book.installments.where(~is_unpaid())
         opening = paid.select(_KEY, "plan_id", "paid_date", "paid_amount_usd")
-        super().__init__(book, output, f"collections_{days}d", ["merchant_id", "paid_on"], opening)
+        key = ["merchant_id", "paid_on"]
+        super().__init__(book, output, f"collections_{days}d", key, opening)
         self.days = days
         if not self.report.exists():
             daily = collections.daily_collections(book.plans, paid)
-            self.report.start_from(collections.with_trailing_total(daily, days))
+            self.report.start_from(clustered(collections.with_trailing_total(daily, days), key))
 
     def revise(self, before: DataFrame, changes: DataFrame, number: int) -> DataFrame:
         taken_back = before.withColumn("weight", F.lit(-1))
