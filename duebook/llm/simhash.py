@@ -265,7 +265,9 @@ def drop_near_duplicates(
     bits = fingerprint(docs.sparkSession, shingle_words).alias("fingerprint")
     leaders = _leaders(materialize(docs.select(member, bits)), max_distance, TILE)
     leaders = leaders.select(F.col("leader").alias("member")).distinct()
-    leading = docs.select(F.struct("*").alias("row"), member).join(leaders, "member", "left_semi")
+    # Left to the join, this cast would hide the partitioning from the window, which shares it.
+    member = member.cast(leaders.schema["member"].dataType).alias("member")
+    leading = docs.select(F.struct("*").alias("row"), member).join(leaders, "member")
     tied = Window.partitionBy("member").orderBy(F.xxhash64(F.col("row").cast("string")))
     ranked = leading.withColumn("rank", F.row_number().over(tied))
     return ranked.where(F.col("rank") == 1).select("row.*")

@@ -9,6 +9,7 @@ import xxhash
 
 from duebook.llm import jobs, simhash
 from duebook.llm.corpus import read_table
+from tests.comparing import final_plan
 from tests.llm.samples import bag, documents, odd_rows, prose, words_of
 
 
@@ -56,13 +57,14 @@ def test_odd_rows(cluster_like):
     assert bag(components) == bag((doc_id, signed(bits), least) for doc_id, bits, least in expected)
 
 
-def test_one_row_of_each_group_stays_with_its_own_columns(spark):
+def test_one_row_of_each_group_stays_with_its_own_columns(spark, cluster_like):
     text = prose(1, 3000)
     staying = [(1, text), (2, None), (None, prose(2)), (8, prose(3)), (8, prose(4))]
     going = [(1, text), (3, text + " more"), (None, text.upper()), (4, " "), (None, prose(2))]
     kept = simhash.drop_near_duplicates(documents(spark, going + staying))
     assert kept.columns == documents(spark, []).columns
     assert bag(kept) == bag(documents(spark, staying))
+    assert len(re.findall(r"ShuffleQueryStage\nOutput.*\b(row|text)#", final_plan(kept))) == 1
 
 
 def test_no_documents(spark):
