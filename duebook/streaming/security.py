@@ -12,7 +12,6 @@ from duebook.operators.joins import StaticSide
 from duebook.rules import BURST_SECONDS, BURST_THRESHOLD, NIGHT_END_HOUR, NIGHT_START_HOUR
 from duebook.sources.book import Book
 from duebook.sources.incremental import AppendOnlyLog, KeyedTable, change_columns
-from duebook.sources.literals import no_rows
 from duebook.sources.stored import Output
 from duebook.streaming.feeds import CATCH_UP, Pace, consume, read_feed
 
