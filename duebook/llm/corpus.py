@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from duebook.session import tune
 
-# A row is repeated in runs of this length, so that no array grows with the number of its copies.
-_RUN = 1 << 16
+# A row is repeated in runs of this length, so that no task has to make all of its copies.
+_RUN = 1 << 12
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -27,12 +27,20 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def one_row_per_copy(counted: DataFrame) -> DataFrame:
-    """Repeat each row `copies` times, and replace that column with the number `copy`, from 0."""
+def one_row_per_copy(counted: DataFrame, key: str) -> DataFrame:
+    """Repeat each stored row `copies` times, and replace that column with a number `copy`, from 0.
+
+    The runs of a row with very many copies are first dealt out among tasks, by `key` and number.
+    """
     last = F.col("copies") - 1
-    runs = counted.withColumn("copy", F.explode(F.sequence(F.lit(0), last, F.lit(_RUN))))
+    single_runs = counted.where(F.col("copies") <= _RUN).withColumn("copy", F.lit(0))
+    many_runs = (
+        counted.where(F.col("copies") > _RUN)
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), last, F.lit(_RUN))))
+        .repartition(shuffle_partitions(counted), key, "copy")
+    )
     run = F.sequence("copy", F.least(F.col("copy") + _RUN - 1, last))
-    return runs.withColumn("copy", F.explode(run)).drop("copies")
+    return single_runs.unionByName(many_runs).withColumn("copy", F.explode(run)).drop("copies")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -133,7 +133,7 @@ def _seen_before(batch: DataFrame, groups: DataFrame, snapshots: Sequence[Snapsh
 
 
 def _group_batch(batch: DataFrame, snapshots: Sequence[Snapshot]) -> tuple[DataFrame, DataFrame]:
-    """The batch's members (`digest`, `doc_id`, `copies`), and its groups with their verdicts."""
+    """The batch's members (`digest`, `doc_id`, `copy`), and its groups with their verdicts."""
     members = materialize(
         _normalised(batch).groupBy("digest", "doc_id").agg(F.count("*").alias("copies"))
     )
@@ -148,12 +148,12 @@ def _group_batch(batch: DataFrame, snapshots: Sequence[Snapshot]) -> tuple[DataF
         is_new = F.col("seen").isNull()
         keep_id = F.when(is_new, keep_id).otherwise(F.col("earlier_id"))
     verdicts = groups.select("digest", "size", keep_id.alias("keep_id"), is_new.alias("is_new"))
-    return members, materialize(verdicts)
+    return one_row_per_copy(members, "digest"), materialize(verdicts)
 
 
-def _rows(judged_members: DataFrame) -> DataFrame:
+def _with_kept(judged_members: DataFrame) -> DataFrame:
     kept = F.col("is_new") & F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 0)
-    return one_row_per_copy(judged_members).withColumn("kept", kept)
+    return judged_members.withColumn("kept", kept)
 
 
 def match_batch(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFrame:
@@ -163,7 +163,7 @@ def match_batch(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFra
     stays, and of repeated rows only one. Null ids count as greatest, a null text is the empty
     text, and other columns are ignored.
     """
-    rows = _rows(lookup(*_group_batch(batch, snapshots), "digest"))
+    rows = _with_kept(lookup(*_group_batch(batch, snapshots), "digest"))
     return rows.select("doc_id", "digest", "keep_id", "is_new", "kept")
 
 
@@ -197,5 +197,5 @@ def deduplicate(docs: DataFrame, batches: int = 2) -> DataFrame:
             snapshots.append(Snapshot.write(batch, groups, scratch_path(docs.sparkSession)))
     group_size = F.sum("size").over(Window.partitionBy("digest", "keep_id"))
     sized = union_all(all_groups).withColumn("group_size", group_size)
-    rows = _rows(lookup(union_all(all_members), sized, ["digest", "batch"]))
+    rows = _with_kept(lookup(union_all(all_members), sized, ["digest", "batch"]))
     return rows.select("doc_id", "keep_id", "group_size", "kept", "digest")

@@ -43,7 +43,7 @@ def _redraw_repeats(records: DataFrame, draws: DataFrame) -> tuple[DataFrame, Da
         .groupBy("draw", "record")
         .agg(F.count("*").alias("copies"))
     )
-    redrawn = one_row_per_copy(materialize(counted)).select(
+    redrawn = one_row_per_copy(materialize(counted), "draw").select(
         "record", F.xxhash64("draw", "copy").alias("draw")
     )
     return (
