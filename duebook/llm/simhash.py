@@ -263,11 +263,19 @@ def drop_near_duplicates(
         F.col("doc_id").isNull().alias("lacks_id"), "doc_id", F.xxhash64(whole_text()).alias("hash")
     ).alias("member")
     bits = fingerprint(docs.sparkSession, shingle_words).alias("fingerprint")
-    leaders = _leaders(materialize(docs.select(member, bits)), max_distance, TILE)
+    printed = materialize(docs.select(member, bits))
+    leaders = _leaders(printed, max_distance, TILE)
     leaders = leaders.select(F.col("leader").alias("member")).distinct()
     # Left to the join, this cast would hide the partitioning from the window, which shares it.
     member = member.cast(leaders.schema["member"].dataType).alias("member")
-    leading = docs.select(F.struct("*").alias("row"), member).join(leaders, "member")
+    rows = docs.select(F.struct("*").alias("row"), member)
+    if printed.groupBy("member").count().where(F.col("count") > TILE).isEmpty():
+        return _without_ties(rows.join(leaders, "member")).select("row.*")
+    # This order costs a sort, but each task then sends only one copy of a much repeated row.
+    return _without_ties(rows).join(leaders, "member").select("row.*")
+
+
+def _without_ties(rows: DataFrame) -> DataFrame:
+    """One `row` of each `member`, chosen by a hash of its values."""
     tied = Window.partitionBy("member").orderBy(F.xxhash64(F.col("row").cast("string")))
-    ranked = leading.withColumn("rank", F.row_number().over(tied))
-    return ranked.where(F.col("rank") == 1).select("row.*")
+    return rows.withColumn("rank", F.row_number().over(tied)).where(F.col("rank") == 1).drop("rank")
