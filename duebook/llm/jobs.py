@@ -81,9 +81,8 @@ def packing_plan(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The sequence of 2,048 tokens, and the place in it, for each piece of each document."""
-    docs = read_table(spark, data_dir)
-    pieces = packing.cut_pieces(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
-    return packing.pack(pieces.drop("ids"), docs.count())
+    vocabulary_file = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    return packing.pack_documents(read_table(spark, data_dir), vocabulary_file, keep_ids=False)
 
 
 def quality_verdicts(

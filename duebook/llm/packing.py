@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from duebook.llm import workers
 from duebook.llm.arrays import bounds_of, owners, places, to_binaries
+from duebook.llm.corpus import one_row_per_copy
 from duebook.llm.vocabularies import ByteVocabulary
+from duebook.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
 
@@ -98,20 +100,31 @@ def cut_pieces(
     return workers.map_documents(docs, cut, schema).withColumn("ids_crc32", F.crc32("ids"))
 
 
+def _redraw_repeats(dealt: DataFrame) -> DataFrame:
+    """Give the further copies of a piece other draws, or they would all meet in one group."""
+    counted = materialize(dealt.groupBy("draw", "length", "row").agg(F.count("*").alias("copies")))
+    draw = F.when(F.col("copy") == 0, F.col("draw")).otherwise(F.xxhash64("draw", "copy"))
+    return one_row_per_copy(counted, "draw").select("row", "length", draw.alias("draw"))
+
+
 def pack(
     pieces: DataFrame,
     documents: int,
     capacity: int = SEQUENCE_TOKENS,
     group_documents: int = GROUP_DOCUMENTS,
+    may_repeat: bool = True,
 ) -> DataFrame:
     """Add or replace `sequence_id` and `offset` of the pieces of about so many `documents`.
 
     Needs `doc_id`, `piece` and a `length` of 1 to `capacity`. Other columns are carried along, and
-    break ties, so the result does not depend on the order or the partitions of the input.
+    break ties, so the result does not depend on the order or the partitions of the input. Each copy
+    of a repeated row gets a place of its own. If no row `may_repeat`, a shuffle is saved.
     """
     groups = max(1, math.ceil(documents / group_documents))
     pieces = pieces.drop("sequence_id", "offset")
     dealt = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("*").alias("draw"))
+    if may_repeat:
+        dealt = _redraw_repeats(dealt)
     ordered = (
         dealt.withColumn("group", F.pmod("draw", F.lit(groups)))
         .repartition("group")
@@ -138,6 +151,21 @@ def pack(
     return ordered.mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
 
 
+def pack_documents(
+    docs: DataFrame,
+    vocabulary_file: Path | str,
+    capacity: int = SEQUENCE_TOKENS,
+    keep_ids: bool = True,
+) -> DataFrame:
+    """`cut_pieces` and `pack` in one. Without `keep_ids` only the plan is shuffled and returned."""
+    by_id = docs.groupBy("doc_id").count()
+    documents, most = (value or 0 for value in by_id.agg(F.sum("count"), F.max("count")).first())
+    pieces = cut_pieces(docs, vocabulary_file, capacity)
+    if not keep_ids:
+        pieces = pieces.drop("ids")
+    return pack(pieces, documents, capacity, may_repeat=most > 1)
+
+
 def assemble(packed: DataFrame) -> DataFrame:
     """One row per sequence: its `ids`, and the `doc_ids` and `offsets` of the pieces in it."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
