@@ -11,7 +11,7 @@ from duebook.llm.corpus import read_table
 from duebook.llm.fertility import drop_low_quality
 from duebook.llm.language import drop_unclear_language, fit_language_model
 from duebook.llm.line_templates import drop_template_lines
-from duebook.llm.packing import cut_pieces, pack
+from duebook.llm.packing import pack_documents
 from duebook.llm.simhash import drop_near_duplicates
 from duebook.llm.vocabularies import tokenizer_file
 from duebook.session import tune
@@ -44,7 +44,7 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each piece of each document, with its sequence and its place there."""
-    return pack(cut_pieces(docs, tokenizer_file("byte_bpe_50k.json")), docs.count())
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
 STAGES = [
