@@ -22,13 +22,17 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def is_well_formed(line: Column) -> Column:
+    """Whether each quote of the line opens a field, closes it or is doubled inside it."""
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+
+
 def split_record(line: ColumnLike) -> Column:
     """The text of each field of the line; null if a quote is stray or unclosed."""
     line = column(line)
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    is_well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     without_quotes = F.when(~line.contains('"'), F.split(line, ","))
-    return without_quotes.when(is_well_formed, F.transform(fields, _unquote))
+    return without_quotes.when(is_well_formed(line), F.transform(fields, _unquote))
 
 
 def is_number(text: Column, data_type: DataType) -> Column:

@@ -39,7 +39,7 @@ def rebuild_book(
     Nothing is replaced if a primary key is missing or repeated, or a row count differs from
     `expected_counts`. Returns the rows and characters stored for each table. The output folder can
     serve as the input folder of the other jobs. Saying whether values hold `line_breaks` saves the
-    pass that looks for them; files without any are split among tasks.
+    pass that looks for them. Large files are split among tasks either way.
     """
     output = Output(spark, output_dir)
 

@@ -1,10 +1,14 @@
 """The book as CSV files: a header line, double quotes where needed, inner quotes doubled."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from duebook.functions.records import is_well_formed, split_record
+from duebook.operators.ordering import SlicedGroups
 from duebook.sources import files
 from duebook.sources.schemas import BOOK_SCHEMAS
+from duebook.sources.scratch import materialize
 
 CSV_FORMAT = {
     "header": True,
@@ -22,10 +26,71 @@ def write_csv(rows: DataFrame, folder: str, table: str) -> None:
     rows.write.options(**CSV_FORMAT).csv(f"{folder}/{table}.csv")
 
 
+def _quotes() -> Column:
+    return F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+
+
 def _has_line_breaks(spark: SparkSession, path: str) -> bool:
     """Whether some line ends inside quotes. All parts of a file are searched at once."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(path).where(quotes % 2 == 1).count() > 0
+    return spark.read.text(path).where(_quotes() % 2 == 1).count() > 0
+
+
+def _by_block(lines: DataFrame) -> SlicedGroups:
+    return SlicedGroups.by_value(lines, ["file"], ["arrival"], F.col("block"))
+
+
+def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's `file`, `line_no` and `value`, and whether it `opens` and `closes` a record.
+
+    A record ends where the number of quotes since the start of the file is even.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("arrival"),
+        _quotes().alias("quotes"),
+        "value",
+    )
+    numbered = _by_block(lines).with_running_total("line_no", F.lit(1))
+    counted = numbered.with_running_total("so_far", "quotes").rows
+    so_far = F.col("so_far")
+    ends = {"opens": (so_far - F.col("quotes")) % 2 == 0, "closes": so_far % 2 == 0}
+    return materialize(counted.withColumns(ends))
+
+
+def _is_regular(lines: DataFrame, schema: StructType) -> bool:
+    """Whether every file has the right header, and quotes that all open, close or are doubled."""
+    line, quote = F.col("value"), F.lit('"')
+    requoted = F.concat(
+        F.when(F.col("opens"), "").otherwise(quote),
+        F.when(F.col("closes"), _without_return(line)).otherwise(F.concat(line, quote)),
+    )
+    is_header = split_record(requoted).eqNullSafe(F.lit(schema.names)) & F.col("closes")
+    fits = F.when(F.col("line_no") == 1, is_header).otherwise(is_well_formed(requoted))
+    # `from_csv` takes U+FFFF for the end of a line.
+    all_fit = F.every(fits & ~line.contains("\uffff")) & (F.sum("quotes") % 2 == 0)
+    return lines.groupBy("file").agg(all_fit.alias("fits")).where(~F.col("fits")).isEmpty()
+
+
+def _without_return(text: Column) -> Column:
+    return F.regexp_replace(text, r"\r\z", "")
+
+
+def _parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The rows of regular files. Only the records that span several lines are shuffled."""
+    is_whole = F.col("opens") & F.col("closes")
+    parts = _by_block(lines.where(~is_whole))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
+    joined = (
+        parts.with_running_total("record_no", F.col("opens").cast("int"))
+        .rows.groupBy("file", "record_no")
+        .agg(F.array_join(in_order, "\n").alias("value"))
+    )
+    whole = lines.where(is_whole & (F.col("line_no") > 1) & F.col("value").rlike(r"\S"))
+    records = whole.select("value").union(joined.select("value"))
+    options = {"escape": CSV_FORMAT["escape"], "mode": "FAILFAST"}
+    row = F.from_csv(_without_return(F.col("value")), schema.toNullable().toDDL(), options)
+    return records.select(F.inline(F.array(row)))
 
 
 def read_csv(
@@ -33,13 +98,16 @@ def read_csv(
 ) -> DataFrame:
     """Read the file or folder `<table>.csv`, failing on the first record that does not fit.
 
-    Large files are split among tasks, unless values hold `line_breaks`; then each file is one task.
-    If that is not known, an extra pass finds out.
+    Large files are split among tasks. Where values hold `line_breaks` this takes a shuffle; if that
+    is not known, an extra pass finds out. A stray quote hides where records end, so a table that
+    has one is read with one task for each file.
     """
-    path = f"{folder}/{table}.csv"
+    path, schema = f"{folder}/{table}.csv", BOOK_SCHEMAS[table]
     if table in _SHORT_NAMES and not files.exists(spark, path):
         path = f"{folder}/{_SHORT_NAMES[table]}.csv"
     if line_breaks is None:
         line_breaks = _has_line_breaks(spark, path)
-    reader = spark.read.schema(BOOK_SCHEMAS[table]).options(**CSV_FORMAT)
+    if line_breaks and _is_regular(lines := _placed_lines(spark, path), schema):
+        return _parse_lines(lines, schema)
+    reader = spark.read.schema(schema).options(**CSV_FORMAT)
     return reader.csv(path, mode="FAILFAST", enforceSchema=False, multiLine=line_breaks)

@@ -1,5 +1,6 @@
 """CSV loads and the stored layout. The corrupted lines are made up for the tests."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -48,15 +49,38 @@ def write_files(folder: Path, *plan_lines: str) -> str:
     return str(folder)
 
 
-def test_a_single_file_is_split_unless_a_value_holds_a_line_break(spark, tmp_path):
-    lines = [f'{key},1,1,"pay ""in"", 4",4,40.0,40.0,0,2026-01-15,active' for key in range(999)]
-    plain = write_files(tmp_path / "plain", *lines)
-    broken = write_files(tmp_path / "broken", *lines, '999,1,1,"a\nb",4,1,1,0,2026-01-15,active')
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        split, whole = (read_csv(spark, folder, "payment_plans") for folder in (plain, broken))
-        assert split.selectExpr("spark_partition_id()").distinct().count() > 10
-        assert in_order(split.groupBy("product_type").count()) == [('pay "in", 4', 999)]
-        assert in_order(whole.where("plan_id = 999").select("product_type")) == [("a\nb",)]
+@pytest.mark.parametrize("product", ['pay "in", 4', 'a\n\n"b",\r\n' + "1,1,1,c\n" * 9])
+def test_a_single_file_is_split_among_tasks(spark, tmp_path, product):
+    products = {key: product if key % 3 else "plain" for key in range(999)} | {500: product * 200}
+    quoted = {key: name.replace('"', '""') for key, name in products.items()}
+    lines = [f'{key},1,1,"{name}",4,40.0,40.0,0,2026-01-15,active' for key, name in quoted.items()]
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "4k",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, small_tasks):
+        plans = read_csv(spark, write_files(tmp_path / "csv", *lines, ""), "payment_plans")
+        rows = plans.selectExpr("*", "spark_partition_id() AS task").collect()
+    by_task = Counter(row.task for row in rows)
+    assert len(by_task) > 10 and max(by_task.values()) < len(lines) / 3
+    assert sorted((row.plan_id, row.product_type, row.status) for row in rows) == [
+        (key, name, "active") for key, name in products.items()
+    ]
+
+
+def test_stray_quotes_do_not_join_records(spark, tmp_path):
+    names = ['5" disk', '"a\nb"', '3" disk']
+    lines = [f"{key},1,1,{name},4,1,1,0,2026-01-15,active" for key, name in enumerate(names)]
+    plans = read_csv(spark, write_files(tmp_path / "csv", *lines), "payment_plans")
+    assert in_order(plans.select("product_type")) == [('3" disk',), ('5" disk',), ("a\nb",)]
+
+
+@pytest.mark.parametrize("ending", ["n/a,1,0,2026-01-15,active", "1,1"])
+def test_a_faulty_record_of_several_lines_is_refused(spark, tmp_path, ending):
+    folder = write_files(tmp_path / "csv", f'1,1,1,"a\nb",4,{ending}')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_csv(spark, folder, "payment_plans").collect()
 
 
 def test_a_faulty_load_replaces_nothing(spark, tmp_path, output_dir):
