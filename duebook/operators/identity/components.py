@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.accounts import node_columns, node_uid
-from duebook.operators.identity.graph import WIDE_ACCOUNT, LinkGraph, digest, neighbours
+from duebook.operators.identity.graph import WIDE_ACCOUNT, LinkGraph, digest, neighbours, repeated
 from duebook.operators.identity.holdings import all_accounts
 from duebook.operators.identity.propagation import connected_roots
 from duebook.operators.joins import lookup
@@ -67,28 +67,55 @@ def guarded_components(
     return _with_ignored(labels, graph.holdings.where(F.col("holders") > max_holders))
 
 
-def strong_links(graph: LinkGraph) -> LinkGraph:
-    """A graph with the same clusters as the links that rest on two kinds of identifier.
-
-    Two identifiers of different kinds held together make one compound identifier. An account with
-    too many identifiers to combine looks up its partners instead, and is their identifier.
-    """
-    bridges = graph.bridges()
-    narrow = bridges.where(F.col("shared") <= WIDE_ACCOUNT)
-    one = narrow.select("account", "id_type", "identifier")
-    compounds = (
+def _compounds(held: DataFrame) -> DataFrame:
+    """An `identifier` for every two of different kinds that an `account` holds."""
+    one = held.select("account", "id_type", "identifier")
+    return (
         one.join(one.toDF("account", "other_type", "other"), "account")
         .where(F.col("id_type") < F.col("other_type"))
         .select("account", digest("identifier", "other").alias("identifier"))
     )
-    partners = (
-        neighbours(bridges.where(F.col("shared") > WIDE_ACCOUNT), bridges)
+
+
+def _strong_partners(listed: DataFrame, unlisted: DataFrame, held: DataFrame) -> DataFrame:
+    """The strong partners that accounts meet through their `listed` holdings, themselves included.
+
+    The second kind may be that of an `unlisted` holding, whose other holders are never visited.
+    Each partner's `identifier` stands for the account that met it.
+    """
+    kinds = ["source", "account", "id_type"]
+    met = materialize(neighbours(listed, held).select(kinds).distinct())
+    sought = unlisted.select(F.col("account").alias("source"), "identifier")
+    asked = met.select("source", "account").distinct().join(sought, "source")
+    return (
+        met.unionByName(lookup(asked, held, ["account", "identifier"]).select(kinds))
         .groupBy("source", "account")
         .agg((F.min("id_type") != F.max("id_type")).alias("is_strong"))
         .where("is_strong")
         .select("account", digest("source").alias("identifier"))
     )
-    return LinkGraph.of_identifiers(compounds.unionByName(partners))
+
+
+def strong_links(graph: LinkGraph, few: int = WIDE_ACCOUNT) -> LinkGraph:
+    """A graph with the same clusters as the links that rest on two kinds of identifier.
+
+    Two identifiers of different kinds held together make one compound identifier. An account with
+    more than a `few` identifiers combines only those of crowds, and looks up its partners through
+    the others. It goes through its crowds' members only if they are fewer than those combinations.
+    """
+    held = graph.bridges()
+    is_wide, is_crowded = F.col("shared") > few, F.col("holders") > few
+    if held.where(is_wide).isEmpty():
+        return LinkGraph.of_identifiers(_compounds(held))
+    held = materialize(repeated(held, ["identifier"], "holders"))
+    is_cheaper = (F.pow(F.count("*"), 2) <= F.sum("holders")).alias("combines")
+    choices = held.where(is_wide & is_crowded).groupBy("account").agg(is_cheaper)
+    wide = materialize(lookup(held.where(is_wide), choices, "account", "left"))
+    is_combined = is_crowded & F.col("combines")
+    combined = wide.where(is_combined).drop("combines")
+    compounds = _compounds(held.where(~is_wide).unionByName(combined))
+    partners = _strong_partners(wide.where(~is_combined), combined, held)
+    return LinkGraph.of_identifiers(materialize(compounds.unionByName(partners)))
 
 
 def merged_labels(labels: DataFrame, held: DataFrame) -> DataFrame:
