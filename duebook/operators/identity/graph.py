@@ -25,6 +25,12 @@ def digest(*parts: ColumnLike) -> Column:
     return F.unhex(F.sha2(F.concat(*(column(part).cast("binary") for part in parts)), 256))
 
 
+def set_hash(member: str) -> Column:
+    """Aggregate: the `size` of a set of distinct members, and a 128-bit hash of it."""
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), member)) for seed in range(2)]
+    return F.struct(F.count("*").alias("size"), *hashes)
+
+
 def rarity() -> Column:
     """The weight of a tie through an identifier: 1 for two `holders`, then slowly less."""
     return 1 / F.log2("holders")

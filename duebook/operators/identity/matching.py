@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.accounts import customer_uid, merchant_uid
 from duebook.functions.numbers import total
-from duebook.operators.identity.graph import LinkGraph, digest
+from duebook.operators.identity.graph import LinkGraph, digest, set_hash
 from duebook.operators.identity.holdings import (
     LINKING_KINDS,
     WEAK_KINDS,
@@ -81,15 +81,9 @@ class MatchModel:
         return literal_rows(spark, rows, schema).withColumn("converged", F.lit(self.converged))
 
 
-def _member_set() -> Column:
-    """Aggregate: the `size` of a set of accounts, and a 128-bit hash of it."""
-    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "account")) for seed in range(2)]
-    return F.struct(F.count("*").alias("size"), *hashes).alias("members")
-
-
 def _distinctive(instruments: DataFrame) -> DataFrame:
     """Of the cards, or bank accounts, with exactly the same holders, only one; it says as much."""
-    sets = instruments.groupBy("id_type", "value").agg(_member_set())
+    sets = instruments.groupBy("id_type", "value").agg(set_hash("account").alias("members"))
     chosen = sets.groupBy("id_type", "members").agg(F.min("value").alias("value"))
     return materialize(lookup(instruments, chosen, "value", "left_semi"))
 
@@ -196,7 +190,9 @@ def match_accounts(accounts: Accounts) -> tuple[DataFrame, MatchModel]:
     graph = LinkGraph.of_claims(normalize_spelling(claims(accounts, WEAK_KINDS)), accounts)
     population = all_accounts(accounts).count()
     memberships = materialize(_memberships(graph))
-    groups = memberships.groupBy("combination", *ATTRIBUTES).agg(_member_set())
+    groups = memberships.groupBy("combination", *ATTRIBUTES).agg(
+        set_hash("account").alias("members")
+    )
     groups = materialize(groups.where(F.col("members.size") > 1))
     first_guess = MatchModel(
         accounts=population,

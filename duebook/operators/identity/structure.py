@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.accounts import account_id, account_type, is_customer, node_columns
 from duebook.operators.identity.clusters import Clusters
-from duebook.operators.identity.graph import LinkGraph
+from duebook.operators.identity.graph import LinkGraph, set_hash
 from duebook.operators.joins import FanOut, lookup
 from duebook.sources.scratch import materialize
 
@@ -14,53 +14,82 @@ CUSTOMER_COLOR = "#3498db"
 MERCHANT_COLOR = "#e74c3c"
 HUB_COLOR = "#95a5a6"
 
-# Links through an identifier with more holders than this are counted without being listed, for
-# accounts with at most so many such identifiers.
+# An identifier with more holders than this is a crowd, whose links are counted and never listed.
 _CROWD = 16
+
+# Accounts in exactly the same crowds form a pool, which is wide if those are more than this.
 _MAX_COUNTED = 10
 
 
-def _counted_partners(crowds: DataFrame) -> DataFrame:
+def _counted_partners(narrow: DataFrame) -> DataFrame:
     """Inclusion-exclusion: signed counts of the others that hold each subset of `crowds`."""
     masks = F.sequence(F.lit(1), F.pow(2, F.size("crowds")).cast("int") - 1)
     subset = F.filter("crowds", lambda _, position: F.bit_get("mask", position) == 1)
-    subsets = crowds.withColumn("mask", F.explode(masks)).select("account", subset.alias("subset"))
+    subsets = narrow.withColumn("mask", F.explode(masks)).withColumn("subset", subset)
+    totals = subsets.groupBy("subset").agg(F.sum("members").alias("total"))
     sign = F.when(F.size("subset") % 2 == 1, 1).otherwise(-1)
-    return lookup(subsets, subsets.groupBy("subset").count(), "subset").select(
-        "account", (sign * (F.col("count") - 1)).alias("partners")
+    return lookup(subsets, totals, "subset").select(
+        "pool", (sign * (F.col("total") - 1)).alias("partners")
     )
 
 
-def _listed_partners(graph: LinkGraph, crowds: DataFrame) -> DataFrame:
-    """One row for each end of the links that `_counted_partners` does not see."""
-    held = lookup(graph.holdings, crowds, "account", "left").select(
-        "identifier", "account", F.coalesce("crowds", F.array()).alias("crowds")
-    )
-    uncounted = held.where(~F.array_contains("crowds", F.col("identifier")))
-    others = held.toDF("identifier", "other", "other_crowds")
-    links = (
-        FanOut(others, ["identifier"], "other")
-        .join(uncounted)
-        .where((F.col("account") != F.col("other")) & ~F.arrays_overlap("crowds", "other_crowds"))
-        .select(F.sort_array(F.array("account", "other")).alias("ends"))
-        .distinct()
+def _meetings(wide: DataFrame, held: DataFrame) -> DataFrame:
+    """Each `pool` and `other_pool` that share a crowd, in both orders, if either is `wide`."""
+    others = held.select("identifier", F.col("pool").alias("other_pool"))
+    pairs = FanOut(others, ["identifier"], "other_pool").join(wide)
+    swapped = F.struct(F.col("other_pool").alias("pool"), F.col("pool").alias("other_pool"))
+    return pairs.select(F.inline(F.array(F.struct("pool", "other_pool"), swapped))).distinct()
+
+
+def _met_partners(meetings: DataFrame, pools: DataFrame) -> DataFrame:
+    """The other accounts that each of its meetings brings a member of a `pool`."""
+    sizes = pools.select(F.col("pool").alias("other_pool"), "members")
+    itself = (F.col("pool") == F.col("other_pool")).cast("long")
+    return lookup(meetings, sizes, "other_pool").select(
+        "pool", (F.col("members") - itself).alias("partners")
     )
-    return links.select(F.explode("ends").alias("account"), F.lit(1).alias("partners"))
 
 
-def degrees(graph: LinkGraph) -> DataFrame:
+def _listed_partners(uncrowded: DataFrame, placed: DataFrame, meetings: DataFrame) -> DataFrame:
+    """One row for each end of the links between accounts that have no crowd in common."""
+    held = lookup(uncrowded, placed, "account", "left")
+    held = held.select("identifier", "account", "pool", "crowds")
+    others = held.toDF("identifier", "other", "other_pool", "other_crowds")
+    is_counted = F.arrays_overlap("crowds", "other_crowds").eqNullSafe(True)
+    links = held.join(others, "identifier").where(F.col("account") != F.col("other"))
+    unseen = lookup(links.where(~is_counted), meetings, meetings.columns, "left_anti")
+    ends = unseen.select("account", "other").distinct()
+    return ends.select("account", F.lit(1).alias("partners"))
+
+
+def degrees(graph: LinkGraph, crowd: int = _CROWD, max_counted: int = _MAX_COUNTED) -> DataFrame:
     """The exact number of accounts that each linked `account` is directly linked to.
 
-    The work grows with the number of holders of a crowded identifier, not with its square.
+    A pool's partners in its crowds are worked out once for all its members, and only a wide pool is
+    paired with other pools. The two limits choose the plan and leave the result alone.
     """
-    crowded = graph.holdings.where(F.col("holders") > _CROWD)
-    countable = crowded.groupBy("account").count().where(F.col("count") <= _MAX_COUNTED)
-    crowds = materialize(
-        lookup(crowded, countable, "account", "left_semi")
-        .groupBy("account")
+    is_crowded, is_wide = F.col("holders") > crowd, F.col("pool.size") > max_counted
+    crowded = graph.holdings.where(is_crowded).select("identifier", "account")
+    pooled = materialize(crowded.groupBy("account").agg(set_hash("identifier").alias("pool")))
+    pools = pooled.groupBy("pool").agg(
+        F.min("account").alias("account"), F.count("*").alias("members")
+    )
+    held = materialize(lookup(crowded, pools, "account").drop("account"))
+    narrow = (
+        held.where(~is_wide)
+        .groupBy("pool", "members")
         .agg(F.sort_array(F.collect_list("identifier")).alias("crowds"))
     )
-    partners = _counted_partners(crowds).unionByName(_listed_partners(graph, crowds))
+    meetings = materialize(_meetings(held.where(is_wide), held))
+    by_pool = (
+        _counted_partners(narrow)
+        .unionByName(_met_partners(meetings, pools))
+        .groupBy("pool")
+        .agg(F.sum("partners").alias("partners"))
+    )
+    placed = lookup(pooled, narrow, "pool", "left")
+    listed = _listed_partners(graph.holdings.where(~is_crowded), placed, meetings)
+    partners = lookup(pooled, by_pool, "pool").drop("pool").unionByName(listed)
     return partners.groupBy("account").agg(F.sum("partners").alias("degree"))
 
 

@@ -7,12 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.operators.identity import components
-from duebook.operators.identity.graph import LinkGraph, digest, neighbours
-
-
-def graph_of(held) -> LinkGraph:
-    identifier = digest("id_type", F.col("value").cast("string")).alias("identifier")
-    return LinkGraph.of_identifiers(held.select("account", "id_type", identifier))
+from duebook.operators.identity.graph import neighbours
+from tests.graphs import graph_of
 
 
 @pytest.mark.parametrize("few", [2, 4, 64])
