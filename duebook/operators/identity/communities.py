@@ -5,20 +5,23 @@ tie between two groups counts once more for each further kind of identifier behi
 the same holdings start as one group, and groups merge along their strongest ties while those are a
 good part of all their ties.
 
-No identifier is left out and no community is cut to size. Each group is compared only with the one
-that holds most of an identifier, so the work stays linear in a crowd.
+In a large ring each single tie is slight. So a group is also tied to each of its circles, which are
+all the groups that hold a combination of identifiers, at most one per kind.
+
+No identifier is left out and no community is cut to size. Every tie that is enough for a merge is
+scored in full, but the pairs of a crowd are not listed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.identity.clusters import Clusters
-from duebook.operators.identity.graph import LinkGraph, rarity
-from duebook.operators.joins import lookup
+from duebook.operators.identity.graph import LinkGraph, rarity, set_hash
+from duebook.operators.joins import lookup, union_all
 from duebook.rules import MAX_HOLDERS
 from duebook.sources.scratch import materialize
 
-# Two groups merge only if their tie is at least this share of the lighter one's weight.
+# A group joins a heavier one, or a circle, only if their tie is at least this share of its weight.
 MIN_COHESION = 0.25
 
 # In a crowd, a member shares fewer kinds of identifier than this on average.
@@ -32,35 +35,135 @@ def _pools(graph: LinkGraph) -> DataFrame:
     return materialize(graph.holdings.groupBy("account").agg(pool))
 
 
-def _ties(held: DataFrame) -> DataFrame:
-    """The `tie` between a `light` and a `heavy` group, each a struct of `weight` and `group`."""
-    # Sums are rounded, so that the order of their terms decides no comparison.
-    weight = F.round(F.sum(F.col("members") * rarity()), 6)
-    sides = held.groupBy("group").agg(F.struct(weight.alias("weight"), "group").alias("side"))
+def _shares(held: DataFrame) -> DataFrame:
+    """How many `members` of each `side`, a struct of `weight` and `group`, hold an `identifier`.
+
+    The `width` is the number of the group's identifiers.
+    """
     shares = held.groupBy("group", "identifier", "id_type", "holders").agg(
         F.sum("members").alias("members")
     )
-    shares = lookup(shares, sides, "group")
-    leaders = shares.groupBy("identifier").agg(F.max(F.struct("members", "side")).alias("leader"))
-    ends = F.col("side"), F.col("leader.side")
-    between = rarity() * F.col("members") * F.col("leader.members") / (F.col("holders") - 1)
+    # Sums are rounded, so that the order of their terms decides no comparison.
+    weight = F.round(F.sum(F.col("members") * rarity()), 6)
+    sides = shares.groupBy("group").agg(
+        F.struct(weight.alias("weight"), "group").alias("side"), F.count("*").alias("width")
+    )
+    return materialize(lookup(shares, sides, "group").drop("group"))
+
+
+def _tie(others: Column, kind: Column) -> Column:
+    """Aggregate: the tie of a group's `members` to so many other holders of each identifier."""
+    between = rarity() * F.col("members") * others / (F.col("holders") - 1)
+    return F.round(F.sum(between) * F.size(F.collect_set(kind)), 6)
+
+
+def _pair_ties(shares: DataFrame, kinds: int, cohesion: float) -> DataFrame:
+    """Every sufficient `tie` between a `light` and a `heavy` side.
+
+    Such a tie needs an identifier at which the heavy side has `cohesion / kinds` of the other
+    holders. Only a few groups can have that many, and the pairs are found through them.
+    """
+    # One kind to spare leaves room for the rounding.
+    enough = cohesion * (F.col("holders") - 1) / (kinds + 1)
+    lights = shares.withColumnRenamed("side", "light")
+    major, minor = (
+        shares.where(rule).select("identifier", "side", "members").toDF("identifier", "heavy", "n")
+        for rule in (F.col("members") >= enough, F.col("members") < enough)
+    )
+    met = lights.join(major, "identifier").where(F.col("light") < F.col("heavy"))
+    asked = met.select("light", "heavy").distinct().join(lights.where(enough > 1), "light")
     return (
-        lookup(shares, leaders, "identifier")
-        .where(ends[0] != ends[1])
-        .groupBy(F.least(*ends).alias("light"), F.greatest(*ends).alias("heavy"))
-        .agg(F.round(F.sum(between) * F.size(F.collect_set("id_type")), 6).alias("tie"))
+        met.unionByName(asked.join(minor, ["identifier", "heavy"]))
+        .groupBy("light", "heavy")
+        .agg(_tie(F.col("n"), F.col("id_type")).alias("tie"))
+        .where(F.col("tie") >= cohesion * F.col("light.weight"))
     )
 
 
-def _suitors(held: DataFrame, cohesion: float) -> DataFrame:
-    """Each `group` whose strongest sufficient tie leads to a heavier `host`."""
-    ties = _ties(held).where(F.col("tie") >= cohesion * F.col("light.weight"))
-    # Both ends order their ties alike, so the host of the best tie of all is no suitor itself.
-    choice = F.struct("tie", F.xxhash64("light", "heavy"), F.col("heavy.group").alias("host"))
+def _seats(shares: DataFrame, key: list[str]) -> DataFrame:
+    """Each `side` in the `circle` of three or more that have its key, and the `widest` of them."""
+    circles = shares.groupBy(*key).agg(
+        set_hash("side.group").alias("sides"), F.max(F.struct("width", "side")).side.alias("widest")
+    )
+    seated = lookup(shares, circles.where(F.col("sides.size") > 2), key)
+    return seated.select(F.col("sides").alias("circle"), "side", "widest").distinct()
+
+
+def _shared_inside(seats: DataFrame, shares: DataFrame) -> DataFrame:
+    """The shares that have `others` in a `circle`, and whether they are `common` to all of it.
+
+    The widest group only looks up what the rest list, so that a hoarder's identifiers are not
+    multiplied by its circles.
+    """
+    key = ["identifier", "circle"]
+    listed = seats.where(F.col("side") != F.col("widest")).join(shares, "side")
+    asked = listed.select(*key, F.col("widest").alias("side")).distinct()
+    held = listed.drop("widest").unionByName(asked.join(shares, ["identifier", "side"]))
+    held = materialize(held)
+    totals = held.groupBy(*key).agg(F.sum("members").alias("inside"), F.count("*").alias("groups"))
+    return lookup(held, totals.where(F.col("groups") > 1), key).select(
+        *held.columns,
+        (F.col("inside") - F.col("members")).alias("others"),
+        (F.col("groups") == F.col("circle.size")).alias("common"),
+    )
+
+
+def _circle_shares(shares: DataFrame) -> list[DataFrame]:
+    """What is shared inside every circle. Each pass narrows the last ones by a further kind."""
+    found, seats = [], _seats(shares, ["identifier"])
+    while not (seats := materialize(seats)).isEmpty():
+        inside = materialize(_shared_inside(seats, shares))
+        found.append(inside)
+        settled = inside.where("common").select("id_type", "circle").distinct()
+        further = lookup(inside, settled, settled.columns, "left_anti")
+        known = union_all(found).select("circle").distinct()
+        seats = lookup(_seats(further, ["identifier", "circle"]), known, "circle", "left_anti")
+    return found
+
+
+def _circle_ties(inside: DataFrame, cohesion: float) -> DataFrame:
+    """Each `side` with the circles to which it and at least one more are sufficiently tied.
+
+    All that a group shares there counts towards that. The `tie` by which a `circle` is ranked is
+    the weakest through its common identifiers, so that closer knots within it form first.
+    """
+    others, kind = F.col("others"), F.when(F.col("common"), F.col("id_type"))
+    drawn = (
+        inside.groupBy("circle", "side")
+        .agg(
+            _tie(others, kind).alias("whole"),
+            _tie(F.when(F.col("common"), others), kind).alias("tie"),
+        )
+        .where(F.col("whole") >= cohesion * F.col("side.weight"))
+    )
+    circles = drawn.groupBy("circle").agg(F.min("tie").alias("tie"), F.count("*").alias("drawn"))
+    ranked = circles.where(F.col("drawn") > 1).drop("drawn")
+    return lookup(drawn.select("circle", "side"), ranked, "circle")
+
+
+def _suitors(held: DataFrame, kinds: int, cohesion: float) -> DataFrame:
+    """Each `group` whose strongest sufficient tie leads to a heavier `host`.
+
+    The host in a circle is the heaviest of the groups that chose it.
+    """
+    shares = _shares(held)
+    ties = _pair_ties(shares, kinds, cohesion).select(
+        F.explode(F.array("light", "heavy")).alias("side"),
+        "tie",
+        F.array(F.xxhash64("light", "heavy")).alias("bond"),
+        "heavy",
+    )
+    if inside := _circle_shares(shares):
+        circles = _circle_ties(union_all(inside), cohesion)
+        circles = circles.select("side", "tie", F.array("circle.*").alias("bond"))
+        ties = ties.unionByName(circles, allowMissingColumns=True)
+    # All ends order their ties alike, so the best tie of all always leads to a merge.
+    best = F.max(F.struct("tie", "bond", "heavy")).alias("best")
+    chosen = materialize(ties.groupBy("side").agg(best).select("side", "best.*"))
+    heaviest = chosen.groupBy("bond").agg(F.max("side").alias("heaviest"))
     return (
-        ties.withColumn("group", F.explode(F.array("light.group", "heavy.group")))
-        .groupBy("group")
-        .agg(F.max(choice).host.alias("host"))
+        lookup(chosen, heaviest, "bond")
+        .select("side.group", F.coalesce("heavy.group", "heaviest.group").alias("host"))
         .where(F.col("group") != F.col("host"))
     )
 
@@ -72,7 +175,8 @@ def _grouped_holdings(graph: LinkGraph, pools: DataFrame, cohesion: float) -> Da
         .groupBy("pool", "identifier", "id_type", "holders")
         .agg(F.count("*").alias("members"), F.col("pool").alias("group"))
     )
-    while not (suitors := materialize(_suitors(held, cohesion))).isEmpty():
+    kinds = held.select("id_type").distinct().count()
+    while not (suitors := materialize(_suitors(held, kinds, cohesion))).isEmpty():
         moves = lookup(suitors, suitors.select(F.col("group").alias("host")), "host", "left_anti")
         moved = lookup(held, moves, "group", "left")
         held = materialize(moved.withColumn("group", F.coalesce("host", "group")).drop("host"))

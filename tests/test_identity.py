@@ -260,6 +260,45 @@ def test_large_rings_stay_whole_beside_the_crowd_that_joins_them(spark, book):
     }
 
 
+def test_a_pair_is_tied_although_each_of_its_identifiers_has_a_heavier_holder(spark, book):
+    crowds = [range(100, 199), range(200, 299)]
+    held = [(key, "card", "joint") for key in (1, 2, 10)]
+    held += [(key, "bank", "joint") for key in (1, 2, 20)]
+    held += [(key, "card", f"home{key // 10}.{n}") for key in (10, 11, 20, 21) for n in range(3)]
+    held += [(key, "bank", f"payroll{n}") for n in (1, 2) for key in (n, *crowds[n - 1])]
+    folder = book(
+        customers=[customer(key) for key in {key for key, _, _ in held}],
+        payment_instruments=instruments(*held),
+    )
+    expected = [{f"c_{key}" for key in keys} for keys in [(1, 2), (10, 11), (20, 21), *crowds]]
+    assert sorted(communities(spark, folder, max_size=20), key=min) == sorted(expected, key=min)
+
+
+@pytest.mark.parametrize("size", [22, 200])
+def test_rings_stay_whole_and_apart_when_their_members_other_holdings_differ(spark, book, size):
+    rings, crowd = [range(start, start + size) for start in (1000, 2000)], range(10_000, 40_000)
+    members = [(key, f"ring{ring[0]}") for ring in rings for key in ring]
+    held = [(key, "card", name) for key, name in [*members, (1000, "bridge"), (2000, "bridge")]]
+    for (key, _), employers in zip(members, combinations(range(30), 2)):
+        held += [(key, "bank", f"payroll{n}") for n in employers]
+    held += [(key, "bank", f"payroll{key % 30}") for key in crowd]
+    # Each identifier of the first ring has an outsider too, so only a combination singles it out.
+    outsiders = [customer(1, email="ring1000"), customer(2, tax_id="ring1000"), customer(3)]
+    folder = book(
+        customers=[
+            *(customer(key, email=name, tax_id=name) for key, name in members),
+            *outsiders,
+            *map(customer, crowd),
+        ],
+        payment_instruments=instruments(*held, (3, "card", "ring1000")),
+    )
+    found = identity.cluster_communities(spark, folder)
+    assert set(found.select("community_id", "community_size", "tie").distinct().collect()) == {
+        *[("c_1", size + 3, "close"), ("c_2000", size, "close")],
+        *((f"c_{key}", 1000, "crowd") for key in crowd[:30]),
+    }
+
+
 def test_second_accounts_match_and_households_and_crowds_do_not(spark, book, output_dir):
     def person(key, owner, **values):
         born = f"{1950 + owner % 50}-{1 + owner % 11:02d}-{1 + owner % 27:02d}"
