@@ -35,6 +35,8 @@ WILDCARD = "<*>"
 CELL_TOKENS = 1 << 19
 _LINE_COST = 16
 
+_PASSAGE_TEXTS = 2
+
 _VARIABLE, _LETTER = 1, 2
 _BYTE_KINDS = np.array(
     [
@@ -53,12 +55,16 @@ class TemplateRules:
     recurs if `min_documents` different texts have it. Copies of a whole text count once and are
     treated alike, which leaves them to document deduplication. With `keep_first`, the text with
     the least id keeps its first line of each template, so nothing vanishes from the corpus.
+
+    A passage, which is a line of over `passage_words` words, also recurs if just two different
+    texts have it word for word. It is then a template of its own.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.6
     min_documents: int = 3
     keep_first: bool = True
+    passage_words: int = 50
 
 
 class Templates(NamedTuple):
@@ -79,8 +85,11 @@ def _with_wildcards(tokens: pa.Array, bounds: np.ndarray, variable: np.ndarray)
     return pc.binary_join(arrays.to_lists(tokens, bounds), " ")
 
 
-def _parse(documents: pa.Array, texts: pa.Array) -> workers.Columns:
-    """The lines that have tokens, with single spaces and with the evident variables masked."""
+def _parse(documents: pa.Array, texts: pa.Array, rules: TemplateRules) -> workers.Columns:
+    """The lines that have tokens, with single spaces and with the evident variables masked.
+
+    `passage` is a hash of a passage's words before the masking, and 0 for a shorter line.
+    """
     lines, line_bounds = arrays.flatten(pc.split_pattern(texts, "\n"))
     tokens, bounds = arrays.split_words(lines)
     data, byte_bounds = arrays.raw_bytes(tokens)
@@ -88,12 +97,17 @@ def _parse(documents: pa.Array, texts: pa.Array) -> workers.Columns:
     n_tokens = np.diff(bounds)
     has_words = arrays.sums(kinds == _LETTER, bounds) >= 2
     variable = (kinds & _VARIABLE > 0) & has_words.repeat(n_tokens)
-    filled = n_tokens > 0
+    filled, is_passage = n_tokens > 0, n_tokens > rules.passage_words
+    passage = np.zeros(len(lines), np.int64)
+    # No template has a tab, so none has the id of a passage.
+    wording = pc.binary_join(arrays.to_lists(tokens, bounds), "\t")
+    passage[is_passage] = _hashes(wording.filter(is_passage))
     return {
         "document": documents.take(arrays.owners(line_bounds)[filled]),
         "line_no": arrays.places(line_bounds)[filled],
         "n_tokens": n_tokens[filled],
         "line": _with_wildcards(tokens, bounds, variable).filter(filled),
+        "passage": passage[filled],
     }
 
 
@@ -115,12 +129,14 @@ def _holders(group: np.ndarray, text: np.ndarray) -> np.ndarray:
 
 
 def _mine_cell(cell: pa.RecordBatch, rules: TemplateRules) -> workers.Columns:
-    """Of the lines of some whole leaves, those with a recurring template."""
-    # Most of the text lies in leaves that too few documents reach for anything to recur there.
+    """Of the lines of some whole leaves, those that recur by their template or else `verbatim`."""
     leaf = cell["leaf"].dictionary_encode().indices.to_numpy()
     text = cell["document"].field("text_hash").dictionary_encode().indices.to_numpy()
-    shared = _holders(leaf, text) >= rules.min_documents
-    cell, leaf, text = cell.filter(shared), leaf[shared], text[shared]
+    passage = cell["passage"].dictionary_encode().indices.to_numpy()
+    copied = (cell["passage"].to_numpy() != 0) & (_holders(passage, text) >= _PASSAGE_TEXTS)
+    # Most of the text lies in leaves that too few documents reach for a template to recur there.
+    shared = copied | (_holders(leaf, text) >= rules.min_documents)
+    cell, leaf, text, copied = cell.filter(shared), leaf[shared], text[shared], copied[shared]
 
     lines = cell["line"].dictionary_encode()
     line = lines.indices.to_numpy()
@@ -137,9 +153,16 @@ def _mine_cell(cell: pa.RecordBatch, rules: TemplateRules) -> workers.Columns:
 
     template = templates.indices.to_numpy()[line]
     recurs = _holders(template, text) >= rules.min_documents
-    found = cell.filter(recurs)
-    named = _named(templates.dictionary, template[recurs])
-    return {"document": found["document"], "line_no": found["line_no"], **named}
+    kept = recurs | copied
+    found, verbatim = cell.filter(kept), ~recurs[kept]
+    named = _named(templates.dictionary, template[kept])
+    return {
+        "document": found["document"],
+        "line_no": found["line_no"],
+        "template_id": np.where(verbatim, found["passage"].to_numpy(), named["template_id"]),
+        "template": pc.if_else(verbatim, found["line"], named["template"]),
+        "verbatim": verbatim,
+    }
 
 
 def _named(templates: pa.Array, chosen: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
@@ -175,8 +198,21 @@ def _mine_by_joins(lines: DataFrame, rules: TemplateRules) -> DataFrame:
             yield {"line_id": batch["line_id"], **names}
 
     schema = "line_id binary, template_id long, template string"
-    templates = workers.map_batches(supported, generalise, schema)
-    return lookup(lines, templates, "line_id").select("document", "line_no", *templates.columns[1:])
+    templates = materialize(workers.map_batches(supported, generalise, schema))
+    too_rare = (
+        lookup(lines.where(F.col("passage") != 0), templates, "line_id")
+        .groupBy("template_id")
+        .agg(F.count_distinct("document.text_hash").alias("texts"))
+        .where(F.col("texts") < rules.min_documents)
+    )
+    verbatim = F.col("texts").isNotNull()
+    return lookup(lines, lookup(templates, too_rare, "template_id", "left"), "line_id").select(
+        "document",
+        "line_no",
+        F.when(verbatim, F.col("passage")).otherwise(F.col("template_id")).alias("template_id"),
+        F.when(verbatim, F.col("line")).otherwise(F.col("template")).alias("template"),
+        verbatim.alias("verbatim"),
+    )
 
 
 def _document() -> Column:
@@ -185,11 +221,15 @@ def _document() -> Column:
 
 
 def _mine(docs: DataFrame, rules: TemplateRules, cell_tokens: int) -> DataFrame:
-    """Stored `document`, `line_no`, `template_id` and `template` of all lines that may recur."""
+    """Stored `document`, `line_no`, `template_id` and `template` of all lines that may recur.
+
+    A passage whose template is too rare stands for itself, and is marked `verbatim`.
+    """
     keyed = docs.select(_document().alias("doc_id"), "text")
     place = f"document {keyed.schema['doc_id'].dataType.simpleString()}, line_no int"
     leaf = F.xxhash64("n_tokens", F.substring_index("line", " ", rules.leading_tokens))
-    parsed = workers.map_documents(keyed, _parse, f"{place}, n_tokens int, line string")
+    schema = f"{place}, n_tokens int, line string, passage long"
+    parsed = workers.map_documents(keyed, partial(_parse, rules=rules), schema)
     lines = parsed.withColumn("leaf", leaf)
 
     sizes = materialize(
@@ -208,7 +248,7 @@ def _mine(docs: DataFrame, rules: TemplateRules, cell_tokens: int) -> DataFrame:
         small.drop("n_tokens").withColumn("cell", F.pmod("leaf", F.lit(cells))),
         ["cell"],
         partial(_mine_cell, rules=rules),
-        f"{place}, template_id long, template string",
+        f"{place}, template_id long, template string, verbatim boolean",
     )
     mined = materialize(mined)
     if not any_large:
@@ -224,16 +264,18 @@ def find_templates(
     mined = _mine(docs, rules, cell_tokens)
     doc_id, text_hash = F.col("document.id"), F.col("document.text_hash")
     earliest = F.struct(doc_id.isNull(), doc_id, text_hash.alias("text_hash"), "line_no")
+    needed = F.when(F.col("verbatim"), _PASSAGE_TEXTS).otherwise(rules.min_documents)
     catalog = materialize(
-        mined.groupBy("template_id", text_hash)
+        mined.groupBy("template_id", "verbatim", text_hash)
         .agg(F.min(earliest).alias("first"), F.max("template").alias("template"))
-        .groupBy("template_id")
+        .groupBy("template_id", "verbatim")
         .agg(
             F.max("template").alias("template"),
             F.count("*").alias("documents"),
             F.min("first").alias("first"),
         )
-        .where(F.col("documents") >= rules.min_documents)
+        .where(F.col("documents") >= needed)
+        .drop("verbatim")
     )
     dropped = lookup(mined, catalog.select("template_id", "first"), "template_id")
     if rules.keep_first:
