@@ -20,6 +20,7 @@ from duebook.llm import arrays, workers
 from duebook.llm.chain_crf import forward_backward
 from duebook.llm.corpus import whole_text
 from duebook.llm.scripts import script_numbers
+from duebook.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -46,7 +47,8 @@ _PREDICTION = (
 class TrainingSample(NamedTuple):
     """The bound on what is learnt from: one excerpt each of so many documents.
 
-    They are drawn by hash, in equal numbers from the `languages` most frequent labels.
+    They are drawn by hash, in equal numbers from the `languages` most frequent labels. Copies of a
+    text count once, and a label with too few different texts gives all that it has.
     """
 
     documents: int = 4000
@@ -206,18 +208,22 @@ def _train(texts: list[str], labels: list[str]) -> LanguageModel:
 
 def _excerpts(labelled: DataFrame, sample: TrainingSample) -> list:
     """The training sample, as rows of `lang` and `excerpt`. It depends only on labels and texts."""
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(sample.languages)
-    if not sizes:
+    labelled = labelled.withColumn("draw", F.xxhash64("text"))
+    texts = materialize(labelled.groupBy("lang", "draw").count())
+    sizes = texts.groupBy("lang").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), "lang")
+    labels = [size.lang for size in sizes.take(sample.languages)]
+    if not labels:
         return []
-    rates = F.map_from_arrays(
-        F.lit([size.lang for size in sizes]),
-        F.lit([sample.documents / len(sizes) / size["count"] for size in sizes]),
-    )
-    drawn = F.pmod(F.xxhash64("text"), F.lit(2**40)) < F.try_element_at(rates, "lang") * 2**40
+    quota = max(sample.documents // len(labels), 1)
+    last_draws = [
+        texts.where(F.col("lang") == label).orderBy("draw").take(quota)[-1].draw for label in labels
+    ]
+    last_draw = F.try_element_at(F.map_from_arrays(F.lit(labels), F.lit(last_draws)), "lang")
     slack = F.greatest(F.length("text") - sample.excerpt_chars, F.lit(0))
     excerpt = F.substr("text", F.pmod(F.hash("text"), slack + 1) + 1, F.lit(sample.excerpt_chars))
-    excerpts = labelled.where(drawn).select("lang", excerpt.alias("excerpt")).distinct()
-    return excerpts.orderBy(F.xxhash64("excerpt"), "lang").take(sample.documents)
+    drawn = labelled.where(F.col("draw") <= last_draw)
+    excerpts = drawn.select("lang", "draw", excerpt.alias("excerpt")).distinct().drop("draw")
+    return excerpts.orderBy(F.xxhash64("excerpt"), "lang").take(quota * len(labels))
 
 
 def fit_language_model(docs: DataFrame, sample: TrainingSample = TrainingSample()) -> LanguageModel:

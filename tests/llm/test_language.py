@@ -1,5 +1,6 @@
 """The conditional random field, and language identification with it. The languages are made up."""
 
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -47,6 +48,17 @@ def test_staying_in_a_language_is_learnt_to_be_likelier_than_switching(model):
     assert model.lexicon_weights.argmax(axis=1).tolist() == [0, 1, 2]
 
 
+def test_every_label_fills_its_quota_however_many_copies_it_has(spark):
+    texts = [(speak(lang, seed, 20), lang) for lang in ("aa", "bb") for seed in range(100)]
+    texts += [(speak("aa", 0, 20), "aa"), (speak("cc", 0, 20), "cc")] * 1000
+    texts += [(speak("cc", 1, 20), "cc")]
+    docs = documents(spark, [(number, *text) for number, text in enumerate(texts)], SCHEMA)
+    sample = language.TrainingSample(documents=60)
+    drawn = Counter(row.lang for row in language._excerpts(docs, sample))
+    assert drawn == {"aa": 20, "bb": 20, "cc": 2}
+    assert language.fit_language_model(docs, sample).languages == list(SYLLABLES)
+
+
 def test_words_of_code_switched_text_are_labelled_to_the_end(spark, model):
     text = " ".join([speak("aa", 100, 10), "42", speak("cc", 101, 5), speak("bb", 102, 20_000)])
     mislabelled = documents(spark, [(1, text, "aa")], SCHEMA)
