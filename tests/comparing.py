@@ -11,8 +11,6 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from duebook.sources.schemas import SCHEMAS
-
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -27,11 +25,9 @@ SPARK_TYPES = {
 def run_sql(sql: str, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The (name, Spark type) of each column of the query, and its rows."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(folder) / f"{table}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = connection.sql(sql)
         types = [SPARK_TYPES.get(str(kind), str(kind)) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
