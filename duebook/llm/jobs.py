@@ -3,7 +3,7 @@
 Some reports hold digests where the operators return texts or token ids.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.llm import byte_bpe, packing
@@ -12,8 +12,11 @@ from duebook.llm.chat import prefix_target_examples
 from duebook.llm.corpus import read_table
 from duebook.llm.exact_dedup import deduplicate
 from duebook.llm.fertility import judge_quality
+from duebook.llm.fill_in_middle import fill_in_middle, restored
+from duebook.llm.filter_audit import audit_filters
 from duebook.llm.language import fit_language_model, identify_languages
 from duebook.llm.line_templates import drop_template_lines
+from duebook.llm.personal_data import KINDS, find_personal_data
 from duebook.llm.sharding import shuffle_into_shards, write_shards
 from duebook.llm.simhash import near_duplicate_components
 from duebook.llm.vocabularies import tokenizer_file
@@ -113,3 +116,39 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with the same text, and how many they are."""
     matched = deduplicate(read_table(spark, data_dir))
     return matched.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has an email, address, card or phone, or a term that gives one away.
+
+    `spans` lists them as kind:start:end, and `base_sha256` digests that list without the terms.
+    """
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(places, ",")
+
+    return find_personal_data(read_table(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source in each order, and which labels are lost."""
+    return audit_filters(read_table(spark, data_dir), read_table(spark, data_dir, "labels"))
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training, restore it, and digest both."""
+    examples = fill_in_middle(read_table(spark, data_dir))
+    digests = {
+        "output_sha256": F.sha2("text", 256),
+        "restored_sha256": F.sha2(restored("text", "form"), 256),
+    }
+    return examples.withColumns(digests).drop("text")

@@ -74,15 +74,16 @@ def field_of(rows: DataFrame, name: str) -> str:
 
 def per_value(
     spark: SparkSession,
-    compute: Callable[[pa.Array], Columns],
+    compute: Callable[..., Columns],
     schema: str,
     slice_bytes: int = SLICE_BYTES,
-) -> Callable[[Column], Column]:
-    """A function from a column of texts or binaries without nulls to a struct of `schema`."""
+) -> Callable[..., Column]:
+    """A function from texts or binaries without nulls, and any further columns, to a struct."""
     make = _batch_maker(spark, schema)
 
-    def run(values: pa.Array) -> pa.Array:
-        parts = [make(compute(values[part])) for part in _slices(values, slice_bytes)]
+    def run(*columns: pa.Array) -> pa.Array:
+        slices = _slices(columns[0], slice_bytes)
+        parts = [make(compute(*(values[part] for values in columns))) for part in slices]
         return pa.concat_batches(parts).to_struct_array()
 
     return F.arrow_udf(run, StructType.fromDDL(schema))

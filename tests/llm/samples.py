@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 CLASHING = """
     bucket bytes copies copy count digest document draw fingerprint gone group ids kept key leader
     leaf length lines measures offset peers place position rank record row score shard slot step
+    counts cuts failed family form n part spans terms text_hash words
 """.split()
 
 ODD_TEXTS = [
