@@ -279,10 +279,20 @@ def require_schemas(tables: Tables) -> None:
         raise BrokenBookError("Wrong or missing columns: " + "; ".join(faults))
 
 
-def require_primary_keys(tables: Tables) -> None:
-    """Raise unless each table's key is filled and unique."""
+def required_columns(table: str) -> list[str]:
+    """The columns in which no row of the table may have a null."""
+    optional = {*OPTIONAL_COLUMNS, *REQUIRED_FOR_TYPE}
+    return [name for name in SCHEMAS[table].names if name not in optional]
+
+
+def bad_primary_keys(tables: Tables) -> dict[str, int]:
+    """The number of keys that are null or repeated, for each table that has any."""
     is_bad = F.col("key").isNull() | (F.col("count") > 1)
     bad_keys = _suspect_primary_keys(tables).groupBy("table_name", "key").count().where(is_bad)
-    faults = dict(bad_keys.groupBy("table_name").count().collect())
-    if faults:
+    return dict(bad_keys.groupBy("table_name").count().collect())
+
+
+def require_primary_keys(tables: Tables) -> None:
+    """Raise unless each table's key is filled and unique."""
+    if faults := bad_primary_keys(tables):
         raise BrokenBookError(f"Missing or repeated primary keys per table: {faults}")

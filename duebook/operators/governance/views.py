@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.masking import mask_birth_date, mask_email, token
 from duebook.operators.governance.privacy import MASKS
+from duebook.sources.catalog import quoted
 from duebook.sources.schemas import SCHEMAS
 
 _AS_SQL = {
@@ -14,13 +15,11 @@ _AS_SQL = {
 }
 
 
-def quoted(name: str) -> str:
-    """Any text as one SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
+def publish_view(spark: SparkSession, database: str, table: str, relation: str) -> str:
+    """Create or replace the masked view of the `table` that SQL knows as `relation`.
 
-
-def publish_view(spark: SparkSession, view: str, table: str, location: str) -> None:
-    """Create or replace the masked `view` of the table whose Parquet files lie at `location`."""
+    Returns the view's name in SQL.
+    """
 
     def shown(name: str) -> str:
         if name not in MASKS:
@@ -29,7 +28,10 @@ def publish_view(spark: SparkSession, view: str, table: str, location: str) -> N
         return f"{_AS_SQL[hide].format(name)} AS {name}_{suffix}"
 
     columns = ", ".join(map(shown, SCHEMAS[table].names))
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.{quoted(location)}")
+    view = quoted(database, f"masked_{table}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {relation}")
+    return view
 
 
 def profile(view: DataFrame, name: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.session import tune
 from duebook.sources import files
+from duebook.sources.catalog import quoted
 from duebook.sources.schemas import BOOK_SCHEMAS, SCHEMAS
 from duebook.sources.stored import StoredTable
 
@@ -36,10 +37,14 @@ class Book:
         reader = self.spark.read.schema(SCHEMAS[name]) if declared else self.spark.read
         return reader.parquet(self.path(name))
 
-    def location(self, name: str) -> str:
-        """The full path of the table's files. That of a loaded table changes with each load."""
-        loaded = self._loaded(name)
-        return files.qualified(self.spark, loaded.pattern() if loaded else self.path(name))
+    def relation(self, name: str, database: str) -> str:
+        """What lasting SQL must select from to get the table's current rows.
+
+        The files of a loaded table change with each load, so it is entered in a catalog `database`.
+        """
+        if loaded := self._loaded(name):
+            return loaded.register(database, name)
+        return quoted("parquet", files.qualified(self.spark, self.path(name)))
 
     def _loaded(self, name: str) -> StoredTable | None:
         stored = StoredTable(self.spark, f"{self.folder}/{name}")

@@ -18,9 +18,6 @@ DELETED = "row_deleted"
 
 _VERSION_TYPE = "struct<at:timestamp_ntz,sequence:bigint>"
 
-# A table is written anew once its changes amount to this share of its rows.
-_REWRITE_SHARE = 0.25
-
 # Keeps some rows of a frame, each by its own values: a filter or a semi-join.
 Selection = Callable[[DataFrame], DataFrame]
 
@@ -73,9 +70,8 @@ class KeyedTable:
 
     A merge writes only the changes that win, so it never rewrites the table; readers lay them over
     the last whole write. Deleted keys are remembered, so that a late, older change cannot bring
-    one back. After `compact_after` merges the changes are folded into one write, and only when they
-    are a good part of the table into a new whole. Both are sorted by key, so that a reader who asks
-    for a few keys skips nearly all of their files.
+    one back. After `compact_after` merges the table is written anew, sorted by key, so that a
+    reader who asks for a few keys skips nearly all of its files.
     """
 
     def __init__(self, output: Output, name: str, key: Sequence[str], compact_after: int = 100):
@@ -121,7 +117,7 @@ class KeyedTable:
         if not self.exists():
             return self._table.draft(latest)
         if self._table.appended() >= self._compact_after:
-            self._compact()
+            self._table.replace(clustered(self._versions(), self._key))
         stored = self._stored_changes()
         return self._table.draft_part(latest if stored is None else self._newer(latest, stored))
 
@@ -129,13 +125,6 @@ class KeyedTable:
         """Apply rows that carry `change_columns`. Readers see all of them or none."""
         self.draft(changes).commit()
 
-    def _compact(self) -> None:
-        whole, appended = self._table.parts()
-        if appended.count() < _REWRITE_SHARE * whole.count():
-            self._table.fold(clustered(latest_changes(appended, self._key), self._key))
-        else:
-            self._table.replace(clustered(self._versions(), self._key))
-
     def _newer(self, latest: DataFrame, stored: DataFrame) -> DataFrame:
         """Those of the `latest` changes that beat every `stored` change of their key."""
         latest = materialize(latest)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from duebook.sources import files
+from duebook.sources.catalog import CatalogTable
 from duebook.sources.scratch import output_folder
 
 logger = logging.getLogger(__name__)
@@ -22,8 +23,8 @@ _COMPLETE = "_COMPLETE"
 _SCHEMA = "_schema.json"
 _WHOLE = "whole"
 _PART = "part"
-_FOLD = "fold"
-_WRITE_NAME = re.compile(rf"(\d+)-({_WHOLE}|{_PART}|{_FOLD})")
+_CATALOG_NAMES = "_catalog"
+_WRITE_NAME = re.compile(rf"(\d+)-({_WHOLE}|{_PART})")
 
 
 class _Write(NamedTuple):
@@ -39,8 +40,10 @@ class Draft(NamedTuple):
     path: str
 
     def commit(self) -> DataFrame:
-        """Show the rows to readers, and return them."""
-        files.touch(self.rows.sparkSession, f"{self.path}/{_COMPLETE}")
+        """Show the rows to readers, of the files and of the catalog, and return them."""
+        spark = self.rows.sparkSession
+        files.touch(spark, f"{self.path}/{_COMPLETE}")
+        StoredTable(spark, self.path.rpartition("/")[0]).update_catalog()
         return self.rows
 
 
@@ -59,10 +62,20 @@ class StoredTable:
         """The rows as they are now. Later writes do not change the returned frame."""
         return self._load(self._current())
 
-    def pattern(self) -> str:
-        """A path pattern that matches the folders which make up the table now."""
-        names = (write.path.rpartition("/")[2] for write in self._current())
-        return f"{self.path}/{{{','.join(names)}}}"
+    def register(self, database: str, table: str) -> str:
+        """Show the rows in a catalog table, now and after every commit. Returns its name in SQL."""
+        entry = CatalogTable(self.spark, database, table)
+        entry.define(files.qualified(self.spark, self.path), self.read().schema)
+        files.touch(self.spark, f"{self.path}/{_CATALOG_NAMES}/{database}.{table}")
+        self.update_catalog()
+        return entry.name
+
+    def update_catalog(self) -> None:
+        """Point the catalog tables that still follow this table at its current folders."""
+        for name in files.children(self.spark, f"{self.path}/{_CATALOG_NAMES}"):
+            entry = CatalogTable(self.spark, *name.split("."))
+            if entry.follows(files.qualified(self.spark, self.path)):
+                entry.show([files.qualified(self.spark, write.path) for write in self._current()])
 
     def parts(self) -> tuple[DataFrame, DataFrame | None]:
         """The rows of the latest whole write, and those appended since, if any."""
@@ -95,10 +108,6 @@ class StoredTable:
         """Add these rows, all or none, and return them as stored."""
         return self.draft_part(rows).commit()
 
-    def fold(self, rows: DataFrame) -> None:
-        """Let these rows take the place of all parts appended since the latest whole write."""
-        self._write(rows, _FOLD, ()).commit()
-
     def _writes(self) -> list[_Write]:
         names = map(_WRITE_NAME.fullmatch, files.children(self.spark, self.path))
         return sorted(_Write(int(m[1]), m[2], f"{self.path}/{m[0]}") for m in names if m)
@@ -106,8 +115,7 @@ class StoredTable:
     def _current(self) -> list[_Write]:
         current: list[_Write] = []
         for write in reversed(self._writes()):
-            is_folded = write.label != _WHOLE and current and current[0].label == _FOLD
-            if not is_folded and files.exists(self.spark, f"{write.path}/{_COMPLETE}"):
+            if files.exists(self.spark, f"{write.path}/{_COMPLETE}"):
                 current.insert(0, write)
                 if write.label == _WHOLE:
                     break

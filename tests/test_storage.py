@@ -70,15 +70,15 @@ def test_the_latest_change_wins_in_any_order_of_arrival(spark, output, compact_a
     assert set(in_order(table.changed_keys())) == {(1,), (2,), (4,), (5,)}
 
 
-def test_few_changes_are_folded_without_rewriting_the_table(spark, output):
+def test_the_table_is_written_anew_only_after_so_many_merges(spark, output):
     table = KeyedTable(output, "keyed", ["id"], compact_after=2)
     table.start_from(spark.range(100).withColumn("n", F.lit(0)))
     for n in range(1, 5):
         table.merge(spark.range(n, n + 2).select("id", F.lit(n).alias("n"), *change_columns("n")))
     assert in_order(table.read().where("n > 0")) == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
     stored = output.table("keyed")
-    assert len(list(Path(stored.path).glob("*-whole"))) == 1
-    assert (stored.appended(), len(stored.superseded())) == (2, 4)
+    assert len(list(Path(stored.path).glob("*-whole"))) == 2
+    assert (stored.appended(), len(stored.superseded())) == (2, 3)
 
 
 def test_a_narrowed_read_follows_rows_that_changed_into_and_out_of_it(spark, output):
