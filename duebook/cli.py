@@ -16,12 +16,23 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame
 
 from duebook.operators.governance.privacy import mask
-from duebook.plans import audit, identity, loading, models, privacy, quality, repayment, risk, runs
+from duebook.plans import (
+    audit,
+    identity,
+    layouts,
+    loading,
+    models,
+    privacy,
+    quality,
+    repayment,
+    risk,
+    runs,
+)
 from duebook.session import build_session
 from duebook.sources.csv_files import CSV_FORMAT
 from duebook.streaming import accounts, ledger, security
 
-_MODULES = (loading, quality, repayment, identity, risk, models, privacy, audit, runs)
+_MODULES = (loading, layouts, quality, repayment, identity, risk, models, privacy, audit, runs)
 _STREAM_MODULES = (security, accounts, ledger)
 
 Jobs = Mapping[str, Callable[..., DataFrame]]

@@ -93,6 +93,16 @@ def row_movements(before: DataFrame, after: DataFrame, changes: DataFrame, key:
     )
 
 
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether both hold the same rows equally often, in any order."""
+    signed = union_all(
+        rows.select(F.struct(*one.columns).alias("row"), F.lit(sign).alias("sign"))
+        for rows, sign in ((one, 1), (other, -1))
+    )
+    balances = signed.groupBy("row").agg(F.sum("sign").alias("surplus"))
+    return balances.where(F.col("surplus") != 0).isEmpty()
+
+
 def snapshot_diff(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """The `operation` that explains each differing key, and an update's `changed_columns`."""
     values = [name for name in after.columns if name != key]

@@ -1,6 +1,6 @@
 """Joins that hold up when a single key owns a large part of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from duebook.sources.scratch import materialize
 
+# Puts each of some rows beside its row of a table.
+Join = Callable[[DataFrame, DataFrame], DataFrame]
+
 # Hot keys are looked for in this share of the rows: up to so many keys with at least so many rows,
 # each spread over at most so many tasks.
 _SAMPLE_SHARE = 0.001

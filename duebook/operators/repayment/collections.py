@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import checked_date, is_date
 from duebook.functions.numbers import cents, total, usd
-from duebook.operators.joins import HotKeys, lookup
+from duebook.operators.joins import HotKeys, Join, lookup
 
 ROLLING_DAYS = 30
 PERCENTILES = (50, 90, 99)
@@ -25,11 +25,12 @@ def add_up(tallies: DataFrame) -> DataFrame:
 
 
 def daily_collections(
-    plans: DataFrame, installments: DataFrame, weight: Column | int = 1
+    plans: DataFrame, installments: DataFrame, weight: Column | int = 1, join: Join | None = None
 ) -> DataFrame:
     """Per merchant and day: the number of `payments`, of those with an amount, and their cents.
 
-    A row with a `weight` of -1 takes its payment back.
+    A row with a `weight` of -1 takes its payment back. Tables that are laid out for it bring their
+    own `join`.
     """
     amount = cents("paid_amount_usd")
     paid = installments.where(is_date("paid_date")).select(
@@ -39,7 +40,7 @@ def daily_collections(
         F.when(amount.isNotNull(), weight).alias("amounts"),
         (amount * weight).alias("collected_cents"),
     )
-    return add_up(HotKeys(installments, "plan_id").lookup(paid, plans))
+    return add_up((join or HotKeys(installments, "plan_id").lookup)(paid, plans))
 
 
 def with_trailing_total(daily: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:

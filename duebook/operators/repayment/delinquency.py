@@ -29,12 +29,14 @@ def merchant_ranking(
     The seasoned rate divides by the due ones. It counts all defaults, so early write-offs can push
     it above 1, or with `matured_only` the due ones.
     """
+    booked = plans.join(plan_totals(installments, as_of), "plan_id")
+    return rank_merchants(merchants, booked, matured_only)
+
+
+def rank_merchants(merchants: DataFrame, booked: DataFrame, matured_only: bool = False) -> DataFrame:
+    """The `merchant_ranking` from plans that are `booked`: joined to their `plan_totals`."""
     counts = ["installments", "defaults", "due", "due_defaults"]
-    per_merchant = (
-        plans.join(plan_totals(installments, as_of), "plan_id")
-        .groupBy("merchant_id")
-        .agg(*(F.sum(name).alias(name) for name in counts))
-    )
+    per_merchant = booked.groupBy("merchant_id").agg(*(F.sum(name).alias(name) for name in counts))
     rates = merchants.join(per_merchant, "merchant_id", "left").select(
         "merchant_id",
         "name",
@@ -54,10 +56,14 @@ def merchant_ranking(
 
 def by_cohort(plans: DataFrame, installments: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """The seasoned default rate of each month's plans; null while nothing is due."""
+    return cohort_rates(plans.join(plan_totals(installments, as_of), "plan_id"))
+
+
+def cohort_rates(booked: DataFrame) -> DataFrame:
+    """The rows of `by_cohort` from plans that are `booked`: joined to their `plan_totals`."""
     due, defaults = F.sum("due"), F.sum("due_defaults")
     return (
-        dated_plans(plans)
-        .join(plan_totals(installments, as_of), "plan_id")
+        dated_plans(booked)
         .groupBy(F.trunc("created_on", "month").alias("cohort_month"))
         .agg(
             F.count("*").alias("total_plans"),

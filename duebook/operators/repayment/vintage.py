@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import checked_date, month_label, month_number
 from duebook.functions.ledger import is_default, is_due
 from duebook.functions.numbers import share, shown_rate
-from duebook.operators.joins import HotKeys, union_all
+from duebook.operators.joins import HotKeys, Join, union_all
 from duebook.operators.repayment.totals import dated_plans
 from duebook.rules import AS_OF
 from duebook.sources.incremental import latest_changes, surviving_rows
 from duebook.sources.scratch import materialize
 
 
-def _add_up(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+def add_up(cells: DataFrame, by: Sequence[str] = ("cohort_month",)) -> DataFrame:
+    """Counts summed per curve and month on book."""
     return cells.groupBy(*by, "months_on_book").agg(
         F.sum("due").alias("due"), F.sum("defaults").alias("defaults")
     )
@@ -28,10 +29,12 @@ def vintage_cells(
     as_of: date = AS_OF,
     by: Sequence[str] = ("cohort_month",),
     weight: Column | int = 1,
+    join: Join | None = None,
 ) -> DataFrame:
     """Due installments and defaults per curve and month on book, not yet cumulated.
 
     `by` names a curve: `cohort_month` or any columns of `plans`. A row counts `weight` times.
+    Tables that are laid out for it bring their own `join`.
     """
     counted = installments.where(is_due(as_of)).select(
         "plan_id",
@@ -42,9 +45,9 @@ def vintage_cells(
     cohorts = dated_plans(plans).withColumns(
         {"cohort_month": month_label("created_at"), "created_month": month_number("created_on")}
     )
-    booked = HotKeys(installments, "plan_id").lookup(counted, cohorts)
+    booked = (join or HotKeys(installments, "plan_id").lookup)(counted, cohorts)
     age = F.col("due_month") - F.col("created_month")
-    return _add_up(booked.withColumn("months_on_book", age), by)
+    return add_up(booked.withColumn("months_on_book", age), by)
 
 
 def cumulate(cells: DataFrame, by: Sequence[str] = ("cohort_month",)) -> DataFrame:
@@ -113,4 +116,4 @@ def roll_forward(
         .select("plan_id", "due_date", "status", "weight")
     )
     corrected = cells.unionByName(vintage_cells(plans, corrections, as_of, weight=F.col("weight")))
-    return _add_up(corrected, ["cohort_month"]).where(F.col("due") > 0)
+    return add_up(corrected).where(F.col("due") > 0)

@@ -1,21 +1,23 @@
-"""Getting the book in: CSV loads, and the layout of the stored tables."""
+"""Getting the book in: whole loads, single deliveries, and the checks that they must pass."""
 
+import logging
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.operators.governance import delivery, quality
-from duebook.operators.repayment.totals import plan_statements
-from duebook.rules import AS_OF
 from duebook.session import side_by_side
-from duebook.sources import layout
 from duebook.sources.book import Book
 from duebook.sources.csv_files import read_csv
 from duebook.sources.literals import literal_rows
+from duebook.sources.loads import Load, draft_load
 from duebook.sources.schemas import BOOK_SCHEMAS
-from duebook.sources.stored import Draft, Output
+from duebook.sources.stored import Output
+
+logger = logging.getLogger(__name__)
+
+_LOAD_LOG = "table_name string, announced_rows long, row_count long, verdict string, faults string"
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,27 +38,69 @@ def rebuild_book(
 ) -> DataFrame:
     """Load the five tables afresh from the `<table>.csv` files in the input folder.
 
-    Nothing is replaced if a primary key is missing or repeated, or a row count differs from
-    `expected_counts`. Returns the rows and characters stored for each table. The output folder can
-    serve as the input folder of the other jobs. Saying whether values hold `line_breaks` saves the
-    pass that looks for them. Large files are split among tasks either way.
+    Nothing is replaced if a primary key is missing or repeated, a required number is missing, or a
+    row count differs from `expected_counts`. Returns the rows and characters stored for each table.
+    The output folder can serve as the input folder of the other jobs. Saying whether values hold
+    `line_breaks` saves the pass that looks for them. Large files are split among tasks either way.
     """
-    output = Output(spark, output_dir)
+    output, expected = Output(spark, output_dir), expected_counts or {}
+    if unknown := sorted(expected.keys() - BOOK_SCHEMAS.keys()):
+        raise quality.BrokenBookError(f"Expected rows of tables that the book lacks: {unknown}")
+
+    def load(table: str) -> Load:
+        return draft_load(output.table(table), read_csv(spark, data_dir, table, line_breaks))
+
+    loads = side_by_side(spark, load, BOOK_SCHEMAS)
+    quality.require_primary_keys({table: loaded.draft.rows for table, loaded in loads.items()})
+    for table, loaded in loads.items():
+        # A CSV file cannot tell a missing text from an empty one.
+        texts = {name for name, kind in loaded.draft.rows.dtypes if kind == "string"}
+        numbers = [name for name in quality.required_columns(table) if name not in texts]
+        if faults := loaded.faults(expected.get(table), numbers):
+            raise quality.BrokenBookError(f"{table}: {'; '.join(faults)}")
+    for loaded in loads.values():
+        loaded.draft.commit()
+    sizes = [(table, loaded.row_count, loaded.text_chars) for table, loaded in loads.items()]
+    return literal_rows(spark, sizes, "table_name string, row_count long, text_chars long")
+
+
+def reload_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    database: str = "duebook_raw",
+    table: str = "customers",
+    delivered_as: str | None = None,
+    announced_rows: int | None = None,
+) -> DataFrame:
+    """Replace one table of the book, in the output folder and in a catalog `database`.
 
-    def load(table: str) -> Draft:
-        return output.table(table).draft(read_csv(spark, data_dir, table, line_breaks))
+    The delivery is the input table `delivered_as`, by default that of the same name. Views over the
+    catalog table show it at once, in every session. It is refused, and the earlier rows stay, if it
+    holds other than the `announced_rows`, lacks a required value or repeats a key.
 
-    drafts = side_by_side(spark, load, BOOK_SCHEMAS)
-    stored = {table: draft.rows for table, draft in drafts.items()}
-    quality.require_primary_keys(stored)
-    sizes = quality.table_sizes(stored)
-    measured = sizes.collect()
-    counts = {size.table_name: size.row_count for size in measured}
-    if not (expected_counts or {}).items() <= counts.items():
-        raise quality.BrokenBookError(f"Expected rows {dict(expected_counts)}, loaded {counts}")
-    for draft in drafts.values():
-        draft.commit()
-    return literal_rows(spark, measured, sizes.schema.toNullable().toDDL())
+    Either verdict is appended to `load_log`. Returns that entry, or fails after a refusal.
+    """
+    output = Output(spark, output_dir)
+    rows = Book(spark, data_dir).table(delivered_as or table, declared=False)
+    quality.require_schemas({table: rows})
+    stored = output.table(table)
+    load = draft_load(stored, rows.select(BOOK_SCHEMAS[table].names))
+    faults = load.faults(announced_rows, quality.required_columns(table))
+    if not faults and (repeated := quality.bad_primary_keys({table: load.draft.rows})):
+        faults.append(f"{repeated[table]} keys are repeated")
+    if not faults:
+        load.draft.commit()
+        stored.register(database, table)
+
+    verdict, reasons = "refused" if faults else "accepted", "; ".join(faults)
+    logger.info("%s: %d rows, %s announced, %s", table, load.row_count, announced_rows, verdict)
+    entry = (table, announced_rows, load.row_count, verdict, reasons)
+    logged = output.table("load_log").append(literal_rows(spark, [entry], _LOAD_LOG))
+    if faults:
+        raise quality.BrokenBookError(f"{table}: {reasons}")
+    return logged
 
 
 def csv_import(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -91,16 +135,3 @@ def csv_append_ledger(
     judged = delivery.judge_lines(lines, taken)
     output.publish("refused_ledger_lines", delivery.refused_lines(judged))
     return ledger.append(delivery.loaded_rows(judged, table))
-
-
-def ledger_layout(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = AS_OF
-) -> DataFrame:
-    """Store plans and ledger sorted so that a search by plan or due date skips most files.
-
-    Returns one row per plan with its counts and sums, read from the stored tables as proof that
-    they are whole.
-    """
-    book, output = Book(spark, data_dir), Output(spark, output_dir)
-    plans = layout.store_plans(output, book.plans)
-    return plan_statements(plans, layout.store_ledger(output, book.installments), as_of)

@@ -1,6 +1,5 @@
 """The loading jobs, restated as SQL."""
 
-from duebook.plans.common_sql import BOOK
 from duebook.sources.schemas import BOOK_SCHEMAS
 
 _TYPES = {
@@ -70,11 +69,8 @@ FROM judged WHERE target_table = 'installments' AND outcome = 'loaded'
     AND row_key NOT IN (SELECT installment_id FROM installments)
 """
 
-PLAN_STATEMENTS = f"""
-WITH {BOOK}
-SELECT plan_id, customer_id, merchant_id, count(installment_id) AS installment_count,
-    count(*) FILTER (is_due) AS due_count, count(*) FILTER (is_due AND is_default) AS due_defaults,
-    CAST(coalesce(sum(amount), 0) AS DOUBLE) AS amount_due_usd,
-    CAST(coalesce(sum(paid), 0) AS DOUBLE) AS paid_amount_usd
-FROM plans LEFT JOIN ledger USING (plan_id) GROUP BY ALL
+RELOAD_TABLE = """
+SELECT 'customers' AS table_name, CAST(NULL AS BIGINT) AS announced_rows, count(*) AS row_count,
+    'accepted' AS verdict, '' AS faults
+FROM customers
 """

@@ -1,4 +1,8 @@
-"""Repayment reports."""
+"""Repayment reports.
+
+Those that take `layout_dir` can read plans and installments from the output folder of
+`ledger_layout`, where the two join without a shuffle.
+"""
 
 from datetime import date
 
@@ -10,23 +14,29 @@ from duebook.operators.repayment import (
     collections,
     delinquency,
     merchants,
+    sectioned,
     streaks,
     vintage,
 )
 from duebook.rules import AS_OF
 from duebook.sources.book import Book
+from duebook.sources.buckets import read_sections
 from duebook.sources.stored import Output
 
 NEXT_AS_OF = date(2026, 7, 31)
 
 
-def vintage_curve(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def vintage_curve(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, layout_dir: str | None = None
+) -> DataFrame:
     """Trace how the default rate of each month's orders builds up as they age.
 
     Comparing cohorts at equal age shows whether lending is getting better or worse. Returns one row
     per order month and calendar month on book, with the installments due so far and the share of
     them in default.
     """
+    if layout_dir:
+        return sectioned.vintage_curves(read_sections(spark, layout_dir), as_of)
     book = Book(spark, data_dir)
     return vintage.vintage_curves(book.plans, book.installments, as_of)
 
@@ -75,25 +85,35 @@ def vintage_curve_refresh(
     return output.publish("current_vintage_curve", vintage.cumulate(cells))
 
 
-def missed_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_streaks(
+    spark: SparkSession, data_dir: str, *, layout_dir: str | None = None
+) -> DataFrame:
     """Find the longest stretch over which each plan defaulted on one installment after another.
 
     One slip is an accident; three in a row rarely are. Returns one row per plan with the length and
     the first and last number of its earliest longest streak, or 0 and nulls. Installments written
     off before they were due count too.
     """
+    if layout_dir:
+        return sectioned.missed_streaks(read_sections(spark, layout_dir))
     book = Book(spark, data_dir)
     return streaks.missed_streaks(book.plans, book.installments)
 
 
 def rolling_collections(
-    spark: SparkSession, data_dir: str, *, days: int = collections.ROLLING_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: int = collections.ROLLING_DAYS,
+    layout_dir: str | None = None,
 ) -> DataFrame:
     """Add up the money that came in for each merchant, per day and over the trailing `days`.
 
     Returns one row per merchant and day with a payment. The trailing total spans calendar days, so
     a quiet week lowers it instead of stretching it.
     """
+    if layout_dir:
+        return sectioned.rolling_collections(read_sections(spark, layout_dir), days)
     book = Book(spark, data_dir)
     return collections.rolling_collections(book.plans, book.installments, days)
 
@@ -108,7 +128,9 @@ def approx_days_late(spark: SparkSession, data_dir: str) -> DataFrame:
     return collections.days_late_percentiles(book.customers, book.plans, book.installments)
 
 
-def delinquency_rank(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def delinquency_rank(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, layout_dir: str | None = None
+) -> DataFrame:
     """Rank merchants by their defaults, set against all installments and against the due ones.
 
     Installments that are not due cannot be missed, so the first rate flatters a fast-growing
@@ -116,6 +138,9 @@ def delinquency_rank(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF)
     marks one that is worse than it looked. Early write-offs can push the seasoned rate above 1.
     """
     book = Book(spark, data_dir)
+    if layout_dir:
+        booked = sectioned.booked_plans(read_sections(spark, layout_dir), as_of)
+        return delinquency.rank_merchants(book.merchants, booked)
     return delinquency.merchant_ranking(book.merchants, book.plans, book.installments, as_of)
 
 
@@ -132,12 +157,17 @@ def delinquency_rank_matured(
     )
 
 
-def cohort_delinquency(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def cohort_delinquency(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, layout_dir: str | None = None
+) -> DataFrame:
     """Sum up each month's orders in one default rate, over the installments due by now.
 
     Returns one row per order month with its plans, due installments and defaults. The rate is null
     for a month too young to have anything due.
     """
+    if layout_dir:
+        booked = sectioned.booked_plans(read_sections(spark, layout_dir), as_of)
+        return delinquency.cohort_rates(booked)
     book = Book(spark, data_dir)
     return delinquency.by_cohort(book.plans, book.installments, as_of)
 

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,23 +30,32 @@ def _row_counts(tables: Mapping[str, DataFrame], day: date, *columns: str) -> Da
 
 
 def repayment_report_run(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    layout_dir: str | None = None,
 ) -> DataFrame:
     """Write the four standing repayment reports for one date.
 
     Each goes to `<report>/as_of=<date>`, so a rerun replaces that date's reports and no others.
+    With `layout_dir`, the output folder of `ledger_layout`, none of them shuffles the ledger.
     Returns the number of rows written for each.
     """
     output = Output(spark, output_dir)
     reports = {
-        "vintage_curve": lambda: repayment.vintage_curve(spark, data_dir, as_of=as_of),
-        "missed_streaks": lambda: repayment.missed_streaks(spark, data_dir),
-        "rolling_collections": lambda: repayment.rolling_collections(spark, data_dir),
-        "delinquency_rank": lambda: repayment.delinquency_rank(spark, data_dir, as_of=as_of),
+        "vintage_curve": partial(repayment.vintage_curve, as_of=as_of),
+        "missed_streaks": repayment.missed_streaks,
+        "rolling_collections": repayment.rolling_collections,
+        "delinquency_rank": partial(repayment.delinquency_rank, as_of=as_of),
     }
-    written = side_by_side(
-        spark, lambda name: output.publish(f"{name}/as_of={as_of}", reports[name]()), reports
-    )
+
+    def write(name: str) -> DataFrame:
+        rows = reports[name](spark, data_dir, layout_dir=layout_dir)
+        return output.publish(f"{name}/as_of={as_of}", rows)
+
+    written = side_by_side(spark, write, reports)
     return _row_counts(written, as_of, "report", "as_of")
 
 

@@ -9,9 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import is_date, month_label
-from duebook.sources.stored import Output
-
 # A scan is narrowed to the keys of so many rows at most. More would touch most files anyway.
 _MAX_PUSHED_KEYS = 256
 
@@ -33,16 +30,3 @@ def covering(rows: DataFrame, name: str) -> Column:
     while len(conditions) > 1:
         conditions = [*conditions[2:], conditions[0] | conditions[1]]
     return conditions[0]
-
-
-def store_plans(output: Output, plans: DataFrame) -> DataFrame:
-    """Store the plans for access by plan_id."""
-    return output.publish("plans_by_id", clustered(plans, ["plan_id"]))
-
-
-def store_ledger(output: Output, installments: DataFrame) -> DataFrame:
-    """Store the ledger in one folder per `due_month`, sorted by plan and due date inside each."""
-    due_month = F.when(is_date("due_date"), month_label("due_date")).otherwise("invalid")
-    order = ["due_month", "plan_id", "due_date", "installment_id"]
-    laid_out = clustered(installments.withColumn("due_month", due_month), order)
-    return output.publish("ledger_by_due_month", laid_out, ["due_month"])

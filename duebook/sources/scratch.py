@@ -17,6 +17,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.sources.files import resolve
+from duebook.sources.metering import write_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -81,5 +82,5 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """Compute the rows once and return them without their lineage, in the session `reader`."""
     spark = reader or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)

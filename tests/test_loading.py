@@ -1,4 +1,4 @@
-"""CSV loads and the stored layout. The corrupted lines are made up for the tests."""
+"""CSV loads. The corrupted lines are made up for the tests."""
 
 from collections import Counter
 from pathlib import Path
@@ -13,7 +13,7 @@ from duebook.sources.schemas import BOOK_SCHEMAS
 from duebook.sources.stored import Output
 from tests.awkward import awkward_tables
 from tests.books import csv_lines, installment, merchant
-from tests.comparing import final_plan, in_order
+from tests.comparing import in_order
 from tests.settings import settings
 
 
@@ -96,6 +96,8 @@ def test_a_faulty_load_replaces_nothing(spark, tmp_path, output_dir):
         load("keyless", line[1:])
     with pytest.raises(BrokenBookError, match="Expected rows"):
         load("short", expected_counts={"payment_plans": 1})
+    with pytest.raises(BrokenBookError, match="1 rows lack order_amount_usd"):
+        load("amountless", line.replace("40.0", "", 1))
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
         load("unreadable", line.replace("40.0", "n/a"))
     assert in_order(Book(spark, output_dir).plans.select("plan_id", "status")) == [(1, "active")]
@@ -140,12 +142,3 @@ def test_a_delivery_is_appended_once_and_never_overwrites(spark, delivery, outpu
     assert loading.csv_append_ledger(spark, delivery, output_dir=output_dir).isEmpty()
     ledger = Book(spark, output_dir).installments
     assert in_order(ledger) == [tuple(installment(1, 1).values()), NEW_ROW]
-
-
-def test_the_stored_ledger_keeps_every_row_and_prunes_lookups(spark, awkward_book, output_dir):
-    for _ in range(2):
-        loading.ledger_layout(spark, awkward_book, output_dir=output_dir)
-    stored = Output(spark, output_dir).table("ledger_by_due_month").read()
-    assert in_order(stored.drop("due_month")) == in_order(Book(spark, awkward_book).installments)
-    plan = final_plan(stored.where("due_month = '2026-03' AND plan_id = 1"))
-    assert "PartitionFilters: [isnotnull(due_month" in plan and "EqualTo(plan_id,1)" in plan

@@ -8,6 +8,7 @@ from duebook.cli import JOBS
 from duebook.plans import (
     audit_sql,
     identity_sql,
+    layouts_sql,
     loading_sql,
     privacy_sql,
     quality_sql,
@@ -22,6 +23,7 @@ from tests.settings import CLUSTER_LIKE, settings
 SQL_MODULES = (
     audit_sql,
     identity_sql,
+    layouts_sql,
     loading_sql,
     privacy_sql,
     quality_sql,
@@ -36,7 +38,7 @@ RESTATEMENTS = {
     if hasattr(module, job.upper())
 } | {
     "approx_days_late": repayment_sql.DAYS_LATE_PERCENTILES,
-    "ledger_layout": loading_sql.PLAN_STATEMENTS,
+    "ledger_layout": layouts_sql.PLAN_STATEMENTS,
     "audit_stream": security_sql.DATED_AUDIT_LOG,
     "off_hours_alerts": security_sql.OFF_HOURS_ALERTS,
     "update_burst_stream": security_sql.BURST_WINDOWS,
