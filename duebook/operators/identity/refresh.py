@@ -1,118 +1,52 @@
 """Bringing identity clusters up to a change feed without building them again.
 
 Most writes leave an account's identifiers as they are. One that does not can rename clusters, but
-only in the connected components that it leaves or joins. Nothing else is relabelled or compared.
+only in the connected components that it leaves or joins. The index finds those, and only their
+records are read, changed and labelled. The book itself is not opened.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.accounts import customer_uid, merchant_uid, node_uid
-from duebook.functions.masking import token
 from duebook.operators.governance.changes import table_changes
-from duebook.operators.governance.privacy import IDENTIFYING_COLUMNS
-from duebook.operators.identity.clusters import Clusters
-from duebook.operators.identity.components import (
-    as_nodes,
-    for_all_accounts,
-    hop_labels,
-    merged_labels,
-)
+from duebook.operators.identity.components import hop_labels
 from duebook.operators.identity.graph import LinkGraph
-from duebook.operators.joins import lookup, union_all
+from duebook.operators.identity.index import RECORD, IdentityIndex, as_records, is_account
+from duebook.operators.joins import lookup
 from duebook.rules import MAX_HOPS
-from duebook.session import side_by_side
 from duebook.sources.book import Accounts
 from duebook.sources.incremental import DELETED, VERSION, latest_changes, with_winners
-from duebook.sources.schemas import key_of
 from duebook.sources.scratch import materialize
 
-NODE_KEY = ["node_type", "node_id"]
 
-_LINKING_COLUMNS = IDENTIFYING_COLUMNS | {"instrument_type", *map(key_of, Accounts._fields)}
+def relabel(
+    index: IdentityIndex, feed: DataFrame, also: DataFrame, max_hops: int = MAX_HOPS
+) -> DataFrame:
+    """Each `account` that the whole feed can have moved, and each of those in `also`, stored.
 
-
-def _linking_part(rows: DataFrame) -> DataFrame:
-    """The columns on which links depend, hashed before any of their rows can be stored."""
-    kept = [name for name in rows.columns if name in {*_LINKING_COLUMNS, VERSION, DELETED}]
-    hashes = {name: F.coalesce(token(name), F.lit("")) for name in IDENTIFYING_COLUMNS & set(kept)}
-    return rows.select(kept).withColumns(hashes)
-
-
-def _effective_changes(rows: DataFrame, feed: DataFrame, table: str) -> DataFrame:
-    """The latest change of each key, unless it leaves the columns of `rows` as they are."""
-    key = key_of(table)
-    changes = _linking_part(table_changes(feed, table))
-    latest = materialize(latest_changes(changes, [key]))
-    as_they_were = rows.join(latest, key, "left_semi").withColumn(DELETED, F.lit(False))
-    return materialize(latest.join(as_they_were, as_they_were.columns, "left_anti"))
-
-
-def _distinct_accounts(*uids: DataFrame) -> DataFrame:
-    return materialize(union_all(rows.toDF("account") for rows in uids).dropna().distinct())
-
-
-def _touched_accounts(before: Accounts, winners: Accounts) -> DataFrame:
-    """The accounts that were written, and those that gained or lost a written instrument."""
-    instruments = winners.payment_instruments
-    replaced = before.payment_instruments.join(instruments, "instrument_id", "left_semi")
-    return _distinct_accounts(
-        winners.merchants.select(merchant_uid()),
-        *(rows.select(customer_uid()) for rows in (winners.customers, instruments, replaced)),
-    )
-
-
-def _with_partners(accounts: DataFrame, graph: LinkGraph) -> DataFrame:
-    """The accounts, and all that are directly linked to them."""
-    held = lookup(graph.holdings, accounts, "account", "left_semi").select("identifier").distinct()
-    return accounts.union(lookup(graph.holdings, held, "identifier", "left_semi").select("account"))
-
-
-def _whole_components(seeds: DataFrame, graph: LinkGraph, clusters: Clusters) -> DataFrame:
-    """The seeds, and all that any chain of links joins to them."""
-    whole = materialize(merged_labels(clusters.labels, graph.holdings))
-    hit = whole.join(seeds.distinct(), "account", "left_semi").select("component_id").distinct()
-    members = lookup(whole, hit, "component_id", "left_semi").select("account")
-    return _distinct_accounts(seeds, members)
-
-
-class Refresh:
-    """The clusters after the whole `feed`, given the accounts, `graph` and `clusters` before it.
-
-    `moved_earlier` holds the nodes that an earlier refresh changed; a longer feed may undo that.
+    `old_component_id` is its cluster in the index and `new_component_id` that after the feed;
+    either is null if the account does not exist then. Clusters can merge and split.
     """
-
-    def __init__(
-        self,
-        before: Accounts,
-        graph: LinkGraph,
-        clusters: Clusters,
-        feed: DataFrame,
-        moved_earlier: DataFrame,
-        max_hops: int = MAX_HOPS,
-    ):
-        tables = {name: _linking_part(rows) for name, rows in before._asdict().items()}
-        winners = side_by_side(
-            feed.sparkSession, lambda name: _effective_changes(tables[name], feed, name), tables
-        )
-        accounts = Accounts(
-            *(with_winners(rows, winners[name], key_of(name)) for name, rows in tables.items())
-        )
-        touched = _touched_accounts(before, Accounts(**winners))
-        updated = graph.updated(accounts, touched)
-        seeds = _with_partners(touched, updated).union(moved_earlier.select(node_uid()))
-        self._movable = _whole_components(seeds, graph, clusters)
-        affected = materialize(lookup(updated.holdings, self._movable, "account", "left_semi"))
-        labels = for_all_accounts(accounts, hop_labels(LinkGraph(affected), max_hops))
-        self._after = materialize(as_nodes(labels.join(self._movable, "account", "left_semi")))
-
-    def movable(self, components: DataFrame) -> DataFrame:
-        """The rows of a table of components that the feed may have changed."""
-        return components.join(self._movable, node_uid() == F.col("account"), "left_semi")
-
-    def moves_from(self, movable: DataFrame) -> DataFrame:
-        """The nodes whose cluster differs from the `movable` rows; null where a side lacks one."""
-        old = movable.select(*NODE_KEY, F.col("component_id").alias("old_component_id"))
-        new = self._after.withColumnRenamed("component_id", "new_component_id")
-        stays = F.col("old_component_id").eqNullSafe(F.col("new_component_id"))
-        return old.join(new, NODE_KEY, "full").where(~stays)
+    writes = Accounts(*(table_changes(feed, table) for table in Accounts._fields))
+    written = materialize(latest_changes(as_records(writes, VERSION, DELETED), ["record"]))
+    effective, before = index.reach(written, also)
+    after = materialize(with_winners(before.select(RECORD), effective, "record"))
+
+    present = after.where(is_account()).select("account")
+    held = lookup(after, present, "account", "left_semi").select(
+        "account", F.explode("identifiers").alias("identifier")
+    )
+    linked = hop_labels(LinkGraph.of_identifiers(held.distinct()), max_hops)
+
+    # No label is greater than its account's own uid, which thus stands only where there is none.
+    nothing = F.lit(None).cast("string")
+    names = (
+        before.where(is_account())
+        .select("account", "component_id", nothing)
+        .union(present.select("account", nothing, "account"))
+        .union(linked.select("account", nothing, "component_id"))
+        .union(also.select("account", nothing, nothing))
+        .toDF("account", "old_component_id", "new_component_id")
+    )
+    least = [F.min(name).alias(name) for name in names.columns[1:]]
+    return materialize(names.groupBy("account").agg(*least))

@@ -19,12 +19,12 @@ from duebook.operators.identity import (
 )
 from duebook.operators.identity.components import as_nodes, exact_labels, for_all_accounts
 from duebook.operators.identity.graph import LinkGraph
-from duebook.operators.identity.refresh import NODE_KEY, Refresh
+from duebook.operators.identity.refresh import relabel
 from duebook.plans.identity_store import Identities, IdentityStore
 from duebook.rules import CASE_MERCHANT_ID, MAX_HOLDERS, MAX_HOPS
 from duebook.sources.book import Book
 from duebook.sources.incremental import KeyedTable, change_columns
-from duebook.sources.layout import clustered
+from duebook.sources.layout import clustered, covering
 from duebook.sources.scratch import materialize
 from duebook.sources.stored import Output
 
@@ -171,27 +171,30 @@ def identity_components_refresh(
     """Bring the stored clusters up to the change feed, and report the accounts that it moved.
 
     Starts from the tables that `identity_components` left in `output_dir` for the same book, builds
-    them if there are none, and refuses those of another `max_hops`. Only the components that the
-    feed touches are labelled again, and only the differences are merged into
-    `current_identity_components`, so a second run changes nothing.
+    them if there are none, and refuses those of another `max_hops`. The first run indexes them.
+    From then on only the components that the feed touches are read and labelled, and only the
+    differences are merged into `current_identity_components`, so a second run changes nothing.
 
     Returns one row per account whose cluster differs from the one it had before the whole feed. The
     old cluster of a new account is null, as is the new cluster of a deleted one.
     """
-    book, output = Book(spark, data_dir), Output(spark, output_dir)
+    book, output, key = Book(spark, data_dir), Output(spark, output_dir), ["node_type", "node_id"]
     accounts, opening = book.accounts, IdentityStore(output)
     opening.build_if_missing(accounts, max_hops)
-    current = KeyedTable(output, "current_identity_components", NODE_KEY)
-    current.start_from(opening.components)
-
-    feed, moved_earlier = book.change_feed, current.changed_keys()
-    refresh = Refresh(accounts, opening.graph, opening.clusters, feed, moved_earlier, max_hops)
-    new_id = F.col("new_component_id")
+    current = KeyedTable(output, "current_identity_components", key)
+    current.start_from(clustered(opening.components, key))
+
+    # A longer feed may undo what an earlier run changed.
+    moved_earlier = current.changed_keys().select(node_uid().alias("account"))
+    labels = relabel(opening.index(accounts), book.change_feed, moved_earlier, max_hops)
+    nodes, new_id = as_nodes(labels), F.col("new_component_id")
+    is_near = covering(nodes, "node_id")
+    stored = current.read(lambda rows: rows.where(is_near).join(nodes, key, "left_semi"))
+    differences = nodes.join(stored, key, "left").where(~new_id.eqNullSafe(F.col("component_id")))
     version = change_columns(F.lit(current.last_sequence() + 1), deleted=new_id.isNull())
-    differences = refresh.moves_from(current.read(refresh.movable))
-    current.merge(differences.select(*NODE_KEY, new_id.alias("component_id"), *version))
-    moves = refresh.moves_from(refresh.movable(opening.components))
-    return moves.select(node_uid().alias("node_uid"), "old_component_id", new_id)
+    current.merge(differences.select(*key, new_id.alias("component_id"), *version))
+    moves = labels.where(~new_id.eqNullSafe(F.col("old_component_id")))
+    return moves.withColumnRenamed("account", "node_uid")
 
 
 def hop_limit_splits(

@@ -11,9 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.identity.clusters import Clusters
-from duebook.operators.identity.components import as_nodes, for_all_accounts, hop_labels
+from duebook.operators.identity.components import (
+    as_nodes,
+    exact_labels,
+    for_all_accounts,
+    hop_labels,
+)
 from duebook.operators.identity.graph import LinkGraph, shared_holdings
 from duebook.operators.identity.holdings import claims
+from duebook.operators.identity.index import IdentityIndex, list_keys, place_records
 from duebook.rules import MAX_HOPS
 from duebook.sources.book import Accounts, Book
 from duebook.sources.stored import Output
@@ -27,6 +33,7 @@ class IdentityStore:
     """
 
     def __init__(self, output: Output):
+        self._output = output
         self._links = output.table("identity_links")
         self._components = output.table("identity_components")
 
@@ -47,6 +54,16 @@ class IdentityStore:
         if built_with != max_hops:
             raise ValueError(f"The stored clusters reach {built_with} links, not {max_hops}.")
 
+    def index(self, accounts: Accounts) -> IdentityIndex:
+        """The index to the stored clusters of these accounts. It is stored on first use."""
+
+        def records() -> DataFrame:
+            labels = Clusters.of_table(self.components).labels
+            return place_records(accounts, labels, exact_labels(self.graph))
+
+        placed = self._output.once("identity_records", records)
+        return IdentityIndex(placed, self._output.once("identity_keys", lambda: list_keys(placed)))
+
     @property
     def components(self) -> DataFrame:
         """`node_type`, `node_id` and `component_id` of every account."""

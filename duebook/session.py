@@ -1,7 +1,9 @@
 """The Spark session: how the jobs tune it, and how they share it."""
 
-from collections.abc import Callable, Collection, Mapping
+import threading
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -19,6 +21,12 @@ _TUNING = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     # Lets the identical steps of a loop share their generated code.
     "spark.sql.codegen.useIdInClassName": "false",
+    # A stream's state lies on the executors' disks, and only its changes are checkpointed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
 
 # Settings that are fixed when a session starts, or too far-reaching to put on someone else's.
@@ -35,6 +43,8 @@ _OWN_SESSION = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_overriding = threading.RLock()
+
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the tuning to a session, leaving alone every setting that its owner has made."""
@@ -44,6 +54,23 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Use these settings inside the block. Other threads see them, so none may change a result."""
+    with _overriding:
+        before = {key: spark.conf.get(key, None) for key in values}
+        try:
+            for key, value in values.items():
+                spark.conf.set(key, str(value))
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a tuned session. What `settings` or spark-submit say wins over the defaults here."""
     submitted = SparkConf()

@@ -423,6 +423,16 @@ def small_graph(book):
     )
 
 
+def test_hub_links_name_each_holder_of_a_shared_identifier_once(spark, small_graph):
+    hubs = defaultdict(list)
+    for row in sorted(identity.identity_hub_links(spark, small_graph).collect()):
+        hubs[row.hub, row.id_type, row.holders].append(row.node_uid)
+    assert sorted((*hub[1:], holders) for hub, holders in hubs.items()) == [
+        ("card", 2, ["c_3", "m_1"]),
+        ("email", 3, ["c_1", "c_2", "c_3"]),
+    ]
+
+
 def test_entropy_counts_each_holder_once(spark, small_graph):
     report = {row[0]: row[1:] for row in identity.identifier_entropy(spark, small_graph).collect()}
     assert report["email"] == pytest.approx((4, 2, 1, 3, 3, 2 - 0.75 * math.log2(3)))
