@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.session import overridden
 from duebook.sources.scratch import materialize
 
 # Puts each of some rows beside its row of a table.
@@ -24,6 +25,12 @@ TILE_ROWS = 512
 # A table of keys, at some 130 bytes a row, is broadcast up to this many rows.
 BROADCAST_ROWS = 200_000
 
+# Beyond that, keys go into a Bloom filter of so many bits each, but of no more than 64 MB in all.
+# With less than two bits for a key it would stop too few rows to pay.
+_FILTER_BITS_PER_KEY = 12
+_MAX_FILTER_BITS = 1 << 29
+_MAX_FILTER_KEYS = _MAX_FILTER_BITS // 2
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name."""
@@ -71,6 +78,20 @@ class HotKeys:
         return lookup(salted, repeated, [self.key, "salt"], how).drop("salt")
 
 
+def _bloom_filter_settings(keys: int) -> dict[str, int]:
+    """Settings under which Spark filters a join's other side by so many keys, whatever its size."""
+    bits = min(keys * _FILTER_BITS_PER_KEY, _MAX_FILTER_BITS)
+    values = {
+        "creationSideThreshold": 1 << 62,
+        "applicationSideScanSizeThreshold": 0,
+        "expectedNumItems": keys,
+        "maxNumItems": _MAX_FILTER_KEYS,
+        "numBits": bits,
+        "maxNumBits": _MAX_FILTER_BITS,
+    }
+    return {f"spark.sql.optimizer.runtime.bloomFilter.{name}": to for name, to in values.items()}
+
+
 class StaticSide:
     """A narrow table that is joined several times: stored once, counted, and broadcast if small.
 
@@ -95,6 +116,22 @@ class StaticSide:
             return other.join(F.broadcast(self.rows.select(on)), on, "left_semi")
         return other
 
+    def summarise(
+        self, other: DataFrame, key: str, summary: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The `summary` of `other`, which groups by `key`, for at least the keys stored here.
+
+        Rows with other keys are dropped as they are read. If the keys are too many to broadcast,
+        Spark's runtime Bloom filter does that, and an exact join removes what slips through.
+        """
+        if self.is_small or self.size > _MAX_FILTER_KEYS:
+            return summary(self.prefilter(other, key))
+        # Spark builds a filter only from a side with a condition. This one also lets scans skip.
+        least, greatest = self.rows.agg(F.min(key), F.max(key)).first()
+        keys = self.rows.select(key).where(F.col(key).between(least, greatest))
+        with overridden(other.sparkSession, _bloom_filter_settings(max(self.size, 1))):
+            return materialize(summary(other).join(keys, key, "left_semi"))
+
 
 class Tiles:
     """A salt column `name` that cuts each large group of `rows` into tiles by a hash of `member`.

@@ -33,7 +33,9 @@ def merchant_ranking(
     return rank_merchants(merchants, booked, matured_only)
 
 
-def rank_merchants(merchants: DataFrame, booked: DataFrame, matured_only: bool = False) -> DataFrame:
+def rank_merchants(
+    merchants: DataFrame, booked: DataFrame, matured_only: bool = False
+) -> DataFrame:
     """The `merchant_ranking` from plans that are `booked`: joined to their `plan_totals`."""
     counts = ["installments", "defaults", "due", "due_defaults"]
     per_merchant = booked.groupBy("merchant_id").agg(*(F.sum(name).alias(name) for name in counts))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from duebook.operators import joins
 from duebook.operators.ordering import SlicedGroups, with_ranks
+from duebook.sources.metering import metered
+from duebook.sources.scratch import materialize
 from tests.comparing import assert_same_rows, final_plan
 from tests.settings import settings
 
@@ -95,3 +97,15 @@ def test_ranks_share_ties_and_leave_gaps(cluster_like):
         for key, a, b in rows
     ]
     assert_same_rows(with_ranks(scores, {"rank_a": "a", "rank_b": "b"}), expected)
+
+
+def test_keys_too_many_to_broadcast_still_stop_other_rows_before_the_shuffle(cluster_like):
+    ledger = materialize(cluster_like.range(200_000).selectExpr("id div 2 AS plan_id"))
+    chosen = joins.StaticSide(cluster_like.range(0, 100_000, 50).toDF("plan_id"))
+    with metered() as work:
+        counts = chosen.summarise(ledger, "plan_id", lambda rows: rows.groupBy("plan_id").count())
+    assert_same_rows(counts, [(key, 2) for key in range(0, 100_000, 50)])
+    assert "might_contain" in work.query_plan and work.bytes_broadcast == 0
+    # The keys, their groups, and under one in a hundred of the other groups.
+    assert work.rows_shuffled < 2000 + 2000 + 980
+    assert cluster_like.conf.get("spark.sql.optimizer.runtime.bloomFilter.numBits", None) is None
