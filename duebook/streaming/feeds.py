@@ -36,19 +36,20 @@ def consume(
     output: Output,
     name: str,
     pace: Pace = CATCH_UP,
+    mode: str = "append",
 ) -> None:
     """Pass each batch and its number to `handle`, keeping progress under `progress/<name>`.
 
     After a stop the last batch may come again, so `handle` must be safe to repeat. It gets the
     batch stored, to read as often as it likes, and in the caller's session, where adaptive
-    execution is on.
+    execution is on. In the `mode` 'update', a batch holds the rows of an aggregate that changed.
     """
 
     def run_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope(output.spark):
             handle(materialize(batch, output.spark), number)
 
-    writer = stream.writeStream.foreachBatch(run_batch)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(run_batch)
     if pace.every_seconds:
         writer = writer.trigger(processingTime=f"{pace.every_seconds} seconds")
     else:

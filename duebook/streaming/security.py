@@ -1,17 +1,14 @@
 """The audit trail and its alerts, kept live from the change feed."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import MICROS_PER_SECOND, epoch_micros, from_epoch_seconds
-from duebook.functions.numbers import floor_to
+from duebook.functions.dates import epoch_micros, from_epoch_seconds
 from duebook.operators.governance import audit
-from duebook.operators.joins import StaticSide
 from duebook.rules import BURST_SECONDS, BURST_THRESHOLD, NIGHT_END_HOUR, NIGHT_START_HOUR
 from duebook.sources.book import Book
 from duebook.sources.incremental import AppendOnlyLog, KeyedTable, change_columns
+from duebook.sources.literals import no_rows
 from duebook.sources.stored import Output
 from duebook.streaming.feeds import CATCH_UP, Pace, consume, read_feed
 
@@ -58,41 +55,25 @@ def off_hours_alerts(
     return _keep_log(alerts, output, "off_hours_alerts", "change_id", pace).drop("log_date")
 
 
-def _day_of(seconds: Column) -> Column:
-    return from_epoch_seconds(seconds).cast("date")
-
+def _window_counts(feed: DataFrame, seconds: int, forget_after_days: int | None) -> DataFrame:
+    """The exact number of customers per actor and window, among the updates that came in time.
 
-def _sightings(feed: DataFrame, seconds: int) -> DataFrame:
-    """The updates that came in time, each in a `slot` of time that no edge of a window cuts."""
+    The state store has one small row per customer and window, not a set per window, so a hot actor
+    is spread over all of its partitions. The counts are added up before they are shuffled.
+    """
     deadline = F.col("changed_at") + F.expr(f"INTERVAL {ALLOWED_DELAY}")
-    start = floor_to(epoch_micros("changed_at"), math.gcd(seconds, WINDOW_STEP) * MICROS_PER_SECOND)
-    slot = F.round(start / MICROS_PER_SECOND).cast("long")
     updates = audit.profile_updates(feed).where(F.col("received_at") <= deadline)
-    return updates.select(
-        slot.alias("slot"), "actor", "customer_id", _day_of(slot).alias("log_date")
-    )
-
-
-def _bursts(sightings: DataFrame, seconds: int, threshold: int) -> DataFrame:
-    """The windows in which an actor was seen with more than `threshold` distinct customers."""
-    slot, latest = F.col("slot"), floor_to("slot", WINDOW_STEP)
-    starts = F.sequence(latest, latest - seconds, F.lit(-WINDOW_STEP))
-    start = F.explode(F.filter(starts, lambda start: slot < start + seconds)).alias("start")
-    # Counts per slot bound a window's customers, and rule out nearly all windows at little cost.
-    busy = (
-        sightings.groupBy("actor", "slot")
-        .count()
-        .select("actor", start, "count")
-        .groupBy("actor", "start")
-        .agg(F.sum("count").alias("sightings"))
-        .where(F.col("sightings") > threshold)
-    )
+    timed = updates.withColumn("instant", F.timestamp_micros(epoch_micros("changed_at")))
+    if forget_after_days is not None:
+        timed = timed.withWatermark("instant", f"{forget_after_days} days")
+    window = F.window("instant", f"{seconds} seconds", f"{WINDOW_STEP} seconds")
     return (
-        StaticSide(busy)
-        .prefilter(sightings.select("actor", start, "customer_id"), ["actor", "start"])
-        .groupBy("actor", from_epoch_seconds("start").alias("window_start"))
-        .agg(F.count_distinct("customer_id").alias("customers_updated"))
-        .where(F.col("customers_updated") > threshold)
+        timed.select("actor", window, "customer_id")
+        .dropDuplicates()
+        .groupBy("actor", "window")
+        .count()
+        .select("actor", from_epoch_seconds(F.unix_seconds("window.start")), "count")
+        .toDF("actor", "window_start", "customers_updated")
     )
 
 
@@ -104,29 +85,27 @@ def update_burst_stream(
     pace: Pace = CATCH_UP,
     threshold: int = BURST_THRESHOLD,
     seconds: int = BURST_SECONDS,
+    forget_after_days: int | None = None,
 ) -> DataFrame:
     """Watch the change feed for actors who update customer profiles in bulk.
 
-    Windows of `seconds` start every ten seconds, and one raises its alert as soon as it has seen
-    more than `threshold` distinct customers. Updates that arrive over two minutes late are left to
-    `update_burst_alerts`; all others count, in whatever order and batches their files come.
-    Returns one row per actor and window with the latest count.
+    Windows of `seconds`, at least ten, start every ten seconds, and one raises its alert as soon as
+    it has seen more than `threshold` distinct customers. Updates that arrive over two minutes late
+    are left to `update_burst_alerts`; all others count, in whatever order and batches their files
+    come. Returns one row per actor and window with the latest count.
+
+    For that, Spark's state store keeps every window. Set `forget_after_days` only if no file and no
+    clock is ever off by that much: older windows are then dropped, and so are updates for them.
     """
-    output = Output(spark, output_dir)
-    sightings = _sightings(read_feed(Book(spark, data_dir), "change_feed", pace), seconds)
-    seen = AppendOnlyLog(output, "burst_sightings", ["slot", "actor", "customer_id"])
+    output, feed = Output(spark, output_dir), read_feed(Book(spark, data_dir), "change_feed", pace)
+    counts = _window_counts(feed, seconds, forget_after_days)
+    bursts = counts.where(F.col("customers_updated") > threshold)
     alerts = KeyedTable(output, "burst_alerts", ["actor", "window_start"])
 
     def handle(batch: DataFrame, _: int) -> None:
-        seen.append(batch)
-        first, last = F.col("slot") - seconds, F.col("slot") + seconds
-        reach = batch.withColumn("log_date", F.explode(F.sequence(_day_of(first), _day_of(last))))
-        reach = reach.withColumn("slot", F.explode(F.array(first, last)))
-        # A window's count only grows, so it serves as the version of its alert.
-        bursts = _bursts(seen.near(reach), seconds, threshold)
-        alerts.merge(bursts.select("*", *change_columns("customers_updated")))
-
-    consume(sightings, handle, output, "burst_sightings", pace)
-    if not alerts.exists():
-        return _bursts(seen.read(sightings), seconds, threshold)
-    return alerts.read()
+        if not batch.isEmpty():
+            # A window's count only grows, so it serves as the version of its alert.
+            alerts.merge(batch.select("*", *change_columns("customers_updated")))
+
+    consume(bursts, handle, output, "burst_windows", pace, mode="update")
+    return alerts.read() if alerts.exists() else no_rows(spark, bursts.schema)

@@ -98,6 +98,17 @@ def test_a_write_dated_in_the_future_does_not_hide_a_burst(spark, book, output_d
     assert sorted(in_order(alerts)) == [("agent", at(start), 3) for start in range(-50, 1, 10)]
 
 
+def test_a_burst_spans_runs_through_the_state_store_alone(spark, book, output_dir):
+    def run():
+        options = {"output_dir": output_dir, "threshold": 2, "seconds": 10, "forget_after_days": 1}
+        return in_order(security.update_burst_stream(spark, folder, **options))
+
+    folder = book(change_feed=[change(1, 0, 1), change(2, 1, 2)])
+    assert run() == [] and not any(Path(output_dir).rglob("*.parquet"))
+    add_file(folder, "change_feed", [change(2, 1, 2), change(3, 2, 1), change(4, 3, 3)])
+    assert run() == [("agent", at(0), 3)]
+
+
 def test_the_night_starts_at_ten_and_ends_at_six(spark, book):
     seconds = [10 * 3600 - 0.000001, 10 * 3600, 18 * 3600 - 0.000001, 18 * 3600]
     folder = book(change_feed=[change(key, offset, 1) for key, offset in enumerate(seconds)])
