@@ -37,7 +37,7 @@ def audited_writes(feed: DataFrame) -> DataFrame:
     return feed.where(is_audited & F.col("operation").isin(*WRITE_OPERATIONS))
 
 
-def log_entries(feed: DataFrame) -> DataFrame:
+def log_entries(feed: DataFrame, dated_by: str = "changed_at") -> DataFrame:
     """An audit entry, without any value written, per audited feed row. May be a stream."""
     return audited_writes(feed).select(
         F.col("change_id").alias("id"),
@@ -45,7 +45,7 @@ def log_entries(feed: DataFrame) -> DataFrame:
         "target_table",
         "operation",
         _actor(),
-        F.col("changed_at").cast("date").alias("log_date"),
+        F.col(dated_by).cast("date").alias("log_date"),
     )
 
 

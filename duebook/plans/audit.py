@@ -1,14 +1,15 @@
 """Jobs on the change feed: the audit trail, its checks, and applying the changes."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.operators.governance import audit, changes
+from duebook.operators.governance import audit, changes, seals
 from duebook.operators.joins import union_all
 from duebook.rules import AUDITED_TABLES, BURST_SECONDS, BURST_THRESHOLD
-from duebook.session import side_by_side
+from duebook.session import side_by_side, tune
 from duebook.sources.book import Book
 from duebook.sources.incremental import AppendOnlyLog, KeyedTable
 from duebook.sources.schemas import key_of
@@ -46,6 +47,55 @@ def audit_log(spark: SparkSession, data_dir: str, *, output_dir: str | None = No
     return _log_writes(Output(spark, output_dir), feed).drop("log_date")
 
 
+def audit_log_seals(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    seals_dir: str | None = None,
+    through: date | None = None,
+) -> DataFrame:
+    """Log the audited writes by day of arrival, and seal each day with a chained digest.
+
+    Whoever can edit the log could otherwise cover their tracks. Days are sealed `through` the given
+    one, by default the feed's last; name yesterday while today's writes are still arriving. Keep
+    the seals in a `seals_dir` that the log's writers cannot reach. Returns all seals so far.
+    """
+    sealed = seals.SealedLog(Output(spark, output_dir), seals_dir)
+    sealed.extend(Book(spark, data_dir).change_feed, through)
+    return sealed.seals.read()
+
+
+def audit_tamper_check(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    seals_dir: str | None = None,
+    trusted_digest: str | None = None,
+) -> DataFrame:
+    """Check the log that `audit_log_seals` left in the input folder against its seals.
+
+    Returns and stores `tamper_findings`: one row per seal, saying whether it is forged or its day's
+    entries were removed, added or altered. `tamper_verdict` says 'pass' if all are intact. Only a
+    `trusted_digest`, a chain digest noted earlier, also exposes a chain that was cut or made anew.
+    """
+    sealed = seals.SealedLog(Output(tune(spark), data_dir), seals_dir)
+    output, stored = Output(spark, output_dir), sealed.seals.read()
+    findings = output.publish("tamper_findings", seals.verdicts(sealed.entries(), stored))
+    vouched = stored.where(F.col("chain_digest") == trusted_digest)
+    is_unknown = F.lit(trusted_digest is not None and vouched.isEmpty())
+    damaged = F.count_if(F.col("verdict") != seals.INTACT)
+    summary = findings.agg(
+        F.count("*").alias("days_checked"),
+        damaged.alias("days_damaged"),
+        is_unknown.alias("trusted_digest_missing"),
+        F.when((damaged > 0) | is_unknown, "fail").otherwise("pass").alias("verdict"),
+    )
+    output.publish("tamper_verdict", summary)
+    return findings
+
+
 def apply_customer_changes(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

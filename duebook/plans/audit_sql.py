@@ -8,6 +8,28 @@ WITH {AUDITED}
 SELECT change_id AS id, changed_at AS action_timestamp, target_table, operation, actor FROM audited
 """
 
+AUDIT_LOG_SEALS = f"""
+WITH RECURSIVE {AUDITED}, levels(seal_date, entry_count, nodes) AS (
+    SELECT CAST(received_at AS DATE), count(*), list(
+        sha256(concat_ws('|', change_id, epoch_us(changed_at), target_table, operation, actor))
+        ORDER BY change_id
+    )
+    FROM audited GROUP BY ALL
+    UNION ALL
+    SELECT seal_date, entry_count,
+        [coalesce(sha256(nodes[i] || nodes[i + 1]), nodes[i]) FOR i IN range(1, len(nodes) + 1, 2)]
+    FROM levels WHERE len(nodes) > 1
+), days AS (
+    SELECT seal_date, entry_count, nodes[1] AS day_digest,
+        list(concat_ws('|', seal_date, nodes[1])) OVER (ORDER BY seal_date) AS links
+    FROM levels WHERE len(nodes) = 1
+)
+SELECT seal_date, entry_count, day_digest,
+    list_reduce(list_prepend('', links), lambda so_far, link: sha256(so_far || '|' || link))
+        AS chain_digest
+FROM days
+"""
+
 APPLY_CUSTOMER_CHANGES = f"WITH {AFTER_FEED} SELECT * FROM new_customers"
 
 
