@@ -89,6 +89,8 @@ def _reading(kind: type) -> dict[str, object]:
         return _reading(get_args(kind)[0])
     if get_origin(kind) is Mapping:
         return {"type": json.loads, "metavar": "JSON"}
+    if get_origin(kind) is Sequence:
+        return {**_reading(get_args(kind)[0]), "nargs": "*"}
     if kind is bool:
         return {"action": argparse.BooleanOptionalAction}
     if kind is date:

@@ -62,28 +62,71 @@ def _cells(table: str, key: str, *columns: str) -> str:
     )
 
 
-PII_LEAK_CHECK = f"""
-WITH {_RAW_VALUES}, cells(view_name, column_name, row_id, value) AS (
+_CELLS = f"""cells(view_name, column_name, row_id, body) AS (
     {_cells("customers", "customer_id", "signup_at", "region", "risk_band", "status")}
     UNION ALL {_cells("merchants", "merchant_id", "name", "category", "region", "onboarded_at")}
     UNION ALL {_cells("payment_instruments", "instrument_id", "instrument_type", "added_at")}
-)
-SELECT view_name, column_name, row_id FROM cells JOIN raw_values USING (value)
-"""
+)"""
 
-PII_IN_CASE_NOTES = rf"""
-WITH {_RAW_VALUES}, texts(table_name, row_id, body) AS (
+_NOTES = """notes(table_name, row_id, body) AS (
     SELECT 'change_tickets', ticket_id, summary FROM change_tickets
     UNION SELECT 'review_decisions', decision_id, note FROM review_decisions
-), words AS (
+)"""
+
+PII_LEAK_CHECK = f"""
+WITH {_RAW_VALUES}, {_CELLS}
+SELECT view_name, column_name, row_id FROM cells JOIN raw_values ON body = value
+"""
+
+PII_IN_CASE_NOTES = rf"""
+WITH {_RAW_VALUES}, {_NOTES}, words AS (
     SELECT table_name, row_id, unnest(regexp_extract_all(body, '[^ \t\n\r,;()]+')) AS value
-    FROM texts
+    FROM notes
 )
 SELECT table_name, row_id, count(DISTINCT value) AS leaked_values
 FROM words JOIN raw_values USING (value) GROUP BY ALL
 """
 
 
+def _covered(texts: str) -> str:
+    """Each `place` of a `body` in `texts` that lies in a raw value, by trying them all."""
+    return f"""tried AS (
+    SELECT body, sought, unnest(range(1, length(body) + 1)) AS begins
+    FROM (SELECT DISTINCT body FROM {texts})
+    JOIN (SELECT DISTINCT trim(value, ' ') AS sought FROM raw_values) ON contains(body, sought)
+    WHERE sought <> ''
+), covered AS (
+    SELECT DISTINCT body, unnest(range(begins, begins + length(sought))) AS place
+    FROM tried WHERE substring(body, begins, length(sought)) = sought
+)"""
+
+
+PII_EMBEDDED_LEAKS = f"""
+WITH {_RAW_VALUES}, {_CELLS}, {_covered("cells")}
+SELECT view_name, column_name, row_id, CAST(count(*) AS INT) AS leaked_chars
+FROM cells JOIN covered USING (body) GROUP BY ALL
+"""
+
+REDACTED_CASE_NOTES = f"""
+WITH {_RAW_VALUES}, {_NOTES}, {_covered("notes")}, runs AS (
+    SELECT body, min(place) AS begins, max(place) + 1 AS ends
+    FROM (
+        SELECT *, place - row_number() OVER (PARTITION BY body ORDER BY place) AS run FROM covered
+    )
+    GROUP BY body, run
+), redacted AS (
+    SELECT body, count(*) AS redactions,
+        string_agg(substring(body, gap, begins - gap) || '[REDACTED]', '' ORDER BY begins)
+            || substring(body, max(ends)) AS shown
+    FROM (SELECT *, lag(ends, 1, 1) OVER (PARTITION BY body ORDER BY begins) AS gap FROM runs)
+    GROUP BY body
+)
+SELECT table_name, row_id, coalesce(shown, body) AS redacted_text,
+    coalesce(redactions, 0) AS redactions
+FROM notes LEFT JOIN redacted USING (body)
+"""
+
+
 def _look_alikes(field_set: str, fields: str) -> str:
     return f"""
 SELECT '{field_set}' AS field_set, count(*) AS group_count,
@@ -138,3 +181,25 @@ WITH latest AS (
 SELECT customer_id, table_name, count(*) AS rows_erased
 FROM personal JOIN latest USING (customer_id) WHERE operation = 'DELETE' GROUP BY ALL
 """
+
+CUSTOMER_VERSION_EXPIRY = """
+WITH cutoffs(number, cutoff) AS (
+    VALUES (0, TIMESTAMP '-infinity'), (1, TIMESTAMP '2026-07-09'), (2, TIMESTAMP '2026-07-16'),
+        (3, TIMESTAMP '2026-07-23'), (4, TIMESTAMP 'infinity')
+), latest AS (
+    SELECT number, customer_id, operation FROM change_feed JOIN cutoffs ON received_at < cutoff
+    WHERE target_table = 'customers' AND customer_id IS NOT NULL
+        AND (operation = 'DELETE' OR operation IN ('INSERT', 'UPDATE') AND customer_row IS NOT NULL)
+    QUALIFY row_number()
+        OVER (PARTITION BY number, customer_id ORDER BY changed_at DESC, change_id DESC) = 1
+), held AS (
+    SELECT number, customer_id FROM latest WHERE operation <> 'DELETE'
+    UNION ALL (
+        SELECT number, customer_id FROM customers, cutoffs
+        EXCEPT SELECT number, customer_id FROM latest
+    )
+)
+SELECT customer_id, max(number) AS last_version,
+    CASE WHEN last_version <= 2 THEN last_version + 2 END AS purged_in_run
+FROM held GROUP BY customer_id HAVING last_version < 4
+"""

@@ -52,7 +52,7 @@ class Section(NamedTuple):
 
 @contextmanager
 def _table_name(spark: SparkSession) -> Iterator[str]:
-    """A name for an external table, as Spark knows buckets only from a catalog. Files outlive it."""
+    """A passing name for an external table, as Spark knows buckets only from a catalog."""
     name = f"duebook_buckets_{uuid.uuid4().hex}"
     try:
         yield name
@@ -104,7 +104,8 @@ def store_sections(
         clustered(aside, [_KEY, order, key_of(table)]).write.parquet(f"{path}_hot")
 
     side_by_side(spark, store, tables)
-    output.publish(_MANIFEST, literal_rows(spark, [(folder, buckets)], "folder string, buckets int"))
+    manifest = literal_rows(spark, [(folder, buckets)], "folder string, buckets int")
+    output.publish(_MANIFEST, manifest)
 
 
 def read_sections(spark: SparkSession, layout_dir: str) -> tuple[Section, Section]:

@@ -1,7 +1,7 @@
 """Parquet outputs that survive a stop at any point. Each has one writer at a time.
 
-Nothing here overwrites or deletes a file. A table is replaced by writing the next numbered folder,
-which counts only once it is marked complete; until then readers get the earlier state.
+Nothing here touches the files of an earlier run. A table is replaced by writing the next numbered
+folder, which counts only once it is marked complete; until then readers get the earlier state.
 """
 
 import json
@@ -46,6 +46,11 @@ class Draft(NamedTuple):
         StoredTable(spark, self.path.rpartition("/")[0]).update_catalog()
         return self.rows
 
+    def discard(self) -> None:
+        """Remove the new folder to which this draft was written, committed or not."""
+        file_system, location = files.resolve(self.rows.sparkSession, self.path)
+        file_system.delete(location, True)
+
 
 class StoredTable:
     """A table made of its latest whole write and the parts appended after it."""

@@ -20,7 +20,9 @@ def compared(spark, sample_book, tmp_path_factory):
     """The output of the comparison on the sample book, made without automatic broadcasts."""
     output = Output(spark, tmp_path_factory.mktemp("layout"))
     with settings(spark, CLUSTER_LIKE):
-        totals = layouts.layout_before_after(spark, sample_book, output_dir=output.folder, buckets=8)
+        totals = layouts.layout_before_after(
+            spark, sample_book, output_dir=output.folder, buckets=8
+        )
     assert_matches_sql(totals, layouts_sql.LAYOUT_BEFORE_AFTER, sample_book)
     return output
 
