@@ -126,11 +126,19 @@ class StaticSide:
         """
         if self.is_small or self.size > _MAX_FILTER_KEYS:
             return summary(self.prefilter(other, key))
+        return self.filtering(key, lambda keys: summary(other).join(keys, key, "left_semi"))
+
+    def filtering(self, key: str, joined: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store what `joined` makes of these rows by a join on `key`.
+
+        The other side of that join passes a Bloom filter of the keys before it is shuffled.
+        """
+        if not 0 < self.size <= _MAX_FILTER_KEYS:
+            return materialize(joined(self.rows if self.size else self.rows.limit(0)))
         # Spark builds a filter only from a side with a condition. This one also lets scans skip.
         least, greatest = self.rows.agg(F.min(key), F.max(key)).first()
-        keys = self.rows.select(key).where(F.col(key).between(least, greatest))
-        with overridden(other.sparkSession, _bloom_filter_settings(max(self.size, 1))):
-            return materialize(summary(other).join(keys, key, "left_semi"))
+        with overridden(self.rows.sparkSession, _bloom_filter_settings(self.size)):
+            return materialize(joined(self.rows.where(F.col(key).between(least, greatest))))
 
 
 class Tiles:
