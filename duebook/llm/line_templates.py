@@ -35,7 +35,8 @@ WILDCARD = "<*>"
 CELL_TOKENS = 1 << 19
 _LINE_COST = 16
 
-_PASSAGE_TEXTS = 2
+# Where a line stands, and how many tokens it and its text have.
+_LINE = ["document", "line_no", "n_tokens", "text_tokens"]
 
 _VARIABLE, _LETTER = 1, 2
 _BYTE_KINDS = np.array(
@@ -52,19 +53,23 @@ class TemplateRules:
     """How templates are formed, and when they count as recurring.
 
     A line's backbone is its `leading_tokens` and the share `similarity` of the others. A template
-    recurs if `min_documents` different texts have it. Copies of a whole text count once and are
-    treated alike, which leaves them to document deduplication. With `keep_first`, the text with
-    the least id keeps its first line of each template, so nothing vanishes from the corpus.
-
-    A passage, which is a line of over `passage_words` words, also recurs if just two different
-    texts have it word for word. It is then a template of its own.
+    recurs if `min_documents` different texts have it. Equal wording is stronger evidence: a line
+    that `min_verbatim` texts have word for word is a template of its own, whatever its length. With
+    `keep_first`, the text with the least id keeps its first line of each template, so nothing
+    vanishes from the corpus.
+
+    Copies of a whole text count once and are treated alike, which leaves them to document
+    deduplication. `spare_near_copies` leaves near copies to it too, instead of cutting them down to
+    stubs. A text is a near copy of another if the lines whose templates that other had first make
+    up over half of the words of each. Such texts lose no line to each other.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.6
     min_documents: int = 3
+    min_verbatim: int = 2
     keep_first: bool = True
-    passage_words: int = 50
+    spare_near_copies: bool = False
 
 
 class Templates(NamedTuple):
@@ -88,7 +93,7 @@ def _with_wildcards(tokens: pa.Array, bounds: np.ndarray, variable: np.ndarray)
 def _parse(documents: pa.Array, texts: pa.Array, rules: TemplateRules) -> workers.Columns:
     """The lines that have tokens, with single spaces and with the evident variables masked.
 
-    `passage` is a hash of a passage's words before the masking, and 0 for a shorter line.
+    `wording` is a hash of a line's words before the masking, and unlike that of any template.
     """
     lines, line_bounds = arrays.flatten(pc.split_pattern(texts, "\n"))
     tokens, bounds = arrays.split_words(lines)
@@ -97,17 +102,15 @@ def _parse(documents: pa.Array, texts: pa.Array, rules: TemplateRules) -> worker
     n_tokens = np.diff(bounds)
     has_words = arrays.sums(kinds == _LETTER, bounds) >= 2
     variable = (kinds & _VARIABLE > 0) & has_words.repeat(n_tokens)
-    filled, is_passage = n_tokens > 0, n_tokens > rules.passage_words
-    passage = np.zeros(len(lines), np.int64)
-    # No template has a tab, so none has the id of a passage.
-    wording = pc.binary_join(arrays.to_lists(tokens, bounds), "\t")
-    passage[is_passage] = _hashes(wording.filter(is_passage))
+    filled, text = n_tokens > 0, arrays.owners(line_bounds)
+    unmasked = pc.binary_join(arrays.to_lists(tokens, bounds), " ")
     return {
-        "document": documents.take(arrays.owners(line_bounds)[filled]),
+        "document": documents.take(text[filled]),
         "line_no": arrays.places(line_bounds)[filled],
         "n_tokens": n_tokens[filled],
+        "text_tokens": np.diff(bounds[line_bounds])[text[filled]],
         "line": _with_wildcards(tokens, bounds, variable).filter(filled),
-        "passage": passage[filled],
+        "wording": ~_hashes(unmasked.filter(filled)),
     }
 
 
@@ -129,14 +132,13 @@ def _holders(group: np.ndarray, text: np.ndarray) -> np.ndarray:
 
 
 def _mine_cell(cell: pa.RecordBatch, rules: TemplateRules) -> workers.Columns:
-    """Of the lines of some whole leaves, those that recur by their template or else `verbatim`."""
+    """Of the lines of some whole leaves, those whose template enough texts have to matter."""
     leaf = cell["leaf"].dictionary_encode().indices.to_numpy()
     text = cell["document"].field("text_hash").dictionary_encode().indices.to_numpy()
-    passage = cell["passage"].dictionary_encode().indices.to_numpy()
-    copied = (cell["passage"].to_numpy() != 0) & (_holders(passage, text) >= _PASSAGE_TEXTS)
+    fewest = min(rules.min_documents, rules.min_verbatim)
     # Most of the text lies in leaves that too few documents reach for a template to recur there.
-    shared = copied | (_holders(leaf, text) >= rules.min_documents)
-    cell, leaf, text, copied = cell.filter(shared), leaf[shared], text[shared], copied[shared]
+    shared = _holders(leaf, text) >= fewest
+    cell, leaf, text = cell.filter(shared), leaf[shared], text[shared]
 
     lines = cell["line"].dictionary_encode()
     line = lines.indices.to_numpy()
@@ -152,14 +154,14 @@ def _mine_cell(cell: pa.RecordBatch, rules: TemplateRules) -> workers.Columns:
     templates = _generalise(tokens, bounds, np.bincount(entry)[entry], rules).dictionary_encode()
 
     template = templates.indices.to_numpy()[line]
-    recurs = _holders(template, text) >= rules.min_documents
-    kept = recurs | copied
-    found, verbatim = cell.filter(kept), ~recurs[kept]
+    holders = _holders(template, text)
+    kept = holders >= fewest
+    found, verbatim = cell.filter(kept), holders[kept] < rules.min_documents
     named = _named(templates.dictionary, template[kept])
     return {
-        "document": found["document"],
-        "line_no": found["line_no"],
-        "template_id": np.where(verbatim, found["passage"].to_numpy(), named["template_id"]),
+        **{name: found[name] for name in _LINE},
+        "shape": named["template_id"],
+        "template_id": np.where(verbatim, found["wording"].to_numpy(), named["template_id"]),
         "template": pc.if_else(verbatim, found["line"], named["template"]),
         "verbatim": verbatim,
     }
@@ -200,16 +202,16 @@ def _mine_by_joins(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     schema = "line_id binary, template_id long, template string"
     templates = materialize(workers.map_batches(supported, generalise, schema))
     too_rare = (
-        lookup(lines.where(F.col("passage") != 0), templates, "line_id")
+        lookup(lines, templates, "line_id")
         .groupBy("template_id")
         .agg(F.count_distinct("document.text_hash").alias("texts"))
         .where(F.col("texts") < rules.min_documents)
     )
     verbatim = F.col("texts").isNotNull()
     return lookup(lines, lookup(templates, too_rare, "template_id", "left"), "line_id").select(
-        "document",
-        "line_no",
-        F.when(verbatim, F.col("passage")).otherwise(F.col("template_id")).alias("template_id"),
+        *_LINE,
+        F.col("template_id").alias("shape"),
+        F.when(verbatim, F.col("wording")).otherwise(F.col("template_id")).alias("template_id"),
         F.when(verbatim, F.col("line")).otherwise(F.col("template")).alias("template"),
         verbatim.alias("verbatim"),
     )
@@ -221,14 +223,16 @@ def _document() -> Column:
 
 
 def _mine(docs: DataFrame, rules: TemplateRules, cell_tokens: int) -> DataFrame:
-    """Stored `document`, `line_no`, `template_id` and `template` of all lines that may recur.
+    """The stored `_LINE`, `template_id` and `template` of all lines that may recur.
 
-    A passage whose template is too rare stands for itself, and is marked `verbatim`.
+    A line whose template is too rare stands for itself, and is marked `verbatim`. Its `shape` is
+    the id of its template all the same.
     """
     keyed = docs.select(_document().alias("doc_id"), "text")
-    place = f"document {keyed.schema['doc_id'].dataType.simpleString()}, line_no int"
+    document = keyed.schema["doc_id"].dataType.simpleString()
+    place = f"document {document}, line_no int, n_tokens int, text_tokens int"
     leaf = F.xxhash64("n_tokens", F.substring_index("line", " ", rules.leading_tokens))
-    schema = f"{place}, n_tokens int, line string, passage long"
+    schema = f"{place}, line string, wording long"
     parsed = workers.map_documents(keyed, partial(_parse, rules=rules), schema)
     lines = parsed.withColumn("leaf", leaf)
 
@@ -245,10 +249,10 @@ def _mine(docs: DataFrame, rules: TemplateRules, cell_tokens: int) -> DataFrame:
 
     small = lookup(lines, large, "leaf", "left_anti") if any_large else lines
     mined = workers.map_groups(
-        small.drop("n_tokens").withColumn("cell", F.pmod("leaf", F.lit(cells))),
+        small.withColumn("cell", F.pmod("leaf", F.lit(cells))),
         ["cell"],
         partial(_mine_cell, rules=rules),
-        f"{place}, template_id long, template string, verbatim boolean",
+        f"{place}, shape long, template_id long, template string, verbatim boolean",
     )
     mined = materialize(mined)
     if not any_large:
@@ -257,17 +261,48 @@ def _mine(docs: DataFrame, rules: TemplateRules, cell_tokens: int) -> DataFrame:
     return mined.unionByName(materialize(joined))
 
 
+def _earliest(*carried: str) -> Column:
+    """Aggregate: the `text_hash` of the document with the least id, and more of its first row."""
+    doc_id = F.col("document.id")
+    return F.min(F.struct(doc_id.isNull(), doc_id, "document.text_hash", *carried))
+
+
+def _families(mined: DataFrame) -> DataFrame:
+    """The stored `text_hash` of each near copy and each original, with its original's."""
+    lines = mined.select(*_LINE, "shape").distinct()
+    origins = mined.groupBy("shape").agg(_earliest("text_tokens").alias("origin"))
+    own, original = F.col("document.text_hash"), F.col("origin.text_hash")
+    return materialize(
+        lookup(lines, origins, "shape")
+        .where(own != original)
+        .groupBy("document", "text_tokens", "origin")
+        .agg(F.sum("n_tokens").alias("shared"))
+        .where(2 * F.col("shared") > F.greatest("text_tokens", "origin.text_tokens"))
+        .select(F.explode(F.array(own, original)).alias("text_hash"), original.alias("family"))
+        .groupBy("text_hash")
+        .agg(F.min("family").alias("family"))
+    )
+
+
+def _between_families(dropped: DataFrame, families: DataFrame) -> DataFrame:
+    """The `dropped` lines, less those whose `first` holder is of their own text's family."""
+    for side in ("document", "first"):
+        keyed = dropped.withColumn("text_hash", F.col(f"{side}.text_hash"))
+        dropped = lookup(keyed, families.toDF("text_hash", f"{side}_family"), "text_hash", "left")
+    is_inside = F.col("document_family") == F.col("first_family")
+    return dropped.where(~F.coalesce(is_inside, F.lit(False)))
+
+
 def find_templates(
     docs: DataFrame, rules: TemplateRules = TemplateRules(), cell_tokens: int = CELL_TOKENS
 ) -> Templates:
     """The recurring templates, as `template_id`, `template` and `documents`, and their lines."""
     mined = _mine(docs, rules, cell_tokens)
-    doc_id, text_hash = F.col("document.id"), F.col("document.text_hash")
-    earliest = F.struct(doc_id.isNull(), doc_id, text_hash.alias("text_hash"), "line_no")
-    needed = F.when(F.col("verbatim"), _PASSAGE_TEXTS).otherwise(rules.min_documents)
+    text_hash = F.col("document.text_hash")
+    needed = F.when(F.col("verbatim"), rules.min_verbatim).otherwise(rules.min_documents)
     catalog = materialize(
         mined.groupBy("template_id", "verbatim", text_hash)
-        .agg(F.min(earliest).alias("first"), F.max("template").alias("template"))
+        .agg(_earliest("line_no").alias("first"), F.max("template").alias("template"))
         .groupBy("template_id", "verbatim")
         .agg(
             F.max("template").alias("template"),
@@ -282,6 +317,8 @@ def find_templates(
         dropped = dropped.where(
             (text_hash != F.col("first.text_hash")) | (F.col("line_no") != F.col("first.line_no"))
         )
+    if rules.spare_near_copies:
+        dropped = _between_families(dropped, _families(mined))
     return Templates(catalog.drop("first"), dropped.select("document", "line_no", "template_id"))
 
 
@@ -294,8 +331,9 @@ def drop_template_lines(
     """Every row with its own columns, and with the lines of recurring templates out of `text`.
 
     Lines end at a line feed. Blank lines stay, a null text stays null, and a text that loses all
-    its lines becomes empty. Null ids count as greatest, and repeated rows get the same result.
-    `report_as` names a column to add or replace with the numbers, from 0, of the dropped lines.
+    its lines becomes empty. Null ids count as greatest, and repeated rows get the same result. An
+    empty table gives no rows. `report_as` names a column to add or replace with the numbers, from
+    0, of the dropped lines.
     """
     key, gone, lines = (unused_name(docs, name) for name in ("document", "gone", "lines"))
     by_document = (

@@ -36,16 +36,15 @@ def expected_texts(rows):
         return tuple(token if own >= needed else "<*>" for token, own in zip(line, supports))
 
     templates, holders = {line: template(line) for line in lines}, defaultdict(list)
-    passages = defaultdict(list)
+    wordings = defaultdict(list)
     for _, text in sorted(rows, key=lambda row: (row[0] is None, row[0])):
         for number, line in enumerate((text or "").split("\n")):
             if words_of(line):
                 holders[templates[masked(line)]].append((text, number))
-            if len(words_of(line)) > 50:
-                passages[tuple(words_of(line))].append((text, number))
+                wordings[tuple(words_of(line))].append((text, number))
     gone = {
         place
-        for found, needed in [(holders, 3), (passages, 2)]
+        for found, needed in [(holders, 3), (wordings, 2)]
         for places in found.values()
         if len({text for text, _ in places}) >= needed
         for place in set(places) - {places[0]}
@@ -65,7 +64,7 @@ def test_variable_fields_are_generalised_and_only_recurring_templates_go(spark):
             f"Posted by {name} in the {name}ville town forum",
             f"{number} | {number + 1}",
             "",
-            "only twice" if number < 2 else name,
+            f"only twice {number}" if number < 2 else name,
         ]
         for number, name in enumerate(names)
     ]
@@ -83,22 +82,37 @@ def test_variable_fields_are_generalised_and_only_recurring_templates_go(spark):
 
 
 @pytest.mark.parametrize("cell_tokens", [CELL_TOKENS, 100])
-def test_a_long_passage_recurs_from_two_texts_that_have_it_word_for_word(spark, cell_tokens):
+def test_a_line_of_any_length_recurs_if_two_texts_have_it_word_for_word(spark, cell_tokens):
     passage, short, dated, common = prose(1, 51), prose(2, 50), prose(3, 60), prose(4, 70)
     texts = [
-        [passage, short, f"{dated} 1999", f"{common} 1", f"{passage} 7"],
-        [short, passage, f"{dated} 2001", f"{common} 1", f"{passage} 7"],
+        [passage, short, f"{dated} 1999", f"{common} 1", f"{passage} 7", "Thanks"],
+        [short, passage, f"{dated} 2001", f"{common} 1", f"{passage} 7", "Thanks"],
         [f"{common} 2"],
         *[[prose(5, 80), prose(5, 80)]] * 2,
     ]
     docs = documents(spark, [(number, "\n".join(text)) for number, text in enumerate(texts)])
     found = find_templates(docs, cell_tokens=cell_tokens)
-    assert bag(found.dropped.select("document.id", "line_no")) == [(1, 1), (1, 3), (1, 4), (2, 0)]
+    gone = [(1, 0), (1, 1), (1, 3), (1, 4), (1, 5), (2, 0)]
+    assert bag(found.dropped.select("document.id", "line_no")) == gone
     assert bag(found.catalog.drop("template_id")) == bag(
-        [(passage, 2), (f"{passage} <*>", 2), (f"{common} <*>", 3)]
+        [(passage, 2), (short, 2), ("Thanks", 2), (f"{passage} <*>", 2), (f"{common} <*>", 3)]
     )
 
 
+def test_near_copies_can_be_spared_while_boilerplate_and_quotations_go(spark):
+    one, two, three, footer = prose(1, 60), prose(2, 60), prose(3, 20), "All rights reserved"
+    texts = [
+        [prose(4, 90), footer],
+        [f"{one} old", f"{two} old", three, footer],
+        [f"{one} new", f"{two} new", three, footer],
+        [f"{one} new", f"{two} newer", three],
+        [prose(5, 10), three],
+    ]
+    docs = documents(spark, [(number, "\n".join(text)) for number, text in enumerate(texts)])
+    found = find_templates(docs, TemplateRules(spare_near_copies=True))
+    assert bag(found.dropped.select("document.id", "line_no")) == [(1, 3), (2, 3), (4, 1)]
+
+
 def test_copies_of_a_whole_text_count_once(spark):
     docs = documents(spark, [(number, "the same\nwhole text") for number in range(5)])
     assert bag(drop_template_lines(docs)) == bag(docs)
