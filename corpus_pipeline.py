@@ -1,16 +1,17 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of `(spark, docs, sf_dir)` and works on all that the one before it kept.
-All but the last return the columns of the documents. Odd rows are treated as each operator says.
+All but the last return the columns of the documents. An empty table stays empty, ids may be null
+or repeated, and further columns pass through whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.llm.corpus import read_table
-from duebook.llm.fertility import drop_low_quality
+from duebook.llm.corpus import read_table, unused_name
+from duebook.llm.fertility import MIN_WORDS, drop_low_quality
 from duebook.llm.language import drop_unclear_language, fit_language_model
-from duebook.llm.line_templates import drop_template_lines
+from duebook.llm.line_templates import TemplateRules, drop_template_lines
 from duebook.llm.packing import pack_documents
 from duebook.llm.simhash import drop_near_duplicates
 from duebook.llm.vocabularies import tokenizer_file
@@ -19,31 +20,51 @@ from duebook.sources.scratch import scratch_path, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, and those that tokenise unlike their language."""
+    """Drop short and repetitive documents, and those that tokenise unlike their language.
+
+    Null and empty texts are short, and go. Repeated rows share their verdict.
+    """
     tune(spark)
     return drop_low_quality(docs)
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labels, and drop documents that are not mainly in one."""
+    """Learn the languages from the labels, and drop documents that are not mainly in one.
+
+    A text without letters goes. Without any label, or without `lang`, all other texts stay.
+    """
     return drop_unclear_language(docs, fit_language_model(docs))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take boilerplate lines out of the texts, and bring `n_chars` up to date."""
-    cleaned = drop_template_lines(docs)
+    """Take boilerplate lines out of the texts, and bring `n_chars` up to date.
+
+    Copies and near copies keep the lines that they share, or the next stage could not recognise
+    them. A text that this stage cuts below the quality rules' least length goes. Texts that lose no
+    line, null ones too, stay as they are.
+    """
+    gone = unused_name(docs, "gone")
+    shortened = drop_template_lines(docs, TemplateRules(spare_near_copies=True), report_as=gone)
+    is_long_enough = F.col("text").rlike(rf"\A(?:\s*+\S++){{{MIN_WORDS}}}")
+    cleaned = shortened.where((F.size(gone) == 0) | is_long_enough).drop(gone)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    One row stays of those that tie for it. Null and empty texts are copies of each other.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each piece of each document, with its sequence and its place there."""
+    """The token ids of each piece of each document, with its sequence and its place there.
+
+    A null or empty text is its end mark alone, and a repeated row is packed as often as it comes.
+    """
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 

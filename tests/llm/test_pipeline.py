@@ -8,7 +8,7 @@ from duebook.llm import byte_bpe
 from duebook.llm.corpus import read_table
 from duebook.llm.vocabularies import tokenizer_file
 from duebook.sources.scratch import materialize
-from tests.llm.samples import documents, odd_rows, prose
+from tests.llm.samples import bag, documents, odd_rows, prose
 
 SCHEMA = "doc_id long, text string, lang string"
 SYLLABLES = {
@@ -46,6 +46,22 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark):
     assert {piece.doc_id: piece.decoded.decode()[:-1] for piece in pieces} == texts
 
 
+def test_line_removal_hides_no_near_copy_and_leaves_no_stub(spark):
+    def text(number, ending):
+        return "\n".join(prose(10 * number + line, 150 + line) for line in range(4)) + ending
+
+    notice = prose(999, 30)
+    rows = [(number, text(number, " old")) for number in range(20)]
+    rows += [(100 + n, text(n, [" new", " old too", " old\nPS"][n % 3])) for n in range(20)]
+    rows += [(200, f"{prose(500, 70)}\n{notice}"), (201, f"{prose(501, 49)}\n{notice}")]
+    rows += [(202, f"{prose(502, 50)}\n{notice}"), (203, notice), (204, None)]
+    docs = documents(spark, rows)
+    alone = set(bag(corpus_pipeline.simhash_near_dedup(spark, docs, "").select("doc_id")))
+    cleaned = materialize(corpus_pipeline.line_dedup(spark, docs, ""))
+    kept = set(bag(corpus_pipeline.simhash_near_dedup(spark, cleaned, "").select("doc_id")))
+    assert kept == alone - {(201,), (203,)} and len(alone) < 28
+
+
 @pytest.mark.parametrize("rows", [[], [(*row, None) for row in odd_rows(2000)]])
 def test_odd_corpora_run_through(spark, tmp_path, rows):
     documents(spark, rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
