@@ -2,6 +2,9 @@
 
 Chains are ordered by falling length and their items by step. The items of one step are then a
 contiguous block, and the chains that go on are the start of the block before.
+
+The longest chain sets the number of steps, so long chains are cut into pieces. Transfer matrices
+give the exact messages at the cuts, after which each piece is a chain of its own.
 """
 
 from typing import NamedTuple
@@ -10,6 +13,11 @@ import numpy as np
 
 from duebook.llm.arrays import bounds_of, owners, places
 
+PIECE_ITEMS = 512
+
+# Transfer matrices cost the cube of the number of labels. Above this, the steps are cheaper.
+_MAX_TRANSFER_LABELS = 48
+
 
 class Posterior(NamedTuple):
     """Each item's probability of each label, and how often each pair of labels is expected."""
@@ -18,10 +26,9 @@ class Posterior(NamedTuple):
     transitions: np.ndarray
 
 
-def forward_backward(scores: np.ndarray, bounds: np.ndarray, transitions: np.ndarray) -> Posterior:
-    """The posterior for log `scores` by item and label, and log `transitions` by label and next."""
-    lengths = np.diff(bounds)
-    rank = np.argsort(np.argsort(-lengths, kind="stable"))
+def _in_lockstep(weights: np.ndarray, bounds: np.ndarray, passing: np.ndarray) -> Posterior:
+    """The posterior for positive `weights` by item and label, and `passing` by label and next."""
+    rank = np.argsort(np.argsort(-np.diff(bounds), kind="stable"))
     step = places(bounds)
     block_starts = bounds_of(np.bincount(step))
     row = block_starts[step] + rank[owners(bounds)]
@@ -31,10 +38,9 @@ def forward_backward(scores: np.ndarray, bounds: np.ndarray, transitions: np.nda
         before, start, end = block_starts[step - 1 : step + 2].tolist()
         return slice(before, before + end - start), slice(start, end)
 
-    evidence = np.empty_like(scores)
-    evidence[row] = np.exp(scores - scores.max(axis=1, keepdims=True))
-    passing = np.exp(transitions - transitions.max()).astype(scores.dtype)
-    total = np.ones((scores.shape[1], 1), scores.dtype)
+    evidence = np.empty_like(weights)
+    evidence[row] = weights
+    total = np.ones((weights.shape[1], 1), weights.dtype)
 
     # Every message is rescaled to sum to one, so chains of any length stay in range.
     forward, scale = evidence.copy(), evidence @ total
@@ -45,10 +51,64 @@ def forward_backward(scores: np.ndarray, bounds: np.ndarray, transitions: np.nda
         forward[here] = message / scale[here]
 
     evidence /= scale
-    backward, pairs = np.ones_like(scores), np.zeros_like(transitions)
+    backward, pairs = np.ones_like(weights), np.zeros_like(passing)
     for before, here in map(blocks, reversed(later_steps)):
         message = evidence[here] * backward[here]
         backward[before] = message @ passing.T
         pairs += forward[before].T @ message
     forward *= backward
     return Posterior(forward[row], pairs * passing)
+
+
+def _transfers(
+    weights: np.ndarray, starts: np.ndarray, ends: np.ndarray, passing: np.ndarray
+) -> np.ndarray:
+    """For each piece, the relative weight of all labellings by their first and their last label."""
+    transfers = np.eye(len(passing)) * weights[starts, None]
+    for step in range(1, (ends - starts).max()):
+        going = np.flatnonzero(starts + step < ends)
+        longer = transfers[going] @ passing * weights[starts[going] + step, None]
+        transfers[going] = longer / longer.sum(axis=(1, 2), keepdims=True)
+    return transfers
+
+
+def _bridge_cuts(
+    weights: np.ndarray, pieces: np.ndarray, continues: np.ndarray, passing: np.ndarray
+) -> np.ndarray:
+    """Multiply the message across each cut into the `weights` of the item that it reaches.
+
+    `continues` marks the pieces that follow a cut. Returns the pairs of labels expected at cuts.
+    """
+    chosen = np.flatnonzero(continues | np.roll(continues, -1))
+    starts, cuts = pieces[chosen], np.flatnonzero(continues[chosen])
+    transfers = _transfers(weights, starts, pieces[chosen + 1], passing)
+    entering, leaving = np.ones((2, len(chosen), len(passing)))
+    behind, pairs = {}, np.zeros_like(passing)
+    for piece in cuts:
+        reached = entering[piece - 1] @ transfers[piece - 1]
+        behind[piece] = reached / reached.sum()
+        entering[piece] = behind[piece] @ passing
+    for piece in cuts[::-1]:
+        ahead = transfers[piece] @ leaving[piece]
+        leaving[piece - 1] = passing @ ahead / ahead.sum()
+        across = np.outer(behind[piece], ahead) * passing
+        pairs += across / across.sum()
+    weights[starts[cuts]] *= entering[cuts]
+    weights[starts[cuts] - 1] *= leaving[cuts - 1]
+    return pairs
+
+
+def forward_backward(
+    scores: np.ndarray, bounds: np.ndarray, transitions: np.ndarray, piece_items: int = PIECE_ITEMS
+) -> Posterior:
+    """The posterior for log `scores` by item and label, and log `transitions` by label and next."""
+    weights = np.exp(scores - scores.max(axis=1, keepdims=True))
+    passing = np.exp(transitions - transitions.max()).astype(scores.dtype)
+    if np.diff(bounds).max(initial=0) <= piece_items or len(passing) > _MAX_TRANSFER_LABELS:
+        return _in_lockstep(weights, bounds, passing)
+    step = places(bounds)
+    starts = np.flatnonzero(step % piece_items == 0)
+    pieces = np.append(starts, len(step))
+    at_cuts = _bridge_cuts(weights, pieces, step[starts] > 0, passing.astype(np.float64))
+    labels, inside = _in_lockstep(weights, pieces, passing)
+    return Posterior(labels, inside + at_cuts)

@@ -13,13 +13,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.llm import arrays, workers
 from duebook.llm.chain_crf import forward_backward
-from duebook.llm.corpus import whole_text
+from duebook.llm.corpus import shuffle_partitions, whole_text
 from duebook.llm.scripts import script_numbers
+from duebook.operators.joins import StaticSide
 from duebook.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -35,9 +36,12 @@ _LEXICON_WORDS = 2000
 _MEAN_RUN = 24
 _CHAIN_WORDS = 64
 _CHAINS_PER_STEP = 64
-_EPOCHS = 2
 _LEARNING_RATE = 0.3
 
+# A small sample is gone through more often, within these limits, to make up so many steps.
+_EPOCHS = (2, 16)
+_STEPS = 16
+
 _PREDICTION = (
     "lang_pred string, score double, "
     "spans array<struct<first_word: int, last_word: int, lang: string>>"
@@ -45,15 +49,14 @@ _PREDICTION = (
 
 
 class TrainingSample(NamedTuple):
-    """The bound on what is learnt from: one excerpt each of so many documents.
+    """The bound on what is learnt from: so many whole `documents`, shared equally among all labels.
 
-    They are drawn by hash, in equal numbers from the `languages` most frequent labels. Copies of a
-    text count once, and a label with too few different texts gives all that it has.
+    However many labels there are, each gets at least `per_label`. Texts are drawn by hash, copies
+    count once, and a label with too few different texts gives all that it has.
     """
 
-    documents: int = 4000
-    excerpt_chars: int = 500
-    languages: int = 128
+    documents: int = 2000
+    per_label: int = 20
 
 
 class _Features(NamedTuple):
@@ -185,7 +188,8 @@ def _train(texts: list[str], labels: list[str]) -> LanguageModel:
     parameters = [model.gram_weights, model.lexicon_weights, model.transitions]
     squares = [np.full_like(weights, 1e-2) for weights in parameters]
     random, at_once = np.random.default_rng(0), _CHAIN_WORDS * _CHAINS_PER_STEP
-    order = np.concatenate([_spliced(bounds, random) for _ in range(_EPOCHS)])
+    epochs = np.clip(_STEPS * at_once // max(len(word), 1), *_EPOCHS)
+    order = np.concatenate([_spliced(bounds, random) for _ in range(epochs)])
     for chosen in (order[start : start + at_once] for start in range(0, len(order), at_once)):
         grams, listings = all_grams.take(word[chosen]), all_listings[word[chosen]]
         chains = np.append(np.arange(0, len(chosen), _CHAIN_WORDS), len(chosen))
@@ -194,43 +198,37 @@ def _train(texts: list[str], labels: list[str]) -> LanguageModel:
         observed = np.eye(len(languages))[truth[chosen]]
         follows = np.flatnonzero(arrays.places(chains))
         errors = observed - expected.labels
-        by_gram = [
-            np.bincount(grams.ids, error.repeat(np.diff(grams.bounds)), 1 << _FEATURE_BITS)
-            for error in errors.T
-        ]
+        used, feature = np.unique(grams.ids, return_inverse=True)
+        by_gram = [np.bincount(feature, error.repeat(np.diff(grams.bounds))) for error in errors.T]
         by_transition = observed[follows - 1].T @ observed[follows] - expected.transitions
         gradients = [np.stack(by_gram, dtype=np.float32), listings.T @ errors, by_transition]
-        for weights, square, gradient in zip(parameters, squares, gradients):
-            square += gradient**2
-            weights += _LEARNING_RATE * gradient / np.sqrt(square)
+        columns = [used, slice(None), slice(None)]
+        for weights, square, gradient, at in zip(parameters, squares, gradients, columns):
+            square[:, at] += gradient**2
+            weights[:, at] += _LEARNING_RATE * gradient / np.sqrt(square[:, at])
     return model
 
 
-def _excerpts(labelled: DataFrame, sample: TrainingSample) -> list:
-    """The training sample, as rows of `lang` and `excerpt`. It depends only on labels and texts."""
-    labelled = labelled.withColumn("draw", F.xxhash64("text"))
-    texts = materialize(labelled.groupBy("lang", "draw").count())
-    sizes = texts.groupBy("lang").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), "lang")
-    labels = [size.lang for size in sizes.take(sample.languages)]
-    if not labels:
-        return []
-    quota = max(sample.documents // len(labels), 1)
-    last_draws = [
-        texts.where(F.col("lang") == label).orderBy("draw").take(quota)[-1].draw for label in labels
-    ]
-    last_draw = F.try_element_at(F.map_from_arrays(F.lit(labels), F.lit(last_draws)), "lang")
-    slack = F.greatest(F.length("text") - sample.excerpt_chars, F.lit(0))
-    excerpt = F.substr("text", F.pmod(F.hash("text"), slack + 1) + 1, F.lit(sample.excerpt_chars))
-    drawn = labelled.where(F.col("draw") <= last_draw)
-    excerpts = drawn.select("lang", "draw", excerpt.alias("excerpt")).distinct().drop("draw")
-    return excerpts.orderBy(F.xxhash64("excerpt"), "lang").take(quota * len(labels))
+def _training_rows(labelled: DataFrame, sample: TrainingSample) -> list:
+    """The sample, as rows of `lang` and `text`. It depends only on labels and texts."""
+    labelled = labelled.select("lang", F.xxhash64("lang", "text").alias("draw"), "text")
+    draws = materialize(labelled.select("lang", "draw").distinct())
+    labels = draws.select("lang").distinct().count()
+    quota = max(sample.documents // max(labels, 1), sample.per_label)
+    # The least draws are picked from slices of a label first, so that no task sorts all of it.
+    for group in (["lang", F.pmod("draw", F.lit(shuffle_partitions(draws)))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
+        draws = draws.withColumn("place", place).where(F.col("place") <= quota)
+    drawn = StaticSide(draws.select("draw")).lookup(labelled, "draw").distinct()
+    return sorted(drawn.collect())
 
 
 def fit_language_model(docs: DataFrame, sample: TrainingSample = TrainingSample()) -> LanguageModel:
-    """Learn from `text` and non-null `lang`. Without any label, the only language is `und`."""
-    labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
-    excerpts = _excerpts(labelled.where(F.col("lang").isNotNull()), sample)
-    return _train([row.excerpt for row in excerpts], [row.lang for row in excerpts])
+    """Learn every non-null `lang` from its texts. Without any, the only language is `und`."""
+    label = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    labelled = docs.select(label.cast("string").alias("lang"), whole_text().alias("text"))
+    rows = _training_rows(labelled.where(F.col("lang").isNotNull()), sample)
+    return _train([row.text for row in rows], [row.lang for row in rows])
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
@@ -247,7 +245,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text is looked at, so null or repeated ids and other columns do not matter. A span runs
     from `first_word` to `last_word`, counted from 0. A null text, or one without letters, is `und`
-    with score 0. Of languages that tie, the alphabetically first wins.
+    with score 0. Of languages that tie, the alphabetically first wins. An empty table gives no
+    rows.
     """
     predicted = docs.select("doc_id", _prediction(docs.sparkSession, model).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")

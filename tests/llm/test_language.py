@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from duebook.llm import jobs, language
@@ -26,7 +27,8 @@ def model(spark):
     return language.fit_language_model(documents(spark, rows + unusable, SCHEMA))
 
 
-def test_forward_backward_equals_the_sum_over_all_labellings():
+@pytest.mark.parametrize("piece_items", [1, 2, 3, 100])
+def test_forward_backward_equals_the_sum_over_all_labellings(piece_items):
     random = np.random.default_rng(0)
     bounds = np.array([0, 3, 3, 4, 9, 11])
     scores, transitions = 3 * random.normal(size=(11, 3)), random.normal(size=(3, 3))
@@ -38,7 +40,7 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
         for path, chance in zip(paths, weights / weights.sum()):
             labels[items, path] += chance
             np.add.at(pairs, (path[:-1], path[1:]), chance)
-    posterior = forward_backward(scores, bounds, transitions)
+    posterior = forward_backward(scores, bounds, transitions, piece_items)
     assert np.allclose(posterior.labels, labels) and np.allclose(posterior.transitions, pairs)
 
 
@@ -54,11 +56,45 @@ def test_every_label_fills_its_quota_however_many_copies_it_has(spark):
     texts += [(speak("cc", 1, 20), "cc")]
     docs = documents(spark, [(number, *text) for number, text in enumerate(texts)], SCHEMA)
     sample = language.TrainingSample(documents=60)
-    drawn = Counter(row.lang for row in language._excerpts(docs, sample))
+    drawn = Counter(row.lang for row in language._training_rows(docs, sample))
     assert drawn == {"aa": 20, "bb": 20, "cc": 2}
     assert language.fit_language_model(docs, sample).languages == list(SYLLABLES)
 
 
+def test_every_label_is_learnt_from_whole_texts_however_many_there_are(spark):
+    def sentence(number, seed):
+        return prose(seed, 20, " ".join(chr(0x4E00 + 3 * number + step) for step in range(3)))
+
+    # What tells the languages apart comes only after a long stretch without letters.
+    rows = [
+        (number, "0 " * 1000 + sentence(number, seed), f"l{number}")
+        for number in range(130)
+        for seed in range(3)
+    ]
+    sample = language.TrainingSample(documents=100, per_label=2)
+    many = language.fit_language_model(documents(spark, rows, SCHEMA), sample)
+    predicted = many.predict(pa.array([sentence(number, 9) for number in range(130)]))
+    assert predicted["lang_pred"].to_pylist() == [f"l{number}" for number in range(130)]
+    assert predicted["score"].min() >= language.MIN_SCORE
+
+
+def test_a_score_is_the_share_of_letters_expected_over_all_labellings(spark, model):
+    words = pa.array(["xq", "kaber", "zulo", "w"])
+    scores = model.scores(language._gram_features(words), model.listings(words)).astype(float)
+    votes, letters = np.zeros(3), [len(word) for word in words.to_pylist()]
+    for path in map(np.array, product(range(3), repeat=4)):
+        weight = np.exp(scores[range(4), path].sum() + model.transitions[path[:-1], path[1:]].sum())
+        np.add.at(votes, path, weight * np.array(letters))
+    docs = documents(spark, [(1, "Xq, 12 ka-ber ZULO w!")])
+    (row,) = language.identify_languages(docs, model).collect()
+    assert row.lang_pred == model.languages[votes.argmax()]
+    assert row.score == pytest.approx(votes.max() / votes.sum(), rel=1e-4)
+
+
+def test_a_table_without_the_label_column_has_no_labels(spark):
+    assert language.fit_language_model(documents(spark, [(1, "some text")])).languages == ["und"]
+
+
 def test_words_of_code_switched_text_are_labelled_to_the_end(spark, model):
     text = " ".join([speak("aa", 100, 10), "42", speak("cc", 101, 5), speak("bb", 102, 20_000)])
     mislabelled = documents(spark, [(1, text, "aa")], SCHEMA)
