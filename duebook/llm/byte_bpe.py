@@ -146,7 +146,8 @@ def encode(docs: DataFrame, ranks_file: Path | str) -> DataFrame:
     """`doc_id`, `n_tokens` and `ids` (little-endian 32-bit integers) of each row.
 
     The strings of special tokens are ordinary text. A null or empty text has no ids. Rows are
-    encoded independently, so null and repeated ids pass through. Other columns are ignored.
+    encoded independently, so null and repeated ids pass through and an empty table stays empty.
+    Other columns are ignored.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(SegmentTreeEncoder(ranks_file))
 

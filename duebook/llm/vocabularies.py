@@ -3,12 +3,13 @@
 import base64
 import json
 import os
-from functools import cached_property
+import re
+import sys
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 
 from duebook.llm.arrays import bounds_of, flatten, raw_bytes, to_binaries, to_lists
@@ -50,9 +51,39 @@ def read_ranks(path: Path | str) -> dict[bytes, int]:
     }
 
 
+def _ranges(character_class: str) -> str:
+    """The code points that tiktoken's matcher has in a class, as ranges to put in brackets."""
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding(
+        "", pat_str=character_class, mergeable_ranks=single_bytes, special_tokens={}
+    )
+    everything = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes()
+    matched = bytes(matcher.encode_ordinary(everything.decode("utf-32-le"))).decode()
+    members = np.frombuffer(matched.encode("utf-32-le"), "<u4")
+    runs = np.split(members, np.flatnonzero(np.diff(members) > 1) + 1)
+    return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
+
+
+@cache
+def _splitter() -> re.Pattern:
+    """The split pattern with its classes spelt out, as each library has its own Unicode version."""
+    letters, numbers, spaces = map(_ranges, (r"\p{L}", r"\p{N}", r"\s"))
+    classes = {
+        r"[^\s\p{L}\p{N}]": f"[^{spaces}{letters}{numbers}]",
+        r"\p{L}": f"[{letters}]",
+        r"\p{N}": f"[{numbers}]",
+        r"\s": f"[{spaces}]",
+        r"\S": f"[^{spaces}]",
+    }
+    pattern = SPLIT_PATTERN
+    for name, spelt in classes.items():
+        pattern = pattern.replace(name, spelt)
+    return re.compile(pattern)
+
+
 def split_pieces(texts: list[str]) -> list[str]:
     """The matches of the split pattern in all the texts."""
-    split = regex.compile(SPLIT_PATTERN).findall
+    split = _splitter().findall
     return [piece for text in texts for piece in split(text)]
 
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from duebook.llm import byte_bpe, jobs
 from duebook.llm.corpus import read_table
-from duebook.llm.vocabularies import SPLIT_PATTERN, read_ranks, tokenizer_file
+from duebook.llm.vocabularies import SPLIT_PATTERN, read_ranks, split_pieces, tokenizer_file
 from tests.llm.samples import bag, documents, odd_rows
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -42,6 +42,16 @@ def test_cutting_texts_into_words_changes_no_id(encode, expected_ids, texts):
     assert encode(texts) == [expected_ids(text) for text in texts]
 
 
+def test_every_code_point_is_split_as_the_library_splits_it(expected_ids):
+    # The ending stays whole after a letter or a number, and loses its apostrophe after a symbol.
+    points = [*range(0xD800), *range(0xE000, 0x110000)]
+    text = "".join(f"{chr(point)}'s" for point in points)
+    ranks = read_ranks(tokenizer_file(RANKS_FILE))
+    merger = tiktoken.Encoding("", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+    ids = [id_ for piece in split_pieces([text]) for id_ in merger.encode_ordinary(piece)]
+    assert np.array_equal(ids, np.frombuffer(expected_ids(text), "<u4"))
+
+
 @pytest.mark.parametrize("pieces", [3, 3000])
 def test_equal_ranks_merge_from_the_left_alone_and_in_lockstep(encode, expected_ids, pieces):
     draw = random.Random(pieces)
