@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions import ColumnLike
-from duebook.llm.corpus import whole_text
+from duebook.llm.corpus import shuffle_partitions, whole_text
 from duebook.operators.joins import lookup
 from duebook.operators.ordering import SlicedGroups
 from duebook.sources.scratch import materialize
@@ -20,6 +20,9 @@ _MARKER_TAIL = r"(\\*+(?:turn|text|/turn)>)"
 # No row of the result is much longer than this, unless a single turn is.
 PART_CHARS = 1 << 20
 
+# Examples that amount to more than so many full parts are dealt out among tasks.
+_PARTS_PER_LANE = 16
+
 _TURN_ORDER = ["is_unnumbered", "turn", "role", "text"]
 
 
@@ -77,7 +80,8 @@ def _single_parts(turns: DataFrame) -> DataFrame:
     """Conversations that fit one row; their text is shuffled once."""
     parts = _parts(turns.withColumn("in_last_part", F.lit(True)), ["conv_id"])
     zero, stops = F.lit(0).cast("long"), F.size("stops").cast("long")
-    return parts.withColumns({"part": zero, "first_example": zero, "n_examples": stops})
+    numbered = parts.withColumns({"part": zero, "first_example": zero, "n_examples": stops})
+    return numbered.withColumns({"lanes": zero + 1, "lane": zero})
 
 
 def _several_parts(turns: DataFrame, sizes: DataFrame, part_chars: int) -> DataFrame:
@@ -101,6 +105,15 @@ def _several_parts(turns: DataFrame, sizes: DataFrame, part_chars: int) -> DataF
     return numbered.select("conversation.conv_id", "*").drop("conversation", "block")
 
 
+def _in_lanes(parts: DataFrame, lane_chars: int) -> DataFrame:
+    """Each part once for each of its `lanes`, which share out its examples among many tasks."""
+    tasks, examples = shuffle_partitions(parts), F.col("n_examples") - F.col("first_example")
+    lanes = F.least(F.ceil(examples * F.length("text") / lane_chars), examples, F.lit(8 * tasks))
+    lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    repeated = parts.withColumn("lanes", lanes).withColumn("lane", lane)
+    return repeated.repartition(tasks, "conv_id", "part", "lane")
+
+
 def prefix_target_examples(
     conversations: DataFrame, reply_role: str = "assistant", part_chars: int = PART_CHARS
 ) -> DataFrame:
@@ -114,7 +127,8 @@ def prefix_target_examples(
     `has_reply` marks the rows that end in their example's reply. A conversation that ends without a
     reply gets a last example with nothing to train on, so that no turn is lost. Null roles and
     texts are empty. Turns without a number come last, ties go by role and then text, and a
-    repeated row is a further turn. The rows with a null `conv_id` are one conversation.
+    repeated row is a further turn. The rows with a null `conv_id` are one conversation. An empty
+    table gives no rows.
     """
     turns = conversations.select(
         "conv_id",
@@ -124,17 +138,22 @@ def prefix_target_examples(
         whole_text("role").alias("role"),
         whole_text().alias("text"),
     ).withColumns({"is_reply": F.col("role") == reply_role, "chars": F.length(_formatted())})
-    sizes = turns.groupBy("conversation").agg(F.sum("chars").alias("total_chars"))
-    long = materialize(sizes.where(F.col("total_chars") > part_chars))
+    lane_chars, total_chars = part_chars * _PARTS_PER_LANE, F.col("total_chars")
+    sizes = turns.groupBy("conversation").agg(
+        F.sum("chars").alias("total_chars"), F.count_if("is_reply").alias("replies")
+    )
+    is_long = (total_chars > part_chars) | (F.col("replies") > lane_chars / total_chars)
+    long = materialize(sizes.where(is_long).drop("replies"))
     if long.isEmpty():
         parts = _single_parts(turns)
     else:
-        parts = _single_parts(lookup(turns, long, "conversation", "left_anti")).unionByName(
-            _several_parts(lookup(turns, long, "conversation", "left_semi"), long, part_chars)
-        )
+        cut = _several_parts(lookup(turns, long, "conversation", "left_semi"), long, part_chars)
+        whole = _single_parts(lookup(turns, long, "conversation", "left_anti"))
+        parts = whole.unionByName(_in_lanes(cut, lane_chars))
 
     # A part is the end of the examples that stop in it, and context for all later ones.
-    example = F.explode(F.sequence("first_example", F.col("n_examples") - 1))
+    first = F.col("first_example") + F.col("lane")
+    example = F.explode(F.sequence(first, F.col("n_examples") - 1, "lanes"))
     stop = F.get("stops", (F.col("example") - F.col("first_example")).cast("int"))
     has_reply, reply_end = stop["reply_chars"].isNotNull(), stop["end"] - len(CLOSE)
     return parts.withColumn("example", example).select(
