@@ -72,7 +72,7 @@ def _mixed(numbers: np.ndarray) -> np.ndarray:
 
 
 class _WordSpans:
-    """Spans of a buffer, each in some `text`. Equal bytes in different texts are different words."""
+    """Spans of a buffer, each in some `text`. Equal bytes in two texts are different words."""
 
     def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, text: np.ndarray):
         lengths = ends - starts

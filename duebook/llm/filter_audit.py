@@ -72,7 +72,8 @@ def failure_patterns(
     The set has a bit for each filter, the lowest for the first. A null condition does not hold. A
     document with several labels has whatever one of them says, and one without has nothing.
     """
-    bits = [F.when(F.expr(test), 1 << bit).otherwise(0) for bit, test in enumerate(filters.values())]
+    tests = enumerate(filters.values())
+    bits = [F.when(F.expr(test), 1 << bit).otherwise(0) for bit, test in tests]
     judged = measured.select("doc_id", "part", sum(bits).alias("failed"))
     if losses:
         said = [F.bool_or(F.expr(test)).alias(name) for name, test in losses.items()]

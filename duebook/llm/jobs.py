@@ -140,7 +140,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What five quality filters remove from each source in each order, and which labels are lost."""
+    """What five quality filters remove from each source in each order, and the labels lost."""
     return audit_filters(read_table(spark, data_dir), read_table(spark, data_dir, "labels"))
 
 
