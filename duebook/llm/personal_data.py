@@ -210,7 +210,7 @@ def _revealing_terms(docs: DataFrame, found: DataFrame, rules: DisclosureRules)
     return lookup(terms, stems, "stem", "left").fillna(True).drop("stem")
 
 
-def _findings(docs: DataFrame, rules: DisclosureRules) -> DataFrame:
+def _findings(docs: DataFrame, rules: DisclosureRules) -> StaticSide:
     """Each `text_hash` with something to hide, and its revealing `terms` in ascending order."""
     found = _text_contexts(docs, rules)
     revealing = StaticSide(_revealing_terms(docs, found, rules))
@@ -221,7 +221,7 @@ def _findings(docs: DataFrame, rules: DisclosureRules) -> DataFrame:
     )
     hits = lookup(revealing.prefilter(held, "term"), revealing.rows, "term")
     term = F.when(F.col("term").isNotNull(), F.struct("term", "has_safe_stem"))
-    return materialize(
+    return StaticSide(
         hits.unionByName(found.select("text_hash"), allowMissingColumns=True)
         .groupBy("text_hash")
         .agg(F.sort_array(F.collect_set(term)).alias("terms"))
@@ -257,12 +257,19 @@ def _all_spans(text: Column, revealing: Column, rules: DisclosureRules) -> Colum
 
 
 def _with_spans(docs: DataFrame, name: str, rules: DisclosureRules) -> DataFrame:
-    key, terms = unused_name(docs, "text_hash"), unused_name(docs, "terms")
-    findings = _findings(docs, rules).toDF(key, terms)
-    marked = lookup(docs.withColumn(key, F.xxhash64(whole_text())), findings, key, "left")
-    spans = let(whole_text(), F.col(terms), then=lambda *own: _all_spans(*own, rules))
-    found = F.when(F.col(terms).isNotNull(), spans).otherwise(F.array())
-    return marked.withColumn(name, found).drop(key, terms)
+    """The rows with their spans. Only the texts with findings are shuffled to work those out."""
+    key, digest = unused_name(docs, "digest"), F.unhex(F.sha2(whole_text(), 256))
+    texts = docs.select(F.xxhash64(whole_text()).alias("text_hash"), "text").distinct()
+    spans = let(whole_text(), F.col("terms"), then=lambda *own: _all_spans(*own, rules))
+
+    def located(findings: DataFrame) -> DataFrame:
+        # A row of findings can be as long as its text, so no number of them is safe to broadcast.
+        matched = texts.join(findings.hint("merge"), "text_hash")
+        return matched.select(digest.alias(key), spans.alias(name))
+
+    by_text = _findings(docs, rules).filtering("text_hash", located)
+    marked = lookup(docs.withColumn(key, digest), by_text.hint("merge"), key, "left")
+    return marked.withColumn(name, F.coalesce(name, F.array())).drop(key)
 
 
 def find_personal_data(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> DataFrame:
