@@ -71,7 +71,7 @@ def _content() -> Column:
 
 
 def _arrival_key(account: str) -> Column:
-    """Leads to the components that an unknown customer's instruments would join once they exist."""
+    """Leads to an unknown customer's instruments, and to the components that these would join."""
     return F.xxhash64(F.lit("arrival"), account)
 
 
@@ -92,7 +92,8 @@ def list_keys(records: DataFrame) -> DataFrame:
     held = records.withColumn("key", F.explode(F.transform("identifiers", lambda i: F.xxhash64(i))))
     exists = F.col("component_id").isNotNull()
     identifiers = held.where(exists).select("key", "whole").distinct()
-    awaited = lookup(held.where(~exists).select("key", "account"), identifiers, "key")
+    waiting = held.where(~exists).select("key", "account", "whole")
+    awaited = waiting.unionByName(lookup(waiting.drop("whole"), identifiers, "key"))
     arrivals = awaited.select(_arrival_key("account").alias("key"), "whole").distinct()
     keys = names.unionByName(identifiers.union(arrivals), allowMissingColumns=True)
     return clustered(keys, ["key", "whole"])
