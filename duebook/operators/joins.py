@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.session import overridden
 from duebook.sources.scratch import materialize
 
 # Puts each of some rows beside its row of a table.
@@ -25,11 +24,13 @@ TILE_ROWS = 512
 # A table of keys, at some 130 bytes a row, is broadcast up to this many rows.
 BROADCAST_ROWS = 200_000
 
-# Beyond that, keys go into a Bloom filter of so many bits each, but of no more than 64 MB in all.
-# With less than two bits for a key it would stop too few rows to pay.
-_FILTER_BITS_PER_KEY = 12
-_MAX_FILTER_BITS = 1 << 29
-_MAX_FILTER_KEYS = _MAX_FILTER_BITS // 2
+# More keys go into a Bloom filter. A key sets a few bits of one 64-bit word, and a row holds a
+# block of words. The filter has at most `BROADCAST_ROWS` rows, some 60 MB, so beyond 25 million
+# keys its words fill up. With too many keys in each it would stop too few rows to pay.
+_BITS_SET_PER_KEY = 4
+_BLOCK_WORDS = 32
+_KEYS_PER_WORD = 4
+_MAX_KEYS_PER_WORD = 32
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -78,18 +79,28 @@ class HotKeys:
         return lookup(salted, repeated, [self.key, "salt"], how).drop("salt")
 
 
-def _bloom_filter_settings(keys: int) -> dict[str, int]:
-    """Settings under which Spark filters a join's other side by so many keys, whatever its size."""
-    bits = min(keys * _FILTER_BITS_PER_KEY, _MAX_FILTER_BITS)
-    values = {
-        "creationSideThreshold": 1 << 62,
-        "applicationSideScanSizeThreshold": 0,
-        "expectedNumItems": keys,
-        "maxNumItems": _MAX_FILTER_KEYS,
-        "numBits": bits,
-        "maxNumBits": _MAX_FILTER_BITS,
-    }
-    return {f"spark.sql.optimizer.runtime.bloomFilter.{name}": to for name, to in values.items()}
+def _bloom_bits(key: Column, blocks: int) -> tuple[Column, Column, Column]:
+    """The block and the word of a Bloom filter that a key falls into, and its bits in that word."""
+    hashed = F.xxhash64(key)
+    digits = [F.shiftright(hashed, 6 * n).bitwiseAND(63) for n in range(_BITS_SET_PER_KEY + 1)]
+    word, *places = (digit.cast("int") for digit in digits)
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    block = F.shiftrightunsigned(hashed, 6 * len(digits)) % blocks
+    return block, word % _BLOCK_WORDS, reduce(lambda one, other: one.bitwiseOR(other), bits)
+
+
+def _bloom_filter(rows: DataFrame, key: str, blocks: int) -> DataFrame:
+    """The `bloom_words` of each `bloom_block` that a key falls into. Many tasks build them."""
+    block, word, mask = _bloom_bits(F.col(key), blocks)
+    filled = (
+        rows.groupBy(block.alias("bloom_block"), word.alias("word"))
+        .agg(F.bit_or(mask).alias("bits"))
+        .groupBy("bloom_block")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("filled"))
+    )
+    numbers = F.sequence(F.lit(0), F.lit(_BLOCK_WORDS - 1))
+    words = F.transform(numbers, lambda number: F.try_element_at("filled", number))
+    return filled.select("bloom_block", words.alias("bloom_words"))
 
 
 class StaticSide:
@@ -116,29 +127,19 @@ class StaticSide:
             return other.join(F.broadcast(self.rows.select(on)), on, "left_semi")
         return other
 
-    def summarise(
-        self, other: DataFrame, key: str, summary: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """The `summary` of `other`, which groups by `key`, for at least the keys stored here.
-
-        Rows with other keys are dropped as they are read. If the keys are too many to broadcast,
-        Spark's runtime Bloom filter does that, and an exact join removes what slips through.
-        """
-        if self.is_small or self.size > _MAX_FILTER_KEYS:
-            return summary(self.prefilter(other, key))
-        return self.filtering(key, lambda keys: summary(other).join(keys, key, "left_semi"))
-
-    def filtering(self, key: str, joined: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Store what `joined` makes of these rows by a join on `key`.
+    def sift(self, other: DataFrame, key: str) -> DataFrame:
+        """Like `prefilter`, but keys that cannot be broadcast are sent as a Bloom filter instead.
 
-        The other side of that join passes a Bloom filter of the keys before it is shuffled.
+        A few rows that cannot join get through that. Building it shuffles the keys, so it is for an
+        `other` that dwarfs them.
         """
-        if not 0 < self.size <= _MAX_FILTER_KEYS:
-            return materialize(joined(self.rows if self.size else self.rows.limit(0)))
-        # Spark builds a filter only from a side with a condition. This one also lets scans skip.
-        least, greatest = self.rows.agg(F.min(key), F.max(key)).first()
-        with overridden(self.rows.sparkSession, _bloom_filter_settings(self.size)):
-            return materialize(joined(self.rows.where(F.col(key).between(least, greatest))))
+        if self.is_small or self.size > BROADCAST_ROWS * _BLOCK_WORDS * _MAX_KEYS_PER_WORD:
+            return self.prefilter(other, key)
+        blocks = min(self.size // (_KEYS_PER_WORD * _BLOCK_WORDS) + 1, BROADCAST_ROWS)
+        block, word, mask = _bloom_bits(F.col(key).cast(self.rows.schema[key].dataType), blocks)
+        has_bits = F.get("bloom_words", word).bitwiseAND(mask) == mask
+        bloom = F.broadcast(_bloom_filter(self.rows, key, blocks))
+        return other.join(bloom, (block == F.col("bloom_block")) & has_bits, "left_semi")
 
 
 class Tiles:

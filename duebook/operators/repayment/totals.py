@@ -1,6 +1,5 @@
 """The ledger reduced to one row per plan, the starting point of most reports."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import checked_date, is_date
 from duebook.functions.ledger import is_default, is_due, is_unpaid
 from duebook.functions.numbers import cents, total, usd
-from duebook.operators.joins import StaticSide
 from duebook.rules import AS_OF
 
 
@@ -51,18 +49,6 @@ def with_plan_totals(plans: DataFrame, installments: DataFrame, as_of: date = AS
     return plans.join(totals, "plan_id", "left").fillna(0, subset=totals.columns[1:])
 
 
-def with_chosen_totals(
-    plans: StaticSide, installments: DataFrame, names: Sequence[str], as_of: date = AS_OF
-) -> DataFrame:
-    """Some plans with the named `plan_totals`. The other plans' installments are not shuffled."""
-
-    def summary(rows: DataFrame) -> DataFrame:
-        return plan_totals(rows, as_of).select("plan_id", *names)
-
-    totals = plans.summarise(installments, "plan_id", summary)
-    return plans.rows.join(totals, "plan_id", "left").fillna(0, subset=list(names))
-
-
 def plan_statements(plans: DataFrame, installments: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Per plan, how many installments it has, how many are due or in default, and their money."""
     return with_plan_totals(plans, installments, as_of).select(

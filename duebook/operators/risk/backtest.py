@@ -89,12 +89,11 @@ def _repayment(orders: DataFrame, installments: DataFrame, last: date) -> DataFr
     orders = StaticSide(orders.select(*_CASE, "plan_id"))
     due_on = checked_date("due_date")
     in_time = F.coalesce(parse_date("paid_date") <= due_on, F.lit(False))
-
-    def by_month(rows: DataFrame) -> DataFrame:
-        months = rows.groupBy("plan_id", _next_replay(due_on).alias("due_by"))
-        return months.agg(F.count("*").alias("due"), F.count_if(~in_time).alias("defaults"))
-
-    monthly = orders.summarise(installments.where(is_due(last)), "plan_id", by_month)
+    monthly = (
+        orders.sift(installments.where(is_due(last)), "plan_id")
+        .groupBy("plan_id", _next_replay(due_on).alias("due_by"))
+        .agg(F.count("*").alias("due"), F.count_if(~in_time).alias("defaults"))
+    )
     due_then = orders.rows.join(monthly, "plan_id").where(F.col("due_by") <= F.col("as_of"))
     return due_then.groupBy(_CASE).agg(share(F.sum("defaults"), F.sum("due")).alias("default_rate"))
 

@@ -11,7 +11,7 @@ from duebook.functions.numbers import cents, share, shown_rate, total, usd
 from duebook.operators.identity.clusters import Clusters
 from duebook.operators.joins import StaticSide, lookup
 from duebook.operators.ordering import with_ranks
-from duebook.operators.repayment.totals import plan_totals, with_chosen_totals
+from duebook.operators.repayment.totals import plan_totals, with_plan_totals
 from duebook.operators.repayment.vintage import vintage_curves
 from duebook.rules import (
     AS_OF,
@@ -50,12 +50,10 @@ def cluster_measures(
         share(total("stake", "is_inside"), total("stake")).alias("concentration"),
         share(F.sum("due_defaults"), F.sum("due")).alias("delinquency"),
     ]
-    totals = ["due", "due_defaults"]
     if with_losses:
-        totals.append("open_default_cents")
         measures.append(usd(F.sum("open_default_cents")).alias("defaulted_usd"))
-    repaid = with_chosen_totals(orders, installments.where(is_due(as_of)), totals, as_of)
-    behaviour = repaid.groupBy("component_id").agg(*measures)
+    due = orders.sift(installments.where(is_due(as_of)), "plan_id")
+    behaviour = with_plan_totals(orders.rows, due, as_of).groupBy("component_id").agg(*measures)
     measured = clusters.sizes.join(behaviour, "component_id", "left")
     return measured.fillna(0.0, subset=behaviour.columns[1:])
 

@@ -10,7 +10,7 @@ from duebook.functions.numbers import share, shown_rate, total
 from duebook.operators.identity.clusters import Clusters
 from duebook.operators.joins import StaticSide, lookup
 from duebook.operators.ordering import with_ranks
-from duebook.operators.repayment.totals import with_chosen_totals, with_plan_totals
+from duebook.operators.repayment.totals import plan_totals, with_plan_totals
 from duebook.rules import AS_OF, CONCENTRATION_THRESHOLD
 
 
@@ -24,9 +24,8 @@ def _customer_records(
     placed: DataFrame, installments: DataFrame, as_of: date, *extra: Column
 ) -> DataFrame:
     """Orders and repayment of each customer in `_plans_of` some clusters."""
-    due = installments.where(is_due(as_of))
     return (
-        with_chosen_totals(StaticSide(placed), due, ["due", "due_defaults"], as_of)
+        with_plan_totals(placed, installments.where(is_due(as_of)), as_of)
         .groupBy("customer_id", "component_id")
         .agg(
             F.count("*").alias("total_plans"),
@@ -42,7 +41,8 @@ def _dealings_with(
 ) -> DataFrame:
     """The `_customer_records` of one cluster, with their `plans_at_merchant`."""
     there = F.count_if(F.col("merchant_id") == merchant_id).alias("plans_at_merchant")
-    return _customer_records(_plans_of(cluster, plans), installments, as_of, there)
+    placed = StaticSide(_plans_of(cluster, plans))
+    return _customer_records(placed.rows, placed.sift(installments, "plan_id"), as_of, there)
 
 
 def _concentrated(records: DataFrame, threshold: float, *key: str) -> DataFrame:
@@ -87,8 +87,8 @@ def worst_merchant_case(
     orders = StaticSide(
         lookup(plans.select("plan_id", "merchant_id"), candidates.rows, "merchant_id", "left_semi")
     )
-    repaid = with_chosen_totals(orders, installments, ["defaults", "due"], as_of)
-    records = repaid.groupBy("merchant_id").sum("defaults", "due")
+    totals = plan_totals(orders.sift(installments, "plan_id"), as_of)
+    records = orders.rows.join(totals, "plan_id").groupBy("merchant_id").sum("defaults", "due")
     worst = (
         candidates.rows.join(records, "merchant_id", "left")
         .withColumn("rate", share("sum(defaults)", "sum(due)"))

@@ -100,12 +100,11 @@ def test_ranks_share_ties_and_leave_gaps(cluster_like):
 
 
 def test_keys_too_many_to_broadcast_still_stop_other_rows_before_the_shuffle(cluster_like):
-    ledger = materialize(cluster_like.range(200_000).selectExpr("id div 2 AS plan_id"))
-    chosen = joins.StaticSide(cluster_like.range(0, 100_000, 50).toDF("plan_id"))
+    keys = joins.BROADCAST_ROWS + 1
+    ledger = cluster_like.range(20 * keys).selectExpr("int(id) AS plan_id")
+    chosen = joins.StaticSide(cluster_like.range(0, 20 * keys, 20).toDF("plan_id"))
     with metered() as work:
-        counts = chosen.summarise(ledger, "plan_id", lambda rows: rows.groupBy("plan_id").count())
-    assert_same_rows(counts, [(key, 2) for key in range(0, 100_000, 50)])
-    assert "might_contain" in work.query_plan and work.bytes_broadcast == 0
-    # The keys, their groups, and under one in a hundred of the other groups.
-    assert work.rows_shuffled < 2000 + 2000 + 980
-    assert cluster_like.conf.get("spark.sql.optimizer.runtime.bloomFilter.numBits", None) is None
+        counts = materialize(chosen.sift(ledger, "plan_id").groupBy("plan_id").count())
+    assert counts.where("plan_id % 20 = 0").count() == keys
+    assert counts.count() - keys < 0.01 * 19 * keys
+    assert work.rows_shuffled < 3 * keys and "SinglePartition" not in work.query_plan

@@ -5,7 +5,6 @@ import random
 from duebook.operators.identity.refresh import relabel
 from duebook.plans import identity, identity_sql
 from duebook.plans.identity_store import IdentityStore
-from duebook.session import overridden
 from duebook.sources.book import Book
 from duebook.sources.literals import no_rows
 from duebook.sources.metering import metered
@@ -46,12 +45,13 @@ def test_ten_writes_read_little_more_than_their_components(spark, book, output_d
     moving = [change(key, 0, key, row=couple(key + 2)) for key in range(10_000, 20_000, 2000)]
     idle = [change(key, 0, key, row=couple(key)) for key in range(5)]
     customers = [customer(key, **couple(key)) for key in range(20_000)]
+    # Pages so small are to this book what ordinary ones are to a large book.
+    spark = spark.newSession()
+    spark.conf.set("parquet.page.row.count.limit", 100)
     source = Book(spark, book(customers=customers, change_feed=moving + idle))
     store = IdentityStore(Output(spark, output_dir))
     store.rebuild(source.accounts)
-    # Pages so small are to this book what ordinary ones are to a large book.
-    with overridden(spark, {"parquet.page.row.count.limit": 100}):
-        index = store.index(source.accounts)
+    index = store.index(source.accounts)
     with metered() as work:
         labels = relabel(index, source.change_feed, no_rows(spark, "account string"))
     assert {row.account for row in labels.collect()} == {
