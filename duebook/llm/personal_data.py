@@ -181,7 +181,7 @@ def _document_counts(docs: DataFrame, wanted: DataFrame, rules: DisclosureRules)
 
     held = docs.select(F.explode(let(_distinct_terms(whole_text()), then=with_stems)).alias("form"))
     hashed = held.select(F.xxhash64("form").alias("form"))
-    narrowed = StaticSide(wanted.select("form").distinct()).prefilter(hashed, "form")
+    narrowed = StaticSide(wanted.select("form").distinct()).sift(hashed, "form")
     return narrowed.groupBy("form").agg(F.count("*").alias("holders"))
 
 
@@ -219,7 +219,7 @@ def _findings(docs: DataFrame, rules: DisclosureRules) -> StaticSide:
         .select("text_hash", F.explode(_distinct_terms(whole_text())).alias("term"))
         .withColumn("term", F.xxhash64("term"))
     )
-    hits = lookup(revealing.prefilter(held, "term"), revealing.rows, "term")
+    hits = lookup(revealing.sift(held, "term"), revealing.rows, "term")
     term = F.when(F.col("term").isNotNull(), F.struct("term", "has_safe_stem"))
     return StaticSide(
         hits.unionByName(found.select("text_hash"), allowMissingColumns=True)
@@ -259,15 +259,13 @@ def _all_spans(text: Column, revealing: Column, rules: DisclosureRules) -> Colum
 def _with_spans(docs: DataFrame, name: str, rules: DisclosureRules) -> DataFrame:
     """The rows with their spans. Only the texts with findings are shuffled to work those out."""
     key, digest = unused_name(docs, "digest"), F.unhex(F.sha2(whole_text(), 256))
-    texts = docs.select(F.xxhash64(whole_text()).alias("text_hash"), "text").distinct()
-    spans = let(whole_text(), F.col("terms"), then=lambda *own: _all_spans(*own, rules))
-
-    def located(findings: DataFrame) -> DataFrame:
-        # A row of findings can be as long as its text, so no number of them is safe to broadcast.
-        matched = texts.join(findings.hint("merge"), "text_hash")
-        return matched.select(digest.alias(key), spans.alias(name))
-
-    by_text = _findings(docs, rules).filtering("text_hash", located)
+    findings = _findings(docs, rules)
+    texts = docs.select(F.xxhash64(whole_text()).alias("text_hash"), "text")
+    # A row of findings can be as long as its text, so no number of them is safe to broadcast.
+    found = findings.sift(texts, "text_hash").withColumn("text", whole_text()).distinct()
+    matched = found.join(findings.rows.hint("merge"), "text_hash")
+    spans = let(F.col("text"), F.col("terms"), then=lambda *own: _all_spans(*own, rules))
+    by_text = materialize(matched.select(digest.alias(key), spans.alias(name)))
     marked = lookup(docs.withColumn(key, digest), by_text.hint("merge"), key, "left")
     return marked.withColumn(name, F.coalesce(name, F.array())).drop(key)
 
