@@ -93,7 +93,7 @@ def _with_wildcards(tokens: pa.Array, bounds: np.ndarray, variable: np.ndarray)
 def _parse(documents: pa.Array, texts: pa.Array, rules: TemplateRules) -> workers.Columns:
     """The lines that have tokens, with single spaces and with the evident variables masked.
 
-    `wording` is a hash of a line's words before the masking, and unlike that of any template.
+    `wording` is a hash of a line's words before the masking, and 0 if that changed none.
     """
     lines, line_bounds = arrays.flatten(pc.split_pattern(texts, "\n"))
     tokens, bounds = arrays.split_words(lines)
@@ -103,14 +103,16 @@ def _parse(documents: pa.Array, texts: pa.Array, rules: TemplateRules) -> worker
     has_words = arrays.sums(kinds == _LETTER, bounds) >= 2
     variable = (kinds & _VARIABLE > 0) & has_words.repeat(n_tokens)
     filled, text = n_tokens > 0, arrays.owners(line_bounds)
-    unmasked = pc.binary_join(arrays.to_lists(tokens, bounds), " ")
+    is_masked, wording = arrays.sums(variable, bounds) > 0, np.zeros(len(lines), np.int64)
+    unmasked = pc.binary_join(arrays.to_lists(tokens, bounds).filter(is_masked), " ")
+    wording[is_masked] = _hashes(unmasked)
     return {
         "document": documents.take(text[filled]),
         "line_no": arrays.places(line_bounds)[filled],
         "n_tokens": n_tokens[filled],
         "text_tokens": np.diff(bounds[line_bounds])[text[filled]],
         "line": _with_wildcards(tokens, bounds, variable).filter(filled),
-        "wording": ~_hashes(unmasked.filter(filled)),
+        "wording": wording[filled],
     }
 
 
@@ -161,7 +163,7 @@ def _mine_cell(cell: pa.RecordBatch, rules: TemplateRules) -> workers.Columns:
     return {
         **{name: found[name] for name in _LINE},
         "shape": named["template_id"],
-        "template_id": np.where(verbatim, found["wording"].to_numpy(), named["template_id"]),
+        "wording": found["wording"],
         "template": pc.if_else(verbatim, found["line"], named["template"]),
         "verbatim": verbatim,
     }
@@ -211,7 +213,7 @@ def _mine_by_joins(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     return lookup(lines, lookup(templates, too_rare, "template_id", "left"), "line_id").select(
         *_LINE,
         F.col("template_id").alias("shape"),
-        F.when(verbatim, F.col("wording")).otherwise(F.col("template_id")).alias("template_id"),
+        "wording",
         F.when(verbatim, F.col("line")).otherwise(F.col("template")).alias("template"),
         verbatim.alias("verbatim"),
     )
@@ -252,13 +254,14 @@ def _mine(docs: DataFrame, rules: TemplateRules, cell_tokens: int) -> DataFrame:
         small.withColumn("cell", F.pmod("leaf", F.lit(cells))),
         ["cell"],
         partial(_mine_cell, rules=rules),
-        f"{place}, shape long, template_id long, template string, verbatim boolean",
+        f"{place}, shape long, wording long, template string, verbatim boolean",
     )
     mined = materialize(mined)
-    if not any_large:
-        return mined
-    joined = _mine_by_joins(lookup(lines, large, "leaf", "left_semi"), rules)
-    return mined.unionByName(materialize(joined))
+    if any_large:
+        joined = _mine_by_joins(lookup(lines, large, "leaf", "left_semi"), rules)
+        mined = mined.unionByName(materialize(joined))
+    own_id = F.when(F.col("verbatim"), F.xxhash64("template", "wording"))
+    return mined.withColumn("template_id", F.coalesce(own_id, "shape"))
 
 
 def _earliest(*carried: str) -> Column:
