@@ -1,10 +1,10 @@
-"""Stupid-backoff language-model scores (Brants et al., 2007), computed as a partitioned join.
+"""Stupid-backoff language-model scores (Brants et al., 2007), computed relationally.
 
 1. Documents are stored as batches of word numbers.
-2. Each batch is exploded into its n-grams, which are counted and dealt out by their hash. A phrase
-   leaves a batch once however common it is, so no partition runs hot.
-3. Each partition adds up its part of the count table, and joins it to the n-grams that came in.
-4. The counts return to their batch, where the words' scores are summed per document.
+2. Each batch is exploded into its distinct n-grams with their counts.
+3. Those rows are partitioned by hash, summed into the count table, and joined to it.
+4. The joined rows return to their batch, where each word picks its longest known n-gram.
+5. The words' scores are summed per document.
 """
 
 from collections.abc import Iterator
@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm import count_tables, workers
-from duebook.llm.arrays import bounds_of, owners, places, split_words, to_lists
-from duebook.llm.corpus import shuffle_partitions
-from duebook.llm.count_tables import BLOCK, HASH_BITS, Partitioning, pack, unpack
+from duebook.llm.arrays import owners, places, split_words, to_lists
+from duebook.llm.count_tables import by_hash, in_passes, is_in_pass
 from duebook.sources.scratch import materialize
 
 ORDER = 3
@@ -30,7 +29,13 @@ BACKOFF = 0.4
 PUNCTUATION = "!\"'(),.:;?[]"
 
 # The more text a batch has, the more of its n-grams are added up before they travel.
-BATCH_BYTES = 17 << 20
+BATCH_BYTES = 9 << 20
+
+# Even in a table of a trillion, one n-gram in 70,000 is mistaken for another.
+HASH_BITS = 56
+
+# A word's longest known n-gram: its length, its and its context's count, and the misses above it.
+_MATCH = "n tinyint, count long, context long, backoffs tinyint"
 
 
 def _number_words(doc_ids: pa.Array, texts: pa.Array) -> workers.Columns:
@@ -43,9 +48,9 @@ def _number_words(doc_ids: pa.Array, texts: pa.Array) -> workers.Columns:
     return {
         "doc_ids": to_lists(doc_ids, np.array([0, len(doc_ids)])),
         "n_words": bounds[-1:],
-        "lengths": [pack(np.diff(bounds))],
-        "vocabulary": [pack(hashes >> 64 - HASH_BITS)],
-        "words": [pack(bare.indices.take(spellings.indices).to_numpy())],
+        "bounds": [bounds.astype("<i8").tobytes()],
+        "vocabulary": [(hashes >> 64 - HASH_BITS).astype("<u8").tobytes()],
+        "words": [bare.indices.take(spellings.indices).to_numpy().astype("<i4").tobytes()],
     }
 
 
@@ -53,17 +58,21 @@ def _batches(docs: DataFrame) -> tuple[DataFrame, int]:
     """The stored batches, whose numbers thus outlive any executor, and the number of all words."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = (
-        f"doc_ids array<{id_type}>, n_words long, lengths binary, vocabulary binary, words binary"
+        f"doc_ids array<{id_type}>, n_words long, bounds binary, vocabulary binary, words binary"
     )
     numbered = workers.map_documents(docs, _number_words, schema, BATCH_BYTES)
     batches = materialize(numbered.withColumn("batch", F.monotonically_increasing_id()))
     return batches, batches.agg(F.sum("n_words")).first()[0] or 0
 
 
+def _numbers(binary: pa.Scalar, dtype: str) -> np.ndarray:
+    return np.frombuffer(binary.as_buffer(), dtype)
+
+
 def _ngrams(batch: pa.StructScalar, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each n: a mask of the words at which an n-gram ends, and those n-grams' hashes."""
-    depth = np.minimum(places(bounds_of(unpack(batch["lengths"]))), order).astype(np.int8)
-    words = unpack(batch["vocabulary"])[unpack(batch["words"])].view(np.uint64)
+    depth = np.minimum(places(_numbers(batch["bounds"], "<i8")), order).astype(np.int8)
+    words = _numbers(batch["vocabulary"], "<u8")[_numbers(batch["words"], "<i4")]
     grams = words
     for n in range(1, order + 1):
         if n > 1:
@@ -76,86 +85,117 @@ def _ngrams(batch: pa.StructScalar, order: int) -> Iterator[tuple[int, np.ndarra
         yield n, ends, grams[ends].view(np.int64)
 
 
-def _explode(batches: DataFrame, order: int, partitioning: Partitioning) -> DataFrame:
-    """The blocks of each batch's distinct n-grams."""
+def _explode(batches: DataFrame, order: int, number: int) -> DataFrame:
+    """Each `batch`'s distinct n-grams of one pass: `n`, the hash `gram` and its `count`."""
+    passes = count_tables.PASSES
 
     def explode(stored: Iterator[pa.RecordBatch]) -> Iterator[workers.Columns]:
         for batch in (row for rows in stored for row in rows.to_struct_array()):
             for n, _, grams in _ngrams(batch, order):
-                counted = np.unique(grams, return_counts=True)
-                yield partitioning.cut(n, batch["batch"].as_py(), *counted)
-
-    return workers.map_batches(batches.drop("doc_ids"), explode, BLOCK)
+                distinct, counts = np.unique(grams[grams % passes == number], return_counts=True)
+                yield {
+                    "batch": pa.repeat(batch["batch"], len(distinct)),
+                    "n": np.full(len(distinct), n, np.int32),
+                    "gram": distinct,
+                    "count": counts,
+                }
 
+    schema = "batch long, n int, gram long, count long"
+    return workers.map_batches(batches.drop("doc_ids"), explode, schema)
 
-def _table_blocks(counts: DataFrame, partitioning: Partitioning) -> DataFrame:
-    """The blocks of a stored count table. They belong to no batch."""
 
-    def cut(stored: Iterator[pa.RecordBatch]) -> Iterator[workers.Columns]:
-        for rows in stored:
-            for n in rows["n"].unique().to_pylist():
-                part = rows.filter(pc.equal(rows["n"], n)).sort_by("gram")
-                yield partitioning.cut(n, None, part["gram"].to_numpy(), part["count"].to_numpy())
+def _counts_at_words(
+    grams: np.ndarray, known: np.ndarray, elsewhere: np.ndarray, document: np.ndarray | None
+) -> np.ndarray:
+    """Each n-gram's count `elsewhere`, plus that in the batch outside its own `document`.
 
-    return workers.map_batches(counts.select("n", "gram", "count"), cut, BLOCK)
-
-
-def _spread_counts(grams: np.ndarray, totals: np.ndarray, own: np.ndarray | None) -> np.ndarray:
-    """Give each n-gram the total of its hash, less its occurrences in the document `own`."""
-    by_hash = np.argsort(grams, kind="stable")
-    opens_run = np.diff(grams[by_hash], prepend=-1) != 0
-    found = totals[np.cumsum(opens_run, dtype=np.int32) - 1]
-    if own is not None:
-        opens_run |= np.diff(own[by_hash], prepend=-1) != 0
-        repeats = np.diff(np.flatnonzero(opens_run), append=len(grams))
-        found -= np.repeat(repeats, repeats)
+    `known` are the ascending hashes to which `elsewhere` belongs; the last is above all others.
+    """
+    ascending = np.argsort(grams, kind="stable")
+    grams = grams[ascending]
+    opens_run = np.diff(grams, prepend=-1) != 0
+    distinct, in_batch = grams[opens_run], np.diff(np.flatnonzero(opens_run), append=len(grams))
+    row = np.searchsorted(known, distinct)
+    totals = np.where(known[row] == distinct, elsewhere[row], 0)
+    if document is None:
+        found = np.repeat(totals, in_batch)
+    else:
+        opens_run |= np.diff(document[ascending], prepend=-1) != 0
+        own = np.diff(np.flatnonzero(opens_run), append=len(grams))
+        found = np.repeat(totals + in_batch, in_batch) - np.repeat(own, own)
     counts = np.empty_like(found)
-    counts[by_hash] = found
+    counts[ascending] = found
     return counts
 
 
-def _score_batch(
-    rows: pa.RecordBatch, order: int, backoff: float, corpus_words: int, leave_out: bool
+def _longest_matches(
+    stored: pa.Table, joined: pa.Table, order: int, corpus_words: int, leave_out: bool
 ) -> workers.Columns:
-    """Score a batch's documents; `rows` are the batch itself and its blocks of counts."""
-    (batch,) = rows.filter(rows["n"].is_null()).to_struct_array()
-    blocks = rows.select(["n", "partition", "counts"]).drop_null()
-    lengths = unpack(batch["lengths"])
-    document = owners(bounds_of(lengths))
-
-    # Work upwards from a word never seen; each longer n-gram either decides or costs a backoff.
+    """The `matches` of each document of a stored batch, from the rows `joined` to its n-grams."""
+    (batch,) = stored.to_struct_array()
+    known = np.append(joined["gram"].to_numpy(), 1 << HASH_BITS)
+    ascending = np.argsort(known)
+    known, elsewhere = known[ascending], np.append(joined["elsewhere"].to_numpy(), 0)[ascending]
+    bounds = _numbers(batch["bounds"], "<i8")
+    lengths, document = np.diff(bounds), owners(bounds)
+
+    # Work upwards from a word never seen; each longer n-gram either takes over or costs a backoff.
     context = np.maximum(corpus_words - lengths * leave_out, 1)[document]
-    score = 1 / context
-    seen = np.zeros((len(lengths), order), np.int64)
+    match = {
+        "n": np.zeros(len(document), np.int8),
+        "count": np.ones(len(document), np.int64),
+        "context": context.copy(),
+        "backoffs": np.zeros(len(document), np.int8),
+    }
     for n, ends, grams in _ngrams(batch, order):
-        if not len(grams):
-            break
-        totals = count_tables.in_hash_order(blocks.filter(pc.equal(blocks["n"], n)))
-        counts = np.zeros(len(score), np.int64)
-        counts[ends] = _spread_counts(grams, totals, document[ends] if leave_out else None)
-        np.multiply(score, backoff, out=score, where=ends)
-        np.divide(counts, np.maximum(context, counts), out=score, where=counts > 0)
-        seen[:, n - 1] = np.bincount(document[counts > 0], minlength=len(lengths))
+        counts = np.zeros(len(document), np.int64)
+        own = document[ends] if leave_out else None
+        counts[ends] = _counts_at_words(grams, known, elsewhere, own)
+        match["backoffs"] += ends
+        is_known = counts > 0
+        for field, value in zip(match.values(), (n, counts, context, 0)):
+            np.copyto(field, value, where=is_known)
         context = np.roll(counts, 1)
-
-    log_score = np.bincount(document, np.log10(score), len(lengths))
     return {
+        "batch": pa.repeat(batch["batch"], len(lengths)),
+        "document": np.arange(len(lengths)),
         "doc_id": batch["doc_ids"].values,
-        "n_words": lengths,
-        "log10_score": log_score,
-        "perplexity": pa.array(10 ** (-log_score / np.maximum(lengths, 1)), mask=lengths == 0),
-        "seen_ngrams": to_lists(seen.ravel(), np.arange(len(lengths) + 1) * order),
+        "matches": to_lists(pa.record_batch(match).to_struct_array(), bounds),
     }
 
 
+def _sum_per_document(matched: DataFrame, order: int, backoff: float) -> DataFrame:
+    n, count, n_words = F.col("n"), F.col("count"), F.col("n_words")
+    # A pruned table may lack the context of an n-gram that it knows.
+    share = count / F.greatest("context", count)
+    score = F.log10(share) + F.col("backoffs") * F.log10(F.lit(backoff))
+    seen = [F.count(F.when(n >= length, True)) for length in range(1, order + 1)]
+    summed = (
+        matched.select("batch", "document", "doc_id", F.inline_outer("matches"))
+        .groupBy("batch", "document", "doc_id")
+        .agg(
+            F.count(n).alias("n_words"),
+            F.coalesce(F.sum(score), F.lit(0.0)).alias("log10_score"),
+            F.array(*seen).alias("seen_ngrams"),
+        )
+    )
+    perplexity = F.pow(10, F.try_divide(-F.col("log10_score"), n_words)).alias("perplexity")
+    return summed.select("doc_id", n_words, "log10_score", perplexity, "seen_ngrams")
+
+
 def count_ngrams(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """The whole count table of a corpus: `n`, the hash `gram` and its `count`.
 
     Store it to score other documents by it. The union of several tables models all their corpora.
+    A corpus without words gives an empty table.
     """
     batches, words = _batches(docs)
-    partitioning = Partitioning.for_size(words, shuffle_partitions(docs))
-    return count_tables.count_table(_explode(batches, order, partitioning), partitioning)
+
+    def count(number: int) -> DataFrame:
+        grams = by_hash(_explode(batches, order, number), words * order)
+        return grams.groupBy("n", "gram").agg(F.sum("count").alias("count"))
+
+    return in_passes(docs.sparkSession, count)
 
 
 def score_documents(
@@ -170,30 +210,37 @@ def score_documents(
     Returns `doc_id`, `n_words`, the summed `log10_score`, `perplexity`, and in `seen_ngrams` how
     many of the 1-grams, 2-grams and so on were known. A null text, or one without words, scores 0
     and has a null perplexity. Every row is a document, whatever its id, so copies vouch for each
-    other: deduplicate first if they should not. Other columns are ignored.
+    other: deduplicate first if they should not. Other columns are ignored, and an empty table
+    gives an empty result.
     """
+    spark = docs.sparkSession
     batches, words = _batches(docs)
     if counts is None:
         corpus_words = words
-        partitioning = Partitioning.for_size(words, shuffle_partitions(docs))
-        blocks = _explode(batches, order, partitioning)
     else:
         corpus_words = counts.where(F.col("n") == 1).agg(F.sum("count")).first()[0] or 0
-        partitioning = Partitioning.for_size(words + corpus_words, shuffle_partitions(docs))
-        asking = _explode(batches, order, partitioning).withColumn("counts", F.lit(None))
-        blocks = _table_blocks(counts.where(F.col("n") <= order), partitioning).unionByName(asking)
-
-    joined = count_tables.join_counts(blocks, partitioning)
-    score = partial(
-        _score_batch,
-        order=order,
-        backoff=backoff,
-        corpus_words=corpus_words,
-        leave_out=counts is None,
+    all_grams = max(words, corpus_words) * order
+
+    def join(number: int) -> DataFrame:
+        grams = by_hash(_explode(batches, order, number).drop("n"), all_grams)
+        if counts is None:
+            return count_tables.join_own_counts(grams)
+        given = counts.where((F.col("n") <= order) & is_in_pass(F.col("gram"), number))
+        return count_tables.join_given_counts(grams, by_hash(given, all_grams))
+
+    joined = in_passes(spark, join)
+    match = partial(
+        _longest_matches, order=order, corpus_words=corpus_words, leave_out=counts is None
     )
     schema = (
-        f"{workers.field_of(docs, 'doc_id')}, n_words long, log10_score double, "
-        "perplexity double, seen_ngrams array<long>"
+        f"batch long, document int, {workers.field_of(docs, 'doc_id')}, "
+        f"matches array<struct<{_MATCH}>>"
     )
-    together = batches.unionByName(joined, allowMissingColumns=True)
-    return workers.map_groups(together, ["batch"], score, schema)
+
+    def score(number: int) -> DataFrame:
+        is_due = is_in_pass(F.xxhash64("batch"), number)
+        sides = batches.where(is_due), joined.where(is_due)
+        matched = workers.map_cogroups(*sides, "batch", match, schema)
+        return _sum_per_document(matched, order, backoff)
+
+    return in_passes(spark, score)

@@ -1,153 +1,64 @@
-"""Count tables that are partitioned by hash, and joined to the n-grams that they were built from.
+"""N-gram count tables that are partitioned by hash, and their join to the n-grams of a corpus.
 
-N-grams travel in blocks, sorted and compressed; as rows of their own they would be many times the
-size of the corpus. A block has the hashes `grams` and the `counts` that one `batch` has for one
-length `n` and one `partition`, which is a range of hashes. Blocks without counts only ask, and
-blocks without a batch only tell.
+The n-grams come as rows of a hash `gram`, a `batch` of documents and the `count` in that batch. A
+phrase thus has one row per batch however common it is, and no partition runs hot.
 
-Cutting a batch into millions of partitions would leave a row for each n-gram after all. A large
-table is therefore reached in steps: blocks of a wide range are pooled and added up, and each pool
-is cut further like a batch. Its answers are handed back down the same way.
+Such rows are several times the size of the text. They are therefore worked off in a few passes,
+each of which stores its result and gives up its shuffle files before the next one starts.
 """
 
 import math
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.llm import workers
+from duebook.llm.corpus import shuffle_partitions
+from duebook.operators.joins import union_all
 from duebook.sources.scratch import materialize
 
-# Even in a table of a trillion, one n-gram in 70,000 is mistaken for another.
-HASH_BITS = 56
+PASSES = 4
 
-# The n-grams that one task adds up and joins, and the blocks into which it cuts them at most.
-PARTITION_GRAMS = 1 << 21
-FAN_OUT = 1 << 12
+# The most n-grams that one task adds up and holds in the hash table of its join.
+PARTITION_GRAMS = 1 << 20
 
-BLOCK = "n int, partition long, batch long, grams binary, counts binary"
-_ANSWER = "n int, partition long, batch long, counts binary"
-_KEY = ["n", "partition"]
-
-
-def pack(numbers: np.ndarray) -> bytes:
-    """Compress numbers by their first bytes, then their second bytes, and so on."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
-    block_end = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(block_end) for plane in planes]
-    return b"".join(blocks) + stream.flush()
-
-
-def unpack(packed: pa.Scalar) -> np.ndarray:
-    """The inverse of `pack`."""
-    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<i8").ravel()
-
-
-def in_hash_order(answers: pa.RecordBatch, by: str = "partition") -> np.ndarray:
-    """The counts that came back for the ascending hashes of one batch and length."""
-    return np.concatenate([unpack(block) for block in answers.sort_by(by)["counts"]])
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """The `width` of the table's partitions, and the cuts that follow the first one."""
-
-    width: int
-    later_cuts: tuple[int, ...] = ()
-
-    @classmethod
-    def for_size(cls, grams: int, at_least: int) -> "Partitioning":
-        """Enough partitions for so many n-grams of each length."""
-        partitions = max(min(at_least, FAN_OUT), math.ceil(grams / PARTITION_GRAMS))
-        cuts, rest = [], partitions
-        while (rest := math.ceil(rest / FAN_OUT)) > 1:
-            cuts.append(min(rest, FAN_OUT))
-        return cls(math.ceil(2**HASH_BITS / partitions), tuple(cuts))
-
-    @property
-    def finer(self) -> "Partitioning":
-        """The partitioning of the next step."""
-        return Partitioning(self.width, self.later_cuts[1:])
-
-    def cut(self, n: int, batch: int | None, grams: np.ndarray, counts: np.ndarray) -> dict:
-        """The blocks of ascending hashes and their counts."""
-        partition = grams // (self.width * math.prod(self.later_cuts))
-        bounds = np.append(np.flatnonzero(np.diff(partition, prepend=-1)), len(grams))
-        spans = [slice(start, end) for start, end in zip(bounds, bounds[1:])]
-        return {
-            "n": [n] * len(spans),
-            "partition": partition[bounds[:-1]],
-            "batch": [batch] * len(spans),
-            "grams": [pack(np.diff(grams[span], prepend=0)) for span in spans],
-            "counts": [pack(counts[span]) for span in spans],
-        }
-
-
-def _add_up(blocks: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The distinct hashes of the blocks, their total counts, and each block's rows among them."""
-    grams = [np.cumsum(unpack(block)) for block in blocks["grams"]]
-    table, rows = np.unique(np.concatenate(grams), return_inverse=True)
-    rows = np.split(rows, np.cumsum([len(block) for block in grams[:-1]], dtype=np.int64))
-    totals = np.zeros(len(table), np.int64)
-    for found, counts in zip(rows, blocks["counts"]):
-        if counts.is_valid:
-            np.add.at(totals, found, unpack(counts))
-    return table, totals, rows
-
-
-def _cut_pool(pool: pa.RecordBatch, partitioning: Partitioning) -> workers.Columns:
-    return partitioning.cut(pool["n"][0].as_py(), pool["pool"][0].as_py(), *_add_up(pool)[:2])
-
-
-def _step_down(blocks: DataFrame, partitioning: Partitioning) -> tuple[DataFrame, DataFrame]:
-    """The stored blocks with their `pool`, and the finer blocks whose batches those pools are."""
-    pool = F.pmod(F.xxhash64("batch", "grams"), F.lit(math.prod(partitioning.later_cuts)))
-    pooled = materialize(blocks.withColumn("pool", pool))
-    cut = partial(_cut_pool, partitioning=partitioning.finer)
-    return pooled, workers.map_groups(pooled, [*_KEY, "pool"], cut, BLOCK)
-
-
-def _table_rows(blocks: pa.RecordBatch) -> workers.Columns:
-    table, totals, _ = _add_up(blocks)
-    return {"n": pa.repeat(blocks["n"][0], len(table)), "gram": table, "count": totals}
-
-
-def count_table(blocks: DataFrame, partitioning: Partitioning) -> DataFrame:
-    """The sum of all blocks, as rows of `n`, `gram` and `count`."""
-    if partitioning.later_cuts:
-        return count_table(_step_down(blocks, partitioning)[1], partitioning.finer)
-    return workers.map_groups(blocks, _KEY, _table_rows, "n int, gram long, count long")
-
-
-def _answer(group: pa.RecordBatch) -> workers.Columns:
-    """Join the blocks to their sum or, in a pool, to the answers that it got for its parts."""
-    blocks = group.filter(group["grams"].is_valid())
-    _, totals, rows = _add_up(blocks)
-    if len(blocks) < len(group):
-        totals = in_hash_order(group.filter(group["grams"].is_null()), "part")
-    asking = blocks.filter(blocks["batch"].is_valid())
-    counts = [pack(totals[found]) for found, batch in zip(rows, blocks["batch"]) if batch.is_valid]
-    return {name: asking[name] for name in (*_KEY, "batch")} | {"counts": counts}
-
-
-def join_counts(blocks: DataFrame, partitioning: Partitioning) -> DataFrame:
-    """Each asking block with the whole table's counts. It keeps its order, so needs no hashes."""
-    if not partitioning.later_cuts:
-        return workers.map_groups(blocks, _KEY, _answer, _ANSWER)
-    pooled, finer = _step_down(blocks, partitioning)
-    answers = join_counts(finer, partitioning.finer).select(
-        "n",
-        F.expr(f"partition div {partitioning.later_cuts[0]}").alias("partition"),
-        F.col("batch").alias("pool"),
-        F.col("partition").alias("part"),
-        "counts",
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def in_passes(spark: SparkSession, work: Callable[[int], DataFrame]) -> DataFrame:
+    """The stored rows that `work` gives for each pass number."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return union_all([materialize(work(number)) for number in range(PASSES)])
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def is_in_pass(hashed: Column, number: int) -> Column:
+    """Whether a hash belongs to the pass of this number."""
+    return F.pmod(hashed, F.lit(PASSES)) == number
+
+
+def by_hash(grams: DataFrame, all_grams: int) -> DataFrame:
+    """Partition one pass's rows, of at most `all_grams` in all passes, by their hash."""
+    needed = math.ceil(all_grams / PASSES / PARTITION_GRAMS)
+    return grams.repartition(max(needed, shuffle_partitions(grams)), "gram")
+
+
+def join_own_counts(grams: DataFrame) -> DataFrame:
+    """Each `batch` and `gram` that other batches have too, with their count of it: `elsewhere`.
+
+    The table and the join read the same partitions, so `grams` are shuffled only by `by_hash`.
+    """
+    table = grams.groupBy("gram").agg(
+        F.sum("count").alias("total"), (F.min("batch") < F.max("batch")).alias("is_shared")
     )
-    together = pooled.unionByName(answers, allowMissingColumns=True)
-    return workers.map_groups(together, [*_KEY, "pool"], _answer, _ANSWER)
+    joined = grams.join(table.where("is_shared").hint("shuffle_hash"), "gram")
+    return joined.select("batch", "gram", (F.col("total") - F.col("count")).alias("elsewhere"))
+
+
+def join_given_counts(grams: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each `batch` and `gram` that `counts` knows, with the sum of its rows there: `elsewhere`."""
+    table = counts.groupBy("gram").agg(F.sum("count").alias("elsewhere"))
+    return grams.join(table.hint("shuffle_hash"), "gram").select("batch", "gram", "elsewhere")

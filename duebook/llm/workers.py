@@ -125,3 +125,21 @@ def map_groups(
     # Left to itself Spark would merge partitions by their bytes, which understate this work.
     spread = rows.repartition(shuffle_partitions(rows), *keys)
     return spread.groupBy(*keys).applyInArrow(run, schema)
+
+
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    compute: Callable[[pa.Table, pa.Table], Columns],
+    schema: str,
+) -> DataFrame:
+    """Like `map_groups`, for the rows that each of two tables has of a key."""
+    make = _batch_maker(left.sparkSession, schema)
+
+    def run(one: pa.Table, other: pa.Table) -> pa.Table:
+        return pa.table(make(compute(one, other)))
+
+    partitions = shuffle_partitions(left)
+    lefts, rights = (side.repartition(partitions, key).groupBy(key) for side in (left, right))
+    return lefts.cogroup(rights).applyInArrow(run, schema)

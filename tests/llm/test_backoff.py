@@ -7,7 +7,7 @@ import pytest
 
 from duebook.llm import backoff, count_tables, jobs
 from duebook.llm.corpus import read_table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, final_plan
 from tests.llm.samples import documents, odd_rows, prose, words_of
 
 
@@ -70,18 +70,27 @@ def test_odd_rows_are_scored_by_all_other_rows(spark, order):
     assert_same_rows(scored, expected_scores(rows, order=order))
 
 
-def test_a_large_table_is_reached_in_steps(spark, monkeypatch):
+def test_many_batches_and_partitions_give_the_same_scores(spark, monkeypatch):
     monkeypatch.setattr(backoff, "BATCH_BYTES", 1000)
     monkeypatch.setattr(count_tables, "PARTITION_GRAMS", 200)
-    monkeypatch.setattr(count_tables, "FAN_OUT", 3)
     rows = [(seed, prose(seed)) for seed in range(35)]
-    assert count_tables.Partitioning.for_size(35 * 80, 8).later_cuts == (3, 2)
     docs, corpus = documents(spark, rows), [text for _, text in rows]
     assert_same_rows(backoff.score_documents(docs), expected_scores(rows))
     by_table = backoff.score_documents(docs, backoff.count_ngrams(docs))
     assert_same_rows(by_table, expected_scores(rows, corpus))
 
 
+def test_the_count_table_and_its_join_share_one_shuffle(spark):
+    rows = [(0, 7, 2), (1, 7, 3), (2, 7, 1), (0, 8, 5), (1, 9, 1)]
+    grams = spark.createDataFrame(rows, "batch long, gram long, count long")
+    all_grams = 11 * count_tables.PASSES * count_tables.PARTITION_GRAMS
+    joined = count_tables.join_own_counts(count_tables.by_hash(grams, all_grams))
+    assert_same_rows(joined, [(0, 7, 4), (1, 7, 3), (2, 7, 5)])
+    plan = final_plan(joined)
+    assert all(step in plan for step in ("ShuffledHashJoin", "HashAggregate", "ReusedExchange"))
+    assert ", 11), REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
 def test_stored_tables_add_up(spark):
     corpus = [prose(seed) for seed in range(30)]
     halves = [documents(spark, list(enumerate(half))) for half in (corpus[:9], corpus[9:])]
