@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm import workers
 from duebook.llm.arrays import bounds_of, owners, places, to_binaries
-from duebook.llm.corpus import one_row_per_copy
+from duebook.llm.corpus import one_row_per_copy, shuffle_partitions, whole_text
 from duebook.llm.vocabularies import ByteVocabulary
 from duebook.sources.scratch import materialize
 
@@ -25,6 +25,9 @@ SEQUENCE_TOKENS = 2048
 # A random group of this size has nearly the lengths of the corpus, and packs nearly as tightly.
 GROUP_DOCUMENTS = 1 << 15
 
+# Where the pieces carry their ids, a group has at most about this many, however long the texts.
+GROUP_TOKENS = 1 << 26
+
 
 class OpenSequences:
     """Sequences by their remaining room, under a segment tree over all possible amounts of room.
@@ -113,21 +116,24 @@ def pack(
     capacity: int = SEQUENCE_TOKENS,
     group_documents: int = GROUP_DOCUMENTS,
     may_repeat: bool = True,
+    tokens: int = 0,
 ) -> DataFrame:
     """Add or replace `sequence_id` and `offset` of the pieces of about so many `documents`.
 
     Needs `doc_id`, `piece` and a `length` of 1 to `capacity`. Other columns are carried along, and
     break ties, so the result does not depend on the order or the partitions of the input. Each copy
     of a repeated row gets a place of its own. If no row `may_repeat`, a shuffle is saved.
+    `tokens` bounds the ids that all the pieces carry, so that groups of long documents are smaller.
+    An empty table gives no rows.
     """
-    groups = max(1, math.ceil(documents / group_documents))
+    groups = max(1, math.ceil(documents / group_documents), math.ceil(tokens / GROUP_TOKENS))
     pieces = pieces.drop("sequence_id", "offset")
     dealt = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("*").alias("draw"))
     if may_repeat:
         dealt = _redraw_repeats(dealt)
     ordered = (
         dealt.withColumn("group", F.pmod("draw", F.lit(groups)))
-        .repartition("group")
+        .repartition(max(groups, shuffle_partitions(pieces)), "group")
         .sortWithinPartitions("group", F.desc("length"), "draw")
     )
 
@@ -158,12 +164,15 @@ def pack_documents(
     keep_ids: bool = True,
 ) -> DataFrame:
     """`cut_pieces` and `pack` in one. Without `keep_ids` only the plan is shuffled and returned."""
-    by_id = docs.groupBy("doc_id").count()
-    documents, most = (value or 0 for value in by_id.agg(F.sum("count"), F.max("count")).first())
+    # A text has no more tokens than bytes, and then its end id.
+    carried = F.octet_length(whole_text()).cast("long") + 1 if keep_ids else F.lit(0)
+    by_id = docs.groupBy("doc_id").agg(F.count("*").alias("rows"), F.sum(carried).alias("tokens"))
+    totals = by_id.agg(F.sum("rows"), F.max("rows"), F.sum("tokens")).first()
+    documents, most, tokens = (value or 0 for value in totals)
     pieces = cut_pieces(docs, vocabulary_file, capacity)
     if not keep_ids:
         pieces = pieces.drop("ids")
-    return pack(pieces, documents, capacity, may_repeat=most > 1)
+    return pack(pieces, documents, capacity, may_repeat=most > 1, tokens=tokens)
 
 
 def assemble(packed: DataFrame) -> DataFrame:

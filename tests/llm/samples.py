@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +55,16 @@ def documents(spark: SparkSession, rows, schema: str = "doc_id long, text string
     return frame.withColumns({name: F.lit("mine") for name in CLASHING})
 
 
+def xxhash64(*values: str | int | np.int32 | None) -> int:
+    """Spark's function of that name: each value seeds the next, and a plain int is a long."""
+    seed = 42
+    for value in values:
+        if value is not None:
+            content = value.encode() if isinstance(value, str) else np.asarray(value).tobytes()
+            seed = xxhash.xxh64_intdigest(content, seed)
+    return seed - (seed >> 63 << 64)
+
+
 def bag(rows) -> list[tuple]:
     """Rows, or those of a DataFrame, as tuples in an order that allows nulls."""
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=repr)

@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from duebook.llm import jobs, packing
 from duebook.llm.corpus import read_table
 from duebook.llm.vocabularies import tokenizer_file
-from tests.llm.samples import bag, documents, odd_rows
+from tests.llm.samples import bag, documents, odd_rows, prose, xxhash64
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -67,6 +68,39 @@ def test_odd_rows_are_cut_packed_and_assembled(spark):
     assert bag(again) == bag(placed)
 
 
+def expected_plan(rows, capacity, groups):
+    """Best-fit decreasing by looking at every sequence. Of equals, the last one added to wins."""
+    drawn = [(xxhash64(p[0], np.int32(p[1]), *p[2:]), p) for p in expected_pieces(rows, capacity)]
+    drawn.sort(key=lambda item: (-item[1][3], item[0]))
+    opened = defaultdict(dict)
+    for turn, (draw, piece) in enumerate(drawn):
+        sequences, length = opened[draw % groups], piece[3]
+        fitting = [key for key, (used, _) in sequences.items() if used + length <= capacity]
+        best = max(fitting, key=sequences.get, default=len(sequences))
+        offset, _ = sequences.get(best, (0, turn))
+        sequences[best] = offset + length, turn
+        yield *piece, best * groups + draw % groups, offset
+
+
+def test_every_place_equals_that_of_a_linear_search(spark, sample_book):
+    docs = read_table(spark, sample_book)
+    rows = docs.select("doc_id", "text").collect()
+    assert bag(jobs.packing_plan(spark, sample_book)) == bag(expected_plan(rows, 2048, 1))
+    pieces = packing.cut_pieces(docs, tokenizer_file(VOCABULARY)).drop("ids")
+    in_groups = packing.pack(pieces, 5, group_documents=1)
+    assert bag(in_groups) == bag(expected_plan(rows, 2048, 5))
+
+
+def test_a_few_long_documents_are_divided_by_their_tokens(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_TOKENS", 4000)
+    rows = [(seed, prose(seed, 6000)) for seed in range(3)]
+    packed = packing.pack_documents(documents(spark, rows), tokenizer_file(VOCABULARY), 64)
+    placed = packed.withColumn("task", F.spark_partition_id()).collect()
+    assert bag((*p[:4], p.ids_crc32) for p in placed) == bag(expected_pieces(rows, 64))
+    by_task = np.bincount([p.task for p in placed], [p.length for p in placed])
+    assert by_task.max() < sum(sequence_lengths(placed)) / 4
+
+
 def test_long_pieces_go_first_and_other_columns_ride_along(spark):
     rows = [(number, 0, length, "mine", "mine") for number, length in enumerate([2, 3, 4, 6, 7, 8])]
     schema = "doc_id long, piece int, length long, group string, offset string"
