@@ -161,7 +161,7 @@ def match_batch(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFra
 
     A text of a snapshot stays with its document there. Of a new text, the row with the least id
     stays, and of repeated rows only one. Null ids count as greatest, a null text is the empty
-    text, and other columns are ignored.
+    text, and other columns are ignored. An empty batch gives no rows.
     """
     rows = _with_kept(lookup(*_group_batch(batch, snapshots), "digest"))
     return rows.select("doc_id", "digest", "keep_id", "is_new", "kept")

@@ -155,7 +155,8 @@ def judge_quality(
     The base rules fail a text of under 50 words, so also a null or empty one, or with over half of
     its words in repeated windows of three. Bands are fitted to all other rows; null and repeated
     ids do not matter. Rows whose `language` column is null or absent are each other's peers, a text
-    without letters is rejected, and a value at the end of a band is inside it.
+    without letters is rejected, and a value at the end of a band is inside it. An empty table gives
+    no rows.
     """
     return _judged(_measured(docs, F.col("doc_id"), language, tokenizer_dir))
 

@@ -236,7 +236,7 @@ def near_duplicate_components(
 
     Fingerprints link if they differ in at most `max_distance` bits; texts without words link like
     any others. Every row is a document, also one with a null or repeated id, and a component of
-    only null ids has a null `component_id`. Other columns are ignored.
+    only null ids has a null `component_id`. Other columns are ignored; no rows give no rows.
     """
     bits = fingerprint(docs.sparkSession, shingle_words).alias("fingerprint")
     return link_fingerprints(materialize(docs.select("doc_id", bits)), max_distance, tile)

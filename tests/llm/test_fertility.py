@@ -4,14 +4,14 @@ import base64
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import sentencepiece
 import tiktoken
 
 from duebook.llm import jobs
 from duebook.llm.corpus import read_table
-from duebook.llm.fertility import drop_low_quality, judge_quality
+from duebook.llm.fertility import ANY_SCRIPT, MARGINS, SCRIPT_BANDS, drop_low_quality, judge_quality
 from duebook.llm.vocabularies import SPLIT_PATTERN, read_ranks, tokenizer_file
 from tests.comparing import assert_same_rows
 from tests.llm.samples import bag, documents, odd_rows, prose, words_of
@@ -85,6 +85,30 @@ def test_bands_follow_the_language_and_the_script(spark):
     assert bag(drop_low_quality(docs)) == bag(docs.where("doc_id < 100"))
 
 
+def expected_band(values, margin):
+    """Three interquartile ranges, or the margin if more, around quartiles rounded outwards."""
+    ranked = sorted(math.floor(value * 100) for value in values)
+    lower = ranked[math.ceil(len(ranked) / 4) - 1] / 100
+    upper = (ranked[3 * len(ranked) // 4] + 1) / 100
+    reach = max(3 * (upper - lower), margin.absolute)
+    return lower - max(reach, lower * margin.below), upper + max(reach, upper * margin.above)
+
+
+def expected_kept(measured, languages):
+    peers = defaultdict(list)
+    for row in measured:
+        if not row.base_failed:
+            peers[languages[row.doc_id], row.script, row.n_words.bit_length()].append(row)
+    for (_, script, _), rows in peers.items():
+        least_chars, most_bytes = SCRIPT_BANDS.get(script, ANY_SCRIPT)
+        bands = {name: expected_band([r[name] for r in rows], MARGINS[name]) for name in MARGINS}
+        for row in rows:
+            is_prose = row.chars_per_piece >= least_chars and row.byte_fallback_share <= most_bytes
+            fits_peers = all(low <= row[name] <= high for name, (low, high) in bands.items())
+            if script != "None" and row.token_entropy >= 3 and is_prose and fits_peers:
+                yield row.doc_id
+
+
 def test_no_documents(spark):
     assert drop_low_quality(documents(spark, [], SCHEMA)).isEmpty()
 
@@ -95,6 +119,8 @@ def test_the_sample_corpus_keeps_good_documents_and_loses_most_junk(spark, sampl
     expected = [(doc.doc_id, *expected_counts(doc.text)) for doc in docs]
     assert bag(row[:7] for row in verdicts) == bag(expected)
     assert not any(row.kept and row.base_failed for row in verdicts)
+    kept = expected_kept(verdicts, {doc.doc_id: doc.lang for doc in docs})
+    assert {row.doc_id for row in verdicts if row.kept} == set(kept)
 
     quality = dict(read_table(spark, sample_book, "labels").select("doc_id", "quality").collect())
     fates = Counter((quality.get(row.doc_id), row.kept) for row in verdicts if not row.base_failed)

@@ -1,5 +1,6 @@
 """The two-pass shuffle against swaps carried out one by one."""
 
+import math
 import zlib
 from collections import Counter, defaultdict
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from duebook.llm import jobs, sharding
 from duebook.llm.corpus import read_table
 from tests.comparing import final_plan
-from tests.llm.samples import bag, documents, odd_rows
+from tests.llm.samples import bag, documents, odd_rows, xxhash64
 
 
 def assert_even_and_gapless(rows, shards):
@@ -34,6 +35,35 @@ def test_traced_swaps_equal_fisher_yates(spark):
     assert places == {bucket: np.argsort(deck).tolist() for bucket, deck in enumerate(decks)}
 
 
+def expected_shards(rows, shards, seed, bucket_bytes):
+    """Scatter the rows, swap them in each bucket, and deal them into shards, one at a time."""
+    drawn, size = [], 0
+    for row, copies in Counter(rows).items():
+        values = [str(value) for value in row if value is not None]
+        size += copies * (sum(len(value.encode()) for value in values) + 256)
+        draw = xxhash64(seed, *values)
+        drawn += [(xxhash64(draw, copy) if copies > 1 else draw, row) for copy in range(copies)]
+    decks = [[] for _ in range(math.ceil(size / bucket_bytes))]
+    for draw, row in sorted(drawn):
+        bucket = draw % len(decks)
+        deck, step = decks[bucket], len(decks[bucket])
+        deck.append(row)
+        target = xxhash64(seed, bucket, np.int32(step)) % (step + 1)
+        deck[step], deck[target] = deck[target], deck[step]
+    filled = Counter()
+    for position, row in enumerate(row for deck in decks for row in deck):
+        shard = position * shards // len(rows)
+        yield *row, shard, filled[shard]
+        filled[shard] += 1
+
+
+def test_every_slot_equals_that_of_a_shuffle_by_hand(spark):
+    rows = [*odd_rows(300), *[(5, "copy")] * 40, *((key, f"row {key}") for key in range(400))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sharded = sharding.shuffle_into_shards(docs, 24, seed=3, bucket_bytes=20_000)
+    assert bag(sharded) == bag(expected_shards(rows, 24, 3, 20_000))
+
+
 def test_every_order_of_a_bucket_is_equally_likely(spark):
     sizes = spark.range(6000).select(F.col("id").alias("bucket"), F.lit(3).alias("count"))
     orders = Counter(tuple(row.places) for row in sharding.fisher_yates(sizes, 0).collect())
