@@ -168,19 +168,39 @@ def _suitors(held: DataFrame, kinds: int, cohesion: float) -> DataFrame:
     )
 
 
+def _final_hosts(suitors: DataFrame) -> DataFrame:
+    """Each `group` with the `host` at the end of its chain of hosts, by pointer jumping.
+
+    Hosts are ever heavier, so no chain is a cycle, and each jump halves what is left of it.
+    """
+    while True:
+        jumped = lookup(suitors, suitors.toDF("host", "onward"), "host", "left")
+        if jumped.where(F.col("onward").isNotNull()).isEmpty():
+            return suitors
+        suitors = materialize(jumped.select("group", F.coalesce("onward", "host").alias("host")))
+
+
 def _grouped_holdings(graph: LinkGraph, pools: DataFrame, cohesion: float) -> DataFrame:
-    """The identifiers of each `pool`, with its number of `members` and its final `group`."""
+    """The identifiers of each `pool`, with its number of `members` and its final `group`.
+
+    No tie leaves a cluster, so one in which nothing moves is settled and is not scored again.
+    """
     held = materialize(
         lookup(graph.holdings, pools, "account")
-        .groupBy("pool", "identifier", "id_type", "holders")
+        .groupBy("component_id", "pool", "identifier", "id_type", "holders")
         .agg(F.count("*").alias("members"), F.col("pool").alias("group"))
     )
-    kinds = held.select("id_type").distinct().count()
+    kinds, settled = held.select("id_type").distinct().count(), []
     while not (suitors := materialize(_suitors(held, kinds, cohesion))).isEmpty():
-        moves = lookup(suitors, suitors.select(F.col("group").alias("host")), "host", "left_anti")
-        moved = lookup(held, moves, "group", "left")
-        held = materialize(moved.withColumn("group", F.coalesce("host", "group")).drop("host"))
-    return held
+        moved = materialize(
+            lookup(held, _final_hosts(suitors), "group", "left").withColumn(
+                "group", F.coalesce("host", "group")
+            )
+        )
+        stirred = moved.where(F.col("host").isNotNull()).select("component_id").distinct()
+        settled.append(lookup(moved.drop("host"), stirred, "component_id", "left_anti"))
+        held = materialize(lookup(moved.drop("host"), stirred, "component_id", "left_semi"))
+    return materialize(union_all([held, *settled]))
 
 
 def _kinds_shared_inside(held: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from unittest.mock import patch
 
 import pytest
 
+from duebook.operators.identity import communities as splitting
 from duebook.operators.identity import matching, refresh
 from duebook.operators.identity.clusters import Clusters
 from duebook.operators.identity.graph import WIDE_ACCOUNT, LinkGraph
@@ -232,6 +233,26 @@ def test_rings_joined_by_single_links_come_apart_as_rings(spark, book):
     assert found == [[f"c_{key}" for key in ring] for ring in rings]
 
 
+def test_a_chain_of_ever_heavier_hosts_merges_at_once_and_settled_clusters_retire(spark, book):
+    # Each link has one card more than the one before it, so everyone is drawn up the chain.
+    links = [(link, f"{link}.{card}") for link in range(1, 33) for card in range(link)]
+    held = [(key, "card", card) for link, card in links for key in (link, link + 1)]
+    line, crowd = range(1, 34), range(100, 130)
+    folder = book(
+        customers=[customer(key) for key in [*line, *crowd]],
+        payment_instruments=instruments(*held, *((key, "bank", "payroll") for key in crowd)),
+    )
+    placed = [(f"c_{key}", f"c_{keys[0]}") for keys in (line, crowd) for key in keys]
+    placed = spark.createDataFrame(placed, "account string, component_id string")
+    graph = LinkGraph.of_accounts(Book(spark, folder).accounts).within(placed)
+    with patch.object(splitting, "_suitors", wraps=splitting._suitors) as scored:
+        grouped = splitting._grouped_holdings(graph, splitting._pools(graph), 0.25)
+    groups = grouped.select("component_id", "group").distinct().collect()
+    assert sorted(row.component_id for row in groups) == ["c_1", "c_100"]
+    passes = [{row.component_id for row in call.args[0].collect()} for call in scored.mock_calls]
+    assert passes == [{"c_1", "c_100"}, {"c_1"}]
+
+
 def test_communities_are_connected_and_leave_nobody_out(spark, awkward_book):
     graph, found = PlainGraph(awkward_book), communities(spark, awkward_book, max_size=5)
     sizes = [size for _, size, _, _ in sql_rows(identity_sql.COMPONENT_SIZES, awkward_book)]
