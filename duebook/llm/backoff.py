@@ -28,8 +28,9 @@ BACKOFF = 0.4
 # Marks that are taken off both ends of a word.
 PUNCTUATION = "!\"'(),.:;?[]"
 
-# The more text a batch has, the more of its n-grams are added up before they travel.
-BATCH_BYTES = 9 << 20
+# The more text a batch has, the more of its n-grams are added up before they travel, and the more
+# memory it takes to match its words.
+BATCH_BYTES = 6 << 20
 
 # Even in a table of a trillion, one n-gram in 70,000 is mistaken for another.
 HASH_BITS = 56
@@ -111,9 +112,11 @@ def _counts_at_words(
 
     `known` are the ascending hashes to which `elsewhere` belongs; the last is above all others.
     """
-    ascending = np.argsort(grams, kind="stable")
+    ascending = np.argsort(grams)
     grams = grams[ascending]
     opens_run = np.diff(grams, prepend=-1) != 0
+    # Putting equal n-grams back in the order of the text is quicker than one stable sort.
+    ascending = np.sort(np.cumsum(opens_run) << 32 | ascending).astype(np.uint32)
     distinct, in_batch = grams[opens_run], np.diff(np.flatnonzero(opens_run), append=len(grams))
     row = np.searchsorted(known, distinct)
     totals = np.where(known[row] == distinct, elsewhere[row], 0)

@@ -52,9 +52,9 @@ def join_own_counts(grams: DataFrame) -> DataFrame:
     The table and the join read the same partitions, so `grams` are shuffled only by `by_hash`.
     """
     table = grams.groupBy("gram").agg(
-        F.sum("count").alias("total"), (F.min("batch") < F.max("batch")).alias("is_shared")
+        F.sum("count").alias("total"), F.count("batch").alias("batches")
     )
-    joined = grams.join(table.where("is_shared").hint("shuffle_hash"), "gram")
+    joined = grams.join(table.where(F.col("batches") > 1).hint("shuffle_hash"), "gram")
     return joined.select("batch", "gram", (F.col("total") - F.col("count")).alias("elsewhere"))
 
 
