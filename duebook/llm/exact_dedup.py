@@ -1,8 +1,8 @@
 """Exact deduplication of arriving batches against immutable snapshots of earlier ones.
 
-A snapshot holds the texts that its batch added, and a binary fuse filter for each bucket of their
-digests. A new batch is first grouped by digest on its own. Its distinct digests are then screened
-by the filters, and only the positives are joined to the snapshot's texts and compared byte by byte.
+A snapshot holds the texts that its batch added, in buckets by digest, and a binary fuse filter for
+each bucket. A new batch is first grouped by digest on its own. Its distinct digests are then
+screened by the filters. Only the positives are joined to their buckets and compared byte by byte.
 
 Texts are equal if they are identical once each run of ASCII white space is one space.
 """
@@ -10,10 +10,11 @@ Texts are equal if they are identical once each run of ASCII white space is one
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.llm import workers
@@ -29,7 +30,7 @@ BUCKET_DIGESTS = 1 << 19
 # Every run of white space that is not a single space already.
 _ODD_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
-_FILTER = "bucket long, buckets long, seed int, segment_length int, table binary"
+_FILTER = "bucket int, buckets int, seed int, segment_length int, table binary"
 
 
 def _normalised(docs: DataFrame) -> DataFrame:
@@ -39,9 +40,13 @@ def _normalised(docs: DataFrame) -> DataFrame:
     return texts.withColumn("digest", F.coalesce(F.unhex(F.sha2("text", 256)), F.lit(b"")))
 
 
+def _bucket(buckets: int) -> Column:
+    """A digest's bucket, by the hash with which Spark partitions a shuffle."""
+    return F.pmod(F.hash("digest"), F.lit(buckets)).alias("bucket")
+
+
 def _bucketed(digests: DataFrame, buckets: int) -> DataFrame:
-    keyed = digests.select("digest", F.xxhash64("digest").alias("key"))
-    return keyed.withColumn("bucket", F.pmod("key", F.lit(buckets)))
+    return digests.select("digest", F.xxhash64("digest").alias("key"), _bucket(buckets))
 
 
 def _screen(digests: pa.Table, filters: pa.Table) -> pa.Table:
@@ -55,7 +60,7 @@ def _screen(digests: pa.Table, filters: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Stored `texts` (`digest`, `keep_id`, `text`) and the `filters` of their digests."""
+    """Stored `texts` (`digest`, `keep_id`, `text`, `bucket`) and the `filters` of the buckets."""
 
     texts: DataFrame
     filters: DataFrame
@@ -72,13 +77,18 @@ class Snapshot:
     def write(cls, batch: DataFrame, matches: DataFrame, folder: str) -> "Snapshot":
         """Store, in a new folder, the texts of a batch that `match_batch` found to be new."""
         spark = batch.sparkSession
+        new = matches.where("is_new").select("digest").distinct().count()
+        # With a multiple of the partitions each bucket lies in one task, and needs no shuffle.
+        partitions = shuffle_partitions(batch)
+        buckets = partitions * max(1, math.ceil(new / partitions / BUCKET_DIGESTS))
+
         known = matches.where(~F.col("is_new")).select("digest").distinct()
         distinct = _normalised(batch).groupBy("digest")
         texts = distinct.agg(F.min("doc_id").alias("keep_id"), F.first("text").alias("text"))
-        texts.join(known, "digest", "left_anti").write.parquet(f"{folder}/texts")
-
+        added = texts.join(known, "digest", "left_anti").select("*", _bucket(buckets))
+        # An empty table keeps its schema only if it is not partitioned.
+        added.write.parquet(f"{folder}/texts", partitionBy="bucket" if new else None)
         stored = spark.read.parquet(f"{folder}/texts")
-        buckets = max(shuffle_partitions(batch), math.ceil(stored.count() / BUCKET_DIGESTS))
 
         def build(group: pa.RecordBatch) -> workers.Columns:
             fuse = FuseFilter.of(group["key"].to_numpy())
@@ -95,17 +105,27 @@ class Snapshot:
         files.touch(spark, f"{folder}/_complete")
         return cls.read(spark, folder)
 
+    @cached_property
+    def buckets(self) -> int:
+        """Into how many buckets the digests are hashed; 0 if the snapshot holds no text."""
+        layout = self.filters.select("buckets").first()
+        return layout.buckets if layout else 0
+
+    def buckets_of(self, digests: DataFrame) -> DataFrame:
+        """The texts in the buckets of these digests. No other bucket's files are opened."""
+        wanted = digests.select(_bucket(self.buckets)).distinct().collect() if self.buckets else []
+        return self.texts.where(F.col("bucket").isin([bucket for (bucket,) in wanted]))
+
     def screen(self, digests: DataFrame) -> DataFrame:
         """Of distinct digests, all that are in the snapshot and about one in 256 of the others.
 
         Digests travel to their bucket's filter. If they far outnumber the snapshot, they are cut
         into slices that each get a copy of it.
         """
-        layout = self.filters.select("buckets").first()
-        if layout is None:
+        if not self.buckets:
             return digests.select("digest").limit(0)
-        slices = max(1, math.ceil(digests.count() / layout.buckets / BUCKET_DIGESTS))
-        incoming = _bucketed(digests, layout.buckets).withColumn(
+        slices = max(1, math.ceil(digests.count() / self.buckets / BUCKET_DIGESTS))
+        incoming = _bucketed(digests, self.buckets).withColumn(
             "slice", F.pmod(F.hash("key"), F.lit(slices))
         )
         filters = self.filters.withColumn(
@@ -120,7 +140,8 @@ def _seen_before(batch: DataFrame, groups: DataFrame, snapshots: Sequence[Snapsh
     """The `digest` of each group whose text is in a snapshot, and that text's `earlier_id`."""
     positives = [StaticSide(snapshot.screen(groups)) for snapshot in snapshots]
     stored = union_all(
-        passed.lookup(snapshot.texts, "digest") for passed, snapshot in zip(positives, snapshots)
+        passed.lookup(snapshot.buckets_of(passed.rows).drop("bucket"), "digest")
+        for passed, snapshot in zip(positives, snapshots)
     ).toDF("digest", "earlier_id", "earlier_text")
 
     # One member speaks for its group. It is picked by id, so that no other text is hashed again.

@@ -69,6 +69,22 @@ def test_a_stored_snapshot_screens_later_batches(spark, tmp_path, monkeypatch):
     assert match_batch(later, [colliding]).where("NOT is_new").isEmpty()
 
 
+def test_a_few_positives_open_only_their_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BUCKET_DIGESTS", 50)
+    first = documents(spark, [(number, f"old {number}") for number in range(2000)])
+    snapshot = Snapshot.write(first, match_batch(first), str(tmp_path))
+    stored = list(tmp_path.glob("texts/bucket=*/*.parquet"))
+    assert len(stored) == snapshot.buckets == 40
+
+    # Made up: every other bucket is damaged, so that reading one would fail.
+    needed = {f"bucket={row.bucket}" for row in snapshot.texts.where("keep_id IN (7, 8)").collect()}
+    for path in stored:
+        if path.parent.name not in needed:
+            path.write_bytes(b"damaged")
+    matches = match_batch(documents(spark, [(5000, "old 7"), (5001, "old\t8")]), [snapshot])
+    assert bag(matches.select("doc_id", "keep_id")) == [(5000, 7), (5001, 8)]
+
+
 def test_snapshots_are_neither_overwritten_nor_read_half_written(spark, tmp_path):
     batch = documents(spark, [(1, "a")])
     batch.write.parquet(str(tmp_path / "texts"))
