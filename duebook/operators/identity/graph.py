@@ -120,20 +120,6 @@ class LinkGraph:
         """The graph of distinct `account`, `identifier` rows. Further columns are kept."""
         return cls(materialize(repeated(held.drop("holders"), ["identifier"], "holders")))
 
-    def updated(self, accounts: Accounts, touched: DataFrame) -> "LinkGraph":
-        """The graph of `accounts`, which differ from this graph's only in the `touched` uids.
-
-        Untouched accounts keep their holdings, and can gain a link only through an identifier that
-        a touched account holds now. Only those identifiers are looked up in the book, in which they
-        must be hashed already.
-        """
-        tagged = _tagged(claims(accounts))
-        tags = lookup(tagged, touched, "account", "left_semi").select("tag").distinct()
-        related = materialize(lookup(tagged, materialize(tags), "tag", "left_semi"))
-        kept = lookup(self.holdings.drop("holders"), touched, "account", "left_anti")
-        held = kept.unionByName(_possibly_shared(related, accounts, F.col("id_value"))).distinct()
-        return LinkGraph.of_identifiers(materialize(held))
-
     def bridges(self) -> DataFrame:
         """The holdings of accounts that have several, and their number as `shared`.
 
