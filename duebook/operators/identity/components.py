@@ -3,7 +3,7 @@
 Functions named `..._labels` return `account` and `component_id` for linked accounts only.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.accounts import node_columns, node_uid
@@ -22,6 +22,21 @@ def hop_labels(graph: LinkGraph, max_hops: int = MAX_HOPS) -> DataFrame:
     return graph.spread(offers, max_hops).toDF("account", "component_id")
 
 
+def windowed_labels(held: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
+    """The `hop_labels` of `account`, `identifier` rows that the caller has counted to be few.
+
+    A hop is two windows over their one partition, so all hops make a single stage without a join.
+    Rows may repeat, and identifiers need not be shared.
+    """
+    holders, holdings = Window.partitionBy("identifier"), Window.partitionBy("account")
+    is_shared = F.min("account").over(holders) != F.max("account").over(holders)
+    rows = held.coalesce(1).withColumns({"is_shared": is_shared, "component_id": F.col("account")})
+    rows = rows.where("is_shared")
+    for least in [F.min("component_id").over(window) for window in (holders, holdings)] * max_hops:
+        rows = rows.withColumn("component_id", least)
+    return rows.select("account", "component_id").distinct()
+
+
 def exact_labels(graph: LinkGraph) -> DataFrame:
     """The least uid that any chain of links reaches, in a logarithmic number of passes.
 

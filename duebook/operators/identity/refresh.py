@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.governance.changes import table_changes
-from duebook.operators.identity.components import hop_labels
+from duebook.operators.identity.components import hop_labels, windowed_labels
 from duebook.operators.identity.graph import LinkGraph
 from duebook.operators.identity.index import RECORD, IdentityIndex, as_records, is_account
 from duebook.operators.joins import lookup
@@ -18,6 +18,9 @@ from duebook.sources.book import Accounts
 from duebook.sources.incremental import DELETED, VERSION, latest_changes, with_winners
 from duebook.sources.scratch import materialize
 
+# One task labels so many records, of a few identifiers each, sooner than a loop of joins starts up.
+FEW_RECORDS = 20_000
+
 
 def relabel(
     index: IdentityIndex, feed: DataFrame, also: DataFrame, max_hops: int = MAX_HOPS
@@ -36,7 +39,10 @@ def relabel(
     held = lookup(after, present, "account", "left_semi").select(
         "account", F.explode("identifiers").alias("identifier")
     )
-    linked = hop_labels(LinkGraph.of_identifiers(held.distinct()), max_hops)
+    if 0 < max_hops <= MAX_HOPS and after.count() <= FEW_RECORDS:
+        linked = windowed_labels(held, max_hops)
+    else:
+        linked = hop_labels(LinkGraph.of_identifiers(held.distinct()), max_hops)
 
     # No label is greater than its account's own uid, which thus stands only where there is none.
     nothing = F.lit(None).cast("string")

@@ -2,6 +2,10 @@
 
 import random
 
+import pytest
+
+from duebook.operators.identity import refresh
+from duebook.operators.identity.components import windowed_labels
 from duebook.operators.identity.refresh import relabel
 from duebook.plans import identity, identity_sql
 from duebook.plans.identity_store import IdentityStore
@@ -10,10 +14,21 @@ from duebook.sources.literals import no_rows
 from duebook.sources.metering import metered
 from duebook.sources.stored import Output
 from tests.books import change, customer, instruments
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, final_plan
+
+
+@pytest.mark.parametrize("hops", [1, 10])
+def test_a_short_chain_is_labelled_in_one_stage(spark, hops):
+    chain = [(f"c_{key}", key + step) for key in range(10, 25) for step in (0, 1)]
+    held = spark.createDataFrame([*chain, ("c_1", 0), ("c_1", 0)], "account string, identifier int")
+    labels = windowed_labels(held, hops)
+    assert sorted(labels.collect()) == [(f"c_{k}", f"c_{max(k - hops, 10)}") for k in range(10, 25)]
+    assert "Exchange" not in final_plan(labels)
 
 
-def test_random_merges_and_splits_equal_a_rebuild(spark, book):
+@pytest.mark.parametrize("few_records", [0, refresh.FEW_RECORDS])
+def test_random_merges_and_splits_equal_a_rebuild(spark, book, monkeypatch, few_records):
+    monkeypatch.setattr(refresh, "FEW_RECORDS", few_records)
     draw = random.Random(1)
 
     def details():
