@@ -402,15 +402,22 @@ def test_an_empty_feed_moves_nobody_and_another_hop_limit_is_refused(spark, book
         identity.identity_components_refresh(spark, folder, output_dir=output_dir)
 
 
-def test_a_refresh_labels_only_touched_components_and_stores_nothing_raw(spark, book, tmp_path):
+@pytest.mark.parametrize("few_records", [0, refresh.FEW_RECORDS])
+def test_a_refresh_labels_only_touched_components_and_stores_nothing_raw(
+    spark, book, tmp_path, monkeypatch, few_records
+):
+    monkeypatch.setattr(refresh, "FEW_RECORDS", few_records)
+    method = "windowed_labels" if few_records else "hop_labels"
     customers = [*chain(range(100, 113)), *chain(range(200, 230)), *chain([7, 8])]
     folder = book(customers=customers, change_feed=[change(1, 0, 100)])
-    with patch.object(refresh, "hop_labels", wraps=refresh.hop_labels) as labelling:
+    with patch.object(refresh, method, wraps=getattr(refresh, method)) as labelling:
         with patch("duebook.sources.scratch.shared_root", return_value=str(tmp_path)):
             moves = in_order(identity.identity_components_refresh(spark, folder))
     assert moves == [(f"c_{key}", "c_100", "c_101") for key in range(101, 111)]
-    relabelled = {row.account for row in labelling.call_args.args[0].holdings.collect()}
-    assert relabelled == {f"c_{key}" for key in range(101, 113)}
+    given = labelling.call_args.args[0]
+    relabelled = {row.account for row in (given if few_records else given.holdings).collect()}
+    # The written account now shares nothing, so it is among the rows but not in a graph.
+    assert relabelled == {f"c_{key}" for key in range(100 if few_records else 101, 113)}
     assert ".example" not in stored_text(tmp_path) and "TX-C" not in stored_text(tmp_path)
 
 
