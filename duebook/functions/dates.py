@@ -1,5 +1,7 @@
 """Dates kept as text, month arithmetic, and instants that ignore the session's time zone."""
 
+from string import digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,7 +26,10 @@ def checked_date(text: ColumnLike) -> Column:
 def is_date(text: ColumnLike) -> Column:
     """Whether the text is a real day of the years 1 to 9999, written exactly as YYYY-MM-DD."""
     text = column(text)
-    return (text >= "0001") & has_date_shape(text) & checked_date(text).isNotNull()
+    # The cast checks the other digits, so that no row needs the far slower `has_date_shape`.
+    has_dashes = (F.locate("-", text) == 5) & (F.locate("-", text, 6) == 8)
+    ends_with_day = F.substring(text, 10, 2).isin(*digits)
+    return (text >= "0001") & has_dashes & ends_with_day & checked_date(text).isNotNull()
 
 
 def parse_date(text: ColumnLike) -> Column:

@@ -93,13 +93,20 @@ def row_movements(before: DataFrame, after: DataFrame, changes: DataFrame, key:
     )
 
 
-def same_rows(one: DataFrame, other: DataFrame) -> bool:
-    """Whether both hold the same rows equally often, in any order."""
+def same_rows(one: DataFrame, other: DataFrame, spread_by: str | None = None) -> bool:
+    """Whether both hold the same rows equally often, in any order.
+
+    Copies are counted before the shuffle, which is wasted on rows that hardly repeat. For those,
+    `spread_by` names a column without hot values, and they are counted only after it.
+    """
+    places = {name: f"column_{place}" for place, name in enumerate(one.columns)}
     signed = union_all(
-        rows.select(F.struct(*one.columns).alias("row"), F.lit(sign).alias("sign"))
+        rows.select(*places, F.lit(sign)).toDF(*places.values(), "sign")
         for rows, sign in ((one, 1), (other, -1))
     )
-    balances = signed.groupBy("row").agg(F.sum("sign").alias("surplus"))
+    if spread_by:
+        signed = signed.repartition(places[spread_by])
+    balances = signed.groupBy(*places.values()).agg(F.sum("sign").alias("surplus"))
     return balances.where(F.col("surplus") != 0).isEmpty()
 
 

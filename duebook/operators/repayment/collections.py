@@ -24,23 +24,36 @@ def add_up(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy("merchant_id", "paid_on").agg(*sums)
 
 
-def daily_collections(
+def payment_tallies(
     plans: DataFrame, installments: DataFrame, weight: Column | int = 1, join: Join | None = None
 ) -> DataFrame:
-    """Per merchant and day: the number of `payments`, of those with an amount, and their cents.
+    """What each payment adds to the `daily_collections` of its merchant.
 
-    A row with a `weight` of -1 takes its payment back. Tables that are laid out for it bring their
-    own `join`.
+    Tables that are laid out for it bring their own `join`.
     """
-    amount = cents("paid_amount_usd")
     paid = installments.where(is_date("paid_date")).select(
         "plan_id",
         checked_date("paid_date").alias("paid_on"),
         F.lit(weight).alias("payments"),
-        F.when(amount.isNotNull(), weight).alias("amounts"),
-        (amount * weight).alias("collected_cents"),
+        cents("paid_amount_usd").alias("paid_cents"),
+    )
+    return (join or HotKeys(installments, "plan_id").lookup)(paid, plans).select(
+        "merchant_id",
+        "paid_on",
+        "payments",
+        F.when(F.col("paid_cents").isNotNull(), F.col("payments")).alias("amounts"),
+        (F.col("paid_cents") * F.col("payments")).alias("collected_cents"),
     )
-    return add_up((join or HotKeys(installments, "plan_id").lookup)(paid, plans))
+
+
+def daily_collections(
+    plans: DataFrame, installments: DataFrame, weight: Column | int = 1, join: Join | None = None
+) -> DataFrame:
+    """Per merchant and day: the number of `payments`, of those with an amount, and their cents.
+
+    A row with a `weight` of -1 takes its payment back.
+    """
+    return add_up(payment_tallies(plans, installments, weight, join))
 
 
 def with_trailing_total(daily: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:

@@ -35,11 +35,11 @@ def rolling_collections(
     sections: Sequence[Section], days: int = collections.ROLLING_DAYS
 ) -> DataFrame:
     """The rows of `collections.rolling_collections`."""
-    daily = union_all(
-        collections.daily_collections(section.plans, section.installments, join=section.join)
+    tallies = union_all(
+        collections.payment_tallies(section.plans, section.installments, join=section.join)
         for section in sections
     )
-    trailing = collections.with_trailing_total(collections.add_up(daily), days)
+    trailing = collections.with_trailing_total(collections.add_up(tallies), days)
     return collections.in_dollars(trailing, days)
 
 

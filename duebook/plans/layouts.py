@@ -30,6 +30,15 @@ _CONTROLS = {
     "cohort_delinquency": lambda: F.col("total_matured_defaulted"),
 }
 
+# A column of each report whose values have one row each, or at most one per day or month.
+_SPREAD_BY = {
+    "vintage_curve": "cohort_month",
+    "missed_streaks": "plan_id",
+    "rolling_collections": "merchant_id",
+    "delinquency_rank": "merchant_id",
+    "cohort_delinquency": "cohort_month",
+}
+
 _WORK = (
     "report string, layout string, seconds double, rows_read long, rows_shuffled long, "
     "bytes_shuffled long, bytes_broadcast long, query_plan string"
@@ -83,21 +92,27 @@ def layout_before_after(
         "delinquency_rank": partial(repayment.delinquency_rank, as_of=as_of),
         "cohort_delinquency": partial(repayment.cohort_delinquency, as_of=as_of),
     }
-    layouts = {"before": (data_dir, None), "after": (output.folder, output.folder)}
-    results, costs = {}, []
+    results, drafts, costs = {}, {}, []
     # One at a time, or the runs would slow each other down.
     for name, report in reports.items():
-        for layout, (folder, layout_dir) in layouts.items():
-            with metered() as work:
-                results[name, layout] = materialize(report(spark, folder, layout_dir=layout_dir))
-            costs.append((name, layout, *astuple(work)))
+        with metered() as before:
+            results[name, "before"] = materialize(report(spark, data_dir))
+        with metered() as after:
+            from_layout = report(spark, output.folder, layout_dir=output.folder)
+            drafts[name] = output.table(name).metered_draft(from_layout)
+        results[name, "after"] = drafts[name].rows
+        costs += [(name, "before", *astuple(before)), (name, "after", *astuple(after))]
 
-    def publish(name: str) -> None:
-        if not same_rows(results[name, "before"], results[name, "after"]):
-            raise LayoutMismatchError(f"The layout changes the rows of {name}.")
-        output.publish(name, results[name, "after"])
+    def is_unchanged(name: str) -> bool:
+        return same_rows(results[name, "before"], results[name, "after"], _SPREAD_BY[name])
 
-    side_by_side(spark, publish, reports)
+    verdicts = side_by_side(spark, is_unchanged, reports)
+    if changed := [name for name in reports if not verdicts[name]]:
+        for draft in drafts.values():
+            draft.discard()
+        raise LayoutMismatchError(f"The layout changes the rows of {', '.join(changed)}.")
+    for draft in drafts.values():
+        draft.commit()
     output.publish("layout_work", literal_rows(spark, costs, _WORK))
     return union_all(
         rows.agg(

@@ -26,8 +26,8 @@ from duebook.sources.schemas import SCHEMAS, key_of
 from duebook.sources.scratch import materialize
 from duebook.sources.stored import Output
 
-# A bucket gets about this many installments, some 100 MB of Parquet.
-BUCKET_ROWS = 8_000_000
+# A bucket gets up to about this many installments, which a task sorts in some 150 MB.
+BUCKET_ROWS = 1_000_000
 
 # A plan is hot if it would fill more than one such part of an average bucket. There are thus fewer
 # hot plans than this number times the buckets, which bounds their broadcast.
@@ -79,7 +79,9 @@ def _read_buckets(spark: SparkSession, table: str, path: str, buckets: int) -> D
 
 
 def _bucket_count(spark: SparkSession, rows: int) -> int:
-    wanted = max(math.ceil(rows / BUCKET_ROWS), spark.sparkContext.defaultParallelism)
+    """As many buckets for each core, so that none idles while the last ones are worked on."""
+    cores = spark.sparkContext.defaultParallelism
+    wanted = cores * max(math.ceil(rows / (BUCKET_ROWS * cores)), 1)
     return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from duebook.sources import files
 from duebook.sources.catalog import CatalogTable
+from duebook.sources.metering import write_parquet
 from duebook.sources.scratch import output_folder
 
 logger = logging.getLogger(__name__)
@@ -101,6 +102,12 @@ class StoredTable:
         """Write rows that become the whole table when the draft is committed."""
         return self._write(rows, _WHOLE, partition_by)
 
+    def metered_draft(self, rows: DataFrame) -> Draft:
+        """A `draft` whose work counts towards the enclosing `metered` block."""
+        write = self._next_write(_WHOLE)
+        write_parquet(rows, write.path)
+        return self._drafted(write, rows.schema)
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
         return self.draft(rows, partition_by).commit()
@@ -126,12 +133,18 @@ class StoredTable:
                     break
         return current
 
-    def _write(self, rows: DataFrame, label: str, partition_by: Sequence[str]) -> Draft:
+    def _next_write(self, label: str) -> _Write:
         number = 1 + max((write.number for write in self._writes()), default=0)
-        write = _Write(number, label, f"{self.path}/{number:08d}-{label}")
+        return _Write(number, label, f"{self.path}/{number:08d}-{label}")
+
+    def _write(self, rows: DataFrame, label: str, partition_by: Sequence[str]) -> Draft:
+        write = self._next_write(label)
         rows.write.parquet(write.path, partitionBy=list(partition_by) or None)
+        return self._drafted(write, rows.schema)
+
+    def _drafted(self, write: _Write, schema: StructType) -> Draft:
         # The files alone do not tell the columns: an empty partitioned write has none.
-        files.write_text(self.spark, f"{write.path}/{_SCHEMA}", rows.schema.json())
+        files.write_text(self.spark, f"{write.path}/{_SCHEMA}", schema.json())
         return Draft(self._load([write]), write.path)
 
     def _load(self, writes: Sequence[_Write]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Column expressions at their edges. The emails and broken records are made up for the tests."""
 
 import hashlib
+import itertools
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from duebook.functions import dates, masking, numbers, records
 from duebook.functions.accounts import account_id, customer_uid
 from duebook.functions.ledger import past_due_bucket
 from duebook.sources.literals import literal_rows
+from tests.comparing import final_plan
 
 
 def applied(spark, function, values, kind="string"):
@@ -28,6 +30,26 @@ def test_only_real_days_in_the_exact_form_are_dates(spark):
     assert_maps(spark, dates.parse_date, valid | dict.fromkeys(invalid))
 
 
+def test_near_dates_are_told_from_dates_without_a_regular_expression(spark):
+    def is_real(text):
+        try:
+            return date.fromisoformat(text).isoformat() == text
+        except ValueError:
+            return False
+
+    # Made up for the test: one date with any two of its characters replaced, doubled or dropped.
+    swaps = ["", "11", *"013-+T \t\x7fé２"]
+    texts = set()
+    for one, other in itertools.combinations(range(10), 2):
+        characters = list("2024-02-29")
+        for characters[one], characters[other] in itertools.product(swaps, repeat=2):
+            texts.add("".join(characters))
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    accepted = rows.where(dates.is_date("text"))
+    assert {text for (text,) in accepted.collect()} == set(filter(is_real, texts))
+    assert "RLIKE" not in final_plan(accepted)
+
+
 def test_month_numbers_lead_back_to_month_ends(spark):
     expected = {date(2024, 2, 1): date(2024, 2, 29), date(2025, 12, 31): date(2025, 12, 31)}
     assert_maps(spark, lambda day: dates.month_end(dates.month_number(day)), expected, "date")

@@ -1,16 +1,19 @@
 """The ledger in buckets: whole, equal in its reports, and joined without a shuffle."""
 
 import re
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from duebook.operators.governance.changes import same_rows
+from duebook.operators.repayment import sectioned
 from duebook.plans import layouts, layouts_sql, repayment_sql
 from duebook.sources.book import Book
-from duebook.sources.buckets import read_sections, store_sections
+from duebook.sources.buckets import _bucket_count, read_sections, store_sections
 from duebook.sources.stored import Output
-from tests.books import installment, plan
+from tests.books import installment, merchant, plan
 from tests.comparing import assert_matches_sql, final_plan, in_order
 from tests.settings import CLUSTER_LIKE, settings, stopped_at
 
@@ -51,6 +54,18 @@ def test_plans_and_ledger_join_without_a_shuffle(cluster_like, compared):
     assert "Shuffle" not in final_plan(hot.join(hot.installments, hot.plans))
 
 
+@pytest.mark.parametrize("rows", [0, 40_000_001, 2_400_000_001])
+def test_a_growing_ledger_gets_more_buckets_not_fuller_ones(spark, rows):
+    buckets = _bucket_count(spark, rows)
+    assert rows / buckets <= 1_000_000 and buckets % spark.sparkContext.defaultParallelism == 0
+
+
+def test_the_payments_of_both_sections_are_summed_in_one_step(cluster_like, compared):
+    report = sectioned.rolling_collections(read_sections(cluster_like, compared.folder))
+    steps = final_plan(report).partition("== Initial Plan ==")[0]
+    assert steps.count("HashAggregate") == 2 and steps.count(" Exchange") == 2
+
+
 def test_a_search_opens_one_bucket_and_pushes_its_dates(spark, compared):
     ledger = read_sections(spark, compared.folder)[0].installments
     found = ledger.where("plan_id = 7 AND due_date <= '2026-03-31'").groupBy("plan_id").count()
@@ -93,3 +108,25 @@ def test_the_comparison_notices_a_doubled_row(spark):
     rows = spark.range(3).withColumn("nothing", F.lit(None).cast("double"))
     assert same_rows(rows, rows.orderBy(F.desc("id")))
     assert not same_rows(rows, rows.union(rows.limit(1)))
+
+
+@pytest.mark.parametrize("spread_by", [None, "id"])
+def test_the_comparison_sees_every_value_and_every_copy(spark, spread_by):
+    def rows(*values):
+        return spark.sql(f"SELECT * FROM VALUES {', '.join(values)} AS given(id, sign)")
+
+    a, b, c = "(1, double('NaN'))", "(1, double(NULL))", "(NULL, 0.5D)"
+    assert same_rows(rows(a, a, b, c), rows(c, a, b, a).select("sign", "id"), spread_by)
+    assert not same_rows(rows(a, a, b, c), rows(a, b, b, c), spread_by)
+    assert not same_rows(rows(a, c), rows(a, "(NULL, 0.25D)"), spread_by)
+
+
+def test_no_report_is_stored_if_one_differs(spark, book, output_dir):
+    folder = book(
+        merchants=[merchant(1)], payment_plans=[plan(1)], installments=[installment(1, 1)]
+    )
+    streaks = sectioned.missed_streaks
+    with patch.object(sectioned, "missed_streaks", lambda sections: streaks(sections).limit(0)):
+        with pytest.raises(layouts.LayoutMismatchError, match=r"rows of missed_streaks\."):
+            layouts.layout_before_after(spark, folder, output_dir=output_dir, buckets=2)
+    assert not any(any(Path(output_dir, name).rglob("*.parquet")) for name in layouts._CONTROLS)
