@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.functions.dates import checked_date
 from duebook.session import side_by_side, tune
 from duebook.sources import files
 from duebook.sources.catalog import text_literal
@@ -26,7 +27,7 @@ from duebook.sources.schemas import SCHEMAS, key_of
 from duebook.sources.scratch import materialize
 from duebook.sources.stored import Output
 
-# A bucket gets up to about this many installments, which a task sorts in some 150 MB.
+# A bucket gets up to about this many installments, which take some 150 MB in each of two sorts.
 BUCKET_ROWS = 1_000_000
 
 # A plan is hot if it would fill more than one such part of an average bucket. There are thus fewer
@@ -60,10 +61,22 @@ def _table_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _presorted(rows: DataFrame, order: str) -> DataFrame:
+    """Each partition in the order of its dates, which leaves a bucket's writer little to sort.
+
+    The writer compares whole rows, and hashes both keys each time. A single date is sorted by radix
+    instead, and the writer then has to move only the rows whose text is no date.
+    """
+    by_day = rows.sortWithinPartitions(checked_date(order))
+    # Keeps every row. Without it, Spark would drop this sort because another one follows.
+    return by_day.where(F.spark_partition_id() >= 0)
+
+
 def _write_buckets(rows: DataFrame, path: str, buckets: int, order: str) -> None:
     spark = rows.sparkSession
     # Partitions and buckets are hashed alike, so each task writes a single file.
-    writer = rows.repartition(buckets, _KEY).write.bucketBy(buckets, _KEY).sortBy(order)
+    arranged = _presorted(rows.repartition(buckets, _KEY), order)
+    writer = arranged.write.bucketBy(buckets, _KEY).sortBy(order)
     with _table_name(spark) as name:
         writer.saveAsTable(name, "parquet", path=files.qualified(spark, path))
 

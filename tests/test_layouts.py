@@ -4,14 +4,16 @@ import re
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from duebook.operators.governance.changes import same_rows
 from duebook.operators.repayment import sectioned
 from duebook.plans import layouts, layouts_sql, repayment_sql
 from duebook.sources.book import Book
-from duebook.sources.buckets import _bucket_count, read_sections, store_sections
+from duebook.sources.buckets import _bucket_count, _write_buckets, read_sections, store_sections
 from duebook.sources.stored import Output
 from tests.books import installment, merchant, plan
 from tests.comparing import assert_matches_sql, final_plan, in_order
@@ -60,6 +62,29 @@ def test_a_growing_ledger_gets_more_buckets_not_fuller_ones(spark, rows):
     assert rows / buckets <= 1_000_000 and buckets % spark.sparkContext.defaultParallelism == 0
 
 
+def test_a_bucket_reaches_its_writer_in_date_order(spark, tmp_path):
+    due = F.date_add(F.lit("2026-01-01"), (F.col("id") * 37 % 101).cast("int")).cast("string")
+    ledger = spark.range(500).select(F.col("id").alias("plan_id"), due.alias("due_date"))
+    with patch.object(DataFrameWriter, "saveAsTable", autospec=True) as save:
+        _write_buckets(ledger, str(tmp_path / "ledger"), 1, "due_date")
+    handed = save.call_args.args[0]._df
+    days = [row.due_date for row in handed.collect()]
+    assert len(days) == 500 and days == sorted(days)
+    sorted_again = final_plan(handed.sortWithinPartitions(F.hash("plan_id"), "due_date"))
+    assert sorted_again.partition("== Initial Plan ==")[0].count("Sort (") == 2
+
+
+def test_a_bucket_keeps_malformed_dates_in_the_order_of_their_text(spark, tmp_path):
+    # The broken dates are made up for the test.
+    texts = ["2026-10-01", "soon", "2026-9-1", None, "2026-02-30", "", "2026-01-05", "2026-10-01"]
+    rows = [(None, text) for text in texts]
+    ledger = spark.createDataFrame(rows, "plan_id long, due_date string")
+    _write_buckets(ledger, str(tmp_path / "ledger"), 1, "due_date")
+    (stored,) = (tmp_path / "ledger").glob("*.parquet")
+    in_text_order = [None, *sorted(text for text in texts if text is not None)]
+    assert pq.read_table(stored)["due_date"].to_pylist() == in_text_order
+
+
 def test_the_payments_of_both_sections_are_summed_in_one_step(cluster_like, compared):
     report = sectioned.rolling_collections(read_sections(cluster_like, compared.folder))
     steps = final_plan(report).partition("== Initial Plan ==")[0]
